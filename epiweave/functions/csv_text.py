@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epiweave.functions.columns import MISSING_TEXT
 from epiweave.functions.measures import is_finite
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear and off the call stack, however long the text is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
@@ -26,6 +26,11 @@ def records(body: Column) -> Column:
     return F.regexp_extract_all(F.ltrim(body, F.lit(BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
 
 
+def first_record(body: Column) -> Column:
+    """The first of :func:`records`, or null, found without reading the others."""
+    return F.regexp_substr(F.ltrim(body, F.lit(BYTE_ORDER_MARK)), F.lit(_RECORD))
+
+
 def fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)

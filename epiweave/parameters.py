@@ -15,6 +15,7 @@ class Parameters:
         posting_date: The one republication of the test feed to use.
         legacy_cutover: Last week for which the legacy county hospital feed is used.
         as_of: The publication's "today", up to which calendars are extended.
+        previous_load: Wastewater received before this day was in the previous publication.
         networks: The respiratory surveillance networks that get a column, in column order.
             ``None`` gives one to every network in the feed.
     """
@@ -23,6 +24,7 @@ class Parameters:
     posting_date: dt.date = dt.date(2023, 8, 9)
     legacy_cutover: dt.date = dt.date(2023, 5, 5)
     as_of: dt.date = dt.date(2023, 8, 19)
+    previous_load: dt.date = dt.date(2023, 8, 1)
     networks: tuple[str, ...] | None = ("net_combined", "net_covid", "net_flu", "net_rsv")
 
 

@@ -38,6 +38,9 @@ BED_MEASURES = {
     "icu_covid": "staffed_icu_adult_patients_confirmed_covid",
 }
 
+# One missing value blanks any other national total.
+LENIENT_TOTALS = ("beds_covid",)
+
 # The deaths feed reports New York three times; only the combined row covers the whole state.
 NEW_YORK_PARTS = ("New York", "New York City")
 NEW_YORK_COMBINED = {"New York and New York City": "New York"}
@@ -99,10 +102,10 @@ def hospital_daily(hospital: DataFrame, start_date: dt.date = DEFAULTS.start_dat
 def national_hospital(daily: DataFrame) -> DataFrame:
     """The nation's row for each day, over all codes, known or not.
 
-    One missing value blanks a total, except for COVID beds, which some jurisdictions rarely report.
+    One missing value blanks a total, except for COVID beds, where missing values are skipped.
     """
     totals = [
-        (lenient_sum if measure == "beds_covid" else strict_sum)(measure).alias(measure)
+        (lenient_sum if measure in LENIENT_TOTALS else strict_sum)(measure).alias(measure)
         for measure in (*BED_MEASURES, "admissions")
     ]
     return daily.groupBy("date").agg(*totals).withColumns({"state_code": F.lit(NATION_CODE), "state_name": F.lit(NATION)})

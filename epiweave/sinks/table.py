@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epiweave.filesystem import FileSystem
+from epiweave.functions.dates import month_start
 from epiweave.sinks.versions import Manifest, Versions
 
 _PARTITION = "part"
+_WHOLE_TABLE = "all"
 
 
 class Batch(NamedTuple):
@@ -36,21 +38,24 @@ class StoredTable:
         self._versions = Versions(spark, path)
         self._partition_by = partition_by
 
+    @classmethod
+    def monthly(cls, spark: SparkSession, path: str, date: str) -> StoredTable:
+        """A table partitioned by the month of its ``date`` column."""
+        return cls(spark, path, month_start(date))
+
     def exists(self) -> bool:
         return bool(self._versions.latest())
 
     def has_applied(self, batch: Batch) -> bool:
         return _has_applied(self._versions.latest(), batch)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only the given partitions."""
-        return self._read(self._versions.current(), partitions)
+    def read(self) -> DataFrame:
+        manifest = self._versions.current()
+        return self._read(manifest, manifest["partitions"])
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall in."""
-        if self._partition_by is None:
-            return {"all"}
-        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Only the stored partitions that ``rows`` would fall in."""
+        return self._read(self._versions.current(), self._partitions_of(rows))
 
     def replace(self, rows: DataFrame) -> StoredTable:
         manifest = self._versions.latest()
@@ -67,18 +72,23 @@ class StoredTable:
         manifest = self._versions.latest()
         if _has_applied(manifest, batch):
             return
-        touched = self.partitions_of(rows) if manifest else set()
+        touched = self._partitions_of(rows) if manifest else set()
         together = rows.unionByName(self._read(manifest, touched)) if manifest else rows
         self._write(combine(together), manifest, superseded=touched, batch=batch)
 
     def _partition_name(self) -> Column:
         return F.coalesce(self._partition_by.cast("string"), F.lit("none"))
 
-    def _read(self, manifest: Manifest, partitions: Collection[str] | None) -> DataFrame:
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        if self._partition_by is None:
+            return {_WHOLE_TABLE}
+        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
+
+    def _read(self, manifest: Manifest, partitions: Collection[str]) -> DataFrame:
         folders = [
             f"{self._versions.path}/{folder}"
             for partition, held_in in manifest["partitions"].items()
-            if partitions is None or partition in partitions
+            if partition in partitions
             for folder in held_in
         ]
         return self._spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
@@ -97,7 +107,7 @@ class StoredTable:
         target = f"{self._versions.path}/{folder}"
         if self._partition_by is None:
             rows.write.parquet(target)
-            return {"all": folder}
+            return {_WHOLE_TABLE: folder}
         # Rebalancing merges small partitions into few files and splits a hot one over many tasks.
         placed = rows.withColumn(_PARTITION, self._partition_name()).hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet(target)

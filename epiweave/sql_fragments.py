@@ -72,3 +72,36 @@ NETWORK_COLUMNS = ", ".join(
     f"max(weekly_rate) FILTER (surveillance_network = '{network}') AS {network}"
     for network in ("net_combined", "net_covid", "net_flu", "net_rsv")
 )
+
+# Splitting a page at its quotes leaves the quoted text in the even pieces. Commas and line breaks
+# there are swapped for control characters until the records and fields have been cut.
+_MASKED_BODY = """array_to_string(list_transform(string_split(ltrim(body, chr(65279)), '"'), lambda piece, n:
+    CASE WHEN n % 2 = 0 THEN replace(replace(piece, ',', chr(1)), chr(10), chr(2))
+         ELSE replace(piece, chr(13) || chr(10), chr(10)) END), '"')"""
+_FIELD = """replace(replace(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END,
+                            chr(1), ','), chr(2), chr(10))"""
+
+PAGES = f"""(SELECT *, lines[1] AS header, lines[2:] AS records FROM (
+    SELECT *, [[{_FIELD} FOR f IN string_split(line, ',')]
+               FOR line IN string_split({_MASKED_BODY}, chr(10)) IF line <> ''] AS lines
+    FROM feed_files))"""
+
+
+def page_records(feed: str, marker: str) -> str:
+    """The ``header`` and ``fields`` of a feed's well-formed records."""
+    return f"""(SELECT * FROM (SELECT file_id, header, unnest(records) AS fields FROM {PAGES}
+                               WHERE feed = '{feed}' AND list_contains(header, '{marker}'))
+                WHERE len(fields) = len(header))"""
+
+
+def text_field(name: str) -> str:
+    return f"nullif(nullif(trim(fields[list_position(header, '{name}')], ' '), ''), 'NA')"
+
+
+def date_field(name: str) -> str:
+    return rf"try_cast(regexp_extract({text_field(name)}, '^\d{{4}}-\d\d-\d\d') AS DATE)"
+
+
+def number_field(name: str) -> str:
+    value = rf"try_cast(regexp_extract({text_field(name)}, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE)"
+    return f"(CASE WHEN isfinite({value}) THEN {value} END)"
