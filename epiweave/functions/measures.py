@@ -55,3 +55,8 @@ def varies(value: ColumnOrName) -> Column:
     """
     some_missing = (F.count(value) > 0) & (F.count(value) < F.count("*"))
     return some_missing | ~F.min(value).eqNullSafe(F.max(value))
+
+
+def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Aggregate: Pearson's correlation of complete pairs; null, not an error, if either side is constant."""
+    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import ColumnOrName, present, quoted
-from epiweave.functions.dates import date_array
+from epiweave.functions.dates import date_array, days_between
 
 COUNTS = "counts"
 
@@ -43,6 +43,12 @@ def days_of(wide: DataFrame) -> list[dt.date]:
     return list(day_columns(wide.columns))
 
 
+def calendar_of(wide: DataFrame) -> list[dt.date]:
+    """Every day from the first column's to the last column's, whether or not it has one."""
+    days = days_of(wide)
+    return days_between(days[0], days[-1])
+
+
 def pack_days(wide: DataFrame, *ids: ColumnOrName, days: Sequence[dt.date] | None = None) -> DataFrame:
     """Select ``ids`` and a ``counts`` array with a cell for each of ``days``.
 

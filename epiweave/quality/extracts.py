@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import present, recode
-from epiweave.functions.dates import DAYS_PER_WEEK, date_array, days_between
+from epiweave.functions.dates import DAYS_PER_WEEK, date_array
 from epiweave.functions.geography import county_code
 from epiweave.functions.measures import lenient_sum, strict_sum
 from epiweave.operators.copies import COPIES, expand_copies
 from epiweave.operators.joins import only_states, stack
-from epiweave.operators.wide import days_of, rise, walk_days
+from epiweave.operators.wide import calendar_of, days_of, rise, walk_days
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans import county, state, wastewater
 from epiweave.sources.feeds import CASES_COUNTY_WIDE, SITE_CROSSWALK, WASTEWATER, FeedReader
@@ -77,7 +77,7 @@ def reconcile_cases(cases: DataFrame, wide: DataFrame, state_names: DataFrame) -
     )
     weekly_rise = rise(F.col("index"), DAYS_PER_WEEK)
     counted = (
-        walk_days(wide, "province_state", days=days_between(days[0], days[-1]))
+        walk_days(wide, "province_state", days=calendar_of(wide))
         .groupBy(F.col("province_state").alias("state_name"), F.col("date").alias("end_date"))
         .agg(F.sum(weekly_rise).alias("county_cases"), F.count(weekly_rise).alias("counties"))
     )
