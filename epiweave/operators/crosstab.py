@@ -44,13 +44,12 @@ def pivot_max(rows: DataFrame, value: str, *, by: Sequence[str], category: str,
 
 def describe_categories(crosstab: DataFrame) -> DataFrame:
     """One row per category column of a cross-tab: its position, filled and empty cells, and sum."""
-    cells = [
-        F.struct(F.lit(field.metadata["category"]), F.lit(position), F.col(quoted(field.name)))
-        for position, field in enumerate((f for f in crosstab.schema if "category" in f.metadata), start=1)
-    ]
+    columns = [field for field in crosstab.schema if "category" in field.metadata]
+    categories = F.lit([field.metadata["category"] for field in columns]).cast("array<string>")
+    cells = F.array(*(quoted(field.name) for field in columns)).cast("array<double>")
     return (
-        crosstab.select(F.inline(F.array(*cells).cast("array<struct<category:string,position:int,cell:double>>")))
-        .groupBy("category", "position")
+        crosstab.select(F.posexplode(cells).alias("index", "cell"))
+        .groupBy(F.get(categories, F.col("index")).alias("category"), (F.col("index") + 1).alias("position"))
         .agg(
             F.count("cell").alias("filled_cells"),
             F.count_if(F.col("cell").isNull()).alias("empty_cells"),

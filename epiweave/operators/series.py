@@ -17,14 +17,16 @@ def on_saturday_or(latest: Column, date: str = "date") -> Column:
     return is_saturday(date) | (F.col(date) == latest)
 
 
-def complete_calendar(rows: DataFrame, series: Series, *, through: dt.date, carry: Sequence[str] = ()) -> DataFrame:
-    """Add a row for each missing day from a series' first day ``through`` a date.
+def complete_calendar(
+    rows: DataFrame, series: Series, *, through: dt.date | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Add a row for each missing day from a series' first day ``through`` a date, by default its last.
 
     Needs one row per series and day. On added days the ``carry`` columns repeat the latest
     existing row and other measures are null. Existing rows stay, even after ``through``.
     """
     date = series.order_by[0]
-    covered_until = F.greatest(date, F.least(F.date_sub(series.next(date), 1), F.lit(through)))
+    covered_until = F.greatest(date, F.least(F.date_sub(series.next(date), 1), F.lit(through).cast("date")))
     blanked = [name for name in rows.columns if name not in (*series.by, date, *carry)]
     return (
         rows.withColumn("_until", covered_until)

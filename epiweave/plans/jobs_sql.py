@@ -13,6 +13,7 @@ from epiweave.sql_fragments import (
     VALID_READINGS,
     change,
     code,
+    landed,
     number,
     strict_sum,
 )
@@ -197,7 +198,6 @@ WHERE county_label IS NOT NULL AND (dayofweek(date) = 6 OR date = (SELECT max(da
 
 RESPIRATORY_EXTRACT = f"SELECT {STRATUM}, {NETWORK_COLUMNS} FROM {RATES} GROUP BY {STRATUM}"
 
-# Landing as CSV turns empty text and NA into null in these columns.
 _TEXT_COLUMNS = {
     "hospital_state": ["state"],
     "deaths": ["period_group", "jurisdiction_residence"],
@@ -209,12 +209,7 @@ _TEXT_COLUMNS = {
     "site_crosswalk": ["key_plot_id", "sup_fips"],
     "cases_county_wide": ["fips"],
 }
-_LANDED = ", ".join(
-    f"{table} AS (SELECT * REPLACE ("
-    + ", ".join(f"nullif(nullif({column}, ''), 'NA') AS {column}" for column in columns)
-    + f") FROM main.{table})"
-    for table, columns in _TEXT_COLUMNS.items()
-)
+_LANDED = ", ".join(f"{feed} AS (SELECT {landed(*text)} FROM main.{feed})" for feed, text in _TEXT_COLUMNS.items())
 
 REFRESH_ALL_EXTRACTS = f"WITH {_LANDED} " + " UNION ALL ".join(
     f"""

@@ -122,6 +122,10 @@ def with_available_beds(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"{kind}_available": F.col(f"{kind}_total") - F.col(f"{kind}_used") for kind in ("beds", "icu")})
 
 
+def weekly_periods(deaths: DataFrame) -> DataFrame:
+    return deaths.where(F.col("period_group") == "weekly")
+
+
 def without_new_york_parts(deaths: DataFrame) -> DataFrame:
     return deaths.where(unless(F.col("jurisdiction_residence").isin(*NEW_YORK_PARTS)))
 
@@ -132,7 +136,7 @@ def without_regions(rows: DataFrame) -> DataFrame:
 
 def weekly_deaths(deaths: DataFrame) -> DataFrame:
     """Weekly deaths and their share of all deaths, with a single New York series."""
-    return without_new_york_parts(deaths.where(F.col("period_group") == "weekly")).select(
+    return without_new_york_parts(weekly_periods(deaths)).select(
         F.col("data_period_end").alias("date"),
         recode("jurisdiction_residence", NEW_YORK_COMBINED).alias("state_name"),
         F.col("covid_deaths").alias("deaths"),
@@ -172,13 +176,16 @@ def state_weekly_cases(cases: DataFrame, state_names: DataFrame) -> DataFrame:
     return only_states(sums, state_names).select("date", "state_name", "new_cases")
 
 
+def case_totals(cases: DataFrame) -> DataFrame:
+    """Weekly new cases per code and over all codes."""
+    total = strict_sum("new_cases").alias("new_cases")
+    return with_national_total(case_reports(cases), total, period="date", geography="state_code")
+
+
 def cases_with_national(cases: DataFrame, state_names: DataFrame) -> DataFrame:
     """Weekly new cases per state, and a national total that also counts the codes left out."""
-    sums = with_national_total(
-        case_reports(cases), strict_sum("new_cases").alias("new_cases"), period="date", geography="state_code"
-    )
     return (
-        with_state_name(sums, state_names.where("is_state"))
+        with_state_name(case_totals(cases), state_names.where("is_state"))
         .withColumn("state_name", F.when(F.col("is_national"), NATION).otherwise(F.col("state_name")))
         .where(present("state_name"))
         .select("date", "state_name", "is_national", "new_cases")

@@ -38,6 +38,11 @@ def strict_sum(value: str, kind: str = "BIGINT") -> str:
     return f"(CASE WHEN bool_and({value} IS NOT NULL) THEN sum({value}) END)::{kind}"
 
 
+def landed(*text_columns: str) -> str:
+    """A select list that reads empty text and ``NA`` as null, as landing a feed as CSV does."""
+    return "* REPLACE (" + ", ".join(f"nullif(nullif({name}, ''), 'NA') AS {name}" for name in text_columns) + ")"
+
+
 def saturday(date: str) -> str:
     """The Saturday on or after a date."""
     return f"({date} + (6 - dayofweek({date}))::INTEGER)"
