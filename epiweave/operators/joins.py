@@ -6,15 +6,18 @@ broadcasts a side after checking its size, and otherwise shuffles and splits hot
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import all_of
 from epiweave.operators.copies import COPIES
 
+_MAIN, _GIVES_KEYS, _ONLY_ATTACHES = range(3)
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats; a column that a table lacks is null."""
@@ -22,21 +25,58 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join where null matches null, keeping one set of key columns from whichever side has them.
+    """An inner or left-sided join in which null matches null.
 
-    If the tables hold counted rows, so does the result: the copies of matching rows multiply.
+    It is also the way to join rows to their own group's aggregate. With plain equality Spark would
+    reuse the aggregate's partitioning, and could then no longer split a hot group.
     """
-    shared = [*keys, COPIES] if COPIES in left.columns and COPIES in right.columns else keys
-    theirs = {name: f"_right_{name}" for name in shared}
+    theirs = {key: f"_right_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys)
-    joined = left.join(right.withColumnsRenamed(theirs), matches, how)
-
-    merged = {key: F.coalesce(key, theirs[key]) for key in keys} if how == "full" else {}
-    if COPIES in joined.columns:
-        merged[COPIES] = F.coalesce(COPIES, F.lit(1))
-    if theirs.get(COPIES) in joined.columns:
-        merged[COPIES] *= F.coalesce(theirs[COPIES], F.lit(1))
-    return joined.withColumns(merged).drop(*theirs.values())
+    return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def merge_feeds(
+    main: DataFrame,
+    *,
+    full: Sequence[DataFrame] = (),
+    left: Sequence[DataFrame] = (),
+    keys: Sequence[str],
+    cluster_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Full-join ``main`` with each ``full`` table and left-join each ``left`` one, in one shuffle.
+
+    A chain of full joins shuffles everything again at each link. Here the tables are stacked, and
+    each key's rows from the other tables are handed to its ``main`` rows, or to one stand-in.
+    Null keys match, and the result is counted rows: the copies of matching rows multiply.
+
+    Args:
+        main: May have any number of rows per key. The others must have only a few, so aggregate
+            them or count their copies first.
+        cluster_by: Some of the ``keys``; windows over these then need no further shuffle.
+    """
+    others = {f"_feed_{position}": table for position, table in enumerate([*full, *left])}
+    stacked = [main.withColumn("_role", F.lit(_MAIN))]
+    for position, (name, table) in enumerate(others.items()):
+        copies = F.col(COPIES) if COPIES in table.columns else F.lit(1)
+        values = F.struct(*(c for c in table.columns if c not in (*keys, COPIES)), copies.alias(f"{name}_copies"))
+        role = F.lit(_GIVES_KEYS if position < len(full) else _ONLY_ATTACHES)
+        stacked.append(table.select(*keys, values.alias(name), role.alias("_role")))
+
+    in_key = Window.partitionBy(*dict.fromkeys([*(cluster_by or ()), *keys])).orderBy("_role")
+    whole_key = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stands_in = (F.col("_role") == _GIVES_KEYS) & (F.row_number().over(in_key) == 1)
+    merged = (
+        stack(stacked)
+        .repartition(*(cluster_by or keys))
+        .withColumns({"_stands_in": stands_in, **{name: F.collect_list(name).over(whole_key) for name in others}})
+        .where((F.col("_role") == _MAIN) | F.col("_stands_in"))
+    )
+    for name in others:
+        merged = merged.select("*", F.inline_outer(name))
+    factors = [f"{name}_copies" for name in others]
+    own = F.coalesce(COPIES, F.lit(1)) if COPIES in main.columns else F.lit(1).cast("bigint")
+    copies = math.prod((F.coalesce(factor, F.lit(1)) for factor in factors), start=own)
+    return merged.withColumn(COPIES, copies).drop("_role", "_stands_in", *others, *factors)
 
 
 def with_state_name(rows: DataFrame, state_names: DataFrame) -> DataFrame:

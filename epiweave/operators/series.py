@@ -57,12 +57,7 @@ def consecutive_days(rows: DataFrame, series: Series, *aggregates: Column) -> Da
 
 
 def derive_in_blocks(
-    rows: DataFrame,
-    series: Series,
-    derive: Callable[[DataFrame, Series], DataFrame],
-    *,
-    reach: int,
-    block: Column,
+    rows: DataFrame, series: Series, derive: Callable[[DataFrame, Series], DataFrame], reach: int, block: Column
 ) -> DataFrame:
     """The result of ``derive(rows, series)`` without ever holding a whole series in one task.
 

@@ -14,6 +14,7 @@ from epiweave.functions.measures import rate_to_count
 from epiweave.functions.windows import Series
 from epiweave.operators.copies import COPIES, COPY_NUMBER, count_copies, expand_copies, separate_copies
 from epiweave.operators.groups import latest_date
+from epiweave.operators.joins import merge_feeds
 from epiweave.operators.series import on_saturday_or
 from epiweave.operators.wide import days_of, pack_days, rise, unbroken_rise, unpivot_days, walk_days
 from epiweave.parameters import DEFAULTS, Parameters
@@ -139,16 +140,11 @@ def weekly_cases(wide: DataFrame, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
 
 def merged_feeds(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Counted rows for every key of the spine or of wastewater, with any admissions attached."""
-    spine = weekly_cases(read(CASES_COUNTY_WIDE), parameters.as_of).withColumn("on_spine", F.lit(True))
     admissions = counted_admissions(read, parameters.legacy_cutover).where(present(*KEYS))
-    wastewater = county_means(read(WASTEWATER), read(SITE_CROSSWALK)).where(present(*KEYS))
-    # Wastewater is by far the largest. It joins last, where its aggregation has already put it.
-    return (
-        spine.join(admissions, KEYS, "full")
-        .join(wastewater.withColumn("sampled", F.lit(True)), KEYS, "full")
-        .where(F.col("on_spine") | F.col("sampled"))
-        .fillna({COPIES: 1})
-    )
+    spine = weekly_cases(read(CASES_COUNTY_WIDE), parameters.as_of).withColumn("on_spine", F.lit(True))
+    means = county_means(read(WASTEWATER), read(SITE_CROSSWALK)).where(present(*KEYS))
+    merged = merge_feeds(admissions, full=[spine, means.withColumn("sampled", F.lit(True))], keys=KEYS, cluster_by=["fips"])
+    return merged.where(F.col("on_spine") | F.col("sampled"))
 
 
 def _spread_labels(merged: DataFrame) -> DataFrame:

@@ -100,7 +100,9 @@ with_wastewater AS (
     FULL JOIN ({WASTEWATER_STATE_NATIONAL}) w ON m.date = w.date AND m.state_name IS NOT DISTINCT FROM w.state_name),
 merged AS (
     SELECT m.*, t.test_positivity, t.tests, c.new_cases,
-           row_number() OVER (PARTITION BY m.state_name ORDER BY m.date, m.state_code, m.admissions) AS n
+           row_number() OVER (PARTITION BY m.state_name
+                              ORDER BY m.date, state_code, admissions, beds_total, beds_used, beds_covid,
+                                       icu_total, icu_used, icu_covid, ww_percentile, ww_pct_change, new_cases) AS n
     FROM with_wastewater m
     LEFT JOIN ({NATIONAL_TEST_POSITIVITY}) t ON m.date = t.date AND m.state_name = t.state_name
     LEFT JOIN ({CASES_WITH_NATIONAL}) c ON m.date = c.date AND m.state_name = c.state_name

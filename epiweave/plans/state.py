@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,15 @@ from epiweave.operators.copies import (
     separate_copies,
 )
 from epiweave.operators.groups import latest_date, with_national_total
-from epiweave.operators.joins import join_on_keys, only_states, with_state_name
+from epiweave.operators.joins import merge_feeds, only_states, with_state_name
 from epiweave.operators.series import derive_in_blocks, on_saturday_or
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans.wastewater import state_national_means
 from epiweave.sinks.extract import Layout
 from epiweave.sources.feeds import CASES_STATE, DEATHS, HOSPITAL_STATE, LAB_TESTS, STATE_NAMES, WASTEWATER, FeedReader
+from epiweave.workspace import materialize
+
+KEYS = ("date", "state_name")
 
 # The hospital feed's column for each bed measure.
 BED_MEASURES = {
@@ -56,9 +60,12 @@ CASE_SHIFT_DAYS = 3
 TREND_ROWS = 7
 TREND_REACH = 2 * TREND_ROWS - 1
 
+# This many codes make a series of a few hundred thousand rows over three years.
+UNKNOWN_CODES_PER_TASK = 250
+
 # The extract's columns in order, with the headers that the dashboard expects.
 LAYOUT = Layout(
-    order_by=("date", "state_name"),
+    order_by=KEYS,
     labels={
         "date": "date",
         "state_name": "State",
@@ -211,27 +218,34 @@ def admissions_trend(daily: DataFrame, state_names: DataFrame) -> DataFrame:
     return expand_copies(saturdays.select("date", "state_name", "admissions_avg7", "admissions_pct_change", COPIES))
 
 
-def _merged_feeds(read: FeedReader, parameters: Parameters) -> DataFrame:
+def _merged_feeds(read: FeedReader, parameters: Parameters, cluster_by: Sequence[str]) -> DataFrame:
     """Counted rows for every date and name with hospital, deaths or wastewater data."""
-    keys, dated, names = ["date", "state_name"], present("date"), read(STATE_NAMES)
+    dated, names = present("date"), read(STATE_NAMES)
     hospital = without_regions(_counted_hospital(hospital_daily(read(HOSPITAL_STATE), parameters.start_date), names))
     deaths = count_copies(without_regions(weekly_deaths(read(DEATHS)).where(dated)))
     wastewater = state_national_means(read(WASTEWATER).where(present("date_end"))).drop("is_national")
     tests = count_copies(national_tests(read(LAB_TESTS), parameters.posting_date).where(dated))
     cases = cases_with_national(read(CASES_STATE).where(present("end_date")), names).drop("is_national")
+    return merge_feeds(hospital, full=[deaths, wastewater], left=[tests, cases], keys=KEYS, cluster_by=cluster_by)
+
 
-    # The two smaller feeds meet first, so the hospital rows go through one full join, not two.
-    panel = join_on_keys(hospital, join_on_keys(deaths, wastewater, keys, "full"), keys, "full")
-    return join_on_keys(join_on_keys(panel, tests, keys, "left"), cases, keys, "left")
+def _unknown_codes(read: FeedReader) -> int:
+    unknown = read(HOSPITAL_STATE).join(read(STATE_NAMES), F.col("state") == F.col("code"), "left_anti")
+    return unknown.agg(F.approx_count_distinct("state")).first()[0]
 
 
 def _counted_panel(read: FeedReader, parameters: Parameters) -> DataFrame:
-    # A named series has a few rows per day. All unknown codes share the one unnamed series, which
-    # can therefore be any length, and is evaluated day by day.
-    block = F.when(F.col("state_name").isNull(), F.unix_date("date")).otherwise(0)
-    series = Series(["state_name"], ["date", "state_code", "admissions", COPY_NUMBER])
-    merged = separate_copies(_merged_feeds(read, parameters), TREND_REACH)
-    trended = derive_in_blocks(merged, series, _with_trend, reach=TREND_REACH, block=block)
+    ties = ["admissions", *BED_MEASURES, "ww_percentile", "ww_pct_change", "new_cases", COPY_NUMBER]
+    series = Series(["state_name"], ["date", "state_code", *ties])
+    # The calendar bounds a named series. But all unknown codes share the one unnamed series, so
+    # if there are many of them, as with an outdated lookup, that series is evaluated day by day.
+    if _unknown_codes(read) <= UNKNOWN_CODES_PER_TASK:
+        merged = _merged_feeds(read, parameters, cluster_by=series.by)
+        trended = _with_trend(separate_copies(merged, TREND_REACH), series)
+    else:
+        merged = materialize(_merged_feeds(read, parameters, cluster_by=KEYS), "state-panel")
+        block = F.when(F.col("state_name").isNull(), F.unix_date("date")).otherwise(0)
+        trended = derive_in_blocks(separate_copies(merged, TREND_REACH), series, _with_trend, TREND_REACH, block)
     return with_available_beds(trended).select(*LAYOUT.labels, COPIES)
 
 

@@ -44,8 +44,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
-    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> int:
+    """Return the number of rows that were compared."""
+    expected = run_sql(sql, data_dir)
+    assert_same_table(result.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from epiweave.session import build_session
+from tests.odd_feeds import odd_rows
+from tests.support import write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -14,18 +16,47 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # Many tiny queries run faster with small memory pages and quick compilation.
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    original = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            original.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables, one subfolder per size."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """All feeds, small and as dirty as their publishers' guarantees allow."""
+    return write_feeds(tmp_path_factory.mktemp("odd"), **odd_rows(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("empty"))
