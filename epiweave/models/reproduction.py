@@ -56,6 +56,23 @@ def _weekly_cases(wide: DataFrame) -> DataFrame:
     )
 
 
+def _with_dispersion(weekly: DataFrame) -> DataFrame:
+    """Add how many times noisier than Poisson counts the recent weekly cases are, at least 1.
+
+    Noise shows as roughness from day to day and from week to week. Reporting only once a week adds
+    to the first, and a real turn in the epidemic to the second, so the smaller one counts.
+    """
+
+    def roughness(step: int, poisson_variance: float) -> Column:
+        roots = [F.sqrt(_COUNTY.previous("weekly_cases", step * back)) for back in range(3)]
+        return (roots[0] - 2 * roots[1] + roots[2]) ** 2 / poisson_variance
+
+    scales = {"by_day": roughness(1, 1 / DAYS_PER_WEEK), "by_week": roughness(DAYS_PER_WEEK, 1.5)}
+    recent = _COUNTY.forwards.rowsBetween(1 - DISPERSION_DAYS, 0)
+    smaller = F.least(*(F.avg(name).over(recent) for name in scales))
+    return weekly.withColumns(scales).withColumn("dispersion", F.greatest(smaller, F.lit(1.0)))
+
+
 def _gamma_quantile(probability: float) -> Column:
     """The Wilson-Hilferty approximation for the ``shape`` and ``rate`` columns."""
     spread = 1 / (9 * F.col("shape"))
@@ -74,18 +91,10 @@ def reproduction_numbers(wide: DataFrame, interval: list[float] | None = None, c
     """
     lagged = enumerate(interval or serial_interval(), start=1)
     infectiousness = sum(chance * _COUNTY.previous("weekly_cases", days) for days, chance in lagged)
-
-    # The second difference of the square roots of Poisson counts has variance 1.5.
-    roots = [F.sqrt(_COUNTY.previous("weekly_cases", DAYS_PER_WEEK * weeks)) for weeks in range(3)]
-    roughness = (roots[0] - 2 * roots[1] + roots[2]) ** 2 / 1.5
-    dispersion = F.greatest(F.avg("roughness").over(_COUNTY.forwards.rowsBetween(1 - DISPERSION_DAYS, 0)), F.lit(1.0))
-
     tail = (1 - credibility) / 2
     trend = F.when(F.col("r_lower") > 1, "growing").when(F.col("r_upper") < 1, "declining").otherwise("uncertain")
     return (
-        _weekly_cases(wide)
-        .withColumns({"infectiousness": infectiousness, "roughness": roughness})
-        .withColumn("dispersion", dispersion)
+        _with_dispersion(_weekly_cases(wide).withColumn("infectiousness", infectiousness))
         .where(present("infectiousness"))
         .withColumns(
             {

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from epiweave.sinks.versions import Versions
 from epiweave.sources.feeds import FEED_FILES, PUBLISHED_FEEDS, STATE_NAMES, Feed
 from epiweave.sources.tables import bind
 
@@ -71,3 +73,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def plan_of(result: DataFrame) -> str:
     """The physical plan; once the rows have been collected, the one that actually ran."""
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def stop_at_commit(folder_name: str, version: int):
+    """A context in which an output fails after writing a version's files, just before listing them."""
+    commit = Versions.commit
+
+    def commit_or_stop(versions: Versions, after: dict, **changes) -> None:
+        if Path(versions.path).name == folder_name and after.get("version", 0) + 1 == version:
+            raise InterruptedError("stopped on purpose")
+        commit(versions, after, **changes)
+
+    return mock.patch.object(Versions, "commit", commit_or_stop)
