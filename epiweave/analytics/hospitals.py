@@ -46,8 +46,9 @@ def top_counties(hospital_county: DataFrame, top: int = 20) -> DataFrame:
     earlier = (
         leaders.join(week_before, ["date", "fips"])
         .join(rivals, "date")
+        .where(F.col("rival") <= F.col("standing"))
         .groupBy("date", "fips")
-        .agg(F.count_if(F.col("rival") <= F.col("standing")).alias("previous_position"))
+        .agg(F.count("*").alias("previous_position"))
     )
     return leaders.join(earlier, ["date", "fips"], "left").select("date", "position", "fips", rate, "previous_position")
 

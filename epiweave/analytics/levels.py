@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epiweave.functions.dates import DAYS_PER_WEEK, week_ending
 from epiweave.functions.geography import county_code, county_codes
 from epiweave.functions.windows import Series
-from epiweave.operators.groups import value_ranks, with_national_total
+from epiweave.operators.groups import ROWS_PER_TASK, large_groups, with_national_total, with_standing
 from epiweave.plans.wastewater import by_state, valid_readings
 
 BAND_EDGES = (20, 40, 60, 80)
@@ -74,15 +74,13 @@ def band_transitions(wastewater: DataFrame) -> DataFrame:
     )
 
 
-def county_ranks(wastewater: DataFrame) -> DataFrame:
+def county_ranks(wastewater: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Where each site's daily value stands among all values that its county has ever had."""
-    values = (
-        valid_readings(wastewater, "key_plot_id", "date_end", "county_fips")
-        .groupBy(county_code("county_fips").alias("fips"), "key_plot_id", F.col("date_end").alias("date"))
-        .agg(F.max("percentile").alias("percentile"))
-    )
-    ranks = value_ranks(values, "percentile", by=["fips"], band=F.floor(F.greatest("percentile", F.lit(-1.0))))
-    return values.join(ranks, ["fips", "percentile"]).select(
+    readings = valid_readings(wastewater, "key_plot_id", "date_end", "county_fips")
+    readings = readings.withColumns({"fips": county_code("county_fips"), "date": F.col("date_end")})
+    values = readings.groupBy("fips", "key_plot_id", "date").agg(F.max("percentile").alias("percentile"))
+    large = large_groups(readings, ["fips"], rows_per_task)
+    return with_standing(values, "percentile", large=large, band=F.floor(F.greatest("percentile", F.lit(-1.0)))).select(
         *values.columns,
         (F.col("total") - F.col("at_or_below") + 1).alias("county_rank"),
         (F.col("at_or_below") / F.col("total")).alias("share_at_or_below"),

@@ -28,7 +28,7 @@ def sewersheds(wastewater: DataFrame) -> DataFrame:
 
 def clusters(wastewater: DataFrame) -> DataFrame:
     """Groups of counties linked, directly or through others, by shared sewersheds."""
-    members = connected_components(sewersheds(wastewater)).toDF("fips", "cluster_id")
+    members = connected_components(materialize(sewersheds(wastewater), "sewersheds")).toDF("fips", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return join_on_keys(members, sizes, ["cluster_id"])
 

@@ -14,12 +14,14 @@ from epiweave.catalog import JOBS
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans.refresh import refresh_extracts
 from epiweave.session import build_session
+from epiweave.sinks.versions import Versions
 from epiweave.sources.feeds import FeedError
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+    shared = argparse.ArgumentParser(add_help=False, parents=[cluster])
     for option, meaning in {
         "--start-date": "first day of state hospital data",
         "--posting-date": "the posting of the test feed to use",
@@ -46,6 +48,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="where a job that keeps tables or files of its own keeps them")
     run.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
     run.set_defaults(command=_run)
+
+    obsolete = commands.add_parser("obsolete", parents=[cluster], help="list an output's folders that can be deleted")
+    obsolete.add_argument("output", help="an extract, table or model: the folder that holds _versions")
+    obsolete.set_defaults(command=_obsolete)
     return parser
 
 
@@ -81,6 +87,11 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _obsolete(arguments: argparse.Namespace) -> None:
+    for folder in Versions(build_session(arguments.master), arguments.output).obsolete_folders():
+        print(folder)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("epiweave").setLevel(logging.INFO)

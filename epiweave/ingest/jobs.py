@@ -20,7 +20,7 @@ from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans import county
 from epiweave.sinks.extract import Extract
 from epiweave.sinks.table import Batch, StoredTable
-from epiweave.sources.feeds import CASES_COUNTY_WIDE, FEED_FILES, LAB_TESTS, SITE_CROSSWALK, WASTEWATER, Feed
+from epiweave.sources.feeds import CASES_COUNTY_WIDE, FEED_FILES, LAB_TESTS, SITE_CROSSWALK, WASTEWATER, filtering
 from epiweave.sources.pages import daily_case_records, wastewater_records
 from epiweave.sources.replay import BATCHES, cut_into_batches
 from epiweave.sources.tables import read_table, table_reader
@@ -77,11 +77,8 @@ def county_extract_changes(
 ) -> DataFrame:
     """Store the inserts, updates and deletes that bring the previous county extract up to date."""
     read, output = table_reader(spark, data_dir), output or fresh_folder(spark, "county-changes")
-
-    def read_as_before(feed: Feed) -> DataFrame:
-        return read(feed).where(_in_previous_load(parameters)) if feed is WASTEWATER else read(feed)
-
-    previous = Extract(spark, f"{output}/previous", county.LAYOUT).publish(county.extract_rows(read_as_before, parameters))
+    as_before = county.extract_rows(filtering(read, WASTEWATER, _in_previous_load(parameters)), parameters)
+    previous = Extract(spark, f"{output}/previous", county.LAYOUT).publish(as_before)
     changes = extract_changes(previous.read(), county.extract_rows(read, parameters))
     return StoredTable(spark, f"{output}/changes").replace(changes).read()
 

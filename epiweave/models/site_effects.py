@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,6 @@ from epiweave.workspace import cached
 # Sixty years of weeks. More can only come from corrupt dates, and the system grows with the square.
 MAX_WEEKS = 3120
 
-_SCHEMA = "week int, sites bigint, raw_level double, adjusted_level double"
-
 
 def adjusted_trend(wastewater: DataFrame) -> DataFrame:
     """Each week's number of ``sites``, their plain mean and the level adjusted for which sites they are.
@@ -38,13 +37,13 @@ def adjusted_trend(wastewater: DataFrame) -> DataFrame:
         .drop("key_plot_id")
     )
     with cached(sites):
-        weeks = _weekly_sums(sites).toPandas().sort_values("week", ignore_index=True)
+        weeks = _weekly_sums(sites).toArrow().to_pandas().sort_values("week", ignore_index=True)
         if len(weeks) > MAX_WEEKS:
             raise ValueError(f"The readings span {len(weeks)} weeks; check date_end")
-        overlaps = _overlaps(sites).toPandas()
+        overlaps = _overlaps(sites).toArrow().to_pandas()
     weeks["adjusted_level"] = _solve(weeks, overlaps)
-    rows = list(weeks[["week", "sites", "raw_level", "adjusted_level"]].itertuples(index=False, name=None))
-    return wastewater.sparkSession.createDataFrame(rows, _SCHEMA).withColumn("week", F.date_from_unix_date("week"))
+    trend = wastewater.sparkSession.createDataFrame(pa.Table.from_pandas(weeks))
+    return trend.select(F.date_from_unix_date("week").alias("week"), "sites", "raw_level", "adjusted_level")
 
 
 def _weekly_sums(sites: DataFrame) -> DataFrame:

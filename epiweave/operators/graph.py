@@ -1,7 +1,8 @@
 """Connectivity of nodes that are linked by being ``members`` of the same group.
 
-A group of n nodes is kept as n memberships and never as its n * n pairs. Every pass is stored in
-the shared working folder, which keeps plans short and lets a lost executor cost only one pass.
+A group of n nodes is kept as n memberships and never as its n * n pairs. Groups are cut into blocks
+of bounded size, with similar members side by side, so that most links can be followed within a task.
+Every pass is stored in the shared working folder, so a lost executor costs only part of one pass.
 """
 
 from __future__ import annotations
@@ -25,15 +26,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MEMBERSHIPS_PER_BLOCK = 250_000
 
 
-def connected_components(groups: DataFrame) -> DataFrame:
+def connected_components(groups: DataFrame, memberships_per_block: int = MEMBERSHIPS_PER_BLOCK) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component``.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so the number of passes grows with the logarithm of a chain's
-    length. An edge always points from a ``node`` to a smaller ``parent``.
+    Each block first shrinks its own part of a component to a star. The stars are then fused by the
+    large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
+    (2014), whose passes grow with the logarithm of a chain's length. An edge always points from a
+    ``node`` to a smaller ``parent``.
     """
-    stars = groups.select(F.explode("members").alias("node"), F.array_min("members").alias("parent"))
-    stars = materialize(stars.distinct(), "components")
+    seeded = _in_blocks(groups, memberships_per_block).withColumns({"hops": F.lit(0), "source": F.col("node")})
+    stars = materialize(_search_blocks(seeded, hop_cost=0).select("node", F.col("source").alias("parent")), "components")
     edges = stars.where(F.col("node") != F.col("parent"))
     while not _is_flat(edges):
         edges = materialize(_small_star(_large_star(edges)), "components")
@@ -69,21 +71,16 @@ def nearest_sources(
 ) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` to the nearest ``source``, the smallest if several.
 
-    Groups are cut into blocks of bounded size, with similar members side by side. A pass searches
-    each affected block to its end and then shares what it found, so the number of passes follows
-    how often a shortest path changes blocks rather than how long it is.
+    A pass searches each affected block to its end and then shares what it found, so the number of
+    passes follows how often a shortest path changes blocks rather than how long it is.
     """
     memberships = _in_blocks(groups.where(F.size("members") > 1), memberships_per_block)
     found = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"), F.lit(True).alias("fresh"))
     found = found.distinct()
     while not found.where("fresh").isEmpty():
         affected = memberships.join(found.where("fresh"), "node").select("block").distinct()
-        offers = (
-            memberships.join(affected, "block", "left_semi")
-            .join(found.drop("fresh"), "node", "left")
-            .groupBy("block")
-            .applyInPandas(_search_block, found.drop("fresh").schema)
-        )
+        labelled = memberships.join(affected, "block", "left_semi").join(found.drop("fresh"), "node", "left")
+        offers = _search_blocks(labelled, hop_cost=1)
         # On a tie the earlier finding sorts first, so only real improvements stay fresh.
         together = stack([found.withColumn("fresh", F.lit(False)), offers.withColumn("fresh", F.lit(True))])
         best = together.groupBy("node").agg(F.min(F.struct("hops", "source", "fresh")).alias("best"))
@@ -96,10 +93,17 @@ def _in_blocks(groups: DataFrame, memberships_per_block: int) -> DataFrame:
     numbered = groups.repartitionByRange(math.ceil(size / memberships_per_block), F.sort_array("members")).select(
         F.spark_partition_id().alias("block"), F.monotonically_increasing_id().alias("group"), "members"
     )
-    return materialize(numbered.select("block", "group", F.explode("members").alias("node")), "reach")
+    return materialize(numbered.select("block", "group", F.explode("members").alias("node")), "memberships")
 
 
-def _search_block(block: pd.DataFrame) -> pd.DataFrame:
+def _search_blocks(labelled: DataFrame, hop_cost: int) -> DataFrame:
+    def search(block: pd.DataFrame) -> pd.DataFrame:
+        return _search_block(block, hop_cost)
+
+    return labelled.groupBy("block").applyInPandas(search, labelled.select("node", "hops", "source").schema)
+
+
+def _search_block(block: pd.DataFrame, hop_cost: int) -> pd.DataFrame:
     """Search one block outwards from its labelled nodes, best label first, opening each group once."""
     groups_of, members_of = defaultdict(list), defaultdict(list)
     for group, node in zip(block["group"], block["node"]):
@@ -114,5 +118,5 @@ def _search_block(block: pd.DataFrame) -> pd.DataFrame:
             settled.append((node, hops, source))
         for group in groups_of.pop(node, ()):
             for member in members_of.pop(group, ()):
-                heapq.heappush(queue, (hops + 1, source, member))
+                heapq.heappush(queue, (hops + hop_cost, source, member))
     return pd.DataFrame(settled, columns=["node", "hops", "source"])

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiweave.functions.geography import NATION
-from epiweave.operators.joins import join_on_keys
+from epiweave.operators.joins import join_on_keys, stack
+from epiweave.workspace import materialize
+
+ROWS_PER_TASK = 250_000
 
 
 def with_national_total(rows: DataFrame, *aggregates: Column, period: str, geography: str) -> DataFrame:
@@ -38,12 +41,29 @@ def keep_group_max(rows: DataFrame, value: str, *, by: Sequence[str]) -> DataFra
     return join_on_keys(rows, maxima, [*by, value], "left_semi")
 
 
-def value_ranks(rows: DataFrame, value: str, *, by: Sequence[str], band: Column) -> DataFrame:
-    """For each distinct value of a group, count the group's rows ``at_or_below`` it and in ``total``.
+def large_groups(rows: DataFrame, by: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The keys with more rows than one task should sort, stored so that Spark knows how few they are."""
+    return materialize(rows.groupBy(*by).count().where(F.col("count") > rows_per_task).select(*by), "large-groups")
+
+
+def with_standing(rows: DataFrame, value: str, *, large: DataFrame, band: Column) -> DataFrame:
+    """Add how many rows of each row's group are ``at_or_below`` its value, and the group's ``total``.
 
-    Groups are never sorted whole. ``band`` cuts the values into a bounded number of ranges and
-    must not fall as the value rises; counts run within bands and are then offset band by band.
+    Args:
+        large: The groups not to sort whole, from :func:`large_groups`. Its columns are the key.
+        band: Cuts the values into a bounded number of ranges; it must not fall as the value rises.
     """
+    by = large.columns
+    group = Window.partitionBy(*by)
+    standing = {"at_or_below": F.count("*").over(group.orderBy(value)), "total": F.count("*").over(group)}
+    if large.isEmpty():
+        return rows.withColumns(standing)
+    crowded, others = (rows.join(large, by, how) for how in ("left_semi", "left_anti"))
+    return stack([others.withColumns(standing), crowded.join(_standings(crowded, value, by, band), [*by, value])])
+
+
+def _standings(rows: DataFrame, value: str, by: Sequence[str], band: Column) -> DataFrame:
+    """The standing of each distinct value: counts run within bands and are then offset band by band."""
     counts = rows.groupBy(*by, value).agg(F.count("*").alias("_rows")).withColumn("_band", band)
     group = Window.partitionBy(*by)
     offsets = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import present
@@ -14,7 +14,7 @@ from epiweave.functions.measures import rate_to_count
 from epiweave.functions.windows import Series
 from epiweave.operators.copies import COPIES, COPY_NUMBER, count_copies, expand_copies, separate_copies
 from epiweave.operators.groups import latest_date
-from epiweave.operators.joins import merge_feeds
+from epiweave.operators.joins import merge_feeds, stack
 from epiweave.operators.series import on_saturday_or
 from epiweave.operators.wide import days_of, pack_days, rise, unbroken_rise, unpivot_days, walk_days
 from epiweave.parameters import DEFAULTS, Parameters
@@ -27,6 +27,7 @@ from epiweave.sources.feeds import (
     SITE_CROSSWALK,
     WASTEWATER,
     FeedReader,
+    filtering,
 )
 
 KEYS = ["date", "fips"]
@@ -142,8 +143,8 @@ def merged_feeds(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFra
     """Counted rows for every key of the spine or of wastewater, with any admissions attached."""
     admissions = counted_admissions(read, parameters.legacy_cutover).where(present(*KEYS))
     spine = weekly_cases(read(CASES_COUNTY_WIDE), parameters.as_of).withColumn("on_spine", F.lit(True))
-    means = county_means(read(WASTEWATER), read(SITE_CROSSWALK)).where(present(*KEYS))
-    merged = merge_feeds(admissions, full=[spine, means.withColumn("sampled", F.lit(True))], keys=KEYS, cluster_by=["fips"])
+    means = county_means(read(WASTEWATER), read(SITE_CROSSWALK)).withColumn("sampled", F.lit(True))
+    merged = merge_feeds(admissions, full=[spine, means.where(present(*KEYS))], keys=KEYS, cluster_by=["fips"])
     return merged.where(F.col("on_spine") | F.col("sampled"))
 
 
@@ -168,10 +169,17 @@ def county_panel(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFra
     return expand_copies(_spread_labels(merged_feeds(read, parameters)))
 
 
+def _is_report_day(read: FeedReader, date: str) -> Column:
+    """Whether any county has a hospital report on a date. The calendar bounds the list of such days."""
+    reports = (current_admissions(read(HOSPITAL_COUNTY)), legacy_reports(read(HOSPITAL_COUNTY_LEGACY)))
+    return F.array_contains(stack(reports).agg(F.collect_set("date")).scalar(), F.col(date))
+
+
 def extract_rows(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The panel's labelled rows on Saturdays and on the latest day with a valid wastewater reading."""
-    published = on_saturday_or(latest_date(valid_readings(read(WASTEWATER)), "date_end"))
-    labelled = present("county_label")
-    # Other days matter only if they have a label to give, so the rest never reach the windows.
-    needed = merged_feeds(read, parameters).where(published | labelled)
-    return expand_copies(_spread_labels(needed).where(published & labelled))
+    latest = latest_date(valid_readings(read(WASTEWATER)), "date_end")
+    # A reading of an unpublished day only matters if a report, and so a label, can attach to it.
+    # The others, most of the feed, are dropped before the first shuffle.
+    matters = on_saturday_or(latest, "date_end") | _is_report_day(read, "date_end")
+    panel = _spread_labels(merged_feeds(filtering(read, WASTEWATER, matters), parameters))
+    return expand_copies(panel.where(on_saturday_or(latest) & present("county_label")))

@@ -18,15 +18,16 @@ from epiweave.operators.joins import stack
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans import county, respiratory, state
 from epiweave.sinks.extract import Extract, Layout
-from epiweave.sources.feeds import PUBLISHED_FEEDS, STATE_NAMES, FeedReader
+from epiweave.sources.feeds import HOSPITAL_STATE, PUBLISHED_FEEDS, STATE_NAMES, WASTEWATER, FeedReader
 from epiweave.sources.landing import landed_files, open_landed_feeds
 from epiweave.sources.states import us_state_names
 from epiweave.sources.tables import bind
+from epiweave.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Product:
     """An extract: the folder it goes to, how it is built, and the column that names its places."""
 
@@ -44,6 +45,9 @@ COUNTY = Product("county", county.extract_rows, county.LAYOUT, "fips")
 RESPIRATORY = Product("respiratory", respiratory.extract_rows, respiratory.LAYOUT, "site")
 PRODUCTS = (STATE, COUNTY, RESPIRATORY)
 
+# These large feeds are scanned several times, so their CSV is turned into Parquet first.
+_PARSED_ONCE = (WASTEWATER, HOSPITAL_STATE)
+
 
 def refresh_extracts(
     spark: SparkSession,
@@ -66,15 +70,17 @@ def refresh_extracts(
     feeds[STATE_NAMES] = us_state_names(spark) if state_names is None else bind(state_names, STATE_NAMES)
     inputs = _digest(landed_files(spark, landing_dir, PUBLISHED_FEEDS), feeds[STATE_NAMES])
     fingerprint = f"epiweave {__version__}, inputs {inputs}, {parameters}"
+    extracts = {product: product.at(spark, output_dir) for product in PRODUCTS}
 
-    def publish(product: Product) -> DataFrame:
-        extract = product.at(spark, output_dir)
-        if extract.fingerprint() != fingerprint:
-            extract.publish(product.build(feeds.__getitem__, parameters), fingerprint)
-        log.info("The %s extract is in %s", product.name, extract.folder())
-        return _describe(product, extract.read())
+    def publish(product: Product) -> None:
+        extract = extracts[product].publish(product.build(feeds.__getitem__, parameters), fingerprint)
+        log.info("Published the %s extract in %s", product.name, extract.folder())
 
-    return stack(run_together(spark, [partial(publish, product) for product in PRODUCTS]))
+    if pending := [product for product, extract in extracts.items() if extract.fingerprint() != fingerprint]:
+        parse = [partial(materialize, feeds[feed].drop(*feed.optional), feed.name) for feed in _PARSED_ONCE]
+        feeds.update(zip(_PARSED_ONCE, run_together(spark, parse)))
+        run_together(spark, [partial(publish, product) for product in pending])
+    return stack(_describe(product, extract.read()) for product, extract in extracts.items())
 
 
 def _digest(*tables: DataFrame) -> str:

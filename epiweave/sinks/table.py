@@ -73,7 +73,9 @@ class StoredTable:
         if _has_applied(manifest, batch):
             return
         touched = self._partitions_of(rows) if manifest else set()
-        together = rows.unionByName(self._read(manifest, touched)) if manifest else rows
+        # Starting from the stored side runs the merge in the table's session. A stream's own session
+        # may have adaptive execution turned off.
+        together = self._read(manifest or {"schema": rows.schema.jsonValue()}, touched).unionByName(rows)
         self._write(combine(together), manifest, superseded=touched, batch=batch)
 
     def _partition_name(self) -> Column:
@@ -87,7 +89,7 @@ class StoredTable:
     def _read(self, manifest: Manifest, partitions: Collection[str]) -> DataFrame:
         folders = [
             f"{self._versions.path}/{folder}"
-            for partition, held_in in manifest["partitions"].items()
+            for partition, held_in in manifest.get("partitions", {}).items()
             if partition in partitions
             for folder in held_in
         ]

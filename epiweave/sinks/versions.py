@@ -4,21 +4,27 @@ Spark's overwrite mode deletes the old files before the new ones exist. Here eve
 new folder and becomes visible when its manifest, ``_versions/<number>.json``, appears. Readers
 see the old output or the new one, never a mixture, and a failed write is simply not listed.
 
-An output has one writer at a time. Superseded folders are left to the storage's retention rules.
+An output has one writer at a time. Nothing is ever deleted here, because a reader may still be on
+an older version; :meth:`Versions.obsolete_folders` tells a clean-up task what can go.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from epiweave.filesystem import FileSystem
 
+# Besides its "version", a manifest names one "folder", or the folders of each of its "partitions".
 Manifest = dict[str, Any]
 
+_DATA_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
+
 
 class Versions:
     """The manifests of the output at ``path``."""
@@ -50,5 +56,17 @@ class Versions:
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         self._files.create_atomically(self._manifest_path(version), text, draft=draft)
 
+    def obsolete_folders(self) -> list[str]:
+        """Superseded and abandoned data folders. Those that a running writer is filling are not listed."""
+        manifest = self.current()
+        in_use = {manifest.get("folder"), *chain.from_iterable(manifest.get("partitions", {}).values())}
+        obsolete = []
+        for folder in self._files.subfolders(self.path):
+            numbered = _DATA_FOLDER.fullmatch(folder)
+            if numbered and int(numbered[1]) <= manifest["version"] and folder not in in_use:
+                parts = {f"{folder}/{part}" for part in self._files.subfolders(f"{self.path}/{folder}")}
+                obsolete += parts - in_use if parts & in_use else [folder]
+        return sorted(f"{self.path}/{folder}" for folder in obsolete)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:06d}.json"

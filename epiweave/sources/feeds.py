@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from epiweave.operators.wide import day_column_name, day_columns
 
@@ -55,6 +55,12 @@ class Feed:
 # Gives the typed rows of a feed, from wherever the feeds are kept.
 FeedReader = Callable[[Feed], DataFrame]
 
+
+def filtering(read: FeedReader, feed: Feed, condition: Column) -> FeedReader:
+    """A reader that gives only those rows of ``feed`` that meet a condition, and other feeds whole."""
+    return lambda wanted: read(wanted).where(condition) if wanted is feed else read(wanted)
+
+
 HOSPITAL_STATE = Feed(
     "hospital_state",
     {

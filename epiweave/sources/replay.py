@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,14 @@ BATCHES = 3
 
 def cut_into_batches(rows: DataFrame, arrival: str, batches: int = BATCHES) -> list[DataFrame]:
     """Split rows into successive ranges of ``arrival`` of about equal size; nulls go first."""
-    shares = [n / batches for n in range(1, batches)]
-    if not shares:
+    if batches == 1:
         return [rows]
     # The bounds travel as text, which no time zone can shift.
-    bounds = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0] or [None] * len(shares)
-    kind = rows.schema[arrival].dataType
-    passed = [F.lit(True), *((F.col(arrival) > F.lit(bound).cast(kind)).eqNullSafe(True) for bound in bounds), F.lit(False)]
-    return [rows.where(start & ~end) for start, end in zip(passed, passed[1:])]
+    quantiles = F.percentile_approx(arrival, [n / batches for n in range(1, batches)], 100).cast("array<string>")
+    found = rows.agg(quantiles).first()[0] or [None] * (batches - 1)
+    bounds, column = [F.lit(text).cast(rows.schema[arrival].dataType) for text in found], F.col(arrival)
+    between = [(column > low) & (column <= high) for low, high in pairwise(bounds)]
+    return [rows.where(part) for part in (column.isNull() | (column <= bounds[0]), *between, column > bounds[-1])]
 
 
 def read_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from epiweave.functions.geography import NATION, NATION_CODE
@@ -67,5 +68,6 @@ OTHER_JURISDICTIONS = {"AS": "American Samoa", "PR": "Puerto Rico", "VI": "US Vi
 
 def us_state_names(spark: SparkSession) -> DataFrame:
     """The 55 built-in rows, in the shape of the ``state_names`` table."""
-    rows = [(code, name, code in STATES) for code, name in (STATES | OTHER_JURISDICTIONS).items()]
-    return spark.createDataFrame(rows, "code string, state_name string, is_state boolean")
+    names = STATES | OTHER_JURISDICTIONS
+    rows = [{"code": code, "state_name": name, "is_state": code in STATES} for code, name in names.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epiweave.analytics import jobs, levels
+from epiweave.analytics import jobs, jobs_sql, levels
 from epiweave.plans.jobs_sql import UNPIVOT_SERIES
+from epiweave.sources.feeds import WASTEWATER
+from epiweave.sources.tables import read_table
 from epiweave.sql_fragments import VALID_READINGS, saturday
-from tests.compare import run_sql
-from tests.support import day, rows_of
+from tests.compare import assert_matches_sql, run_sql
+from tests.support import day, plan_of, rows_of
 
 
 def weekly_values(data_dir: str, column: str) -> dict[tuple, list]:
@@ -67,6 +69,12 @@ def test_quantiles_of_large_groups(spark):
         assert found == pytest.approx((0.1, 0.5, 0.9), abs=0.01)
 
 
+def test_ranks_are_the_same_when_large_counties_are_not_sorted_whole(spark, odd_dir):
+    ranks = levels.county_ranks(read_table(spark, odd_dir, WASTEWATER), rows_per_task=100)
+    assert_matches_sql(ranks, jobs_sql.WASTEWATER_COUNTY_RANK, odd_dir)
+    assert "Union" in plan_of(ranks)
+
+
 def test_repaired_counts_follow_the_max_min_formula(spark, odd_dir):
     reported = run_sql(f"SELECT uid, date, cases FROM ({UNPIVOT_SERIES}) WHERE cases NOT NULL ORDER BY ALL", odd_dir)
     repaired = jobs.monotone_case_repair(spark, odd_dir).toArrow().sort_by([("uid", "ascending"), ("date", "ascending")])

@@ -142,7 +142,8 @@ def test_components(spark):
     for node in sorted({node for group in members for node in group}):
         if node not in expected:
             expected.update(dict.fromkeys(search(members, {node}), node))
-    assert dict(rows_of(graph.connected_components(frame(spark, "members array<string>", zip(members))))) == expected
+    found = graph.connected_components(frame(spark, "members array<string>", zip(members)), memberships_per_block=20)
+    assert dict(rows_of(found)) == expected
 
 
 @pytest.mark.parametrize("sources, per_block", [(4, 10_000), (80, 150)])

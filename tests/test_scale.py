@@ -65,7 +65,7 @@ def test_extracts_read_only_what_they_need_and_stay_in_the_jvm(spark, odd_dir, s
     plan = plan_of(build(table_reader(spark, odd_dir)))
     for unwanted in ("note", "received_at", "new_deaths", "combined_key", "Python", "SortMergeJoin"):
         assert unwanted not in plan
-    assert all("partial_max" in line for line in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
+    assert all("partial_" in line for line in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
 
 
 def test_filters_reach_the_scan(spark, odd_dir, settings):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -122,6 +123,10 @@ def test_a_merge_rewrites_only_its_months_and_counts_once(spark, tmp_path):
     assert rows_of(table.read()) == [(day("01-05"), 1), (day("02-05"), 11), (None, 11)]
     assert [Path(kept).parent.name for kept in first_files & set(table.read().inputFiles())] == ["part=2023-01-01"]
 
+    for folder in Versions(spark, str(tmp_path)).obsolete_folders():
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.rglob("*.parquet"))) == table.read().count() == 3
+
 
 def test_a_second_writer_fails_instead_of_losing_the_first_ones_work(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
