@@ -73,7 +73,8 @@ def approx_wastewater_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_active_sites(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a mergeable summary of each week's sites, and estimate weekly and quarterly counts from it."""
     sketches = levels.weekly_site_sketches(read_table(spark, data_dir, WASTEWATER))
-    return levels.active_sites(StoredTable(spark, output or fresh_folder(spark, "site-sketches")).replace(sketches).read())
+    stored = StoredTable(spark, output or fresh_folder(spark, "site-sketches")).replace(sketches)
+    return levels.active_sites(stored.read())
 
 
 def sewershed_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

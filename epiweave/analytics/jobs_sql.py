@@ -39,7 +39,8 @@ ASOF LEFT JOIN daily later ON c.key_plot_id = later.key_plot_id AND c.date <= la
 SITE_OUTLIERS = f"""
 SELECT *, median(percentile) OVER w AS window_median, (count(*) OVER w)::INTEGER AS window_days
 FROM {SITE_DAYS}
-WINDOW w AS (PARTITION BY key_plot_id ORDER BY date RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 7 DAYS FOLLOWING)
+WINDOW w AS (PARTITION BY key_plot_id ORDER BY date
+             RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 7 DAYS FOLLOWING)
 QUALIFY window_days >= 5 AND abs(percentile - window_median) > 25
 """
 

@@ -104,7 +104,8 @@ def weekly_site_sketches(wastewater: DataFrame) -> DataFrame:
     """A HyperLogLog summary of the sites that report in each week and jurisdiction."""
     # Sites are hashed first because the sketch would skip an empty name.
     sketch = F.hll_sketch_agg(F.xxhash64("key_plot_id"), SKETCH_BITS)
-    return _weekly_readings(wastewater, "key_plot_id").groupBy("week", "reporting_jurisdiction").agg(sketch.alias("sketch"))
+    readings = _weekly_readings(wastewater, "key_plot_id")
+    return readings.groupBy("week", "reporting_jurisdiction").agg(sketch.alias("sketch"))
 
 
 def active_sites(sketches: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiweave.functions.columns import present
 from epiweave.functions.geography import county_code
 from epiweave.functions.measures import correlation, varies
 from epiweave.functions.windows import Series

@@ -36,7 +36,8 @@ def outliers(daily: DataFrame, days: int = 7, min_values: int = 5, max_points: f
     return (
         daily.withColumn("nearby", F.sort_array(F.collect_list("percentile").over(SITE_SERIES.days(-days, days))))
         .select("key_plot_id", "date", "percentile", median.alias("window_median"), size.alias("window_days"))
-        .where((F.col("window_days") >= min_values) & (F.abs(F.col("percentile") - F.col("window_median")) > max_points))
+        .where(F.col("window_days") >= min_values)
+        .where(F.abs(F.col("percentile") - F.col("window_median")) > max_points)
     )
 
 

@@ -21,7 +21,8 @@ class FileSystem:
         return len(self._files.listStatus(self._path(folder))) if self.exists(folder) else 0
 
     def subfolders(self, folder: str) -> list[str]:
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)) if entry.isDirectory()]
+        entries = self._files.listStatus(self._path(folder))
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def read_text(self, path: str) -> str:
         with closing(self._files.open(self._path(path))) as stream:

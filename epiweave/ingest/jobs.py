@@ -6,8 +6,6 @@ returns its main table as read back. Run a job again with the same ``output`` to
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

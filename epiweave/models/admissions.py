@@ -133,7 +133,8 @@ def forecast_rates(rows: DataFrame, model_dir: str, backtest: Backtest = Backtes
     model = _fit_and_reload(estimator, rows.withColumn("label", _to_level("actual")), backtest, model_dir)
     later = rows.where(F.col("date") >= backtest.predict_from)
     scored = model.transform(later) if model else later.withColumn("prediction", _to_level("baseline"))
-    return scored.select("fips", "date", "actual", "baseline", clamp(F.expm1("prediction"), 0, RATE_BASE).alias("predicted"))
+    predicted = clamp(F.expm1("prediction"), 0, RATE_BASE)
+    return scored.select("fips", "date", "actual", "baseline", predicted.alias("predicted"))
 
 
 def score_surges(rows: DataFrame, model_dir: str, backtest: Backtest = Backtest()) -> DataFrame:

@@ -21,7 +21,8 @@ def _admission_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_county_admissions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Forecast county admission rates two weeks ahead, for the weeks after the training period."""
-    return admissions.forecast_rates(_admission_examples(spark, data_dir), output or fresh_folder(spark, "forecast-model"))
+    model_dir = output or fresh_folder(spark, "forecast-model")
+    return admissions.forecast_rates(_admission_examples(spark, data_dir), model_dir)
 
 
 def predict_admission_surge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

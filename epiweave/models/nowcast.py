@@ -29,5 +29,6 @@ def nowcast_tests(lab_tests: DataFrame, final_age: int = FINAL_AGE_WEEKS) -> Dat
     return (
         ages.withColumn("factor", factor)
         .where(age == F.col("oldest"))
-        .select("level", "mmwrweek_end", "age", "reported", "factor", (F.col("reported") * F.col("factor")).alias("estimate"))
+        .select("level", "mmwrweek_end", "age", "reported", "factor")
+        .withColumn("estimate", F.col("reported") * F.col("factor"))
     )

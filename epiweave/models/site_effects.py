@@ -80,7 +80,8 @@ def _overlaps(sites: DataFrame) -> DataFrame:
 
 def _solve(weeks: pd.DataFrame, overlaps: pd.DataFrame) -> np.ndarray:
     system = np.diag(weeks["sites"].to_numpy(float))
-    system[weeks["week"].searchsorted(overlaps["week"]), weeks["week"].searchsorted(overlaps["other"])] -= overlaps["overlap"]
+    rows, columns = (weeks["week"].searchsorted(overlaps[side]) for side in ("week", "other"))
+    system[rows, columns] -= overlaps["overlap"]
 
     # The equations fix levels only up to a constant per linked set of weeks. Adding each set's
     # condition that its site effects sum to zero pins that constant and leaves the rest unchanged.

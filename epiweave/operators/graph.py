@@ -35,7 +35,8 @@ def connected_components(groups: DataFrame, memberships_per_block: int = MEMBERS
     ``node`` to a smaller ``parent``.
     """
     seeded = _in_blocks(groups, memberships_per_block).withColumns({"hops": F.lit(0), "source": F.col("node")})
-    stars = materialize(_search_blocks(seeded, hop_cost=0).select("node", F.col("source").alias("parent")), "components")
+    local_stars = _search_blocks(seeded, hop_cost=0).select("node", F.col("source").alias("parent"))
+    stars = materialize(local_stars, "components")
     edges = stars.where(F.col("node") != F.col("parent"))
     while not _is_flat(edges):
         edges = materialize(_small_star(_large_star(edges)), "components")

@@ -89,7 +89,8 @@ def _summarise(places: DataFrame, within: str, level: int, finer: int) -> DataFr
 def _descend(search: DataFrame, cells: DataFrame, within: str) -> DataFrame:
     """Step into the inner cells, dropping any whose near side is beyond the far side of another."""
     gaps = [
-        (F.col(f"low_{axis}") - value, value - F.col(f"high_{axis}")) for axis, value in _unit_vector("lat", "lon").items()
+        (F.col(f"low_{axis}") - value, value - F.col(f"high_{axis}"))
+        for axis, value in _unit_vector("lat", "lon").items()
     ]
     near = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in gaps))
     far = F.sqrt(sum(F.least(below, above) ** 2 for below, above in gaps))

@@ -99,7 +99,8 @@ def spliced_admissions(current: DataFrame, legacy: DataFrame, cutover: dt.date =
 def counted_admissions(read: FeedReader, cutover: dt.date) -> DataFrame:
     """:func:`spliced_admissions` as counted rows, flagged ``is_legacy``."""
     current = count_copies(current_admissions(read(HOSPITAL_COUNTY))).withColumn("is_legacy", F.lit(False))
-    return current.unionByName(_counted_legacy(read(HOSPITAL_COUNTY_LEGACY), cutover).withColumn("is_legacy", F.lit(True)))
+    legacy = _counted_legacy(read(HOSPITAL_COUNTY_LEGACY), cutover).withColumn("is_legacy", F.lit(True))
+    return current.unionByName(legacy)
 
 
 def daily_cumulative_cases(wide: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ def national_hospital(daily: DataFrame) -> DataFrame:
         (lenient_sum if measure in LENIENT_TOTALS else strict_sum)(measure).alias(measure)
         for measure in (*BED_MEASURES, "admissions")
     ]
-    return daily.groupBy("date").agg(*totals).withColumns({"state_code": F.lit(NATION_CODE), "state_name": F.lit(NATION)})
+    nation = {"state_code": F.lit(NATION_CODE), "state_name": F.lit(NATION)}
+    return daily.groupBy("date").agg(*totals).withColumns(nation)
 
 
 def hospital_with_national(daily: DataFrame, state_names: DataFrame) -> DataFrame:
@@ -126,7 +127,8 @@ def hospital_with_national(daily: DataFrame, state_names: DataFrame) -> DataFram
 
 def with_available_beds(rows: DataFrame) -> DataFrame:
     """Add free inpatient and intensive-care beds. Negative values show overflow and are kept."""
-    return rows.withColumns({f"{kind}_available": F.col(f"{kind}_total") - F.col(f"{kind}_used") for kind in ("beds", "icu")})
+    free_beds, free_icu = F.col("beds_total") - F.col("beds_used"), F.col("icu_total") - F.col("icu_used")
+    return rows.withColumns({"beds_available": free_beds, "icu_available": free_icu})
 
 
 def weekly_periods(deaths: DataFrame) -> DataFrame:
@@ -173,7 +175,9 @@ def national_tests(lab_tests: DataFrame, posting_date: dt.date = DEFAULTS.postin
 def case_reports(cases: DataFrame) -> DataFrame:
     """Case reports moved onto the common week ending and their state's code."""
     return cases.select(
-        F.date_add("end_date", CASE_SHIFT_DAYS).alias("date"), recode("state", CITY_CODES).alias("state_code"), "new_cases"
+        F.date_add("end_date", CASE_SHIFT_DAYS).alias("date"),
+        recode("state", CITY_CODES).alias("state_code"),
+        "new_cases",
     )
 
 

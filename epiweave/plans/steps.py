@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiweave.functions import csv_text, geography
-from epiweave.functions.columns import present, recode
+from epiweave.functions.columns import present
 from epiweave.functions.dates import DAYS_PER_WEEK, is_saturday
 from epiweave.functions.measures import lenient_sum, strict_sum
 from epiweave.functions.windows import Series
@@ -18,7 +18,7 @@ from epiweave.operators import crosstab, groups, ordering, series
 from epiweave.operators.copies import COPIES, count_copies, expand_copies
 from epiweave.operators.joins import join_on_keys, only_states, stack, with_state_name
 from epiweave.parameters import DEFAULTS, Parameters
-from epiweave.plans import county, respiratory, state, wastewater
+from epiweave.plans import county, jobs, respiratory, state, wastewater
 from epiweave.sinks.extract import Extract
 from epiweave.sinks.table import StoredTable
 from epiweave.sources import pages
@@ -27,7 +27,6 @@ from epiweave.sources.feeds import (
     CASES_STATE,
     DEATHS,
     FEED_FILES,
-    HOSPITAL_COUNTY,
     HOSPITAL_COUNTY_LEGACY,
     HOSPITAL_STATE,
     LAB_TESTS,
@@ -67,7 +66,7 @@ def scan_wide_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish current county admissions alone, in the county extract's layout, and read them back."""
-    admissions = county.current_admissions(read_table(spark, data_dir, HOSPITAL_COUNTY))
+    admissions = jobs.county_admissions_current(spark, data_dir)
     return Extract(spark, output or fresh_folder(spark, "admissions"), county.LAYOUT).publish(admissions).read()
 
 
@@ -92,12 +91,12 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current county admissions under the dashboard's headers."""
-    return county.LAYOUT.label(county.current_admissions(read_table(spark, data_dir, HOSPITAL_COUNTY)))
+    return county.LAYOUT.label(jobs.county_admissions_current(spark, data_dir))
 
 
 def tag_constant(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The daily hospital totals, tagged with the nation's code and name."""
-    return state.national_hospital(state.hospital_daily(read_table(spark, data_dir, HOSPITAL_STATE), parameters.start_date))
+    return state.national_hospital(jobs.state_hospital_daily(spark, data_dir, parameters))
 
 
 def add_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +106,7 @@ def add_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def available_capacity(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Daily hospital rows with their free inpatient and intensive-care beds."""
-    daily = state.hospital_daily(read_table(spark, data_dir, HOSPITAL_STATE), parameters.start_date)
-    return state.with_available_beds(daily)
+    return state.with_available_beds(jobs.state_hospital_daily(spark, data_dir, parameters))
 
 
 def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +129,13 @@ def impute_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly deaths with the one-column text key of their panel row."""
-    deaths = state.weekly_deaths(read_table(spark, data_dir, DEATHS))
+    deaths = jobs.weekly_deaths(spark, data_dir)
     return deaths.withColumn("panel_key", geography.panel_key("date", "state_name"))
 
 
 def concat_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label that the current hospital feed gives each county."""
-    return county.current_admissions(read_table(spark, data_dir, HOSPITAL_COUNTY)).select("fips", "county_label").distinct()
+    return jobs.county_admissions_current(spark, data_dir).select("fips", "county_label").distinct()
 
 
 def pad_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +183,8 @@ def rate_to_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_date_range(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The state hospital rows from the start date through the as-of date."""
-    return read_table(spark, data_dir, HOSPITAL_STATE).where(F.col("date").between(parameters.start_date, parameters.as_of))
+    in_range = F.col("date").between(parameters.start_date, parameters.as_of)
+    return read_table(spark, data_dir, HOSPITAL_STATE).where(in_range)
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,12 +209,12 @@ def filter_valid_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_not_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly deaths without the multi-state regions."""
-    return state.without_regions(state.weekly_deaths(read_table(spark, data_dir, DEATHS)))
+    return state.without_regions(jobs.weekly_deaths(spark, data_dir))
 
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current county admissions that have both a date and a code."""
-    return county.current_admissions(read_table(spark, data_dir, HOSPITAL_COUNTY)).where(present(*county.KEYS))
+    return jobs.county_admissions_current(spark, data_dir).where(present(*county.KEYS))
 
 
 def sample_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +241,9 @@ def keep_group_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole wastewater feed in one stable order, numbered, with each row's panel key."""
     order = ("date_end", "reporting_jurisdiction", "received_at", "key_plot_id", "percentile")
-    numbered = ordering.number_rows(read_table(spark, data_dir, WASTEWATER).select(*order), [*map(F.asc_nulls_last, order)])
-    return numbered.select("position", geography.panel_key("date_end", "reporting_jurisdiction").alias("panel_key"), *order)
+    rows = read_table(spark, data_dir, WASTEWATER).select(*order)
+    key = geography.panel_key("date_end", "reporting_jurisdiction").alias("panel_key")
+    return ordering.number_rows(rows, [F.asc_nulls_last(name) for name in order]).select("position", key, *order)
 
 
 def limit_rows(spark: SparkSession, data_dir: str, cap: int = ROW_CAP) -> DataFrame:
@@ -275,12 +275,13 @@ def join_left_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_anchored_panel(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The county panel before its labels are spread."""
-    return expand_copies(county.merged_feeds(table_reader(spark, data_dir), parameters).select(*county.LAYOUT.labels, COPIES))
+    merged = county.merged_feeds(table_reader(spark, data_dir), parameters)
+    return expand_copies(merged.select(*county.LAYOUT.labels, COPIES))
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report of both county hospital feeds under shared column names, with no cutover."""
-    return stack([county.current_admissions(read_table(spark, data_dir, HOSPITAL_COUNTY)), rate_to_count(spark, data_dir)])
+    return stack([jobs.county_admissions_current(spark, data_dir), rate_to_count(spark, data_dir)])
 
 
 # Aggregates

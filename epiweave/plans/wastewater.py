@@ -36,7 +36,8 @@ def valid_readings(wastewater: DataFrame, *needed: str) -> DataFrame:
 
 def by_state(readings: DataFrame) -> DataFrame:
     """Add the ``date`` and ``state_name`` that readings are reported under."""
-    return readings.withColumns({"date": F.col("date_end"), "state_name": recode("reporting_jurisdiction", CITY_STATES)})
+    state_name = recode("reporting_jurisdiction", CITY_STATES)
+    return readings.withColumns({"date": F.col("date_end"), "state_name": state_name})
 
 
 def site_daily_values(wastewater: DataFrame) -> DataFrame:

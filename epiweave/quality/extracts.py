@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiweave.functions.columns import present, recode
+from epiweave.functions.columns import present, recode, unless
 from epiweave.functions.dates import DAYS_PER_WEEK, date_array
 from epiweave.functions.geography import county_code
 from epiweave.functions.measures import lenient_sum, strict_sum
@@ -28,11 +28,11 @@ def lost_admissions(read: FeedReader, parameters: Parameters = DEFAULTS) -> Data
     wide = read(CASES_COUNTY_WIDE)
     saturdays = county.spine_dates(wide, parameters.as_of)
     # Every county on the spine has the same dates, so no case count needs to be read.
-    on_spine = wide.where(F.lit(bool(saturdays))).select(county_code("fips").alias("fips"), F.lit(True).alias("has_series"))
+    on_spine = wide.select(county_code("fips").alias("fips"), F.lit(bool(saturdays)).alias("has_series"))
     sampled = wastewater.county_totals(read(WASTEWATER), read(SITE_CROSSWALK))
     reason = (
         F.when(~present(*county.KEYS), "no_key")
-        .when(F.col("has_series").isNull(), "no_case_series")
+        .when(unless(F.col("has_series")), "no_case_series")
         .when(~F.array_contains(date_array(saturdays), F.col("date")), "off_calendar")
     )
     lost = (
@@ -52,7 +52,8 @@ def national_sum_blockers(hospital: DataFrame, start_date: dt.date = DEFAULTS.st
     daily = state.hospital_daily(hospital, start_date)
 
     blanked = F.array_compact(F.array(*(F.when(F.col(measure).isNull(), name) for measure, name in names.items())))
-    blockers = daily.where(~present(*names)).select("date", F.explode(blanked).alias("measure"), "state_code").distinct()
+    incomplete = daily.where(~present(*names))
+    blockers = incomplete.select("date", F.explode(blanked).alias("measure"), "state_code").distinct()
     sums = [
         F.struct(
             F.lit(name).alias("measure"),

@@ -32,7 +32,8 @@ def reporting_gaps(wastewater: DataFrame) -> DataFrame:
             F.coalesce(F.date_sub(next_report, 1), latest_date(wastewater, "date_end")).alias("gap_end"),
             next_report.isNull().alias("ongoing"),
         )
-        .select("key_plot_id", "gap_start", "gap_end", (F.datediff("gap_end", "gap_start") + 1).alias("days"), "ongoing")
+        .withColumn("days", F.datediff("gap_end", "gap_start") + 1)
+        .select("key_plot_id", "gap_start", "gap_end", "days", "ongoing")
         .where(F.col("days") > 0)
     )
 
@@ -48,7 +49,8 @@ def reporting_delay(wastewater: DataFrame) -> DataFrame:
         wastewater.where(present(*reading))
         .groupBy(*reading)
         .agg(F.min("received_at").alias("arrived"), (varies("ptc_15d") | varies("percentile")).alias("is_revised"))
-        .withColumns({"month_start": month_start("date_end"), "delay": F.datediff(F.col("arrived").cast("date"), "date_end")})
+        .withColumn("month_start", month_start("date_end"))
+        .withColumn("delay", F.datediff(F.col("arrived").cast("date"), "date_end"))
         .groupBy(*group, "delay")
         .agg(F.count("*").alias("readings"), F.count_if("is_revised").alias("revised"))
     )

@@ -46,9 +46,6 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._versions.latest())
 
-    def has_applied(self, batch: Batch) -> bool:
-        return _has_applied(self._versions.latest(), batch)
-
     def read(self) -> DataFrame:
         manifest = self._versions.current()
         return self._read(manifest, manifest["partitions"])

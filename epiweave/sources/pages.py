@@ -32,7 +32,8 @@ def with_header(pages: DataFrame) -> DataFrame:
 def data_records() -> Column:
     """The records after the header of a page from :func:`with_header`; none unless it is ``ok``."""
     body = F.col("body")
-    return F.when(F.col("status") == "ok", F.slice(csv_text.records(body), 2, F.octet_length(body))).otherwise(F.array())
+    after_header = F.slice(csv_text.records(body), 2, F.octet_length(body))
+    return F.when(F.col("status") == "ok", after_header).otherwise(F.array())
 
 
 def fits_header(fields: Column) -> Column:
@@ -91,7 +92,7 @@ def wastewater_records(pages: DataFrame) -> DataFrame:
 
 def daily_case_records(pages: DataFrame) -> DataFrame:
     """Wide case pages in long form: a row for each record and each column headed by a date."""
-    layout = {"fips_index": _index_of(MARKERS[CASES_COUNTY_WIDE.name]), "days": F.transform("header", csv_text.header_date)}
+    layout = {"fips_index": _index_of("FIPS"), "days": F.transform("header", csv_text.header_date)}
     return (
         _accepted_records(pages, layout)
         .withColumn("fips", _value(F.get("fields", F.col("fips_index")), "string"))

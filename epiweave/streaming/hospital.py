@@ -48,7 +48,9 @@ class AdmissionAlerts(StreamJob):
         span = 2 * DAYS_PER_WEEK
         series = Series(["state_code"])
         fortnight = series.days(1 - span, 0)
-        in_reach = rows.select(F.explode(F.array(F.date_sub("date", span - 1), F.date_add("date", span - 1))).alias("date"))
+        is_new = (F.count("*").over(fortnight) == span) & (F.max("batch").over(fortnight) == batch.number)
+        reach = F.array(F.date_sub("date", span - 1), F.date_add("date", span - 1))
+        in_reach = rows.select(F.explode(reach).alias("date"))
         alerts = (
             self._days.read_near(in_reach)
             .groupBy("state_code", "date")
@@ -58,7 +60,7 @@ class AdmissionAlerts(StreamJob):
                 "date",
                 F.sum("admissions").over(series.days(1 - DAYS_PER_WEEK, 0)).alias("this_week"),
                 F.sum("admissions").over(series.days(1 - span, -DAYS_PER_WEEK)).alias("last_week"),
-                ((F.count("*").over(fortnight) == span) & (F.max("batch").over(fortnight) == batch.number)).alias("is_new"),
+                is_new.alias("is_new"),
             )
             .where(F.col("is_new") & self._is_rise)
             .drop("is_new")
@@ -106,7 +108,8 @@ class CountySignalJoin(StreamJob):
         )
 
         earlier_reports = self._reports.read_near(readings).where(F.col("batch") < batch.number)
-        pairs = stack([reports.join(self._readings.read_near(reports), self.KEYS), earlier_reports.join(readings, self.KEYS)])
+        all_readings = self._readings.read_near(reports)
+        pairs = stack([reports.join(all_readings, self.KEYS), earlier_reports.join(readings, self.KEYS)])
         self.table.append(
             pairs.select("fips", "week_end_date", "admissions_per_100k", "key_plot_id", "date_end", "percentile"), batch
         )

@@ -35,7 +35,10 @@ class RespiratoryRates(StreamJob):
         with cached(rates_by(typed_records(rows, RESPIRATORY), NETWORK, self._networks)) as rates:
             run_together(
                 self.spark,
-                [partial(self.table.merge, rates, self._highest, batch), partial(self.quarantine.append, rejects(rows), batch)],
+                [
+                    partial(self.table.merge, rates, self._highest, batch),
+                    partial(self.quarantine.append, rejects(rows), batch),
+                ],
             )
 
     @staticmethod

@@ -25,7 +25,8 @@ class DistinctReadings(StreamJob):
         self.table = StoredTable.monthly(spark, f"{output}/readings", "date_end")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(present("key_plot_id", "date_end")).select("key_plot_id", "date_end", "ptc_15d", "percentile")
+        keyed = stream.where(present("key_plot_id", "date_end"))
+        return keyed.select("key_plot_id", "date_end", "ptc_15d", "percentile")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         unseen = rows.distinct()

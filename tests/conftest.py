@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             # Many tiny queries run faster with small memory pages and quick compilation.
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -51,7 +51,7 @@ def test_site_summaries_stay_small_and_accurate(spark):
     sketches = levels.weekly_site_sketches(many_readings(spark, 200_000))
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000
     national = rows_of(levels.active_sites(sketches).where("is_national"), "week", "sites_week", "sites_13_weeks")
-    assert [row[1:] for row in national] == [pytest.approx(n, rel=0.05) for n in ((100_000, 100_000), (100_000, 200_000))]
+    assert [row[1:] for row in national] == [pytest.approx((100_000, n), rel=0.05) for n in (100_000, 200_000)]
 
 
 def test_quantiles_are_values_of_about_the_right_rank(spark, odd_dir):
@@ -61,7 +61,8 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, odd_dir):
     for key, (count, *found) in quantiles.items():
         assert count == len(changes[key])
         for share, value in zip((0.1, 0.5, 0.9), found):
-            assert value in [v for rank, v in enumerate(changes[key], 1) if abs(rank - share * count) <= 0.01 * count + 1]
+            ranks = [rank for rank, change in enumerate(changes[key], start=1) if change == value]
+            assert any(abs(rank - share * count) <= 0.01 * count + 1 for rank in ranks)
 
 
 def test_quantiles_of_large_groups(spark):
@@ -77,7 +78,7 @@ def test_ranks_are_the_same_when_large_counties_are_not_sorted_whole(spark, odd_
 
 def test_repaired_counts_follow_the_max_min_formula(spark, odd_dir):
     reported = run_sql(f"SELECT uid, date, cases FROM ({UNPIVOT_SERIES}) WHERE cases NOT NULL ORDER BY ALL", odd_dir)
-    repaired = jobs.monotone_case_repair(spark, odd_dir).toArrow().sort_by([("uid", "ascending"), ("date", "ascending")])
+    repaired = jobs.monotone_case_repair(spark, odd_dir).orderBy("uid", "date").toArrow()
     assert repaired.drop("repaired").to_pylist() == reported.to_pylist()
     for _, county in repaired.to_pandas().groupby("uid"):
         totals, days = np.r_[0, county["cases"].cumsum()], np.arange(len(county))

@@ -109,7 +109,11 @@ def test_county_extract(spark, tmp_path):
     data_dir = write_feeds(
         tmp_path,
         cases_county_wide=[wide_row(1, "00001", day("04-01"), range(8))],
-        hospital_county=[(day("04-08"), "1", "A", "S", 1.0), *((day(d), "2", "B", "S", 2.0) for d in ("04-01", "04-08"))],
+        hospital_county=[
+            (day("04-08"), "1", "A", "S", 1.0),
+            (day("04-01"), "2", "B", "S", 2.0),
+            (day("04-08"), "2", "B", "S", 2.0),
+        ],
         hospital_county_legacy=[(day("04-06"), "00001", "Old A", "S", 100_000, 3.0)],
         site_crosswalk=[("uncoded", "00001")],
         wastewater=[
@@ -133,6 +137,7 @@ def test_county_extract(spark, tmp_path):
 
 def test_a_missing_rate_is_zero_and_a_missing_report_is_null(spark, tmp_path):
     reports = [("05-06", "a", None), ("05-06", "b", 2.0), ("05-06", "b", 2.0), ("05-06", "b", 3.0), ("05-13", "b", 1.0)]
-    data_dir = write_feeds(tmp_path, respiratory=[(day(week), None, None, None, None, *rest) for week, *rest in reports])
+    no_stratum = [None] * 4
+    data_dir = write_feeds(tmp_path, respiratory=[(day(week), *no_stratum, *rest) for week, *rest in reports])
     rows = respiratory.extract_rows(table_reader(spark, data_dir), replace(DEFAULTS, networks=None))
     assert rows_of(rows, "week_ending_date", "a", "b") == [(day("05-06"), 0, 3), (day("05-13"), None, 1)]

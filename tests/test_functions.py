@@ -106,7 +106,8 @@ def test_distance_to_the_other_side_of_the_globe(spark):
 
 def split_pages(spark, bodies):
     records = csv_text.records(F.col("v"))
-    return along(spark, "string", bodies, F.transform(records, lambda r: F.transform(csv_text.fields(r), csv_text.unquote)))
+    fields = F.transform(records, lambda record: F.transform(csv_text.fields(record), csv_text.unquote))
+    return along(spark, "string", bodies, fields)
 
 
 @hypothesis_settings(max_examples=15, deadline=None, derandomize=True, database=None)

@@ -22,8 +22,9 @@ def test_pages_load_once_and_rejects_are_quarantined(spark, tmp_path):
     # Made-up pages: a good one with a ragged record, an error page, no body, and a later good one.
     bodies = ["percentile,date_end\n5,2023-07-01\n6\n", "<html>Busy</html>", None, "date_end\n2023-07-02\n"]
     files = feed_frame(spark, FEED_FILES, [(n, "wastewater", None, body) for n, body in enumerate(bodies)])
-    loader = PageLoader(spark, str(tmp_path), WASTEWATER, wastewater_records).load(files.where("file_id < 3")).load(files)
-    assert rows_of(loader.rows.read(), "file_id", "date_end", "percentile") == [(0, day("07-01"), 5), (3, day("07-02"), None)]
+    loader = PageLoader(spark, str(tmp_path), WASTEWATER, wastewater_records)
+    loaded = loader.load(files.where("file_id < 3")).load(files).rows.read()
+    assert rows_of(loaded, "file_id", "date_end", "percentile") == [(0, day("07-01"), 5), (3, day("07-02"), None)]
     assert rows_of(loader.quarantine.read()) == [
         (0, "wrong_field_count", 2, "6"),
         (1, "bad_header", None, None),
@@ -59,7 +60,8 @@ def test_a_restart_completes_a_stopped_merge(spark, odd_dir, tmp_path, job, tabl
 def test_history_tells_what_was_known_on_a_day(spark, tmp_path):
     history = PostingHistory(spark, str(tmp_path))
     for postings in ({"05-17": 10, "05-24": 10}, {"06-07": 12, "06-14": 10}):
-        history.merge(feed_frame(spark, LAB_TESTS, [(day("05-13"), "National", day(d), None, n) for d, n in postings.items()]))
+        rows = [(day("05-13"), "National", day(posted), None, tests) for posted, tests in postings.items()]
+        history.merge(feed_frame(spark, LAB_TESTS, rows))
     assert rows_of(history.table.read(), "version", "valid_from", "valid_to", "number_tested") == [
         (1, day("05-17"), day("06-07"), 10),
         (2, day("06-07"), day("06-14"), 12),

@@ -96,7 +96,8 @@ def test_clusters_are_tight_and_settled(spark, request, tables):
     found = jobs.cluster_county_curves(spark, data_dir).toPandas().set_index("uid").sort_index()
     assert found.index.tolist() == curves.index.tolist()
     assert set(found["cluster_id"]) == set(range(6))
-    distances = np.linalg.norm(curves.to_numpy()[:, None] - curves.groupby(found["cluster_id"]).mean().to_numpy(), axis=2)
+    means = curves.groupby(found["cluster_id"]).mean()
+    distances = np.linalg.norm(curves.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert found["distance"].tolist() == pytest.approx(distances[np.arange(len(found)), found["cluster_id"]])
     assert (distances.argmin(axis=1) == found["cluster_id"]).mean() >= 0.9
     assert (found["distance"] ** 2).sum() <= 0.7 * ((curves - curves.mean()) ** 2).to_numpy().sum()
@@ -145,12 +146,13 @@ def test_reproduction_numbers_recover_a_known_epidemic(spark):
     def epidemic() -> list[int | None]:
         new = [200] * len(interval)
         while len(new) < 110:
-            new.append(int(rng.poisson((1.2 if len(new) < 60 else 0.8) * np.dot(interval, new[: -len(interval) - 1 : -1]))))
+            infectiousness = sum(chance * cases for chance, cases in zip(interval, reversed(new)))
+            new.append(int(rng.poisson((1.2 if len(new) < 60 else 0.8) * infectiousness)))
         return list(itertools.accumulate(new))
 
     series = [epidemic() for _ in range(20)] + [[5] * 110, [None] * 110]
     series[0][40], series[0][90] = 0, None
-    wide = feed_frame(spark, CASES_COUNTY_WIDE, [wide_row(uid, None, start, counts) for uid, counts in enumerate(series)])
+    wide = feed_frame(spark, CASES_COUNTY_WIDE, [wide_row(n, None, start, counts) for n, counts in enumerate(series)])
     found = reproduction.reproduction_numbers(wide).withColumn("day", F.datediff("date", F.lit(start))).toPandas()
 
     assert ((found["r_lower"] < found["r_mean"]) & (found["r_mean"] < found["r_upper"])).all()
@@ -178,7 +180,11 @@ def test_turns_are_found_in_waves_and_not_in_noise(spark):
         "flat": (1, lambda n: 50),
         "ramp": (1, lambda n: n / 3),
     }
-    rows = [(name, day("01-01", n), level(n) + rng.normal(0, 3)) for name, (step, level) in shapes.items() for n in range(0, 300, step)]
+    rows = [
+        (name, day("01-01", n), level(n) + rng.normal(0, 3))
+        for name, (step, level) in shapes.items()
+        for n in range(0, 300, step)
+    ]
     turns = rows_of(turning_points.turning_points(frame(spark, "fips string, date date, level double", rows)))
     assert [(name, (date - start).days, turn) for name, date, turn, *_ in turns] == [
         (name, pytest.approx(n, abs=10), turn)

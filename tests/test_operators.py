@@ -35,7 +35,9 @@ def test_windows_over_separated_copies_equal_windows_over_all_rows(spark):
 def test_merging_feeds_equals_a_chain_of_joins(spark, cluster_by):
     rng = random.Random(3)
     keys = list(itertools.product([*range(20), None], ["a", "b", None]))
-    feeds = [[(*key, rng.choice([1, 2, None])) for key in keys for _ in range(rng.choice([0, 0, 1, 3]))] for _ in "mfgl"]
+    feeds = [
+        [(*key, rng.choice([1, 2, None])) for key in keys for _ in range(rng.choice([0, 0, 1, 3]))] for _ in range(4)
+    ]
     expected = Counter()
     for key in keys:
         values = [[row[2] for row in feed if row[:2] == key] for feed in feeds]
@@ -83,7 +85,8 @@ def test_blocks_give_the_same_windows_as_a_whole_series(spark, block_size):
 
 
 def test_calendar_keeps_rows_after_its_end(spark):
-    rows = frame(spark, "k string, date date, v bigint", [("a", day("01-01"), 1), ("a", day("01-03"), 3), ("b", day("01-06"), 6)])
+    values = [("a", day("01-01"), 1), ("a", day("01-03"), 3), ("b", day("01-06"), 6)]
+    rows = frame(spark, "k string, date date, v bigint", values)
     assert rows_of(series.complete_calendar(rows, Series(["k"]), through=day("01-04"))) == [
         ("a", day("01-01"), 1),
         ("a", day("01-02"), None),
@@ -109,7 +112,8 @@ def test_row_numbers_run_on_across_partitions(spark, settings):
 @pytest.mark.parametrize("cap", [2, 3, 5, 9])
 def test_newest_rows(spark, cap):
     in_order = [(day("01-03"), 1), (day("01-03"), 2), (day("01-01"), 0), (day("01-01"), 5), (None, 3), (None, 4)]
-    newest = ordering.newest_rows(frame(spark, "date date, v bigint", in_order[::-1]), cap, date="date", then=[F.asc("v")])
+    rows = frame(spark, "date date, v bigint", reversed(in_order))
+    newest = ordering.newest_rows(rows, cap, date="date", then=[F.asc("v")])
     assert rows_of(newest) == [(n, *row, max(6 - cap, 0)) for n, row in enumerate(in_order[:cap], start=1)]
 
 
@@ -166,7 +170,8 @@ def test_nearest_target_around_clusters_poles_and_the_date_line(spark):
 
     def kilometres(a, b):
         north_a, east_a, north_b, east_b = map(math.radians, (*a[1:3], *b[1:3]))
-        cosine = math.sin(north_a) * math.sin(north_b) + math.cos(north_a) * math.cos(north_b) * math.cos(east_a - east_b)
+        cosine = math.sin(north_a) * math.sin(north_b)
+        cosine += math.cos(north_a) * math.cos(north_b) * math.cos(east_a - east_b)
         return 6371 * math.acos(cosine)
 
     points, targets = [place(n) for n in range(150)], [place(n) for n in range(300)]

@@ -78,7 +78,8 @@ def test_filters_reach_the_scan(spark, odd_dir, settings):
 @pytest.mark.usefixtures("as_on_a_cluster")
 class TestHotKeys:
     def test_copies_are_written_out_by_many_tasks(self, skewed):
-        assert largest_share(copies.expand_copies(copies.count_copies(skewed.select("key")), copies_per_piece=500)) < 0.1
+        counted = copies.count_copies(skewed.select("key"))
+        assert largest_share(copies.expand_copies(counted, copies_per_piece=500)) < 0.1
 
     def test_ties_are_sorted_by_many_tasks(self, skewed):
         in_order = ordering.sort_evenly(skewed, [F.asc("key")]).withColumn("task", F.spark_partition_id())
@@ -90,8 +91,8 @@ class TestHotKeys:
         assert "skew=true" in plan_of(kept)
 
     def test_a_busy_site_is_split_when_the_crosswalk_is_too_large_to_broadcast(self, spark, skewed):
-        readings = skewed.select(F.col("key").alias("key_plot_id"), F.lit(None).cast("string").alias("county_fips"), "payload")
-        crosswalk = spark.range(3000).select(*(F.col("id").cast("string").alias(c) for c in ("key_plot_id", "sup_fips")))
+        readings = skewed.selectExpr("key AS key_plot_id", "string(NULL) AS county_fips", "payload")
+        crosswalk = spark.range(3000).selectExpr("string(id) AS key_plot_id", "string(id) AS sup_fips")
         repaired = wastewater.repair_county_codes(readings, crosswalk)
         assert repaired.toArrow().num_rows == ROWS
         assert "skew=true" in plan_of(repaired)

@@ -68,7 +68,8 @@ def test_files_with_different_headers_are_never_bound_by_position(spark, tmp_pat
 
 
 def test_the_built_in_lookup(spark):
-    assert rows_of(us_state_names(spark).groupBy("is_state").agg(F.count_distinct("state_name"))) == [(False, 4), (True, 51)]
+    names = us_state_names(spark).groupBy("is_state").agg(F.count_distinct("state_name"))
+    assert rows_of(names) == [(False, 4), (True, 51)]
 
 
 def test_batches_hold_every_row_once_and_in_order(spark):
@@ -79,11 +80,12 @@ def test_batches_hold_every_row_once_and_in_order(spark):
 
 def test_an_extract_is_labelled_sorted_and_reads_back_exactly(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    values = [("00007", ' St. "A", B\n', 0.1 + 0.2), ("00008", "", -math.inf), ("00009", "NA", 1e21), (None, None, None)]
+    values = [("00007", ' St. "A", B\n', 0.1 + 0.2), ("00008", "", -math.inf), ("00009", "NA", 1e21), (None,) * 3]
     extract = Extract(spark, str(tmp_path), Layout(["fips"], {"rate": "Rate per 100,000"}))
     extract.publish(frame(spark, "fips string, name string, rate double", values[::-1]).repartition(3))
 
-    files = [list(csv.reader(path.read_text().splitlines(True))) for path in sorted(Path(extract.folder()).glob("*.csv"))]
+    paths = sorted(Path(extract.folder()).glob("*.csv"))
+    files = [list(csv.reader(path.read_text().splitlines(keepends=True))) for path in paths]
     assert len(files) > 1
     assert all(header == ["fips", "name", "Rate per 100,000"] for header, *_ in files)
     assert [record for _, *records in files for record in records] == [
