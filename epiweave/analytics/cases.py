@@ -1,10 +1,11 @@
-"""Waves in, and repairs to, each county's cumulative case series. Nothing here shuffles."""
+"""Waves in, and repairs to, each county's cumulative case series, worked out within its row."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.concurrency import spread
 from epiweave.functions.columns import unless
 from epiweave.functions.dates import DAYS_PER_WEEK, date_array
 from epiweave.functions.sequences import isotonic_fit
@@ -30,7 +31,7 @@ def wave_peaks(wide: DataFrame, days: int = WAVE_DAYS) -> DataFrame:
         return (value > 0) & is_local & unless(F.array_max(before) >= value) & unless(F.array_max(after) > value)
 
     return (
-        pack_days(wide, "uid", days=calendar)
+        spread(pack_days(wide, "uid", days=calendar))
         .select("uid", F.transform(COUNTS, lambda _, index: rise(index, DAYS_PER_WEEK)).alias("weekly"))
         .withColumn("peaks", F.filter(F.sequence(F.lit(0), F.size(weekly) - 1), is_peak))
         .select("*", F.posexplode_outer(peaks).alias("earlier_peaks", "index"))
@@ -49,7 +50,7 @@ def monotone_counts(wide: DataFrame) -> DataFrame:
     """Each reported cumulative count beside the closest series that never falls."""
     cells = F.arrays_zip(date_array(days_of(wide)).alias("date"), F.col(COUNTS).alias("cases"))
     return (
-        pack_days(wide, "uid")
+        spread(pack_days(wide, "uid"))
         .select("uid", F.filter(cells, lambda cell: cell["cases"].isNotNull()).alias("cells"))
         .select("uid", "cells.date", "cells.cases")
         .withColumn("repaired", isotonic_fit(F.col("cases")))

@@ -42,11 +42,14 @@ def lead_lag(
     )
 
 
-def _county_sums(wastewater: DataFrame, *also_by: str) -> DataFrame:
-    return (
-        valid_readings(wastewater, "county_fips", "date_end")
-        .groupBy(county_code("county_fips").alias("fips"), F.col("date_end").alias("sample_date"), *also_by)
-        .agg(F.sum("percentile").alias("percentile_sum"), F.count("*").alias("readings"))
+def _county_readings(wastewater: DataFrame) -> DataFrame:
+    coded = valid_readings(wastewater, "county_fips", "date_end")
+    return coded.withColumns({"fips": county_code("county_fips"), "sample_date": F.col("date_end")})
+
+
+def _daily_sums(readings: DataFrame, *also_by: str) -> DataFrame:
+    return readings.groupBy("fips", "sample_date", *also_by).agg(
+        F.sum("percentile").alias("percentile_sum"), F.count("*").alias("readings")
     )
 
 
@@ -57,7 +60,7 @@ def level_as_of_reports(hospital_county: DataFrame, wastewater: DataFrame) -> Da
     sample day. No report is ever paired with a county's whole history.
     """
     known_on = F.greatest("date_end", F.col("received_at").cast("date"))
-    arrivals = _county_sums(wastewater.withColumn("known_on", known_on), "known_on")
+    arrivals = _county_readings(wastewater).withColumn("known_on", known_on)
     reports = current_admissions(hospital_county).select("fips", "date", F.lit(True).alias("is_report")).dropna()
     newest = (
         stack([reports, arrivals.select("fips", F.col("known_on").alias("date"), "sample_date")])
@@ -69,7 +72,7 @@ def level_as_of_reports(hospital_county: DataFrame, wastewater: DataFrame) -> Da
     in_time = F.col("known_on") <= F.col("date")
     mean = F.sum(F.when(in_time, F.col("percentile_sum"))) / F.sum(F.when(in_time, F.col("readings")))
     return (
-        newest.join(arrivals, ["fips", "sample_date"], "left")
+        newest.join(_daily_sums(arrivals, "known_on"), ["fips", "sample_date"], "left")
         .groupBy("date", "fips", "sample_date")
         .agg(mean.alias("ww_percentile"))
         .withColumn("age_days", F.datediff("date", "sample_date"))
@@ -84,7 +87,7 @@ def fit_admissions(legacy: DataFrame, wastewater: DataFrame, min_pairs: int = 10
         .distinct()
         .withColumn("fips", county_code("county_fips"))
         .withColumn("sample_date", F.explode(F.array(*(F.date_sub("date_updated", days) for days in SIGNAL_DAYS))))
-        .join(_county_sums(wastewater), ["fips", "sample_date"])
+        .join(_daily_sums(_county_readings(wastewater)), ["fips", "sample_date"])
         .groupBy("fips", *reports.columns)
         .agg((F.sum("percentile_sum") / F.sum("readings")).alias("x"))
     )

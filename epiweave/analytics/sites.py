@@ -31,10 +31,10 @@ def filled_calendar(daily: DataFrame, as_of: dt.date) -> DataFrame:
 
 def outliers(daily: DataFrame, days: int = 7, min_values: int = 5, max_points: float = 25) -> DataFrame:
     """Values more than ``max_points`` from the site's median over ``days`` days on either side."""
-    nearby, size = F.col("nearby"), F.size("nearby")
-    median = (F.get(nearby, F.shiftright(size - 1, 1)) + F.get(nearby, F.shiftright(size, 1))) / 2
+    in_order, size = F.sort_array("nearby"), F.size("nearby")
+    median = (F.get(in_order, F.shiftright(size - 1, 1)) + F.get(in_order, F.shiftright(size, 1))) / 2
     return (
-        daily.withColumn("nearby", F.sort_array(F.collect_list("percentile").over(SITE_SERIES.days(-days, days))))
+        daily.withColumn("nearby", F.collect_list("percentile").over(SITE_SERIES.days(-days, days)))
         .select("key_plot_id", "date", "percentile", median.alias("window_median"), size.alias("window_days"))
         .where(F.col("window_days") >= min_values)
         .where(F.abs(F.col("percentile") - F.col("window_median")) > max_points)

@@ -1,4 +1,4 @@
-"""Submit independent Spark actions at the same time."""
+"""Keep all cores busy when stages are short or inputs are compact."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -20,3 +20,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out rows that each take much work, if they lie in fewer files than there are cores.
+
+    Spark sizes scan tasks by bytes, which says little about a row that expands into hundreds.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

@@ -62,6 +62,14 @@ class Series:
     def rolling_mean(self, value: ColumnOrName, rows: int) -> Column:
         return self.rolling_sum(value, rows) / rows
 
+    def sum_over_days(self, value: ColumnOrName, start: int, end: int) -> Column:
+        """The sum over :meth:`days`, 0 if there is nothing to add, for finite values of similar size.
+
+        Spark adds a sliding frame up afresh for each row; two running sums cost the same at any width.
+        """
+        through, before = (F.sum(value).over(self.days(Window.unboundedPreceding, last)) for last in (end, start - 1))
+        return F.coalesce(through, F.lit(0)) - F.coalesce(before, F.lit(0))
+
     def fill_forward(self, value: ColumnOrName) -> Column:
         """The row's value, or else the latest earlier one."""
         return F.last(value, ignorenulls=True).over(self.so_far)

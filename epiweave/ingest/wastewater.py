@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from epiweave.concurrency import run_together
 from epiweave.functions.columns import present
-from epiweave.plans.wastewater import TOTALS, county_totals, with_means
+from epiweave.plans.wastewater import add_up, county_contributions, with_means
 from epiweave.sinks.table import Batch, StoredTable
-from epiweave.workspace import cached
 
 READING_KEY = ("key_plot_id", "date_end")
 READING_COLUMNS = (*READING_KEY, "ptc_15d", "percentile", "received_at")
@@ -54,9 +53,9 @@ class CountyMeans:
 
     def add_load(self, readings: DataFrame, crosswalk: DataFrame, load: int) -> None:
         """Add newly received readings as load number ``load``; a number already added is skipped."""
-        totals = county_totals(readings, crosswalk).where(present("date", "fips"))
-        with cached(totals.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})) as rows:
-            self.table.merge(rows, _add_up_loads, Batch("loads", load))
+        rows = county_contributions(readings, crosswalk).where(present("date", "fips"))
+        numbered = rows.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
+        self.table.merge(numbered, _add_up_loads, Batch("loads", load))
 
     def read(self, load: int) -> DataFrame:
         """The means, and whether the newest load, ``load``, has inserted, updated or kept each."""
@@ -67,8 +66,4 @@ class CountyMeans:
 
 
 def _add_up_loads(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("date", "fips").agg(
-        *(F.sum(name).alias(name) for name in TOTALS),
-        F.min("first_load").alias("first_load"),
-        F.max("last_load").alias("last_load"),
-    )
+    return add_up(totals, F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))

@@ -12,9 +12,8 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from epiweave.functions.windows import Series
 from epiweave.operators.joins import join_on_keys, stack
 from epiweave.plans.wastewater import MAX_PERCENTILE, valid_readings
 from epiweave.sinks.versions import Versions
-from epiweave.workspace import materialize
+from epiweave.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -114,17 +113,14 @@ def _to_level(rate: str) -> Column:
 
 def _fit_and_reload(estimator: Estimator, labelled: DataFrame, backtest: Backtest, model_dir: str) -> Model | None:
     """Fit on the training period and return the saved copy, or ``None`` if that period is empty."""
-    training = labelled.where(F.col("date") < backtest.train_before).select("features", "label")
-    if training.isEmpty():
-        log.warning("No outcome is dated before %s, so no model was fitted", backtest.train_before)
-        return None
-    model = estimator.fit(training)
-    versions = Versions(labelled.sparkSession, model_dir)
-    previous = versions.latest()
-    folder = versions.new_folder(previous)
-    model.save(f"{versions.path}/{folder}")
-    versions.commit(previous, folder=folder, train_before=str(backtest.train_before))
-    return type(model).load(f"{versions.path}/{folder}")
+    with cached(labelled.where(F.col("date") < backtest.train_before).select("features", "label")) as training:
+        if training.isEmpty():
+            log.warning("No outcome is dated before %s, so no model was fitted", backtest.train_before)
+            return None
+        model = estimator.fit(training)
+    with Versions(labelled.sparkSession, model_dir).next_folder(train_before=str(backtest.train_before)) as folder:
+        model.save(folder)
+    return type(model).load(folder)
 
 
 def forecast_rates(rows: DataFrame, model_dir: str, backtest: Backtest = Backtest()) -> DataFrame:
@@ -140,8 +136,9 @@ def forecast_rates(rows: DataFrame, model_dir: str, backtest: Backtest = Backtes
 def score_surges(rows: DataFrame, model_dir: str, backtest: Backtest = Backtest()) -> DataFrame:
     """Score the chance that each later row of :func:`examples` is a surge. Without a model, it is even."""
     surge = (F.col("actual") >= SURGE_MIN_RATE) & (F.col("actual") >= SURGE_RATIO * F.col("baseline"))
-    estimator = LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4)
+    # This fits a logistic regression by Newton steps, in a handful of passes over the data.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-3)
     model = _fit_and_reload(estimator, rows.withColumn("label", surge.cast("double")), backtest, model_dir)
     later = rows.where(F.col("date") >= backtest.predict_from)
-    risk = vector_to_array(F.col("probability"))[1] if model else F.lit(0.5)
-    return (model.transform(later) if model else later).select("fips", "date", surge.alias("surge"), risk.alias("risk"))
+    scored = model.transform(later) if model else later.withColumn("prediction", F.lit(0.5))
+    return scored.select("fips", "date", surge.alias("surge"), F.col("prediction").alias("risk"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from epiweave.functions.columns import present
 from epiweave.functions.dates import DAYS_PER_WEEK
 from epiweave.functions.geography import county_codes
-from epiweave.functions.measures import is_finite
+from epiweave.functions.measures import clamp
 from epiweave.functions.windows import Series
-from epiweave.plans.wastewater import county_totals
+from epiweave.plans.wastewater import MAX_PERCENTILE, county_totals
 
 SLOPE_DAYS = 14
 SMOOTHING_DAYS = 5
@@ -24,13 +24,25 @@ _COUNTY = Series(["fips"])
 def county_daily_levels(wastewater: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each county's daily mean ``level``, with codes repaired and shared sewersheds credited to all."""
     return (
-        county_totals(wastewater.where(present("date_end") & is_finite("percentile")), crosswalk)
+        county_totals(wastewater.where(present("date_end")), crosswalk)
         .withColumn("fips", F.explode(county_codes("fips")))
         .groupBy("fips", "date")
         .agg((F.sum("percentile_sum") / F.sum("readings")).alias("level"))
     )
 
 
+def _with_local_lines(levels: DataFrame) -> DataFrame:
+    """Add each day's ``smoothed`` level, and the ``slope`` and ``fit`` (R squared) of a line around it."""
+    x, y = F.unix_date("date").cast("bigint"), clamp(F.col("level"), 0, MAX_PERCENTILE)
+    terms = {"sampled": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    sums = {name: _COUNTY.sum_over_days(term, -SLOPE_DAYS, SLOPE_DAYS) for name, term in terms.items()}
+    total, count = (_COUNTY.sum_over_days(term, -SMOOTHING_DAYS, SMOOTHING_DAYS) for term in (y, F.lit(1)))
+    xx, xy, yy = (F.col("sampled") * F.col(a + b) - F.col(a) * F.col(b) for a, b in ("xx", "xy", "yy"))
+    return levels.withColumns({**sums, "smoothed": total / count}).withColumns(
+        {"slope": DAYS_PER_WEEK * F.try_divide(xy, xx), "fit": F.try_divide(xy * xy, xx * yy)}
+    )
+
+
 def turning_points(
     levels: DataFrame, min_slope: float = MIN_POINTS_PER_WEEK, min_t_statistic: float = MIN_T_STATISTIC
 ) -> DataFrame:
@@ -40,19 +52,11 @@ def turning_points(
     significant. A direction holds through flat or noisy days until the opposite one is found, so
     peaks and troughs alternate. The turn is the most extreme smoothed level of the phase it ends.
     """
-    around, day = _COUNTY.days(-SLOPE_DAYS, SLOPE_DAYS), F.unix_date("date")
     slope, fit, sampled = F.col("slope"), F.col("fit"), F.col("sampled")
     is_significant = (sampled >= MIN_DAYS_SAMPLED) & (fit * (sampled - 2) >= min_t_statistic**2 * (1 - fit))
-    extreme = F.max(F.struct(F.col("direction") * F.col("smoothed"), -day, "date", "smoothed"))
+    extreme = F.max(F.struct(F.col("direction") * F.col("smoothed"), -F.unix_date("date"), "date", "smoothed"))
     phases = (
-        levels.withColumns(
-            {
-                "slope": DAYS_PER_WEEK * F.regr_slope("level", day).over(around),
-                "fit": F.regr_r2("level", day).over(around),
-                "sampled": F.count("*").over(around),
-                "smoothed": F.avg("level").over(_COUNTY.days(-SMOOTHING_DAYS, SMOOTHING_DAYS)),
-            }
-        )
+        _with_local_lines(levels)
         .withColumn("clear_slope", F.when(is_significant & (F.abs(slope) >= min_slope), slope))
         .withColumn("direction", F.signum(_COUNTY.fill_forward("clear_slope")))
         .where(present("direction"))

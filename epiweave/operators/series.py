@@ -17,6 +17,11 @@ def on_saturday_or(latest: Column, date: str = "date") -> Column:
     return is_saturday(date) | (F.col(date) == latest)
 
 
+def on_a_day_of(rows: DataFrame, their_date: str, date: str) -> Column:
+    """Whether ``date`` occurs in another table. Its distinct days are broadcast; the calendar bounds them."""
+    return F.col(date).isin(F.broadcast(rows.select(F.col(their_date).alias("_day")).dropna().distinct()))
+
+
 def complete_calendar(
     rows: DataFrame, series: Series, *, through: dt.date | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tables with one column per day.
 
 A wide row already holds its whole series in order. Packing the day columns into an array lets
-differences and rolling sums be worked out within the row, with no shuffle and no sort.
+differences and rolling sums be worked out within the row, so the long form is never shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.concurrency import spread
 from epiweave.functions.columns import ColumnOrName, present, quoted
 from epiweave.functions.dates import date_array, days_between
 
@@ -66,7 +67,7 @@ def walk_days(wide: DataFrame, *ids: ColumnOrName, days: Sequence[dt.date] | Non
     """
     days = days_of(wide) if days is None else days
     return (
-        pack_days(wide, *ids, days=days)
+        spread(pack_days(wide, *ids, days=days))
         .select("*", F.posexplode_outer(COUNTS).alias("index", "count"))
         .withColumn("date", F.get(date_array(days), F.col("index")))
     )

@@ -15,7 +15,7 @@ from epiweave.functions.windows import Series
 from epiweave.operators.copies import COPIES, COPY_NUMBER, count_copies, expand_copies, separate_copies
 from epiweave.operators.groups import latest_date
 from epiweave.operators.joins import merge_feeds, stack
-from epiweave.operators.series import on_saturday_or
+from epiweave.operators.series import on_a_day_of, on_saturday_or
 from epiweave.operators.wide import days_of, pack_days, rise, unbroken_rise, unpivot_days, walk_days
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans.wastewater import county_means, valid_readings
@@ -170,10 +170,10 @@ def county_panel(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFra
     return expand_copies(_spread_labels(merged_feeds(read, parameters)))
 
 
-def _is_report_day(read: FeedReader, date: str) -> Column:
-    """Whether any county has a hospital report on a date. The calendar bounds the list of such days."""
-    reports = (current_admissions(read(HOSPITAL_COUNTY)), legacy_reports(read(HOSPITAL_COUNTY_LEGACY)))
-    return F.array_contains(stack(reports).agg(F.collect_set("date")).scalar(), F.col(date))
+def is_report_day(read: FeedReader, date: str) -> Column:
+    """Whether any county has a hospital report on a date."""
+    reports = stack([current_admissions(read(HOSPITAL_COUNTY)), legacy_reports(read(HOSPITAL_COUNTY_LEGACY))])
+    return on_a_day_of(reports, "date", date)
 
 
 def extract_rows(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -181,6 +181,6 @@ def extract_rows(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFra
     latest = latest_date(valid_readings(read(WASTEWATER)), "date_end")
     # A reading of an unpublished day only matters if a report, and so a label, can attach to it.
     # The others, most of the feed, are dropped before the first shuffle.
-    matters = on_saturday_or(latest, "date_end") | _is_report_day(read, "date_end")
+    matters = on_saturday_or(latest, "date_end") | is_report_day(read, "date_end")
     panel = _spread_labels(merged_feeds(filtering(read, WASTEWATER, matters), parameters))
     return expand_copies(panel.where(on_saturday_or(latest) & present("county_label")))

@@ -71,25 +71,32 @@ def repair_county_codes(readings: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def county_totals(wastewater: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Counts and sums of valid readings per day and repaired county code.
+def county_contributions(wastewater: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """What each valid reading adds to the totals of its day and repaired county code.
 
-    Unlike means, these add up across loads. Repeated crosswalk rows weigh a reading instead of
-    copying it.
+    Repeated crosswalk rows weigh a reading instead of copying it.
     """
     weight = F.coalesce(COPIES, F.lit(1))
-    return (
-        repair_county_codes(valid_readings(wastewater), count_copies(crosswalk))
-        .groupBy(F.col("date_end").alias("date"), "fips")
-        .agg(
-            F.sum(weight).alias("readings"),
-            F.sum(weight * F.col("percentile")).alias("percentile_sum"),
-            F.sum(F.when(present("ptc_15d"), weight)).alias("changes"),
-            F.sum(weight * F.col("ptc_15d")).alias("change_sum"),
-        )
+    return repair_county_codes(valid_readings(wastewater), count_copies(crosswalk)).select(
+        F.col("date_end").alias("date"),
+        "fips",
+        weight.alias("readings"),
+        (weight * F.col("percentile")).alias("percentile_sum"),
+        F.when(present("ptc_15d"), weight).alias("changes"),
+        (weight * F.col("ptc_15d")).alias("change_sum"),
     )
 
 
+def add_up(contributions: DataFrame, *other_aggregates: Column) -> DataFrame:
+    """Totals per day and county from contributions, from earlier totals, or from both."""
+    return contributions.groupBy("date", "fips").agg(*(F.sum(name).alias(name) for name in TOTALS), *other_aggregates)
+
+
+def county_totals(wastewater: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Counts and sums of valid readings per day and county. Unlike means, these add up across loads."""
+    return add_up(county_contributions(wastewater, crosswalk))
+
+
 def with_means(totals: DataFrame) -> DataFrame:
     """Add ``ww_pct_change`` and ``ww_percentile`` to county totals."""
     return totals.withColumns(

@@ -13,6 +13,7 @@ from epiweave.functions.geography import county_code
 from epiweave.functions.measures import lenient_sum, strict_sum
 from epiweave.operators.copies import COPIES, expand_copies
 from epiweave.operators.joins import only_states, stack
+from epiweave.operators.series import on_a_day_of
 from epiweave.operators.wide import calendar_of, days_of, rise, walk_days
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans import county, state, wastewater
@@ -29,7 +30,8 @@ def lost_admissions(read: FeedReader, parameters: Parameters = DEFAULTS) -> Data
     saturdays = county.spine_dates(wide, parameters.as_of)
     # Every county on the spine has the same dates, so no case count needs to be read.
     on_spine = wide.select(county_code("fips").alias("fips"), F.lit(bool(saturdays)).alias("has_series"))
-    sampled = wastewater.county_totals(read(WASTEWATER), read(SITE_CROSSWALK))
+    on_report_days = read(WASTEWATER).where(county.is_report_day(read, "date_end"))
+    sampled = wastewater.county_totals(on_report_days, read(SITE_CROSSWALK))
     reason = (
         F.when(~present(*county.KEYS), "no_key")
         .when(unless(F.col("has_series")), "no_case_series")
@@ -79,6 +81,7 @@ def reconcile_cases(cases: DataFrame, wide: DataFrame, state_names: DataFrame) -
     weekly_rise = rise(F.col("index"), DAYS_PER_WEEK)
     counted = (
         walk_days(wide, "province_state", days=calendar_of(wide))
+        .where(on_a_day_of(cases, "end_date", "date"))
         .groupBy(F.col("province_state").alias("state_name"), F.col("date").alias("end_date"))
         .agg(F.sum(weekly_rise).alias("county_cases"), F.count(weekly_rise).alias("counties"))
     )

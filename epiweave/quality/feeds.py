@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.concurrency import spread
 from epiweave.functions import csv_text
 from epiweave.functions.columns import present
 from epiweave.functions.dates import month_start
@@ -36,7 +37,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     originals = digested.groupBy("feed", "digest").agg(F.min("file_id").alias("original"))
     fits = F.transform(data_records(), lambda record: fits_header(csv_text.fields(record)))
     counted = (
-        with_header(digested)
+        with_header(spread(digested))
         .withColumn("fits", fits)
         .select(
             "file_id",

@@ -48,12 +48,10 @@ class Extract:
         Args:
             fingerprint: Identifies the inputs, so that a restart can tell that this work is done.
         """
-        previous = self._versions.latest()
-        folder = self._versions.new_folder(previous)
         ordered = sort_evenly(rows, [F.asc_nulls_last(name) for name in self._layout.order_by])
         fields = self._layout.label(ordered.select(*(_as_field(*column) for column in rows.dtypes)))
-        fields.write.options(**CSV_DIALECT).csv(f"{self._versions.path}/{folder}")
-        self._versions.commit(previous, folder=folder, schema=rows.schema.jsonValue(), fingerprint=fingerprint)
+        with self._versions.next_folder(schema=rows.schema.jsonValue(), fingerprint=fingerprint) as folder:
+            fields.write.options(**CSV_DIALECT).csv(folder)
         return self
 
     def fingerprint(self) -> str | None:
@@ -62,7 +60,7 @@ class Extract:
 
     def folder(self) -> str:
         """The folder that holds the current CSV files."""
-        return f"{self._versions.path}/{self._versions.current()['folder']}"
+        return self._versions.current_folder()
 
     def read(self) -> DataFrame:
         """The published rows, with the column names and types that they had before labelling."""

@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 from typing import Any
 
@@ -45,6 +47,18 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return manifest
 
+    def current_folder(self) -> str:
+        """The full path of the one folder that the newest manifest names."""
+        return f"{self.path}/{self.current()['folder']}"
+
+    @contextmanager
+    def next_folder(self, **details: Any) -> Iterator[str]:
+        """Give a path to fill, and make it the current folder if that succeeds."""
+        previous = self.latest()
+        folder = self.new_folder(previous)
+        yield f"{self.path}/{folder}"
+        self.commit(previous, folder=folder, **details)
+
     def new_folder(self, after: Manifest) -> str:
         """An unused folder name, relative to ``path``, for the version that follows ``after``."""
         return f"v{after.get('version', 0) + 1:06d}-{uuid.uuid4().hex[:12]}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.concurrency import spread
 from epiweave.functions import csv_text
 from epiweave.functions.columns import present
 from epiweave.functions.geography import county_code
@@ -45,7 +46,7 @@ def rejects(pages: DataFrame) -> DataFrame:
     status, record = F.col("status"), F.col("record")
     reason = F.when(status != "ok", status).when(~fits_header(csv_text.fields(record)), "wrong_field_count")
     return (
-        with_header(pages)
+        with_header(spread(pages))
         .select("*", F.posexplode_outer(data_records()).alias("index", "record"))
         .where((status != "ok") | record.isNotNull())
         .select("file_id", reason.alias("reason"), (F.col("index") + 1).alias("record_number"), "record")
@@ -57,7 +58,7 @@ def _accepted_records(pages: DataFrame, layout: dict[str, Column]) -> DataFrame:
     """The ``fields`` of each well-formed record, beside ``layout`` columns worked out once per page."""
     fields = F.col("fields")
     return (
-        with_header(pages)
+        with_header(spread(pages))
         .withColumns(layout)
         .select("file_id", "header", *layout, F.explode(data_records()).alias("record"))
         .withColumn("fields", csv_text.fields(F.col("record")))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiweave.sinks.versions import Versions
 from epiweave.sources.feeds import Feed
 from epiweave.sources.tables import bind
-from epiweave.workspace import fresh_folder
 
 BATCHES = 3
 
@@ -33,11 +32,16 @@ def read_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: i
     return bind(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder), feed)
 
 
-def replay(rows: DataFrame, feed: Feed, arrival: str, batches: int = BATCHES) -> DataFrame:
-    """A stream that delivers exactly ``rows``, in ``arrival`` order, in about ``batches`` batches."""
+def replay(rows: DataFrame, feed: Feed, arrival: str, folder: str, batches: int = BATCHES) -> DataFrame:
+    """A stream that delivers exactly ``rows``, in ``arrival`` order, in about ``batches`` batches.
+
+    The rows are copied into ``folder`` only the first time, so that a stopped stream can resume.
+    """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, f"{feed.name}-arrivals")
-    for batch in cut_into_batches(rows, arrival, batches):
-        batch.write.parquet(folder, mode="append")
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_stream(spark, folder, feed, math.ceil(files / batches))
+    copy = Versions(spark, f"{folder}/{feed.name}")
+    if not copy.latest():
+        with copy.next_folder() as target:
+            for batch in cut_into_batches(rows, arrival, batches):
+                batch.write.parquet(target, mode="append")
+    files = len(spark.read.schema(rows.schema).parquet(copy.current_folder()).inputFiles())
+    return read_stream(spark, copy.current_folder(), feed, max(files // batches, 1))

@@ -1,7 +1,8 @@
 """Backfill each streaming job from a folder of Parquet feeds.
 
-The stored feed is replayed in arrival order, in several micro-batches, into a new folder in the
-shared working folder, and the job's final table is returned. To follow a live folder instead, give
+The stored feed is replayed in arrival order, in several micro-batches, and the job's final table is
+returned. Tables and checkpoint go to ``output``, by default a new folder in the shared working
+folder; run a job again with the same ``output`` to resume it. To follow a live folder instead, give
 the job's class a stream from :func:`epiweave.sources.replay.read_stream`.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiweave.sources.feeds import FEED_FILES, HOSPITAL_COUNTY, HOSPITAL_STATE, RESPIRATORY, SITE_CROSSWALK, WASTEWATER
+from epiweave.sources import feeds
 from epiweave.sources.pages import pages_of
 from epiweave.sources.replay import replay
 from epiweave.sources.tables import read_table
@@ -20,50 +21,58 @@ from epiweave.streaming.sites import DistinctReadings, SiteSessions, SiteStatus
 from epiweave.workspace import fresh_folder
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, WASTEWATER), WASTEWATER, "received_at")
+def _replayed(spark: SparkSession, data_dir: str, output: str, feed: feeds.Feed = feeds.WASTEWATER) -> DataFrame:
+    """Feeds that do not say when a row was received arrive in date order."""
+    arrival = "received_at" if "received_at" in feed.columns else feed.date
+    return replay(read_table(spark, data_dir, feed), feed, arrival, f"{output}/arrivals")
 
 
-def stream_wastewater_state_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wastewater_state_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep daily state and national wastewater means current, setting very late rows aside."""
-    return StateMeans(spark, fresh_folder(spark, "state-means")).catch_up(_readings(spark, data_dir))
+    output = output or fresh_folder(spark, "state-means")
+    return StateMeans(spark, output).catch_up(_replayed(spark, data_dir, output))
 
 
-def stream_county_sliding_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_county_sliding_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep four-week county wastewater means current, sliding weekly."""
-    job = CountySlidingMeans(spark, fresh_folder(spark, "sliding-means"), read_table(spark, data_dir, SITE_CROSSWALK))
-    return job.catch_up(_readings(spark, data_dir))
+    output = output or fresh_folder(spark, "sliding-means")
+    crosswalk = read_table(spark, data_dir, feeds.SITE_CROSSWALK)
+    return CountySlidingMeans(spark, output, crosswalk).catch_up(_replayed(spark, data_dir, output))
 
 
-def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass each wastewater reading on once, dropping resends but keeping revisions."""
-    return DistinctReadings(spark, fresh_folder(spark, "distinct-readings")).catch_up(_readings(spark, data_dir))
+    output = output or fresh_folder(spark, "distinct-readings")
+    return DistinctReadings(spark, output).catch_up(_replayed(spark, data_dir, output))
 
 
-def stream_site_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each site's newest and previous wastewater level current."""
-    return SiteStatus(spark, fresh_folder(spark, "site-status")).catch_up(_readings(spark, data_dir))
+    output = output or fresh_folder(spark, "site-status")
+    return SiteStatus(spark, output).catch_up(_replayed(spark, data_dir, output))
 
 
-def stream_site_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each site's uploads into spells of continuous reporting."""
-    return SiteSessions(spark, fresh_folder(spark, "site-sessions")).catch_up(_readings(spark, data_dir))
+    output = output or fresh_folder(spark, "site-sessions")
+    return SiteSessions(spark, output).catch_up(_replayed(spark, data_dir, output))
 
 
-def stream_respiratory_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_respiratory_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the respiratory extract current as downloaded pages arrive."""
-    pages = replay(pages_of(read_table(spark, data_dir, FEED_FILES), RESPIRATORY), FEED_FILES, "fetched_at")
-    return RespiratoryRates(spark, fresh_folder(spark, "respiratory-rates")).catch_up(pages)
+    output = output or fresh_folder(spark, "respiratory-rates")
+    pages = pages_of(read_table(spark, data_dir, feeds.FEED_FILES), feeds.RESPIRATORY)
+    return RespiratoryRates(spark, output).catch_up(replay(pages, feeds.FEED_FILES, "fetched_at", f"{output}/arrivals"))
 
 
-def stream_admission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_admission_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert for each day on which a state's weekly admissions are up by half."""
-    days = replay(read_table(spark, data_dir, HOSPITAL_STATE), HOSPITAL_STATE, "date")
-    return AdmissionAlerts(spark, fresh_folder(spark, "admission-alerts")).catch_up(days)
+    output = output or fresh_folder(spark, "admission-alerts")
+    return AdmissionAlerts(spark, output).catch_up(_replayed(spark, data_dir, output, feeds.HOSPITAL_STATE))
 
 
-def stream_county_signal_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_county_signal_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair arriving county hospital reports with that county's wastewater readings of the week."""
-    reports = replay(read_table(spark, data_dir, HOSPITAL_COUNTY), HOSPITAL_COUNTY, "week_end_date")
-    both = CountySignalJoin.both(reports, _readings(spark, data_dir))
-    return CountySignalJoin(spark, fresh_folder(spark, "signal-join")).catch_up(both)
+    output = output or fresh_folder(spark, "signal-join")
+    reports, readings = (_replayed(spark, data_dir, output, feed) for feed in (feeds.HOSPITAL_COUNTY, feeds.WASTEWATER))
+    return CountySignalJoin(spark, output).catch_up(CountySignalJoin.both(reports, readings))

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             # Many tiny queries run faster with small memory pages and quick compilation.
             "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         },

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -36,15 +37,27 @@ def test_every_job_has_sql_or_another_check():
     assert JOBS.keys() - SQL.keys() == ESTIMATES
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_odd_feeds(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
-    assert assert_matches_sql(result, SQL[name], odd_dir) > 0, "The odd feeds should give every job something to do"
+# All jobs run on the odd feeds; the extracts and their stages also run on the sample tables.
+CASES = [("odd", name) for name in SQL] + [("sample", name) for name in SQL if name in vars(extract_jobs)]
+
+
+def check(spark, data_dir: str, name: str) -> None:
+    result = JOBS[name](spark, data_dir)
+    assert assert_matches_sql(result, SQL[name], data_dir) > 0, "The feeds should give every job something to do"
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan_of(result)
 
 
-@pytest.mark.parametrize("name", [name for name in SQL if JOBS[name].__module__ == extract_jobs.__name__])
-def test_on_sample_feeds(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir, data_root):
+    """Runs the selected cases a few at a time, as each is too small to keep the cores busy."""
+    folders = {"odd": odd_dir, "sample": str(data_root / "sf0.001")}
+    selected = [item.callspec.params["case"] for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(tables, name): pool.submit(check, spark, folders[tables], name) for tables, name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_sql(outcomes, case):
+    outcomes[case].result()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,17 @@ def skewed(spark):
     return spark.range(0, ROWS, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("payload"))
 
 
+@pytest.fixture(scope="module")
+def in_many_files(spark, odd_dir, tmp_path_factory) -> str:
+    """Feeds with a file for every core, as large ones have."""
+    data_dir = tmp_path_factory.mktemp("many-files")
+    for table in Path(odd_dir).glob("*.parquet"):
+        (data_dir / table.name).mkdir()
+        for part in range(spark.sparkContext.defaultParallelism):
+            shutil.copy(table, data_dir / table.name / f"{part}.parquet")
+    return str(data_dir)
+
+
 def largest_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ROWS
@@ -55,8 +68,13 @@ def largest_share(rows) -> float:
         ("complete_calendar_fill", 2),
     ],
 )
-def test_number_of_shuffles(spark, odd_dir, name, shuffles):
-    assert plan_of(JOBS[name](spark, odd_dir)).count("Exchange") == shuffles
+def test_number_of_shuffles(spark, in_many_files, name, shuffles):
+    assert plan_of(JOBS[name](spark, in_many_files)).count("Exchange") == shuffles
+
+
+def test_a_single_wide_file_is_unpivoted_by_many_tasks(spark, odd_dir):
+    daily = JOBS["cumulative_to_incident"](spark, odd_dir)
+    assert daily.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize("build", [state.extract_rows, county.extract_rows])
