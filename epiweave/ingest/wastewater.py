@@ -29,7 +29,7 @@ class CurrentReadings:
     """The current version of every reading, and a ``quarantine`` of rows without a site or date."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = StoredTable.monthly(spark, f"{output}/readings", "date_end")
+        self.table = StoredTable(spark, f"{output}/readings", by_month_of="date_end")
         self.quarantine = StoredTable(spark, f"{output}/quarantine")
 
     def upsert(self, readings: DataFrame, batch: Batch) -> None:
@@ -49,7 +49,7 @@ class CountyMeans:
     """Daily county means, stored as sums and counts so that a load never needs earlier readings."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = StoredTable.monthly(spark, output, "date")
+        self.table = StoredTable(spark, output, by_month_of="date")
 
     def add_load(self, readings: DataFrame, crosswalk: DataFrame, load: int) -> None:
         """Add newly received readings as load number ``load``; a number already added is skipped."""

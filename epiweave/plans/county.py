@@ -30,6 +30,7 @@ from epiweave.sources.feeds import (
     filtering,
 )
 
+FEEDS = (CASES_COUNTY_WIDE, HOSPITAL_COUNTY, HOSPITAL_COUNTY_LEGACY, WASTEWATER, SITE_CROSSWALK)
 KEYS = ["date", "fips"]
 
 # The legacy hospital feed was updated on Thursdays, two days before the common week ending.

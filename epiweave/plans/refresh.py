@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from epiweave.operators.joins import stack
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans import county, respiratory, state
 from epiweave.sinks.extract import Extract, Layout
-from epiweave.sources.feeds import HOSPITAL_STATE, PUBLISHED_FEEDS, STATE_NAMES, WASTEWATER, FeedReader
+from epiweave.sources.feeds import HOSPITAL_STATE, PUBLISHED_FEEDS, STATE_NAMES, WASTEWATER, Feed, FeedReader
 from epiweave.sources.landing import landed_files, open_landed_feeds
 from epiweave.sources.states import us_state_names
 from epiweave.sources.tables import bind
@@ -29,9 +29,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class Product:
-    """An extract: the folder it goes to, how it is built, and the column that names its places."""
+    """An extract: its folder, what it is built from and how, and the column that names its places."""
 
     name: str
+    feeds: Sequence[Feed]
     build: Callable[[FeedReader, Parameters], DataFrame]
     layout: Layout
     geography: str
@@ -39,10 +40,14 @@ class Product:
     def at(self, spark: SparkSession, output_dir: str) -> Extract:
         return Extract(spark, f"{output_dir}/{self.name}", self.layout)
 
+    def fingerprint(self, digests: Mapping[str, str], parameters: Parameters) -> str:
+        inputs = {feed.name: digests.get(feed.name) for feed in self.feeds}
+        return f"epiweave {__version__}, {inputs}, {parameters}"
 
-STATE = Product("state", state.extract_rows, state.LAYOUT, "state_name")
-COUNTY = Product("county", county.extract_rows, county.LAYOUT, "fips")
-RESPIRATORY = Product("respiratory", respiratory.extract_rows, respiratory.LAYOUT, "site")
+
+STATE = Product("state", state.FEEDS, state.extract_rows, state.LAYOUT, "state_name")
+COUNTY = Product("county", county.FEEDS, county.extract_rows, county.LAYOUT, "fips")
+RESPIRATORY = Product("respiratory", respiratory.FEEDS, respiratory.extract_rows, respiratory.LAYOUT, "site")
 PRODUCTS = (STATE, COUNTY, RESPIRATORY)
 
 # These large feeds are scanned several times, so their CSV is turned into Parquet first.
@@ -66,27 +71,35 @@ def refresh_extracts(
         output_dir: Gets the folders ``state``, ``county`` and ``respiratory``.
         state_names: The lookup from code to name; by default the built-in one.
     """
-    feeds = open_landed_feeds(spark, landing_dir, PUBLISHED_FEEDS)
-    feeds[STATE_NAMES] = us_state_names(spark) if state_names is None else bind(state_names, STATE_NAMES)
-    inputs = _digest(landed_files(spark, landing_dir, PUBLISHED_FEEDS), feeds[STATE_NAMES])
-    fingerprint = f"epiweave {__version__}, inputs {inputs}, {parameters}"
+    tables = open_landed_feeds(spark, landing_dir, PUBLISHED_FEEDS)
+    tables[STATE_NAMES] = us_state_names(spark) if state_names is None else bind(state_names, STATE_NAMES)
+    listings = {feed.name: landed_files(spark, landing_dir, feed) for feed in PUBLISHED_FEEDS}
+    digests = _digests({**listings, STATE_NAMES.name: tables[STATE_NAMES]})
     extracts = {product: product.at(spark, output_dir) for product in PRODUCTS}
+    pending = [p for p, extract in extracts.items() if extract.fingerprint() != p.fingerprint(digests, parameters)]
 
-    def publish(product: Product) -> None:
-        extract = extracts[product].publish(product.build(feeds.__getitem__, parameters), fingerprint)
-        log.info("Published the %s extract in %s", product.name, extract.folder())
+    def parse(feed: Feed) -> None:
+        tables[feed] = materialize(tables[feed].drop(*feed.optional), feed.name)
 
-    if pending := [product for product, extract in extracts.items() if extract.fingerprint() != fingerprint]:
-        parse = [partial(materialize, feeds[feed].drop(*feed.optional), feed.name) for feed in _PARSED_ONCE]
-        feeds.update(zip(_PARSED_ONCE, run_together(spark, parse)))
-        run_together(spark, [partial(publish, product) for product in pending])
+    def publish(product: Product) -> None:
+        inputs = {feed: tables[feed] for feed in product.feeds}
+        rows = product.build(inputs.__getitem__, parameters)
+        extracts[product].publish(rows, product.fingerprint(digests, parameters))
+
+    run_together(spark, [partial(parse, feed) for feed in _PARSED_ONCE if any(feed in p.feeds for p in pending)])
+    run_together(spark, [partial(publish, product) for product in pending])
+    for product, extract in extracts.items():
+        log.info("%s extract %s: %s", product.name, "published" if product in pending else "kept", extract.folder())
     return stack(_describe(product, extract.read()) for product, extract in extracts.items())
 
 
-def _digest(*tables: DataFrame) -> str:
-    """A checksum of the tables' rows that does not depend on their order."""
-    hashes = stack(table.select(F.xxhash64("*").cast("decimal(38,0)").alias("hash")) for table in tables)
-    return str(hashes.agg(F.sum("hash")).first()[0])
+def _digests(tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """A checksum of each named table that does not depend on the order of its rows."""
+    hashes = stack(
+        table.select(F.lit(name).alias("name"), F.xxhash64("*").cast("decimal(38,0)").alias("hash"))
+        for name, table in tables.items()
+    )
+    return dict(hashes.groupBy("name").agg(F.sum("hash").cast("string")).collect())
 
 
 def _describe(product: Product, published: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.sinks.extract import Layout
 from epiweave.sources.feeds import RESPIRATORY, FeedReader
 
+FEEDS = (RESPIRATORY,)
 NETWORK = "surveillance_network"
 ROW_KEY = ("week_ending_date", "age_group", "sex", "race_ethnicity", "site")
 REPORT_KEY = (*ROW_KEY, NETWORK)

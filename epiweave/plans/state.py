@@ -21,7 +21,7 @@ from epiweave.operators.copies import (
     expand_copies,
     separate_copies,
 )
-from epiweave.operators.groups import latest_date, with_national_total
+from epiweave.operators.groups import ROWS_PER_TASK, latest_date, with_national_total
 from epiweave.operators.joins import merge_feeds, only_states, with_state_name
 from epiweave.operators.series import derive_in_blocks, on_saturday_or
 from epiweave.parameters import DEFAULTS, Parameters
@@ -30,6 +30,7 @@ from epiweave.sinks.extract import Layout
 from epiweave.sources.feeds import CASES_STATE, DEATHS, HOSPITAL_STATE, LAB_TESTS, STATE_NAMES, WASTEWATER, FeedReader
 from epiweave.workspace import materialize
 
+FEEDS = (HOSPITAL_STATE, DEATHS, WASTEWATER, LAB_TESTS, CASES_STATE, STATE_NAMES)
 KEYS = ("date", "state_name")
 
 # The hospital feed's column for each bed measure.
@@ -60,9 +61,6 @@ CASE_SHIFT_DAYS = 3
 TREND_ROWS = 7
 TREND_REACH = 2 * TREND_ROWS - 1
 
-# This many codes make a series of a few hundred thousand rows over three years.
-UNKNOWN_CODES_PER_TASK = 250
-
 # The extract's columns in order, with the headers that the dashboard expects.
 LAYOUT = Layout(
     order_by=KEYS,
@@ -233,9 +231,9 @@ def _merged_feeds(read: FeedReader, parameters: Parameters, cluster_by: Sequence
     return merge_feeds(hospital, full=[deaths, wastewater], left=[tests, cases], keys=KEYS, cluster_by=cluster_by)
 
 
-def _unknown_codes(read: FeedReader) -> int:
-    unknown = read(HOSPITAL_STATE).join(read(STATE_NAMES), F.col("state") == F.col("code"), "left_anti")
-    return unknown.agg(F.approx_count_distinct("state")).first()[0]
+def _unnamed_rows(read: FeedReader) -> int:
+    per_code = read(HOSPITAL_STATE).groupBy(F.col("state").alias("code")).count()
+    return per_code.join(read(STATE_NAMES), "code", "left_anti").agg(lenient_sum("count")).first()[0]
 
 
 def _counted_panel(read: FeedReader, parameters: Parameters) -> DataFrame:
@@ -243,7 +241,7 @@ def _counted_panel(read: FeedReader, parameters: Parameters) -> DataFrame:
     series = Series(["state_name"], ["date", "state_code", *ties])
     # The calendar bounds a named series. But all unknown codes share the one unnamed series, so
     # if there are many of them, as with an outdated lookup, that series is evaluated day by day.
-    if _unknown_codes(read) <= UNKNOWN_CODES_PER_TASK:
+    if _unnamed_rows(read) <= ROWS_PER_TASK:
         merged = _merged_feeds(read, parameters, cluster_by=series.by)
         trended = _with_trend(separate_copies(merged, TREND_REACH), series)
     else:

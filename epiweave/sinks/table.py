@@ -13,7 +13,7 @@ from epiweave.filesystem import FileSystem
 from epiweave.functions.dates import month_start
 from epiweave.sinks.versions import Manifest, Versions
 
-_PARTITION = "part"
+_PARTITION = "stored_month"
 _WHOLE_TABLE = "all"
 
 
@@ -28,20 +28,15 @@ class StoredTable:
     """A Parquet table whose every change is atomic, and is made only once per :class:`Batch`.
 
     Args:
-        partition_by: An expression with few values, such as the month of a date. A merge reads
-            and rewrites only the partitions that its new rows fall in.
+        by_month_of: A date column to partition by. A merge then reads and rewrites only the months
+            that its new rows fall in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, by_month_of: str | None = None):
         self._spark = spark
         self._files = FileSystem(spark, path)
         self._versions = Versions(spark, path)
-        self._partition_by = partition_by
-
-    @classmethod
-    def monthly(cls, spark: SparkSession, path: str, date: str) -> StoredTable:
-        """A table partitioned by the month of its ``date`` column."""
-        return cls(spark, path, month_start(date))
+        self._date = by_month_of
 
     def exists(self) -> bool:
         return bool(self._versions.latest())
@@ -51,7 +46,7 @@ class StoredTable:
         return self._read(manifest, manifest["partitions"])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """Only the stored partitions that ``rows`` would fall in."""
+        """Only the stored months that ``rows`` would fall in."""
         return self._read(self._versions.current(), self._partitions_of(rows))
 
     def replace(self, rows: DataFrame) -> StoredTable:
@@ -65,31 +60,30 @@ class StoredTable:
             self._write(rows, manifest, batch=batch)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in by ``combine`` of their old and new rows."""
+        """Replace the months that ``rows`` fall in by ``combine`` of their old and new rows.
+
+        ``combine`` must keep the columns, and must not move a row to another month.
+        """
         manifest = self._versions.latest()
         if _has_applied(manifest, batch):
             return
         touched = self._partitions_of(rows) if manifest else set()
+        stored = self._read(manifest or {"schema": rows.schema.jsonValue()}, touched)
         # Starting from the stored side runs the merge in the table's session. A stream's own session
         # may have adaptive execution turned off.
-        together = self._read(manifest or {"schema": rows.schema.jsonValue()}, touched).unionByName(rows)
-        self._write(combine(together), manifest, superseded=touched, batch=batch)
+        self._write(combine(stored.unionByName(rows)), manifest, superseded=touched, batch=batch)
 
-    def _partition_name(self) -> Column:
-        return F.coalesce(self._partition_by.cast("string"), F.lit("none"))
+    def _month(self) -> Column:
+        return F.coalesce(month_start(self._date).cast("string"), F.lit("undated"))
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
-        if self._partition_by is None:
+        if self._date is None:
             return {_WHOLE_TABLE}
-        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
+        return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
     def _read(self, manifest: Manifest, partitions: Collection[str]) -> DataFrame:
-        folders = [
-            f"{self._versions.path}/{folder}"
-            for partition, held_in in manifest.get("partitions", {}).items()
-            if partition in partitions
-            for folder in held_in
-        ]
+        held_in = manifest.get("partitions", {})
+        folders = [f"{self._versions.path}/{folder}" for name in sorted(partitions) for folder in held_in.get(name, ())]
         return self._spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
 
     def _write(
@@ -104,11 +98,11 @@ class StoredTable:
     def _write_files(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write a new folder and return the relative path of each partition in it."""
         target = f"{self._versions.path}/{folder}"
-        if self._partition_by is None:
+        if self._date is None:
             rows.write.parquet(target)
             return {_WHOLE_TABLE: folder}
-        # Rebalancing merges small partitions into few files and splits a hot one over many tasks.
-        placed = rows.withColumn(_PARTITION, self._partition_name()).hint("rebalance", _PARTITION)
+        # Rebalancing merges small months into few files and splits a large one over many tasks.
+        placed = rows.withColumn(_PARTITION, self._month()).hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet(target)
         return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in self._files.subfolders(target)}
 

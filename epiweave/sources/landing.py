@@ -70,10 +70,10 @@ def open_landed_feeds(spark: SparkSession, landing_dir: str, feeds: Iterable[Fee
     return opened
 
 
-def landed_files(spark: SparkSession, landing_dir: str, feeds: Iterable[Feed]) -> DataFrame:
-    """The path, length and modification time of each landed file. No content is read."""
-    folders = [f"{landing_dir}/{feed.name}" for feed in feeds]
-    return spark.read.format("binaryFile").load(folders).select("path", "length", "modificationTime")
+def landed_files(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
+    """The path, length and modification time of each of a feed's files. No content is read."""
+    files = spark.read.format("binaryFile").load(f"{landing_dir}/{feed.name}")
+    return files.select("path", "length", "modificationTime")
 
 
 def land_feed(rows: DataFrame, landing_dir: str, feed: Feed) -> str:

@@ -35,7 +35,7 @@ class AdmissionAlerts(StreamJob):
     ):
         super().__init__(spark, output)
         self.table = StoredTable(spark, f"{output}/alerts")
-        self._days = StoredTable.monthly(spark, f"{output}/days", "date")
+        self._days = StoredTable(spark, f"{output}/days", by_month_of="date")
         self._is_rise = (F.col("last_week") >= min_last_week) & (F.col("this_week") >= ratio * F.col("last_week"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ class CountySignalJoin(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.table = StoredTable(spark, f"{output}/pairs")
-        self._reports = StoredTable.monthly(spark, f"{output}/reports", "date_end")
-        self._readings = StoredTable.monthly(spark, f"{output}/readings", "date_end")
+        self._reports = StoredTable(spark, f"{output}/reports", by_month_of="date_end")
+        self._readings = StoredTable(spark, f"{output}/readings", by_month_of="date_end")
 
     @staticmethod
     def both(hospital_county: DataFrame, wastewater: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ class StateMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, max_delay_days: int = MAX_DELAY_DAYS):
         super().__init__(spark, output)
-        self.table = StoredTable.monthly(spark, f"{output}/means", "date")
+        self.table = StoredTable(spark, f"{output}/means", by_month_of="date")
         self.set_aside = f"{output}/set_aside"
         self._max_delay_days = max_delay_days
 
@@ -71,7 +71,7 @@ class CountySlidingMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, crosswalk: DataFrame, weeks: int = SLIDING_WEEKS):
         super().__init__(spark, output)
-        self.table = StoredTable.monthly(spark, f"{output}/windows", "window_end")
+        self.table = StoredTable(spark, f"{output}/windows", by_month_of="window_end")
         self._crosswalk = crosswalk
         self._weeks = weeks
 

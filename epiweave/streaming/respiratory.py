@@ -24,7 +24,7 @@ class RespiratoryRates(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, networks: Sequence[str] = DEFAULTS.networks):
         super().__init__(spark, output)
-        self.table = StoredTable.monthly(spark, f"{output}/rates", "week_ending_date")
+        self.table = StoredTable(spark, f"{output}/rates", by_month_of="week_ending_date")
         self.quarantine = StoredTable(spark, f"{output}/quarantine")
         self._networks = list(networks)
 

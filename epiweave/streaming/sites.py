@@ -22,7 +22,7 @@ class DistinctReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = StoredTable.monthly(spark, f"{output}/readings", "date_end")
+        self.table = StoredTable(spark, f"{output}/readings", by_month_of="date_end")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         keyed = stream.where(present("key_plot_id", "date_end"))

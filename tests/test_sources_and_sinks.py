@@ -108,7 +108,7 @@ def test_an_extract_is_replaced_completely_or_not_at_all(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_its_months_and_counts_once(spark, tmp_path):
-    table = StoredTable.monthly(spark, str(tmp_path), "date")
+    table = StoredTable(spark, str(tmp_path), by_month_of="date")
 
     def merge(number, *rows, total=F.sum("n")):
         new = frame(spark, "date date, n bigint", rows)
@@ -123,7 +123,8 @@ def test_a_merge_rewrites_only_its_months_and_counts_once(spark, tmp_path):
     for _ in range(2):
         merge(1, (day("02-05"), 10), (None, 10))
     assert rows_of(table.read()) == [(day("01-05"), 1), (day("02-05"), 11), (None, 11)]
-    assert [Path(kept).parent.name for kept in first_files & set(table.read().inputFiles())] == ["part=2023-01-01"]
+    kept = first_files & set(table.read().inputFiles())
+    assert [Path(file).parent.name for file in kept] == ["stored_month=2023-01-01"]
 
     for folder in Versions(spark, str(tmp_path)).obsolete_folders():
         shutil.rmtree(folder)

@@ -14,13 +14,13 @@ from epiweave.sources.feeds import FEED_FILES, HOSPITAL_COUNTY, HOSPITAL_STATE,
 from epiweave.sources.pages import pages_of, rejects
 from epiweave.sources.replay import read_stream
 from epiweave.sources.tables import read_table
-from epiweave.streaming import jobs_sql
+from epiweave.streaming import jobs, jobs_sql
 from epiweave.streaming.hospital import AdmissionAlerts, CountySignalJoin
 from epiweave.streaming.means import CountySlidingMeans, StateMeans
 from epiweave.streaming.respiratory import RespiratoryRates
 from epiweave.streaming.sites import DistinctReadings, SiteSessions, SiteStatus
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.support import feed_frame, rows_of, stop_at_commit
+from tests.support import day, feed_frame, feed_table, rows_of, stop_at_commit
 
 
 @pytest.fixture
@@ -75,6 +75,28 @@ def test_site_status(spark, output, shuffled, resume):
     resume(SiteStatus(spark, output), shuffled(WASTEWATER), "status", jobs_sql.STREAM_SITE_STATUS)
 
 
+def test_a_running_stream_picks_up_new_files(spark, output, tmp_path):
+    incoming, job = tmp_path / "incoming", SiteStatus(spark, output)
+    incoming.mkdir()
+    (query,) = job.start(read_stream(spark, str(incoming), WASTEWATER, files_per_batch=10), every="100 milliseconds")
+    try:
+        for date, percentile in ((day("05-02"), 20.0), (day("05-01"), 10.0)):
+            pq.write_table(feed_table(WASTEWATER, [(date, "s", None, None, None, percentile)]), tmp_path / "upload")
+            (tmp_path / "upload").rename(incoming / f"{date}.parquet")
+            # The first call can return on a poll that had listed the folder just before the upload.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("s", day("05-01"), day("05-02"), 20, day("05-01"), 10)]
+
+
+def test_a_stopped_backfill_resumes(spark, odd_dir, output):
+    with stop_at_commit("sessions", version=3), pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        jobs.stream_site_sessions(spark, odd_dir, output)
+    assert_matches_sql(jobs.stream_site_sessions(spark, odd_dir, output), jobs_sql.STREAM_SITE_SESSIONS, odd_dir)
+
+
 def test_site_sessions(spark, output, shuffled, resume):
     resume(SiteSessions(spark, output), shuffled(WASTEWATER), "sessions", jobs_sql.STREAM_SITE_SESSIONS)
 
