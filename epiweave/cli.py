@@ -6,6 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import fields, replace
 from itertools import groupby
@@ -61,10 +62,10 @@ def _parameters(arguments: argparse.Namespace, defaults: Parameters) -> Paramete
 
 
 def _list(_: argparse.Namespace) -> None:
+    lines = []
     for module, jobs in groupby(JOBS.values(), key=lambda job: job.__module__):
-        print(module)
-        for job in jobs:
-            print(f"  {job.__name__:34}{inspect.getdoc(job).splitlines()[0]}")
+        lines += [module, *(f"  {job.__name__:34}{inspect.getdoc(job)}" for job in jobs)]
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
@@ -98,5 +99,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except FeedError as problem:
+    except (FeedError, FileNotFoundError) as problem:
         raise SystemExit(f"epiweave: {problem}") from problem

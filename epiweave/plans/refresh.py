@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -38,7 +39,7 @@ class Product:
     geography: str
 
     def at(self, spark: SparkSession, output_dir: str) -> Extract:
-        return Extract(spark, f"{output_dir}/{self.name}", self.layout)
+        return Extract(spark, posixpath.join(output_dir, self.name), self.layout)
 
     def fingerprint(self, digests: Mapping[str, str], parameters: Parameters) -> str:
         inputs = {feed.name: digests.get(feed.name) for feed in self.feeds}

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import cache, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from epiweave.functions.columns import quoted
-from epiweave.sources.feeds import Feed, FeedReader
+from epiweave.sources.feeds import Feed, FeedError, FeedReader
 
 
 def bind(rows: DataFrame, feed: Feed, *, keep_nan: bool = False) -> DataFrame:
@@ -26,7 +27,12 @@ def bind(rows: DataFrame, feed: Feed, *, keep_nan: bool = False) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, feed: Feed, *, keep_nan: bool = False) -> DataFrame:
-    return bind(spark.read.parquet(f"{data_dir}/{feed.name}.parquet"), feed, keep_nan=keep_nan)
+    path = f"{data_dir}/{feed.name}.parquet"
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as problem:
+        raise FeedError(f"Feed {feed.name} cannot be read at {path}: {problem.getCondition()}") from problem
+    return bind(rows, feed, keep_nan=keep_nan)
 
 
 def table_reader(spark: SparkSession, data_dir: str, *, keep_nan: bool = False) -> FeedReader:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +12,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from epiweave.sinks.table import Batch, StoredTable
 
 
+@contextmanager
+def state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give queries started here at most one state store per core.
+
+    Spark opens a store for every shuffle partition and commits each one in every batch, which for
+    a small state takes far longer than the work itself.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 class StreamJob(ABC):
     """A stream that keeps tables in ``output`` up to date.
 

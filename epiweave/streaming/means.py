@@ -11,7 +11,7 @@ from epiweave.functions.dates import DAYS_PER_WEEK, week_ending
 from epiweave.functions.geography import NATION
 from epiweave.plans.wastewater import by_state, county_totals, is_valid, valid_readings
 from epiweave.sinks.table import Batch, StoredTable
-from epiweave.streaming.base import StreamJob
+from epiweave.streaming.base import StreamJob, state_store_per_core
 from epiweave.workspace import cached
 
 MAX_DELAY_DAYS = 30
@@ -63,7 +63,9 @@ class StateMeans(StreamJob):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         unusable = stream.withColumn("reason", self._reason()).where(present("reason"))
         to_folder = unusable.writeStream.format("parquet").option("path", self.set_aside)
-        return [*super().start(stream, every), self._launch(to_folder, "set_aside", every)]
+        with state_store_per_core(stream.sparkSession):
+            means = super().start(stream, every)
+        return [*means, self._launch(to_folder, "set_aside", every)]
 
 
 class CountySlidingMeans(StreamJob):
