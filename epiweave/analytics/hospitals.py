@@ -43,9 +43,10 @@ def top_counties(hospital_county: DataFrame, top: int = 20) -> DataFrame:
     standing = F.struct((0.0 - F.col(rate)).alias("shortfall"), "fips")
     week_before = rates.select(F.date_add("date", DAYS_PER_WEEK).alias("date"), "fips", standing.alias("standing"))
     rivals = week_before.select("date", F.col("standing").alias("rival"))
+    # There are at most ``top`` leaders per calendar week, however many counties there are.
+    leaders_before = week_before.join(F.broadcast(leaders), ["date", "fips"], "left_semi")
     earlier = (
-        leaders.join(week_before, ["date", "fips"])
-        .join(rivals, "date")
+        rivals.join(F.broadcast(leaders_before), "date")
         .where(F.col("rival") <= F.col("standing"))
         .groupBy("date", "fips")
         .agg(F.count("*").alias("previous_position"))

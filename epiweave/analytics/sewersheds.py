@@ -52,12 +52,10 @@ def nearest_monitored(wide: DataFrame, wastewater: DataFrame) -> DataFrame:
     lat, lon = F.col("lat"), F.col("long_")
     located = lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
     served = sewersheds(wastewater).select(F.explode("members").alias("fips"), F.lit(True).alias("is_served"))
-    counties = materialize(
-        wide.where(present("fips", "province_state") & located)
-        .select(F.col("uid").alias("id"), county_code("fips").alias("fips"), "province_state", lat, lon.alias("lon"))
-        .join(served.distinct(), "fips", "left"),
-        "counties",
+    places = wide.where(present("fips", "province_state") & located).select(
+        F.col("uid").alias("id"), county_code("fips").alias("fips"), "province_state", lat, lon.alias("lon")
     )
+    counties = materialize(join_on_keys(places, served.distinct(), ["fips"], "left"), "counties")
     unserved = counties.where(F.col("is_served").isNull())
     targets = counties.where("is_served").withColumn("target", F.struct("id", "fips"))
     return unserved.join(nearest_target(unserved, targets, within="province_state"), "id", "left").select(

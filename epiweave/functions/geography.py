@@ -27,8 +27,11 @@ def county_code(text: ColumnOrName) -> Column:
 
 def county_codes(listing: ColumnOrName) -> Column:
     """The distinct, cleaned codes in a comma-separated list of counties."""
-    pieces = F.transform(F.split(listing, ","), lambda piece: F.trim(piece))
-    return F.array_distinct(F.transform(F.array_remove(pieces, ""), county_code))
+    listing = F.trim(listing)
+    pieces = F.array_remove(F.transform(F.split(listing, ","), lambda piece: F.trim(piece)), "")
+    # Most lists are a single code, which needs none of the slower array functions.
+    single = F.when((listing != "") & ~listing.contains(","), F.array(county_code(listing)))
+    return single.otherwise(F.array_distinct(F.transform(pieces, county_code)))
 
 
 def county_label(county: ColumnOrName, state: ColumnOrName) -> Column:

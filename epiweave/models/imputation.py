@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from epiweave.functions.columns import present
 from epiweave.functions.measures import clamp
-from epiweave.operators.joins import join_on_keys
 from epiweave.operators.series import complete_calendar
 from epiweave.plans.wastewater import MAX_PERCENTILE, SITE_SERIES
 from epiweave.workspace import materialize
@@ -46,13 +45,14 @@ def impute_levels(daily: DataFrame, hidden: Column | None = None, persistence: f
         ).where(present("baseline")),
         "site-anomalies",
     )
-    waves = sites.groupBy("date").agg(F.avg("anomaly").alias("wave"))
+    # The wave has one row per calendar day; broadcasting it leaves each site's rows where they are.
+    waves = F.broadcast(sites.groupBy("date").agg(F.avg("anomaly").alias("wave")))
     calendar = complete_calendar(sites, SITE_SERIES, carry=["baseline", "usual"])
 
     seen = F.when(present("anomaly"), F.struct("date", (F.col("anomaly") - F.col("wave")).alias("departure")))
     estimate = F.col("usual") + F.col("wave") + _bridge(persistence)
     return (
-        join_on_keys(calendar, waves, ["date"], "left")
+        calendar.join(waves, "date", "left")
         .fillna({"wave": 0.0})
         .withColumns({"before": SITE_SERIES.fill_forward(seen), "after": SITE_SERIES.fill_backward(seen)})
         .where(F.col("anomaly").isNull())

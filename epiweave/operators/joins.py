@@ -30,6 +30,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     It is also the way to join rows to their own group's aggregate. With plain equality Spark would
     reuse the aggregate's partitioning, and could then no longer split a hot group.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would lose the right side's keys; see merge_feeds")
     theirs = {key: f"_right_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys)
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())

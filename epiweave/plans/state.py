@@ -170,10 +170,15 @@ def national_tests(lab_tests: DataFrame, posting_date: dt.date = DEFAULTS.postin
     )
 
 
+def case_week() -> Column:
+    """The Saturday that a case report is published under."""
+    return F.date_add("end_date", CASE_SHIFT_DAYS)
+
+
 def case_reports(cases: DataFrame) -> DataFrame:
     """Case reports moved onto the common week ending and their state's code."""
     return cases.select(
-        F.date_add("end_date", CASE_SHIFT_DAYS).alias("date"),
+        case_week().alias("date"),
         recode("state", CITY_CODES).alias("state_code"),
         "new_cases",
     )

@@ -11,13 +11,20 @@ from epiweave.functions.columns import present, recode, unless
 from epiweave.functions.dates import DAYS_PER_WEEK, date_array
 from epiweave.functions.geography import county_code
 from epiweave.functions.measures import lenient_sum, strict_sum
-from epiweave.operators.copies import COPIES, expand_copies
+from epiweave.operators.copies import COPIES, count_copies, expand_copies
 from epiweave.operators.joins import only_states, stack
 from epiweave.operators.series import on_a_day_of
 from epiweave.operators.wide import calendar_of, days_of, rise, walk_days
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans import county, state, wastewater
-from epiweave.sources.feeds import CASES_COUNTY_WIDE, SITE_CROSSWALK, WASTEWATER, FeedReader
+from epiweave.sources.feeds import (
+    CASES_COUNTY_WIDE,
+    CASES_STATE,
+    HOSPITAL_STATE,
+    SITE_CROSSWALK,
+    WASTEWATER,
+    FeedReader,
+)
 
 
 def lost_admissions(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -68,6 +75,28 @@ def national_sum_blockers(hospital: DataFrame, start_date: dt.date = DEFAULTS.st
     return blockers.join(partial_sums, ["date", "measure"])
 
 
+def repeat_inflation(read: FeedReader, start_date: dt.date = DEFAULTS.start_date) -> DataFrame:
+    """The national totals of admissions and cases that count some downloaded record more than once."""
+    totals = {
+        "admissions": state.hospital_daily(read(HOSPITAL_STATE), start_date),
+        "new_cases": read(CASES_STATE).withColumns({"date": state.case_week(), "state_code": F.col("state")}),
+    }
+    reports = stack(
+        rows.select(F.lit(measure).alias("measure"), "date", "state_code", F.col(measure).alias("value"))
+        for measure, rows in totals.items()
+    )
+    return (
+        count_copies(reports.where(present("date")))
+        .groupBy("measure", "date")
+        .agg(
+            F.sum(F.col(COPIES) - 1).alias("repeated_rows"),
+            strict_sum(F.col("value") * F.col(COPIES)).alias("published"),
+            strict_sum("value").alias("without_repeats"),
+        )
+        .where(F.col("repeated_rows") > 0)
+    )
+
+
 def reconcile_cases(cases: DataFrame, wide: DataFrame, state_names: DataFrame) -> DataFrame:
     """Each state's reported weekly cases beside the rise in its counties' cumulative counts."""
     days = days_of(wide)

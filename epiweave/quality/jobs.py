@@ -15,6 +15,7 @@ from epiweave.sources.feeds import (
     HOSPITAL_COUNTY_LEGACY,
     HOSPITAL_STATE,
     PUBLISHED_FEEDS,
+    SITE_CROSSWALK,
     STATE_NAMES,
     WASTEWATER,
 )
@@ -53,6 +54,11 @@ def national_sum_blockers(spark: SparkSession, data_dir: str, parameters: Parame
     return extracts.national_sum_blockers(read_table(spark, data_dir, HOSPITAL_STATE), parameters.start_date)
 
 
+def repeat_inflation(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """Show how far repeated records inflate the national totals of admissions and cases."""
+    return extracts.repeat_inflation(table_reader(spark, data_dir), parameters.start_date)
+
+
 def county_state_case_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each state's reported weekly cases with the sum over its counties."""
     read = table_reader(spark, data_dir)
@@ -78,3 +84,9 @@ def wastewater_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dominant_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the counties with enough readings to dominate the unweighted national mean."""
     return reporting.dominant_counties(read_table(spark, data_dir, WASTEWATER))
+
+
+def crosswalk_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sites that still need a crosswalk entry, with a suggested county."""
+    read = table_reader(spark, data_dir)
+    return reporting.crosswalk_gaps(read(WASTEWATER), read(SITE_CROSSWALK))

@@ -83,6 +83,21 @@ UNPIVOT INCLUDE NULLS (v FOR measure IN (inpatient_beds, inpatient_beds_used, to
 WINDOW w AS (PARTITION BY date, measure) QUALIFY v IS NULL
 """
 
+REPEAT_INFLATION = " UNION ALL ".join(
+    f"""
+    SELECT '{measure}' AS measure, date, every.n - once.n AS repeated_rows,
+           every.total AS published, once.total AS without_repeats
+    FROM (SELECT {date} AS date, count(*) AS n, {strict_sum(value)} AS total FROM {feed} GROUP BY 1) every
+    JOIN (SELECT {date} AS date, count(*) AS n, {strict_sum(value)} AS total
+          FROM (SELECT DISTINCT * FROM {feed}) GROUP BY 1) once USING (date)
+    WHERE repeated_rows > 0
+    """
+    for measure, feed, date, value in (
+        ("admissions", "(FROM hospital_state WHERE date >= DATE '2020-07-31')", "date", ADMISSIONS),
+        ("new_cases", "cases_state", "end_date + 3", "new_cases"),
+    )
+)
+
 COUNTY_STATE_CASE_RECONCILIATION = f"""
 WITH days AS {CASE_DAYS},
 reported AS (
@@ -145,3 +160,14 @@ APPROX_DOMINANT_COUNTIES = f"""
 SELECT {code("county_fips")} AS fips, count(*) AS readings, (sum(count(*)) OVER ())::BIGINT AS total_readings
 FROM {VALID_READINGS} WHERE county_fips IS NOT NULL GROUP BY 1 QUALIFY readings >= 0.004 * total_readings
 """
+
+CROSSWALK_GAPS = f"""
+WITH favourites AS (
+    SELECT key_plot_id, {code("county_fips")} AS suggested_fips FROM {VALID_READINGS} WHERE county_fips IS NOT NULL
+    GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY key_plot_id ORDER BY count(*) DESC, suggested_fips) = 1)
+SELECT key_plot_id, count(*) AS readings, count(*) FILTER (county_fips IS NULL) AS lost_readings,
+       max(date_end) FILTER (county_fips IS NULL) AS last_lost_date, suggested_fips
+FROM {VALID_READINGS} LEFT JOIN favourites USING (key_plot_id)
+ANTI JOIN (FROM site_crosswalk WHERE sup_fips IS NOT NULL) USING (key_plot_id)
+WHERE key_plot_id IS NOT NULL GROUP BY key_plot_id, suggested_fips HAVING lost_readings > 0
+"""

@@ -83,3 +83,25 @@ def dominant_counties(wastewater: DataFrame, per_thousand: int = DOMINANT_PER_TH
     )
     with_total = counts.withColumn("total_readings", counts.agg(F.sum("readings")).scalar())
     return with_total.where(1000 * F.col("readings") >= per_thousand * F.col("total_readings"))
+
+
+def crosswalk_gaps(wastewater: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The sites whose valid readings reach no county, as a to-do list for the crosswalk.
+
+    ``suggested_fips`` is the code that the site gives most often on its other readings, if any.
+    """
+    fips = F.col("fips")
+    return (
+        valid_readings(wastewater, "key_plot_id")
+        .groupBy("key_plot_id", county_code("county_fips").alias("fips"))
+        .agg(F.count("*").alias("readings"), F.max("date_end").alias("last_date"))
+        .groupBy("key_plot_id")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum(F.when(fips.isNull(), F.col("readings"))).alias("lost_readings"),
+            F.max(F.when(fips.isNull(), F.col("last_date"))).alias("last_lost_date"),
+            F.min_by(fips, F.when(present(fips), F.struct(-F.col("readings"), fips))).alias("suggested_fips"),
+        )
+        .where(present("lost_readings"))
+        .join(crosswalk.where(present("sup_fips")).distinct(), "key_plot_id", "left_anti")
+    )

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiweave.concurrency import run_together
 from epiweave.filesystem import FileSystem
-from epiweave.functions.columns import quoted
+from epiweave.functions.columns import all_of, quoted
 from epiweave.functions.csv_text import leading_date, null_if_missing, whole_number
 from epiweave.functions.measures import nan_to_null
+from epiweave.operators.joins import stack
 from epiweave.sources.feeds import Feed, FeedError
 
 # RFC 4180: a quote is escaped by doubling it, quoted text may span lines and spaces are data.
@@ -33,17 +38,40 @@ def _typed(field: Column, kind: str) -> Column:
 
 
 def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Read a CSV file or folder by header name; empty, ``NA`` and unreadable fields are null.
+    """Read a CSV file or folder; empty, ``NA`` and unreadable fields are null.
 
-    The files of a folder must share one header: a file with another one fails the read rather
-    than being bound by position. Files are not split, so land a large feed as many files.
+    Every file is bound by its own header, and files without any line are skipped. Files are not
+    split, so land a large feed as many files.
 
     Raises:
-        FeedError: If the path or a needed column is missing.
+        FeedError: If nothing has landed, or if any file lacks a needed column.
     """
-    if not FileSystem(spark, path).exists(path):
+    groups = _files_by_header(spark, path, feed) if FileSystem(spark, path).exists(path) else []
+    tables = [spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(files) for files in groups]
+    if not any(text.columns for text in tables):
         raise FeedError(f"Feed {feed.name} has not landed at {path}")
-    text = spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(path)
+    return stack(_bind_text(text, feed) for text in tables if text.columns)
+
+
+def _files_by_header(spark: SparkSession, path: str, feed: Feed) -> list[list[str]]:
+    """Group files that share a header, because Spark binds all files of one read by position.
+
+    A header is a line that names all needed columns. A file without such a line gets a group, and
+    so a check, of its own.
+    """
+    lines = spark.read.text(path)
+    files, headers = lines.inputFiles(), {}
+    if len(files) > 1:
+        needed = [name for name in feed.columns if name not in (*feed.optional, *feed.aliases.values())]
+        is_header = all_of(F.lower("value").contains(name) for name in needed)
+        headers = dict(lines.where(is_header).select("_metadata.file_path", F.xxhash64("value")).distinct().collect())
+    groups = defaultdict(list)
+    for file in sorted(files):
+        groups[headers.get(file, file)].append(unquote(file))
+    return list(groups.values())
+
+
+def _bind_text(text: DataFrame, feed: Feed) -> DataFrame:
     headers = feed.match(text.columns)
     declared = [name for name in headers if name in feed.columns]
     typed = [_typed(F.col(quoted(headers[name])), feed.type_of(name)).alias(name) for name in declared]
@@ -57,17 +85,19 @@ def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return packed.selectExpr(*declared, *(f"_cells[{index}] AS {name}" for index, name in enumerate(days)))
 
 
-def open_landed_feeds(spark: SparkSession, landing_dir: str, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
+def open_landed_feeds(spark: SparkSession, landing_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
     """Open every feed, or raise one :class:`FeedError` that lists all that is missing."""
-    opened, problems = {}, []
-    for feed in feeds:
+
+    def attempt(feed: Feed) -> DataFrame | FeedError:
         try:
-            opened[feed] = read_csv_feed(spark, f"{landing_dir}/{feed.name}", feed)
+            return read_csv_feed(spark, f"{landing_dir}/{feed.name}", feed)
         except FeedError as problem:
-            problems.append(str(problem))
-    if problems:
+            return problem
+
+    opened = run_together(spark, [partial(attempt, feed) for feed in feeds])
+    if problems := [str(outcome) for outcome in opened if isinstance(outcome, FeedError)]:
         raise FeedError("; ".join(problems))
-    return opened
+    return dict(zip(feeds, opened))
 
 
 def landed_files(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:

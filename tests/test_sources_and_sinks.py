@@ -19,7 +19,7 @@ from epiweave.sources.feeds import CASES_COUNTY_WIDE, DEATHS, SITE_CROSSWALK, Fe
 from epiweave.sources.landing import read_csv_feed
 from epiweave.sources.replay import cut_into_batches
 from epiweave.sources.states import us_state_names
-from epiweave.sources.tables import bind
+from epiweave.sources.tables import bind, read_table
 from tests.support import day, frame, rows_of
 
 
@@ -60,11 +60,28 @@ def test_wide_csv_finds_its_days(spark, tmp_path):
     assert [row.asDict() for row in rows.collect()] == [{"uid": 7, "fips": "1001.0", "d_1_9_21": None, "d_1_10_21": 8}]
 
 
-def test_files_with_different_headers_are_never_bound_by_position(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("key_plot_id,sup_fips\na,1\n")
-    (tmp_path / "2.csv").write_text("sup_fips,key_plot_id\n2,b\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_csv_feed(spark, str(tmp_path), SITE_CROSSWALK).collect()
+def test_each_landed_file_is_bound_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "with space"
+    folder.mkdir()
+    pages = ["key_plot_id,sup_fips\na,1\n", "SUP_FIPS,extra,Key_Plot_Id\n2,x,b\n", "key_plot_id,sup_fips\nc,3\n", ""]
+    for number, page in enumerate(pages):
+        (folder / f"{number}.csv").write_text(page)
+    assert rows_of(read_csv_feed(spark, str(folder), SITE_CROSSWALK)) == [("a", "1"), ("b", "2"), ("c", "3")]
+
+    # A made-up error page in place of a download.
+    (folder / "9.csv").write_text("<html>Busy</html>")
+    with pytest.raises(FeedError, match="lacks key_plot_id, sup_fips"):
+        read_csv_feed(spark, str(folder), SITE_CROSSWALK)
+
+
+def test_an_empty_folder_has_not_landed(spark, tmp_path):
+    with pytest.raises(FeedError, match="has not landed"):
+        read_csv_feed(spark, str(tmp_path), SITE_CROSSWALK)
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FeedError, match="deaths cannot be read"):
+        read_table(spark, str(tmp_path), DEATHS)
 
 
 def test_the_built_in_lookup(spark):
