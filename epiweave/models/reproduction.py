@@ -81,7 +81,7 @@ def _gamma_quantile(probability: float) -> Column:
 
 
 def reproduction_numbers(wide: DataFrame, interval: list[float] | None = None, credibility: float = 0.95) -> DataFrame:
-    """R over the week up to each day, from a county's fourth week on, with a credible interval.
+    """R over the week up to each reported day, from a county's fourth week on, with an interval.
 
     ``trend`` is ``growing`` or ``declining`` where the whole interval is above or below 1, and
     ``uncertain`` otherwise. A county with few cases gets a wide interval rather than no row.
@@ -95,7 +95,7 @@ def reproduction_numbers(wide: DataFrame, interval: list[float] | None = None, c
     trend = F.when(F.col("r_lower") > 1, "growing").when(F.col("r_upper") < 1, "declining").otherwise("uncertain")
     return (
         _with_dispersion(_weekly_cases(wide).withColumn("infectiousness", infectiousness))
-        .where(present("infectiousness"))
+        .where(present("despiked", "infectiousness"))
         .withColumns(
             {
                 "shape": PRIOR_SHAPE + F.col("weekly_cases") / F.col("dispersion"),

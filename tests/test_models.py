@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiweave.models import admissions, imputation, jobs, reproduction, site_effects, turning_points
+from epiweave.models.curves import cluster_curves, monthly_curves
 from epiweave.plans.wastewater import site_daily_values
 from epiweave.sources.feeds import CASES_COUNTY_WIDE, HOSPITAL_COUNTY_LEGACY, WASTEWATER
 from epiweave.sources.tables import read_table
@@ -86,6 +87,19 @@ def test_without_a_training_period_the_forecast_is_no_change(spark, tmp_path):
     assert rows_of(admissions.score_surges(rows, str(tmp_path)), "surge", "risk") == [(True, 0.5)]
 
 
+@pytest.mark.parametrize("rates", [[4.0] * 3, [4.0] * 7, [1.0, 30.0] * 4])
+def test_models_cope_with_one_example_one_class_or_perfect_separation(spark, tmp_path, rates):
+    legacy = [(day("2022-12-22", -14 * n), "01001", None, None, None, rate) for n, rate in enumerate([4.0, *rates])]
+    rows = admissions.examples(feed_frame(spark, HOSPITAL_COUNTY_LEGACY, legacy), feed_frame(spark, WASTEWATER, []))
+    assert 0 <= admissions.forecast_rates(rows, str(tmp_path)).first().predicted < math.inf
+    assert 0 <= admissions.score_surges(rows, str(tmp_path)).first().risk <= 1
+
+
+def test_fewer_counties_than_clusters(spark):
+    wide = feed_frame(spark, CASES_COUNTY_WIDE, [wide_row(uid, None, day("01-01"), range(60)) for uid in (1, 2)])
+    assert rows_of(cluster_curves(monthly_curves(wide))) == [(1, 0, 0), (2, 0, 0)]
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_clusters_are_tight_and_settled(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
