@@ -17,7 +17,8 @@ from epiweave.sources.feeds import CASES_COUNTY_WIDE, HOSPITAL_COUNTY_LEGACY, WA
 from epiweave.sources.tables import read_table
 from epiweave.sql_fragments import CASE_DAYS, SITE_DAYS, VALID_READINGS, saturday
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.support import day, feed_frame, frame, rows_of, wide_row
+from tests.odd_feeds import odd_rows
+from tests.support import day, feed_frame, frame, rows_of, wide_row, write_feeds
 
 BACKTEST_ROWS = """
 WITH observed AS (
@@ -43,20 +44,42 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def waves_dir(tmp_path_factory) -> str:
+    """Made-up counties whose admissions follow their wastewater by ten days, among the odd rows."""
+    rng, odd = np.random.default_rng(3), odd_rows(seed=2)
+    legacy, readings = odd["hospital_county_legacy"], odd["wastewater"]
+    for county in range(60):
+        fips, state, site = str(30001 + county), f"State {county % 5}", "w" * (county + 1)
+        wave = np.sin(2 * np.pi * (np.arange(450) / 130 + county % 5 / 5) + rng.normal(0, 0.2))
+        for n in range(10, 450, 7):
+            rate = 10 * math.exp(1.2 * wave[n - 10] + rng.normal(0, 0.15))
+            legacy.append((day("2022-02-14", n), fips, None, state, None, rate))
+        for n in range(0, 450, 2):
+            readings.append((day("2022-02-14", n), site, state, fips, None, 50 + 40 * wave[n] + rng.normal(0, 4)))
+    return write_feeds(tmp_path_factory.mktemp("waves"), hospital_county_legacy=legacy, wastewater=readings)
+
+
+@pytest.fixture(params=["waves_dir", "sample_dir"])
+def learnable_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def error_ratio(rows: pd.DataFrame, estimate: str) -> float:
     assert rows["actual"].count() >= 1000
     return (rows[estimate] - rows["actual"]).abs().mean() / (rows["baseline"] - rows["actual"]).abs().mean()
 
 
-def test_the_forecast_beats_no_change(spark, sample_dir, tmp_path):
-    assert error_ratio(jobs.forecast_county_admissions(spark, sample_dir, str(tmp_path)).toPandas(), "predicted") <= 0.9
+def test_the_forecast_beats_no_change(spark, learnable_dir, tmp_path):
+    forecast = jobs.forecast_county_admissions(spark, learnable_dir, str(tmp_path))
+    assert error_ratio(forecast.toPandas(), "predicted") <= 0.9
     assert list(tmp_path.glob("v000001-*/metadata"))
 
 
-def test_surges_score_higher_than_other_weeks(spark, sample_dir):
-    scores = jobs.predict_admission_surge(spark, sample_dir)
+def test_surges_score_higher_than_other_weeks(spark, learnable_dir):
+    scores = jobs.predict_admission_surge(spark, learnable_dir)
     expected = f"SELECT fips, date, actual >= 10 AND actual >= 2 * baseline AS surge FROM ({BACKTEST_ROWS})"
-    assert_matches_sql(scores.drop("risk"), expected, sample_dir)
+    assert_matches_sql(scores.drop("risk"), expected, learnable_dir)
     rows = scores.toPandas()
     surges, others = rows["risk"][rows["surge"]].to_numpy(), rows["risk"][~rows["surge"]].to_numpy()
     assert rows["risk"].between(0, 1).all()
@@ -117,8 +140,8 @@ def test_clusters_are_tight_and_settled(spark, request, tables):
     assert (found["distance"] ** 2).sum() <= 0.7 * ((curves - curves.mean()) ** 2).to_numpy().sum()
 
 
-def test_imputed_levels_beat_the_site_mean(spark, sample_dir):
-    assert error_ratio(jobs.impute_site_readings(spark, sample_dir).toPandas(), "estimate") <= 0.8
+def test_imputed_levels_beat_the_site_mean(spark, learnable_dir):
+    assert error_ratio(jobs.impute_site_readings(spark, learnable_dir).toPandas(), "estimate") <= 0.8
 
 
 def test_imputation_never_sees_hidden_values(spark, odd_dir):
@@ -207,7 +230,10 @@ def test_turns_are_found_in_waves_and_not_in_noise(spark):
     ]
 
 
-def test_peaks_and_troughs_alternate_in_the_sample_feed(spark, data_root):
-    turns = rows_of(jobs.detect_trend_changes(spark, str(data_root / "sf0.001")), "fips", "date", "turn")
-    assert len(turns) > 10
-    assert all(a[2] != b[2] for a, b in itertools.pairwise(turns) if a[0] == b[0])
+def test_peaks_and_troughs_alternate_half_a_wave_apart(spark, waves_dir):
+    turns = rows_of(jobs.detect_trend_changes(spark, waves_dir), "fips", "date", "turn")
+    successive = [(a, b) for a, b in itertools.pairwise(turns) if a[0] == b[0]]
+    assert all(a[2] != b[2] for a, b in successive)
+    days_apart = [(b[1] - a[1]).days for a, b in successive if a[0].startswith("300")]
+    assert len(days_apart) >= 60 * 5
+    assert days_apart == pytest.approx([65] * len(days_apart), abs=15)
