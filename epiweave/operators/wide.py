@@ -1,7 +1,7 @@
 """Tables with one column per day.
 
 A wide row already holds its whole series in order. Packing the day columns into an array lets
-differences and rolling sums be worked out within the row, so the long form is never shuffled.
+differences and rolling sums be worked out within the row, without shuffling the long form.
 """
 
 from __future__ import annotations

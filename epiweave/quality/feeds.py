@@ -18,6 +18,7 @@ from epiweave.operators.joins import join_on_keys, stack
 from epiweave.operators.wide import pack_days
 from epiweave.sources.feeds import CASES_STATE, DEATHS, HOSPITAL_STATE, STATE_NAMES, WASTEWATER, Feed, FeedReader
 from epiweave.sources.pages import data_records, fits_header, with_header
+from epiweave.workspace import materialize
 
 # Each feed's jurisdiction column, and the column of the state lookup that should hold its values.
 JURISDICTION_COLUMNS = {
@@ -31,13 +32,11 @@ JURISDICTION_COLUMNS = {
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per download: its status, good and ragged records, and any earlier identical file.
 
-    Bodies are compared by SHA-256 digest, so they are never shuffled.
+    Bodies are read once, into a small table of counts and SHA-256 digests, and compared by digest.
     """
-    digested = files.withColumn("digest", F.sha2("body", 256))
-    originals = digested.groupBy("feed", "digest").agg(F.min("file_id").alias("original"))
     fits = F.transform(data_records(), lambda record: fits_header(csv_text.fields(record)))
-    counted = (
-        with_header(spread(digested))
+    summaries = (
+        with_header(spread(files))
         .withColumn("fits", fits)
         .select(
             "file_id",
@@ -45,9 +44,11 @@ def audit_files(files: DataFrame) -> DataFrame:
             "status",
             F.size(F.array_remove("fits", False)).cast("bigint").alias("good_records"),
             F.size(F.array_remove("fits", True)).cast("bigint").alias("bad_records"),
-            "digest",
+            F.sha2("body", 256).alias("digest"),
         )
     )
+    counted = materialize(summaries, "file-summaries")
+    originals = counted.groupBy("feed", "digest").agg(F.min("file_id").alias("original"))
     repeated = present("digest") & (F.col("original") < F.col("file_id"))
     return (
         join_on_keys(counted, originals, ["feed", "digest"], "left")

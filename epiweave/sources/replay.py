@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.sinks.versions import Versions
 from epiweave.sources.feeds import Feed
-from epiweave.sources.tables import bind
+from epiweave.sources.tables import read_stream
 
 BATCHES = 3
 
@@ -26,12 +26,6 @@ def cut_into_batches(rows: DataFrame, arrival: str, batches: int = BATCHES) -> l
     return [rows.where(part) for part in (column.isNull() | (column <= bounds[0]), *between, column > bounds[-1])]
 
 
-def read_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, oldest first, under the feed's declared schema."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in feed.columns.items())
-    return bind(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder), feed)
-
-
 def replay(rows: DataFrame, feed: Feed, arrival: str, folder: str, batches: int = BATCHES) -> DataFrame:
     """A stream that delivers exactly ``rows``, in ``arrival`` order, in about ``batches`` batches.
 

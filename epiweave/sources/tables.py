@@ -1,4 +1,4 @@
-"""Feeds kept as Parquet tables, one ``<feed>.parquet`` file or folder each."""
+"""Feeds kept as Parquet: tables named ``<feed>.parquet``, or folders that files keep arriving in."""
 
 from __future__ import annotations
 
@@ -38,3 +38,9 @@ def read_table(spark: SparkSession, data_dir: str, feed: Feed, *, keep_nan: bool
 def table_reader(spark: SparkSession, data_dir: str, *, keep_nan: bool = False) -> FeedReader:
     """A reader over a folder of tables that lists each table's files only once."""
     return cache(partial(read_table, spark, data_dir, keep_nan=keep_nan))
+
+
+def read_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, oldest first, under the feed's declared schema."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in feed.columns.items())
+    return bind(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder), feed)

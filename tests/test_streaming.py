@@ -12,8 +12,7 @@ from pyspark.errors import StreamingQueryException
 from epiweave.sinks.table import Batch
 from epiweave.sources.feeds import FEED_FILES, HOSPITAL_COUNTY, HOSPITAL_STATE, RESPIRATORY, SITE_CROSSWALK, WASTEWATER
 from epiweave.sources.pages import pages_of, rejects
-from epiweave.sources.replay import read_stream
-from epiweave.sources.tables import read_table
+from epiweave.sources.tables import read_stream, read_table
 from epiweave.streaming import jobs, jobs_sql
 from epiweave.streaming.hospital import AdmissionAlerts, CountySignalJoin
 from epiweave.streaming.means import CountySlidingMeans, StateMeans
