@@ -79,7 +79,7 @@ def legacy_reports(legacy: DataFrame) -> DataFrame:
 
 def _counted_legacy(legacy: DataFrame, cutover: dt.date) -> DataFrame:
     in_use = legacy.where(F.col("date_updated") <= cutover - dt.timedelta(days=LEGACY_SHIFT_DAYS))
-    series = Series(["fips"], ["date", "admissions", COPY_NUMBER])
+    series = Series(["fips"], ["date", "admissions", "admissions_per_100k", "county_label", COPY_NUMBER])
     return (
         separate_copies(count_copies(legacy_reports(in_use)), reach=1)
         .withColumn("admissions_pct_change", series.percent_change("admissions"))

@@ -136,7 +136,9 @@ WITH reports AS (
            ({number("covid_hospital_admissions_per_100k")} / 100000) * county_population AS admissions,
            {number("covid_hospital_admissions_per_100k")} AS admissions_per_100k
     FROM hospital_county_legacy),
-lagged AS (SELECT *, lag(admissions) OVER (PARTITION BY fips ORDER BY date) AS p FROM reports)
+lagged AS (
+    SELECT *, lag(admissions) OVER (PARTITION BY fips ORDER BY date, admissions, admissions_per_100k, county_label) AS p
+    FROM reports)
 SELECT * EXCLUDE (p), {change("admissions", "p")} AS admissions_pct_change
 FROM lagged WHERE date <= DATE '2023-05-05'
 """
