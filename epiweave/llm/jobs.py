@@ -2,26 +2,112 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiweave.concurrency import spread
+from epiweave.llm.bpe import Tokenizer, encode_texts, load_tokenizer
+from epiweave.llm.html_text import extract_text
+from epiweave.llm.languages import fit_language_identifier, identify_languages
+from epiweave.llm.mixing import cycling_weights, mix_sources
 from epiweave.llm.near_duplicates import similarity_classes
+from epiweave.llm.neighbours import nearest_neighbours
 from epiweave.llm.repeats import remove_repeats
+from epiweave.llm.toxicity import SeverityModel, fit_severity_model, score_toxicity
+from epiweave.llm.urls import ALLOW, BLOCK, judge_urls
+
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_BUDGET = 1.5
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns)
+
+
+def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """A model of four grades, from labels that tell toxic documents from clean ones."""
+    grades = _read(spark, data_dir, "labels", "doc_id", "toxic").withColumnRenamed("toxic", "grade")
+    return fit_severity_model(_read(spark, data_dir, "documents", "doc_id", "text"), grades, split_into=3)
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns or "*")
+def standard_mix(docs: DataFrame) -> DataFrame:
+    """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn, and at most two passes over any."""
+    return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS), [MIX_BUDGET], max_passes=2)
+
+
+def standard_tokenizer(folder: str | None = None) -> Tokenizer:
+    """The 50,257-token byte-level tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return load_tokenizer(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word repeats of earlier ones, and a digest of the rest."""
-    shortened = remove_repeats(read_corpus_table(spark, data_dir, "documents", "doc_id", "text"), min_words=13)
+    shortened = remove_repeats(_read(spark, data_dir, "documents", "doc_id", "text"), min_words=13)
     spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product."""
+    vectors = _read(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
-    docs = spread(read_corpus_table(spark, data_dir, "documents", "doc_id", "text"))
+    docs = spread(_read(spark, data_dir, "documents", "doc_id", "text"))
     return similarity_classes(docs).select("doc_id", "class_id", "n_links")
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, and its expected severity from 0 to 3."""
+    docs = spread(_read(spark, data_dir, "documents", "doc_id", "text"))
+    scored = score_toxicity(docs, severity_model(spark, data_dir))
+    return scored.select("doc_id", "is_toxic", "p_toxic", "severity", "grade")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from each document, beside its source's size and target."""
+    mixed = standard_mix(_read(spark, data_dir, "documents", "doc_id", "text", "source"))
+    target, taken = F.col("targets")[0], F.col("copies")[0] * F.col("size")
+    return mixed.select("doc_id", "size", "source_size", target.alias("target"), taken.alias("taken"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str, str]] = URL_RULES) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which (host, path, verdict) rule."""
+    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))))
+    judged = judge_urls(_read(spark, data_dir, "pages", "page_id", "url"), listed.toDF("host", "path", "verdict"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that have not seen the held-out fifth of them."""
+    docs = spread(_read(spark, data_dir, "documents", "doc_id", "text", "lang"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    identified = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    docs = spread(_read(spark, data_dir, "documents", "doc_id", "text"))
+    return encode_texts(docs, standard_tokenizer(tokenizer_dir), round_trip=True).select(
+        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return extract_text(spread(_read(spark, data_dir, "pages", "page_id", "html"))).select("page_id", "text")
