@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.llm.bloom import MAX_BYTES, build_cascade
+from epiweave.llm.columns import unused_name
 from epiweave.llm.texts import valid_text
 
 ALLOW, BLOCK = "allow", "block"
@@ -40,17 +41,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, max_
     located = pages.withColumns(
         {"host": _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
     )
-    keys = _possible_keys(rules)
-    universe = located.select(F.explode(keys).alias("key"))
-    fitting = build_cascade(keyed, universe, max_bytes).listed_among(keys)
-    blocking = build_cascade(keyed.where(F.col("verdict") == BLOCK), universe, max_bytes).listed_among(keys)
+    keys, fitting, blocking = (unused_name(pages, name) for name in ("keys", "fitting", "blocking"))
+    located = located.withColumn(keys, _possible_keys(rules))
+    universe = located.select(F.explode_outer(keys).alias("key"))
+    cascades = {
+        fitting: build_cascade(keyed, universe, max_bytes),
+        blocking: build_cascade(keyed.where(F.col("verdict") == BLOCK), universe, max_bytes),
+    }
+    verdict = F.when(F.col("rule").isNull(), default).when(F.array_contains(blocking, F.col("rule")), BLOCK)
+    return (
+        located.withColumns({name: cascade.listed_among(F.col(keys)) for name, cascade in cascades.items()})
+        .withColumn("rule", F.array_max(F.transform(fitting, _precedence))["key"])
+        .withColumn("verdict", verdict.otherwise(ALLOW))
+        .drop(keys, fitting, blocking)
+    )
 
-    def precedence(key: Column) -> Column:
-        return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
 
-    rule = F.array_max(F.transform(fitting, precedence))["key"]
-    verdict = F.when(rule.isNull(), default).when(F.array_contains(blocking, rule), BLOCK)
-    return located.withColumns({"rule": rule, "verdict": verdict.otherwise(ALLOW)})
+def _precedence(key: Column) -> Column:
+    return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
 
 
 def _lower(host: str | Column) -> Column:
