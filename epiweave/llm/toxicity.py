@@ -1,8 +1,10 @@
 """Grade the toxicity of texts by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's score is the sum of the weights of its distinct terms. All grades share that score and differ
-only in ordered thresholds: P(grade > g) = sigmoid(score - threshold[g]). Weights are never negative, so
-padding abuse with harmless words does not hide it, and an L1 penalty leaves most terms without one.
+A text's score is the sum of the weights of its distinct terms, less an allowance for what a long text picks
+up by chance. All grades share that score and differ only in ordered thresholds:
+P(grade > g) = sigmoid(score - threshold[g]). Weights are never negative, so no word can cancel abuse. Only
+terms that a likelihood-ratio test links to toxicity get one (Dunning, 1993), and the weaker that evidence,
+the harder a ridge penalty shrinks it.
 """
 
 from __future__ import annotations
@@ -23,7 +25,12 @@ from epiweave.workspace import materialize
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 1_000
 
-_PENALTY = 1.0
+# The test statistic that one term in 10,000 reaches by chance.
+_LEAST_EVIDENCE = 15.1
+# How many times more often toxic texts must have a term than clean ones.
+_LEAST_LIFT = 8
+_PENALTY = 0.5
+_SHORT_TEXT_TERMS, _TYPICAL_TERMS = 32, 128
 _STEPS = 600
 _LEAST_WEIGHT = 0.05
 _LEAST_GAP = 0.01
@@ -31,18 +38,24 @@ _LEAST_GAP = 0.01
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The terms that have a weight, the grades from 0 (clean) upwards, and a threshold between each two."""
+    """The terms that have a weight, the grades from 0 (clean) upwards, and a threshold between each two.
+
+    The ``allowance`` is taken off a score once for each doubling of the text's distinct terms.
+    """
 
     terms: tuple[str, ...] = ()
     weights: tuple[float, ...] = ()
     grades: tuple[int, ...] = (0, 1)
     thresholds: tuple[float, ...] = (np.inf,)
+    allowance: float = 0.0
 
     def predict(self, texts: pa.StringArray) -> pa.StructArray:
         words = split_terms(texts)
         owners, codes = words.sets()
         weights = np.append(self.weights, 0.0)[places_in(words.vocabulary, pa.array(self.terms, pa.string()))]
-        above = _sigmoid(np.bincount(owners, weights[codes], len(texts))[:, None] - np.array(self.thresholds))
+        doublings = _doublings(np.bincount(owners, minlength=len(texts)))
+        scores = np.bincount(owners, weights[codes], len(texts)) - self.allowance * doublings
+        above = _sigmoid(scores[:, None] - np.array(self.thresholds))
         median = np.array(self.grades, np.int32)[(above >= 0.5).sum(axis=1)]
         expected = above @ np.diff(self.grades)
         return pa.StructArray.from_arrays([expected, median, above[:, 0].copy()], ["severity", "grade", "p_toxic"])
@@ -91,27 +104,28 @@ def fit_severity_model(
     examples = materialize(examples.groupBy("terms").agg(F.max("grade").alias("grade")), "examples")
     examples = examples.withColumn("terms", F.array_remove(F.split("terms", " "), ""))
 
-    terms, telling = _telling_terms(examples, max_terms)
+    terms, evidence = _telling_terms(examples, max_terms)
     if not terms:
         return SeverityModel()
     known = F.array_intersect("terms", F.split(F.lit(" ".join(terms)), " "))
-    table = examples.select("grade", known.alias("terms")).toArrow()
+    table = examples.select("grade", F.size("terms").alias("size"), known.alias("terms")).toArrow()
     rows = pc.list_parent_indices(table["terms"].combine_chunks()).to_numpy()
     columns = places_in(table["terms"].combine_chunks().flatten(), pa.array(terms))
-    labelled, penalties = table["grade"].to_numpy(), _PENALTY / telling
+    labelled, sizes, penalties = table["grade"].to_numpy(), table["size"].to_numpy(), _PENALTY / evidence
 
-    weights, thresholds = _fit(rows, columns, labelled, penalties)
+    weights, (allowance,), thresholds = _fit(rows, columns, sizes, labelled, penalties)
     if split_into > 1 and len(thresholds) == 1:
         is_telling = weights[columns] >= _LEAST_WEIGHT
         rows, columns = rows[is_telling], columns[is_telling]
         labelled = _split_grade(labelled > 0, np.bincount(rows, minlength=len(labelled)), split_into)
-        weights, thresholds = _fit(rows, columns, labelled, penalties)
+        weights, (allowance,), thresholds = _fit(rows, columns, sizes, labelled, penalties)
     kept = np.flatnonzero(weights >= _LEAST_WEIGHT)
     return SeverityModel(
         tuple(terms[column] for column in kept),
         tuple(weights[kept].tolist()),
         tuple(np.unique(labelled).tolist()),
         tuple(thresholds.tolist()),
+        float(allowance),
     )
 
 
@@ -124,19 +138,19 @@ def _distinct_terms(texts: pa.StringArray) -> pa.StringArray:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray]:
-    """The terms with the best evidence of toxicity, and for each the log of how much more often toxic texts have it."""
+    """The terms that are most clearly over-represented in toxic examples, and their test statistics."""
     is_toxic = F.col("grade") > 0
     counts = F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean")
-    toxic, clean = examples.agg(*counts).first()
-    if not (toxic and clean):
+    totals = examples.agg(*counts).first().asDict()
+    if not all(totals.values()):
         return [], np.empty(0)
-    # Every term is given one more example, shared between the two classes in their own proportions.
-    prior = 1 / (toxic + clean)
-    ratio = F.log((F.col("toxic") / toxic + prior) / (F.col("clean") / clean + prior))
+    overall = (F.col("toxic") + F.col("clean")) / sum(totals.values())
+    rates = {kind: F.col(kind) / total for kind, total in totals.items()}
+    evidence = 2 * sum(F.coalesce(F.col(kind) * F.log(rate / overall), F.lit(0.0)) for kind, rate in rates.items())
     terms = examples.select("grade", F.explode("terms").alias("term")).groupBy("term").agg(*counts)
-    telling = terms.withColumn("ratio", ratio).where("toxic > 1 AND ratio > 1")
-    best = telling.orderBy(F.desc(F.col("toxic") * F.col("ratio")), "term").limit(max_terms).collect()
-    return [row.term for row in best], np.array([row.ratio for row in best])
+    telling = terms.where((rates["toxic"] > _LEAST_LIFT * rates["clean"]) & (evidence >= _LEAST_EVIDENCE))
+    best = telling.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
+    return [row.term for row in best], np.array([row.evidence for row in best])
 
 
 def _split_grade(is_toxic: np.ndarray, telling_terms: np.ndarray, grades: int) -> np.ndarray:
@@ -144,30 +158,37 @@ def _split_grade(is_toxic: np.ndarray, telling_terms: np.ndarray, grades: int) -
     return np.where(is_toxic, 1 + np.searchsorted(cuts, telling_terms), 0)
 
 
+def _doublings(sizes: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(sizes, _SHORT_TEXT_TERMS) / _TYPICAL_TERMS)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The weights and thresholds of greatest penalised likelihood, given the ones of a sparse 0/1 matrix.
+def _fit(
+    rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray, grades: np.ndarray, penalties: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weights, allowance and thresholds of greatest penalised likelihood, given the ones of a sparse matrix.
 
     Thresholds are learned as the first one and the gaps after it. Keeping them in order is then a lower
     bound, like that on the weights, which is enforced after each step of the Adam optimiser.
     """
     scale, ranks = np.unique(grades, return_inverse=True)
-    width, cuts = len(penalties), len(scale) - 1
-    floor = np.concatenate([np.zeros(width), [-np.inf], np.full(cuts - 1, _LEAST_GAP)])
-    values = np.concatenate([np.zeros(width), np.ones(cuts)])
+    width, cuts, doublings = len(penalties), len(scale) - 1, _doublings(sizes)
+    floor = np.concatenate([np.zeros(width + 1), [-np.inf], np.full(cuts - 1, _LEAST_GAP)])
+    values = np.concatenate([np.zeros(width + 1), np.ones(cuts)])
+    weights, allowance, gaps = np.split(values, [width, width + 1])
     drift, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(_STEPS):
-        scores = np.bincount(rows, values[columns], len(ranks))
-        edges = np.concatenate([[-np.inf], np.cumsum(values[width:]), [np.inf]])
+        scores = np.bincount(rows, weights[columns], len(ranks)) - allowance * doublings
+        edges = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
         below, above = _sigmoid(edges[ranks] - scores), _sigmoid(scores - edges[ranks + 1])
         squeeze = (np.exp(-np.diff(edges)) / -np.expm1(-np.diff(edges)))[ranks]
-        by_weight = np.bincount(columns, (above - below)[rows], width) + penalties
+        by_weight = np.bincount(columns, (above - below)[rows], width) + penalties * weights
         by_threshold = np.bincount(ranks, below + squeeze)[1:] - np.bincount(ranks, above + squeeze)[:-1]
-        gradient = np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]])
+        gradient = np.hstack([by_weight, ((below - above) * doublings).sum(), np.cumsum(by_threshold[::-1])[::-1]])
         drift += 0.1 * (gradient - drift)
         spread += 0.05 * (gradient**2 - spread)
-        values = np.maximum(values - 0.3 * (1 - step / _STEPS) * drift / (np.sqrt(spread) + 1e-8), floor)
-    return values[:width], np.cumsum(values[width:])
+        np.maximum(values - 0.3 * (1 - step / _STEPS) * drift / (np.sqrt(spread) + 1e-8), floor, out=values)
+    return weights, allowance, np.cumsum(gaps)
