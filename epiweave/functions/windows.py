@@ -37,6 +37,11 @@ class Series:
         """A row and all rows before it."""
         return self.forwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    @property
+    def earlier(self) -> WindowSpec:
+        """All rows before a row."""
+        return self.forwards.rowsBetween(Window.unboundedPreceding, -1)
+
     def days(self, start: int, end: int) -> WindowSpec:
         """Rows dated ``start`` to ``end`` calendar days from a row; negative is earlier."""
         return Window.partitionBy(*self.by).orderBy(F.unix_date(self.order_by[0])).rangeBetween(start, end)

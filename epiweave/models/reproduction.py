@@ -14,7 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiweave.functions.columns import present
+from epiweave.functions.columns import present, unless
 from epiweave.functions.dates import DAYS_PER_WEEK
 from epiweave.functions.geography import county_code
 from epiweave.functions.windows import Series
@@ -29,6 +29,10 @@ PRIOR_SHAPE = PRIOR_RATE = 1.0
 
 DISPERSION_DAYS = 28
 
+# A day is a backlog, not an outbreak, if it has this many times the cases of any day in the weeks around it,
+# and this many more.
+BACKLOG_FACTOR, BACKLOG_MARGIN = 2.5, 20
+
 _COUNTY = Series(["uid"])
 
 
@@ -39,20 +43,38 @@ def serial_interval(mean: float = SERIAL_INTERVAL_MEAN_DAYS, sd: float = SERIAL_
     return [value / sum(density) for value in density]
 
 
+def _daily_rises(wide: DataFrame) -> DataFrame:
+    """How much each day added to the count. A rise across missing days, or one-day spikes and drops, is shared out."""
+    yesterday, today, tomorrow = (F.get(COUNTS, F.col("index") + offset) for offset in (-1, 0, 1))
+    despiked = F.when(unless((yesterday <= tomorrow) & ~today.between(yesterday, tomorrow)), today)
+    report, after, before = F.when(present("despiked"), F.struct("index", "despiked")), F.col("after"), F.col("before")
+    return (
+        walk_days(wide, "uid", county_code("fips").alias("fips"), days=calendar_of(wide))
+        .select("uid", "fips", "date", "index", present(today).alias("is_reported"), despiked.alias("despiked"))
+        .withColumn("after", _COUNTY.fill_backward(report))
+        .withColumn("before", F.last(report, ignorenulls=True).over(_COUNTY.earlier))
+        .withColumn("rise", (after["despiked"] - before["despiked"]) / (after["index"] - before["index"]))
+    )
+
+
 def _weekly_cases(wide: DataFrame) -> DataFrame:
-    """Cases in the seven days up to each day, from counts made fit to be differenced.
+    """Cases in the seven days up to each day.
 
-    The median of three days removes one-day spikes and drops; a running maximum then bridges
-    missing days and absorbs downward corrections.
+    A lasting fall is a correction and a lasting jump a backlog. Neither tells how many cases the day really
+    had, so it takes those of the same weekday a week before and after, which also suits weekly reporters.
     """
-    yesterday, today, tomorrow = (F.get(COUNTS, F.col("index") + offset) for offset in (-1, 0, 1))
-    median = F.greatest(F.least(yesterday, today), F.least(F.greatest(yesterday, today), tomorrow))
-    despiked = F.when(present(yesterday, today, tomorrow), median).otherwise(today)
+    rise, fortnight = F.col("rise"), 2 * DAYS_PER_WEEK
+    # The nearest days are left out, as they may share in the same jump.
+    frames = (_COUNTY.forwards.rowsBetween(-fortnight, -4), _COUNTY.forwards.rowsBetween(4, fortnight))
+    most_around = F.greatest(*(F.max(rise).over(frame) for frame in frames))
+    is_credible = (rise >= 0) & unless(rise > BACKLOG_FACTOR * most_around + BACKLOG_MARGIN)
+    before, after = (_COUNTY.previous("cases", days) for days in (DAYS_PER_WEEK, -DAYS_PER_WEEK))
+    usual = F.coalesce((before + after) / 2, before, after, F.lit(0.0))
     return (
-        walk_days(wide, "uid", county_code("fips").alias("fips"), days=calendar_of(wide))
-        .select("uid", "fips", "date", despiked.alias("despiked"))
-        .withColumn("total", F.max("despiked").over(_COUNTY.so_far))
-        .withColumn("weekly_cases", F.col("total") - _COUNTY.previous("total", DAYS_PER_WEEK))
+        _daily_rises(wide)
+        .withColumn("cases", F.when(is_credible, rise))
+        .withColumn("cases", F.when(present(rise), F.coalesce("cases", usual)))
+        .withColumn("weekly_cases", F.round(_COUNTY.rolling_sum("cases", DAYS_PER_WEEK)).cast("bigint"))
     )
 
 
@@ -95,7 +117,7 @@ def reproduction_numbers(wide: DataFrame, interval: list[float] | None = None, c
     trend = F.when(F.col("r_lower") > 1, "growing").when(F.col("r_upper") < 1, "declining").otherwise("uncertain")
     return (
         _with_dispersion(_weekly_cases(wide).withColumn("infectiousness", infectiousness))
-        .where(present("despiked", "infectiousness"))
+        .where(F.col("is_reported") & present("weekly_cases", "infectiousness"))
         .withColumns(
             {
                 "shape": PRIOR_SHAPE + F.col("weekly_cases") / F.col("dispersion"),

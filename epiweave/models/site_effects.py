@@ -2,25 +2,28 @@
 
 The model is ``cell = site effect + week level``, fitted by least squares. Each site's effect is its
 mean residual, so the sites can be eliminated where they lie. What remains is one equation per
-calendar week, however many sites there are, and that small system is solved exactly.
+calendar week, however many sites there are. Its matrix is never built: the equations are solved by
+conjugate gradients, and each product with the matrix is one aggregate over the sites. The links between
+nearby weeks, a fixed number per week, precondition the search so that a few products suffice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.functions.dates import week_ending
 from epiweave.plans.wastewater import valid_readings
 from epiweave.workspace import cached
 
-# Sixty years of weeks. More can only come from corrupt dates, and the system grows with the square.
-MAX_WEEKS = 3120
+# The preconditioner links the weeks of each stretch of this many with their own stretch and the next.
+STRETCH = 64
+TOLERANCE = 1e-10
 
 
 def adjusted_trend(wastewater: DataFrame) -> DataFrame:
@@ -38,10 +41,9 @@ def adjusted_trend(wastewater: DataFrame) -> DataFrame:
     )
     with cached(sites):
         weeks = _weekly_sums(sites).toArrow().to_pandas().sort_values("week", ignore_index=True)
-        if len(weeks) > MAX_WEEKS:
-            raise ValueError(f"The readings span {len(weeks)} weeks; check date_end")
-        overlaps = _overlaps(sites).toArrow().to_pandas()
-    weeks["adjusted_level"] = _solve(weeks, overlaps)
+        network = _Network(sites.select("cells.week"), weeks["week"].to_numpy())
+        sums = (weeks[name].to_numpy(float) for name in ("sites", "excess", "share", "shared_mean"))
+        weeks["adjusted_level"] = _solve(network, *sums) if len(weeks) else 0.0
     trend = wastewater.sparkSession.createDataFrame(pa.Table.from_pandas(weeks))
     return trend.select(F.date_from_unix_date("week").alias("week"), "sites", "raw_level", "adjusted_level")
 
@@ -61,40 +63,116 @@ def _weekly_sums(sites: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(sites: DataFrame) -> DataFrame:
-    """For two weeks, the sites that have both, each counting one over its number of weeks."""
+class _Network:
+    """Aggregates over the sites' lists of weeks. A week is known by its place among all weeks."""
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lengths = batch["week"].map(len).to_numpy()
-            weeks, columns = np.unique(np.concatenate(batch["week"].to_list()), return_inverse=True)
-            reported = np.zeros((len(batch), len(weeks)))
-            reported[np.repeat(np.arange(len(batch)), lengths), columns] = 1
-            product = (reported.T / lengths) @ reported
-            first, second = product.nonzero()
-            yield pd.DataFrame({"week": weeks[first], "other": weeks[second], "overlap": product[first, second]})
-
-    products = sites.select("cells.week").mapInPandas(multiply, "week int, other int, overlap double")
-    return products.groupBy("week", "other").agg(F.sum("overlap").alias("overlap"))
-
-
-def _solve(weeks: pd.DataFrame, overlaps: pd.DataFrame) -> np.ndarray:
-    system = np.diag(weeks["sites"].to_numpy(float))
-    rows, columns = (weeks["week"].searchsorted(overlaps[side]) for side in ("week", "other"))
-    system[rows, columns] -= overlaps["overlap"]
-
-    # The equations fix levels only up to a constant per linked set of weeks. Adding each set's
-    # condition that its site effects sum to zero pins that constant and leaves the rest unchanged.
-    linked = _linked(system != 0)
-    conditions = linked * weeks["share"].to_numpy()
-    return np.linalg.solve(system + conditions, weeks["excess"].to_numpy() + linked @ weeks["shared_mean"].to_numpy())
-
-
-def _linked(adjacent: np.ndarray) -> np.ndarray:
-    """Which weeks are connected by any chain of shared sites."""
-    linked = adjacent | np.eye(len(adjacent), dtype=bool)
-    while True:
-        further = linked.astype(np.float32) @ linked.astype(np.float32) > 0
-        if (further == linked).all():
-            return linked
-        linked = further
+    def __init__(self, sites: DataFrame, weeks: np.ndarray):
+        self._sites, self._weeks = sites, weeks
+
+    def _gather(self, contribute: Callable, combine: Callable[[str], Column] = F.sum) -> tuple[np.ndarray, np.ndarray]:
+        """Combine by key the (keys, values) that ``contribute`` yields for the weeks and sites of some cells."""
+        weeks = self._weeks
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (lists,) in (batch.columns for batch in batches):
+                cells = weeks.searchsorted(lists.flatten().to_numpy()), pc.list_parent_indices(lists).to_numpy()
+                for keys, values in contribute(*cells):
+                    yield pa.record_batch({"key": keys.astype(np.int64), "value": values.astype(float)})
+
+        table = self._sites.mapInArrow(apply, "key long, value double").groupBy("key").agg(combine("value")).toArrow()
+        return table[0].to_numpy(), table[1].to_numpy()
+
+    def site_means(self, levels: np.ndarray) -> np.ndarray:
+        """For each week, the sum over its sites of their mean of ``levels``."""
+
+        def contribute(week: np.ndarray, site: np.ndarray) -> Iterator:
+            sums = np.bincount(week, (np.bincount(site, levels[week]) / np.bincount(site))[site])
+            yield np.flatnonzero(sums), sums[sums != 0]
+
+        return np.bincount(*self._gather(contribute), minlength=len(levels))
+
+    def nearby_overlaps(self) -> np.ndarray:
+        """By stretch, week and nearby week: the sites that have both, each counting one over its number of weeks."""
+
+        def contribute(week: np.ndarray, site: np.ndarray) -> Iterator:
+            order, lengths = np.argsort(week), np.bincount(site)
+            week, site = week[order], site[order]
+            for first in np.unique(week // STRETCH) * STRETCH:
+                near = slice(*week.searchsorted([first, first + 2 * STRETCH]))
+                present, row = np.unique(site[near], return_inverse=True)
+                reported = np.zeros((len(present), 2 * STRETCH))
+                reported[row, week[near] - first] = 1
+                product = ((reported[:, :STRETCH].T / lengths[present]) @ reported).ravel()
+                yield first * 2 * STRETCH + np.flatnonzero(product), product[product != 0]
+
+        shape = (-(-len(self._weeks) // STRETCH), STRETCH, 2 * STRETCH)
+        return np.bincount(*self._gather(contribute), minlength=np.prod(shape)).reshape(shape)
+
+    def linked_sets(self, overlaps: np.ndarray) -> np.ndarray:
+        """For each week, the first week that any chain of shared sites connects it with."""
+        stretch, week, other = overlaps.nonzero()
+        sets = _unite(np.arange(len(self._weeks)), stretch * STRETCH + week, stretch * STRETCH + other)
+
+        def contribute(week: np.ndarray, site: np.ndarray) -> Iterator:
+            lowest = np.minimum.reduceat(sets[week], np.flatnonzero(np.diff(site, prepend=-1)))[site]
+            yield sets[week][sets[week] > lowest], lowest[sets[week] > lowest]
+
+        while sets.any() and len((links := self._gather(contribute, F.min))[0]):
+            sets = _unite(sets, links[0], links[1].astype(np.int64))
+        return sets
+
+
+def _unite(sets: np.ndarray, these: np.ndarray, those: np.ndarray) -> np.ndarray:
+    """Merge the sets of each two weeks, naming every set by its first week."""
+    while (sets[these] != sets[those]).any():
+        np.minimum.at(sets, np.maximum(sets[these], sets[those]), np.minimum(sets[these], sets[those]))
+        while (sets[sets] != sets).any():
+            sets = sets[sets]
+    return sets
+
+
+def _preconditioner(sites: np.ndarray, overlaps: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Solves the equations as they would be without the links between distant weeks, stretch by stretch."""
+    padding = (0, len(overlaps) * STRETCH - len(sites))
+    # A tiny excess on the diagonal makes the equations, which leave a constant open, solvable.
+    diagonals = np.pad(sites * (1 + TOLERANCE / 100), padding, constant_values=1).reshape(-1, STRETCH)
+    inverses, carried = [], 0
+    for diagonal, (own, onward) in zip(diagonals, (np.hsplit(block, 2) for block in overlaps)):
+        inverses.append(np.linalg.inv(np.diag(diagonal) - own - carried))
+        carried = onward.T @ inverses[-1] @ onward
+
+    def solve(right_side: np.ndarray) -> np.ndarray:
+        parts, onward = np.pad(right_side, padding).reshape(-1, STRETCH), overlaps[:, :, STRETCH:]
+        for n in range(1, len(parts)):
+            parts[n] += onward[n - 1].T @ (inverses[n - 1] @ parts[n - 1])
+        later = np.zeros(STRETCH)
+        for n in reversed(range(len(parts))):
+            later = parts[n] = inverses[n] @ (parts[n] + onward[n] @ later)
+        return parts.ravel()[: len(sites)]
+
+    return solve
+
+
+def _solve(
+    network: _Network, sites: np.ndarray, excess: np.ndarray, share: np.ndarray, shared_mean: np.ndarray
+) -> np.ndarray:
+    overlaps = network.nearby_overlaps()
+    sets, approximate = network.linked_sets(overlaps), _preconditioner(sites, overlaps)
+
+    def per_set(amounts: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(sets, amounts)[sets] / np.bincount(sets, weights)[sets]
+
+    def correction(residual: np.ndarray) -> np.ndarray:
+        guess = approximate(residual - per_set(residual))
+        return guess - per_set(guess)
+
+    levels, residual = np.zeros(len(sites)), excess
+    direction = step = correction(residual)
+    while abs(step).max() > TOLERANCE * max(abs(shared_mean / share).max(), abs(excess / sites).max()):
+        product, progress = sites * direction - network.site_means(direction), residual @ step
+        length = progress / (direction @ product)
+        levels, residual = levels + length * direction, residual - length * product
+        step = correction(residual)
+        direction = step + (residual @ step) / progress * direction
+    # The equations fix levels only up to a constant per linked set: the one that makes its site effects average 0.
+    return levels + per_set(shared_mean - share * levels, share)
