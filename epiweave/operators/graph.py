@@ -8,13 +8,14 @@ Every pass is stored in the shared working folder, so a lost executor costs only
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 import sys
 from collections import defaultdict
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.operators.joins import join_on_keys, stack
@@ -25,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBERSHIPS_PER_BLOCK = 250_000
 
+_PASSES_PER_FUSION = 4
+
 
 def connected_components(groups: DataFrame, memberships_per_block: int = MEMBERSHIPS_PER_BLOCK) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component``.
@@ -34,13 +37,13 @@ def connected_components(groups: DataFrame, memberships_per_block: int = MEMBERS
     (2014), whose passes grow with the logarithm of a chain's length. An edge always points from a
     ``node`` to a smaller ``parent``.
     """
-    seeded = _in_blocks(groups, memberships_per_block).withColumns({"hops": F.lit(0), "source": F.col("node")})
-    local_stars = _search_blocks(seeded, hop_cost=0).select("node", F.col("source").alias("parent"))
-    stars = materialize(local_stars, "components")
-    edges = stars.where(F.col("node") != F.col("parent"))
+    memberships = _in_blocks(groups, _block_count(groups, memberships_per_block), F.sort_array("members"))
+    local_stars = _search_blocks(memberships.withColumns({"hops": F.lit(0), "source": F.col("node")}), hop_cost=0)
+    edges = materialize(local_stars.select("node", F.col("source").alias("parent")), "components")
     while not _is_flat(edges):
         edges = materialize(_small_star(_large_star(edges)), "components")
-    return stack([stars, edges]).groupBy("node").agg(F.min("parent").alias("component"))
+    selves = memberships.select("node", F.col("node").alias("parent"))
+    return stack([selves, edges]).groupBy("node").agg(F.min("parent").alias("component"))
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -72,26 +75,63 @@ def nearest_sources(
 ) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` to the nearest ``source``, the smallest if several.
 
-    A pass searches each affected block to its end and then shares what it found, so the number of
-    passes follows how often a shortest path changes blocks rather than how long it is.
+    A pass searches each affected block to its end and stores only the labels that it improved. The number
+    of passes follows how often a shortest path changes blocks, so linked groups are first put side by side.
+    """
+    links = groups.where(F.size("members") > 1)
+    blocks = _block_count(links, memberships_per_block)
+    memberships = _in_blocks(_with_ancestry(links), blocks, "ancestry") if blocks > 1 else _in_blocks(links, 1, "members")
+    fresh = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
+    found = [fresh]
+    for number in itertools.count(1):
+        affected = memberships.join(fresh, "node").select("block").distinct()
+        nearby = memberships.join(affected, "block", "left_semi")
+        known = _best_labels(stack(found).join(nearby, "node", "left_semi"))
+        fresh = materialize(_best_labels(_search_blocks(nearby.join(known, "node", "left"), hop_cost=1)), "reach")
+        found.append(fresh)
+        if blocks == 1 or fresh.isEmpty():
+            return _best_labels(stack(found))
+        # Passes are fused like the digits of a counter, which keeps the tables few and rewrites each label rarely.
+        while number % _PASSES_PER_FUSION == 0:
+            found[-_PASSES_PER_FUSION:] = [materialize(_best_labels(stack(found[-_PASSES_PER_FUSION:])), "reach")]
+            number //= _PASSES_PER_FUSION
+
+
+def _best_labels(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best")).select("node", "best.*")
+
+
+def _with_ancestry(groups: DataFrame) -> DataFrame:
+    """Add an ``ancestry`` by which linked groups sort side by side, whatever their nodes are called.
+
+    In each step every cluster joins the neighbour with the lowest of fresh random numbers, which about halves
+    the clusters, until none shares a node with another. An ancestry lists a group's clusters, largest first.
     """
-    memberships = _in_blocks(groups.where(F.size("members") > 1), memberships_per_block)
-    found = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"), F.lit(True).alias("fresh"))
-    found = found.distinct()
-    while not found.where("fresh").isEmpty():
-        affected = memberships.join(found.where("fresh"), "node").select("block").distinct()
-        labelled = memberships.join(affected, "block", "left_semi").join(found.drop("fresh"), "node", "left")
-        offers = _search_blocks(labelled, hop_cost=1)
-        # On a tie the earlier finding sorts first, so only real improvements stay fresh.
-        together = stack([found.withColumn("fresh", F.lit(False)), offers.withColumn("fresh", F.lit(True))])
-        best = together.groupBy("node").agg(F.min(F.struct("hops", "source", "fresh")).alias("best"))
-        found = materialize(best.select("node", "best.*"), "reach")
-    return found.drop("fresh")
-
-
-def _in_blocks(groups: DataFrame, memberships_per_block: int) -> DataFrame:
-    size = groups.agg(F.sum(F.size("members"))).first()[0] or 1
-    numbered = groups.repartitionByRange(math.ceil(size / memberships_per_block), F.sort_array("members")).select(
+    groups = groups.select("members", F.xxhash64("members").alias("cluster"))
+    borders, steps = groups.select("cluster", F.explode("members").alias("node")).distinct(), []
+    while True:
+        draws = borders.groupBy("node").agg(F.min(F.xxhash64("cluster")).alias("draw"), F.count("*").alias("clusters"))
+        offers = materialize(join_on_keys(borders, draws.where("clusters > 1"), ["node"]), "borders")
+        if offers.isEmpty():
+            break
+        steps.append(offers.groupBy("cluster").agg(F.min("draw").alias("parent")))
+        borders = join_on_keys(offers, steps[-1], ["cluster"]).select(F.col("parent").alias("cluster"), "node").distinct()
+
+    lines = offers.select("cluster", F.array("cluster").alias("ancestry"))
+    for step in reversed(steps):
+        above = step.join(lines.withColumnRenamed("cluster", "parent"), "parent", "left")
+        ancestry = F.array_append(F.coalesce("ancestry", F.array("parent")), F.col("cluster"))
+        lines = above.select("cluster", ancestry.alias("ancestry"))
+    placed = groups.join(lines, "cluster", "left").withColumn("ancestry", F.coalesce("ancestry", F.array("cluster")))
+    return materialize(placed, "ancestry")
+
+
+def _block_count(groups: DataFrame, memberships_per_block: int) -> int:
+    return math.ceil((groups.agg(F.sum(F.size("members"))).first()[0] or 1) / memberships_per_block)
+
+
+def _in_blocks(groups: DataFrame, blocks: int, order: Column | str) -> DataFrame:
+    numbered = groups.repartitionByRange(blocks, order).select(
         F.spark_partition_id().alias("block"), F.monotonically_increasing_id().alias("group"), "members"
     )
     return materialize(numbered.select("block", "group", F.explode("members").alias("node")), "memberships")
@@ -105,19 +145,19 @@ def _search_blocks(labelled: DataFrame, hop_cost: int) -> DataFrame:
 
 
 def _search_block(block: pd.DataFrame, hop_cost: int) -> pd.DataFrame:
-    """Search one block outwards from its labelled nodes, best label first, opening each group once."""
+    """The labels that improve when a block is searched outwards, best label first, opening each group once."""
     groups_of, members_of = defaultdict(list), defaultdict(list)
     for group, node in zip(block["group"], block["node"]):
         groups_of[node].append(group)
         members_of[group].append(node)
     labelled = block.dropna(subset="hops").drop_duplicates("node")
     queue = sorted(zip(labelled["hops"].astype(int), labelled["source"], labelled["node"]))
-    settled = []
+    given, improved = set(queue), []
     while queue:
         hops, source, node = heapq.heappop(queue)
-        if node in groups_of:
-            settled.append((node, hops, source))
+        if node in groups_of and (hops, source, node) not in given:
+            improved.append((node, hops, source))
         for group in groups_of.pop(node, ()):
             for member in members_of.pop(group, ()):
                 heapq.heappush(queue, (hops + hop_cost, source, member))
-    return pd.DataFrame(settled, columns=["node", "hops", "source"])
+    return pd.DataFrame(improved, columns=["node", "hops", "source"])

@@ -160,6 +160,23 @@ def test_nearest_sources(spark, sources, per_block):
     assert {node: (hops, source) for node, hops, source in rows_of(found)} == search(members, origins)
 
 
+def test_a_long_shuffled_chain_takes_few_passes_that_store_only_what_they_improve(spark, monkeypatch):
+    names = [f"{n:04d}" for n in random.Random(3).sample(range(1500), 1500)]
+    materialize, stored = graph.materialize, []
+
+    def watched(rows, purpose):
+        result = materialize(rows, purpose)
+        stored.extend([result.count()] if purpose == "reach" else [])
+        return result
+
+    monkeypatch.setattr(graph, "materialize", watched)
+    links = frame(spark, "members array<string>", zip(map(list, itertools.pairwise(names))))
+    found = graph.nearest_sources(links, frame(spark, "node string", [names[:1]]), memberships_per_block=500)
+    assert rows_of(found, "hops", "node") == list(enumerate(names))
+    assert len(stored) < 50
+    assert sum(stored) < 3 * len(names)
+
+
 def test_nearest_target_around_clusters_poles_and_the_date_line(spark):
     rng = random.Random(5)
 
