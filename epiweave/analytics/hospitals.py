@@ -13,6 +13,7 @@ from epiweave.operators.groups import with_national_total
 from epiweave.operators.series import consecutive_days
 from epiweave.plans.county import current_admissions
 from epiweave.plans.state import BED_MEASURES
+from epiweave.workspace import materialize
 
 
 def icu_strain_episodes(hospital: DataFrame, percent_full: int = 90) -> DataFrame:
@@ -36,9 +37,9 @@ def top_counties(hospital_county: DataFrame, top: int = 20) -> DataFrame:
     """
     rate = "admissions_per_100k"
     rates = current_admissions(hospital_county).where(present("date", "fips", rate))
-    rates = rates.groupBy("date", "fips").agg(F.max(rate).alias(rate))
+    rates = materialize(rates.groupBy("date", "fips").agg(F.max(rate).alias(rate)), "rates")
     position = F.row_number().over(Window.partitionBy("date").orderBy(F.desc(rate), "fips"))
-    leaders = rates.withColumn("position", position).where(F.col("position") <= top)
+    leaders = materialize(rates.withColumn("position", position).where(F.col("position") <= top), "leaders")
 
     standing = F.struct((0.0 - F.col(rate)).alias("shortfall"), "fips")
     week_before = rates.select(F.date_add("date", DAYS_PER_WEEK).alias("date"), "fips", standing.alias("standing"))
