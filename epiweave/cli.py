@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
         "--legacy-cutover": "last week of the legacy county hospital feed",
         "--as-of": "the publication's today",
         "--previous-load": "wastewater received before this day was in the previous publication",
+        "--previous-posting": "the posting of the state extract that changes are measured from",
     }.items():
         shared.add_argument(option, type=dt.date.fromisoformat, metavar="YYYY-MM-DD", help=meaning)
     shared.add_argument("--networks", type=lambda text: tuple(text.split(",")), help="respiratory networks: a,b,c")

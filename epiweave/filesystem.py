@@ -11,14 +11,22 @@ class FileSystem:
     """The Hadoop file system that holds ``root``. It offers no way to delete."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(root).getFileSystem(settings)
+        self._codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def count_entries(self, folder: str) -> int:
-        return len(self._files.listStatus(self._path(folder))) if self.exists(folder) else 0
+    def size(self, folder: str) -> int:
+        """The bytes in a folder and all below it."""
+        return self._files.getContentSummary(self._path(folder)).getLength()
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The name in ``folder`` that sorts last among those that fit a glob pattern."""
+        fitting = self._files.globStatus(self._path(f"{without_wildcards(folder)}/{pattern}"))
+        return fitting[-1].getPath().getName() if fitting else None
 
     def subfolders(self, folder: str) -> list[str]:
         entries = self._files.listStatus(self._path(folder))
@@ -28,10 +36,26 @@ class FileSystem:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_start(self, path: str, length: int) -> bytes:
+        """At most the first ``length`` bytes of a file, unpacked if its name says that it is compressed."""
+        file = self._path(path)
+        codec, raw = self._codecs.getCodec(file), self._files.open(file)
+        with closing(codec.createInputStream(raw) if codec else raw) as stream:
+            return bytes(stream.readNBytes(length))
+
     def create_atomically(self, path: str, text: str, *, draft: str) -> None:
         """Write ``draft`` and rename it, so that ``path`` is either absent or whole."""
         with closing(self._files.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        self._files.mkdirs(self._path(path).getParent())
-        if self.exists(path) or not self._files.rename(self._path(draft), self._path(path)):
-            raise FileExistsError(f"{path} was written by another run")
+        self.rename(draft, path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        self._files.mkdirs(self._path(new_path).getParent())
+        if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(f"{new_path} was written by another run")
+
+
+def without_wildcards(path: str) -> str:
+    """A glob pattern that fits only ``path``."""
+    return "".join(f"\\{character}" if character in "*?[]{}\\" else character for character in path)

@@ -1,13 +1,21 @@
-"""What changed between two publications of the county extract."""
+"""What changed between two publications of an extract."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiweave.functions.columns import unless
+from epiweave.functions.columns import present, unless
+from epiweave.functions.dates import DAYS_PER_WEEK
+from epiweave.functions.windows import Series
+from epiweave.operators.copies import COPIES, COPY_NUMBER, count_copies, measures_of, number_copies
 from epiweave.operators.joins import stack
 from epiweave.plans.county import KEYS
+from epiweave.sources.feeds import CASES_STATE, DEATHS, HOSPITAL_STATE, FeedReader, filtering, received_before
+from epiweave.workspace import materialize
 
 MEASURES = ("ww_pct_change", "ww_percentile")
 
@@ -15,8 +23,8 @@ MEASURES = ("ww_pct_change", "ww_percentile")
 TOLERANCE = 0.000001
 
 
-def _differs(measure: str) -> Column:
-    old, new = F.col(f"old_{measure}"), F.col(f"new_{measure}")
+def _differs(measure: str, separator: str = "_") -> Column:
+    old, new = (F.col(f"{side}{separator}{measure}") for side in ("old", "new"))
     return ~old.eqNullSafe(new) & unless(F.abs(old - new) <= TOLERANCE)
 
 
@@ -43,3 +51,33 @@ def extract_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .select(*KEYS, change.alias("change"), *values)
         .where(F.col("change").isNotNull())
     )
+
+
+def as_known_on(read: FeedReader, day: dt.date) -> FeedReader:
+    """The state extract's feeds as they stood on ``day``. Those that do not record receipt lag by a week."""
+    for feed in (HOSPITAL_STATE, DEATHS, CASES_STATE):
+        read = filtering(read, feed, F.col(feed.date) < day - dt.timedelta(days=DAYS_PER_WEEK))
+    return received_before(read, day)
+
+
+def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inserts, updates and deletes that turn plain or counted rows into others, over all their measures.
+
+    Rows that share their ``keys`` are matched by their ``occurrence`` in the order of their measures. A change
+    holds the new values, or the old ones for a delete, and an update names its ``changed_measures``.
+    """
+    measures, is_new = measures_of(new), F.col("is_new")
+    counted = (rows if COPIES in rows.columns else count_copies(rows) for rows in (old, new))
+    both = stack(rows.withColumn("is_new", F.lit(bool(side))) for side, rows in enumerate(counted))
+    before = F.coalesce(F.sum(COPIES).over(Series([*keys, "is_new"], measures).earlier), F.lit(0))
+    changed = F.concat_ws(",", *(F.when(_differs(measure, "."), measure) for measure in measures))
+    change = F.when(~present("old"), "insert").when(~present("new"), "delete").when(changed != "", "update")
+    return (
+        number_copies(materialize(both.withColumn("before", before), "publications"))
+        .groupBy(*keys, (F.col("before") + F.col(COPY_NUMBER)).cast("int").alias("occurrence"))
+        .agg(*(F.max(F.when(on, F.struct(*measures))).alias(side) for side, on in (("old", ~is_new), ("new", is_new))))
+        .withColumns({"change": change, "values": F.coalesce("new", "old")})
+        .where(present("change"))
+        .withColumn("changed_measures", F.when(F.col("change") == "update", changed))
+        .select(*keys, "occurrence", "change", "changed_measures", "values.*")
+    )

@@ -1,34 +1,32 @@
 """Loading and incremental jobs over a folder of Parquet feeds.
 
 Each keeps its tables in ``output``, by default a new folder in the shared working folder, and
-returns its main table as read back. Run a job again with the same ``output`` to resume it.
+returns its main table as read back. Run a job again with the same ``output`` to resume it, or to take
+in what has arrived since.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from dataclasses import replace
 
-from epiweave.ingest.changes import extract_changes
+from pyspark.sql import DataFrame, SparkSession
+
+from epiweave.ingest.changes import as_known_on, extract_changes, row_changes
 from epiweave.ingest.crosswalk import check_crosswalk
 from epiweave.ingest.pages import PageLoader
 from epiweave.ingest.postings import PostingHistory
 from epiweave.ingest.wastewater import CountyMeans, CurrentReadings
 from epiweave.parameters import DEFAULTS, Parameters
-from epiweave.plans import county
+from epiweave.plans import county, state
 from epiweave.sinks.extract import Extract
-from epiweave.sinks.table import Batch, StoredTable
-from epiweave.sources.feeds import CASES_COUNTY_WIDE, FEED_FILES, LAB_TESTS, SITE_CROSSWALK, WASTEWATER, filtering
+from epiweave.sinks.table import StoredTable
+from epiweave.sources.feeds import CASES_COUNTY_WIDE, FEED_FILES, LAB_TESTS, SITE_CROSSWALK, WASTEWATER, received_before
 from epiweave.sources.pages import daily_case_records, wastewater_records
 from epiweave.sources.replay import BATCHES, cut_into_batches
 from epiweave.sources.tables import read_table, table_reader
 from epiweave.workspace import fresh_folder
 
 
-def _in_previous_load(parameters: Parameters) -> Column:
-    return F.col("received_at") < F.lit(parameters.previous_load).cast("timestamp_ntz")
-
-
 def ingest_wastewater_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load downloaded wastewater pages into a typed table, whatever their column order."""
     loader = PageLoader(spark, output or fresh_folder(spark, "wastewater-pages"), WASTEWATER, wastewater_records)
@@ -53,9 +51,8 @@ def upsert_wastewater_readings(
 ) -> DataFrame:
     """Keep the current version of each site's daily reading, applying the feed batch by batch."""
     current = CurrentReadings(spark, output or fresh_folder(spark, "current-readings"))
-    deliveries = cut_into_batches(read_table(spark, data_dir, WASTEWATER), "received_at", batches)
-    for number, readings in enumerate(deliveries):
-        current.upsert(readings, Batch(f"{data_dir} in {batches}", number))
+    for readings in cut_into_batches(read_table(spark, data_dir, WASTEWATER), "received_at", batches):
+        current.upsert(readings)
     return current.table.read()
 
 
@@ -63,11 +60,12 @@ def wastewater_county_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
 ) -> DataFrame:
     """Store daily county means as of the previous load, then merge in what was received since."""
-    read, earlier = table_reader(spark, data_dir), _in_previous_load(parameters)
+    read = table_reader(spark, data_dir)
     means = CountyMeans(spark, output or fresh_folder(spark, "county-means"))
-    means.add_load(read(WASTEWATER).where(earlier), read(SITE_CROSSWALK), load=1)
-    means.add_load(read(WASTEWATER).where(~earlier), read(SITE_CROSSWALK), load=2)
-    return means.read(load=2)
+    if not means.table.exists():
+        means.catch_up(read(WASTEWATER), read(SITE_CROSSWALK), before=parameters.previous_load)
+    means.catch_up(read(WASTEWATER), read(SITE_CROSSWALK))
+    return means.read(since=parameters.previous_load)
 
 
 def county_extract_changes(
@@ -75,9 +73,21 @@ def county_extract_changes(
 ) -> DataFrame:
     """Store the inserts, updates and deletes that bring the previous county extract up to date."""
     read, output = table_reader(spark, data_dir), output or fresh_folder(spark, "county-changes")
-    as_before = county.extract_rows(filtering(read, WASTEWATER, _in_previous_load(parameters)), parameters)
+    as_before = county.counted_extract(received_before(read, parameters.previous_load), parameters)
     previous = Extract(spark, f"{output}/previous", county.LAYOUT).publish(as_before)
-    changes = extract_changes(previous.read(), county.extract_rows(read, parameters))
+    changes = extract_changes(previous.read(), county.counted_extract(read, parameters))
+    return StoredTable(spark, f"{output}/changes").replace(changes).read()
+
+
+def state_extract_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Store the changes, in any measure, since the state extract that used the previous posting of the test feed."""
+    read, output = table_reader(spark, data_dir), output or fresh_folder(spark, "state-changes")
+    then = replace(parameters, posting_date=parameters.previous_posting)
+    as_before = state.counted_extract(as_known_on(read, then.posting_date), then)
+    previous = Extract(spark, f"{output}/previous", state.LAYOUT).publish(as_before)
+    changes = row_changes(previous.read(), state.counted_extract(read, parameters), state.KEYS)
     return StoredTable(spark, f"{output}/changes").replace(changes).read()
 
 

@@ -1,6 +1,6 @@
 """What the jobs in :mod:`epiweave.ingest.jobs` return with default parameters, in DuckDB SQL."""
 
-from epiweave.plans.jobs_sql import COUNTY_EXTRACT
+from epiweave.plans.jobs_sql import COUNTY_EXTRACT, STATE_EXTRACT, STATE_MEASURES
 from epiweave.sql_fragments import (
     READINGS,
     REPAIRED_READINGS,
@@ -71,6 +71,31 @@ FULL JOIN ({_PUBLISHED_MEANS}) n USING (date, fips)
 WHERE change IS NOT NULL
 """
 
+_OCCURRENCES = f"""
+SELECT *, (row_number() OVER (PARTITION BY date, state_name ORDER BY {", ".join(STATE_MEASURES)}))::INTEGER AS occurrence
+FROM ({STATE_EXTRACT})
+"""
+_CHANGED = ", ".join(
+    f"CASE WHEN o.{m} IS DISTINCT FROM n.{m} AND coalesce(abs(o.{m} - n.{m}) > 0.000001, true) THEN '{m}' END"
+    for m in STATE_MEASURES
+)
+
+STATE_EXTRACT_CHANGES = f"""
+SELECT coalesce(n.date, o.date) AS date, coalesce(n.state_name, o.state_name) AS state_name,
+       coalesce(n.occurrence, o.occurrence) AS occurrence,
+       CASE WHEN o.date IS NULL THEN 'insert' WHEN n.date IS NULL THEN 'delete' ELSE 'update' END AS change,
+       CASE WHEN change = 'update' THEN concat_ws(',', {_CHANGED}) END AS changed_measures,
+       {", ".join(f"CASE WHEN change = 'delete' THEN o.{m} ELSE n.{m} END AS {m}" for m in STATE_MEASURES)}
+FROM (WITH wastewater AS (SELECT * FROM main.wastewater WHERE received_at < DATE '2023-05-17'),
+           hospital_state AS (SELECT * FROM main.hospital_state WHERE date < DATE '2023-05-10'),
+           deaths AS (SELECT * FROM main.deaths WHERE data_period_end < DATE '2023-05-10'),
+           cases_state AS (SELECT * FROM main.cases_state WHERE end_date < DATE '2023-05-10')
+      {_OCCURRENCES.replace("posted = DATE '2023-08-09'", "posted = DATE '2023-05-17'")}) o
+FULL JOIN ({_OCCURRENCES}) n
+  ON o.date = n.date AND o.state_name IS NOT DISTINCT FROM n.state_name AND o.occurrence = n.occurrence
+WHERE changed_measures IS DISTINCT FROM ''
+"""
+
 MERGE_TEST_POSTINGS = f"""
 WITH postings AS (
     SELECT DISTINCT level, mmwrweek_end, posted, {number("percent_pos")} AS percent_pos, number_tested

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epiweave.functions.columns import present, unless
 from epiweave.functions.windows import Series
-from epiweave.sinks.table import Batch, StoredTable
+from epiweave.sinks.table import StoredTable
 
 WEEK_KEY = ("level", "mmwrweek_end")
 VALUES = ("percent_pos", "number_tested")
@@ -44,18 +44,16 @@ class PostingHistory:
     def merge(self, lab_tests: DataFrame) -> None:
         """Close changed versions and open new ones. Give whole postings, oldest first.
 
-        A batch is known by its newest posting, so a restart may cut its batches differently.
+        Merging a posting again changes nothing, so a restart may cut its batches differently.
         """
-        postings = lab_tests.where(present(*WEEK_KEY, "posted"))
-        newest = postings.agg(F.max("posted")).first()[0] or dt.date.min
-        opened = postings.select(
+        opened = lab_tests.where(present(*WEEK_KEY, "posted")).select(
             *WEEK_KEY,
             F.lit(None).cast("int").alias("version"),
             F.col("posted").alias("valid_from"),
             F.lit(None).cast("date").alias("valid_to"),
             *VALUES,
         )
-        self.table.merge(opened, versions, Batch("postings", newest.toordinal()))
+        self.table.merge(opened, versions)
 
     def known_on(self, day: dt.date) -> DataFrame:
         """Each week's figures as they stood on ``day``."""

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiweave.concurrency import run_together
 from epiweave.functions.columns import present
+from epiweave.operators.copies import COPIES, count_copies
+from epiweave.operators.groups import checksums
 from epiweave.plans.wastewater import add_up, county_contributions, with_means
-from epiweave.sinks.table import Batch, StoredTable
+from epiweave.sinks.table import StoredTable
+
+log = logging.getLogger(__name__)
 
 READING_KEY = ("key_plot_id", "date_end")
 READING_COLUMNS = (*READING_KEY, "ptc_15d", "percentile", "received_at")
@@ -25,45 +31,74 @@ def latest_versions(readings: DataFrame) -> DataFrame:
     )
 
 
+def _most_copies(counted: DataFrame) -> DataFrame:
+    return counted.groupBy(*counted.drop(COPIES).columns).agg(F.max(COPIES).alias(COPIES))
+
+
 class CurrentReadings:
-    """The current version of every reading, and a ``quarantine`` of rows without a site or date."""
+    """The current version of every reading, and a ``quarantine`` of counted rows without a site or date."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.table = StoredTable(spark, f"{output}/readings", by_month_of="date_end")
-        self.quarantine = StoredTable(spark, f"{output}/quarantine")
+        self.quarantine = StoredTable(spark, f"{output}/quarantine", combine=_most_copies)
 
-    def upsert(self, readings: DataFrame, batch: Batch) -> None:
-        """Insert new readings and replace older versions. Deliveries may come in any order."""
+    def upsert(self, readings: DataFrame) -> None:
+        """Insert new readings and replace older versions. Deliveries may overlap, repeat and come in any order."""
         keyed = present(*READING_KEY)
         reason = F.when(F.col("key_plot_id").isNull(), "no_site").otherwise("no_date")
         run_together(
             readings.sparkSession,
             [
-                partial(self.table.merge, readings.where(keyed).select(*READING_COLUMNS), latest_versions, batch),
-                partial(self.quarantine.append, readings.where(~keyed).withColumn("reason", reason), batch),
+                partial(self.table.merge, readings.where(keyed).select(*READING_COLUMNS), latest_versions),
+                partial(self.quarantine.append, count_copies(readings.where(~keyed).withColumn("reason", reason))),
             ],
         )
 
 
-class CountyMeans:
-    """Daily county means, stored as sums and counts so that a load never needs earlier readings."""
+def _moment(value: dt.date | str | None) -> Column:
+    return F.lit(value).cast("timestamp_ntz")
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.table = StoredTable(spark, output, by_month_of="date")
 
-    def add_load(self, readings: DataFrame, crosswalk: DataFrame, load: int) -> None:
-        """Add newly received readings as load number ``load``; a number already added is skipped."""
-        rows = county_contributions(readings, crosswalk).where(present("date", "fips"))
-        numbered = rows.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-        self.table.merge(numbered, _add_up_loads, Batch("loads", load))
+class CountyMeans:
+    """Daily county means, stored as sums and counts so that a load writes only its own."""
 
-    def read(self, load: int) -> DataFrame:
-        """The means, and whether the newest load, ``load``, has inserted, updated or kept each."""
-        action = F.when(F.col("first_load") == load, "inserted").when(F.col("last_load") == load, "updated")
+    def __init__(self, spark: SparkSession, output: str):
+        self.table = StoredTable(spark, output, combine=_add_up_loads)
+
+    def catch_up(self, feed: DataFrame, crosswalk: DataFrame, before: dt.date | None = None) -> None:
+        """Add the rows of the whole ``feed`` that were received after those already covered, and ``before`` a day.
+
+        The table records what it covers. If the feed now has more or fewer rows in that span, or the
+        crosswalk has changed, the stored sums no longer hold and are rebuilt.
+        """
+        noted, received = self.table.notes(), F.col("received_at")
+        is_covered = F.coalesce(received <= _moment(noted.get("through")), received.isNull() & F.lit(bool(noted)))
+        is_due = F.coalesce(received < _moment(before), F.lit(True))
+        # The time travels as text, which no time zone can shift.
+        span = feed.where(is_covered | is_due).agg(F.count_if(is_covered), F.count("*"), F.max(received).cast("string"))
+        (covered, rows, through), codes = run_together(
+            feed.sparkSession, [span.first, partial(checksums, {"crosswalk": crosswalk})]
+        )
+        notes = {"through": through, "rows": rows, "codes": codes}
+        if noted and (covered, codes) != (noted["rows"], noted["codes"]):
+            log.warning("The crosswalk or rows received up to %s have changed; rebuilding the means", noted["through"])
+            self.table.replace(_contributions(feed.where(is_covered | is_due), crosswalk), notes)
+        elif notes != noted:
+            self.table.append(_contributions(feed.where(~is_covered & is_due), crosswalk), notes=notes)
+
+    def read(self, since: dt.date) -> DataFrame:
+        """The means, and whether what was received ``since`` a day has inserted, updated or kept each."""
+        first, last = (F.col(name) >= _moment(since) for name in ("first_received", "last_received"))
+        action = F.when(first, "inserted").when(last, "updated").otherwise("kept")
         return with_means(self.table.read()).select(
-            "date", "fips", "readings", "ww_pct_change", "ww_percentile", action.otherwise("kept").alias("last_action")
+            "date", "fips", "readings", "ww_pct_change", "ww_percentile", action.alias("last_action")
         )
 
 
+def _contributions(readings: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    times = (F.col("received_at").alias(name) for name in ("first_received", "last_received"))
+    return county_contributions(readings, crosswalk, *times).where(present("date", "fips"))
+
+
 def _add_up_loads(totals: DataFrame) -> DataFrame:
-    return add_up(totals, F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
+    return add_up(totals, F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 COPIES = "copies"
 COPY_NUMBER = "copy_number"
+PIECE = "copies_before"
 COPIES_PER_PIECE = 10_000
 
 
@@ -20,6 +21,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
+def measures_of(rows: DataFrame) -> list[str]:
+    """The numeric columns of plain or counted rows."""
+    return [name for name, kind in rows.dtypes if kind in ("bigint", "double") and name != COPIES]
+
+
 def as_single_copies(rows: DataFrame) -> DataFrame:
     """Counted rows from rows that are already distinct."""
     return rows.withColumn(COPIES, F.lit(1).cast("bigint"))
@@ -36,13 +42,26 @@ def separate_copies(counted: DataFrame, reach: int) -> DataFrame:
     return separated.withColumn(COPIES, F.when(number <= reach, 1).otherwise(copies - reach))
 
 
+def split_into_pieces(counted: DataFrame, copies_per_piece: int = COPIES_PER_PIECE) -> DataFrame:
+    """Cut large counts into numbered pieces, which a shuffle that includes the number spreads over many tasks."""
+    copies, most = F.col(COPIES), F.lit(copies_per_piece)
+    pieces = counted.withColumn(PIECE, F.explode(F.sequence(F.lit(0), copies - 1, most)))
+    return pieces.withColumn(COPIES, F.least(copies - F.col(PIECE), most))
+
+
+def expand_pieces(pieces: DataFrame) -> DataFrame:
+    """Write out each piece's copies where it lies, with their ``copy_number`` from 1."""
+    numbers = F.sequence(F.col(PIECE) + 1, F.col(PIECE) + F.col(COPIES))
+    return pieces.withColumn(COPY_NUMBER, F.explode(numbers)).drop(COPIES, PIECE)
+
+
+def number_copies(counted: DataFrame, copies_per_piece: int = COPIES_PER_PIECE) -> DataFrame:
+    """A row for each copy, with its ``copy_number``. Only rows of several pieces are shuffled, to spread them."""
+    is_large = F.col(COPIES) > copies_per_piece
+    spread = split_into_pieces(counted.where(is_large), copies_per_piece).repartition(*counted.columns, PIECE)
+    return expand_pieces(counted.where(~is_large).withColumn(PIECE, F.lit(0)).unionByName(spread))
+
+
 def expand_copies(counted: DataFrame, copies_per_piece: int = COPIES_PER_PIECE) -> DataFrame:
-    """Repeat each counted row ``copies`` times, spreading large counts over many tasks."""
-    columns = [name for name in counted.columns if name != COPIES]
-    copies, piece = F.col(COPIES), F.lit(copies_per_piece)
-    return (
-        counted.withColumn("_skipped", F.explode(F.sequence(F.lit(0), copies - 1, piece)))
-        .repartition(*columns, "_skipped")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies - F.col("_skipped"), piece))))
-        .select(*columns)
-    )
+    """Repeat each counted row ``copies`` times."""
+    return number_copies(counted, copies_per_piece).drop(COPY_NUMBER)

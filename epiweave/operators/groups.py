@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,15 @@ def latest_date(rows: DataFrame, date: str) -> Column:
     return rows.agg(F.max(date)).scalar()
 
 
+def checksums(tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """A checksum of each named table that has rows. It does not depend on their order."""
+    hashes = stack(
+        table.select(F.lit(name).alias("name"), F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)").alias("hash"))
+        for name, table in tables.items()
+    )
+    return dict(hashes.groupBy("name").agg(F.sum("hash").cast("string")).collect())
+
+
 def keep_group_max(rows: DataFrame, value: str, *, by: Sequence[str]) -> DataFrame:
     """The rows that hold their group's greatest value, ties included.
 

@@ -16,6 +16,7 @@ class Parameters:
         legacy_cutover: Last week for which the legacy county hospital feed is used.
         as_of: The publication's "today", up to which calendars are extended.
         previous_load: Wastewater received before this day was in the previous publication.
+        previous_posting: The posting, and so the day, of the state extract that changes are measured from.
         networks: The respiratory surveillance networks that get a column, in column order.
             ``None`` gives one to every network in the feed.
     """
@@ -25,6 +26,7 @@ class Parameters:
     legacy_cutover: dt.date = dt.date(2023, 5, 5)
     as_of: dt.date = dt.date(2023, 8, 19)
     previous_load: dt.date = dt.date(2023, 8, 1)
+    previous_posting: dt.date = dt.date(2023, 5, 17)
     networks: tuple[str, ...] | None = ("net_combined", "net_covid", "net_flu", "net_rsv")
 
 

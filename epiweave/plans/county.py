@@ -177,11 +177,11 @@ def is_report_day(read: FeedReader, date: str) -> Column:
     return on_a_day_of(reports, "date", date)
 
 
-def extract_rows(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
-    """The panel's labelled rows on Saturdays and on the latest day with a valid wastewater reading."""
+def counted_extract(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """The panel's labelled rows on Saturdays and on the latest day with a valid reading, as counted rows."""
     latest = latest_date(valid_readings(read(WASTEWATER)), "date_end")
     # A reading of an unpublished day only matters if a report, and so a label, can attach to it.
     # The others, most of the feed, are dropped before the first shuffle.
     matters = on_saturday_or(latest, "date_end") | is_report_day(read, "date_end")
     panel = _spread_labels(merged_feeds(filtering(read, WASTEWATER, matters), parameters))
-    return expand_copies(panel.where(on_saturday_or(latest) & present("county_label")))
+    return panel.where(on_saturday_or(latest) & present("county_label"))

@@ -9,10 +9,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from epiweave.concurrency import run_together
+from epiweave.operators.joins import stack
 from epiweave.parameters import DEFAULTS, Parameters
-from epiweave.plans import county, refresh, state, wastewater
+from epiweave.plans import county, headlines, refresh, state, wastewater
+from epiweave.sinks.extract import Extract
 from epiweave.sinks.table import StoredTable
 from epiweave.sources.feeds import (
     CASES_COUNTY_WIDE,
@@ -22,21 +24,25 @@ from epiweave.sources.feeds import (
     HOSPITAL_COUNTY_LEGACY,
     HOSPITAL_STATE,
     LAB_TESTS,
-    PUBLISHED_FEEDS,
     SITE_CROSSWALK,
     STATE_NAMES,
     WASTEWATER,
-    Feed,
+    FeedReader,
+    received_before,
 )
-from epiweave.sources.landing import land_feed
 from epiweave.sources.tables import read_table, table_reader
 from epiweave.workspace import fresh_folder
 
 
+def _extract_reader(spark: SparkSession, data_dir: str) -> FeedReader:
+    """A reader for plans that only use valid percentiles. NaN fails that test anyway, so the scan can apply it."""
+    return table_reader(spark, data_dir, keep_nan=["percentile"])
+
+
 def _publish(
     product: refresh.Product, spark: SparkSession, data_dir: str, output: str | None, parameters: Parameters
 ) -> DataFrame:
-    rows = product.build(table_reader(spark, data_dir), parameters)
+    rows = product.build(_extract_reader(spark, data_dir), parameters)
     return product.at(spark, output or fresh_folder(spark, "extracts")).publish(rows).read()
 
 
@@ -65,14 +71,30 @@ def refresh_all_extracts(
     spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
 ) -> DataFrame:
     """Land the stored feeds as CSV, publish all three extracts from there, and describe them."""
-    read, landing_dir = table_reader(spark, data_dir), fresh_folder(spark, "landing")
+    output = output or fresh_folder(spark, "extracts")
+    refresh.land_tables(spark, data_dir, f"{output}/landing")
+    state_names = read_table(spark, data_dir, STATE_NAMES)
+    return refresh.refresh_extracts(spark, f"{output}/landing", output, parameters, state_names)
 
-    def land(feed: Feed) -> str:
-        return land_feed(read(feed), landing_dir, feed)
 
-    run_together(spark, [partial(land, feed) for feed in PUBLISHED_FEEDS])
-    output = output or fresh_folder(spark, "extracts")
-    return refresh.refresh_extracts(spark, landing_dir, output, parameters, read(STATE_NAMES))
+def publish_current_extracts(
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Publish the extracts as of the previous load and then as of now, showing what lies at their fixed places."""
+    read, output = _extract_reader(spark, data_dir), output or fresh_folder(spark, "extracts")
+    return stack(
+        refresh.publish_and_summarise(spark, feeds, output, parameters).select(F.lit(number).alias("refresh"), "*")
+        for number, feeds in enumerate([received_before(read, parameters.previous_load), read], start=1)
+    )
+
+
+def extract_latest_values(
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Publish each state's and county's newest value of every measure, its age and the value a week earlier."""
+    derive = partial(headlines.latest_values, as_of=parameters.as_of)
+    figures = refresh.for_state_and_county(_extract_reader(spark, data_dir), parameters, derive)
+    return Extract(spark, output or fresh_folder(spark, "headlines"), headlines.LAYOUT).publish(figures).read()
 
 
 def state_hospital_daily(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -99,7 +121,7 @@ def weekly_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wastewater_state_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean wastewater level and change by state and nation."""
-    return wastewater.state_national_means(read_table(spark, data_dir, WASTEWATER))
+    return wastewater.state_national_means(_extract_reader(spark, data_dir)(WASTEWATER))
 
 
 def national_test_positivity(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -121,7 +143,7 @@ def cases_with_national(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_panel(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The daily panel of five feeds that the state extract samples."""
-    return state.state_panel(table_reader(spark, data_dir), parameters)
+    return state.state_panel(_extract_reader(spark, data_dir), parameters)
 
 
 def county_admissions_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +171,7 @@ def join_crosswalk_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wastewater_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean wastewater level and change by county, missing codes repaired."""
-    read = table_reader(spark, data_dir)
+    read = _extract_reader(spark, data_dir)
     return wastewater.county_means(read(WASTEWATER), read(SITE_CROSSWALK))
 
 
@@ -171,4 +193,4 @@ def county_weekly_cases(spark: SparkSession, data_dir: str, parameters: Paramete
 
 def county_panel(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The panel of cases, admissions and wastewater that the county extract samples."""
-    return county.county_panel(table_reader(spark, data_dir), parameters)
+    return county.county_panel(_extract_reader(spark, data_dir), parameters)

@@ -1,5 +1,6 @@
 """What the jobs in :mod:`epiweave.plans.jobs` return with default parameters, in DuckDB SQL."""
 
+from epiweave.plans import county, state
 from epiweave.sql_fragments import (
     ADMISSIONS,
     CASE_DAYS,
@@ -228,3 +229,50 @@ REFRESH_ALL_EXTRACTS = f"WITH {_LANDED} " + " UNION ALL ".join(
         ("respiratory", 9, "week_ending_date::DATE", "site", RESPIRATORY_EXTRACT),
     )
 )
+
+STATE_MEASURES = [name for name in state.LAYOUT.labels if name not in state.KEYS]
+COUNTY_MEASURES = [name for name in county.LAYOUT.labels if name not in (*county.KEYS, "county_label")]
+
+# The rows of both extracts, each with the list of its measures.
+MEASURED_ROWS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS extract_name, date, {geography} AS geography,
+           [{", ".join(f"struct_pack(measure := '{m}', value := {m}::DOUBLE)" for m in measures)}] AS cells
+    FROM ({extract})
+    """
+    for name, geography, measures, extract in (
+        ("state", "state_name", STATE_MEASURES, STATE_EXTRACT),
+        ("county", "fips", COUNTY_MEASURES, COUNTY_EXTRACT),
+    )
+)
+
+EXTRACT_LATEST_VALUES = f"""
+WITH daily AS MATERIALIZED (
+    SELECT extract_name, geography, measure, date, max(value) AS value
+    FROM (SELECT *, unnest(cells, recursive := true) FROM ({MEASURED_ROWS}))
+    WHERE geography IS NOT NULL AND date <= DATE '2023-08-19' AND isfinite(value) GROUP BY ALL),
+latest AS (SELECT * FROM daily QUALIFY date = max(date) OVER (PARTITION BY extract_name, geography, measure))
+SELECT l.extract_name, l.geography, l.measure, l.date AS latest_date, l.value AS latest_value,
+       (DATE '2023-08-19' - l.date)::INTEGER AS age_days, p.date AS previous_date, p.value AS previous_value
+FROM latest l ASOF LEFT JOIN daily p
+  ON l.extract_name = p.extract_name AND l.geography = p.geography AND l.measure = p.measure AND l.date - 7 >= p.date
+"""
+
+_PREVIOUS_LOAD = "WITH " + ", ".join(
+    f"{feed} AS (SELECT * FROM main.{feed} WHERE received_at < DATE '2023-08-01')"
+    for feed in ("wastewater", "respiratory")
+)
+
+PUBLISH_CURRENT_EXTRACTS = " UNION ALL ".join(
+    f"""
+    ({feeds} SELECT {refresh} AS refresh, '{name}' AS extract_name, '{name}/current' AS location, count(*) AS row_count,
+            max({date}) AS last_date, coalesce(sum({level}) FILTER (isfinite({level})), 0) AS level_sum
+     FROM ({extract}))
+    """
+    for refresh, feeds in ((1, _PREVIOUS_LOAD), (2, ""))
+    for name, date, level, extract in (
+        ("state", "date", "ww_percentile", STATE_EXTRACT),
+        ("county", "date", "ww_percentile", COUNTY_EXTRACT),
+        ("respiratory", "week_ending_date", "net_combined", RESPIRATORY_EXTRACT),
+    )
+)

@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from epiweave import __version__
 from epiweave.concurrency import run_together
 from epiweave.functions.columns import quoted
-from epiweave.functions.measures import lenient_sum
+from epiweave.functions.measures import is_finite, lenient_sum
+from epiweave.operators.groups import checksums
 from epiweave.operators.joins import stack
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans import county, respiratory, state
+from epiweave.quality.parsing import landed_problems, warn_about
 from epiweave.sinks.extract import Extract, Layout
+from epiweave.sinks.table import StoredTable
+from epiweave.sinks.versions import FixedFolder
 from epiweave.sources.feeds import HOSPITAL_STATE, PUBLISHED_FEEDS, STATE_NAMES, WASTEWATER, Feed, FeedReader
-from epiweave.sources.landing import landed_files, open_landed_feeds
+from epiweave.sources.landing import file_listing, open_landed_feeds, write_csv
 from epiweave.sources.states import us_state_names
-from epiweave.sources.tables import bind
+from epiweave.sources.tables import bind, read_table
 from epiweave.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -30,13 +34,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class Product:
-    """An extract: its folder, what it is built from and how, and the column that names its places."""
+    """An extract: its folder, what it is built from and how, and its columns of places and of the main level."""
 
     name: str
     feeds: Sequence[Feed]
     build: Callable[[FeedReader, Parameters], DataFrame]
     layout: Layout
     geography: str
+    level: str
 
     def at(self, spark: SparkSession, output_dir: str) -> Extract:
         return Extract(spark, posixpath.join(output_dir, self.name), self.layout)
@@ -46,9 +51,11 @@ class Product:
         return f"epiweave {__version__}, {inputs}, {parameters}"
 
 
-STATE = Product("state", state.FEEDS, state.extract_rows, state.LAYOUT, "state_name")
-COUNTY = Product("county", county.FEEDS, county.extract_rows, county.LAYOUT, "fips")
-RESPIRATORY = Product("respiratory", respiratory.FEEDS, respiratory.extract_rows, respiratory.LAYOUT, "site")
+STATE = Product("state", state.FEEDS, state.counted_extract, state.LAYOUT, "state_name", "ww_percentile")
+COUNTY = Product("county", county.FEEDS, county.counted_extract, county.LAYOUT, "fips", "ww_percentile")
+RESPIRATORY = Product(
+    "respiratory", respiratory.FEEDS, respiratory.extract_rows, respiratory.LAYOUT, "site", "net_combined"
+)
 PRODUCTS = (STATE, COUNTY, RESPIRATORY)
 
 # These large feeds are scanned several times, so their CSV is turned into Parquet first.
@@ -66,16 +73,18 @@ def refresh_extracts(
 
     Nothing is published unless every feed has landed with its needed columns. An extract that was
     already made from the same files and parameters is left alone, so a restart only does the rest.
+    Records of the wrong width are left out. They and any unreadable values are listed, with a warning.
 
     Args:
         landing_dir: Holds one folder of headed CSV files per feed, named after the feed.
-        output_dir: Gets the folders ``state``, ``county`` and ``respiratory``.
+        output_dir: Gets ``state/current``, ``county/current``, ``respiratory/current`` and the table ``problems``.
         state_names: The lookup from code to name; by default the built-in one.
     """
-    tables = open_landed_feeds(spark, landing_dir, PUBLISHED_FEEDS)
+    landed = open_landed_feeds(spark, landing_dir, PUBLISHED_FEEDS)
+    tables = dict(zip(PUBLISHED_FEEDS, run_together(spark, [opened.rows for opened in landed])))
     tables[STATE_NAMES] = us_state_names(spark) if state_names is None else bind(state_names, STATE_NAMES)
-    listings = {feed.name: landed_files(spark, landing_dir, feed) for feed in PUBLISHED_FEEDS}
-    digests = _digests({**listings, STATE_NAMES.name: tables[STATE_NAMES]})
+    listings = {feed.name: file_listing(spark, f"{landing_dir}/{feed.name}") for feed in PUBLISHED_FEEDS}
+    digests = checksums({**listings, STATE_NAMES.name: tables[STATE_NAMES]})
     extracts = {product: product.at(spark, output_dir) for product in PRODUCTS}
     pending = [p for p, extract in extracts.items() if extract.fingerprint() != p.fingerprint(digests, parameters)]
 
@@ -87,20 +96,61 @@ def refresh_extracts(
         rows = product.build(inputs.__getitem__, parameters)
         extracts[product].publish(rows, product.fingerprint(digests, parameters))
 
-    run_together(spark, [partial(parse, feed) for feed in _PARSED_ONCE if any(feed in p.feeds for p in pending)])
-    run_together(spark, [partial(publish, product) for product in pending])
+    def publish_pending() -> None:
+        run_together(spark, [partial(parse, feed) for feed in _PARSED_ONCE if any(feed in p.feeds for p in pending)])
+        run_together(spark, [partial(publish, product) for product in pending])
+
+    def report_problems() -> None:
+        problems = StoredTable(spark, f"{output_dir}/problems")
+        if problems.notes() != digests:
+            problems.replace(landed_problems(landed), notes=digests)
+        warn_about(problems.read(), f"{output_dir}/problems")
+
+    run_together(spark, [publish_pending, report_problems])
     for product, extract in extracts.items():
         log.info("%s extract %s: %s", product.name, "published" if product in pending else "kept", extract.folder())
     return stack(_describe(product, extract.read()) for product, extract in extracts.items())
 
 
-def _digests(tables: Mapping[str, DataFrame]) -> dict[str, str]:
-    """A checksum of each named table that does not depend on the order of its rows."""
-    hashes = stack(
-        table.select(F.lit(name).alias("name"), F.xxhash64("*").cast("decimal(38,0)").alias("hash"))
-        for name, table in tables.items()
-    )
-    return dict(hashes.groupBy("name").agg(F.sum("hash").cast("string")).collect())
+def land_tables(spark: SparkSession, data_dir: str, landing_dir: str) -> None:
+    """Export each stored feed to its landing folder as CSV, unless that already holds the table as it is now."""
+    tables = run_together(spark, [partial(read_table, spark, data_dir, feed) for feed in PUBLISHED_FEEDS])
+    digests = checksums({feed.name: file_listing(spark, f"{data_dir}/{feed.name}.parquet") for feed in PUBLISHED_FEEDS})
+
+    def land(name: str, rows: DataFrame) -> None:
+        landed = FixedFolder(spark, f"{landing_dir}/history/{name}", location=f"{landing_dir}/{name}")
+        if landed.latest().get("source") != digests[name]:
+            with landed.next_folder(source=digests[name]) as folder:
+                write_csv(rows, folder)
+
+    run_together(spark, [partial(land, feed.name, rows) for feed, rows in zip(PUBLISHED_FEEDS, tables)])
+
+
+def for_state_and_county(
+    read: FeedReader, parameters: Parameters, derive: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """Stack what ``derive`` makes of the two extracts' counted rows and geography, under an ``extract_name``."""
+    derived = {product.name: derive(product.build(read, parameters), product.geography) for product in (STATE, COUNTY)}
+    return stack(rows.select(F.lit(name).alias("extract_name"), "*") for name, rows in derived.items())
+
+
+def publish_and_summarise(
+    spark: SparkSession, read: FeedReader, output_dir: str, parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Publish all three extracts from ``read``, and record what a reader then finds at each one's fixed location."""
+
+    def publish(product: Product) -> DataFrame:
+        extract = product.at(spark, output_dir).publish(product.build(read, parameters))
+        rows = extract.read()
+        return rows.agg(
+            F.lit(product.name).alias("extract_name"),
+            F.lit(posixpath.relpath(extract.folder(), output_dir)).alias("location"),
+            F.count("*").alias("row_count"),
+            F.max(rows.columns[0]).alias("last_date"),
+            lenient_sum(F.when(is_finite(product.level), F.col(product.level))).alias("level_sum"),
+        )
+
+    return materialize(stack(run_together(spark, [partial(publish, product) for product in PRODUCTS])), "summary")
 
 
 def _describe(product: Product, published: DataFrame) -> DataFrame:

@@ -21,14 +21,14 @@ from epiweave.operators.copies import (
     expand_copies,
     separate_copies,
 )
-from epiweave.operators.groups import ROWS_PER_TASK, latest_date, with_national_total
+from epiweave.operators.groups import latest_date, with_national_total
 from epiweave.operators.joins import merge_feeds, only_states, with_state_name
 from epiweave.operators.series import derive_in_blocks, on_saturday_or
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans.wastewater import state_national_means
 from epiweave.sinks.extract import Layout
 from epiweave.sources.feeds import CASES_STATE, DEATHS, HOSPITAL_STATE, LAB_TESTS, STATE_NAMES, WASTEWATER, FeedReader
-from epiweave.workspace import materialize
+from epiweave.workspace import estimated_bytes
 
 FEEDS = (HOSPITAL_STATE, DEATHS, WASTEWATER, LAB_TESTS, CASES_STATE, STATE_NAMES)
 KEYS = ("date", "state_name")
@@ -61,6 +61,9 @@ CASE_SHIFT_DAYS = 3
 TREND_ROWS = 7
 TREND_REACH = 2 * TREND_ROWS - 1
 
+# A hospital feed of up to this size cannot hold a series that is too long for one task.
+SMALL_FEED_BYTES = 8 << 20
+
 # The extract's columns in order, with the headers that the dashboard expects.
 LAYOUT = Layout(
     order_by=KEYS,
@@ -236,23 +239,19 @@ def _merged_feeds(read: FeedReader, parameters: Parameters, cluster_by: Sequence
     return merge_feeds(hospital, full=[deaths, wastewater], left=[tests, cases], keys=KEYS, cluster_by=cluster_by)
 
 
-def _unnamed_rows(read: FeedReader) -> int:
-    per_code = read(HOSPITAL_STATE).groupBy(F.col("state").alias("code")).count()
-    return per_code.join(read(STATE_NAMES), "code", "left_anti").agg(lenient_sum("count")).first()[0]
-
-
 def _counted_panel(read: FeedReader, parameters: Parameters) -> DataFrame:
     ties = ["admissions", *BED_MEASURES, "ww_percentile", "ww_pct_change", "new_cases", COPY_NUMBER]
     series = Series(["state_name"], ["date", "state_code", *ties])
-    # The calendar bounds a named series. But all unknown codes share the one unnamed series, so
-    # if there are many of them, as with an outdated lookup, that series is evaluated day by day.
-    if _unnamed_rows(read) <= ROWS_PER_TASK:
-        merged = _merged_feeds(read, parameters, cluster_by=series.by)
-        trended = _with_trend(separate_copies(merged, TREND_REACH), series)
+    merged = separate_copies(_merged_feeds(read, parameters, cluster_by=series.by), TREND_REACH)
+    if estimated_bytes(read(HOSPITAL_STATE)) <= SMALL_FEED_BYTES:
+        trended = _with_trend(merged, series)
     else:
-        merged = materialize(_merged_feeds(read, parameters, cluster_by=KEYS), "state-panel")
-        block = F.when(F.col("state_name").isNull(), F.unix_date("date")).otherwise(0)
-        trended = derive_in_blocks(separate_copies(merged, TREND_REACH), series, _with_trend, TREND_REACH, block)
+        # The calendar bounds a named series. But all unknown codes share the one unnamed series, which an
+        # outdated lookup can make as large as the feed, so that one is merged and evaluated day by day.
+        is_named = present("state_name")
+        unnamed = separate_copies(_merged_feeds(read, parameters, cluster_by=KEYS).where(~is_named), TREND_REACH)
+        by_day = derive_in_blocks(unnamed, series, _with_trend, TREND_REACH, F.unix_date("date"))
+        trended = _with_trend(merged.where(is_named), series).unionByName(by_day)
     return with_available_beds(trended).select(*LAYOUT.labels, COPIES)
 
 
@@ -265,7 +264,6 @@ def state_panel(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFram
     return expand_copies(_counted_panel(read, parameters))
 
 
-def extract_rows(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
-    """The panel on Saturdays and on the latest day with any wastewater row, valid or not."""
-    published = on_saturday_or(latest_date(read(WASTEWATER), "date_end"))
-    return expand_copies(_counted_panel(read, parameters).where(published))
+def counted_extract(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """The panel on Saturdays and on the latest day with any wastewater row, valid or not, as counted rows."""
+    return _counted_panel(read, parameters).where(on_saturday_or(latest_date(read(WASTEWATER), "date_end")))

@@ -37,7 +37,7 @@ from epiweave.sources.feeds import (
     WASTEWATER,
     Feed,
 )
-from epiweave.sources.landing import land_feed, read_csv_feed
+from epiweave.sources.landing import read_csv_feed, write_csv
 from epiweave.sources.tables import read_table, table_reader
 from epiweave.workspace import fresh_folder
 
@@ -50,7 +50,7 @@ _COUNTY_SERIES = Series(["fips"])
 
 
 def _through_csv(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    folder = land_feed(read_table(spark, data_dir, feed), fresh_folder(spark, "landing"), feed)
+    folder = write_csv(read_table(spark, data_dir, feed), fresh_folder(spark, "landing"))
     return read_csv_feed(spark, folder, feed)
 
 

@@ -71,7 +71,7 @@ def repair_county_codes(readings: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def county_contributions(wastewater: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def county_contributions(wastewater: DataFrame, crosswalk: DataFrame, *other_columns: Column) -> DataFrame:
     """What each valid reading adds to the totals of its day and repaired county code.
 
     Repeated crosswalk rows weigh a reading instead of copying it.
@@ -84,6 +84,7 @@ def county_contributions(wastewater: DataFrame, crosswalk: DataFrame) -> DataFra
         (weight * F.col("percentile")).alias("percentile_sum"),
         F.when(present("ptc_15d"), weight).alias("changes"),
         (weight * F.col("ptc_15d")).alias("change_sum"),
+        *other_columns,
     )
 
 

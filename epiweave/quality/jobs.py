@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiweave.operators.joins import stack
 from epiweave.parameters import DEFAULTS, Parameters
-from epiweave.quality import extracts, feeds, reporting
+from epiweave.plans.refresh import for_state_and_county
+from epiweave.quality import extracts, feeds, parsing, releases, reporting
+from epiweave.sinks.table import StoredTable
 from epiweave.sources.feeds import (
     CASES_COUNTY_WIDE,
     CASES_STATE,
@@ -20,6 +22,7 @@ from epiweave.sources.feeds import (
     WASTEWATER,
 )
 from epiweave.sources.tables import read_table, table_reader
+from epiweave.workspace import fresh_folder
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +30,25 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.audit_files(read_table(spark, data_dir, FEED_FILES))
 
 
+def feed_parse_problems(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every malformed record and unreadable value of the downloads, and warn how many each feed has."""
+    output = output or fresh_folder(spark, "parse-problems")
+    problems = StoredTable(spark, output).replace(parsing.page_problems(read_table(spark, data_dir, FEED_FILES))).read()
+    parsing.warn_about(problems, output)
+    return problems.drop("feed")
+
+
+def extract_release_check(
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Store the repeated keys, unnamed rows and impossible figures of the state and county extracts."""
+    findings = for_state_and_county(table_reader(spark, data_dir), parameters, releases.release_findings)
+    return StoredTable(spark, output or fresh_folder(spark, "release-check")).replace(findings).read()
+
+
 def feed_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each feed's repeats, missing keys and conflicting keys, exactly as stored."""
-    read = table_reader(spark, data_dir, keep_nan=True)
-    return stack(feeds.audit_keys(read(feed), feed) for feed in PUBLISHED_FEEDS)
+    """Count each feed's repeats, missing keys and conflicting keys; NaN counts as null."""
+    return stack(feeds.audit_keys(read_table(spark, data_dir, feed), feed) for feed in PUBLISHED_FEEDS)
 
 
 def feed_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

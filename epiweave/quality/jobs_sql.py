@@ -2,7 +2,7 @@
 
 import string
 
-from epiweave.plans.jobs_sql import COUNTY_ADMISSIONS_SPLICED, COUNTY_WEEKLY_CASES, WASTEWATER_COUNTY
+from epiweave.plans.jobs_sql import COUNTY_ADMISSIONS_SPLICED, COUNTY_WEEKLY_CASES, MEASURED_ROWS, WASTEWATER_COUNTY
 from epiweave.sources.feeds import PUBLISHED_FEEDS
 from epiweave.sql_fragments import ADMISSIONS, CASE_DAYS, PAGES, READINGS, VALID_READINGS, code, number, strict_sum
 
@@ -19,18 +19,66 @@ SELECT file_id, feed,
 FROM {PAGES} p
 """
 
+FEED_PARSE_PROBLEMS = rf"""
+WITH numbered AS MATERIALIZED (
+    SELECT file_id, header, generate_subscripts(records, 1) AS record_number, unnest(records) AS fields
+    FROM {PAGES} WHERE file_id IN (SELECT file_id FROM ({FEED_FILE_AUDIT}) WHERE status = 'ok')),
+cells AS (
+    SELECT file_id, record_number, generate_subscripts(fields, 1)::INTEGER AS field_number,
+           unnest(header) AS column_name, trim(unnest(fields), ' ') AS found
+    FROM numbered WHERE len(fields) = len(header))
+SELECT file_id, record_number, field_number, column_name,
+       CASE WHEN column_name IN ('date_end', 'week_ending_date')
+             AND try_cast(regexp_extract(found, '^\d\d\d\d-\d\d-\d\d') AS DATE) IS NULL THEN 'bad_date'
+            WHEN column_name IN ('ptc_15d', 'percentile', 'weekly_rate')
+             AND NOT (found SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
+                      AND coalesce(isfinite(try_cast(found AS DOUBLE)), false)) THEN 'bad_number'
+            WHEN try_strptime(column_name, ['%m/%d/%y', '%m/%d/%Y']) IS NOT NULL
+             AND try_cast(regexp_extract(found, '^([+-]?\d+)(\.0*)?$', 1) AS BIGINT) IS NULL THEN 'bad_count'
+       END AS problem, found
+FROM cells WHERE found NOT IN ('', 'NA', 'NaN') AND problem IS NOT NULL
+UNION ALL
+SELECT file_id, record_number, 0, NULL,
+       CASE WHEN len(fields) < len(header) THEN 'too_few_fields' ELSE 'too_many_fields' END, len(fields)::VARCHAR
+FROM numbered WHERE len(fields) <> len(header)
+"""
+
+EXTRACT_RELEASE_CHECK = f"""
+WITH published AS MATERIALIZED ({MEASURED_ROWS}),
+judged AS (
+    SELECT extract_name, date, geography, measure,
+           CASE WHEN isinf(value) THEN 'infinite'
+                WHEN value < 0 AND measure NOT IN ('ww_pct_change', 'admissions_pct_change') THEN 'negative'
+                WHEN value > 100 AND measure IN ('deaths_pct', 'test_positivity') THEN 'over_100' END AS rule
+    FROM (SELECT *, unnest(cells, recursive := true) FROM published)
+    UNION ALL
+    SELECT extract_name, date, geography, 'row', 'no_geography' FROM published WHERE geography IS NULL
+    UNION ALL
+    SELECT extract_name, date, geography, 'row', 'repeated_key' FROM published
+    QUALIFY count(*) OVER (PARTITION BY extract_name, date, geography) > 1)
+SELECT extract_name, date, geography, rule, measure, count(*) AS row_count
+FROM judged WHERE rule IS NOT NULL GROUP BY ALL
+"""
+
+_DISTINCT_ROWS = {
+    feed: "(SELECT DISTINCT "
+    + ", ".join(f"{number(name)} AS {name}" if kind == "double" else name for name, kind in feed.columns.items())
+    + (", COLUMNS('^d_[0-9_]+$')" if feed.wide else "")
+    + f" FROM {feed.name})"
+    for feed in PUBLISHED_FEEDS
+}
+
 FEED_KEY_AUDIT = " UNION ALL ".join(
     f"""
-    SELECT '{feed.name}' AS feed, count(*) AS row_count,
-           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {feed.name})) AS repeated_rows,
+    SELECT '{feed.name}' AS feed, count(*) AS row_count, count(*) - (SELECT count(*) FROM {rows}) AS repeated_rows,
            count(*) FILTER ({" OR ".join(f"{column} IS NULL" for column in feed.key)}) AS null_key_rows,
-           (SELECT count(*) FROM (SELECT 1 FROM (SELECT DISTINCT * FROM {feed.name})
+           (SELECT count(*) FROM (SELECT 1 FROM {rows}
                                   WHERE {" AND ".join(f"{column} IS NOT NULL" for column in feed.key)}
                                   GROUP BY {", ".join(feed.key)} HAVING count(*) > 1)) AS conflicting_keys,
            max({feed.date or "NULL::DATE"}) AS latest_date
     FROM {feed.name}
     """
-    for feed in PUBLISHED_FEEDS
+    for feed, rows in _DISTINCT_ROWS.items()
 )
 
 FEED_MEASURE_PROFILE = " UNION ALL ".join(

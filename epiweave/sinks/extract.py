@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from epiweave.functions.columns import quoted
+from epiweave.operators.copies import COPIES, PIECE, expand_pieces, split_into_pieces
 from epiweave.operators.ordering import sort_evenly
-from epiweave.sinks.versions import Versions
+from epiweave.sinks.versions import FixedFolder
 from epiweave.sources.landing import CSV_DIALECT
+from epiweave.workspace import cached
 
 # With its default null marker, Spark would also read a quoted empty string back as null.
 _UNUSED_NULL_MARKER = "\u0001null\u0001"
@@ -35,37 +37,45 @@ def _as_field(name: str, kind: str) -> Column:
 
 
 class Extract:
-    """The extract published at ``path``. Its files, taken in name order, hold the rows in order."""
+    """The extract published in ``path``/current. Its files, taken in name order, hold the rows in order."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self._spark = spark
         self._layout = layout
-        self._versions = Versions(spark, path)
+        self._published = FixedFolder(spark, path)
 
     def publish(self, rows: DataFrame, fingerprint: str | None = None) -> Extract:
         """Replace the extract completely. Nulls are written as empty fields and infinity as ``Inf``.
 
         Args:
+            rows: Plain rows, or counted rows, whose copies are only written out after the sort.
             fingerprint: Identifies the inputs, so that a restart can tell that this work is done.
         """
-        ordered = sort_evenly(rows, [F.asc_nulls_last(name) for name in self._layout.order_by])
-        fields = self._layout.label(ordered.select(*(_as_field(*column) for column in rows.dtypes)))
-        with self._versions.next_folder(schema=rows.schema.jsonValue(), fingerprint=fingerprint) as folder:
-            fields.write.options(**CSV_DIALECT).csv(folder)
+        order, plain = [F.asc_nulls_last(name) for name in self._layout.order_by], rows.drop(COPIES)
+        # The sort reads its input twice: first to choose its ranges, and then to fill them.
+        with cached(rows), self._published.next_folder(schema=plain.schema.jsonValue(), fingerprint=fingerprint) as to:
+            if COPIES in rows.columns:
+                ordered = expand_pieces(sort_evenly(split_into_pieces(rows), [*order, F.col(PIECE)]))
+            else:
+                ordered = sort_evenly(rows, order)
+            fields = self._layout.label(ordered.select(*(_as_field(*column) for column in plain.dtypes)))
+            fields.write.options(**CSV_DIALECT).csv(to)
         return self
 
     def fingerprint(self) -> str | None:
         """What the current publication was made from, if there is one."""
-        return self._versions.latest().get("fingerprint")
+        return self._published.latest().get("fingerprint")
 
     def folder(self) -> str:
-        """The folder that holds the current CSV files."""
-        return self._versions.current_folder()
+        """The folder that holds the current CSV files. It is the same before, during and after every refresh."""
+        return self._published.location
 
     def read(self) -> DataFrame:
-        """The published rows, with the column names and types that they had before labelling."""
-        manifest = self._versions.current()
+        """The rows published now, with the column names and types that they had before labelling."""
+        manifest = self._published.latest()
+        if not manifest:
+            raise FileNotFoundError(f"Nothing has been published at {self.folder()}")
         schema = StructType.fromJson(manifest["schema"])
         headers = StructType([StructField(self._layout.labels.get(f.name, f.name), f.dataType) for f in schema])
         reader = self._spark.read.schema(headers).options(**CSV_DIALECT, nullValue=_UNUSED_NULL_MARKER)
-        return reader.csv(f"{self._versions.path}/{manifest['folder']}").toDF(*schema.names)
+        return reader.csv(self.folder()).toDF(*schema.names)

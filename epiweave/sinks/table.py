@@ -2,76 +2,109 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterable
+from itertools import chain
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epiweave.filesystem import FileSystem
+from epiweave.functions.columns import quoted
 from epiweave.functions.dates import month_start
 from epiweave.sinks.versions import Manifest, Versions
 
+# Turns rows that may repeat a key into one row per key, with the same columns.
+Combine = Callable[[DataFrame], DataFrame]
+
+MAX_FOLDERS = 8
+
 _PARTITION = "stored_month"
 _WHOLE_TABLE = "all"
 
 
 class Batch(NamedTuple):
-    """A numbered delivery from a named source. A source's numbers must rise."""
+    """A delivery from a named source, numbered from 0."""
 
     source: str
     number: int = 0
 
 
 class StoredTable:
-    """A Parquet table whose every change is atomic, and is made only once per :class:`Batch`.
+    """A Parquet table whose every change is atomic, and is made only once per :class:`Batch`, in any order.
+
+    An append adds a folder. Beyond ``MAX_FOLDERS`` per partition, the newest and smallest are fused.
 
     Args:
-        by_month_of: A date column to partition by. A merge then reads and rewrites only the months
-            that its new rows fall in.
+        by_month_of: A date column to partition and sort by.
+        combine: For running totals and the like. An append then stores only its own combined rows, and
+            reading combines the folders, so the result must not depend on how rows are grouped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by_month_of: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, by_month_of: str | None = None, combine: Combine | None = None):
         self._spark = spark
         self._files = FileSystem(spark, path)
         self._versions = Versions(spark, path)
         self._date = by_month_of
+        self._combine = combine or (lambda rows: rows)
 
     def exists(self) -> bool:
         return bool(self._versions.latest())
 
+    def notes(self) -> dict[str, Any]:
+        """What the writer last recorded together with the rows."""
+        return self._versions.latest().get("notes", {})
+
     def read(self) -> DataFrame:
         manifest = self._versions.current()
-        return self._read(manifest, manifest["partitions"])
+        rows = self._read(manifest, _folders(manifest, manifest["partitions"]))
+        return self._combine(rows) if any(len(held) > 1 for held in manifest["partitions"].values()) else rows
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """Only the stored months that ``rows`` would fall in."""
-        return self._read(self._versions.current(), self._partitions_of(rows))
+        """Only the stored rows of the days that ``rows`` fall on. Other months and row groups are skipped."""
+        manifest = self._versions.current()
+        months = dict(rows.select(F.unix_date(self._date), self._month()).dropna().distinct().collect())
+        days = ", ".join(f"date_from_unix_date({day})" for day in months) or "NULL"
+        near = self._read(manifest, _folders(manifest, set(months.values())))
+        return self._combine(near.where(f"{quoted(self._date)} IN ({days})"))
 
-    def replace(self, rows: DataFrame) -> StoredTable:
+    def replace(self, rows: DataFrame, notes: dict[str, Any] | None = None) -> StoredTable:
         manifest = self._versions.latest()
-        self._write(rows, manifest, superseded=manifest.get("partitions", ()))
+        self._write(rows, manifest, _folders(manifest, manifest.get("partitions", ())), notes=notes)
         return self
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, notes: dict[str, Any] | None = None) -> None:
         manifest = self._versions.latest()
-        if not _has_applied(manifest, batch):
-            self._write(rows, manifest, batch=batch)
+        if _has_applied(manifest, batch):
+            return
+        if fused := list(chain.from_iterable(map(self._to_fuse, manifest.get("partitions", {}).values()))):
+            self._write(self._read(manifest, fused).hint("rebalance"), manifest, fused)
+            manifest = self._versions.latest()
+        self._write(rows, manifest, batch=batch, notes=notes)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
         """Replace the months that ``rows`` fall in by ``combine`` of their old and new rows.
 
-        ``combine`` must keep the columns, and must not move a row to another month.
+        ``combine`` must not move a row to another month.
         """
         manifest = self._versions.latest()
         if _has_applied(manifest, batch):
             return
-        touched = self._partitions_of(rows) if manifest else set()
+        touched = _folders(manifest, self._partitions_of(rows)) if manifest else []
         stored = self._read(manifest or {"schema": rows.schema.jsonValue()}, touched)
         # Starting from the stored side runs the merge in the table's session. A stream's own session
         # may have adaptive execution turned off.
-        self._write(combine(stored.unionByName(rows)), manifest, superseded=touched, batch=batch)
+        self._write(combine(stored.unionByName(rows)), manifest, touched, batch)
+
+    def _to_fuse(self, folders: list[str]) -> list[str]:
+        """Of a full partition, the newer half of the folders, and older ones unless they are far larger."""
+        if len(folders) < MAX_FOLDERS:
+            return []
+        sizes, first = [self._files.size(f"{self._versions.path}/{folder}") for folder in folders], len(folders) // 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return folders[first:]
 
     def _month(self) -> Column:
         return F.coalesce(month_start(self._date).cast("string"), F.lit("undated"))
@@ -81,19 +114,29 @@ class StoredTable:
             return {_WHOLE_TABLE}
         return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
-    def _read(self, manifest: Manifest, partitions: Collection[str]) -> DataFrame:
-        held_in = manifest.get("partitions", {})
-        folders = [f"{self._versions.path}/{folder}" for name in sorted(partitions) for folder in held_in.get(name, ())]
-        return self._spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
+    def _read(self, manifest: Manifest, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._versions.path}/{folder}" for folder in folders]
+        return self._spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
 
     def _write(
-        self, rows: DataFrame, manifest: Manifest, superseded: Collection[str] = (), batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        manifest: Manifest,
+        superseded: Collection[str] = (),
+        batch: Batch | None = None,
+        notes: dict[str, Any] | None = None,
     ) -> None:
-        partitions = {name: held for name, held in manifest.get("partitions", {}).items() if name not in superseded}
+        rows, gone = self._combine(rows), set(superseded)
+        held = {name: [f for f in folders if f not in gone] for name, folders in manifest.get("partitions", {}).items()}
         for name, folder in self._write_files(rows, self._versions.new_folder(manifest)).items():
-            partitions[name] = [*partitions.get(name, ()), folder]
-        applied = manifest.get("applied", {}) | ({batch.source: batch.number} if batch else {})
-        self._versions.commit(manifest, schema=rows.schema.jsonValue(), partitions=partitions, applied=applied)
+            held.setdefault(name, []).append(folder)
+        self._versions.commit(
+            manifest,
+            schema=rows.schema.jsonValue(),
+            partitions={name: folders for name, folders in held.items() if folders},
+            notes=notes or manifest.get("notes", {}),
+            **_progress(manifest, batch),
+        )
 
     def _write_files(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write a new folder and return the relative path of each partition in it."""
@@ -103,9 +146,26 @@ class StoredTable:
             return {_WHOLE_TABLE: folder}
         # Rebalancing merges small months into few files and splits a large one over many tasks.
         placed = rows.withColumn(_PARTITION, self._month()).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(target)
+        placed.sortWithinPartitions(_PARTITION, self._date).write.partitionBy(_PARTITION).parquet(target)
         return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in self._files.subfolders(target)}
 
 
+def _folders(manifest: Manifest, partitions: Iterable[str]) -> list[str]:
+    return [folder for name in sorted(partitions) for folder in manifest["partitions"].get(name, ())]
+
+
 def _has_applied(manifest: Manifest, batch: Batch | None) -> bool:
-    return batch is not None and batch.number <= manifest.get("applied", {}).get(batch.source, -1)
+    """A source's batches up to its ``applied`` number are all in, and so are those that came ``ahead`` of their turn."""
+    return batch is not None and (
+        batch.number <= manifest.get("applied", {}).get(batch.source, -1) or list(batch) in manifest.get("ahead", ())
+    )
+
+
+def _progress(manifest: Manifest, batch: Batch | None) -> Manifest:
+    if batch is None:
+        return {}
+    applied, ahead = dict(manifest.get("applied", {})), [*manifest.get("ahead", ()), list(batch)]
+    while (due := [batch.source, applied.get(batch.source, -1) + 1]) in ahead:
+        ahead.remove(due)
+        applied[batch.source] = due[1]
+    return {"applied": applied, "ahead": ahead}

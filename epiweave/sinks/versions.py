@@ -25,6 +25,7 @@ from epiweave.filesystem import FileSystem
 # Besides its "version", a manifest names one "folder", or the folders of each of its "partitions".
 Manifest = dict[str, Any]
 
+_DIGITS = 6
 _DATA_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
@@ -37,8 +38,11 @@ class Versions:
 
     def latest(self) -> Manifest:
         """The newest manifest, or an empty one if nothing has been committed."""
-        version = self._files.count_entries(f"{self.path}/_versions")
-        return json.loads(self._files.read_text(self._manifest_path(version))) if version else {}
+        folder, digits, newest = f"{self.path}/_versions", _DIGITS, None
+        # Names sort as their numbers do only while they are equally long.
+        while name := self._files.last_name(folder, "[0-9]" * digits + ".json"):
+            newest, digits = name, digits + 1
+        return json.loads(self._files.read_text(f"{folder}/{newest}")) if newest else {}
 
     def current(self) -> Manifest:
         """The newest manifest, which must exist."""
@@ -83,4 +87,33 @@ class Versions:
         return sorted(f"{self.path}/{folder}" for folder in obsolete)
 
     def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:06d}.json"
+        return f"{self.path}/_versions/{version:0{_DIGITS}d}.json"
+
+
+class FixedFolder:
+    """An output whose current version always lies at one ``location``, for readers that know no manifests.
+
+    A version is written and committed under a name of its own. Only then does the previous one go back to
+    its own name and the new one take its place. Whoever comes next finishes a swap that was interrupted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, location: str | None = None):
+        self._versions = Versions(spark, path)
+        self._files = FileSystem(spark, path)
+        self.location = location or f"{self._versions.path}/current"
+
+    def latest(self) -> Manifest:
+        """The manifest of what lies at the location, or an empty one if nothing does."""
+        manifest, path = self._versions.latest(), self._versions.path
+        if manifest and self._files.exists(waiting := f"{path}/{manifest['folder']}"):
+            if manifest.get("replaces") and self._files.exists(self.location):
+                self._files.rename(self.location, f"{path}/{manifest['replaces']}")
+            self._files.rename(waiting, self.location)
+        return manifest
+
+    @contextmanager
+    def next_folder(self, **details: Any) -> Iterator[str]:
+        """Give a path to fill, and put it at the location if that succeeds."""
+        with self._versions.next_folder(replaces=self.latest().get("folder"), **details) as folder:
+            yield folder
+        self.latest()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from epiweave.operators.wide import day_column_name, day_columns
 
@@ -61,6 +63,12 @@ def filtering(read: FeedReader, feed: Feed, condition: Column) -> FeedReader:
     return lambda wanted: read(wanted).where(condition) if wanted is feed else read(wanted)
 
 
+def received_before(read: FeedReader, day: dt.date) -> FeedReader:
+    """A reader that leaves out what has been received since ``day`` began, in the feeds that record that."""
+    is_earlier = F.col("received_at") < F.lit(day).cast("timestamp_ntz")
+    return lambda feed: read(feed).where(is_earlier) if "received_at" in feed.columns else read(feed)
+
+
 HOSPITAL_STATE = Feed(
     "hospital_state",
     {

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from epiweave.concurrency import run_together
-from epiweave.filesystem import FileSystem
-from epiweave.functions.columns import all_of, quoted
+from epiweave.filesystem import FileSystem, without_wildcards
+from epiweave.functions.columns import quoted
 from epiweave.functions.csv_text import leading_date, null_if_missing, whole_number
 from epiweave.functions.measures import nan_to_null
 from epiweave.operators.joins import stack
@@ -25,10 +30,18 @@ CSV_DIALECT = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Holds the text of a record that has more or fewer fields than its header, and is null for all others.
+RAGGED = "_ragged_record"
 
-def _typed(field: Column, kind: str) -> Column:
+HEADER_BYTES = 8192
+_FILES_AT_ONCE = 16
+
+
+def typed(field: Column, kind: str) -> Column:
+    """A field as a value of a declared type; null if it is empty, ``NA`` or unreadable."""
     text = null_if_missing(field)
     if kind == "date":
         return leading_date(field)
@@ -37,77 +50,102 @@ def _typed(field: Column, kind: str) -> Column:
     return nan_to_null(text.try_cast(kind)) if kind == "double" else text.try_cast(kind)
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Read a CSV file or folder; empty, ``NA`` and unreadable fields are null.
+@dataclass(frozen=True)
+class LandedFeed:
+    """A feed's paths by their header. Each header needs a scan of its own, as Spark binds a scan by position."""
+
+    spark: SparkSession
+    feed: Feed
+    paths: Mapping[tuple[str, ...], list[str]]
+
+    def scans(self, keep_ragged: bool = False) -> Iterator[DataFrame]:
+        """The records as text. A heading that is blank, or not the first of its name, is named by its place."""
+        options = {"columnNameOfCorruptRecord": RAGGED} if keep_ragged else {"mode": "DROPMALFORMED"}
+        for header, paths in self.paths.items():
+            first = {heading.lower(): place for place, heading in reversed([*enumerate(header)]) if heading}
+            names = [name if first.get(name.lower()) == place else f"_c{place}" for place, name in enumerate(header)]
+            schema = StructType([StructField(name, StringType()) for name in names + [RAGGED] * keep_ragged])
+            yield self.spark.read.schema(schema).options(**CSV_DIALECT, **options).csv(paths)
+
+    def rows(self) -> DataFrame:
+        """The typed records. Ragged ones are left out, as their fields may lie under the wrong headers."""
+        return stack(_bind_text(text, self.feed) for text in self.scans())
 
-    Every file is bound by its own header, and files without any line are skipped. Files are not
-    split, so land a large feed as many files.
+
+def open_csv_feed(spark: SparkSession, path: str, feed: Feed) -> LandedFeed:
+    """Open a CSV file or folder, binding every file by its own header and skipping files without any record.
+
+    Only the first few kilobytes of each file are read for this. Files are not split, so land a large feed
+    as many files.
 
     Raises:
         FeedError: If nothing has landed, or if any file lacks a needed column.
     """
-    groups = _files_by_header(spark, path, feed) if FileSystem(spark, path).exists(path) else []
-    tables = [spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(files) for files in groups]
-    if not any(text.columns for text in tables):
+    storage, groups = FileSystem(spark, path), defaultdict(list)
+    listed = spark.read.format("binaryFile").load(path).inputFiles() if storage.exists(path) else []
+    files = sorted(map(unquote, listed))
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(partial(_header, storage), files)):
+            groups[header].append(without_wildcards(file))
+    groups.pop((), None)
+    if not groups:
         raise FeedError(f"Feed {feed.name} has not landed at {path}")
-    return stack(_bind_text(text, feed) for text in tables if text.columns)
+    for header in groups:
+        feed.match(header)
+    return LandedFeed(spark, feed, groups if len(groups) > 1 else dict.fromkeys(groups, [path]))
 
 
-def _files_by_header(spark: SparkSession, path: str, feed: Feed) -> list[list[str]]:
-    """Group files that share a header, because Spark binds all files of one read by position.
+def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The typed records of a CSV file or folder; see :func:`open_csv_feed`."""
+    return open_csv_feed(spark, path, feed).rows()
 
-    A header is a line that names all needed columns. A file without such a line gets a group, and
-    so a check, of its own.
-    """
-    lines = spark.read.text(path)
-    files, headers = lines.inputFiles(), {}
-    if len(files) > 1:
-        needed = [name for name in feed.columns if name not in (*feed.optional, *feed.aliases.values())]
-        is_header = all_of(F.lower("value").contains(name) for name in needed)
-        headers = dict(lines.where(is_header).select("_metadata.file_path", F.xxhash64("value")).distinct().collect())
-    groups = defaultdict(list)
-    for file in sorted(files):
-        groups[headers.get(file, file)].append(unquote(file))
-    return list(groups.values())
+
+def _header(storage: FileSystem, file: str, length: int = HEADER_BYTES) -> tuple[str, ...]:
+    """The fields of a file's first record, reading on only if that does not end within ``length`` bytes."""
+    start = storage.read_start(file, length)
+    text = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
+    try:
+        header = next(filter(None, csv.reader(text)), ())
+    except csv.Error as problem:
+        raise FeedError(f"{file} does not start with a CSV header: {problem}") from problem
+    return tuple(header) if text.read(1) or len(start) < length else _header(storage, file, 8 * length)
 
 
 def _bind_text(text: DataFrame, feed: Feed) -> DataFrame:
     headers = feed.match(text.columns)
     declared = [name for name in headers if name in feed.columns]
-    typed = [_typed(F.col(quoted(headers[name])), feed.type_of(name)).alias(name) for name in declared]
+    values = [typed(F.col(quoted(headers[name])), feed.type_of(name)).alias(name) for name in declared]
     if not feed.wide:
-        return text.select(*typed)
+        return text.select(*values)
 
     # One conversion over an array keeps the plan small, however many days there are.
     days = [name for name in headers if name not in feed.columns]
     cells = F.expr(f"array({', '.join(quoted(headers[name]) for name in days)})")
-    packed = text.select(*typed, F.transform(cells, lambda cell: _typed(cell, "bigint")).alias("_cells"))
+    packed = text.select(*values, F.transform(cells, lambda cell: typed(cell, "bigint")).alias("_cells"))
     return packed.selectExpr(*declared, *(f"_cells[{index}] AS {name}" for index, name in enumerate(days)))
 
 
-def open_landed_feeds(spark: SparkSession, landing_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+def open_landed_feeds(spark: SparkSession, landing_dir: str, feeds: Sequence[Feed]) -> list[LandedFeed]:
     """Open every feed, or raise one :class:`FeedError` that lists all that is missing."""
 
-    def attempt(feed: Feed) -> DataFrame | FeedError:
+    def attempt(feed: Feed) -> LandedFeed | FeedError:
         try:
-            return read_csv_feed(spark, f"{landing_dir}/{feed.name}", feed)
+            return open_csv_feed(spark, f"{landing_dir}/{feed.name}", feed)
         except FeedError as problem:
             return problem
 
     opened = run_together(spark, [partial(attempt, feed) for feed in feeds])
     if problems := [str(outcome) for outcome in opened if isinstance(outcome, FeedError)]:
         raise FeedError("; ".join(problems))
-    return dict(zip(feeds, opened))
+    return opened
 
 
-def landed_files(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
-    """The path, length and modification time of each of a feed's files. No content is read."""
-    files = spark.read.format("binaryFile").load(f"{landing_dir}/{feed.name}")
-    return files.select("path", "length", "modificationTime")
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """The path, length and modification time of each file at ``path``. No content is read."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
 
 
-def land_feed(rows: DataFrame, landing_dir: str, feed: Feed) -> str:
-    """Export a feed's rows to its landing folder, which must not exist yet, and return that folder."""
-    folder = f"{landing_dir}/{feed.name}"
+def write_csv(rows: DataFrame, folder: str) -> str:
+    """Export rows as a publisher would, to a folder that must not exist yet, and return that folder."""
     rows.write.options(**CSV_DIALECT).csv(folder)
     return folder

@@ -71,11 +71,15 @@ def _index_of(header: str) -> Column:
     return (F.array_position("header", header) - 1).cast("int")
 
 
-def _value(field: Column, kind: str) -> Column:
-    text = F.trim(csv_text.unquote(field))
+def read_value(text: Column, kind: str) -> Column:
+    """The value in a trimmed, unquoted field; null if it is missing or unreadable."""
     return _READERS.get(kind, csv_text.null_if_missing)(text)
 
 
+def _value(field: Column, kind: str) -> Column:
+    return read_value(F.trim(csv_text.unquote(field)), kind)
+
+
 def typed_records(pages: DataFrame, feed: Feed) -> DataFrame:
     """One row per well-formed record, with ``file_id`` and the feed's needed columns.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache, partial
 
 from pyspark.errors import AnalysisException
@@ -11,22 +12,25 @@ from epiweave.functions.columns import quoted
 from epiweave.sources.feeds import Feed, FeedError, FeedReader
 
 
-def bind(rows: DataFrame, feed: Feed, *, keep_nan: bool = False) -> DataFrame:
+def bind(rows: DataFrame, feed: Feed, *, keep_nan: Collection[str] = ()) -> DataFrame:
     """Select a feed's columns by name, in their declared types, with NaN read as null.
 
+    Args:
+        keep_nan: Columns to leave as they are stored. Only filters on such doubles reach the Parquet scan.
+
     Raises:
         FeedError: If a needed column is missing.
     """
     columns = []
     for name, header in feed.match(rows.columns).items():
         value = f"CAST({quoted(header)} AS {feed.type_of(name)})"
-        if feed.type_of(name) == "double" and not keep_nan:
+        if feed.type_of(name) == "double" and name not in keep_nan:
             value = f"nanvl({value}, CAST(NULL AS DOUBLE))"
         columns.append(f"{value} AS {name}")
     return rows.selectExpr(*columns)
 
 
-def read_table(spark: SparkSession, data_dir: str, feed: Feed, *, keep_nan: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, feed: Feed, *, keep_nan: Collection[str] = ()) -> DataFrame:
     path = f"{data_dir}/{feed.name}.parquet"
     try:
         rows = spark.read.parquet(path)
@@ -35,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, feed: Feed, *, keep_nan: bool
     return bind(rows, feed, keep_nan=keep_nan)
 
 
-def table_reader(spark: SparkSession, data_dir: str, *, keep_nan: bool = False) -> FeedReader:
+def table_reader(spark: SparkSession, data_dir: str, *, keep_nan: Collection[str] = ()) -> FeedReader:
     """A reader over a folder of tables that lists each table's files only once."""
     return cache(partial(read_table, spark, data_dir, keep_nan=keep_nan))
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs whose results do not depend on arrival order or batch boundaries.
 
-Surveillance rows arrive months late and must still count, which rules out watermarks. Where the
-state would then be as large as the feed, a job keeps it in monthly Parquet partitions rather than
-in the state store, and each micro-batch reads only the months that it touches.
+Surveillance rows arrive months late and must still count, which rules out watermarks. The state could
+then grow as large as the feed, so a job keeps it in Parquet rather than in the state store. A micro-batch
+writes only what it adds, and reads at most the stored days that its own rows fall on.
 """

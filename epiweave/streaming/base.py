@@ -3,31 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from epiweave.sinks.table import Batch, StoredTable
 
 
-@contextmanager
-def state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Give queries started here at most one state store per core.
-
-    Spark opens a store for every shuffle partition and commits each one in every batch, which for
-    a small state takes far longer than the work itself.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
-
-
 class StreamJob(ABC):
     """A stream that keeps tables in ``output`` up to date.
 
@@ -54,25 +36,21 @@ class StreamJob(ABC):
         """What has been committed so far."""
         return self.table.read()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume; poll at an interval such as ``"5 minutes"``, or stop once caught up."""
 
         def apply(rows: DataFrame, number: int) -> None:
             self.apply(rows, Batch("stream", number))
 
-        return [self._launch(self.prepare(stream).writeStream.outputMode("update").foreachBatch(apply), "main", every)]
+        writer = self.prepare(stream).writeStream.foreachBatch(apply)
+        triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return triggered.option("checkpointLocation", f"{self.output}/checkpoints/main").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, then stop and return the result."""
-        queries = self.start(stream)
+        query = self.start(stream)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()
-
-    def _launch(self, writer: DataStreamWriter, name: str, every: str | None) -> StreamingQuery:
-        triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return triggered.option("checkpointLocation", f"{self.output}/checkpoints/{name}").start()

@@ -49,8 +49,8 @@ class AdmissionAlerts(StreamJob):
         series = Series(["state_code"])
         fortnight = series.days(1 - span, 0)
         is_new = (F.count("*").over(fortnight) == span) & (F.max("batch").over(fortnight) == batch.number)
-        reach = F.array(F.date_sub("date", span - 1), F.date_add("date", span - 1))
-        in_reach = rows.select(F.explode(reach).alias("date"))
+        reach = F.sequence(F.date_sub("date", span - 1), F.date_add("date", span - 1))
+        in_reach = rows.select("date").distinct().select(F.explode(reach).alias("date"))
         alerts = (
             self._days.read_near(in_reach)
             .groupBy("state_code", "date")

@@ -2,70 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from epiweave.concurrency import run_together
 from epiweave.functions.columns import present, unless
 from epiweave.functions.dates import DAYS_PER_WEEK, week_ending
 from epiweave.functions.geography import NATION
-from epiweave.plans.wastewater import by_state, county_totals, is_valid, valid_readings
+from epiweave.plans.wastewater import by_state, county_totals, is_valid, valid_readings, with_means
 from epiweave.sinks.table import Batch, StoredTable
-from epiweave.streaming.base import StreamJob, state_store_per_core
-from epiweave.workspace import cached
+from epiweave.streaming.base import StreamJob
 
 MAX_DELAY_DAYS = 30
 SLIDING_WEEKS = 4
 
 
+def _add_up(sums: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    return sums.groupBy(*by).agg(*(F.sum(name).alias(name) for name in sums.columns if name not in by))
+
+
 class StateMeans(StreamJob):
     """Daily state and national means. Unusable rows go to ``set_aside`` with their ``reason``.
 
     Lateness is judged from a row's own dates rather than by a watermark, which would depend on
-    what had arrived before it. Spark's state holds one small row per day and state.
+    what had arrived before it. A batch stores its own sums and counts, one row per day and state.
     """
 
     KEY = ("date", "state_name", "is_national")
 
     def __init__(self, spark: SparkSession, output: str, max_delay_days: int = MAX_DELAY_DAYS):
         super().__init__(spark, output)
-        self.table = StoredTable(spark, f"{output}/means", by_month_of="date")
-        self.set_aside = f"{output}/set_aside"
+        self.table = StoredTable(spark, f"{output}/means", combine=partial(_add_up, by=self.KEY))
+        self.set_aside = StoredTable(spark, f"{output}/set_aside")
         self._max_delay_days = max_delay_days
 
-    def _reason(self) -> Column:
-        late = F.datediff(F.col("received_at").cast("date"), "date_end") > self._max_delay_days
-        return F.when(~present("date_end"), "undated").when(unless(is_valid()), "invalid_percentile").when(late, "late")
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            by_state(stream.where(self._reason().isNull()))
-            .withColumn("is_national", F.explode(F.lit([False, True])))
-            .withColumn("state_name", F.when(F.col("is_national"), NATION).otherwise(F.col("state_name")))
-            .groupBy(*self.KEY)
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("ptc_15d").alias("ww_pct_change"),
-                F.avg("percentile").alias("ww_percentile"),
-            )
-        )
+        late = F.datediff(F.col("received_at").cast("date"), "date_end") > self._max_delay_days
+        unusable = F.when(~present("date_end"), "undated").when(unless(is_valid()), "invalid_percentile")
+        return stream.withColumn("reason", unusable.when(late, "late"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # The rows are running totals, so merging them twice is harmless. A repeated batch must not
-        # be skipped, because Spark only saves its state while the rows are being read.
-        with cached(rows):
-            self.table.merge(rows, self._most_complete)
-
-    def _most_complete(self, means: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("readings", "ww_pct_change", "ww_percentile"))
-        return means.groupBy(*self.KEY).agg(newest.alias("newest")).select(*self.KEY, "newest.*")
+        counted = by_state(rows.where(~present("reason"))).withColumn("is_national", F.explode(F.lit([False, True])))
+        contributions = counted.select(
+            "date",
+            F.when(F.col("is_national"), NATION).otherwise(F.col("state_name")).alias("state_name"),
+            "is_national",
+            F.lit(1).alias("readings"),
+            F.col("percentile").alias("percentile_sum"),
+            F.when(present("ptc_15d"), 1).alias("changes"),
+            F.col("ptc_15d").alias("change_sum"),
+        )
+        additions = {self.table: contributions, self.set_aside: rows.where(present("reason"))}
+        run_together(self.spark, [partial(table.append, new, batch) for table, new in additions.items()])
 
-    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        unusable = stream.withColumn("reason", self._reason()).where(present("reason"))
-        to_folder = unusable.writeStream.format("parquet").option("path", self.set_aside)
-        with state_store_per_core(stream.sparkSession):
-            means = super().start(stream, every)
-        return [*means, self._launch(to_folder, "set_aside", every)]
+    def result(self) -> DataFrame:
+        return with_means(self.table.read()).select(*self.KEY, "readings", "ww_pct_change", "ww_percentile")
 
 
 class CountySlidingMeans(StreamJob):
@@ -73,7 +66,7 @@ class CountySlidingMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, crosswalk: DataFrame, weeks: int = SLIDING_WEEKS):
         super().__init__(spark, output)
-        self.table = StoredTable(spark, f"{output}/windows", by_month_of="window_end")
+        self.table = StoredTable(spark, f"{output}/windows", combine=partial(_add_up, by=("window_end", "fips")))
         self._crosswalk = crosswalk
         self._weeks = weeks
 
@@ -90,12 +83,7 @@ class CountySlidingMeans(StreamJob):
             .withColumn("ahead", F.explode(F.lit([DAYS_PER_WEEK * week for week in range(self._weeks)])))
             .select(F.date_add("date", F.col("ahead")).alias("window_end"), "fips", "readings", "percentile_sum")
         )
-        with cached(in_windows):
-            self.table.merge(in_windows, self._add_up, batch)
-
-    @staticmethod
-    def _add_up(sums: DataFrame) -> DataFrame:
-        return sums.groupBy("window_end", "fips").agg(*(F.sum(c).alias(c) for c in ("readings", "percentile_sum")))
+        self.table.append(in_windows, batch)
 
     def result(self) -> DataFrame:
         mean = F.col("percentile_sum") / F.col("readings")

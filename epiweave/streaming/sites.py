@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import present
@@ -40,7 +40,7 @@ class SiteStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = StoredTable(spark, f"{output}/status")
+        self.table = StoredTable(spark, f"{output}/status", combine=self._combine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each reading as the status that its site would have with no other."""
@@ -54,7 +54,7 @@ class SiteStatus(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.merge(rows, self._combine, batch)
+        self.table.append(rows, batch)
 
     @staticmethod
     def _combine(statuses: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ class SiteSessions(StreamJob):
         if gap < dt.timedelta(days=1):
             raise ValueError("The gap between sessions must be at least a day")
         super().__init__(spark, output)
-        self.table = StoredTable(spark, f"{output}/sessions")
+        self.table = StoredTable(spark, f"{output}/sessions", combine=self._combine)
         self._gap = F.make_dt_interval(secs=F.lit(int(gap.total_seconds())))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -103,14 +103,14 @@ class SiteSessions(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.merge(rows, self._combine, batch)
+        self.table.append(rows, batch)
 
     def _combine(self, sessions: DataFrame) -> DataFrame:
         # Sessions that start on one day always belong together. Fusing those first leaves the
         # window at most one row per day, however much a site uploads.
         daily = self._fuse(sessions.withColumn("group", F.col("first_received").cast("date")))
         series = Series(["key_plot_id"], ["first_received"])
-        last_before = F.max("last_received").over(series.forwards.rowsBetween(Window.unboundedPreceding, -1))
+        last_before = F.max("last_received").over(series.earlier)
         starts = daily.withColumn("starts_session", F.col("first_received") > last_before + self._gap)
         return self._fuse(starts.withColumn("group", F.count_if("starts_session").over(series.so_far)))
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -75,6 +77,24 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def no_spark_jobs(spark: SparkSession) -> Iterator[None]:
+    """A context in which plans may be built, but none may run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert not context.statusTracker().getJobIdsForGroup(group)
+
+
+def stored_rows(folder: Path | str) -> int:
+    """How many rows have ever been written to Parquet files below a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def stop_at_commit(folder_name: str, version: int):
     """A context in which an output fails after writing a version's files, just before listing them."""
     commit = Versions.commit

@@ -79,7 +79,7 @@ def test_state_extract(spark, tmp_path):
 
 
 def test_the_state_panel_is_the_same_when_unnamed_rows_are_split_by_day(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(state, "ROWS_PER_TASK", 0)
+    monkeypatch.setattr(state, "SMALL_FEED_BYTES", 0)
     assert_matches_sql(jobs.state_panel(spark, odd_dir), jobs_sql.STATE_PANEL, odd_dir)
 
 

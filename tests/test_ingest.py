@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
+import math
+
 import pytest
 
 from epiweave.ingest import jobs, jobs_sql
-from epiweave.ingest.changes import extract_changes
+from epiweave.ingest.changes import extract_changes, row_changes
 from epiweave.ingest.pages import PageLoader
 from epiweave.ingest.postings import PostingHistory
 from epiweave.ingest.wastewater import CurrentReadings
-from epiweave.sinks.table import Batch
+from epiweave.operators.copies import expand_copies
+from epiweave.parameters import Parameters
 from epiweave.sources.feeds import FEED_FILES, LAB_TESTS, WASTEWATER
 from epiweave.sources.pages import wastewater_records
 from epiweave.sources.replay import cut_into_batches
 from epiweave.sources.tables import read_table
 from tests.compare import assert_matches_sql
-from tests.support import day, feed_frame, frame, rows_of, stop_at_commit
+from tests.support import day, feed_frame, frame, rows_of, stop_at_commit, write_feeds
 
 
 def test_pages_load_once_and_rejects_are_quarantined(spark, tmp_path):
@@ -32,13 +37,38 @@ def test_pages_load_once_and_rejects_are_quarantined(spark, tmp_path):
     ]
 
 
-def test_upserts_in_any_order(spark, odd_dir, tmp_path):
-    readings, current = read_table(spark, odd_dir, WASTEWATER), CurrentReadings(spark, str(tmp_path))
+@pytest.mark.parametrize("order", [*itertools.permutations(range(3)), (2, 0, 2, 1)][1:], ids=str)
+def test_the_upsert_jobs_own_batches_may_come_in_any_order(spark, odd_dir, tmp_path, monkeypatch, order):
+    readings = read_table(spark, odd_dir, WASTEWATER)
     batches = cut_into_batches(readings, "received_at")
-    for number in (2, 0, 2, 1):
-        current.upsert(batches[number], Batch(f"delivery {number}"))
-    assert_matches_sql(current.table.read(), jobs_sql.UPSERT_WASTEWATER_READINGS, odd_dir)
-    assert current.quarantine.read().count() == readings.where("key_plot_id IS NULL OR date_end IS NULL").count()
+    monkeypatch.setattr(jobs, "cut_into_batches", lambda *_: [batches[number] for number in order])
+    result = jobs.upsert_wastewater_readings(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(result, jobs_sql.UPSERT_WASTEWATER_READINGS, odd_dir)
+    set_aside = expand_copies(CurrentReadings(spark, str(tmp_path)).quarantine.read())
+    assert set_aside.count() == readings.where("key_plot_id IS NULL OR date_end IS NULL").count()
+
+
+def reading(date: str, percentile: float, received: str, site: str = "a") -> tuple:
+    return (day(date), site, None, None, None, percentile, None, None, dt.datetime.fromisoformat(f"2023-{received}"))
+
+
+@pytest.mark.parametrize("job", [jobs.upsert_wastewater_readings, jobs.wastewater_county_incremental])
+def test_a_rerun_takes_in_new_revised_and_backdated_rows(spark, tmp_path, job):
+    first = [reading("07-01", 10, "07-02"), reading("07-02", 20, "07-03"), reading("08-01", 30, "08-02")]
+    later = [reading("08-05", 40, "08-06"), reading("07-01", 50, "08-07")]
+    backdated = [reading("07-02", 60, "07-04"), reading("08-01", 70, "08-02")]
+    for readings, code in ((first, "1"), (first + later, "1"), (first + later + backdated, "1"), (first + later + backdated, "2")):
+        data_dir = write_feeds(tmp_path, wastewater=readings, site_crosswalk=[("a", code)])
+        assert_matches_sql(job(spark, data_dir, f"{tmp_path}/output"), getattr(jobs_sql, job.__name__.upper()), data_dir)
+
+
+def test_a_load_writes_only_its_own_means(spark, tmp_path):
+    history, output = [reading(str(day("01-01", n)), 10, "07-30") for n in range(200)], tmp_path / "output"
+    jobs.wastewater_county_incremental(spark, write_feeds(tmp_path, wastewater=history, site_crosswalk=[("a", "1")]), str(output))
+    data_dir = write_feeds(tmp_path, wastewater=[*history, reading("01-01", 30, "08-09")], site_crosswalk=[("a", "1")])
+    means = jobs.wastewater_county_incremental(spark, data_dir, str(output), Parameters(previous_load=day("08-08")))
+    assert rows_of(means.where("last_action != 'kept'")) == [(day("01-01"), "1", 2, None, 20, "updated")]
+    assert stored_rows(output) == 201
 
 
 @pytest.mark.parametrize(
@@ -80,3 +110,15 @@ def test_changes_between_publications(spark):
     new = publication(("added", None, None), ("noise", 1, 1 + 1e-9), ("moved", 1, 2), ("filled", 0, 1))
     changes = dict(rows_of(extract_changes(old, new), "fips", "change"))
     assert changes == {"added": "insert", "gone": "delete", "moved": "update", "filled": "update"}
+
+
+def test_rows_that_share_a_key_are_matched_by_occurrence(spark):
+    old = [(None, 1, 1.0), (None, 1, 1.0), (None, None, 5.0), ("same", 1, math.inf), ("noise", 1, 2.0), ("gone", 7, None)]
+    new = [(None, 1, 1.0, 3), (None, 2, 5.0, 1), ("same", 1, math.inf, 1), ("noise", 1, 2 + 1e-9, 1)]
+    columns = "name string, beds bigint, rate double"
+    changes = row_changes(frame(spark, columns, old), frame(spark, f"{columns}, copies bigint", new), ["name"])
+    assert rows_of(changes) == [
+        ("gone", 1, "delete", None, 7, None),
+        (None, 3, "update", "beds,rate", 1, 1.0),
+        (None, 4, "insert", None, 2, 5.0),
+    ]

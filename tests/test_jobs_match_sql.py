@@ -37,24 +37,29 @@ def test_every_job_has_sql_or_another_check():
     assert JOBS.keys() - SQL.keys() == ESTIMATES
 
 
-# All jobs run on the odd feeds; the extracts and their stages also run on the sample tables.
+# All jobs run on the odd feeds and on empty ones; the extracts and their stages also run on the sample tables.
 CASES = [("odd", name) for name in SQL] + [("sample", name) for name in SQL if name in vars(extract_jobs)]
+CASES += [("empty", name) for name in JOBS]
 
 
-def check(spark, data_dir: str, name: str) -> None:
+def check(spark, tables: str, data_dir: str, name: str) -> None:
     result = JOBS[name](spark, data_dir)
-    assert assert_matches_sql(result, SQL[name], data_dir) > 0, "The feeds should give every job something to do"
+    if name in ESTIMATES:
+        assert result.collect() == []
+        return
+    rows = assert_matches_sql(result, SQL[name], data_dir)
+    assert rows > 0 or tables == "empty", "The feeds should give every job something to do"
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan_of(result)
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, odd_dir, data_root):
+def outcomes(request, spark, odd_dir, empty_dir, data_root):
     """Runs the selected cases a few at a time, as each is too small to keep the cores busy."""
-    folders = {"odd": odd_dir, "sample": str(data_root / "sf0.001")}
+    folders = {"odd": odd_dir, "empty": empty_dir, "sample": str(data_root / "sf0.001")}
     selected = [item.callspec.params["case"] for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(tables, name): pool.submit(check, spark, folders[tables], name) for tables, name in selected}
+    yield {(tables, name): pool.submit(check, spark, tables, folders[tables], name) for tables, name in selected}
     pool.shutdown(cancel_futures=True)
 
 

@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from epiweave import cli
-from epiweave.plans import refresh
+from epiweave.plans import jobs, refresh
 from epiweave.sinks.extract import Extract
-from epiweave.sources.feeds import PUBLISHED_FEEDS, FeedError
+from epiweave.sources.feeds import PUBLISHED_FEEDS, RESPIRATORY, FeedError
+from tests.support import day, feed_table, rows_of
 
 
 @pytest.fixture
@@ -33,7 +34,7 @@ def test_nothing_is_published_unless_every_feed_is_whole(spark, landing, tmp_pat
     assert not (tmp_path / "out").exists()
 
 
-def test_a_restart_publishes_only_what_is_missing_or_out_of_date(spark, landing, tmp_path, monkeypatch):
+def test_a_restart_publishes_only_what_is_missing_or_out_of_date(spark, landing, tmp_path, monkeypatch, caplog):
     output, publish, attempted = str(tmp_path / "out"), Extract.publish, set()
 
     def run(stop_at: set[str]) -> dict[str, int]:
@@ -54,10 +55,11 @@ def test_a_restart_publishes_only_what_is_missing_or_out_of_date(spark, landing,
     assert run(stop_at=set()) == {"state": 19, "county": 9, "respiratory": 9}
     assert attempted == {"county"}
 
-    (landing / "site_crosswalk" / "more.csv").write_text("key_plot_id,sup_fips\nsite,01001\n")
+    (landing / "site_crosswalk" / "more.csv").write_text("key_plot_id,sup_fips\nsite,01001\ncut off\n")
     with pytest.raises(InterruptedError):
         run(stop_at={"state", "county", "respiratory"})
     assert attempted == {"county"}
+    assert "Feed site_crosswalk has 1 malformed records" in caplog.text
 
     published = min(Path(refresh.COUNTY.at(spark, output).folder()).glob("*.csv"))
     assert next(csv.reader(published.read_text().splitlines())) == [
@@ -73,6 +75,21 @@ def test_a_restart_publishes_only_what_is_missing_or_out_of_date(spark, landing,
     ]
 
 
+def test_refreshing_stored_feeds_again_redoes_only_what_has_changed(spark, odd_dir, tmp_path):
+    data_dir, output = shutil.copytree(odd_dir, tmp_path / "tables"), tmp_path / "out"
+
+    def run() -> tuple[dict, set[Path]]:
+        report = jobs.refresh_all_extracts(spark, str(data_dir), str(output))
+        return dict(rows_of(report, "extract_name", "row_count")), {*output.glob("*/*/*.csv")}
+
+    first = run()
+    assert run() == first
+    pq.write_table(feed_table(RESPIRATORY, [(day("05-06"),)]), data_dir / "respiratory.parquet")
+    counts, files = run()
+    assert counts == first[0] | {"respiratory": 1}
+    assert {str(file.parent.relative_to(output)) for file in first[1] - files} == {"landing/respiratory", "respiratory/current"}
+
+
 def test_listing_the_jobs(capsys):
     cli.main(["list"])
     assert "state_extract" in capsys.readouterr().out

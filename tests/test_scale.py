@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from epiweave.catalog import JOBS
 from epiweave.operators import copies, groups, ordering
 from epiweave.plans import county, state, wastewater
+from epiweave.sinks.extract import Extract, Layout
 from epiweave.sources.tables import table_reader
-from tests.support import plan_of
+from tests.support import no_spark_jobs, plan_of
 
 ROWS = 60_000
 
@@ -77,7 +78,7 @@ def test_a_single_wide_file_is_unpivoted_by_many_tasks(spark, odd_dir):
     assert daily.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("build", [state.extract_rows, county.extract_rows])
+@pytest.mark.parametrize("build", [state.counted_extract, county.counted_extract])
 def test_extracts_read_only_what_they_need_and_stay_in_the_jvm(spark, odd_dir, settings, build):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
     plan = plan_of(build(table_reader(spark, odd_dir)))
@@ -86,9 +87,23 @@ def test_extracts_read_only_what_they_need_and_stay_in_the_jvm(spark, odd_dir, s
     assert all("partial_" in line for line in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
 
 
+@pytest.mark.parametrize("extract, shuffles", [(state, 7), (county, 7)])
+def test_extracts_are_planned_without_a_job_and_never_shuffle_their_copies(spark, in_many_files, extract, shuffles):
+    feeds = {feed: table_reader(spark, in_many_files)(feed) for feed in extract.FEEDS}
+    with no_spark_jobs(spark):
+        plan = plan_of(extract.counted_extract(feeds.get))
+    assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_the_leading_counties_are_found_from_one_scan_of_the_feed(spark, odd_dir):
+    assert not [file for file in JOBS["top_counties_by_admissions"](spark, odd_dir).inputFiles() if odd_dir in file]
+
+
 def test_filters_reach_the_scan(spark, odd_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
     assert "GreaterThanOrEqual(date,2020-07-31)" in plan_of(JOBS["state_hospital_daily"](spark, odd_dir))
+    for name in ("wastewater_county", "wastewater_state_national", "county_panel"):
+        assert "LessThanOrEqual(percentile,100.0)" in plan_of(JOBS[name](spark, odd_dir))
     assert "EqualTo(posted,2023-08-09)" in plan_of(JOBS["national_test_positivity"](spark, odd_dir))
     assert "LessThanOrEqual(date_updated,2023-05-03)" in plan_of(JOBS["county_admissions_legacy"](spark, odd_dir))
 
@@ -99,6 +114,19 @@ class TestHotKeys:
         counted = copies.count_copies(skewed.select("key"))
         assert largest_share(copies.expand_copies(counted, copies_per_piece=500)) < 0.1
 
+    def test_ordinary_copies_are_written_out_where_they_lie(self, skewed):
+        counted = skewed.withColumns({copies.COPIES: F.lit(2), "before": F.spark_partition_id()})
+        tasks = copies.expand_copies(counted).select("before", F.spark_partition_id().alias("after")).toPandas()
+        assert len(tasks) == 2 * ROWS
+        assert (tasks["before"] == tasks["after"]).all()
+
+    def test_an_extract_spreads_a_hot_record_over_many_files(self, spark, tmp_path):
+        counted = spark.range(20).withColumn(copies.COPIES, F.when(F.col("id") == 7, 300_000).otherwise(1))
+        published = Extract(spark, str(tmp_path), Layout(["id"])).publish(counted).read()
+        sizes = [size for _, size in published.groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 300_019
+        assert max(sizes) <= 30_010
+
     def test_ties_are_sorted_by_many_tasks(self, skewed):
         in_order = ordering.sort_evenly(skewed, [F.asc("key")]).withColumn("task", F.spark_partition_id())
         assert in_order.toPandas()["task"].value_counts(normalize=True).max() < 0.1

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
+import gzip
 import math
 import shutil
 from pathlib import Path
@@ -12,15 +14,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiweave import workspace
+from epiweave.filesystem import FileSystem
+from epiweave.quality.parsing import landed_problems
 from epiweave.sinks.extract import Extract, Layout
-from epiweave.sinks.table import Batch, StoredTable
+from epiweave.sinks.table import MAX_FOLDERS, Batch, StoredTable
 from epiweave.sinks.versions import Versions
-from epiweave.sources.feeds import CASES_COUNTY_WIDE, DEATHS, SITE_CROSSWALK, FeedError
-from epiweave.sources.landing import read_csv_feed
+from epiweave.sources.feeds import CASES_COUNTY_WIDE, CASES_STATE, DEATHS, SITE_CROSSWALK, WASTEWATER, FeedError
+from epiweave.sources.landing import HEADER_BYTES, open_csv_feed, read_csv_feed, write_csv
 from epiweave.sources.replay import cut_into_batches
 from epiweave.sources.states import us_state_names
 from epiweave.sources.tables import bind, read_table
-from tests.support import day, frame, rows_of
+from tests.support import day, feed_frame, frame, no_spark_jobs, plan_of, rows_of
 
 
 def failing():
@@ -74,6 +78,54 @@ def test_each_landed_file_is_bound_by_its_own_header(spark, tmp_path):
         read_csv_feed(spark, str(folder), SITE_CROSSWALK)
 
 
+def test_a_thousand_files_with_two_headers_take_two_scans(spark, tmp_path):
+    for number in range(1000):
+        page = f"key_plot_id,sup_fips\ns,{number}\n" if number % 2 else f"sup_fips,key_plot_id\n{number},s\n"
+        (tmp_path / f"page [{number}].csv").write_text(page)
+    rows = read_csv_feed(spark, str(tmp_path), SITE_CROSSWALK)
+    assert plan_of(rows).count("FileScan") == 2
+    assert rows_of(rows) == sorted(("s", str(number)) for number in range(1000))
+
+
+def test_headers_are_found_without_reading_whole_files(spark, tmp_path, monkeypatch):
+    (tmp_path / "long.csv").write_text("key_plot_id,sup_fips\n" + "a,1\n" * 200_000)
+    wide = "x" * (HEADER_BYTES + 5)
+    (tmp_path / "wide.csv.gz").write_bytes(gzip.compress(f'\n"{wide}\n",sup_fips,key_plot_id,,\n0,2,b,,\n'.encode()))
+    read_start, lengths = FileSystem.read_start, []
+
+    def watched(storage, path, length):
+        lengths.append(length)
+        return read_start(storage, path, length)
+
+    monkeypatch.setattr(FileSystem, "read_start", watched)
+    with no_spark_jobs(spark):
+        rows = read_csv_feed(spark, str(tmp_path), SITE_CROSSWALK)
+    assert sorted(lengths) == [HEADER_BYTES, HEADER_BYTES, 8 * HEADER_BYTES]
+    assert rows_of(rows.groupBy(*rows.columns).count()) == [("a", "1", 200_000), ("b", "2", 1)]
+
+
+def test_ragged_records_are_left_out_and_listed_with_unreadable_values(spark, tmp_path):
+    # Made-up pages, with a thousands separator that splits a field, a cut-off record and unreadable values.
+    records = ["2023-01-04,NY,7.0", "2023-01-04,OH,1,200", '2023-01-04,"T,X"', "2023-02-30,UT,few", "NA,VT,"]
+    (tmp_path / "a.csv").write_text("\n".join(["end_date,state,new_cases", *records]))
+    (tmp_path / "b.csv").write_text("new_cases,end_date,state\n1.5,2023-01-04,WA\n")
+    landed = open_csv_feed(spark, str(tmp_path), CASES_STATE)
+    assert rows_of(landed.rows(), "state") == [("NY",), ("UT",), ("VT",), ("WA",)]
+    assert [(Path(file).name, *rest) for _, file, *rest in rows_of(landed_problems([landed]))] == [
+        ("a.csv", 2, 0, None, "too_many_fields", "4"),
+        ("a.csv", 3, 0, None, "too_few_fields", "2"),
+        ("a.csv", 4, 1, "end_date", "bad_date", "2023-02-30"),
+        ("a.csv", 4, 3, "new_cases", "bad_count", "few"),
+        ("b.csv", 1, 1, "new_cases", "bad_count", "1.5"),
+    ]
+
+
+def test_microseconds_survive_landing(spark, tmp_path):
+    received = dt.datetime(2023, 5, 6, 2, 30, 5, 456789)
+    folder = write_csv(feed_frame(spark, WASTEWATER, [{"received_at": received}]), str(tmp_path / "landed"))
+    assert rows_of(read_csv_feed(spark, folder, WASTEWATER), "received_at") == [(received,)]
+
+
 def test_an_empty_folder_has_not_landed(spark, tmp_path):
     with pytest.raises(FeedError, match="has not landed"):
         read_csv_feed(spark, str(tmp_path), SITE_CROSSWALK)
@@ -124,6 +176,45 @@ def test_an_extract_is_replaced_completely_or_not_at_all(spark, tmp_path):
     assert rows_of(extract.read()) == [(0,), (1,)]
 
 
+def test_an_extract_keeps_its_place_and_an_interrupted_swap_is_finished(spark, tmp_path, monkeypatch):
+    def at_the_fixed_place() -> list[str]:
+        return [line for file in sorted(tmp_path.glob("current/*.csv")) for line in file.read_text().split()[1:]]
+
+    def stop_before_the_last_step(storage, path, new_path):
+        if new_path.endswith("/current"):
+            raise InterruptedError("stopped on purpose")
+        rename(storage, path, new_path)
+
+    extract, rename = Extract(spark, str(tmp_path), Layout(["id"])), FileSystem.rename
+    for size in (3, 1):
+        extract.publish(spark.range(size))
+        assert at_the_fixed_place() == [*map(str, range(size))]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileSystem, "rename", stop_before_the_last_step)
+        extract.publish(spark.range(2))
+    assert rows_of(extract.read()) == [(0,), (1,)]
+    assert at_the_fixed_place() == ["0", "1"]
+    assert len(Versions(spark, str(tmp_path)).obsolete_folders()) == 2
+
+
+def test_batches_count_once_in_any_order_and_full_months_are_fused(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), by_month_of="date")
+    for number in (5, 2, 0, 2, 1, 0, 9, 3, 4, 5, 8, 7, 6, 9):
+        table.append(frame(spark, "date date, n bigint", [(day("01-05"), number)]), Batch("test", number))
+    assert rows_of(table.read(), "n") == [(number,) for number in range(10)]
+    assert len(table.read().inputFiles()) <= MAX_FOLDERS
+
+
+def test_stray_files_and_pruned_manifests_do_not_hide_the_newest_version(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    for _ in range(4):
+        versions.commit(versions.latest())
+    for pruned in ("000001.json", "000002.json"):
+        (tmp_path / "_versions" / pruned).unlink()
+    (tmp_path / "_versions" / "notes.txt").write_text("stray")
+    assert versions.latest()["version"] == 4
+
+
 def test_a_merge_rewrites_only_its_months_and_counts_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), by_month_of="date")
 

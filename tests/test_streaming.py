@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from epiweave.sinks.table import Batch
+from epiweave.sinks.table import MAX_FOLDERS, Batch, StoredTable
 from epiweave.sources.feeds import FEED_FILES, HOSPITAL_COUNTY, HOSPITAL_STATE, RESPIRATORY, SITE_CROSSWALK, WASTEWATER
 from epiweave.sources.pages import pages_of, rejects
 from epiweave.sources.tables import read_stream, read_table
@@ -19,7 +21,7 @@ from epiweave.streaming.means import CountySlidingMeans, StateMeans
 from epiweave.streaming.respiratory import RespiratoryRates
 from epiweave.streaming.sites import DistinctReadings, SiteSessions, SiteStatus
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.support import day, feed_frame, feed_table, rows_of, stop_at_commit
+from tests.support import day, feed_frame, feed_table, plan_of, rows_of, stop_at_commit, stored_rows
 
 
 @pytest.fixture
@@ -55,7 +57,7 @@ def resume(odd_dir):
 def test_state_means(spark, odd_dir, output, shuffled, resume):
     job = StateMeans(spark, output)
     resume(job, shuffled(WASTEWATER), "means", jobs_sql.STREAM_WASTEWATER_STATE_MEANS)
-    set_aside = dict(rows_of(spark.read.parquet(job.set_aside).groupBy("reason").count()))
+    set_aside = dict(rows_of(job.set_aside.read().groupBy("reason").count()))
     counted = sum(row.readings for row in job.result().where("is_national").collect())
     assert set_aside.keys() == {"undated", "invalid_percentile", "late"}
     assert counted + sum(set_aside.values()) == read_table(spark, odd_dir, WASTEWATER).count()
@@ -77,7 +79,7 @@ def test_site_status(spark, output, shuffled, resume):
 def test_a_running_stream_picks_up_new_files(spark, output, tmp_path):
     incoming, job = tmp_path / "incoming", SiteStatus(spark, output)
     incoming.mkdir()
-    (query,) = job.start(read_stream(spark, str(incoming), WASTEWATER, files_per_batch=10), every="100 milliseconds")
+    query = job.start(read_stream(spark, str(incoming), WASTEWATER, files_per_batch=10), every="100 milliseconds")
     try:
         for date, percentile in ((day("05-02"), 20.0), (day("05-01"), 10.0)):
             pq.write_table(feed_table(WASTEWATER, [(date, "s", None, None, None, percentile)]), tmp_path / "upload")
@@ -122,3 +124,60 @@ def test_admission_alerts(spark, output, shuffled, resume):
 def test_signal_join(spark, output, shuffled, resume):
     both = CountySignalJoin.both(shuffled(HOSPITAL_COUNTY), shuffled(WASTEWATER))
     resume(CountySignalJoin(spark, output), both, "pairs", jobs_sql.STREAM_COUNTY_SIGNAL_JOIN)
+
+
+def upload(site: int, date: dt.date, received: dt.date | None = None) -> dict:
+    arrived = dt.datetime.combine(received or date, dt.time())
+    place = {"key_plot_id": str(site), "reporting_jurisdiction": str(site), "county_fips": str(site)}
+    return {"date_end": date, "percentile": 50.0 if received else 10.0, "received_at": arrived, **place}
+
+
+HISTORY = [upload(site, day("01-01", 9 * n)) for site in range(40) for n in range(20)]
+LATE_UPLOAD = [upload(7, day("01-10"), received=day("01-25"))]
+
+
+@pytest.mark.parametrize("kind", [StateMeans, SiteStatus, SiteSessions, DistinctReadings])
+def test_after_a_long_history_one_row_causes_one_row_to_be_written(spark, output, kind):
+    job, written = kind(spark, output), []
+    for number, rows in enumerate([HISTORY, LATE_UPLOAD]):
+        job.apply(job.prepare(feed_frame(spark, WASTEWATER, rows)), Batch("test", number))
+        written.append(stored_rows(output))
+    assert written[0] >= 40
+    assert written[1] == written[0] + 1
+
+
+def test_a_late_reading_is_joined_by_reading_only_its_own_day(spark, output, monkeypatch, settings):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    job, read_near, looked_at = CountySignalJoin(spark, output), StoredTable.read_near, []
+
+    def deliver(number: int, reports: list[tuple], readings: list[dict]) -> int:
+        both = job.both(feed_frame(spark, HOSPITAL_COUNTY, reports), feed_frame(spark, WASTEWATER, readings))
+        job.apply(job.prepare(both), Batch("test", number))
+        return stored_rows(output)
+
+    def watched(table, rows):
+        looked_at.append(read_near(table, rows))
+        return looked_at[-1]
+
+    before = deliver(0, [(day("01-07", 7 * week), str(site)) for site in range(40) for week in range(26)], HISTORY)
+    monkeypatch.setattr(StoredTable, "read_near", watched)
+    assert deliver(1, [], LATE_UPLOAD) == before + 2
+    reports, readings = looked_at
+    assert (reports.count(), readings.inputFiles()) == (40, [])
+    assert {Path(file).parent.name for file in reports.inputFiles()} == {"stored_month=2023-01-01"}
+    assert "EqualTo(date_end,2023-01-10)" in plan_of(reports)
+
+
+def test_fifty_batches_leave_few_folders_and_never_rewrite_a_long_history(spark, output):
+    table = StoredTable(spark, output, combine=lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table.append(spark.range(50_000).select(F.xxhash64("id").alias("id"), F.col("id").alias("n")))
+    for number in range(50):
+        table.append(spark.range(1, numPartitions=1).withColumn("n", F.lit(1)), Batch("test", number))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= MAX_FOLDERS
+    assert rows_of(table.read().where("id = 0")) == [(0, 50)]
+    assert stored_rows(output) < 50_100
+
+
+def test_starting_a_stream_changes_no_setting(spark, odd_dir, output, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "set", lambda *arguments: pytest.fail(f"Changed {arguments[1:]}"))
+    assert jobs.stream_wastewater_state_means(spark, odd_dir, output).count() > 0
