@@ -104,11 +104,11 @@ class Tokenizer:
                 token = ids[spellings[left] + spellings[right]]
                 self._made_at[token], self._parts[token] = rank, (left, right)
             self._ranks.setdefault((left, right), rank)
-        if any(self._made_at.get(part, _BEFORE_ALL_MERGES) > rank for pair, rank in self._ranks.items() for part in pair):
+        if any(self._made_at.get(part, rank) > rank for pair, rank in self._ranks.items() for part in pair):
             raise ValueError("A merge is listed before the merge that makes one of its parts")
 
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        """Undo the merges inside two tokens, latest first, and see whether one across the seam would have come sooner."""
+        """Undo the merges inside two tokens, latest first, and see if one across the seam would have come sooner."""
         (left, right), deadline = pair, math.inf
         while self._ranks.get((left, right), math.inf) >= deadline:
             left_at, right_at = self._made_at[left], self._made_at[right]
@@ -169,7 +169,8 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token.get(option) for token in added for option in ("single_word", "lstrip", "rstrip")),
     ]
-    if (model.get("type"), cutter.get("type"), cutter.get("use_regex", True)) != ("BPE", "ByteLevel", True) or any(extras):
+    kind = model.get("type"), cutter.get("type"), cutter.get("use_regex", True)
+    if kind != ("BPE", "ByteLevel", True) or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
     # Such files spell a byte as its Latin-1 character or, if that is invisible, as the next one from U+0100 on.

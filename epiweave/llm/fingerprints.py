@@ -102,7 +102,7 @@ def with_fingerprints(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFr
 
 
 def likeness(one: str | Column, other: str | Column) -> Column:
-    """The share of equal signatures among those that either fingerprint has: 1 for equal ones, about 0 for unrelated."""
+    """The share of equal signatures among those that either fingerprint has, from 0 to 1."""
     equal = F.zip_with(
         F.split(one, _SEPARATOR), F.split(other, _SEPARATOR), lambda a, b: F.when((a != "") | (b != ""), a == b)
     )

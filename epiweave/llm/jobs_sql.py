@@ -3,7 +3,8 @@
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 
 REPEATED_PASSAGES = f"""
-WITH split AS MATERIALIZED (SELECT row_number() OVER () AS row, doc_id, {_WORDS.format(text="text")} AS w FROM documents),
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id, {_WORDS.format(text="text")} AS w FROM documents),
 words AS (SELECT row, doc_id, len(w) AS n, generate_subscripts(w, 1) AS place, unnest(w) AS word FROM split),
 windows AS (
     SELECT *, CASE WHEN place + 12 <= n THEN md5_number(string_agg(word, ' ') OVER ahead) END AS passage FROM words
@@ -14,7 +15,8 @@ judged AS (
 marked AS (
     SELECT *, bool_or(is_repeat) OVER (PARTITION BY row ORDER BY place ROWS 12 PRECEDING) AS is_removed FROM judged),
 kept AS (
-    SELECT row, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text FROM marked WHERE NOT is_removed GROUP BY row)
+    SELECT row, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text
+    FROM marked WHERE NOT is_removed GROUP BY row)
 SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n, 0) AS n_removed, sha256(coalesce(text, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (row)
 """

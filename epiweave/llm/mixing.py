@@ -74,7 +74,8 @@ def mix_sources(
     ticket = F.col(own)
 
     def copies(quota: Column) -> Column:
-        return F.when(ticket["size"] > 0, quota["passes"] + (ticket["lot"] < quota["threshold"]).cast("int")).otherwise(0)
+        once_more = (ticket["lot"] < quota["threshold"]).cast("int")
+        return F.when(ticket["size"] > 0, quota["passes"] + once_more).otherwise(0)
 
     return with_lookup(
         docs.withColumn(own, F.struct(size.alias("size"), lot.alias("lot"))),

@@ -31,16 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epiweave.llm.arrays import (
-    distinct,
-    equal_pairs,
-    lists_of,
-    owners_of,
-    places_in,
-    ranges,
-    run_offsets,
-    window_hashes,
-)
+from epiweave.llm.arrays import distinct, equal_pairs, lists_of, places_in, ranges, run_offsets, window_hashes
 from epiweave.llm.texts import bytes_of, split_words, strings_of, valid_text, without_nulls
 from epiweave.operators.joins import stack
 
@@ -264,7 +255,8 @@ class _Search:
     def _extended_hits(self, passages: _Passages, excerpts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The spans that agree with an earlier document around a block of the chunk's own or of an excerpt."""
         firsts = passages.words.offsets[len(passages.firsts) : -1] + excerpts["lead"].to_numpy()
-        blocks = np.concatenate([passages.blocks(self.block), _every(self.block, firsts, excerpts["blocks"].to_numpy())])
+        received = _every(self.block, firsts, excerpts["blocks"].to_numpy())
+        blocks = np.concatenate([passages.blocks(self.block), received])
         anchors, probes = self._anchors(passages), passages.windows(self.block)
         _, anchor, references = np.unique(anchors[blocks], return_inverse=True, return_counts=True)
         blocks = blocks[references[anchor] <= CROWDED_ABOVE]

@@ -49,7 +49,9 @@ def test_long_runs_and_characters_of_every_script_are_encoded_alike(tokenizer, l
     runs = [symbol * length for symbol in "a0-= \n" for length in (*range(1, 70), 30_000)]
     jumbles = ["".join(generator.choices(letters, k=20_000)) for letters in ("ab", "aeinrst", "0123456789", ".-=*")]
     points = [*range(0, 0xD800, 3), *range(0xE000, 0x34000, 7)]
-    assert_encodes_alike(tokenizer, library, [*runs, *jumbles, *(f"{chr(point)}'s 1{chr(point)}'t" for point in points)])
+    assert_encodes_alike(
+        tokenizer, library, [*runs, *jumbles, *(f"{chr(point)}'s 1{chr(point)}'t" for point in points)]
+    )
 
 
 @pytest.mark.parametrize("seed", range(20))

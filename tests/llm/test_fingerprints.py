@@ -60,7 +60,9 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, texts, lexicon):
 
 
 def test_blank_texts_are_alike_but_short_ones_are_told_apart(spark, lexicon):
-    pairs = frame(spark, "n bigint, a string, b string", [(1, None, "?!"), (2, "the of", "the"), (3, "", "of"), (4, "x", "y")])
+    pairs = frame(
+        spark, "n bigint, a string, b string", [(1, None, "?!"), (2, "the of", "the"), (3, "", "of"), (4, "x", "y")]
+    )
     values = dict(rows_of(pairs.select("n", likeness(lexicon.fingerprint("a"), lexicon.fingerprint("b")))))
     assert (values[1], values[2] < 1, values[3], values[4]) == (1, True, 0, 0)
 

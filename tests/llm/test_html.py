@@ -46,16 +46,19 @@ def test_rendering(page, text):
 
 
 TAGS = "a b blockquote br caption dd div h1 li ol option p pre select table tbody td th tr ul".split()
+FORMS = ["<{}>", "</{}>", "<{} colspan=3 rowspan=2>"]
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.tuples(st.sampled_from(["<{}>", "</{}>", "<{} colspan=3 rowspan=2>"]), st.sampled_from(TAGS), st.booleans())))
+@given(st.lists(st.tuples(st.sampled_from(FORMS), st.sampled_from(TAGS), st.booleans())))
 def test_no_order_of_visible_tags_loses_or_repeats_a_word(parts):
     page = "".join(form.format(tag) + f" w{number} " * has_word for number, (form, tag, has_word) in enumerate(parts))
     assert sorted(re.findall(r"w\d+", render(page))) == sorted(re.findall(r"w\d+", page))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<td colspan=999999999>", "&#" + "9" * 50])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<td colspan=999999999>", "&#" + "9" * 50]
+)
 def test_very_deep_and_very_wide_pages_keep_all_their_text(opening):
     assert render("<table>" + f"{opening} word " * 3000 + "&#" + "1" * 9000).count("word") == 3000
 

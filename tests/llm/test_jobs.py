@@ -51,7 +51,9 @@ def write_corpus(folder: Path, texts: list[tuple], labels: list[tuple]) -> str:
     schema = DOCUMENTS.append(pa.field("n_chars", pa.int64()))
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / "documents.parquet")
     schema = pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32())])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), folder / "labels.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), folder / "labels.parquet"
+    )
     return str(folder)
 
 

@@ -40,8 +40,8 @@ def textbook_bits(training: list[str], text: str) -> float:
         if not gram:
             return 2**-16
         seen = [count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]]
-        shorter = probability(gram[1:])
-        return (max(counts[len(gram)][gram] - DISCOUNT, 0) + DISCOUNT * len(seen) * shorter) / sum(seen) if seen else shorter
+        own, shorter = max(counts[len(gram)][gram] - DISCOUNT, 0), probability(gram[1:])
+        return (own + DISCOUNT * len(seen) * shorter) / sum(seen) if seen else shorter
 
     return -sum(math.log2(probability(gram)) for gram in grams(text))
 
@@ -88,7 +88,9 @@ def test_held_out_texts_are_identified_and_foreign_ones_rejected(spark, identifi
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
-    found = identify_languages(with_clashing_columns(documents(spark, enumerate([*ODD_TEXTS, "\u0301", "𠀀"]))), identifier)
+    found = identify_languages(
+        with_clashing_columns(documents(spark, enumerate([*ODD_TEXTS, "\u0301", "𠀀"]))), identifier
+    )
     for row in found.collect():
         has_letter = any(map(str.isalpha, row.text or ""))
         assert (row.lang_pred != "und", row.score > 0, row.cross_entropy is not None) == (has_letter,) * 3

@@ -26,7 +26,9 @@ def test_the_excess_of_full_sources_is_shared_again_until_none_is_over(spark):
     weights = frame(spark, "source string, weight double", [("a", 5), ("b", 2), ("c", 1), (None, 1), ("absent", 9)])
     mixed = mix_sources(documents(spark, rows), weights, [1.5])
     taken = draw_mix(mixed).groupBy("source", "source_size", "targets").agg(F.sum("size"))
-    assert rows_of(taken) == [("a", 10, [20], 20), ("b", 300, [600], 600), ("c", 345, [440], 440), (None, 345, [440], 440)]
+    assert rows_of(taken) == [
+        ("a", 10, [20], 20), ("b", 300, [600], 600), ("c", 345, [440], 440), (None, 345, [440], 440)
+    ]
     assert not any(word in plan_of(mixed) for word in ("Python", "Arrow", "Pandas"))
 
 
@@ -52,7 +54,9 @@ def test_thresholds_pick_what_sorting_by_hash_would_and_mixes_are_nested(spark,
 
 
 def test_repeated_rows_go_together_and_unweighted_or_wordless_rows_are_not_taken(spark):
-    rows = [(1, "a b", None, "s")] * 2 + [(2, "c d e f", None, "s"), (3, None, None, "blank"), (4, "g h", None, "other")]
+    rows = [(1, "a b", None, "s")] * 2 + [
+        (2, "c d e f", None, "s"), (3, None, None, "blank"), (4, "g h", None, "other")
+    ]
     weights = frame(spark, "source string, weight double", [("s", 1), ("s", 1), ("blank", 1), ("other", None)])
     docs = with_clashing_columns(documents(spark, rows)).withColumns({"Size": F.lit("own"), "ticket": F.lit(1)})
     mixed = mix_sources(docs, weights, [0.4])

@@ -65,7 +65,9 @@ def test_exactly_one_row_of_each_class_stays(spark):
     generator = random.Random(3)
     first, second = prose(generator, 200), prose(generator, 200)
     near = edited(generator, first, 1)
-    rows = [(5, first), (3, near), (3, near), (None, first), (7, second), (8, None), (9, None), (None, "a"), (None, "A")]
+    rows = [
+        (5, first), (3, near), (3, near), (None, first), (7, second), (8, None), (9, None), (None, "a"), (None, "A")
+    ]
     result = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
     kept = [(doc_id, text and text.lower()) for doc_id, text in rows_of(result, "doc_id", "text")]
     assert kept == [(3, near), (7, second), (8, None), (9, None), (None, "a")]

@@ -26,11 +26,15 @@ def cloud(shape: str, count: int) -> np.ndarray:
     }[shape]
 
 
-@pytest.mark.parametrize(("shape", "per_shard"), [("sphere", 9000), ("sphere", 700), ("clusters", 700), ("mixed lengths", 700)])
+@pytest.mark.parametrize(
+    ("shape", "per_shard"), [("sphere", 9000), ("sphere", 700), ("clusters", 700), ("mixed lengths", 700)]
+)
 def test_recall_against_brute_force(spark, shape, per_shard):
     points = cloud(shape, 3000)
     vectors = vectors_of(spark, enumerate(points.tolist()))
-    result = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), vectors_per_shard=per_shard, queries_per_block=60)
+    result = nearest_neighbours(
+        vectors, vectors.where("vec_id % 20 = 0"), vectors_per_shard=per_shard, queries_per_block=60
+    )
     found = np.array(rows_of(result)).reshape(150, 20, 4)
     scores = points[::20] @ points.T
     scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf

@@ -42,7 +42,9 @@ def by_operator(spark, rows: list[tuple], width: int, **options) -> Counter:
 def test_a_repeat_is_cut_to_its_full_length_and_the_layout_around_it_stays(spark):
     passage = " ".join(f"p{n}" for n in range(30))
     twelve = " ".join(passage.split()[:12])
-    rows = [(1, f"a b c {passage} d"), (2, f" é\n\n{passage.replace(' ', '  ')}\tz\n"), (3, f"{twelve} y"), (4, passage)]
+    rows = [
+        (1, f"a b c {passage} d"), (2, f" é\n\n{passage.replace(' ', '  ')}\tz\n"), (3, f"{twelve} y"), (4, passage)
+    ]
     result = remove_repeats(documents(spark, rows))
     assert rows_of(result, "doc_id", "text", "n_words", "n_removed", "removed_spans") == [
         (1, rows[0][1], 34, 0, []),

@@ -72,7 +72,7 @@ def test_yes_or_no_labels_give_graded_predictions_on_held_out_sample_documents(s
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
     learned = fit_severity_model(docs, labels.where(~is_held_out).withColumnRenamed("toxic", "grade"), split_into=3)
-    scored = score_toxicity(docs.join(labels.where(is_held_out), "doc_id"), learned).select("toxic", "is_toxic").toPandas()
+    scored = score_toxicity(docs.join(labels.where(is_held_out), "doc_id"), learned).drop("text").toPandas()
     assert learned.grades == (0, 1, 2, 3)
     assert scored.is_toxic[scored.toxic == 1].mean() >= 0.95
     assert scored.is_toxic[scored.toxic == 0].mean() <= 0.005

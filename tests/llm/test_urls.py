@@ -47,7 +47,9 @@ def test_the_longest_fitting_rule_decides(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ] * 2
-    judged = judge_urls(with_clashing_columns(pages(spark, [case[0] for case in cases])), frame(spark, RULES, URL_RULES))
+    judged = judge_urls(
+        with_clashing_columns(pages(spark, [case[0] for case in cases])), frame(spark, RULES, URL_RULES)
+    )
     assert [row[1:] for row in rows_of(judged, "page_id", "url", "host", "path", "rule", "verdict")] == cases
     assert_clashing_columns_survive(judged)
     assert "Join" not in plan_of(judged)
@@ -64,7 +66,9 @@ def test_a_long_list_with_conflicts_and_ties_matches_brute_force(spark):
     places = [place() for _ in range(3000)]
     expected = []
     for number, (host, path) in enumerate(places):
-        fitting = [(len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         expected.append((number, *max(fitting, default=(None, "block"))[-2:]))
     useless = [(None, "/", "allow"), ("a.a", "/", None), ("a", ".b", "allow"), ("a.b/c", "", "allow")]
     urls = pages(spark, [f"http://{host}{path}" for host, path in places])
@@ -73,5 +77,6 @@ def test_a_long_list_with_conflicts_and_ties_matches_brute_force(spark):
 
 
 def test_no_rules_allow_everything_and_no_pages_give_nothing(spark):
-    assert rows_of(judge_urls(pages(spark, ["http://a.com/"]), frame(spark, RULES, [])), "rule", "verdict") == [(None, "allow")]
+    judged = judge_urls(pages(spark, ["http://a.com/"]), frame(spark, RULES, []))
+    assert rows_of(judged, "rule", "verdict") == [(None, "allow")]
     assert judge_urls(pages(spark, []), frame(spark, RULES, URL_RULES)).collect() == []
