@@ -72,7 +72,8 @@ WHERE change IS NOT NULL
 """
 
 _OCCURRENCES = f"""
-SELECT *, (row_number() OVER (PARTITION BY date, state_name ORDER BY {", ".join(STATE_MEASURES)}))::INTEGER AS occurrence
+SELECT *, (row_number() OVER (PARTITION BY date, state_name ORDER BY {", ".join(STATE_MEASURES)}))::INTEGER
+           AS occurrence
 FROM ({STATE_EXTRACT})
 """
 _CHANGED = ", ".join(

@@ -101,4 +101,5 @@ def _contributions(readings: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def _add_up_loads(totals: DataFrame) -> DataFrame:
-    return add_up(totals, F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received"))
+    span = F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")
+    return add_up(totals, *span)

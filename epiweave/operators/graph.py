@@ -80,7 +80,10 @@ def nearest_sources(
     """
     links = groups.where(F.size("members") > 1)
     blocks = _block_count(links, memberships_per_block)
-    memberships = _in_blocks(_with_ancestry(links), blocks, "ancestry") if blocks > 1 else _in_blocks(links, 1, "members")
+    if blocks > 1:
+        memberships = _in_blocks(_with_ancestry(links), blocks, "ancestry")
+    else:
+        memberships = _in_blocks(links, blocks, "members")
     fresh = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
     found = [fresh]
     for number in itertools.count(1):
@@ -115,7 +118,8 @@ def _with_ancestry(groups: DataFrame) -> DataFrame:
         if offers.isEmpty():
             break
         steps.append(offers.groupBy("cluster").agg(F.min("draw").alias("parent")))
-        borders = join_on_keys(offers, steps[-1], ["cluster"]).select(F.col("parent").alias("cluster"), "node").distinct()
+        joined = join_on_keys(offers, steps[-1], ["cluster"])
+        borders = joined.select(F.col("parent").alias("cluster"), "node").distinct()
 
     lines = offers.select("cluster", F.array("cluster").alias("ancestry"))
     for step in reversed(steps):

@@ -72,10 +72,15 @@ def landed_problems(feeds: Iterable[LandedFeed]) -> DataFrame:
     return folded.withColumn("record_number", number).select("feed", "file", "record_number", F.inline("problems"))
 
 
+def _text_array(texts: list[str | None]) -> Column:
+    """A constant array, built as one expression however long it is."""
+    return F.from_json(F.lit(json.dumps(texts)), "array<string>")
+
+
 def _judged(text: DataFrame, feed: Feed) -> DataFrame:
     header = [name for name in text.columns if name != RAGGED]
     declared = {heading: feed.type_of(name) for name, heading in feed.match(header).items()}
-    names, kinds = (F.from_json(F.lit(json.dumps(own)), "array<string>") for own in (header, [*map(declared.get, header)]))
+    names, kinds = _text_array(header), _text_array([declared.get(name) for name in header])
     fields = F.coalesce(csv_text.fields(F.col(RAGGED)), F.expr(f"array({', '.join(map(quoted, header))})"))
     records = text.select(
         F.lit(feed.name).alias("feed"),

@@ -155,7 +155,7 @@ def _folders(manifest: Manifest, partitions: Iterable[str]) -> list[str]:
 
 
 def _has_applied(manifest: Manifest, batch: Batch | None) -> bool:
-    """A source's batches up to its ``applied`` number are all in, and so are those that came ``ahead`` of their turn."""
+    """A source's batches up to its ``applied`` number are all in, as are those that came ``ahead`` of their turn."""
     return batch is not None and (
         batch.number <= manifest.get("applied", {}).get(batch.source, -1) or list(batch) in manifest.get("ahead", ())
     )

@@ -20,7 +20,7 @@ from epiweave.sources.pages import wastewater_records
 from epiweave.sources.replay import cut_into_batches
 from epiweave.sources.tables import read_table
 from tests.compare import assert_matches_sql
-from tests.support import day, feed_frame, frame, rows_of, stop_at_commit, write_feeds
+from tests.support import day, feed_frame, frame, rows_of, stop_at_commit, stored_rows, write_feeds
 
 
 def test_pages_load_once_and_rejects_are_quarantined(spark, tmp_path):
@@ -57,14 +57,18 @@ def test_a_rerun_takes_in_new_revised_and_backdated_rows(spark, tmp_path, job):
     first = [reading("07-01", 10, "07-02"), reading("07-02", 20, "07-03"), reading("08-01", 30, "08-02")]
     later = [reading("08-05", 40, "08-06"), reading("07-01", 50, "08-07")]
     backdated = [reading("07-02", 60, "07-04"), reading("08-01", 70, "08-02")]
-    for readings, code in ((first, "1"), (first + later, "1"), (first + later + backdated, "1"), (first + later + backdated, "2")):
+    readings, rebuild = [], getattr(jobs_sql, job.__name__.upper())
+    for arrived, code in ((first, "1"), (later, "1"), (backdated, "1"), ([], "2")):
+        readings += arrived
         data_dir = write_feeds(tmp_path, wastewater=readings, site_crosswalk=[("a", code)])
-        assert_matches_sql(job(spark, data_dir, f"{tmp_path}/output"), getattr(jobs_sql, job.__name__.upper()), data_dir)
+        assert_matches_sql(job(spark, data_dir, f"{tmp_path}/output"), rebuild, data_dir)
 
 
 def test_a_load_writes_only_its_own_means(spark, tmp_path):
     history, output = [reading(str(day("01-01", n)), 10, "07-30") for n in range(200)], tmp_path / "output"
-    jobs.wastewater_county_incremental(spark, write_feeds(tmp_path, wastewater=history, site_crosswalk=[("a", "1")]), str(output))
+    jobs.wastewater_county_incremental(
+        spark, write_feeds(tmp_path, wastewater=history, site_crosswalk=[("a", "1")]), str(output)
+    )
     data_dir = write_feeds(tmp_path, wastewater=[*history, reading("01-01", 30, "08-09")], site_crosswalk=[("a", "1")])
     means = jobs.wastewater_county_incremental(spark, data_dir, str(output), Parameters(previous_load=day("08-08")))
     assert rows_of(means.where("last_action != 'kept'")) == [(day("01-01"), "1", 2, None, 20, "updated")]
@@ -113,7 +117,9 @@ def test_changes_between_publications(spark):
 
 
 def test_rows_that_share_a_key_are_matched_by_occurrence(spark):
-    old = [(None, 1, 1.0), (None, 1, 1.0), (None, None, 5.0), ("same", 1, math.inf), ("noise", 1, 2.0), ("gone", 7, None)]
+    old = [
+        (None, 1, 1.0), (None, 1, 1.0), (None, None, 5.0), ("same", 1, math.inf), ("noise", 1, 2.0), ("gone", 7, None)
+    ]
     new = [(None, 1, 1.0, 3), (None, 2, 5.0, 1), ("same", 1, math.inf, 1), ("noise", 1, 2 + 1e-9, 1)]
     columns = "name string, beds bigint, rate double"
     changes = row_changes(frame(spark, columns, old), frame(spark, f"{columns}, copies bigint", new), ["name"])

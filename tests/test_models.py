@@ -181,9 +181,13 @@ def test_the_adjusted_trend_over_four_thousand_weeks(spark):
     rng = np.random.default_rng(3)
     chain = [range(first, first + 12) for first in range(0, 4010, 9) if first != 1998]
     far_apart = [[100, 3000], range(0, 1500, 70), [4100, 4400], [4400, 4700]]
-    cells = pd.DataFrame([(f"s{n}", week) for n, own in enumerate(chain + far_apart) for week in own], columns=["site", "week"])
+    cells = pd.DataFrame(
+        [(f"s{n}", week) for n, own in enumerate(chain + far_apart) for week in own], columns=["site", "week"]
+    )
     cells["level"] = rng.uniform(0, 100, len(cells))
-    readings = [(day("01-07", 7 * week), site, None, None, None, level) for site, week, level in cells.itertuples(index=False)]
+    readings = [
+        (day("01-07", 7 * week), site, None, None, None, level) for site, week, level in cells.itertuples(index=False)
+    ]
     trend = rows_of(site_effects.adjusted_trend(feed_frame(spark, WASTEWATER, readings)), "week", "adjusted_level")
 
     # The exact solution for each linked set, found the other way round: by eliminating the weeks.
@@ -192,7 +196,9 @@ def test_the_adjusted_trend_over_four_thousand_weeks(spark):
         table = linked.pivot(index="week", columns="site", values="level")
         reported, means = table.notna().to_numpy(float), table.mean(axis=1)
         shares = reported / reported.sum(axis=1, keepdims=True)
-        effects = np.linalg.lstsq(np.diag(reported.sum(axis=0)) - reported.T @ shares, table.sub(means, axis=0).sum())[0]
+        effects = np.linalg.lstsq(
+            np.diag(reported.sum(axis=0)) - reported.T @ shares, table.sub(means, axis=0).sum()
+        )[0]
         expected += list(means - shares @ (effects - effects.mean()))
     assert len(trend) > 4000
     assert [level for _, level in trend] == pytest.approx(expected, abs=1e-4)

@@ -87,7 +87,9 @@ def test_refreshing_stored_feeds_again_redoes_only_what_has_changed(spark, odd_d
     pq.write_table(feed_table(RESPIRATORY, [(day("05-06"),)]), data_dir / "respiratory.parquet")
     counts, files = run()
     assert counts == first[0] | {"respiratory": 1}
-    assert {str(file.parent.relative_to(output)) for file in first[1] - files} == {"landing/respiratory", "respiratory/current"}
+    assert {
+        str(file.parent.relative_to(output)) for file in first[1] - files
+    } == {"landing/respiratory", "respiratory/current"}
 
 
 def test_listing_the_jobs(capsys):

@@ -136,14 +136,15 @@ HISTORY = [upload(site, day("01-01", 9 * n)) for site in range(40) for n in rang
 LATE_UPLOAD = [upload(7, day("01-10"), received=day("01-25"))]
 
 
-@pytest.mark.parametrize("kind", [StateMeans, SiteStatus, SiteSessions, DistinctReadings])
-def test_after_a_long_history_one_row_causes_one_row_to_be_written(spark, output, kind):
+# A reading changes two means: its state's and the nation's.
+@pytest.mark.parametrize("kind, changed", [(StateMeans, 2), (SiteStatus, 1), (SiteSessions, 1), (DistinctReadings, 1)])
+def test_after_a_long_history_a_batch_writes_only_the_rows_that_it_changes(spark, output, kind, changed):
     job, written = kind(spark, output), []
     for number, rows in enumerate([HISTORY, LATE_UPLOAD]):
         job.apply(job.prepare(feed_frame(spark, WASTEWATER, rows)), Batch("test", number))
         written.append(stored_rows(output))
     assert written[0] >= 40
-    assert written[1] == written[0] + 1
+    assert written[1] == written[0] + changed
 
 
 def test_a_late_reading_is_joined_by_reading_only_its_own_day(spark, output, monkeypatch, settings):

@@ -76,7 +76,9 @@ def test_feed_key_audit(run):
 
 
 def test_feed_measure_profile(run):
-    deaths = [(day("05-01"), None, None, -2, math.nan), *[(day("05-31"), None, None, 4, None)] * 2, (None, None, None, 0, 1.5)]
+    deaths = [
+        (day("05-01"), None, None, -2, math.nan), *[(day("05-31"), None, None, 4, None)] * 2, (None, None, None, 0, 1.5)
+    ]
     assert run("feed_measure_profile", deaths=deaths) == [
         ("deaths", "covid_deaths", day("05-01"), 3, 0, 1, -2, 4, 2),
         ("deaths", "covid_deaths", None, 1, 0, 0, 0, 0, 0),
@@ -89,7 +91,9 @@ def test_unmatched_geographies(run):
     assert run(
         "unmatched_geographies",
         state_names=[*STATES, ("O2", "OHIO", True)],
-        cases_state=[(day("05-03"), "NYC"), (day("05-10"), "NYC"), (None, "NYC"), (None, " ny"), (None, "NY"), (None, None)],
+        cases_state=[
+            (day("05-03"), "NYC"), (day("05-10"), "NYC"), (None, "NYC"), (None, " ny"), (None, "NY"), (None, None)
+        ],
         wastewater=[reading("05-01", state="ohio "), reading("05-01", state="Ohio")],
     ) == [
         ("cases_state", " ny", 1, None, None, "New York"),
@@ -100,7 +104,15 @@ def test_unmatched_geographies(run):
 
 
 def test_lost_county_admissions(run):
-    keys = [("05-06", "1001"), ("05-07", "1001"), ("08-26", "1001"), ("05-06", "2"), ("05-06", "3"), ("05-06", "3"), ("05-06", None)]
+    keys = [
+        ("05-06", "1001"),
+        ("05-07", "1001"),
+        ("08-26", "1001"),
+        ("05-06", "2"),
+        ("05-06", "3"),
+        ("05-06", "3"),
+        ("05-06", None),
+    ]
     assert run(
         "lost_county_admissions",
         hospital_county=[(day(date), code, "A", None, 5.0) for date, code in keys],
@@ -116,7 +128,8 @@ def test_lost_county_admissions(run):
 
 def test_national_sum_blockers(run):
     first = day("2020-07-31")
-    rows = [hospital(first, "NY", beds=10, admissions=(3, None))] * 2 + [hospital(first, None, beds=None, admissions=(4, 1))]
+    rows = [hospital(first, "NY", beds=10, admissions=(3, None))] * 2
+    rows += [hospital(first, None, beds=None, admissions=(4, 1))]
     rows += [hospital(day("2020-07-30"), "NY", beds=None), hospital(day("05-01"), "OH", beds=None)]
     assert run("national_sum_blockers", hospital_state=rows) == [
         (first, "admissions", "NY", 1, 5),
@@ -126,7 +139,8 @@ def test_national_sum_blockers(run):
 
 
 def test_repeat_inflation(run):
-    rows = [hospital(day("05-01"), "NY", admissions=(3, 1))] * 3 + [hospital(day(d), "OH", admissions=(2, 0)) for d in ("05-01", "05-02")]
+    rows = [hospital(day("05-01"), "NY", admissions=(3, 1))] * 3
+    rows += [hospital(day(d), "OH", admissions=(2, 0)) for d in ("05-01", "05-02")]
     assert run("repeat_inflation", hospital_state=rows, cases_state=[(day("05-03"), "NY", None)] * 2) == [
         ("admissions", day("05-01"), 2, 14, 6),
         ("new_cases", day("05-06"), 1, None, None),
@@ -139,7 +153,14 @@ def test_county_state_case_reconciliation(run):
     assert run(
         "county_state_case_reconciliation",
         state_names=STATES,
-        cases_state=[(week, "NY", 4), (week, "NY", 4), (week, "NYC", 4), (week, "OH", 6), (week, "PR", 1), (day("05-03"), "NY", 1)],
+        cases_state=[
+            (week, "NY", 4),
+            (week, "NY", 4),
+            (week, "NYC", 4),
+            (week, "OH", 6),
+            (week, "PR", 1),
+            (day("05-03"), "NY", 1),
+        ],
         cases_county_wide=[
             wide_row(uid, None, day("05-03"), [first, *[None] * 6, last], province_state=state)
             for uid, (state, first, last) in enumerate(counties)
@@ -151,15 +172,20 @@ def test_join_full_panel(run):
     week = day("05-13")
     assert run(
         "join_full_panel",
-        hospital_county=[(week, code, None, None, None, None, rate) for code, rate in (("1001", 2), ("01001", 3), (None, math.nan))],
+        hospital_county=[
+            (week, code, None, None, None, None, rate) for code, rate in (("1001", 2), ("01001", 3), (None, math.nan))
+        ],
         hospital_county_legacy=[(day("05-11"), "01001", None, None, None, 7.0)],
-        wastewater=[reading(week, level, county="1001.0") for level in (10, 10, 40, 999)] + [reading(week, 5), reading(None, 6)],
+        wastewater=[
+            reading(week, level, county="1001.0") for level in (10, 10, 40, 999)
+        ] + [reading(week, 5), reading(None, 6)],
     ) == [(week, "01001", 3, 7, 20, 3), (week, None, None, None, 5, 2), (None, None, None, None, 6, 1)]
 
 
 def test_site_reporting_gaps(run):
     readings = [reading(date) for date in ("05-01", "05-02", "05-02", "05-04", None)]
-    assert run("site_reporting_gaps", wastewater=[*readings, reading("05-07", site=None), reading("05-07", site="new")]) == [
+    readings += [reading("05-07", site=None), reading("05-07", site="new")]
+    assert run("site_reporting_gaps", wastewater=readings) == [
         ("s", day("05-03"), day("05-03"), 1, False),
         ("s", day("05-05"), day("05-07"), 3, True),
     ]
@@ -168,7 +194,9 @@ def test_site_reporting_gaps(run):
 def test_wastewater_reporting_delay(run):
     delays = [-1, 0, 1, 2, 3, 4, 5, 6, 7, 20]
     readings = [reading("05-10", None, f"s{n}", state="Ohio", received=f"05-{10 + n:02d}T23:59") for n in delays]
-    readings += [reading("05-10", level, site, state="Ohio") for level, site in ((math.nan, "s0"), (5, "s1"), (5, None))]
+    readings += [
+        reading("05-10", level, site, state="Ohio") for level, site in ((math.nan, "s0"), (5, "s1"), (5, None))
+    ]
     assert run("wastewater_reporting_delay", wastewater=readings) == [("Ohio", day("05-01"), 10, 1, 3, 7, 20)]
 
 
@@ -180,7 +208,8 @@ def test_approx_dominant_counties(run):
 
 def test_crosswalk_gaps(run):
     readings = [reading("05-01", 1, "tie", county=code) for code in ("9", "8", None)] + [reading("05-09", 999, "tie")]
-    readings += [reading("05-02", 1, site) for site in ("listed", "listed blank")] + [reading("05-01", 1, "coded", county="1")]
+    readings += [reading("05-02", 1, site) for site in ("listed", "listed blank")]
+    readings += [reading("05-01", 1, "coded", county="1")]
     assert run("crosswalk_gaps", wastewater=readings, site_crosswalk=[("listed", "1"), ("listed blank", None)]) == [
         ("listed blank", 1, 1, day("05-02"), None),
         ("tie", 3, 1, day("05-01"), "00008"),
@@ -222,7 +251,9 @@ def test_site_outliers_need_over_25_points_and_five_values_within_a_week(run):
     readings = [reading("05-15", level, site) for site, (level, _) in sites.items()] + [reading("05-15", 999, "exact")]
     readings += [reading(day("05-15", n), 10, site) for site, (_, first) in sites.items() for n in (first, 0, 1, 2, 7)]
     readings += [reading(day("05-15", n), level, "even") for n, level in enumerate([20, 44, 45, 46, 47, 48])]
-    assert run("site_outliers", wastewater=readings) == [("even", day("05-15"), 20, 45.5, 6), ("over", day("05-15"), 35.5, 10, 5)]
+    assert run("site_outliers", wastewater=readings) == [
+        ("even", day("05-15"), 20, 45.5, 6), ("over", day("05-15"), 35.5, 10, 5)
+    ]
 
 
 def test_smoothing_decays_by_calendar_days(run):
@@ -258,7 +289,9 @@ def test_icu_strain_starts_at_exactly_90_percent_and_ends_at_a_hole(run):
 
 
 def test_nowcast_test_volume(run):
-    postings = [("01-07", 0, 1), ("01-07", 6, 10), ("01-07", 35, 40), ("01-14", 4, 30), ("01-14", 41, 60), ("01-14", 42, 99)]
+    postings = [
+        ("01-07", 0, 1), ("01-07", 6, 10), ("01-07", 35, 40), ("01-14", 4, 30), ("01-14", 41, 60), ("01-14", 42, 99)
+    ]
     postings += [("03-04", 4, 8), ("03-04", 4, 8), ("03-04", 11, 0), ("03-11", 34, 5), ("03-18", -1, 7)]
     rows = [(day(week), "National", day(week, age), None, tests) for week, age, tests in postings]
     assert run("nowcast_test_volume", lab_tests=rows) == [
@@ -270,7 +303,9 @@ def test_nowcast_test_volume(run):
 def test_alerts_start_at_exactly_one_and_a_half_times_twenty(run):
     weeks = {"exact": (20, 30), "slower": (20, 29), "small": (19, 60), "hole": (20, 60), None: (20, 60)}
     rows = [
-        hospital(day("05-01", n), state, admissions=({0: last, 13: this}.get(n, 0), None if (state, n) == ("hole", 5) else 0))
+        hospital(
+            day("05-01", n), state, admissions=({0: last, 13: this}.get(n, 0), None if (state, n) == ("hole", 5) else 0)
+        )
         for state, (last, this) in weeks.items()
         for n in [*range(14), 13]
     ]
@@ -279,7 +314,12 @@ def test_alerts_start_at_exactly_one_and_a_half_times_twenty(run):
 
 def test_release_findings(spark):
     week = day("05-06")
-    rows = [("A", 0, 100.0, -5.0, 1), ("B", -1, 100.5, None, 2), ("B", -1, math.inf, -math.inf, 1), (None, None, None, None, 1)]
+    rows = [
+        ("A", 0, 100.0, -5.0, 1),
+        ("B", -1, 100.5, None, 2),
+        ("B", -1, math.inf, -math.inf, 1),
+        (None, None, None, None, 1),
+    ]
     columns = "date date, name string, beds bigint, deaths_pct double, ww_pct_change double, copies bigint"
     assert rows_of(release_findings(frame(spark, columns, [(week, *row) for row in rows]), "name").drop("date")) == [
         ("B", "infinite", "deaths_pct", 1),
@@ -293,7 +333,11 @@ def test_release_findings(spark):
 
 def test_each_headline_figure_has_its_own_dates(spark):
     rows = [("05-06", 1, 2.5), ("05-07", 2, math.inf), ("05-13", 3, None), ("05-13", 4, None), ("05-21", 9, 9.0)]
-    extract = frame(spark, "name string, date date, beds bigint, rate double", [(name, day(d), *rest) for d, *rest in rows for name in ("A", None)])
+    extract = frame(
+        spark,
+        "name string, date date, beds bigint, rate double",
+        [(name, day(d), *rest) for d, *rest in rows for name in ("A", None)],
+    )
     assert rows_of(latest_values(extract, "name", as_of=day("05-20"))) == [
         ("A", "beds", day("05-13"), 4, 7, day("05-06"), 1),
         ("A", "rate", day("05-06"), 2.5, 14, None, None),
