@@ -25,8 +25,9 @@ from epiweave.workspace import materialize
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 1_000
 
-# The test statistic that one term in 10,000 reaches by chance.
-_LEAST_EVIDENCE = 15.1
+# The test statistics that one term in 10,000 and one in 100 reach by chance. Few labels cannot give strong
+# evidence for many terms, so weak evidence is enough to be among the first few.
+_STRONG_EVIDENCE, _WEAK_EVIDENCE, _FEW_TERMS = 15.1, 6.6, 64
 # How many times more often toxic texts must have a term than clean ones.
 _LEAST_LIFT = 8
 _PENALTY = 0.5
@@ -108,7 +109,8 @@ def fit_severity_model(
     if not terms:
         return SeverityModel()
     known = F.array_intersect("terms", F.split(F.lit(" ".join(terms)), " "))
-    table = examples.select("grade", F.size("terms").alias("size"), known.alias("terms")).toArrow()
+    described = examples.withColumns({"order": F.xxhash64("terms"), "size": F.size("terms"), "terms": known})
+    table = described.toArrow().sort_by("order")
     rows = pc.list_parent_indices(table["terms"].combine_chunks()).to_numpy()
     columns = places_in(table["terms"].combine_chunks().flatten(), pa.array(terms))
     labelled, sizes, penalties = table["grade"].to_numpy(), table["size"].to_numpy(), _PENALTY / evidence
@@ -148,8 +150,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.n
     rates = {kind: F.col(kind) / total for kind, total in totals.items()}
     evidence = 2 * sum(F.coalesce(F.col(kind) * F.log(rate / overall), F.lit(0.0)) for kind, rate in rates.items())
     terms = examples.select("grade", F.explode("terms").alias("term")).groupBy("term").agg(*counts)
-    telling = terms.where((rates["toxic"] > _LEAST_LIFT * rates["clean"]) & (evidence >= _LEAST_EVIDENCE))
+    telling = terms.where((rates["toxic"] > _LEAST_LIFT * rates["clean"]) & (evidence >= _WEAK_EVIDENCE))
     best = telling.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
+    best[_FEW_TERMS:] = [row for row in best[_FEW_TERMS:] if row.evidence >= _STRONG_EVIDENCE]
     return [row.term for row in best], np.array([row.evidence for row in best])
 
 
