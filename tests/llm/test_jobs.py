@@ -14,6 +14,7 @@ import pytest
 
 import corpus_pipeline
 from epiweave.llm import jobs, jobs_sql
+from epiweave.llm.__main__ import main
 from epiweave.workspace import materialize
 from tests.compare import assert_same_table, run_sql
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose, with_clashing_columns
@@ -46,6 +47,18 @@ def test_every_sample_document_decodes_to_itself(spark, data_root):
     assert digests == sorted((doc["doc_id"], hashlib.sha256(doc["text"].encode()).hexdigest()) for doc in docs)
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [("page_texts", "pages"), ("document_fingerprints", "documents"), ("toxicity_grades", "documents")],
+)
+def test_the_command_line_saves_a_result_for_every_row(data_root, tmp_path, job, table):
+    main([job, str(data_root / "sf0.001"), "--save", str(tmp_path / "result")])
+    assert len(pq.read_table(tmp_path / "result").drop_null()) == len(
+        pq.read_table(data_root / f"sf0.001/{table}.parquet")
+    )
+
+
 def write_corpus(folder: Path, texts: list[tuple], labels: list[tuple]) -> str:
     rows = [{"doc_id": n, "text": text, "source": f"s{(n or 0) % 3}", "n_chars": len(text or "")} for n, text in texts]
     schema = DOCUMENTS.append(pa.field("n_chars", pa.int64()))
