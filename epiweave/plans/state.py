@@ -239,6 +239,16 @@ def _merged_feeds(read: FeedReader, parameters: Parameters, cluster_by: Sequence
     return merge_feeds(hospital, full=[deaths, wastewater], left=[tests, cases], keys=KEYS, cluster_by=cluster_by)
 
 
+def _unnamed_parts(read: FeedReader) -> FeedReader:
+    """A reader of only those rows that can end up without a name, so that no others are shuffled for them."""
+    parts = {
+        HOSPITAL_STATE: read(HOSPITAL_STATE).join(read(STATE_NAMES), F.col("state") == F.col("code"), "left_anti"),
+        WASTEWATER: read(WASTEWATER).where(~present("reporting_jurisdiction")),
+        CASES_STATE: read(CASES_STATE).where(F.lit(False)),
+    }
+    return lambda feed: parts[feed] if feed in parts else read(feed)
+
+
 def _counted_panel(read: FeedReader, parameters: Parameters) -> DataFrame:
     ties = ["admissions", *BED_MEASURES, "ww_percentile", "ww_pct_change", "new_cases", COPY_NUMBER]
     series = Series(["state_name"], ["date", "state_code", *ties])
@@ -249,8 +259,9 @@ def _counted_panel(read: FeedReader, parameters: Parameters) -> DataFrame:
         # The calendar bounds a named series. But all unknown codes share the one unnamed series, which an
         # outdated lookup can make as large as the feed, so that one is merged and evaluated day by day.
         is_named = present("state_name")
-        unnamed = separate_copies(_merged_feeds(read, parameters, cluster_by=KEYS).where(~is_named), TREND_REACH)
-        by_day = derive_in_blocks(unnamed, series, _with_trend, TREND_REACH, F.unix_date("date"))
+        unnamed = _merged_feeds(_unnamed_parts(read), parameters, cluster_by=KEYS).where(~is_named)
+        day = F.unix_date("date")
+        by_day = derive_in_blocks(separate_copies(unnamed, TREND_REACH), series, _with_trend, TREND_REACH, day)
         trended = _with_trend(merged.where(is_named), series).unionByName(by_day)
     return with_available_beds(trended).select(*LAYOUT.labels, COPIES)
 

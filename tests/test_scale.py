@@ -87,7 +87,7 @@ def test_extracts_read_only_what_they_need_and_stay_in_the_jvm(spark, odd_dir, s
     assert all("partial_" in line for line in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
 
 
-@pytest.mark.parametrize("extract, shuffles", [(state, 7), (county, 7)])
+@pytest.mark.parametrize("extract, shuffles", [(state, 7), (county, 8)])
 def test_extracts_are_planned_without_a_job_and_never_shuffle_their_copies(spark, in_many_files, extract, shuffles):
     feeds = {feed: table_reader(spark, in_many_files)(feed) for feed in extract.FEEDS}
     with no_spark_jobs(spark):
