@@ -6,33 +6,34 @@ are visited twice. The first visit has only signatures and prunes pairs by their
 reaching the threshold. Only texts with a surviving pair are fetched for the second, which computes
 those pairs' exact similarity.
 
-No pair ever leaves a task. A tile reports one row per text, with its number of links and one text
-that it is connected to, so a group of near copies yields rows in proportion to its size.
+A tile reports one row per text, with its number of links and one text that it is connected to, so a
+group of near copies yields rows in proportion to its size. Counting links takes every tile. Classes alone
+do not: a huge bucket is first compared with its leading blocks only, and after that only the texts that
+are still outside its main class are compared with all the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiweave.llm.arrays import owners_of, portions, ranges, run_offsets
+from epiweave.functions.measures import clamp
 from epiweave.llm.columns import unused_name, with_lookup
 from epiweave.llm.minhash import Similarity
-from epiweave.llm.texts import WORD, over_texts, slices, valid_text
+from epiweave.llm.texts import WORD, over_texts, valid_text
+from epiweave.llm.tiles import TILE, screen, verify
 from epiweave.operators.graph import connected_components
 from epiweave.operators.joins import join_on_keys
 from epiweave.workspace import materialize
 
-TEXTS_PER_BLOCK = 1024
-SHINGLES_PER_BLOCK = 500_000
+# Powers of two, so that the shares of a block that texts take add up exactly, in any order.
+TEXTS_PER_BLOCK = 1 << 10
+SHINGLES_PER_BLOCK = 1 << 19
+LEADING_BLOCKS = 4
 
-_TILE = ("bucket", "low", "high")
-_CELLS_AT_ONCE = 250_000
+_LINKS = "node long, peer long, links long"
 
 
 def similarity_classes(
@@ -44,11 +45,15 @@ def similarity_classes(
     A null or blank text is linked to nothing. A row without an id takes part, but does not name a class.
     An empty table gives an empty table.
     """
-    classes = _classify(docs, similarity, texts_per_block).where("n_links > 0").select("digest", "class_id", "n_links")
+    join = _Join(docs, similarity, texts_per_block)
+    links = join.links(join.members.withColumn("open_blocks", F.col("blocks")))
+    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    classes = join.classes(_components(links)).join(degrees, "node", "left").select("digest", "class_id", n_links)
     return with_lookup(
         docs,
         _digest(),
-        classes,
+        classes.where("n_links > 0"),
         lambda found: {
             "class_id": F.coalesce(found["class_id"], F.col("doc_id")),
             "n_links": F.coalesce(found["n_links"], F.lit(0)),
@@ -56,17 +61,23 @@ def similarity_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, texts_per_block: int = TEXTS_PER_BLOCK
+) -> DataFrame:
     """Keep exactly one row of each of the ``similarity_classes``: the one with the smallest id.
 
     Null ids come last, and ties are broken by content. Of rows with the same id and text one stays;
     apart from that, all null and blank texts stay.
     """
-    key = unused_name(docs, "row_key")
-    leaders = _classify(docs, similarity, TEXTS_PER_BLOCK).where("leads").select(F.col("row_key").alias(key))
-    rows = _distinct_rows(docs, key)
-    leads = unused_name(rows, "leads")
-    marked = rows.join(leaders.withColumn(leads, F.lit(True)), key, "left")
+    join = _Join(docs, similarity, texts_per_block)
+    links = join.links(join.members.withColumn("open_blocks", F.lit(LEADING_BLOCKS)))
+    unfinished = join.members.where(F.col("blocks") > LEADING_BLOCKS)
+    if not unfinished.isEmpty():
+        links = links.unionByName(join.links(_opened_for_strays(unfinished, _components(links))))
+
+    key, leads = unused_name(docs, "row_key"), unused_name(docs, "leads")
+    leaders = join.classes(_components(links)).where("leads").select("row_key", "leads").toDF(key, leads)
+    marked = _distinct_rows(docs, key).join(leaders, key, "left")
     return marked.where(F.col(leads) | ~F.coalesce(valid_text().rlike(WORD), F.lit(False))).drop(key, leads)
 
 
@@ -88,35 +99,34 @@ def _distinct_rows(docs: DataFrame, key: str) -> DataFrame:
     return ranked.where(F.col(rank) == 1).drop(rank)
 
 
-def _classify(docs: DataFrame, similarity: Similarity, texts_per_block: int) -> DataFrame:
-    """Each distinct text with words: its ``class_id``, its ``n_links`` and whether it ``leads`` its class."""
-    texts = _distinct_texts(docs, similarity)
-    tiles = _tiles(texts, similarity, texts_per_block).join(texts.select("node", "signature"), "node")
-    plausible = _in_tile_order(tiles).mapInArrow(partial(_screen, similarity), tiles.drop("signature").schema)
-    contents = _distinct_rows(docs.select("doc_id", valid_text().alias("text")), "row_key").drop("doc_id")
-    fetched = plausible.join(texts.select("node", "signature", "copies", "row_key"), "node").join(contents, "row_key")
-    verified = _in_tile_order(fetched.drop("row_key")).mapInArrow(
-        partial(_verify, similarity), "node long, peer long, links long"
-    )
-    links = materialize(verified.groupBy("node", "peer").agg(F.sum("links").alias("links")), "links")
-
-    components = connected_components(links.where("node != peer").select(F.array("peer", "node").alias("members")))
-    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    members = texts.join(components.join(degrees, "node"), "node", "left").select(
-        "digest",
-        "row_key",
-        "first_id",
-        F.coalesce("component", "node").alias("component"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest"))
-    return join_on_keys(members, members.groupBy("component").agg(first.alias("leader")), ["component"]).select(
-        "digest",
-        "row_key",
-        "n_links",
-        F.col("leader.first_id").alias("class_id"),
-        (F.col("leader.digest") == F.col("digest")).alias("leads"),
-    )
+class _Join:
+    """A corpus's distinct ``texts``, each a numbered ``node``, and the ``members`` of the buckets that they share."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, texts_per_block: int):
+        self._docs, self._similarity = docs.select("doc_id", valid_text().alias("text")), similarity
+        self.texts = _distinct_texts(docs, similarity)
+        self.members = _bucket_members(self.texts, similarity, texts_per_block)
+
+    def links(self, members: DataFrame) -> DataFrame:
+        """Compare each bucket's first ``open_blocks`` with all its blocks, and sum ``links`` by node and ``peer``."""
+        partners = F.when(F.col("block") < F.col("open_blocks"), F.col("blocks")).otherwise(F.col("open_blocks"))
+        placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+        tiles = placed.select("node", "bucket", "block", low, high)
+        signed = tiles.join(self.texts.select("node", "signature"), "node")
+        plausible = _in_tile_order(signed).mapInArrow(partial(screen, self._similarity), tiles.schema)
+        described = plausible.join(self.texts.select("node", "signature", "copies", "row_key"), "node")
+        fetched = described.join(_distinct_rows(self._docs, "row_key"), "row_key").drop("row_key", "doc_id")
+        found = _in_tile_order(fetched).mapInArrow(partial(verify, self._similarity), _LINKS)
+        return materialize(found.groupBy("node", "peer").agg(F.sum("links").alias("links")), "links")
+
+    def classes(self, components: DataFrame) -> DataFrame:
+        """The texts with their ``class_id``, and whether each ``leads`` its class."""
+        texts = self.texts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest"))
+        led = join_on_keys(texts, texts.groupBy("component").agg(first.alias("leader")), ["component"])
+        leads = F.col("leader.digest") == F.col("digest")
+        return led.withColumns({"class_id": F.col("leader.first_id"), "leads": leads})
 
 
 def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -132,112 +142,49 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(numbered, "signatures").where("shingles > 0")
 
 
-def _tiles(texts: DataFrame, similarity: Similarity, texts_per_block: int) -> DataFrame:
-    """Each ``node`` with its tiles and its ``block`` in them. A ``bucket``'s last byte is its band."""
+def _bucket_members(texts: DataFrame, similarity: Similarity, texts_per_block: int) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that it shares, with its ``block`` of the ``blocks`` there and its ``load``."""
     values = F.col("signature").substr(F.col("band") * similarity.rows + 1, F.lit(similarity.rows))
     banded = texts.select("*", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band"))
     members = banded.select("node", F.shiftleft(F.xxhash64(values), 8).bitwiseOR(F.col("band")).alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = join_on_keys(members, shared, ["bucket"]).join(texts.select("node", "shingles"), "node")
-    members = materialize(members, "buckets")
+    load = clamp(F.col("shingles") / SHINGLES_PER_BLOCK, 1 / texts_per_block, 1).alias("load")
+    members = materialize(join_on_keys(members, shared, ["bucket"]).join(texts.select("node", load), "node"), "buckets")
 
-    load = F.greatest(F.count("*") / texts_per_block, F.sum("shingles") / SHINGLES_PER_BLOCK)
     buckets = members.groupBy("bucket").agg(
-        F.least(F.ceil(load), F.count("*")).cast("int").alias("blocks"),
+        F.ceil(F.sum("load")).cast("int").alias("blocks"),
         F.min("node").alias("first"),
         F.bit_xor(F.xxhash64("node")).alias("company"),
     )
     # Of buckets with the very same members, only the one of the earliest band can have a pair of its own.
     earliest = F.min_by("bucket", F.col("bucket").bitwiseAND(255))
     buckets = buckets.groupBy("first", "company", "blocks").agg(earliest.alias("bucket")).select("bucket", "blocks")
-    placed = members.join(buckets, "bucket").select(
-        "node",
-        "bucket",
-        F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    return materialize(members.join(buckets, "bucket").withColumn("block", _one_of("blocks")), "members")
+
+
+def _one_of(blocks: str) -> Column:
+    """A node's block. Nodes keep their order in every bucket, so the same ones lead wherever they are."""
+    return (F.shiftrightunsigned(F.xxhash64("node"), 12) / 2**52 * F.col(blocks)).cast("int")
+
+
+def _opened_for_strays(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Deal buckets anew, with the members outside each one's largest component in open blocks of their own."""
+    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    divided = loads.groupBy("bucket").agg(
+        F.max_by("component", "load").alias("main"),
+        F.ceil(F.sum("load") - F.max("load")).cast("int").alias("open_blocks"),
+    )
+    members = join_on_keys(members, materialize(divided.where("open_blocks > 0"), "divided"), ["bucket"])
+    block = F.when(F.col("component") == F.col("main"), F.col("open_blocks") + _one_of("blocks"))
+    return members.withColumns(
+        {"block": block.otherwise(_one_of("open_blocks")), "blocks": F.col("open_blocks") + F.col("blocks")}
     )
-    return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 
 def _in_tile_order(members: DataFrame) -> DataFrame:
-    return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-
-
-def _tile_offsets(members: pa.Table) -> np.ndarray:
-    return run_offsets(*(members[name].to_numpy() for name in _TILE))
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no tile is split between two."""
-    unfinished = []
-    for batch in batches:
-        members = pa.Table.from_batches([*unfinished, batch])
-        last = _tile_offsets(members)[-2]
-        unfinished = members[last:].to_batches()
-        if last:
-            yield members[:last]
-    if unfinished:
-        yield pa.Table.from_batches(unfinished)
-
-
-def _plausible_pairs(similarity: Similarity, members: pa.Table) -> np.ndarray:
-    """The pairs of rows, in order, that share a tile and survive pruning."""
-    tiles, rows = _tile_offsets(members), np.arange(len(members))
-    tile = owners_of(np.diff(tiles))
-    blocks = run_offsets(tile, members["block"].to_numpy())
-    is_one_block = members["low"].to_numpy() == members["high"].to_numpy()
-    first_partner = np.where(is_one_block, rows + 1, np.repeat(blocks[1:], np.diff(blocks)))
-    partners = tiles[tile + 1] - first_partner
-    values, needed = similarity.band_values(members["signature"].combine_chunks()), similarity.needed_matches()
-    band = members["bucket"].to_numpy().astype(np.uint8)
-    kept = []
-    for part in portions(partners, _CELLS_AT_ONCE):
-        pairs = np.stack([np.repeat(rows[part], partners[part]), ranges(first_partner[part], partners[part])])
-        kept.append(similarity.prune(values, pairs, band, needed).astype(np.int32))
-    return np.hstack(kept)
-
-
-def _screen(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members of each tile that are in a plausible pair."""
-    for members in _whole_tiles(batches):
-        is_paired = np.zeros(len(members), bool)
-        is_paired[_plausible_pairs(similarity, members)] = True
-        yield from members.drop_columns("signature").filter(is_paired).to_batches()
-
-
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each linked member of a tile, with the rows that it ``links`` to there and the smallest connected ``peer``."""
-    for members in _whole_tiles(batches):
-        sets = [own for texts in slices(members["text"]) for own in similarity.shingle_sets(texts)]
-        pairs, tiles = _plausible_pairs(similarity, members), _tile_offsets(members)
-        nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
-        peers, links = nodes.copy(), np.zeros(len(members), np.int64)
-        for start, stop, own in zip(tiles, tiles[1:], np.split(pairs, np.searchsorted(pairs[0], tiles[1:-1]), axis=1)):
-            own = own - start
-            left, right = own[:, _jaccard(sets[start:stop], *own) >= similarity.threshold]
-            np.add.at(links[start:stop], left, copies[start:stop][right])
-            np.add.at(links[start:stop], right, copies[start:stop][left])
-            _spread_least(peers[start:stop], left, right)
-        yield pa.record_batch({"node": nodes, "peer": peers, "links": links}).filter(links > 0)
-
-
-def _jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of pairs of sets, from bitmaps of the items that more than one set has."""
-    sizes = np.array([len(own) for own in sets])
-    _, item, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = uses[item] > 1
-    bit = (np.cumsum(uses > 1) - 1)[item[is_shared]].astype(np.uint64)
-    bitmaps = np.zeros((len(sets), np.count_nonzero(uses > 1) // 64 + 1), np.uint64)
-    np.add.at(bitmaps, (owners_of(sizes)[is_shared], bit >> 6), np.uint64(1) << (bit & 63))
-    common, step = np.empty(len(left), np.int64), max(_CELLS_AT_ONCE // bitmaps.shape[1], 1)
-    for start in range(0, len(left), step):
-        part = slice(start, start + step)
-        common[part] = np.bitwise_count(bitmaps[left[part]] & bitmaps[right[part]]).sum(axis=1)
-    return common / (sizes[left] + sizes[right] - common)
-
-
-def _spread_least(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Lower the labels, in place, until linked rows agree."""
-    while (labels[left] != labels[right]).any():
-        np.minimum.at(labels, left, labels[right])
-        np.minimum.at(labels, right, labels[left])
+    return members.repartition(*TILE).sortWithinPartitions(*TILE, "block")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node != peer").select(F.array("peer", "node").alias("members")))

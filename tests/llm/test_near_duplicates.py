@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from epiweave.llm import near_duplicates
 from epiweave.llm.minhash import Similarity
 from epiweave.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from tests.llm.corpus import (
@@ -41,7 +42,9 @@ def by_brute_force(rows: list[tuple]) -> Counter:
     return Counter((*row, ids[number], links[number]) for number, row in enumerate(rows))
 
 
-def test_classes_and_links_match_brute_force_across_tiles(spark):
+@pytest.fixture(scope="module")
+def rows() -> list[tuple]:
+    """A group of near copies, a chain, shared boilerplate, pairs around the threshold, and odd rows."""
     generator = random.Random(2)
     original, chain, boilerplate = prose(generator, 120), prose(generator, 400).split(), prose(generator, 40)
     texts = [edited(generator, original, 1 + n % 3) for n in range(90)] + [original] * 30 + [original.upper()]
@@ -54,13 +57,33 @@ def test_classes_and_links_match_brute_force_across_tiles(spark):
     texts += [long, edited(generator, long, 300), "Two  words", "two words", *ODD_TEXTS, *ODD_TEXTS]
     generator.shuffle(texts)
     rows = list(enumerate(texts))
-    rows += [*rows[:10], (None, original), (None, "only without an id"), (None, "only without an id")]
+    return [*rows, *rows[:10], (None, original), (None, "only without an id"), (None, "only without an id")]
 
+
+def test_classes_and_links_match_brute_force_across_tiles(spark, rows):
     result = similarity_classes(with_clashing_columns(documents(spark, rows)), texts_per_block=16)
     assert Counter(rows_of(result, "doc_id", "text", "class_id", "n_links")) == by_brute_force(rows)
     assert_clashing_columns_survive(result)
 
 
+def test_skipping_tiles_within_a_class_loses_no_duplicate(spark, rows):
+    leaders = {(doc_id, text) for doc_id, text, class_id, _ in by_brute_force(rows) if doc_id == class_id}
+    kept = drop_near_duplicates(documents(spark, rows), texts_per_block=2)
+    assert Counter(rows_of(kept, "doc_id", "text")) == Counter(leaders)
+
+
+def test_dropping_a_large_group_of_near_copies_takes_work_in_proportion_to_it(spark, monkeypatch):
+    generator, in_tile_order, sent = random.Random(20), near_duplicates._in_tile_order, []
+    monkeypatch.setattr(
+        near_duplicates, "_in_tile_order", lambda members: sent.append(members) or in_tile_order(members)
+    )
+    original = prose(generator, 300)
+    docs = documents(spark, [(number, edited(generator, original, 1)) for number in range(600)])
+    assert rows_of(drop_near_duplicates(docs, Similarity(bands=6, rows=2), texts_per_block=4), "doc_id") == [(0,)]
+    # Comparing all blocks would send each text to about 140 tiles in each of the six bands.
+    assert sum(screened.count() for screened in sent[::2]) < 600 * 6 * 12
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     generator = random.Random(3)
     first, second = prose(generator, 200), prose(generator, 200)
