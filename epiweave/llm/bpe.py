@@ -44,18 +44,20 @@ _NEWER = regex.compile("[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(poi
 
 _ID = np.dtype("<u4")
 _NO_TOKEN = _BEFORE_ALL_MERGES = -1
-_REMEMBERED = 300_000
+_REMEMBERED_KEYS, _REMEMBERED_CHARACTERS = 400_000, 5_000_000
 
 
 class _Memo(dict):
     """A table that fills itself on demand, and starts afresh when it is full."""
 
     def __init__(self, compute: Callable):
-        self._compute = compute
+        self._compute, self._characters = compute, 0
 
     def __missing__(self, key):
-        if len(self) >= _REMEMBERED:
+        if len(self) >= _REMEMBERED_KEYS or self._characters >= _REMEMBERED_CHARACTERS:
             self.clear()
+            self._characters = 0
+        self._characters += len(key)
         value = self[key] = self._compute(key)
         return value
 

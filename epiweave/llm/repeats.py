@@ -56,7 +56,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, *, chunk_bytes: int = C
 
     A null text stays null and has no words. A row without an id neither loses words nor causes a loss.
     Rows with equal ids, repeated rows among them, are not earlier than each other, and a document's
-    repeats of itself stay. An empty table gives an empty table.
+    repeats of itself stay. An empty table gives an empty table. Copies of a text are spread by their ids,
+    so reduce a row that is repeated millions of times, id and all, first.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
