@@ -10,6 +10,7 @@ the harder a ridge penalty shrinks it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiweave.llm.arrays import lists_of, places_in
+from epiweave.llm.arrays import lists_of, owners_of, places_in
 from epiweave.llm.columns import with_fields
-from epiweave.llm.texts import over_texts, split_terms
+from epiweave.llm.texts import over_texts, split_terms, split_words
 from epiweave.workspace import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_000
+MAX_TERMS = 10_000
 
 # The test statistics that one term in 10,000 and one in 100 reach by chance. Few labels cannot give strong
 # evidence for many terms, so weak evidence is enough to be among the first few.
@@ -103,16 +104,15 @@ def fit_severity_model(
     graded = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = graded.select("grade", over_texts(_distinct_terms, "string").alias("terms"))
     examples = materialize(examples.groupBy("terms").agg(F.max("grade").alias("grade")), "examples")
-    examples = examples.withColumn("terms", F.array_remove(F.split("terms", " "), ""))
 
     terms, evidence = _telling_terms(examples, max_terms)
     if not terms:
         return SeverityModel()
-    known = F.array_intersect("terms", F.split(F.lit(" ".join(terms)), " "))
-    described = examples.withColumns({"order": F.xxhash64("terms"), "size": F.size("terms"), "terms": known})
-    table = described.toArrow().sort_by("order")
-    rows = pc.list_parent_indices(table["terms"].combine_chunks()).to_numpy()
-    columns = places_in(table["terms"].combine_chunks().flatten(), pa.array(terms))
+    features = over_texts(partial(_features, terms), "size long, columns array<int>", "terms")
+    described = with_fields(examples, features, "size", "columns").withColumn("terms", F.xxhash64("terms"))
+    table = described.toArrow().sort_by("terms")
+    lists = table["columns"].combine_chunks()
+    rows, columns = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
     labelled, sizes, penalties = table["grade"].to_numpy(), table["size"].to_numpy(), _PENALTY / evidence
 
     weights, (allowance,), thresholds = _fit(rows, columns, sizes, labelled, penalties)
@@ -139,6 +139,14 @@ def _distinct_terms(texts: pa.StringArray) -> pa.StringArray:
     return pc.binary_join(lists_of(words.vocabulary.take(order[ranks]), owners, len(texts)), " ")
 
 
+def _features(terms: list[str], examples: pa.StringArray) -> pa.StructArray:
+    """Each example's number of terms, and the places in ``terms`` of those that it has."""
+    words = split_words(examples)
+    places = places_in(words.vocabulary, pa.array(terms))[words.codes]
+    columns = lists_of(places[places >= 0], owners_of(words.counts())[places >= 0], len(examples))
+    return pa.StructArray.from_arrays([words.counts(), columns], ["size", "columns"])
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray]:
     """The terms that are most clearly over-represented in toxic examples, and their test statistics."""
     is_toxic = F.col("grade") > 0
@@ -149,7 +157,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.n
     overall = (F.col("toxic") + F.col("clean")) / sum(totals.values())
     rates = {kind: F.col(kind) / total for kind, total in totals.items()}
     evidence = 2 * sum(F.coalesce(F.col(kind) * F.log(rate / overall), F.lit(0.0)) for kind, rate in rates.items())
-    terms = examples.select("grade", F.explode("terms").alias("term")).groupBy("term").agg(*counts)
+    occurrences = examples.select("grade", F.explode(F.split("terms", " ")).alias("term")).where("term != ''")
+    terms = occurrences.groupBy("term").agg(*counts)
     telling = terms.where((rates["toxic"] > _LEAST_LIFT * rates["clean"]) & (evidence >= _WEAK_EVIDENCE))
     best = telling.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
     best[_FEW_TERMS:] = [row for row in best[_FEW_TERMS:] if row.evidence >= _STRONG_EVIDENCE]
