@@ -97,7 +97,7 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, miss_chance: float) -
         for start in range(0, len(block), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)
             for query, scores in enumerate(index.search(queries[part], query_ids[part, None] == ids), start):
-                scored = np.flatnonzero(scores > -np.inf)
+                scored = np.flatnonzero(scores >= min(np.sort(scores[scores > -np.inf])[-k:], default=np.inf))
                 best = scored[np.argsort(-scores[scored], kind="stable")[:k]]
                 found.append((np.full(len(best), query), best, scores[best]))
     query, vector, score = map(np.concatenate, zip(*found))
@@ -146,14 +146,15 @@ class CollisionIndex:
         chance = 2 * NormalDist().cdf(_HALF_WINDOW) - 1
         collisions = NormalDist(PROJECTIONS * chance, math.sqrt(PROJECTIONS * chance * (1 - chance)))
         self._threshold = math.floor(collisions.inv_cdf(miss_chance))
-        # Windows start a little narrower than a few of the shard's own vectors would need them.
-        pilots = vectors[:: math.ceil(count / _PILOTS)]
-        self._first_radius = np.fmax(np.median(self._reach(pilots @ vectors.T, _norms(pilots))) / _WIDENING, 0.01)
+        # Windows start as wide as half of a few of the shard's own vectors would need them.
+        pilots = slice(None, None, math.ceil(count / _PILOTS))
+        self._first_radius = np.fmax(np.median([*map(self._reach, vectors[pilots] @ vectors.T, norms[pilots])]), 0.01)
 
-    def _reach(self, scores: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        """The distance, in the index's space, from each query to the vector with its k-th best score."""
-        kth = np.partition(scores, -self._k, axis=1)[:, -self._k]
-        return np.sqrt(np.maximum(2 - 2 * kth / norms / self._longest, 0))
+    def _reach(self, scores: np.ndarray, norm: float) -> float:
+        """The distance, in the index's space, from a query to the vector with the k-th best of its scores."""
+        scores = scores[scores > -np.inf]
+        kth = np.partition(scores, -self._k)[-self._k] if len(scores) >= self._k else -np.inf
+        return np.sqrt(np.maximum(2 - 2 * kth / norm / self._longest, 0))
 
     def search(self, queries: np.ndarray, excluded: np.ndarray) -> np.ndarray:
         """Each query's inner products with the vectors that had to be verified; all others are minus infinity."""
@@ -165,7 +166,7 @@ class CollisionIndex:
             for query, is_frequent in zip(going, self._frequent(centres[:, going], radii)):
                 new = np.flatnonzero(is_frequent & ~settled[query])
                 scores[query, new], settled[query, new] = (self._vectors[new] * queries[query]).sum(axis=1), True
-            reach = self._reach(scores[going], norms[going])
+            reach = np.array([self._reach(scores[query], norms[query]) for query in going])
             is_open = ~((reach <= radii) | settled[going].all(axis=1))
             going, radii = going[is_open], np.fmin(radii * _WIDENING, reach)[is_open]
         return scores
