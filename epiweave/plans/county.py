@@ -185,3 +185,8 @@ def counted_extract(read: FeedReader, parameters: Parameters = DEFAULTS) -> Data
     matters = on_saturday_or(latest, "date_end") | is_report_day(read, "date_end")
     panel = _spread_labels(merged_feeds(filtering(read, WASTEWATER, matters), parameters))
     return panel.where(on_saturday_or(latest) & present("county_label"))
+
+
+def extract_rows(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """The extract with its repeats written out, for use without publishing it."""
+    return expand_copies(counted_extract(read, parameters))

@@ -278,3 +278,8 @@ def state_panel(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFram
 def counted_extract(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The panel on Saturdays and on the latest day with any wastewater row, valid or not, as counted rows."""
     return _counted_panel(read, parameters).where(on_saturday_or(latest_date(read(WASTEWATER), "date_end")))
+
+
+def extract_rows(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """The extract with its repeats written out, for use without publishing it."""
+    return expand_copies(counted_extract(read, parameters))

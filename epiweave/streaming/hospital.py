@@ -109,7 +109,10 @@ class CountySignalJoin(StreamJob):
 
         earlier_reports = self._reports.read_near(readings).where(F.col("batch") < batch.number)
         all_readings = self._readings.read_near(reports)
-        pairs = stack([reports.join(all_readings, self.KEYS), earlier_reports.join(readings, self.KEYS)])
-        self.table.append(
-            pairs.select("fips", "week_end_date", "admissions_per_100k", "key_plot_id", "date_end", "percentile"), batch
-        )
+        self.table.append(stack([self.pairs(earlier_reports, readings), self.pairs(reports, all_readings)]), batch)
+
+    @classmethod
+    def pairs(cls, reports: DataFrame, readings: DataFrame) -> DataFrame:
+        """A plain equi-join of two scans, which lets Spark split a day of a busy county over many tasks."""
+        joined = reports.join(readings, cls.KEYS)
+        return joined.select("fips", "week_end_date", "admissions_per_100k", "key_plot_id", "date_end", "percentile")

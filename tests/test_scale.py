@@ -14,6 +14,7 @@ from epiweave.operators import copies, groups, ordering
 from epiweave.plans import county, state, wastewater
 from epiweave.sinks.extract import Extract, Layout
 from epiweave.sources.tables import table_reader
+from epiweave.streaming.hospital import CountySignalJoin
 from tests.support import no_spark_jobs, plan_of
 
 ROWS = 60_000
@@ -78,7 +79,7 @@ def test_a_single_wide_file_is_unpivoted_by_many_tasks(spark, odd_dir):
     assert daily.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("build", [state.counted_extract, county.counted_extract])
+@pytest.mark.parametrize("build", [state.extract_rows, county.extract_rows])
 def test_extracts_read_only_what_they_need_and_stay_in_the_jvm(spark, odd_dir, settings, build):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
     plan = plan_of(build(table_reader(spark, odd_dir)))
@@ -142,3 +143,13 @@ class TestHotKeys:
         repaired = wastewater.repair_county_codes(readings, crosswalk)
         assert repaired.toArrow().num_rows == ROWS
         assert "skew=true" in plan_of(repaired)
+
+    def test_a_busy_county_is_split_when_reports_meet_readings(self, spark, skewed):
+        day = "DATE '2023-05-06' AS date_end"
+        readings = skewed.selectExpr("key AS fips", day, "string(payload) AS key_plot_id", "1.0 AS percentile")
+        reports = spark.range(3000).selectExpr(
+            "if(id = 0, 'hot', string(id)) AS fips", day, "date_end AS week_end_date", "id AS admissions_per_100k"
+        )
+        pairs = CountySignalJoin.pairs(reports, readings)
+        assert pairs.toArrow().num_rows == ROWS
+        assert "skew=true" in plan_of(pairs)
