@@ -27,8 +27,9 @@ _PAGE_TYPES = {
 }
 
 
-def _problems(fields: Column, header: Column, kinds: Column, read: Callable[[Column, str], Column]) -> Column:
-    """What is wrong with a record, as an array; null if nothing is. ``kinds`` holds each column's type."""
+def _problems(read: Callable[[Column, str], Column]) -> Column:
+    """What is wrong with a record's ``fields``, given its ``header`` and their ``kinds``: an array, or null."""
+    fields, header, kinds = F.col("fields"), F.col("header"), F.col("kinds")
 
     def problem(field: Column, kind: Column) -> Column:
         is_given = ~F.trim(field).isin("", MISSING_TEXT, "NaN")
@@ -52,7 +53,7 @@ def page_problems(files: DataFrame) -> DataFrame:
         return F.when(present(csv_text.header_date(name)), "bigint").otherwise(F.try_element_at(declared, name))
 
     fields = F.transform(csv_text.fields(F.col("record")), lambda field: F.trim(csv_text.unquote(field)))
-    problems = _problems(F.col("fields"), F.col("header"), F.col("kinds"), read_value)
+    problems = _problems(read_value)
     return (
         with_header(spread(files))
         .withColumn("kinds", F.transform("header", kind_of))
@@ -64,7 +65,8 @@ def page_problems(files: DataFrame) -> DataFrame:
 
 def landed_problems(feeds: Iterable[LandedFeed]) -> DataFrame:
     """One row per ragged record of landed files, or field that cannot be read as its feed declares."""
-    records = stack(_judged(text, landed.feed) for landed in feeds for text in landed.scans(keep_ragged=True))
+    records = stack(_records(text, landed.feed) for landed in feeds for text in landed.scans(keep_ragged=True))
+    records = records.withColumn("problems", _problems(typed))
     # A file's sound records fold into one row, which is all that is needed to tell where its numbering starts.
     own = F.when(present("problems"), F.col("serial"))
     folded = records.groupBy("feed", "file", "problems", own).agg(F.min("serial").alias("serial"))
@@ -77,18 +79,17 @@ def _text_array(texts: list[str | None]) -> Column:
     return F.from_json(F.lit(json.dumps(texts)), "array<string>")
 
 
-def _judged(text: DataFrame, feed: Feed) -> DataFrame:
+def _records(text: DataFrame, feed: Feed) -> DataFrame:
     header = [name for name in text.columns if name != RAGGED]
     declared = {heading: feed.type_of(name) for name, heading in feed.match(header).items()}
-    names, kinds = _text_array(header), _text_array([declared.get(name) for name in header])
-    fields = F.coalesce(csv_text.fields(F.col(RAGGED)), F.expr(f"array({', '.join(map(quoted, header))})"))
-    records = text.select(
+    return text.select(
         F.lit(feed.name).alias("feed"),
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("serial"),
-        fields.alias("fields"),
+        F.coalesce(csv_text.fields(F.col(RAGGED)), F.expr(f"array({', '.join(map(quoted, header))})")).alias("fields"),
+        _text_array(header).alias("header"),
+        _text_array([declared.get(name) for name in header]).alias("kinds"),
     )
-    return records.withColumn("problems", _problems(F.col("fields"), names, kinds, typed)).drop("fields")
 
 
 def warn_about(problems: DataFrame, where: str) -> None:
