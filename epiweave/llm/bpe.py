@@ -14,7 +14,9 @@ from __future__ import annotations
 import json
 import math
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import ahocorasick
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from epiweave.llm.arrays import offsets_of, ranges
 from epiweave.llm.columns import with_fields
-from epiweave.llm.texts import over_texts
+from epiweave.llm.texts import slices, valid_text
 
 # The pieces that byte-level tokenizers cut a text into; no token spans two.
 _PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -96,7 +98,6 @@ class Tokenizer:
             beginnings = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
             self._next_shorter[token] = next((makeable[start] for start in beginnings if start in makeable), _NO_TOKEN)
         self._matcher.make_automaton()
-        self._compatible, self._pieces = _Memo(self._stay_apart), _Memo(self._encode_piece)
 
     def _learn_merges(self, spellings: list[bytes], merges: list[tuple[int, int]]) -> None:
         """Record how each token is made. One whose parts an earlier merge would never leave apart cannot be."""
@@ -123,9 +124,9 @@ class Tokenizer:
                 right, deadline = self._parts[right][0], right_at + 1
         return False
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def _encode_piece(self, compatible: _Memo, piece: str) -> bytes:
         spelled = piece.encode().decode("latin-1")
-        lengths, next_shorter, compatible = self._lengths, self._next_shorter, self._compatible
+        lengths, next_shorter = self._lengths, self._next_shorter
         longest = [_NO_TOKEN] * (len(spelled) + 1)
         for last, token in self._matcher.iter(spelled):
             longest[last + 1 - lengths[token]] = token
@@ -143,11 +144,15 @@ class Tokenizer:
             token = next_shorter[token]
         return struct.pack(f"<{len(tokens)}I", *tokens)
 
-    def encode(self, texts: pa.StringArray) -> list[bytes]:
+    def encoder(self) -> Callable[[pa.StringArray], list[bytes]]:
+        """A function that encodes texts. Its tables of pieces and of compatible pairs are freed along with it."""
+        return partial(self._encode, _Memo(partial(self._encode_piece, _Memo(self._stay_apart))))
+
+    def _encode(self, pieces: _Memo, texts: pa.StringArray) -> list[bytes]:
         encoded = []
         for text, is_newer in zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEWER.pattern).to_pylist()):
             cut, parts = _cut_with_newer if is_newer else _PIECE.findall, self._special_text.split(text)
-            parts[::2] = [b"".join(map(self._pieces.__getitem__, cut(part))) for part in parts[::2]]
+            parts[::2] = [b"".join(map(pieces.__getitem__, cut(part))) for part in parts[::2]]
             parts[1::2] = [self._special[part] for part in parts[1::2]]
             encoded.append(b"".join(parts))
         return encoded
@@ -194,14 +199,16 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, round_trip: bool = Fa
     """
     types = {"tokens": "binary", "n_tokens": "long"} | ({"decoded": "string"} if round_trip else {})
 
-    def encode(texts: pa.StringArray) -> pa.StructArray:
-        encoded = tokenizer.encode(texts)
-        columns = [pa.array(encoded, pa.binary()), pa.array([len(own) // _ID.itemsize for own in encoded], pa.int64())]
-        if round_trip:
-            columns.append(pa.array(map(tokenizer.decoder.decode, encoded), pa.string()))
-        return pa.StructArray.from_arrays(columns, list(types))
+    # Results are several times larger than the texts, so each slice's is sent off before the next is made.
+    @F.arrow_udf(", ".join(map(" ".join, types.items())))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for encoded in map(tokenizer.encoder(), chain.from_iterable(map(slices, batches))):
+            columns = [pa.array(encoded, pa.binary()), pa.array([len(own) // _ID.itemsize for own in encoded])]
+            if round_trip:
+                columns.append(pa.array(map(tokenizer.decoder.decode, encoded), pa.string()))
+            yield pa.StructArray.from_arrays(columns, list(types))
 
-    return with_fields(docs, over_texts(encode, ", ".join(map(" ".join, types.items()))), *types)
+    return with_fields(docs, encode(valid_text()), *types)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -47,6 +47,8 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.StringArray]:
     """The texts in order, whole, a bounded number of bytes at a time, with nulls as empty texts."""
     for portion in portions(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES):
         yield without_nulls(texts[portion])
+    # Workers outlive their tasks, and would otherwise hold on to the most that any task has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(function: Callable[[pa.StringArray], pa.Array], returns: str, column: str | Column = "text") -> Column:

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from epiweave.llm.bpe import decode_tokens, encode_texts, load_tokenizer
 from epiweave.llm.jobs import TOKENIZER_FILE, standard_tokenizer
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def packed(ids: list[int]) -> bytes:
 
 
 def assert_encodes_alike(tokenizer, library, texts: list[str]) -> None:
-    for text, tokens in zip(texts, tokenizer.encode(pa.array(texts)), strict=True):
+    for text, tokens in zip(texts, tokenizer.encoder()(pa.array(texts)), strict=True):
         assert tokens == packed(library.encode(text, add_special_tokens=False).ids), text[:80]
         assert tokenizer.decoder.decode(tokens) == text
 
@@ -85,6 +85,7 @@ def test_tables_survive_a_round_trip(spark, data_root, tokenizer, library):
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert (row.tokens, row.n_tokens, row.decoded) == (packed(ids), len(ids), row.text or "")
     assert_clashing_columns_survive(result.drop("tokens", "n_tokens", "decoded"))
+    assert plan_of(encode_texts(docs, tokenizer, round_trip=True)).count("ArrowEvalPython") == 1
     assert encode_texts(documents(spark, []), tokenizer).collect() == []
 
 
