@@ -2,7 +2,8 @@
 
 Blocks start new lines and paragraphs are set apart by a blank one. List items get markers and hang
 under them, table cells line up in columns, and preformatted text keeps its white space. Visibility
-follows the elements' defaults, the ``hidden`` attribute and inline styles; style sheets are not applied.
+follows the elements' defaults, the ``hidden`` attribute, inline styles and the page's own style sheets.
+The body itself always shows, as pages only hide it until their scripts have run.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from epiweave.llm.html_styles import apply_styles
 from epiweave.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse, tags
 from epiweave.llm.texts import over_texts
 
@@ -32,7 +34,6 @@ _WIDEST_COLUMN, _WIDEST_TABLE = 80, 400
 _COLUMN_GAP = 2
 
 _EXTRA_SPACE = re.compile(r"[ \t\n\f]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -51,7 +52,9 @@ def _render_all(pages: pa.StringArray) -> pa.StringArray:
 
 def render(page: str) -> str:
     page = page.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
-    return "\n".join(_lines_of(parse(page), _Style())).replace("\N{NO-BREAK SPACE}", " ").replace("\N{SOFT HYPHEN}", "")
+    parsed = parse(page)
+    apply_styles(parsed)
+    return "\n".join(_lines_of(parsed.body, _Style())).replace("\N{NO-BREAK SPACE}", " ").replace("\N{SOFT HYPHEN}", "")
 
 
 class _Style(NamedTuple):
@@ -111,7 +114,7 @@ def _appearance(element: Element, inherited: _Style) -> tuple[str, _Style]:
     display = "none" if is_hidden else "block" if tag in _ON_OWN_LINES else "inline"
     if tag in _PREFORMATTED:
         style = style._replace(keeps_space=True)
-    for name, value in _DECLARATION.findall(attributes["style"].lower()) if "style" in attributes else ():
+    for name, value in element.style.items():
         if name == "display":
             display = value if value == "none" else "inline" if value.startswith(("inline", "contents")) else "block"
         elif name == "white-space":

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 # Browsers, too, attach deeper elements beside their parent instead of inside it.
 MAX_DEPTH = 150
@@ -29,7 +30,6 @@ _TABLE_PARTS = CELLS | ROW_GROUPS | tags("caption colgroup tr")
 _TABLE_SCOPE = tags("table template")
 _SCOPE = _TABLE_SCOPE | CELLS | tags("applet caption marquee object")
 _FOREIGN = tags("math svg")
-_PAGE_PARTS = tags("body head html")
 
 # For a start tag: the open elements that it ends, and those that it does not look beyond.
 _ITEM_SCOPE = _SCOPE | BLOCKS - tags("address div p")
@@ -63,20 +63,36 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
 
 
-def parse(page: str) -> Element:
-    """The page's body. Any text is accepted: missing tags are implied and stray ones ignored."""
-    builder, place = _Builder(), 0
+class Page(NamedTuple):
+    """The ``html`` element, the ``body`` in it, and the ``style`` elements that take effect."""
+
+    root: Element
+    body: Element
+    sheets: list[Element]
+
+
+def parse(page: str) -> Page:
+    """Any text is accepted: missing tags are implied and stray ones ignored."""
+    builder, place, sheets = _Builder(), 0, []
+    body = builder.open[0]
+    implied = {"html": Element("html", children=[body]), "head": Element("head"), "body": body}
     while markup := _MARKUP.search(page, place):
         builder.add_text(page[place : markup.start()])
         place, (slash, name, rest) = markup.end(), markup.groups()
-        if not name or (tag := name.lower()) in _PAGE_PARTS:
+        if not name:
             continue
+        tag = name.lower()
         if slash:
             builder.end(tag)
             continue
         attributes = {key.lower(): "".join(values) for key, *values in reversed(_ATTRIBUTE.findall(rest))}
+        if tag in implied:
+            for key, value in attributes.items():
+                implied[tag].attributes.setdefault(key, value)
+            continue
         element = Element(tag, attributes)
         is_open = builder.start(element, closes_itself=rest.endswith("/"))
         if is_open and tag in _RAW_TEXT:
@@ -84,8 +100,10 @@ def parse(page: str) -> Element:
             content, place = page[place : end.start()], end.end()
             element.children.append(_unescape(content) if tag == "textarea" else content)
             builder.end(tag)
+            if tag == "style" and all(parent.tag != "template" for parent in builder.open):
+                sheets.append(element)
     builder.add_text(page[place:])
-    return builder.open[0]
+    return Page(implied["html"], body, sheets)
 
 
 def _unescape(text: str) -> str:

@@ -38,13 +38,38 @@ VISIBILITY = {
     "<span style='display:block'>a</span>b<div style='display:inline'>c</div><a href='cut": "a\nbc",
     "yes<![if x]><?php ?><script>never closed": "yes",
 }
+STYLE_SHEETS = {
+    "<style>.a, #b, EM {display:none}</style><p class='x a'>no<p id=b>no<p class=A>yes<em>no</em>": "yes",
+    "<p class=a>no</p>yes<style>.a{display:none}</style>": "yes",
+    "<style>nav b,div>i{display:none}</style><nav><u><b>no</b></u></nav><div><i>no</i><u><i>yes": "yes",
+    "<style>#a{display:block} p.b{display:none}</style><p id=a class=b>yes<p class=b>no": "yes",
+    "<style>.a{display:none} .b{display:block}</style><p class='b a'>yes<p class=b hidden>too": "yes\n\ntoo",
+    "<style>p{display:none} .a{display:none !important}</style><p style=display:block>yes"
+    "<p class=a style=display:block>no": "yes",
+    "<style>@import 'x';.a{display:none}@media print{p{display:none}}@media screen and (min-width:48em)"
+    "{.a{display:block}}@media (max-width:600px){p{display:none}}</style><p class=a>yes": "yes",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>yes": "yes",
+    "<style>p:hover,p[x],b+p,:is(a,p,b){display:none} /* p{display:none} */ p{content:'}p{display:none'}"
+    "@keyframes p{p{display:none}}</style><p>yes": "yes",
+    "<html class=js><style>body,.js .a,body.home>.b{display:none}</style><body class=home>"
+    "<p class=a>no<p class=b>no<p>yes": "yes",
+    "<style>li{display:inline} b{display:block} i{white-space:pre;display:var(--x)}</style>"
+    "<ul><li>a <li>b</ul><b>c</b><i>d  e</i>f": "a b\n\nc\nd  ef",
+    "<style>div{visibility:hidden} div b{visibility:visible}}}p{display:no</style><div>no <b>yes": "yes",
+}
 
 
-@pytest.mark.parametrize(("page", "text"), (LAYOUTS | VISIBILITY).items())
+@pytest.mark.parametrize(("page", "text"), (LAYOUTS | VISIBILITY | STYLE_SHEETS).items())
 def test_rendering(page, text):
     assert render(page) == text
 
 
+@pytest.mark.parametrize("piece", ["{", "}", "@media all{", "div ", "(", "/*", "'", ";display:a", " ", "a"])
+def test_long_and_broken_style_sheets_hide_nothing(piece):
+    sheet = f"{piece * 50_000} nav{{display:none}} b{{display:{piece * 50_000}?}}"
+    assert render(f"<style>{sheet}</style>" + "<div>word " * 300).count("word") == 300
+
+
 TAGS = "a b blockquote br caption dd div h1 li ol option p pre select table tbody td th tr ul".split()
 FORMS = ["<{}>", "</{}>", "<{} colspan=3 rowspan=2>"]
 
