@@ -36,10 +36,14 @@ def _most_copies(counted: DataFrame) -> DataFrame:
 
 
 class CurrentReadings:
-    """The current version of every reading, and a ``quarantine`` of counted rows without a site or date."""
+    """The current version of every reading, and a ``quarantine`` of counted rows without a site or date.
+
+    A delivery stores only its own latest versions, so a late row does not make it rewrite a month. Older
+    versions lose to them on reading, and leave storage when the month's folders are fused.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = StoredTable(spark, f"{output}/readings", by_month_of="date_end")
+        self.table = StoredTable(spark, f"{output}/readings", by_month_of="date_end", combine=latest_versions)
         self.quarantine = StoredTable(spark, f"{output}/quarantine", combine=_most_copies)
 
     def upsert(self, readings: DataFrame) -> None:
@@ -49,7 +53,7 @@ class CurrentReadings:
         run_together(
             readings.sparkSession,
             [
-                partial(self.table.merge, readings.where(keyed).select(*READING_COLUMNS), latest_versions),
+                partial(self.table.append, readings.where(keyed).select(*READING_COLUMNS)),
                 partial(self.quarantine.append, count_copies(readings.where(~keyed).withColumn("reason", reason))),
             ],
         )

@@ -16,15 +16,17 @@ from epiweave.sinks.table import Batch, StoredTable
 from epiweave.sources.feeds import RESPIRATORY
 from epiweave.sources.pages import pages_of, rejects, typed_records
 from epiweave.streaming.base import StreamJob
-from epiweave.workspace import cached
 
 
 class RespiratoryRates(StreamJob):
-    """Raises a cell whenever a page reports a higher rate; rejected input goes to ``quarantine``."""
+    """Raises a cell whenever a page reports a higher rate; rejected input goes to ``quarantine``.
+
+    A micro-batch stores only its own highest rates, however long the history that they fall into.
+    """
 
     def __init__(self, spark: SparkSession, output: str, networks: Sequence[str] = DEFAULTS.networks):
         super().__init__(spark, output)
-        self.table = StoredTable(spark, f"{output}/rates", by_month_of="week_ending_date")
+        self.table = StoredTable(spark, f"{output}/rates", by_month_of="week_ending_date", combine=self._highest)
         self.quarantine = StoredTable(spark, f"{output}/quarantine")
         self._networks = list(networks)
 
@@ -32,14 +34,9 @@ class RespiratoryRates(StreamJob):
         return pages_of(stream, RESPIRATORY)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rates_by(typed_records(rows, RESPIRATORY), NETWORK, self._networks)) as rates:
-            run_together(
-                self.spark,
-                [
-                    partial(self.table.merge, rates, self._highest, batch),
-                    partial(self.quarantine.append, rejects(rows), batch),
-                ],
-            )
+        rates = rates_by(typed_records(rows, RESPIRATORY), NETWORK, self._networks)
+        writes = partial(self.table.append, rates, batch), partial(self.quarantine.append, rejects(rows), batch)
+        run_together(self.spark, writes)
 
     @staticmethod
     def _highest(rates: DataFrame) -> DataFrame:

@@ -64,6 +64,16 @@ def test_a_rerun_takes_in_new_revised_and_backdated_rows(spark, tmp_path, job):
         assert_matches_sql(job(spark, data_dir, f"{tmp_path}/output"), rebuild, data_dir)
 
 
+def test_a_delivery_writes_only_its_own_readings(spark, tmp_path):
+    current = CurrentReadings(spark, str(tmp_path))
+    current.upsert(feed_frame(spark, WASTEWATER, [reading("01-01", 10, "07-30", f"site {n}") for n in range(200)]))
+    revised, stale = reading("01-01", 30, "08-09", "site 1"), reading("01-01", 50, "01-02", "site 2")
+    current.upsert(feed_frame(spark, WASTEWATER, [revised, revised, stale]))
+    assert current.table.read().count() == 200
+    assert rows_of(current.table.read().where("percentile != 10"), "key_plot_id", "percentile") == [("site 1", 30)]
+    assert stored_rows(tmp_path / "readings") == 202
+
+
 def test_a_load_writes_only_its_own_means(spark, tmp_path):
     history, output = [reading(str(day("01-01", n)), 10, "07-30") for n in range(200)], tmp_path / "output"
     jobs.wastewater_county_incremental(

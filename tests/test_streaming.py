@@ -147,6 +147,18 @@ def test_after_a_long_history_a_batch_writes_only_the_rows_that_it_changes(spark
     assert written[1] == written[0] + changed
 
 
+def test_a_respiratory_page_writes_only_its_own_cells(spark, output):
+    job, header = RespiratoryRates(spark, output), "week_ending_date,site,surveillance_network,weekly_rate\n"
+    # Made-up pages: a hundred sites, and then a higher and a lower rate for two of them.
+    for number, rates in enumerate([dict.fromkeys(range(100), 5), {1: 9, 2: 3}]):
+        body = header + "".join(f"2023-07-01,{site},net_flu,{rate}\n" for site, rate in rates.items())
+        pages = feed_frame(spark, FEED_FILES, [(number, "respiratory", None, body)])
+        job.apply(job.prepare(pages), Batch("test", number))
+    assert job.table.read().count() == 100
+    assert rows_of(job.table.read().where("net_flu != 5"), "site", "net_flu") == [("1", 9)]
+    assert stored_rows(output) == 102
+
+
 def test_a_late_reading_is_joined_by_reading_only_its_own_day(spark, output, monkeypatch, settings):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
     job, read_near, looked_at = CountySignalJoin(spark, output), StoredTable.read_near, []
