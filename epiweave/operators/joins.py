@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiweave.functions.columns import all_of
+from epiweave.functions.columns import all_of, unused_name
 from epiweave.operators.copies import COPIES
 
 _MAIN, _GIVES_KEYS, _ONLY_ATTACHES = range(3)
@@ -32,7 +32,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would lose the right side's keys; see merge_feeds")
-    theirs = {key: f"_right_{key}" for key in keys}
+    theirs = {key: unused_name(f"_right_{key}", [*left.columns, *right.columns]) for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys)
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
