@@ -18,6 +18,9 @@ JOBS = {
         jobs.document_fingerprints,
         jobs.near_duplicate_classes,
         jobs.repeated_passages,
+        jobs.periodic_runs,
+        jobs.document_secrets,
+        jobs.phrase_collocations,
         jobs.source_mix,
         jobs.token_round_trip,
         jobs.embedding_neighbours,
@@ -31,8 +34,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("tables", help="folder with the documents, labels, pages or embeddings that the job reads")
     parser.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+    parser.add_argument("--ledger", help="for document_secrets: the folder that remembers what has been scanned")
     arguments = parser.parse_args(argv)
-    result = JOBS[arguments.job](build_session(arguments.master), arguments.tables)
+    job, options = JOBS[arguments.job], {"ledger": arguments.ledger} if arguments.ledger else {}
+    if options and job is not jobs.document_secrets:
+        parser.error(f"{arguments.job} keeps no ledger")
+    result = job(build_session(arguments.master), arguments.tables, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

@@ -46,6 +46,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each of ``size`` places lies in any of the spans."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows starts, followed by where the last one ends."""
     edges = np.ones(len(columns[0]) + 1, bool)

@@ -7,16 +7,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.functions.columns import unused_name
 from epiweave.operators.joins import join_on_keys
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_fields(rows: DataFrame, result: Column, *names: str) -> DataFrame:
     """Add fields of a struct as columns. Spark computes the struct only once."""
     return rows.withColumns({name: result[name] for name in names})
@@ -29,7 +23,7 @@ def with_lookup(
 
     ``results`` gets that row's other columns as a struct, which is null where there is no such row.
     """
-    key_name, match_name = unused_name(rows, "key"), unused_name(rows, "match")
+    key_name, match_name = unused_name("key", rows.columns), unused_name("match", rows.columns)
     first, *others = table.columns
     matches = table.select(F.col(first).alias(key_name), F.struct(*others).alias(match_name))
     joined = join_on_keys(rows.withColumn(key_name, key), matches, [key_name], "left")

@@ -6,20 +6,25 @@ import os
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiweave.concurrency import spread
 from epiweave.llm.bpe import Tokenizer, encode_texts, load_tokenizer
+from epiweave.llm.collocations import mine_collocations, top_collocations
 from epiweave.llm.fingerprints import with_fingerprints
 from epiweave.llm.html_text import extract_text
 from epiweave.llm.languages import fit_language_identifier, identify_languages
 from epiweave.llm.mixing import cycling_weights, mix_sources
 from epiweave.llm.near_duplicates import similarity_classes
 from epiweave.llm.neighbours import nearest_neighbours
+from epiweave.llm.periodic import collapse_runs
 from epiweave.llm.repeats import remove_repeats
+from epiweave.llm.secret_scan import BASE_RULES, BlobLedger
+from epiweave.llm.texts import single_spaced
 from epiweave.llm.toxicity import SeverityModel, fit_severity_model, score_toxicity
 from epiweave.llm.urls import ALLOW, BLOCK, judge_urls
+from epiweave.workspace import fresh_folder
 
 URL_RULES = (
     ("com", "/", ALLOW),
@@ -56,8 +61,7 @@ def standard_tokenizer(folder: str | None = None) -> Tokenizer:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word repeats of earlier ones, and a digest of the rest."""
     shortened = remove_repeats(_read(spark, data_dir, "documents", "doc_id", "text"), min_words=13)
-    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(), 256).alias("kept_sha256"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +122,55 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return extract_text(spread(_read(spark, data_dir, "pages", "page_id", "html"))).select("page_id", "text")
+
+
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    Give the same ``ledger`` folder again to scan only the texts that are new since then.
+    """
+    docs = _read(spark, data_dir, "documents", "doc_id", "text")
+    scanned = BlobLedger(spark, ledger or fresh_folder(spark, "secret-ledger")).scan(docs)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def describe_runs(collapsed: DataFrame) -> DataFrame:
+    """From ``collapse_runs``: the number of runs, the first with the most repeats, and digests of runs and text."""
+    fields = ("start", "length", "period")
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *(run[name] for name in fields)), F.lit("\n")))
+    return collapsed.withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repetitive)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(f"best.{name}" for name in fields),
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced(), 256).alias("collapsed_sha256"),
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document says the same thing four times or more in a row, and a digest of what is left."""
+    return describe_runs(collapse_runs(spread(_read(spark, data_dir, "documents", "doc_id", "text"))))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words that occur 100 times or more."""
+    docs = spread(_read(spark, data_dir, "documents", "lang", "text"))
+    return top_collocations(mine_collocations(docs, max_words=5, min_count=100), limit=2000)

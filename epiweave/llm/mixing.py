@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiweave.llm.columns import unused_name, with_lookup
+from epiweave.functions.columns import unused_name
+from epiweave.llm.columns import with_lookup
 from epiweave.llm.texts import word_count
 from epiweave.operators.joins import join_on_keys
 from epiweave.operators.ordering import number_rows
@@ -70,7 +71,7 @@ def mix_sources(
         F.sort_array(F.collect_list(F.struct("budget", "target", "passes", "threshold"))).alias("quotas")
     )
 
-    own = unused_name(docs, "ticket")
+    own = unused_name("ticket", docs.columns)
     ticket = F.col(own)
 
     def copies(quota: Column) -> Column:
@@ -92,7 +93,7 @@ def mix_sources(
 
 def draw_mix(mixed: DataFrame, budget: int = 0) -> DataFrame:
     """Each row of ``mix_sources`` as often as the mix of the ``budget``-th budget takes it."""
-    copy = unused_name(mixed, "copy")
+    copy = unused_name("copy", mixed.columns)
     return mixed.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col("copies")[budget]))).drop(copy)
 
 

@@ -19,8 +19,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiweave.functions.columns import unused_name
 from epiweave.functions.measures import clamp
-from epiweave.llm.columns import unused_name, with_lookup
+from epiweave.llm.columns import with_lookup
 from epiweave.llm.minhash import Similarity
 from epiweave.llm.texts import WORD, over_texts, valid_text
 from epiweave.llm.tiles import TILE, screen, verify
@@ -75,7 +76,7 @@ def drop_near_duplicates(
     if not unfinished.isEmpty():
         links = links.unionByName(join.links(_opened_for_strays(unfinished, _components(links))))
 
-    key, leads = unused_name(docs, "row_key"), unused_name(docs, "leads")
+    key, leads = unused_name("row_key", docs.columns), unused_name("leads", docs.columns)
     leaders = join.classes(_components(links)).where("leads").select("row_key", "leads").toDF(key, leads)
     marked = _distinct_rows(docs, key).join(leaders, key, "left")
     return marked.where(F.col(leads) | ~F.coalesce(valid_text().rlike(WORD), F.lit(False))).drop(key, leads)
@@ -92,7 +93,7 @@ def _row_key(digest: Column, doc_id: Column) -> Column:
 
 def _distinct_rows(docs: DataFrame, key: str) -> DataFrame:
     """One row for each id and text, with its row key in the column ``key``."""
-    rank = unused_name(docs, "rank")
+    rank = unused_name("rank", docs.columns)
     others = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
     keyed = docs.withColumns({key: _row_key(_digest(), F.col("doc_id")), rank: others})
     ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))

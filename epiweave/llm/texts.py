@@ -16,13 +16,16 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epiweave.llm.arrays import distinct, offsets_of, owners_of, portions
+from epiweave.llm.arrays import distinct, lists_of, offsets_of, owners_of, portions, run_offsets
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A task's temporary arrays are some tens of times the text that it looks at in one go.
 SLICE_BYTES = 2 << 20
 
+# What ``cut_words`` returns.
+SHORTENED = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>"
+
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _IN_TERM = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
@@ -38,6 +41,11 @@ def word_count(column: str | Column = "text") -> Column:
     return F.coalesce(F.regexp_count(column, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def single_spaced(column: str = "text") -> Column:
+    """A text's words joined by one space; a null is empty."""
+    return F.trim(F.regexp_replace(F.coalesce(column, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+
+
 def without_nulls(texts: pa.Array | pa.ChunkedArray) -> pa.StringArray:
     texts = texts.cast(pa.string()).fill_null("")
     return texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
@@ -95,6 +103,10 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        """The text that the word at each place belongs to."""
+        return np.searchsorted(self.offsets, places, "right") - 1
+
     def vocabulary_hashes(self, seed: int = 0) -> np.ndarray:
         spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings, repeat(seed)), np.uint64, len(spellings))
@@ -110,14 +122,15 @@ class Words:
 
 
 def split_words(texts: pa.StringArray) -> Words:
-    return _split(texts, _IN_WORD)
+    return split_runs(texts, _IN_WORD)
 
 
 def split_terms(texts: pa.StringArray) -> Words:
-    return _split(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " "), _IN_TERM)
+    return split_runs(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " "), _IN_TERM)
 
 
-def _split(texts: pa.StringArray, is_inside: np.ndarray) -> Words:
+def split_runs(texts: pa.StringArray, is_inside: np.ndarray) -> Words:
+    """Words that are runs of the bytes which a table of all 256 marks as being inside a word."""
     data, offsets = bytes_of(texts)
     inside = np.frombuffer(data.tobytes().translate(is_inside.tobytes()), bool)
     continues = np.zeros(len(data) + 1, bool)
@@ -127,3 +140,24 @@ def _split(texts: pa.StringArray, is_inside: np.ndarray) -> Words:
     ends = np.flatnonzero(inside & ~continues[1:]).astype(np.int32) + 1
     encoded = strings_of(data[inside], ends - starts).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), starts, ends, np.searchsorted(starts, offsets))
+
+
+def cut_words(texts: pa.StringArray, words: Words, removed: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """The texts without the words at the ``removed`` places, each of which takes the white space after it along."""
+    owners = words.owners(removed)
+    runs = run_offsets(removed - np.arange(len(removed)), owners)
+    starts, lengths, span_owners = removed[runs[:-1]], np.diff(runs), owners[runs[:-1]]
+    spans = pa.StructArray.from_arrays([starts - words.offsets[span_owners], lengths], ["start", "length"])
+
+    data, offsets = bytes_of(texts)
+    cut_from = words.starts[starts]
+    cut_to = np.minimum(np.append(words.starts, len(data))[starts + lengths], offsets[span_owners + 1])
+    stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+    lost_bytes = np.bincount(span_owners, cut_to - cut_from, len(texts)).astype(np.int64)
+    return {
+        "text": strings_of(kept, np.diff(offsets) - lost_bytes),
+        "n_words": words.counts()[: len(texts)],
+        "n_removed": np.bincount(owners, minlength=len(texts)),
+        "removed_spans": lists_of(spans, span_owners, len(texts)),
+    }

@@ -12,8 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.functions.columns import unused_name
 from epiweave.llm.bloom import MAX_BYTES, build_cascade
-from epiweave.llm.columns import unused_name
 from epiweave.llm.texts import valid_text
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,7 +41,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, max_
     located = pages.withColumns(
         {"host": _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
     )
-    keys, fitting, blocking = (unused_name(pages, name) for name in ("keys", "fitting", "blocking"))
+    keys, fitting, blocking = (unused_name(name, pages.columns) for name in ("keys", "fitting", "blocking"))
     located = located.withColumn(keys, _possible_keys(rules))
     universe = located.select(F.explode_outer(keys).alias("key"))
     cascades = {

@@ -18,6 +18,7 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a b c \x00 \U0001f600 é",
 
 # Names that the operators use for columns of their own, and names that need quoting.
 CLASHING = ["key", "_key", "Match", "row", "chunk", "rank", "row_key", "leads", "hash", "count", "a.b", "c`d e"]
+CLASHING += ["_right_key", "_right___key", "rules", "findings", "phrase", "start", "node", "crowd"]
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -27,8 +27,9 @@ from tests.support import rows_of
         (jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES),
         (jobs.near_duplicate_classes, jobs_sql.NEAR_DUPLICATE_CLASSES),
         (jobs.url_verdicts, jobs_sql.URL_VERDICTS),
+        (jobs.phrase_collocations, jobs_sql.PHRASE_COLLOCATIONS),
     ],
-    ids=["repeated_passages", "near_duplicate_classes", "url_verdicts"],
+    ids=["repeated_passages", "near_duplicate_classes", "url_verdicts", "phrase_collocations"],
 )
 def test_a_job_matches_its_sql(spark, data_root, job, sql):
     assert_same_table(job(spark, str(data_root / "sf0.01")).toArrow(), run_sql(sql, data_root / "sf0.01"))
