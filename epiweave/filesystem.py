@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,6 @@ class FileSystem:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(settings)
-        self._codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -36,13 +37,6 @@ class FileSystem:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def read_start(self, path: str, length: int) -> bytes:
-        """At most the first ``length`` bytes of a file, unpacked if its name says that it is compressed."""
-        file = self._path(path)
-        codec, raw = self._codecs.getCodec(file), self._files.open(file)
-        with closing(codec.createInputStream(raw) if codec else raw) as stream:
-            return bytes(stream.readNBytes(length))
-
     def create_atomically(self, path: str, text: str, *, draft: str) -> None:
         """Write ``draft`` and rename it, so that ``path`` is either absent or whole."""
         with closing(self._files.create(self._path(draft), False)) as stream:
@@ -55,6 +49,27 @@ class FileSystem:
         if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
             raise FileExistsError(f"{new_path} was written by another run")
 
+    def has_links(self) -> bool:
+        """Whether this is a local disk or a mounted share, which have symbolic links."""
+        return os.name == "posix" and self._files.getUri().getScheme() == "file"
+
+    def link_target(self, path: str) -> str | None:
+        """The name of what ``path`` points to, or None if it is no link."""
+        is_link = self.has_links() and self._mounted(path).is_symlink()
+        return self._mounted(path).readlink().name if is_link else None
+
+    def point_atomically(self, path: str, target: str, *, draft: str) -> None:
+        """Make ``path`` a link to ``target``. If it is a link already, it is never absent meanwhile."""
+        link, new_link = self._mounted(path), self._mounted(draft)
+        if link.exists() and not link.is_symlink():
+            raise FileExistsError(f"{path} is in the way, and is not a link")
+        link.parent.mkdir(parents=True, exist_ok=True)
+        new_link.symlink_to(os.path.relpath(self._mounted(target).resolve(), link.parent.resolve()))
+        new_link.replace(link)
+
+    def _mounted(self, path: str) -> Path:
+        return Path(self._files.makeQualified(self._path(path)).toUri().getPath())
+
 
 def without_wildcards(path: str) -> str:
     """A glob pattern that fits only ``path``."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -36,6 +37,15 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
+def text_array(texts: Sequence[str | None]) -> Column:
+    """A constant array, built as one expression however long it is."""
+    return F.from_json(F.lit(json.dumps(texts)), "array<string>")
+
+
 def present(*values: ColumnOrName) -> Column:
     """True where none of the values is null."""
     return all_of(as_column(value).isNotNull() for value in values)

@@ -47,6 +47,11 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin("", MISSING_TEXT), text)
 
 
+def is_given(text: Column) -> Column:
+    """Whether a field claims to hold a value, so that failing to read it is a problem."""
+    return ~F.trim(text).isin("", MISSING_TEXT, "NaN")
+
+
 def leading_date(text: Column) -> Column:
     """The real date in a leading ``yyyy-MM-dd``, whatever follows it; else null."""
     return F.when(text.rlike(r"\A\d{4}-\d{2}-\d{2}"), F.substring(text, 1, 10).try_cast("date"))

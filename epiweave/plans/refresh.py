@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from epiweave import __version__
 from epiweave.concurrency import run_together
+from epiweave.filesystem import FileSystem
 from epiweave.functions.columns import quoted
 from epiweave.functions.measures import is_finite, lenient_sum
 from epiweave.operators.groups import checksums
@@ -23,8 +24,8 @@ from epiweave.quality.parsing import landed_problems, warn_about
 from epiweave.sinks.extract import Extract, Layout
 from epiweave.sinks.table import StoredTable
 from epiweave.sinks.versions import FixedFolder
-from epiweave.sources.feeds import HOSPITAL_STATE, PUBLISHED_FEEDS, STATE_NAMES, WASTEWATER, Feed, FeedReader
-from epiweave.sources.landing import file_listing, open_landed_feeds, write_csv
+from epiweave.sources.feeds import PUBLISHED_FEEDS, STATE_NAMES, Feed, FeedReader
+from epiweave.sources.landing import ParsedFeed, file_listing, parse_landed_feeds, write_csv
 from epiweave.sources.states import us_state_names
 from epiweave.sources.tables import bind, read_table
 from epiweave.workspace import materialize
@@ -58,9 +59,6 @@ RESPIRATORY = Product(
 )
 PRODUCTS = (STATE, COUNTY, RESPIRATORY)
 
-# These large feeds are scanned several times, so their CSV is turned into Parquet first.
-_PARSED_ONCE = (WASTEWATER, HOSPITAL_STATE)
-
 
 def refresh_extracts(
     spark: SparkSession,
@@ -71,47 +69,60 @@ def refresh_extracts(
 ) -> DataFrame:
     """Publish all three extracts and describe them as read back, one row each.
 
-    Nothing is published unless every feed has landed with its needed columns. An extract that was
-    already made from the same files and parameters is left alone, so a restart only does the rest.
-    Records of the wrong width are left out. They and any unreadable values are listed, with a warning.
+    Nothing is published unless every feed has landed with its needed columns. A feed is only parsed if its files
+    have changed, and an extract that was already made from the same files and parameters is left alone, so a
+    restart only does the rest. Records that end early are filled up with nulls and overlong ones are left out.
+    Both kinds and any unreadable values are listed, with a warning.
 
     Args:
         landing_dir: Holds one folder of headed CSV files per feed, named after the feed.
-        output_dir: Gets ``state/current``, ``county/current``, ``respiratory/current`` and the table ``problems``.
+        output_dir: Gets ``state/current``, ``county/current``, ``respiratory/current``, the table ``problems``,
+            and each feed as a table in ``parsed``.
         state_names: The lookup from code to name; by default the built-in one.
     """
-    landed = open_landed_feeds(spark, landing_dir, PUBLISHED_FEEDS)
-    tables = dict(zip(PUBLISHED_FEEDS, run_together(spark, [opened.rows for opened in landed])))
-    tables[STATE_NAMES] = us_state_names(spark) if state_names is None else bind(state_names, STATE_NAMES)
-    listings = {feed.name: file_listing(spark, f"{landing_dir}/{feed.name}") for feed in PUBLISHED_FEEDS}
-    digests = checksums({**listings, STATE_NAMES.name: tables[STATE_NAMES]})
+    names = us_state_names(spark) if state_names is None else bind(state_names, STATE_NAMES)
+    storage, folders = FileSystem(spark, landing_dir), {f.name: f"{landing_dir}/{f.name}" for f in PUBLISHED_FEEDS}
+    listings = {name: file_listing(spark, folder) for name, folder in folders.items() if storage.exists(folder)}
+    digests = checksums({**listings, STATE_NAMES.name: names})
+    parsed = _parse_changed_feeds(spark, landing_dir, f"{output_dir}/parsed", digests)
+    tables = {STATE_NAMES: names} | {each.feed: each.rows() for each in parsed}
     extracts = {product: product.at(spark, output_dir) for product in PRODUCTS}
     pending = [p for p, extract in extracts.items() if extract.fingerprint() != p.fingerprint(digests, parameters)]
 
-    def parse(feed: Feed) -> None:
-        tables[feed] = materialize(tables[feed].drop(*feed.optional), feed.name)
-
     def publish(product: Product) -> None:
         inputs = {feed: tables[feed] for feed in product.feeds}
         rows = product.build(inputs.__getitem__, parameters)
         extracts[product].publish(rows, product.fingerprint(digests, parameters))
 
-    def publish_pending() -> None:
-        run_together(spark, [partial(parse, feed) for feed in _PARSED_ONCE if any(feed in p.feeds for p in pending)])
-        run_together(spark, [partial(publish, product) for product in pending])
-
     def report_problems() -> None:
         problems = StoredTable(spark, f"{output_dir}/problems")
         if problems.notes() != digests:
-            problems.replace(landed_problems(landed), notes=digests)
+            problems.replace(landed_problems(parsed), notes=digests)
         warn_about(problems.read(), f"{output_dir}/problems")
 
-    run_together(spark, [publish_pending, report_problems])
+    run_together(spark, [*(partial(publish, product) for product in pending), report_problems])
     for product, extract in extracts.items():
         log.info("%s extract %s: %s", product.name, "published" if product in pending else "kept", extract.folder())
     return stack(_describe(product, extract.read()) for product, extract in extracts.items())
 
 
+def _parse_changed_feeds(
+    spark: SparkSession, landing_dir: str, parsed_dir: str, digests: Mapping[str, str]
+) -> list[ParsedFeed]:
+    """Every feed as stored, after parsing those whose files differ from the ones that it was last parsed from."""
+    tables = {feed: StoredTable(spark, f"{parsed_dir}/{feed.name}") for feed in PUBLISHED_FEEDS}
+    sources = {feed: {"epiweave": __version__, "files": digests.get(feed.name)} for feed in PUBLISHED_FEEDS}
+    changed = [feed for feed, table in tables.items() if table.notes() != sources[feed]]
+    fresh = dict(zip(changed, parse_landed_feeds(spark, landing_dir, changed)))
+
+    def stored(feed: Feed) -> ParsedFeed:
+        if feed in fresh:
+            tables[feed].replace(fresh[feed].records, sources[feed])
+        return ParsedFeed(feed, tables[feed].read())
+
+    return run_together(spark, [partial(stored, feed) for feed in PUBLISHED_FEEDS])
+
+
 def land_tables(spark: SparkSession, data_dir: str, landing_dir: str) -> None:
     """Export each stored feed to its landing folder as CSV, unless that already holds the table as it is now."""
     tables = run_together(spark, [partial(read_table, spark, data_dir, feed) for feed in PUBLISHED_FEEDS])

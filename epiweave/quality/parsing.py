@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.concurrency import spread
 from epiweave.functions import csv_text
-from epiweave.functions.columns import MISSING_TEXT, present, quoted
-from epiweave.operators.joins import stack
-from epiweave.sources.feeds import RESPIRATORY, WASTEWATER, Feed
-from epiweave.sources.landing import RAGGED, LandedFeed, typed
+from epiweave.functions.columns import present
+from epiweave.sources.feeds import RESPIRATORY, WASTEWATER
+from epiweave.sources.landing import ParsedFeed, parse_notes, suspect_records, typed
 from epiweave.sources.pages import data_records, read_value, with_header
 
 log = logging.getLogger(__name__)
@@ -22,9 +20,7 @@ log = logging.getLogger(__name__)
 # What an unreadable field of each type is called.
 PROBLEMS = {"date": "bad_date", "double": "bad_number", "bigint": "bad_count", "timestamp_ntz": "bad_time"}
 
-_PAGE_TYPES = {
-    name: kind for feed in (WASTEWATER, RESPIRATORY) for name, kind in feed.columns.items() if name not in feed.optional
-}
+_PAGE_TYPES = WASTEWATER.needed | RESPIRATORY.needed
 
 
 def _problems(read: Callable[[Column, str], Column]) -> Column:
@@ -32,7 +28,7 @@ def _problems(read: Callable[[Column, str], Column]) -> Column:
     fields, header, kinds = F.col("fields"), F.col("header"), F.col("kinds")
 
     def problem(field: Column, kind: Column) -> Column:
-        is_given = ~F.trim(field).isin("", MISSING_TEXT, "NaN")
+        is_given = csv_text.is_given(field)
         return F.coalesce(*(F.when((kind == k) & read(field, k).isNull() & is_given, p) for k, p in PROBLEMS.items()))
 
     def entry(*values: Column) -> Column:
@@ -63,33 +59,9 @@ def page_problems(files: DataFrame) -> DataFrame:
     )
 
 
-def landed_problems(feeds: Iterable[LandedFeed]) -> DataFrame:
-    """One row per ragged record of landed files, or field that cannot be read as its feed declares."""
-    records = stack(_records(text, landed.feed) for landed in feeds for text in landed.scans(keep_ragged=True))
-    records = records.withColumn("problems", _problems(typed))
-    # A file's sound records fold into one row, which is all that is needed to tell where its numbering starts.
-    own = F.when(present("problems"), F.col("serial"))
-    folded = records.groupBy("feed", "file", "problems", own).agg(F.min("serial").alias("serial"))
-    number = F.col("serial") - F.min("serial").over(Window.partitionBy("file")) + 1
-    return folded.withColumn("record_number", number).select("feed", "file", "record_number", F.inline("problems"))
-
-
-def _text_array(texts: list[str | None]) -> Column:
-    """A constant array, built as one expression however long it is."""
-    return F.from_json(F.lit(json.dumps(texts)), "array<string>")
-
-
-def _records(text: DataFrame, feed: Feed) -> DataFrame:
-    header = [name for name in text.columns if name != RAGGED]
-    declared = {heading: feed.type_of(name) for name, heading in feed.match(header).items()}
-    return text.select(
-        F.lit(feed.name).alias("feed"),
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.coalesce(csv_text.fields(F.col(RAGGED)), F.expr(f"array({', '.join(map(quoted, header))})")).alias("fields"),
-        _text_array(header).alias("header"),
-        _text_array([declared.get(name) for name in header]).alias("kinds"),
-    )
+def landed_problems(feeds: Iterable[ParsedFeed]) -> DataFrame:
+    """One row per ragged record or unreadable field that was met when these stored feeds were parsed."""
+    return suspect_records(parse_notes(feeds)).select("feed", "file", "record_number", F.inline(_problems(typed)))
 
 
 def warn_about(problems: DataFrame, where: str) -> None:

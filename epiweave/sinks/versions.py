@@ -71,8 +71,11 @@ class Versions:
         """Publish the next version; this fails if another run has committed since ``after`` was read."""
         version = after.get("version", 0) + 1
         text = json.dumps({**after, **changes, "version": version}, indent=1)
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        self._files.create_atomically(self._manifest_path(version), text, draft=draft)
+        self._files.create_atomically(self._manifest_path(version), text, draft=self.new_draft())
+
+    def new_draft(self) -> str:
+        """An unused path for something that is renamed once it is whole."""
+        return f"{self.path}/_draft-{uuid.uuid4().hex}"
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned data folders. Those that a running writer is filling are not listed."""
@@ -93,8 +96,9 @@ class Versions:
 class FixedFolder:
     """An output whose current version always lies at one ``location``, for readers that know no manifests.
 
-    A version is written and committed under a name of its own. Only then does the previous one go back to
-    its own name and the new one take its place. Whoever comes next finishes a swap that was interrupted.
+    A version is written and committed under a name of its own. On a local disk or a mounted share, the location
+    is a link that is then switched in one step: wherever a run stops, a whole version lies there. Storage without
+    links takes two renames instead, between which the location is absent. Whoever comes next finishes either.
     """
 
     def __init__(self, spark: SparkSession, path: str, location: str | None = None):
@@ -104,13 +108,22 @@ class FixedFolder:
 
     def latest(self) -> Manifest:
         """The manifest of what lies at the location, or an empty one if nothing does."""
-        manifest, path = self._versions.latest(), self._versions.path
-        if manifest and self._files.exists(waiting := f"{path}/{manifest['folder']}"):
-            if manifest.get("replaces") and self._files.exists(self.location):
-                self._files.rename(self.location, f"{path}/{manifest['replaces']}")
-            self._files.rename(waiting, self.location)
+        manifest = self._versions.latest()
+        if manifest and self._files.exists(waiting := f"{self._versions.path}/{manifest['folder']}"):
+            self._put_in_place(waiting, manifest.get("replaces"))
         return manifest
 
+    def _put_in_place(self, folder: str, replaces: str | None) -> None:
+        linked = self._files.link_target(self.location)
+        if replaces and not linked and self._files.exists(self.location):
+            self._files.rename(self.location, f"{self._versions.path}/{replaces}")
+        if not self._files.has_links():
+            self._files.rename(folder, self.location)
+        elif linked in (None, replaces):
+            self._files.point_atomically(self.location, folder, draft=self._versions.new_draft())
+        elif not _DATA_FOLDER.fullmatch(linked):
+            raise FileExistsError(f"{self.location} is a link to something else")
+
     @contextmanager
     def next_folder(self, **details: Any) -> Iterator[str]:
         """Give a path to fill, and put it at the location if that succeeds."""

@@ -38,6 +38,11 @@ class Feed:
     aliases: Mapping[str, str] = field(default_factory=dict)
     wide: bool = False
 
+    @property
+    def needed(self) -> dict[str, str]:
+        """The type of each declared column that is not optional."""
+        return {name: kind for name, kind in self.columns.items() if name not in self.optional}
+
     def type_of(self, column: str) -> str:
         """The type of a declared column or day column."""
         return self.columns.get(column, "bigint")
@@ -46,7 +51,7 @@ class Feed:
         """The header that holds each declared column and day column, in declared order."""
         found = {self.aliases.get(header.lower(), header.lower()): header for header in headers}
         days = {day_column_name(day): header for day, header in day_columns(headers).items()} if self.wide else {}
-        missing = [name for name in self.columns if name not in found and name not in self.optional]
+        missing = [name for name in self.needed if name not in found]
         if self.wide and not days:
             missing.append("day columns")
         if missing:

@@ -1,27 +1,33 @@
-"""Feeds landed as headed CSV files, one folder per feed."""
+"""Feeds landed as headed CSV files, one folder per feed.
+
+A first pass over the lines finds each file's header and whether any of its records spans lines. Spark's own
+parser then reads the records, with as many tasks for one large file as for many small ones.
+"""
 
 from __future__ import annotations
 
 import csv
 import io
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+import logging
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from epiweave.concurrency import run_together
 from epiweave.filesystem import FileSystem, without_wildcards
-from epiweave.functions.columns import quoted
-from epiweave.functions.csv_text import leading_date, null_if_missing, whole_number
+from epiweave.functions import csv_text
+from epiweave.functions.columns import any_of, present, quoted, text_array, unless
 from epiweave.functions.measures import nan_to_null
 from epiweave.operators.joins import stack
 from epiweave.sources.feeds import Feed, FeedError
+from epiweave.sources.lines import describe_files, is_blank, is_unfinished, place_in_file, whole_records
+from epiweave.workspace import cached, materialize
+
+log = logging.getLogger(__name__)
 
 # RFC 4180: a quote is escaped by doubling it, quoted text may span lines and spaces are data.
 CSV_DIALECT = {
@@ -33,111 +39,190 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Holds the text of a record that has more or fewer fields than its header, and is null for all others.
-RAGGED = "_ragged_record"
+# How many fields a record has fewer than its header; negative if it has more.
+LACKING = "_lacking"
 
-HEADER_BYTES = 8192
-_FILES_AT_ONCE = 16
+# Holds the text of a record of the wrong width. Spark only counts fields if it does not skip unused ones.
+_RAGGED = "_ragged"
+_PARSING = {"escape": '"', "columnNameOfCorruptRecord": _RAGGED, "columnPruning": "false"}
+
+_PLACE = ("_file", "_split", "_serial")
+_NOTES = (*_PLACE, LACKING, "_suspect")
 
 
 def typed(field: Column, kind: str) -> Column:
     """A field as a value of a declared type; null if it is empty, ``NA`` or unreadable."""
-    text = null_if_missing(field)
+    text = csv_text.null_if_missing(field)
     if kind == "date":
-        return leading_date(field)
+        return csv_text.leading_date(field)
     if kind == "bigint":
-        return whole_number(text)
+        return csv_text.whole_number(text)
     return nan_to_null(text.try_cast(kind)) if kind == "double" else text.try_cast(kind)
 
 
 @dataclass(frozen=True)
-class LandedFeed:
-    """A feed's paths by their header. Each header needs a scan of its own, as Spark binds a scan by position."""
+class ParsedFeed:
+    """All ``records`` of a landed feed: their typed values, where each came from, and what was wrong with it."""
 
-    spark: SparkSession
     feed: Feed
-    paths: Mapping[tuple[str, ...], list[str]]
-
-    def scans(self, keep_ragged: bool = False) -> Iterator[DataFrame]:
-        """The records as text. A heading that is blank, or not the first of its name, is named by its place."""
-        options = {"columnNameOfCorruptRecord": RAGGED} if keep_ragged else {"mode": "DROPMALFORMED"}
-        for header, paths in self.paths.items():
-            first = {heading.lower(): place for place, heading in reversed([*enumerate(header)]) if heading}
-            names = [name if first.get(name.lower()) == place else f"_c{place}" for place, name in enumerate(header)]
-            schema = StructType([StructField(name, StringType()) for name in names + [RAGGED] * keep_ragged])
-            yield self.spark.read.schema(schema).options(**CSV_DIALECT, **options).csv(paths)
+    records: DataFrame
 
     def rows(self) -> DataFrame:
-        """The typed records. Ragged ones are left out, as their fields may lie under the wrong headers."""
-        return stack(_bind_text(text, self.feed) for text in self.scans())
+        """The typed rows. A record that ends early has nulls for the rest.
 
+        A record with too many fields is left out, as an unquoted comma has moved them under the wrong headers.
+        """
+        return self.records.where(F.col(LACKING) >= 0).drop(*_NOTES)
 
-def open_csv_feed(spark: SparkSession, path: str, feed: Feed) -> LandedFeed:
-    """Open a CSV file or folder, binding every file by its own header and skipping files without any record.
+    def recovered(self) -> DataFrame:
+        """Those of the ``rows`` that ended early, with their ``file``."""
+        return self.records.where(F.col(LACKING) > 0).withColumnRenamed("_file", "file").drop(*_NOTES)
 
-    Only the first few kilobytes of each file are read for this. Files are not split, so land a large feed
-    as many files.
+
+def parse_csv_feed(spark: SparkSession, path: str, feed: Feed) -> ParsedFeed:
+    """Check a CSV file or folder and plan its parse, binding each file by its own header and skipping empty ones.
 
     Raises:
         FeedError: If nothing has landed, or if any file lacks a needed column.
     """
-    storage, groups = FileSystem(spark, path), defaultdict(list)
-    listed = spark.read.format("binaryFile").load(path).inputFiles() if storage.exists(path) else []
-    files = sorted(map(unquote, listed))
-    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-        for file, header in zip(files, pool.map(partial(_header, storage), files)):
-            groups[header].append(without_wildcards(file))
-    groups.pop((), None)
-    if not groups:
+    scans = list(_scans(spark, path)) if FileSystem(spark, path).exists(path) else []
+    if not scans:
         raise FeedError(f"Feed {feed.name} has not landed at {path}")
-    for header in groups:
-        feed.match(header)
-    return LandedFeed(spark, feed, groups if len(groups) > 1 else dict.fromkeys(groups, [path]))
-
-
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The typed records of a CSV file or folder; see :func:`open_csv_feed`."""
-    return open_csv_feed(spark, path, feed).rows()
+    return ParsedFeed(feed, stack([_bind_text(text, feed) for text in scans]))
 
 
-def _header(storage: FileSystem, file: str, length: int = HEADER_BYTES) -> tuple[str, ...]:
-    """The fields of a file's first record, reading on only if that does not end within ``length`` bytes."""
-    start = storage.read_start(file, length)
-    text = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
-    try:
-        header = next(filter(None, csv.reader(text)), ())
-    except csv.Error as problem:
-        raise FeedError(f"{file} does not start with a CSV header: {problem}") from problem
-    return tuple(header) if text.read(1) or len(start) < length else _header(storage, file, 8 * length)
+def load_csv_feed(spark: SparkSession, path: str, feed: Feed) -> ParsedFeed:
+    """Parse a CSV file or folder once into the shared working folder, and warn of records of the wrong width."""
+    parsed = parse_csv_feed(spark, path, feed)
+    loaded = replace(parsed, records=materialize(parsed.records, feed.name))
+    warn_about_ragged(parse_notes([loaded]))
+    return loaded
 
 
-def _bind_text(text: DataFrame, feed: Feed) -> DataFrame:
-    headers = feed.match(text.columns)
-    declared = [name for name in headers if name in feed.columns]
-    values = [typed(F.col(quoted(headers[name])), feed.type_of(name)).alias(name) for name in declared]
-    if not feed.wide:
-        return text.select(*values)
-
-    # One conversion over an array keeps the plan small, however many days there are.
-    days = [name for name in headers if name not in feed.columns]
-    cells = F.expr(f"array({', '.join(quoted(headers[name]) for name in days)})")
-    packed = text.select(*values, F.transform(cells, lambda cell: typed(cell, "bigint")).alias("_cells"))
-    return packed.selectExpr(*declared, *(f"_cells[{index}] AS {name}" for index, name in enumerate(days)))
+def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The typed rows of a CSV file or folder; see :func:`load_csv_feed`."""
+    return load_csv_feed(spark, path, feed).rows()
 
 
-def open_landed_feeds(spark: SparkSession, landing_dir: str, feeds: Sequence[Feed]) -> list[LandedFeed]:
-    """Open every feed, or raise one :class:`FeedError` that lists all that is missing."""
+def parse_landed_feeds(spark: SparkSession, landing_dir: str, feeds: Sequence[Feed]) -> list[ParsedFeed]:
+    """Check every feed, or raise one :class:`FeedError` that lists all that is missing."""
 
-    def attempt(feed: Feed) -> LandedFeed | FeedError:
+    def attempt(feed: Feed) -> ParsedFeed | FeedError:
         try:
-            return open_csv_feed(spark, f"{landing_dir}/{feed.name}", feed)
+            return parse_csv_feed(spark, f"{landing_dir}/{feed.name}", feed)
         except FeedError as problem:
             return problem
 
-    opened = run_together(spark, [partial(attempt, feed) for feed in feeds])
-    if problems := [str(outcome) for outcome in opened if isinstance(outcome, FeedError)]:
+    parsed = run_together(spark, [partial(attempt, feed) for feed in feeds])
+    if problems := [str(outcome) for outcome in parsed if isinstance(outcome, FeedError)]:
         raise FeedError("; ".join(problems))
-    return opened
+    return parsed
+
+
+def parse_notes(feeds: Iterable[ParsedFeed]) -> DataFrame:
+    """What the parse has noted about each record of some stored feeds, under the name of its ``feed``."""
+    return stack(parsed.records.select(F.lit(parsed.feed.name).alias("feed"), *_NOTES) for parsed in feeds)
+
+
+def suspect_records(notes: DataFrame) -> DataFrame:
+    """The ragged and partly unreadable records, each with its ``fields``, its ``header`` and the declared ``kinds``.
+
+    A ``record_number`` counts from 1 through its whole ``file``, however many tasks have read that.
+    """
+    split, size = ["feed", "_file", "_split"], F.count("*")
+    earlier = F.sum(size).over(Window.partitionBy("feed", "_file").orderBy("_split")) - size
+    shifts = notes.groupBy(*split).agg((earlier - F.min("_serial") + 1).alias("shift"))
+    number = (F.col("_serial") + F.col("shift")).alias("record_number")
+    suspects = notes.where(present("_suspect")).join(shifts, split)
+    return suspects.select("feed", F.col("_file").alias("file"), number, "_suspect.*")
+
+
+def warn_about_ragged(records: DataFrame) -> None:
+    """Log how many records of each ``feed`` were recovered from ending early, and how many were too long."""
+    lacking = F.col(LACKING)
+    counts = records.where(lacking != 0).groupBy("feed").agg(F.count_if(lacking > 0), F.count_if(lacking < 0))
+    for row in sorted(counts.collect()):
+        log.warning("Feed %s: %d short records recovered, %d overlong records left out", *row)
+
+
+def _scans(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The records as text. Each header needs a scan of its own, as Spark binds a scan by position."""
+    first_line, spans_lines = F.col("first_line"), F.col("spans_lines")
+    needs_tracing = (spans_lines & F.col("is_split") | is_unfinished(first_line)).alias("needs_tracing")
+    with cached(describe_files(spark, path)) as files:
+        alike = files.groupBy(first_line, spans_lines, needs_tracing)
+        # Spark is only given file names if the files differ in how they have to be read.
+        groups = alike.agg(F.array().alias("files")).collect()
+        if len(groups) > 1:
+            groups = alike.agg(F.collect_list("file").alias("files")).collect()
+    for group in sorted(groups):
+        paths = [without_wildcards(unquote(file)) for file in group.files] or [without_wildcards(path)]
+        if group.needs_tracing:
+            yield from _traced_scans(whole_records(spark, paths))
+        else:
+            reader = spark.read.schema(_text_schema(group.first_line)).options(header=True, **_PARSING)
+            text = reader.csv(paths, multiLine=group.spans_lines).where(unless(is_blank(F.col(_RAGGED))))
+            yield text.select(*place_in_file(), "*")
+
+
+def _traced_scans(records: DataFrame) -> Iterator[DataFrame]:
+    headers = materialize(records.where("_serial = 0").select("_file", F.col("record").alias("header")), "headers")
+    for (header,) in sorted(headers.select("header").distinct().collect()):
+        own = records.where("_serial > 0").join(headers.where(F.col("header") == header), "_file", "left_semi")
+        fields = F.from_csv("record", _text_schema(header), _PARSING).alias("_fields")
+        yield own.select("_file", F.lit(0).cast("long").alias("_split"), "_serial", fields).select(*_PLACE, "_fields.*")
+
+
+def _text_schema(header_record: str) -> str:
+    """A text column for each heading. One that is blank, or not the first of its name, is named by its place."""
+    try:
+        header = next(csv.reader(io.StringIO(header_record, newline="")))
+    except csv.Error as problem:
+        raise FeedError(f"{header_record[:80]!r} is not a CSV header: {problem}") from problem
+    first = {heading.lower(): place for place, heading in reversed([*enumerate(header)])}
+    first.update(dict.fromkeys(["", "_metadata", _RAGGED, *_NOTES]))
+    names = [name if first[name.lower()] == place else f"_c{place}" for place, name in enumerate(header)]
+    return ", ".join(f"{quoted(name)} string" for name in [*names, _RAGGED])
+
+
+def _bind_text(text: DataFrame, feed: Feed) -> DataFrame:
+    """The typed values and the notes of each record. Only a suspect one keeps its text."""
+    header = [name for name in text.columns if name not in (*_PLACE, _RAGGED)]
+    headings = feed.match(header)
+    fields = {name: F.col(quoted(heading)) for name, heading in headings.items() if name in feed.columns}
+    values = {f"_{name}": typed(field, feed.type_of(name)) for name, field in fields.items()}
+    typed_fields = {name: field for name, field in fields.items() if feed.type_of(name) != "string"}
+    doubts = [_is_unreadable(field, F.col(f"_{name}")) for name, field in typed_fields.items()]
+
+    # One conversion over an array keeps the plan small, however many days there are.
+    if days := [name for name in headings if name not in fields]:
+        cells = _array_of(headings[name] for name in days)
+        values["_days"] = F.transform(cells, lambda cell: typed(cell, "bigint"))
+        doubts.append(F.array_contains(F.zip_with(cells, "_days", _is_unreadable), True))
+
+    kinds = {heading: feed.type_of(name) for name, heading in headings.items()}
+    ragged = csv_text.fields(F.col(_RAGGED))
+    suspect = F.struct(
+        F.coalesce(ragged, _array_of(header)).alias("fields"),
+        text_array(header).alias("header"),
+        text_array([kinds.get(name) for name in header]).alias("kinds"),
+    )
+    noted = text.withColumns(values).select(
+        *_PLACE,
+        F.when(present(_RAGGED), len(header) - F.size(ragged)).otherwise(0).alias(LACKING),
+        F.when(any_of([present(_RAGGED), *doubts]), suspect).alias("_suspect"),
+        *values,
+    )
+    day_values = (f"_days[{index}] AS {name}" for index, name in enumerate(days))
+    return noted.selectExpr(*_NOTES, *(f"_{name} AS {name}" for name in fields), *day_values)
+
+
+def _is_unreadable(field: Column, value: Column) -> Column:
+    return value.isNull() & csv_text.is_given(field)
+
+
+def _array_of(names: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(map(quoted, names))})")
 
 
 def file_listing(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from epiweave.sources.feeds import CASES_COUNTY_WIDE, RESPIRATORY, WASTEWATER, F
 # The header that tells a feed's real page from an error page.
 MARKERS = {WASTEWATER.name: "date_end", CASES_COUNTY_WIDE.name: "FIPS", RESPIRATORY.name: "week_ending_date"}
 
+# Gives records with their ``fields``, and with the given columns, which are worked out from their ``header``.
+Records = Callable[[dict[str, Column]], DataFrame]
+
 _READERS = {"date": csv_text.leading_date, "double": csv_text.finite_number, "bigint": csv_text.whole_number}
 
 
@@ -37,6 +43,13 @@ def data_records() -> Column:
     return F.when(F.col("status") == "ok", after_header).otherwise(F.array())
 
 
+def numbered_records(pages: DataFrame) -> DataFrame:
+    """Every record of the pages that are ``ok``, with its ``record_number``, its ``header`` and its ``fields``."""
+    records = with_header(spread(pages)).select("*", F.posexplode(data_records()).alias("index", "record"))
+    number = (F.col("index") + 1).cast("bigint").alias("record_number")
+    return records.select("file_id", "feed", number, "header", csv_text.fields(F.col("record")).alias("fields"))
+
+
 def fits_header(fields: Column) -> Column:
     return F.size(fields) == F.size("header")
 
@@ -80,29 +93,41 @@ def _value(field: Column, kind: str) -> Column:
     return read_value(F.trim(csv_text.unquote(field)), kind)
 
 
-def typed_records(pages: DataFrame, feed: Feed) -> DataFrame:
-    """One row per well-formed record, with ``file_id`` and the feed's needed columns.
+def as_declared(records: Records, feed: Feed) -> DataFrame:
+    """One row per record, with the feed's needed columns in place of its fields.
 
-    A column that a page lacks, and a field that is empty, ``NA`` or unreadable, is null.
+    A column that a record lacks, and a field that is empty, ``NA`` or unreadable, is null.
     """
-    columns = {name: kind for name, kind in feed.columns.items() if name not in feed.optional}
-    records = _accepted_records(pages, {name: _index_of(name) for name in columns})
-    return records.select("file_id", *(_value(F.get("fields", F.col(n)), kind).alias(n) for n, kind in columns.items()))
+    values = {name: _value(F.get("fields", F.col(name)), kind) for name, kind in feed.needed.items()}
+    return records({name: _index_of(name) for name in values}).withColumns(values).drop("header", "fields")
 
 
-def wastewater_records(pages: DataFrame) -> DataFrame:
+def as_readings(records: Records) -> DataFrame:
     """Typed wastewater readings with cleaned county codes."""
-    return typed_records(pages, WASTEWATER).withColumn("county_fips", county_code("county_fips"))
+    return as_declared(records, WASTEWATER).withColumn("county_fips", county_code("county_fips"))
 
 
-def daily_case_records(pages: DataFrame) -> DataFrame:
-    """Wide case pages in long form: a row for each record and each column headed by a date."""
-    layout = {"fips_index": _index_of("FIPS"), "days": F.transform("header", csv_text.header_date)}
+def as_daily_cases(records: Records) -> DataFrame:
+    """Wide case records in long form: a row for each record and each column headed by a date."""
     return (
-        _accepted_records(pages, layout)
-        .withColumn("fips", _value(F.get("fields", F.col("fips_index")), "string"))
+        records({"fips": _index_of("FIPS"), "days": F.transform("header", csv_text.header_date)})
+        .withColumn("fips", _value(F.get("fields", F.col("fips")), "string"))
         .withColumn("fips", county_code("fips"))
-        .select("file_id", "fips", F.inline(F.arrays_zip("days", "fields")).alias("date", "cell"))
+        .select("*", F.inline(F.arrays_zip("days", "fields")).alias("date", "cases"))
+        .drop("header", "days", "fields")
         .where(present("date"))
-        .select("file_id", "fips", "date", _value(F.col("cell"), "bigint").alias("cases"))
+        .withColumn("cases", _value(F.col("cases"), "bigint"))
     )
+
+
+def typed_records(pages: DataFrame, feed: Feed) -> DataFrame:
+    """One row per well-formed record, with ``file_id`` and the feed's needed columns."""
+    return as_declared(partial(_accepted_records, pages), feed)
+
+
+def wastewater_records(pages: DataFrame) -> DataFrame:
+    return as_readings(partial(_accepted_records, pages))
+
+
+def daily_case_records(pages: DataFrame) -> DataFrame:
+    return as_daily_cases(partial(_accepted_records, pages))

@@ -13,6 +13,8 @@ import pytest
 from epiweave import cli
 from epiweave.plans import jobs, refresh
 from epiweave.sinks.extract import Extract
+from epiweave.sinks.table import StoredTable
+from epiweave.sources import landing as landing_files
 from epiweave.sources.feeds import PUBLISHED_FEEDS, RESPIRATORY, FeedError
 from tests.support import day, feed_table, rows_of
 
@@ -92,6 +94,23 @@ def test_refreshing_stored_feeds_again_redoes_only_what_has_changed(spark, odd_d
     } == {"landing/respiratory", "respiratory/current"}
 
 
+def test_only_a_changed_feed_is_read_again_and_the_others_keep_their_problems(spark, landing, tmp_path, monkeypatch):
+    output, describe, opened = tmp_path / "out", landing_files.describe_files, []
+    monkeypatch.setattr(landing_files, "describe_files", lambda *at: opened.append(Path(at[1]).name) or describe(*at))
+    problems = StoredTable(spark, f"{output}/problems")
+    # Made-up downloads: one with an unreadable count, and later one that was cut off.
+    (landing / "cases_state" / "more.csv").write_text("end_date,state,new_cases\n2023-01-04,NY,few\n")
+    refresh.refresh_extracts(spark, str(landing), str(output))
+    earlier = rows_of(problems.read(), "feed", "problem")
+    assert len(opened) == len(PUBLISHED_FEEDS)
+    assert ("cases_state", "bad_count") in earlier
+    (landing / "respiratory" / "more.csv").write_text(",".join(RESPIRATORY.needed) + "\n2020-01-04,Overall")
+    refresh.refresh_extracts(spark, str(landing), str(output))
+    assert opened[len(PUBLISHED_FEEDS) :] == ["respiratory"]
+    assert rows_of(problems.read(), "feed", "problem") == sorted([*earlier, ("respiratory", "too_few_fields")])
+    assert rows_of(refresh.RESPIRATORY.at(spark, str(output)).read())[0][:3] == (day("2020-01-04"), "Overall", None)
+
+
 def test_listing_the_jobs(capsys):
     cli.main(["list"])
     assert "state_extract" in capsys.readouterr().out

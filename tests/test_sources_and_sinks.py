@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-import gzip
+import itertools
 import math
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,16 +16,15 @@ from pyspark.sql import functions as F
 
 from epiweave import workspace
 from epiweave.filesystem import FileSystem
-from epiweave.quality.parsing import landed_problems
 from epiweave.sinks.extract import Extract, Layout
 from epiweave.sinks.table import MAX_FOLDERS, Batch, StoredTable
 from epiweave.sinks.versions import Versions
-from epiweave.sources.feeds import CASES_COUNTY_WIDE, CASES_STATE, DEATHS, SITE_CROSSWALK, WASTEWATER, FeedError
-from epiweave.sources.landing import HEADER_BYTES, open_csv_feed, read_csv_feed, write_csv
+from epiweave.sources.feeds import CASES_COUNTY_WIDE, DEATHS, SITE_CROSSWALK, WASTEWATER, FeedError
+from epiweave.sources.landing import parse_csv_feed, read_csv_feed, write_csv
 from epiweave.sources.replay import cut_into_batches
 from epiweave.sources.states import us_state_names
 from epiweave.sources.tables import bind, read_table
-from tests.support import day, feed_frame, frame, no_spark_jobs, plan_of, rows_of
+from tests.support import day, feed_frame, frame, plan_of, rows_of
 
 
 def failing():
@@ -82,44 +82,11 @@ def test_a_thousand_files_with_two_headers_take_two_scans(spark, tmp_path):
     for number in range(1000):
         page = f"key_plot_id,sup_fips\ns,{number}\n" if number % 2 else f"sup_fips,key_plot_id\n{number},s\n"
         (tmp_path / f"page [{number}].csv").write_text(page)
-    rows = read_csv_feed(spark, str(tmp_path), SITE_CROSSWALK)
+    rows = parse_csv_feed(spark, str(tmp_path), SITE_CROSSWALK).rows()
     assert plan_of(rows).count("FileScan") == 2
     assert rows_of(rows) == sorted(("s", str(number)) for number in range(1000))
 
 
-def test_headers_are_found_without_reading_whole_files(spark, tmp_path, monkeypatch):
-    (tmp_path / "long.csv").write_text("key_plot_id,sup_fips\n" + "a,1\n" * 200_000)
-    wide = "x" * (HEADER_BYTES + 5)
-    (tmp_path / "wide.csv.gz").write_bytes(gzip.compress(f'\n"{wide}\n",sup_fips,key_plot_id,,\n0,2,b,,\n'.encode()))
-    read_start, lengths = FileSystem.read_start, []
-
-    def watched(storage, path, length):
-        lengths.append(length)
-        return read_start(storage, path, length)
-
-    monkeypatch.setattr(FileSystem, "read_start", watched)
-    with no_spark_jobs(spark):
-        rows = read_csv_feed(spark, str(tmp_path), SITE_CROSSWALK)
-    assert sorted(lengths) == [HEADER_BYTES, HEADER_BYTES, 8 * HEADER_BYTES]
-    assert rows_of(rows.groupBy(*rows.columns).count()) == [("a", "1", 200_000), ("b", "2", 1)]
-
-
-def test_ragged_records_are_left_out_and_listed_with_unreadable_values(spark, tmp_path):
-    # Made-up pages, with a thousands separator that splits a field, a cut-off record and unreadable values.
-    records = ["2023-01-04,NY,7.0", "2023-01-04,OH,1,200", '2023-01-04,"T,X"', "2023-02-30,UT,few", "NA,VT,"]
-    (tmp_path / "a.csv").write_text("\n".join(["end_date,state,new_cases", *records]))
-    (tmp_path / "b.csv").write_text("new_cases,end_date,state\n1.5,2023-01-04,WA\n")
-    landed = open_csv_feed(spark, str(tmp_path), CASES_STATE)
-    assert rows_of(landed.rows(), "state") == [("NY",), ("UT",), ("VT",), ("WA",)]
-    assert [(Path(file).name, *rest) for _, file, *rest in rows_of(landed_problems([landed]))] == [
-        ("a.csv", 2, 0, None, "too_many_fields", "4"),
-        ("a.csv", 3, 0, None, "too_few_fields", "2"),
-        ("a.csv", 4, 1, "end_date", "bad_date", "2023-02-30"),
-        ("a.csv", 4, 3, "new_cases", "bad_count", "few"),
-        ("b.csv", 1, 1, "new_cases", "bad_count", "1.5"),
-    ]
-
-
 def test_microseconds_survive_landing(spark, tmp_path):
     received = dt.datetime(2023, 5, 6, 2, 30, 5, 456789)
     folder = write_csv(feed_frame(spark, WASTEWATER, [{"received_at": received}]), str(tmp_path / "landed"))
@@ -176,25 +143,73 @@ def test_an_extract_is_replaced_completely_or_not_at_all(spark, tmp_path):
     assert rows_of(extract.read()) == [(0,), (1,)]
 
 
-def test_an_extract_keeps_its_place_and_an_interrupted_swap_is_finished(spark, tmp_path, monkeypatch):
-    def at_the_fixed_place() -> list[str]:
-        return [line for file in sorted(tmp_path.glob("current/*.csv")) for line in file.read_text().split()[1:]]
+def ids_at(folder: Path) -> list[int]:
+    """What a reader that knows nothing of this library finds in a folder."""
+    files = sorted(folder.glob("*.csv"))
+    return [int(record["id"]) for file in files for record in csv.DictReader(file.read_text().splitlines())]
+
+
+def test_a_whole_extract_lies_at_its_place_after_a_stop_at_any_file_operation(spark, tmp_path, monkeypatch):
+    extract, current = Extract(spark, str(tmp_path), Layout(["id"])), tmp_path / "current"
+    operations = [(FileSystem, "create_atomically"), (FileSystem, "rename"), (Path, "symlink_to"), (Path, "replace")]
+
+    def stopping(operation, moments, stop):
+        def run(*arguments, **options):
+            if next(moments) == stop:
+                raise InterruptedError("stopped on purpose, before the operation")
+            operation(*arguments, **options)
+            if next(moments) == stop:
+                raise InterruptedError("stopped on purpose, after the operation")
+
+        return run
+
+    for stop in range(2 * len(operations)):
+        old, new, moments = [*range(stop, 20)], [*range(50, 60)], itertools.count()
+        extract.publish(spark.range(stop, 20))
+        assert ids_at(current) == old
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            for owner, name in operations:
+                patch.setattr(owner, name, stopping(getattr(owner, name), moments, stop))
+            extract.publish(spark.range(50, 60))
+        assert ids_at(current) == (new if stop == 2 * len(operations) - 1 else old)
+
+
+def test_a_reader_never_finds_the_place_absent_and_the_output_can_be_moved(spark, tmp_path):
+    extract = Extract(spark, f"{tmp_path}/here", Layout(["id"])).publish(spark.range(1))
+    with ThreadPoolExecutor(1) as pool:
+        publishing = pool.submit(lambda: [extract.publish(spark.range(size)) for size in range(2, 6)])
+        while not publishing.done():
+            assert (tmp_path / "here/current/_SUCCESS").exists()
+    assert ids_at(shutil.copytree(tmp_path / "here", tmp_path / "there", symlinks=True) / "current") == [*range(5)]
+    assert (tmp_path / "there/current").resolve().parent.name == "there"
+
+
+@pytest.mark.parametrize("occupy", [Path.touch, Path.mkdir, lambda path: path.symlink_to("elsewhere")])
+def test_something_else_at_the_place_is_never_replaced(spark, tmp_path, occupy):
+    occupy(tmp_path / "current")
+    with pytest.raises(FileExistsError):
+        Extract(spark, str(tmp_path), Layout(["id"])).publish(spark.range(1))
+
 
+def test_without_links_an_extract_keeps_its_place_and_an_interrupted_swap_is_finished(spark, tmp_path, monkeypatch):
     def stop_before_the_last_step(storage, path, new_path):
         if new_path.endswith("/current"):
             raise InterruptedError("stopped on purpose")
         rename(storage, path, new_path)
 
     extract, rename = Extract(spark, str(tmp_path), Layout(["id"])), FileSystem.rename
+    monkeypatch.setattr(FileSystem, "has_links", lambda _: False)
     for size in (3, 1):
         extract.publish(spark.range(size))
-        assert at_the_fixed_place() == [*map(str, range(size))]
+        assert ids_at(tmp_path / "current") == [*range(size)]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(FileSystem, "rename", stop_before_the_last_step)
         extract.publish(spark.range(2))
     assert rows_of(extract.read()) == [(0,), (1,)]
-    assert at_the_fixed_place() == ["0", "1"]
+    assert ids_at(tmp_path / "current") == [0, 1]
     assert len(Versions(spark, str(tmp_path)).obsolete_folders()) == 2
+    monkeypatch.undo()
+    assert ids_at(Path(extract.publish(spark.range(4)).folder())) == [0, 1, 2, 3]
 
 
 def test_batches_count_once_in_any_order_and_full_months_are_fused(spark, tmp_path):
