@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiweave.analytics import cases, hospitals, levels, respiratory, sewersheds, signals, sites
+from epiweave.analytics import cases, coverage, hospitals, levels, respiratory, sewersheds, signals, sites
 from epiweave.parameters import DEFAULTS, Parameters
+from epiweave.plans.directory import county_directory
 from epiweave.plans.wastewater import site_daily_values
 from epiweave.sinks.table import StoredTable
 from epiweave.sources.feeds import (
@@ -14,6 +15,7 @@ from epiweave.sources.feeds import (
     HOSPITAL_COUNTY_LEGACY,
     HOSPITAL_STATE,
     RESPIRATORY,
+    SITE_CROSSWALK,
     STATE_NAMES,
     WASTEWATER,
 )
@@ -45,6 +47,12 @@ def smooth_site_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.smoothed(_site_days(spark, data_dir))
 
 
+def wastewater_population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's share of every state's and the nation's people who live in a sampled county."""
+    read = table_reader(spark, data_dir)
+    return coverage.population_coverage(county_directory(read), read(WASTEWATER), read(SITE_CROSSWALK))
+
+
 def wastewater_weighted_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily state and national wastewater level, weighted by population served."""
     return levels.weighted_means(read_table(spark, data_dir, WASTEWATER))

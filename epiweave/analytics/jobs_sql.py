@@ -1,5 +1,6 @@
 """What the exact jobs in :mod:`epiweave.analytics.jobs` return with default parameters, in DuckDB SQL."""
 
+from epiweave.plans.jobs_sql import COUNTY_DIRECTORY
 from epiweave.sql_fragments import (
     CASE_DAYS,
     RATES,
@@ -232,3 +233,19 @@ overall AS (SELECT * FROM rates WHERE age_group = 'Overall' AND sex = 'Overall'
 SELECT g.*, o.weekly_rate AS overall_rate, g.weekly_rate / nullif(o.weekly_rate, 0) AS rate_ratio
 FROM (FROM rates EXCEPT FROM overall) g LEFT JOIN overall o USING (week_ending_date, site, surveillance_network)
 """
+
+WASTEWATER_POPULATION_COVERAGE = f"""
+WITH readings AS (SELECT {saturday("date_end")} AS week, * FROM {VALID_READINGS} WHERE date_end IS NOT NULL),
+covered AS (
+    SELECT week, unnest({codes("county_fips")}) AS fips, true AS is_covered FROM readings
+    UNION
+    SELECT week, {code("sup_fips")}, true FROM readings JOIN site_crosswalk USING (key_plot_id)
+    WHERE county_fips IS NULL)
+SELECT week, CASE WHEN is_national THEN 'United States' ELSE state_name END AS state_name, is_national,
+       count(*) AS counties, count(is_covered) AS covered_counties, coalesce(sum(population), 0)::BIGINT AS population,
+       coalesce(sum(population) FILTER (is_covered), 0)::BIGINT AS covered_population,
+       covered_population / sum(population) AS covered_share
+FROM ({COUNTY_DIRECTORY}) CROSS JOIN (SELECT DISTINCT week FROM readings) LEFT JOIN covered USING (week, fips)
+CROSS JOIN (VALUES (false), (true)) levels(is_national)
+GROUP BY 1, 2, 3
+"""

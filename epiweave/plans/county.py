@@ -66,10 +66,15 @@ def current_admissions(hospital_county: DataFrame) -> DataFrame:
     )
 
 
+def legacy_week() -> Column:
+    """The Saturday that a legacy report is published under."""
+    return F.date_add("date_updated", LEGACY_SHIFT_DAYS)
+
+
 def legacy_reports(legacy: DataFrame) -> DataFrame:
     """The legacy hospital feed on the common week ending, with counts recovered from its rates."""
     return legacy.select(
-        F.date_add("date_updated", LEGACY_SHIFT_DAYS).alias("date"),
+        legacy_week().alias("date"),
         F.col("county_fips").alias("fips"),
         county_label("county", "state").alias("county_label"),
         rate_to_count("covid_hospital_admissions_per_100k", "county_population").alias("admissions"),
@@ -177,14 +182,29 @@ def is_report_day(read: FeedReader, date: str) -> Column:
     return on_a_day_of(reports, "date", date)
 
 
+def _latest_reading(read: FeedReader) -> Column:
+    return latest_date(valid_readings(read(WASTEWATER)), "date_end")
+
+
+def _is_published(latest: Column) -> Column:
+    return on_saturday_or(latest) & present("county_label")
+
+
+def panel_keys(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """Each date and county of the panel, with whether it ``is_published`` in the extract."""
+    is_published = _is_published(_latest_reading(read)).eqNullSafe(True)
+    panel = _spread_labels(merged_feeds(read, parameters)).withColumn("is_published", is_published)
+    return panel.groupBy(*KEYS).agg(F.bool_or("is_published").alias("is_published"))
+
+
 def counted_extract(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The panel's labelled rows on Saturdays and on the latest day with a valid reading, as counted rows."""
-    latest = latest_date(valid_readings(read(WASTEWATER)), "date_end")
+    latest = _latest_reading(read)
     # A reading of an unpublished day only matters if a report, and so a label, can attach to it.
     # The others, most of the feed, are dropped before the first shuffle.
     matters = on_saturday_or(latest, "date_end") | is_report_day(read, "date_end")
     panel = _spread_labels(merged_feeds(filtering(read, WASTEWATER, matters), parameters))
-    return panel.where(on_saturday_or(latest) & present("county_label"))
+    return panel.where(_is_published(latest))
 
 
 def extract_rows(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epiweave.operators.joins import stack
 from epiweave.parameters import DEFAULTS, Parameters
-from epiweave.plans import county, headlines, refresh, state, wastewater
+from epiweave.plans import county, directory, headlines, refresh, state, wastewater
 from epiweave.sinks.extract import Extract
 from epiweave.sinks.table import StoredTable
 from epiweave.sources.feeds import (
@@ -97,6 +97,12 @@ def extract_latest_values(
     return Extract(spark, output or fresh_folder(spark, "headlines"), headlines.LAYOUT).publish(figures).read()
 
 
+def county_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every county that any feed knows, with its name, state, population and position."""
+    counties = directory.county_directory(table_reader(spark, data_dir))
+    return Extract(spark, output or fresh_folder(spark, "directory"), directory.LAYOUT).publish(counties).read()
+
+
 def state_hospital_daily(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Six bed measures and total admissions per jurisdiction and day."""
     return state.hospital_daily(read_table(spark, data_dir, HOSPITAL_STATE), parameters.start_date)

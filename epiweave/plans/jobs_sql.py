@@ -14,6 +14,7 @@ from epiweave.sql_fragments import (
     VALID_READINGS,
     change,
     code,
+    codes,
     landed,
     number,
     strict_sum,
@@ -201,6 +202,33 @@ SELECT * FROM ({COUNTY_PANEL})
 WHERE county_label IS NOT NULL AND (dayofweek(date) = 6 OR date = (SELECT max(date_end) FROM {VALID_READINGS}))
 """
 
+COUNTY_DIRECTORY = f"""
+WITH mentions(place, feed, trust, turn, fips, county_name, state_name, population, spot) AS (
+    SELECT 1, 'cases_county_wide', 3, uid, {code("fips")}, admin2, province_state, NULL,
+           CASE WHEN abs(lat) <= 90 AND abs(long_) <= 180 AND (lat <> 0 OR long_ <> 0) THEN [lat, long_] END
+    FROM cases_county_wide
+    UNION ALL
+    SELECT 2, 'hospital_county', 1, DATE '2000-01-01' - week_end_date, {code("fips_code")}, county, state, NULL, NULL
+    FROM hospital_county
+    UNION ALL
+    SELECT 3, 'hospital_county_legacy', 2, DATE '2000-01-01' - date_updated, {code("county_fips")}, county, state,
+           county_population, NULL
+    FROM hospital_county_legacy
+    UNION ALL
+    SELECT 4, 'site_crosswalk', NULL, NULL, {code("sup_fips")}, NULL, NULL, NULL, NULL FROM site_crosswalk
+    UNION ALL
+    SELECT 5, 'wastewater', NULL, NULL, unnest({codes("county_fips")}), NULL, NULL, NULL, NULL FROM wastewater)
+SELECT fips,
+       first(county_name ORDER BY trust, turn NULLS LAST, county_name) FILTER (county_name NOT NULL) AS county_name,
+       first(state_name ORDER BY trust, turn NULLS LAST, state_name) FILTER (state_name NOT NULL) AS state_name,
+       first(population ORDER BY trust, turn NULLS LAST, population) FILTER (population > 0) AS population,
+       first(spot[1] ORDER BY turn) FILTER (spot NOT NULL) AS lat,
+       first(spot[2] ORDER BY turn) FILTER (spot NOT NULL) AS long_,
+       count(DISTINCT county_name) AS name_count,
+       array_to_string([held.feed FOR held IN list_sort(list(DISTINCT {{'place': place, 'feed': feed}}))], ',') AS feeds
+FROM mentions WHERE fips IS NOT NULL GROUP BY fips
+"""
+
 RESPIRATORY_EXTRACT = f"SELECT {STRATUM}, {NETWORK_COLUMNS} FROM {RATES} GROUP BY {STRATUM}"
 
 _TEXT_COLUMNS = {

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiweave.functions.columns import present, recode, unless
+from epiweave.functions.columns import present, recode
 from epiweave.functions.dates import is_saturday
 from epiweave.functions.geography import NATION, NATION_CODE
 from epiweave.functions.measures import lenient_sum, strict_sum
@@ -132,38 +132,63 @@ def with_available_beds(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"beds_available": free_beds, "icu_available": free_icu})
 
 
+def is_weekly() -> Column:
+    return F.col("period_group") == "weekly"
+
+
+def is_new_york_part() -> Column:
+    return F.col("jurisdiction_residence").isin(*NEW_YORK_PARTS).eqNullSafe(True)
+
+
+def is_region(name: Column) -> Column:
+    return name.contains(REGION_MARK).eqNullSafe(True)
+
+
+def deaths_name() -> Column:
+    """The name that a row of the deaths feed is published under."""
+    return recode("jurisdiction_residence", NEW_YORK_COMBINED)
+
+
 def weekly_periods(deaths: DataFrame) -> DataFrame:
-    return deaths.where(F.col("period_group") == "weekly")
+    return deaths.where(is_weekly())
 
 
 def without_new_york_parts(deaths: DataFrame) -> DataFrame:
-    return deaths.where(unless(F.col("jurisdiction_residence").isin(*NEW_YORK_PARTS)))
+    return deaths.where(~is_new_york_part())
 
 
 def without_regions(rows: DataFrame) -> DataFrame:
-    return rows.where(unless(F.col("state_name").contains(REGION_MARK)))
+    return rows.where(~is_region(F.col("state_name")))
 
 
 def weekly_deaths(deaths: DataFrame) -> DataFrame:
     """Weekly deaths and their share of all deaths, with a single New York series."""
     return without_new_york_parts(weekly_periods(deaths)).select(
         F.col("data_period_end").alias("date"),
-        recode("jurisdiction_residence", NEW_YORK_COMBINED).alias("state_name"),
+        deaths_name().alias("state_name"),
         F.col("covid_deaths").alias("deaths"),
         F.col("covid_pct_of_total").alias("deaths_pct"),
     )
 
 
+def is_posted(posting_date: dt.date) -> Column:
+    return F.col("posted") == posting_date
+
+
+def is_national_level() -> Column:
+    return F.col("level") == "National"
+
+
 def posting(lab_tests: DataFrame, posting_date: dt.date = DEFAULTS.posting_date) -> DataFrame:
     """One republication of the test feed; empty if there was none on that date."""
-    return lab_tests.where(F.col("posted") == posting_date)
+    return lab_tests.where(is_posted(posting_date))
 
 
 def national_tests(lab_tests: DataFrame, posting_date: dt.date = DEFAULTS.posting_date) -> DataFrame:
     """National weekly positivity and test volume as of one posting."""
     return (
         posting(lab_tests, posting_date)
-        .where(F.col("level") == "National")
+        .where(is_national_level())
         .select(
             F.col("mmwrweek_end").alias("date"),
             F.lit(NATION).alias("state_name"),
@@ -178,13 +203,14 @@ def case_week() -> Column:
     return F.date_add("end_date", CASE_SHIFT_DAYS)
 
 
+def case_code() -> Column:
+    """The code of the state that a case report counts for."""
+    return recode("state", CITY_CODES)
+
+
 def case_reports(cases: DataFrame) -> DataFrame:
     """Case reports moved onto the common week ending and their state's code."""
-    return cases.select(
-        case_week().alias("date"),
-        recode("state", CITY_CODES).alias("state_code"),
-        "new_cases",
-    )
+    return cases.select(case_week().alias("date"), case_code().alias("state_code"), "new_cases")
 
 
 def state_weekly_cases(cases: DataFrame, state_names: DataFrame) -> DataFrame:
@@ -275,9 +301,19 @@ def state_panel(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFram
     return expand_copies(_counted_panel(read, parameters))
 
 
+def _is_published(read: FeedReader) -> Column:
+    return on_saturday_or(latest_date(read(WASTEWATER), "date_end"))
+
+
+def panel_keys(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """Each date and name of the panel, with whether it ``is_published`` in the extract."""
+    keys = _merged_feeds(read, parameters, cluster_by=KEYS).select(*KEYS).distinct()
+    return keys.withColumn("is_published", _is_published(read).eqNullSafe(True))
+
+
 def counted_extract(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The panel on Saturdays and on the latest day with any wastewater row, valid or not, as counted rows."""
-    return _counted_panel(read, parameters).where(on_saturday_or(latest_date(read(WASTEWATER), "date_end")))
+    return _counted_panel(read, parameters).where(_is_published(read))
 
 
 def extract_rows(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:

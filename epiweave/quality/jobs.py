@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epiweave.operators.joins import stack
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans.refresh import for_state_and_county
-from epiweave.quality import extracts, feeds, parsing, releases, reporting
+from epiweave.quality import accounting, drift, extracts, feeds, parsing, releases, reporting
 from epiweave.sinks.table import StoredTable
 from epiweave.sources.feeds import (
     CASES_COUNTY_WIDE,
@@ -38,6 +38,20 @@ def feed_parse_problems(spark: SparkSession, data_dir: str, output: str | None =
     return problems.drop("feed")
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that appear, vanish or return between downloads, and whether the extracts need them."""
+    return drift.header_changes(read_table(spark, data_dir, FEED_FILES))
+
+
+def refresh_row_accounting(
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Count where the rows behind the state and county extracts end up, and store those that are not published."""
+    traced = accounting.trace_rows(table_reader(spark, data_dir), parameters)
+    accounting.store_lost_rows(spark, traced, output or fresh_folder(spark, "lost-rows"))
+    return accounting.count_outcomes(traced)
+
+
 def extract_release_check(
     spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
 ) -> DataFrame:

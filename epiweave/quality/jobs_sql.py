@@ -2,9 +2,28 @@
 
 import string
 
-from epiweave.plans.jobs_sql import COUNTY_ADMISSIONS_SPLICED, COUNTY_WEEKLY_CASES, MEASURED_ROWS, WASTEWATER_COUNTY
+from epiweave.plans.jobs_sql import (
+    COUNTY_ADMISSIONS_SPLICED,
+    COUNTY_EXTRACT,
+    COUNTY_PANEL,
+    COUNTY_WEEKLY_CASES,
+    MEASURED_ROWS,
+    STATE_EXTRACT,
+    STATE_PANEL,
+    WASTEWATER_COUNTY,
+)
 from epiweave.sources.feeds import PUBLISHED_FEEDS
-from epiweave.sql_fragments import ADMISSIONS, CASE_DAYS, PAGES, READINGS, VALID_READINGS, code, number, strict_sum
+from epiweave.sql_fragments import (
+    ADMISSIONS,
+    CASE_DAYS,
+    PAGES,
+    READINGS,
+    STATE_OF_READING,
+    VALID_READINGS,
+    code,
+    number,
+    strict_sum,
+)
 
 FEED_FILE_AUDIT = f"""
 SELECT file_id, feed,
@@ -19,10 +38,77 @@ SELECT file_id, feed,
 FROM {PAGES} p
 """
 
+USABLE_PAGES = f"(FROM {PAGES} WHERE file_id IN (SELECT file_id FROM ({FEED_FILE_AUDIT}) WHERE status = 'ok'))"
+
+FEED_SCHEMA_DRIFT = rf"""
+WITH downloads AS MATERIALIZED (
+    SELECT file_id, feed, fetched_at, header, lag(file_id) OVER w AS previous_file_id, lag(header) OVER w AS previous,
+           flatten(list(header) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS earlier
+    FROM {USABLE_PAGES} WINDOW w AS (PARTITION BY feed ORDER BY fetched_at, file_id)),
+headings AS (SELECT *, unnest(list_distinct(header || previous)) AS column_name FROM downloads WHERE previous NOT NULL)
+SELECT file_id, feed, fetched_at, previous_file_id, column_name,
+       CASE WHEN NOT list_contains(header, column_name) THEN 'removed'
+            WHEN list_contains(earlier, column_name) THEN 'restored' ELSE 'added' END AS change,
+       CASE feed WHEN 'wastewater' THEN column_name IN ('date_end', 'key_plot_id', 'reporting_jurisdiction',
+                                                        'county_fips', 'ptc_15d', 'percentile')
+                 WHEN 'respiratory' THEN column_name IN ('week_ending_date', 'age_group', 'sex', 'race_ethnicity',
+                                                         'site', 'surveillance_network', 'weekly_rate')
+                 ELSE column_name = 'FIPS' OR (column_name SIMILAR TO '\d\d?/\d\d?/\d\d'
+                                               AND try_strptime(column_name, '%m/%d/%y') IS NOT NULL) END AS needed
+FROM headings WHERE column_name <> '' AND list_contains(header, column_name) <> list_contains(previous, column_name)
+"""
+
+REFRESH_ROW_ACCOUNTING = f"""
+WITH readings AS MATERIALIZED (SELECT row_number() OVER () AS n, * FROM {READINGS}),
+keyed(extract_name, feed, n, dated, is_kept, date, place) AS (
+    SELECT 'state', 'hospital_state', row_number() OVER (), date,
+           date >= DATE '2020-07-31' AND NOT contains(coalesce(state_name, ''), 'Region'), date, state_name
+    FROM hospital_state LEFT JOIN state_names ON state = code
+    UNION ALL
+    SELECT 'state', 'deaths', row_number() OVER (), data_period_end,
+           period_group = 'weekly' AND coalesce(jurisdiction_residence, '') NOT IN ('New York', 'New York City')
+               AND NOT contains(coalesce(jurisdiction_residence, ''), 'Region'),
+           data_period_end, CASE jurisdiction_residence WHEN 'New York and New York City' THEN 'New York'
+                                 ELSE jurisdiction_residence END
+    FROM deaths
+    UNION ALL
+    SELECT 'state', 'wastewater', n, date_end, percentile <= 100, date_end, {STATE_OF_READING} FROM readings
+    UNION ALL
+    SELECT 'state', 'lab_tests', row_number() OVER (), mmwrweek_end, level = 'National' AND posted = DATE '2023-08-09',
+           mmwrweek_end, 'United States'
+    FROM lab_tests
+    UNION ALL
+    SELECT 'state', 'cases_state', row_number() OVER (), end_date, is_state, end_date + 3, state_name
+    FROM cases_state LEFT JOIN state_names ON code = CASE WHEN state = 'NYC' THEN 'NY' ELSE state END
+    UNION ALL
+    SELECT 'county', 'hospital_county', row_number() OVER (), week_end_date, true, week_end_date, {code("fips_code")}
+    FROM hospital_county
+    UNION ALL
+    SELECT 'county', 'hospital_county_legacy', row_number() OVER (), date_updated,
+           date_updated + 2 <= DATE '2023-05-05', date_updated + 2, county_fips
+    FROM hospital_county_legacy
+    UNION ALL
+    SELECT 'county', 'wastewater', n, date_end, percentile <= 100, date_end, coalesce({code("county_fips")}, sup_fips)
+    FROM readings LEFT JOIN site_crosswalk USING (key_plot_id)),
+reached(extract_name, date, place, step) AS (
+    SELECT 'state', date, state_name, 3 FROM ({STATE_PANEL})
+    UNION SELECT 'state', date, state_name, 4 FROM ({STATE_EXTRACT})
+    UNION SELECT 'county', date, fips, 3 FROM ({COUNTY_PANEL})
+    UNION SELECT 'county', date, fips, 4 FROM ({COUNTY_EXTRACT})),
+traced AS (
+    SELECT k.extract_name, feed, n, dated, max(CASE WHEN is_kept THEN coalesce(step, 2) ELSE 1 END) AS furthest
+    FROM keyed k LEFT JOIN reached r
+      ON k.extract_name = r.extract_name AND k.date = r.date AND k.place IS NOT DISTINCT FROM r.place
+    GROUP BY ALL)
+SELECT extract_name, feed, date_trunc('month', dated)::DATE AS month_start,
+       ['filtered', 'unmatched', 'unpublished', 'published'][furthest] AS outcome, count(*) AS row_count
+FROM traced GROUP BY ALL
+"""
+
 FEED_PARSE_PROBLEMS = rf"""
 WITH numbered AS MATERIALIZED (
     SELECT file_id, header, generate_subscripts(records, 1) AS record_number, unnest(records) AS fields
-    FROM {PAGES} WHERE file_id IN (SELECT file_id FROM ({FEED_FILE_AUDIT}) WHERE status = 'ok')),
+    FROM {USABLE_PAGES}),
 cells AS (
     SELECT file_id, record_number, generate_subscripts(fields, 1)::INTEGER AS field_number,
            unnest(header) AS column_name, trim(unnest(fields), ' ') AS found
