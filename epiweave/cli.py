@@ -12,11 +12,14 @@ from dataclasses import fields, replace
 from itertools import groupby
 
 from epiweave.catalog import JOBS
+from epiweave.ingest.recovery import recover_landed
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans.refresh import refresh_extracts
 from epiweave.session import build_session
 from epiweave.sinks.versions import Versions
-from epiweave.sources.feeds import FeedError
+from epiweave.sources.feeds import PUBLISHED_FEEDS, FeedError
+
+_FEEDS = {feed.name: feed for feed in PUBLISHED_FEEDS}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -51,6 +54,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
     run.set_defaults(command=_run)
 
+    recover = commands.add_parser("recover", parents=[cluster], help="store a landed feed's records that end early")
+    recover.add_argument("feed", choices=_FEEDS)
+    recover.add_argument("landed", help="the feed's CSV file or folder")
+    recover.add_argument("output", help="folder for a table of recovered records, named after the feed")
+    recover.set_defaults(command=_recover)
+
     obsolete = commands.add_parser("obsolete", parents=[cluster], help="list an output's folders that can be deleted")
     obsolete.add_argument("output", help="an extract, table or model: the folder that holds _versions")
     obsolete.set_defaults(command=_obsolete)
@@ -89,6 +98,10 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _recover(arguments: argparse.Namespace) -> None:
+    recover_landed(build_session(arguments.master), arguments.landed, _FEEDS[arguments.feed], arguments.output).show()
+
+
 def _obsolete(arguments: argparse.Namespace) -> None:
     for folder in Versions(build_session(arguments.master), arguments.output).obsolete_folders():
         print(folder)

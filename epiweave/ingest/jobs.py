@@ -15,6 +15,7 @@ from epiweave.ingest.changes import as_known_on, extract_changes, row_changes
 from epiweave.ingest.crosswalk import check_crosswalk
 from epiweave.ingest.pages import PageLoader
 from epiweave.ingest.postings import PostingHistory
+from epiweave.ingest.recovery import recover_pages
 from epiweave.ingest.wastewater import CountyMeans, CurrentReadings
 from epiweave.parameters import DEFAULTS, Parameters
 from epiweave.plans import county, state
@@ -39,6 +40,11 @@ def ingest_wide_case_files(spark: SparkSession, data_dir: str, output: str | Non
     return loader.load(read_table(spark, data_dir, FEED_FILES)).rows.read()
 
 
+def recover_short_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the downloaded records that end early, filled up with nulls, and show each of their fields."""
+    return recover_pages(read_table(spark, data_dir, FEED_FILES), output or fresh_folder(spark, "recovered"))
+
+
 def load_crosswalk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the site-to-county list with its conflicts and unused entries marked."""
     read = table_reader(spark, data_dir)
@@ -98,4 +104,4 @@ def merge_test_postings(
     history = PostingHistory(spark, output or fresh_folder(spark, "test-history"))
     for postings in cut_into_batches(read_table(spark, data_dir, LAB_TESTS), "posted", batches):
         history.merge(postings)
-    return history.table.read()
+    return history.read()

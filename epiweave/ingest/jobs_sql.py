@@ -1,6 +1,7 @@
 """What the jobs in :mod:`epiweave.ingest.jobs` return with default parameters, in DuckDB SQL."""
 
 from epiweave.plans.jobs_sql import COUNTY_EXTRACT, STATE_EXTRACT, STATE_MEASURES
+from epiweave.quality.jobs_sql import USABLE_PAGES
 from epiweave.sql_fragments import (
     READINGS,
     REPAIRED_READINGS,
@@ -109,3 +110,15 @@ SELECT level, mmwrweek_end, (row_number() OVER w)::INTEGER AS version, posted AS
        lead(posted) OVER w AS valid_to, percent_pos, number_tested
 FROM starts WINDOW w AS (PARTITION BY level, mmwrweek_end ORDER BY posted)
 """
+
+RECOVER_SHORT_RECORDS = f"""
+WITH numbered AS (
+    SELECT file_id, feed, header, generate_subscripts(records, 1) AS record_number, unnest(records) AS fields
+    FROM {USABLE_PAGES}),
+headed AS (
+    SELECT *, generate_subscripts(header, 1)::INTEGER AS field_number, unnest(header) AS column_name
+    FROM numbered WHERE len(fields) < len(header))
+SELECT file_id, feed, record_number, field_number, column_name,
+       nullif(nullif(trim(fields[field_number], ' '), ''), 'NA') AS field_text, field_number > len(fields) AS padded
+FROM headed
+"""

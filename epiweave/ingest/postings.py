@@ -13,48 +13,54 @@ from epiweave.sinks.table import StoredTable
 
 WEEK_KEY = ("level", "mmwrweek_end")
 VALUES = ("percent_pos", "number_tested")
-_POSTINGS = Series(WEEK_KEY, ["valid_from"])
+_POSTINGS = Series(WEEK_KEY, ["posted"])
+_VERSIONS = Series(WEEK_KEY, ["version"])
 
 
 def versions(postings: DataFrame) -> DataFrame:
-    """One numbered row per run of successive postings that give a week the same values."""
+    """One numbered row per run of successive ``postings`` that give a week the same values."""
     values = F.struct(*VALUES)
     return (
-        postings.select(*WEEK_KEY, "valid_from", *VALUES)
-        .distinct()
-        .withColumn("changed", ~values.eqNullSafe(_POSTINGS.previous(values)))
-        .where("changed")
-        .select(
-            *WEEK_KEY,
-            F.row_number().over(_POSTINGS.forwards).alias("version"),
-            "valid_from",
-            _POSTINGS.next("valid_from").alias("valid_to"),
-            *VALUES,
-        )
+        postings.withColumn("changed", ~values.eqNullSafe(_POSTINGS.previous(values)))
+        .withColumn("version", F.count_if("changed").over(_POSTINGS.forwards).cast("int"))
+        .groupBy(*WEEK_KEY, "version", *VALUES)
+        .agg(F.min("posted").alias("valid_from"), F.sort_array(F.collect_set("posted")).alias("postings"))
+        .withColumn("valid_to", _VERSIONS.next("valid_from"))
+        .select(*WEEK_KEY, "version", "valid_from", "valid_to", *VALUES, "postings")
     )
 
 
 class PostingHistory:
-    """Every version that each week's test figures have had, with the dates between which it held."""
+    """Every version that each week's test figures have had, with the dates between which it held.
+
+    The table notes a checksum of each posting that it has merged, and each version lists the postings that gave it.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         # Each posting covers every week, so partitions would all be rewritten anyway.
         self.table = StoredTable(spark, output)
 
     def merge(self, lab_tests: DataFrame) -> None:
-        """Close changed versions and open new ones. Give whole postings, oldest first.
+        """Close changed versions and open new ones. Give whole postings, in any order.
 
-        Merging a posting again changes nothing, so a restart may cut its batches differently.
+        A posting that is merged already is skipped, and if all are, nothing is written. So a restart goes on where
+        it stopped, however it cuts its batches. A posting whose rows have changed replaces its earlier self.
         """
-        opened = lab_tests.where(present(*WEEK_KEY, "posted")).select(
-            *WEEK_KEY,
-            F.lit(None).cast("int").alias("version"),
-            F.col("posted").alias("valid_from"),
-            F.lit(None).cast("date").alias("valid_to"),
-            *VALUES,
-        )
-        self.table.merge(opened, versions)
+        postings = lab_tests.where(present(*WEEK_KEY, "posted")).select(*WEEK_KEY, "posted", *VALUES).distinct()
+        merged, day = self.table.notes(), F.col("posted").cast("string")
+        checksum = F.bit_xor(F.xxhash64(F.struct(*WEEK_KEY, *VALUES).cast("string")))
+        given = dict(postings.groupBy(day).agg(checksum).collect())
+        due = [posted for posted in given if given[posted] != merged.get(posted)]
+        if self.table.exists():
+            if not due:
+                return
+            stored = self.table.read().select(*WEEK_KEY, F.explode("postings").alias("posted"), *VALUES)
+            postings = postings.where(day.isin(due)).unionByName(stored.where(~day.isin(due)))
+        self.table.replace(versions(postings), merged | given)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("postings")
 
     def known_on(self, day: dt.date) -> DataFrame:
         """Each week's figures as they stood on ``day``."""
-        return self.table.read().where((F.col("valid_from") <= day) & unless(F.col("valid_to") <= day))
+        return self.read().where((F.col("valid_from") <= day) & unless(F.col("valid_to") <= day))

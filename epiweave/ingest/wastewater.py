@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiweave.concurrency import run_together
-from epiweave.functions.columns import present
+from epiweave.functions.columns import present, unless
 from epiweave.operators.copies import COPIES, count_copies
 from epiweave.operators.groups import checksums
+from epiweave.operators.joins import join_on_keys
 from epiweave.plans.wastewater import add_up, county_contributions, with_means
 from epiweave.sinks.table import StoredTable
+from epiweave.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -22,11 +24,15 @@ READING_KEY = ("key_plot_id", "date_end")
 READING_COLUMNS = (*READING_KEY, "ptc_15d", "percentile", "received_at")
 
 
+def _version() -> Column:
+    return F.struct("received_at", "percentile", "ptc_15d")
+
+
 def latest_versions(readings: DataFrame) -> DataFrame:
     """The last version received of each site's daily reading; ties go to the higher values."""
     return (
         readings.groupBy(*READING_KEY)
-        .agg(F.max(F.struct("received_at", "percentile", "ptc_15d")).alias("latest"))
+        .agg(F.max(_version()).alias("latest"))
         .select(*READING_KEY, "latest.ptc_15d", "latest.percentile", "latest.received_at")
     )
 
@@ -38,8 +44,8 @@ def _most_copies(counted: DataFrame) -> DataFrame:
 class CurrentReadings:
     """The current version of every reading, and a ``quarantine`` of counted rows without a site or date.
 
-    A delivery stores only its own latest versions, so a late row does not make it rewrite a month. Older
-    versions lose to them on reading, and leave storage when the month's folders are fused.
+    A delivery stores only the versions that beat the stored ones, so a late row does not make it rewrite a month
+    and a replay writes nothing. Beaten versions lose on reading, and leave storage when the month's folders are fused.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -50,13 +56,30 @@ class CurrentReadings:
         """Insert new readings and replace older versions. Deliveries may overlap, repeat and come in any order."""
         keyed = present(*READING_KEY)
         reason = F.when(F.col("key_plot_id").isNull(), "no_site").otherwise("no_date")
-        run_together(
-            readings.sparkSession,
-            [
-                partial(self.table.append, readings.where(keyed).select(*READING_COLUMNS)),
-                partial(self.quarantine.append, count_copies(readings.where(~keyed).withColumn("reason", reason))),
-            ],
-        )
+        unkeyed = count_copies(readings.where(~keyed).withColumn("reason", reason))
+        steps = [partial(self._store, readings.where(keyed)), partial(self._set_aside, unkeyed)]
+        run_together(readings.sparkSession, steps)
+
+    def _store(self, readings: DataFrame) -> None:
+        newer = latest_versions(readings)
+        if self.table.exists():
+            stored = self.table.read_near(readings).select(*READING_KEY, _version().alias("stored"))
+            newer = newer.join(stored, list(READING_KEY), "left").where(unless(_version() <= F.col("stored")))
+        _append_any(self.table, newer.select(*READING_COLUMNS))
+
+    def _set_aside(self, counted: DataFrame) -> None:
+        if self.quarantine.exists():
+            stored = self.quarantine.read().withColumnRenamed(COPIES, "stored")
+            counted = join_on_keys(counted, stored, counted.drop(COPIES).columns, "left")
+            counted = counted.where(unless(F.col(COPIES) <= F.col("stored"))).drop("stored")
+        _append_any(self.quarantine, counted)
+
+
+def _append_any(table: StoredTable, rows: DataFrame) -> None:
+    """Append rows, but leave an existing table untouched if there are none."""
+    with cached(rows):
+        if not table.exists() or rows.count():
+            table.append(rows)
 
 
 def _moment(value: dt.date | str | None) -> Column:

@@ -57,9 +57,13 @@ class StoredTable:
         return self._versions.latest().get("notes", {})
 
     def read(self) -> DataFrame:
+        """The current rows. Only the partitions that have several folders need combining."""
         manifest = self._versions.current()
-        rows = self._read(manifest, _folders(manifest, manifest["partitions"]))
-        return self._combine(rows) if any(len(held) > 1 for held in manifest["partitions"].values()) else rows
+        layered = {name for name, held in manifest["partitions"].items() if len(held) > 1}
+        settled = self._read(manifest, _folders(manifest, manifest["partitions"].keys() - layered))
+        if not layered:
+            return settled
+        return settled.unionByName(self._combine(self._read(manifest, _folders(manifest, layered))))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Only the stored rows of the days that ``rows`` fall on. Other months and row groups are skipped."""

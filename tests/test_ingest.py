@@ -15,12 +15,14 @@ from epiweave.ingest.postings import PostingHistory
 from epiweave.ingest.wastewater import CurrentReadings
 from epiweave.operators.copies import expand_copies
 from epiweave.parameters import Parameters
+from epiweave.sinks.table import StoredTable
+from epiweave.sinks.versions import Versions
 from epiweave.sources.feeds import FEED_FILES, LAB_TESTS, WASTEWATER
 from epiweave.sources.pages import wastewater_records
 from epiweave.sources.replay import cut_into_batches
 from epiweave.sources.tables import read_table
 from tests.compare import assert_matches_sql
-from tests.support import day, feed_frame, frame, rows_of, stop_at_commit, stored_rows, write_feeds
+from tests.support import day, feed_frame, frame, plan_of, rows_of, stop_at_commit, stored_rows, write_feeds
 
 
 def test_pages_load_once_and_rejects_are_quarantined(spark, tmp_path):
@@ -71,7 +73,44 @@ def test_a_delivery_writes_only_its_own_readings(spark, tmp_path):
     current.upsert(feed_frame(spark, WASTEWATER, [revised, revised, stale]))
     assert current.table.read().count() == 200
     assert rows_of(current.table.read().where("percentile != 10"), "key_plot_id", "percentile") == [("site 1", 30)]
-    assert stored_rows(tmp_path / "readings") == 202
+    assert stored_rows(tmp_path / "readings") == 201
+
+
+def test_only_months_with_revisions_are_combined_on_reading(spark, tmp_path):
+    current = CurrentReadings(spark, str(tmp_path))
+    current.upsert(feed_frame(spark, WASTEWATER, [reading("01-01", 10, "07-30"), reading("02-01", 20, "07-30")]))
+    assert "Exchange" not in plan_of(current.table.read())
+    current.upsert(feed_frame(spark, WASTEWATER, [reading("01-01", 10, "07-30"), reading("02-01", 30, "07-31")]))
+    combined = []
+    table = StoredTable(spark, f"{tmp_path}/readings", combine=lambda rows: combined.append(rows) or rows)
+    table.read()
+    assert [rows_of(rows, "percentile") for rows in combined] == [[(20,), (30,)]]
+    assert rows_of(current.table.read(), "percentile") == [(10,), (30,)]
+
+
+@pytest.mark.parametrize("job", [jobs.upsert_wastewater_readings, jobs.merge_test_postings])
+def test_a_rerun_on_the_same_feed_writes_no_file(spark, odd_dir, tmp_path, job):
+    job(spark, odd_dir, str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    assert_matches_sql(job(spark, odd_dir, str(tmp_path), batches=2), getattr(jobs_sql, job.__name__.upper()), odd_dir)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_restart_merges_only_the_postings_that_are_left(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "history")
+    with stop_at_commit("history", version=3), pytest.raises(InterruptedError):
+        jobs.merge_test_postings(spark, odd_dir, output)
+    jobs.merge_test_postings(spark, odd_dir, output)
+    assert Versions(spark, output).latest()["version"] == 3
+
+
+def test_backdated_and_corrected_postings_give_the_history_of_a_rebuild(spark, tmp_path):
+    history, feed = PostingHistory(spark, f"{tmp_path}/history"), {}
+    for arrived in ({"05-17": 10, "05-31": 10, "06-07": 12}, {"05-24": 11}, {"05-10": 10}, {"05-24": 10}):
+        rows = {posted: (day("05-06"), "National", day(posted), None, tests) for posted, tests in arrived.items()}
+        history.merge(feed_frame(spark, LAB_TESTS, rows.values()))
+        feed |= rows
+        assert_matches_sql(history.read(), jobs_sql.MERGE_TEST_POSTINGS, write_feeds(tmp_path, lab_tests=feed.values()))
 
 
 def test_a_load_writes_only_its_own_means(spark, tmp_path):
