@@ -7,6 +7,7 @@ Fast Similarity Search" (2012). Each MinHash value is kept as one byte, after Li
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ import pyarrow.compute as pc
 from epiweave.llm.arrays import GOLDEN, distinct, offsets_of, ranges, scramble, window_hashes
 from epiweave.llm.texts import bytes_of, split_words
 
+# The last byte of a bucket is its band, or this if its texts have met in another way.
+NO_BAND = 255
+
 _BAND_BYTES = 8
 
 
@@ -41,8 +45,13 @@ class Similarity:
     def __post_init__(self):
         if not (0 < self.threshold < 1 and self.shingle_words > 0):
             raise ValueError("threshold must lie between 0 and 1, and a shingle needs a word")
-        if not (0 < self.bands <= 256 and 0 < self.rows <= _BAND_BYTES):
-            raise ValueError(f"A signature has 1 to 256 bands of 1 to {_BAND_BYTES} rows")
+        if not (0 < self.bands <= NO_BAND and 0 < self.rows <= _BAND_BYTES):
+            raise ValueError(f"A signature has 1 to {NO_BAND} bands of 1 to {_BAND_BYTES} rows")
+
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that a pair exactly on it is linked however it is judged."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
 
     def miss_chance(self) -> float:
         """The chance that a pair exactly on the threshold shares no band."""
@@ -63,6 +72,9 @@ class Similarity:
         shingles, counts = self._shingles(texts)
         return [distinct(own) for own in np.split(shingles, np.cumsum(counts)[:-1])]
 
+    def shingle_lists(self, texts: pa.StringArray) -> pa.ListArray:
+        return pa.array([own.view(np.int64) for own in self.shingle_sets(texts)], pa.list_(pa.int64()))
+
     def sketch(self, texts: pa.StringArray) -> pa.StructArray:
         """Each text's ``signature`` and its number of ``shingles``."""
         shingles, counts = self._shingles(texts)
@@ -104,7 +116,7 @@ class Similarity:
         """The ``pairs`` of texts that stay plausible through all bands.
 
         Similar texts meet in many bands. So that a pair counts once, it is also dropped unless the band
-        that its texts ``met_in`` is the first in which they agree.
+        that its texts ``met_in`` is the first in which they agree. Texts that met in no band have -1 there.
         """
         left, right = pairs
         matches, met_in = np.zeros(len(left), np.int16), met_in[left]

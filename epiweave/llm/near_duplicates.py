@@ -1,15 +1,16 @@
 """Join a corpus with itself on the Jaccard similarity of word shingles, and keep one document per class.
 
-Exact copies are reduced to one text first. Texts that share a band of their MinHash signatures form a
-bucket, and a large bucket is cut into blocks, each pair of which is one *tile* of bounded work. Tiles
-are visited twice. The first visit has only signatures and prunes pairs by their posterior chance of
-reaching the threshold. Only texts with a surviving pair are fetched for the second, which computes
-those pairs' exact similarity.
-
-A tile reports one row per text, with its number of links and one text that it is connected to, so a
-group of near copies yields rows in proportion to its size. Counting links takes every tile. Classes alone
-do not: a huge bucket is first compared with its leading blocks only, and after that only the texts that
-are still outside its main class are compared with all the others.
+Exact copies are reduced to one text first. Texts that share a band of their MinHash signatures form a bucket.
+Texts in hot buckets form *crowds*, whose links are mostly counted without forming any pair, and which are split
+into buckets by rare shingles for the rest; see :mod:`epiweave.llm.crowds`.
+
+A bucket is cut into blocks, each pair of which is one *tile* of bounded work. Tiles are visited twice. The first
+visit has only signatures and prunes pairs by their posterior chance of reaching the threshold. Only texts with a
+surviving pair are fetched for the second, which computes those pairs' exact similarity.
+
+A tile reports one row per text, with its number of links and one text that it is connected to. Counting links
+takes every tile with an open block. Classes alone do not: a huge bucket is first compared with its leading blocks
+only, and after that only the texts that are still outside its main class are compared with all the others.
 """
 
 from __future__ import annotations
@@ -20,20 +21,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import unused_name
-from epiweave.functions.measures import clamp
+from epiweave.functions.measures import clamp, lenient_sum, varies
 from epiweave.llm.columns import with_lookup
+from epiweave.llm.crowds import certain_links, doubtful_buckets, find_crowds, with_differences
 from epiweave.llm.minhash import Similarity
 from epiweave.llm.texts import WORD, over_texts, valid_text
 from epiweave.llm.tiles import TILE, screen, verify
 from epiweave.operators.graph import connected_components
-from epiweave.operators.joins import join_on_keys
+from epiweave.operators.joins import join_on_keys, stack
 from epiweave.workspace import materialize
 
 # Powers of two, so that the shares of a block that texts take add up exactly, in any order.
 TEXTS_PER_BLOCK = 1 << 10
 SHINGLES_PER_BLOCK = 1 << 19
 LEADING_BLOCKS = 4
+# A bucket that fills more of a block than this is hot.
+HOT_LOAD = 0.25
 
+_CROWD = {"crowd": "long", "slack": "long", "earlier": "array<long>"}
 _LINKS = "node long, peer long, links long"
 
 
@@ -44,10 +49,10 @@ def similarity_classes(
 
     Copies and repeated rows are linked like any others, and a pair exactly on the threshold is linked.
     A null or blank text is linked to nothing. A row without an id takes part, but does not name a class.
-    An empty table gives an empty table.
+    Texts of any length are compared whole, other columns are kept, and an empty table gives an empty table.
     """
     join = _Join(docs, similarity, texts_per_block)
-    links = join.links(join.members.withColumn("open_blocks", F.col("blocks")))
+    links = stack([*join.certain_links, join.links(join.members)])
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     classes = join.classes(_components(links)).join(degrees, "node", "left").select("digest", "class_id", n_links)
@@ -68,11 +73,13 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the ``similarity_classes``: the one with the smallest id.
 
     Null ids come last, and ties are broken by content. Of rows with the same id and text one stays;
-    apart from that, all null and blank texts stay.
+    apart from that, all null and blank texts stay. Texts of any length are compared whole, other columns are
+    kept, and an empty table gives an empty table.
     """
     join = _Join(docs, similarity, texts_per_block)
-    links = join.links(join.members.withColumn("open_blocks", F.lit(LEADING_BLOCKS)))
-    unfinished = join.members.where(F.col("blocks") > LEADING_BLOCKS)
+    leading = join.members.withColumn("open_blocks", F.least("open_blocks", F.lit(LEADING_BLOCKS)))
+    links = stack([*join.certain_links, join.links(leading)])
+    unfinished = join.members.where(F.col("open_blocks") > LEADING_BLOCKS)
     if not unfinished.isEmpty():
         links = links.unionByName(join.links(_opened_for_strays(unfinished, _components(links))))
 
@@ -106,14 +113,34 @@ class _Join:
     def __init__(self, docs: DataFrame, similarity: Similarity, texts_per_block: int):
         self._docs, self._similarity = docs.select("doc_id", valid_text().alias("text")), similarity
         self.texts = _distinct_texts(docs, similarity)
-        self.members = _bucket_members(self.texts, similarity, texts_per_block)
+        self.certain_links: list[DataFrame] = []
+        load = clamp(F.col("shingles") / SHINGLES_PER_BLOCK, 1 / texts_per_block, 1).alias("load")
+        members = _band_members(self.texts, similarity, load)
+        hot, cold = members.where("is_hot"), members.where("NOT is_hot").drop("is_hot")
+        one_tile = {"block": F.lit(0), "blocks": F.lit(1), "open_blocks": F.lit(1)}
+        self.members = cold.withColumns({**one_tile, **{name: F.lit(None).cast(kind) for name, kind in _CROWD.items()}})
+        if not hot.isEmpty():
+            self._settle_crowds(find_crowds(hot).join(self.texts.select("node", "row_key", "copies", load), "node"))
+
+    def _settle_crowds(self, crowded: DataFrame) -> None:
+        """Replace the hot buckets, and others that lie within one crowd, by certain links and the crowds' buckets."""
+        keyed = self._docs.select(_row_key(_digest(), F.col("doc_id")).alias("row_key"), "text")
+        texts = keyed.join(materialize(crowded, "crowds"), "row_key").dropDuplicates(["row_key"]).drop("row_key")
+        described = with_differences(materialize(texts, "crowd-texts"), self._similarity)
+        self.certain_links.append(materialize(certain_links(described), "links"))
+
+        cold = self.members.drop("crowd").join(described.select("node", "crowd"), "node", "left")
+        mixed = cold.groupBy("bucket").agg((varies("crowd") | F.min("crowd").isNull()).alias("is_mixed"))
+        cold = join_on_keys(cold, mixed.where("is_mixed"), ["bucket"], "left_semi")
+        doubtful = _in_blocks(materialize(doubtful_buckets(described, self._similarity), "doubtful"))
+        self.members = materialize(stack([cold, doubtful]), "members")
 
     def links(self, members: DataFrame) -> DataFrame:
         """Compare each bucket's first ``open_blocks`` with all its blocks, and sum ``links`` by node and ``peer``."""
         partners = F.when(F.col("block") < F.col("open_blocks"), F.col("blocks")).otherwise(F.col("open_blocks"))
         placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-        tiles = placed.select("node", "bucket", "block", low, high)
+        tiles = placed.select("node", "bucket", "block", low, high, *_CROWD)
         signed = tiles.join(self.texts.select("node", "signature"), "node")
         plausible = _in_tile_order(signed).mapInArrow(partial(screen, self._similarity), tiles.schema)
         described = plausible.join(self.texts.select("node", "signature", "copies", "row_key"), "node")
@@ -143,24 +170,33 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(numbered, "signatures").where("shingles > 0")
 
 
-def _bucket_members(texts: DataFrame, similarity: Similarity, texts_per_block: int) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that it shares, with its ``block`` of the ``blocks`` there and its ``load``."""
+def _band_members(texts: DataFrame, similarity: Similarity, load: Column) -> DataFrame:
+    """Each ``node``, with its ``load``, in each ``bucket`` that it shares, and whether that bucket ``is_hot``."""
     values = F.col("signature").substr(F.col("band") * similarity.rows + 1, F.lit(similarity.rows))
     banded = texts.select("*", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band"))
     members = banded.select("node", F.shiftleft(F.xxhash64(values), 8).bitwiseOR(F.col("band")).alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    load = clamp(F.col("shingles") / SHINGLES_PER_BLOCK, 1 / texts_per_block, 1).alias("load")
     members = materialize(join_on_keys(members, shared, ["bucket"]).join(texts.select("node", load), "node"), "buckets")
 
     buckets = members.groupBy("bucket").agg(
-        F.ceil(F.sum("load")).cast("int").alias("blocks"),
+        (F.sum("load") > HOT_LOAD).alias("is_hot"),
         F.min("node").alias("first"),
         F.bit_xor(F.xxhash64("node")).alias("company"),
     )
     # Of buckets with the very same members, only the one of the earliest band can have a pair of its own.
     earliest = F.min_by("bucket", F.col("bucket").bitwiseAND(255))
-    buckets = buckets.groupBy("first", "company", "blocks").agg(earliest.alias("bucket")).select("bucket", "blocks")
-    return materialize(members.join(buckets, "bucket").withColumn("block", _one_of("blocks")), "members")
+    buckets = buckets.groupBy("first", "company", "is_hot").agg(earliest.alias("bucket")).select("bucket", "is_hot")
+    return materialize(members.join(buckets, "bucket"), "members")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Give each member a ``block`` of its bucket's ``blocks``: one of the first ``open_blocks`` if it ``is_open``."""
+    is_open, kinds = F.col("is_open"), {"open_blocks": True, "closed_blocks": False}
+    loads = {name: lenient_sum(F.when(is_open == kind, F.col("load"))) for name, kind in kinds.items()}
+    counts = members.groupBy("bucket").agg(*(F.ceil(load).cast("int").alias(name) for name, load in loads.items()))
+    block = F.when(is_open, _one_of("open_blocks")).otherwise(F.col("open_blocks") + _one_of("closed_blocks"))
+    placed = join_on_keys(members.drop(*kinds), counts, ["bucket"])
+    return placed.withColumns({"block": block, "blocks": F.col("open_blocks") + F.col("closed_blocks")})
 
 
 def _one_of(blocks: str) -> Column:
@@ -169,18 +205,15 @@ def _one_of(blocks: str) -> Column:
 
 
 def _opened_for_strays(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Deal buckets anew, with the members outside each one's largest component in open blocks of their own."""
+    """Deal buckets anew, opening only the members outside each one's largest component, where those are fewer."""
     members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
-    divided = loads.groupBy("bucket").agg(
-        F.max_by("component", "load").alias("main"),
-        F.ceil(F.sum("load") - F.max("load")).cast("int").alias("open_blocks"),
-    )
-    members = join_on_keys(members, materialize(divided.where("open_blocks > 0"), "divided"), ["bucket"])
-    block = F.when(F.col("component") == F.col("main"), F.col("open_blocks") + _one_of("blocks"))
-    return members.withColumns(
-        {"block": block.otherwise(_one_of("open_blocks")), "blocks": F.col("open_blocks") + F.col("blocks")}
+    mains = loads.groupBy("bucket").agg(
+        F.max_by("component", "load").alias("main"), (F.sum("load") - F.max("load")).alias("stray_load")
     )
+    is_stray = F.when(F.col("stray_load") < F.col("open_blocks"), F.col("component") != F.col("main"))
+    reopened = join_on_keys(members, mains, ["bucket"]).withColumn("is_open", F.coalesce(is_stray, "is_open"))
+    return _in_blocks(materialize(reopened, "strays")).where("open_blocks > 0")
 
 
 def _in_tile_order(members: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from epiweave.llm.arrays import owners_of, portions, ranges, run_offsets
-from epiweave.llm.minhash import Similarity
+from epiweave.llm.arrays import offsets_of, owners_of, portions, ranges, run_offsets
+from epiweave.llm.minhash import NO_BAND, Similarity
 from epiweave.llm.texts import slices
 
 TILE = ("bucket", "low", "high")
@@ -38,7 +39,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _plausible_pairs(similarity: Similarity, members: pa.Table) -> np.ndarray:
-    """The pairs of rows, in order, that share a tile and survive pruning."""
+    """The pairs of rows, in order, that are their tile's to judge and survive pruning."""
     tiles, rows = _tile_offsets(members), np.arange(len(members))
     tile = owners_of(np.diff(tiles))
     blocks = run_offsets(tile, members["block"].to_numpy())
@@ -46,12 +47,34 @@ def _plausible_pairs(similarity: Similarity, members: pa.Table) -> np.ndarray:
     first_partner = np.where(is_one_block, rows + 1, np.repeat(blocks[1:], np.diff(blocks)))
     partners = tiles[tile + 1] - first_partner
     values, needed = similarity.band_values(members["signature"].combine_chunks()), similarity.needed_matches()
-    band = members["bucket"].to_numpy().astype(np.uint8)
-    kept = []
+    band = members["bucket"].to_numpy() & 255
+    band[band == NO_BAND] = -1
+    crowds, slacks = (members[name].fill_null(0).to_numpy() for name in ("crowd", "slack"))
+    has_crowd, kept = members["crowd"].is_valid().to_numpy(), []
     for part in portions(partners, _CELLS_AT_ONCE):
-        pairs = np.stack([np.repeat(rows[part], partners[part]), ranges(first_partner[part], partners[part])])
-        kept.append(similarity.prune(values, pairs, band, needed).astype(np.int32))
-    return np.hstack(kept)
+        left, right = np.repeat(rows[part], partners[part]), ranges(first_partner[part], partners[part])
+        # Pairs within a crowd are left to its own buckets, which in turn skip those that are linked for certain.
+        within_crowd = has_crowd[left] & has_crowd[right] & (crowds[left] == crowds[right])
+        is_due = np.where(band[left] < 0, within_crowd & (slacks[left] + slacks[right] < 0), ~within_crowd)
+        kept.append(similarity.prune(values, np.stack([left, right])[:, is_due], band, needed).astype(np.int32))
+    return _not_met_earlier(members, np.hstack(kept))
+
+
+def _by_tile(members: pa.Table, pairs: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Where each tile with any pairs starts and stops, and those pairs counted from its start."""
+    tiles = _tile_offsets(members)
+    for start, stop, own in zip(tiles, tiles[1:], np.split(pairs, np.searchsorted(pairs[0], tiles[1:-1]), axis=1)):
+        if own.size:
+            yield start, stop, own - start
+
+
+def _not_met_earlier(members: pa.Table, pairs: np.ndarray) -> np.ndarray:
+    buckets = pc.list_flatten(members["earlier"]).to_numpy()
+    if not len(buckets):
+        return pairs
+    earlier = np.split(buckets, offsets_of(pc.list_value_length(members["earlier"]).fill_null(0).to_numpy())[1:-1])
+    kept = [start + own[:, _overlaps(earlier[start:stop], *own) == 0] for start, stop, own in _by_tile(members, pairs)]
+    return np.hstack([pairs[:, :0], *kept])
 
 
 def screen(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,20 +89,20 @@ def verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
     """Each linked member of a tile, with the rows that it ``links`` to there and the smallest connected ``peer``."""
     for members in _whole_tiles(batches):
         sets = [own for texts in slices(members["text"]) for own in similarity.shingle_sets(texts)]
-        pairs, tiles = _plausible_pairs(similarity, members), _tile_offsets(members)
+        (p, q), sizes = similarity.ratio, np.array([len(own) for own in sets])
         nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
         peers, links = nodes.copy(), np.zeros(len(members), np.int64)
-        for start, stop, own in zip(tiles, tiles[1:], np.split(pairs, np.searchsorted(pairs[0], tiles[1:-1]), axis=1)):
-            own = own - start
-            left, right = own[:, _jaccard(sets[start:stop], *own) >= similarity.threshold]
+        for start, stop, own in _by_tile(members, _plausible_pairs(similarity, members)):
+            common = _overlaps(sets[start:stop], *own)
+            left, right = own[:, q * common >= p * (sizes[start + own].sum(axis=0) - common)]
             np.add.at(links[start:stop], left, copies[start:stop][right])
             np.add.at(links[start:stop], right, copies[start:stop][left])
             _spread_least(peers[start:stop], left, right)
         yield pa.record_batch({"node": nodes, "peer": peers, "links": links}).filter(links > 0)
 
 
-def _jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of pairs of sets, from bitmaps of the items that more than one set has."""
+def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many items pairs of sets have in common, from bitmaps of the items that more than one set has."""
     sizes = np.array([len(own) for own in sets])
     _, item, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = uses[item] > 1
@@ -90,7 +113,7 @@ def _jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
     for start in range(0, len(left), step):
         part = slice(start, start + step)
         common[part] = np.bitwise_count(bitmaps[left[part]] & bitmaps[right[part]]).sum(axis=1)
-    return common / (sizes[left] + sizes[right] - common)
+    return common
 
 
 def _spread_least(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -28,12 +28,12 @@ def shingles(text: str | None) -> set[tuple]:
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)) if words}
 
 
-def by_brute_force(rows: list[tuple]) -> Counter:
+def by_brute_force(rows: list[tuple], percent: int = 80) -> Counter:
     sets, links = [shingles(text) for _, text in rows], Counter()
     classes = [{number} for number in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         common = len(sets[one] & sets[other])
-        if common and 5 * common >= 4 * (len(sets[one]) + len(sets[other]) - common):
+        if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
             links.update([one, other])
             merged = classes[one] | classes[other]
             for member in merged:
@@ -72,11 +72,49 @@ def test_skipping_tiles_within_a_class_loses_no_duplicate(spark, rows):
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter(leaders)
 
 
-def test_dropping_a_large_group_of_near_copies_takes_work_in_proportion_to_it(spark, monkeypatch):
-    generator, in_tile_order, sent = random.Random(20), near_duplicates._in_tile_order, []
-    monkeypatch.setattr(
-        near_duplicates, "_in_tile_order", lambda members: sent.append(members) or in_tile_order(members)
-    )
+@pytest.fixture
+def sent(monkeypatch) -> list:
+    """The rows that are dealt to tiles, for screening and for verifying in turn."""
+    in_tile_order, tables = near_duplicates._in_tile_order, []
+    monkeypatch.setattr(near_duplicates, "_in_tile_order", lambda rows: tables.append(rows) or in_tile_order(rows))
+    return tables
+
+
+def test_links_within_and_around_crowds_match_brute_force(spark):
+    """Near copies on both sides of the threshold, and pages of a template with all kinds of shared extras."""
+    generator = random.Random(21)
+    original, template = prose(generator, 150), prose(generator, 100)
+    texts = [edited(generator, original, generator.randrange(1, 6)) for _ in range(250)]
+    extras = [prose(generator, generator.randrange(5, 30)) for _ in range(120)]
+    for _ in range(450):
+        parts = [*generator.choices(extras, [1 / (n + 1) for n in range(120)], k=2), prose(generator, 6, 3)]
+        texts.append(" ".join([edited(generator, template, generator.randrange(2)), *parts[generator.randrange(3) :]]))
+    texts += [f"{original} {template}", *(edited(generator, text, 1) for text in texts[::9]), *texts[::50]]
+    rows = list(enumerate(texts))
+    for similarity, per_block in ((Similarity(), 512), (Similarity(0.7, rows=4), 16)):
+        expected = by_brute_force(rows, round(100 * similarity.threshold))
+        result = similarity_classes(documents(spark, rows), similarity, texts_per_block=per_block)
+        assert Counter(rows_of(result, "doc_id", "text", "class_id", "n_links")) == expected
+    kept = drop_near_duplicates(documents(spark, rows), similarity, texts_per_block=per_block)
+    assert rows_of(kept, "doc_id") == sorted({(class_id,) for _, _, class_id, _ in expected})
+
+
+def test_tile_rows_grow_in_proportion_to_near_copies_and_to_pages_of_a_template(spark, sent):
+    generator, tile_rows = random.Random(22), []
+    original, template = prose(generator, 300), prose(generator, 200)
+    for size in (500, 2000):
+        pages = [f"{template} {prose(generator, 50)}" for _ in range(size)]
+        texts = [*(edited(generator, original, 1 + n % 3) for n in range(size)), *pages]
+        texts += [edited(generator, page, 1) for page in pages[::10]]
+        result = similarity_classes(documents(spark, enumerate(texts)), texts_per_block=64)
+        assert dict(rows_of(result.groupBy("n_links").count())) == {size - 1: size, 1: size // 5, 0: size * 9 // 10}
+        tile_rows.append(sum(table.count() for table in sent[-2:]))
+    assert 0 < tile_rows[1] <= 5 * tile_rows[0]
+    assert tile_rows[1] < len(texts)
+
+
+def test_dropping_a_large_group_of_near_copies_takes_work_in_proportion_to_it(spark, sent):
+    generator = random.Random(20)
     original = prose(generator, 300)
     docs = documents(spark, [(number, edited(generator, original, 1)) for number in range(600)])
     assert rows_of(drop_near_duplicates(docs, Similarity(bands=6, rows=2), texts_per_block=4), "doc_id") == [(0,)]
