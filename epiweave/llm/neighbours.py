@@ -1,35 +1,48 @@
-"""Nearest neighbours by inner product, with query-aware collision counting (Huang et al., 2015).
+"""Nearest neighbours by inner product, from sorted projection arrays that are built once and spread over tasks.
 
-An index is one sorted array per random projection. A vector *collides* with a query in an array if it lies
-in a window centred on the query's own projection. Vectors that collide in enough arrays are scored exactly.
-If the best so far are not within the radius that the windows stand for, the windows are widened (virtual
-rehashing) without rebuilding anything. One more coordinate turns inner products into distances
-(Neyshabur and Srebro, 2015).
+Vectors are range-partitioned by the signs of their projections, and each task cuts its range further into cells
+of bounded size; see :mod:`epiweave.llm.projections`. A query first visits the cell whose mean suits it best. Its
+k-th score there is a *floor*, which fixes how wide its windows have to be anywhere else. It is then sent only to
+the cells whose ranges those windows reach, and its answers are merged.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size. A task indexes one shard and
-answers one block, and each query's answers are merged afterwards, so nothing is broadcast or collected.
+The more clustered the vectors are, the fewer cells that is; among uniform ones it is all. Only the cells' small
+summaries meet every block of queries, and nothing is broadcast or collected.
 """
 
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 256
-VECTORS_PER_SHARD = 8192
-QUERIES_PER_BLOCK = 8192
-
-_HALF_WINDOW = 1.5
-_WIDENING = 1.15
-_PAGES = 128
-_PILOTS = 16
+from epiweave.llm.arrays import scramble
+from epiweave.llm.projections import (
+    Cell,
+    CollisionCounter,
+    collision_threshold,
+    cut_into_cells,
+    matrix_of,
+    norms_of,
+    project,
+    windows_reach,
+)
+from epiweave.operators.joins import join_on_keys, stack
+from epiweave.workspace import materialize
+
+VECTORS_PER_CELL = 8192
+QUERIES_PER_BLOCK = 4096
+CELLS_PER_LIST = 1024
+
+_CELLS_PER_RANGE = 4
+_SIGNS = 62
 _QUERIES_AT_ONCE = 8
+_CELL = "longest double, mean array<double>, lows array<double>, highs array<double>, arrays binary"
 
 
 def nearest_neighbours(
@@ -38,45 +51,65 @@ def nearest_neighbours(
     k: int = 20,
     *,
     miss_chance: float = 0.05,
-    vectors_per_shard: int = VECTORS_PER_SHARD,
+    vectors_per_cell: int = VECTORS_PER_CELL,
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """For each query, the ``k`` vectors found with the largest inner product, leaving out those with its own id.
 
-    Both tables have a ``vec_id`` and an ``embedding``. The result is ``query_id``, ``rank`` (from 1, ties to the
-    smaller id), ``vec_id`` and ``score``, the exact inner product in double precision. A true neighbour is
-    missed with a probability of at most about ``miss_chance``, and a clearly nearer one far less often.
+    Both tables have a ``vec_id`` and an ``embedding`` of any length; no other column is read. The result is
+    ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the exact inner product in double
+    precision. A true neighbour is missed with a probability of at most about ``miss_chance``, and a clearly nearer
+    one far less often.
 
     Rows take no part if the id or vector is null, or the vector is zero or has a null or non-finite component.
     A repeated query is answered once, while a repeated vector can be found twice. Different queries with
-    the same id are ranked apart. Shorter vectors count as padded with zeros.
+    the same id are ranked apart. Shorter vectors count as padded with zeros. An empty table gives an empty table.
     """
-    vectors, queries = _usable(vectors), _usable(queries).distinct()
-    shards = math.ceil(vectors.count() / vectors_per_shard) or 1
-    blocks = math.ceil(queries.count() / queries_per_block) or 1
-    identity = F.xxhash64("vec_id", "embedding")
+    index = build_index(vectors, vectors_per_cell)
+    return search_index(index, queries, k, miss_chance=miss_chance, queries_per_block=queries_per_block)
 
-    def one_of(count: int) -> Column:
-        return F.pmod(identity, F.lit(count)).cast("int")
 
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def build_index(vectors: DataFrame, vectors_per_cell: int = VECTORS_PER_CELL) -> DataFrame:
+    """A stored table of all usable vectors with a row per ``cell``. It can be saved, and searched again and again."""
+
+    @F.arrow_udf("long")
+    def signs(embeddings: pa.Array) -> pa.Array:
+        return pa.array((1 << np.arange(_SIGNS)) @ (project(matrix_of(embeddings))[:_SIGNS] > 0))
+
+    vectors = _usable(vectors)
+    ranges = math.ceil(vectors.count() / vectors_per_cell / _CELLS_PER_RANGE) or 1
+    keyed = vectors.withColumns({"signs": signs("embedding"), "origin": F.monotonically_increasing_id()})
+    in_ranges = keyed.repartitionByRange(ranges, "signs", "vec_id", "origin").select("vec_id", "embedding")
+    cells = in_ranges.mapInArrow(partial(_build_cells, vectors_per_cell), _CELL)
+    return materialize(cells.withColumn("cell", F.monotonically_increasing_id()), "vector-index")
+
+
+def search_index(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    *,
+    miss_chance: float = 0.05,
+    queries_per_block: int = QUERIES_PER_BLOCK,
+) -> DataFrame:
+    """The ``nearest_neighbours`` of the queries among the vectors of an index."""
+    queries = _usable(queries).distinct().toDF("query_id", "query")
+    queries = materialize(queries.withColumn("number", F.monotonically_increasing_id()), "queries")
+    sizes = math.ceil(index.count() / CELLS_PER_LIST) or 1, math.ceil(queries.count() / queries_per_block) or 1
+    visit = partial(_visit, index, k=k, miss_chance=miss_chance, queries_per_block=queries_per_block)
+
+    offers = _route(index, queries, _most_promising, *sizes)
+    best_offer = F.max_by("cell", F.struct("promise", F.xxhash64("number", "cell")))
+    homes = offers.groupBy("number").agg(best_offer.alias("cell"))
+    at_home = materialize(visit(homes, queries.withColumn("floor", F.lit(-math.inf))), "first-answers")
+
+    floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    floors = at_home.groupBy("number").agg(floor, F.min("cell").alias("home"))
+    queries = queries.join(floors, "number", "left").fillna({"floor": -math.inf, "home": -1})
+    elsewhere = visit(_route(index, queries, partial(_within_reach, miss_chance), *sizes), queries)
 
-    indexed = vectors.select("*", one_of(shards).alias("shard"), each_of(blocks).alias("block"))
-    asked = queries.select(
-        F.col("vec_id").alias("query_id"),
-        F.col("embedding").alias("query"),
-        identity.alias("identity"),
-        each_of(shards).alias("shard"),
-        one_of(blocks).alias("block"),
-    )
-    tiles = indexed.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-    found = tiles.applyInArrow(
-        lambda shard, block: _search_tile(shard, block, k, miss_chance),
-        "query_id long, identity long, vec_id long, score double",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id", "identity").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id")).alias("rank")
+    return stack([at_home, elsewhere]).select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -87,113 +120,88 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & (extreme > 0) & (extreme < math.inf) & is_complete)
 
 
-def _search_tile(shard: pa.Table, block: pa.Table, k: int, miss_chance: float) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    shard = shard.sort_by("vec_id")
-    if len(shard) and len(block):
-        matrix = _matrix(pa.concat_arrays([*shard["embedding"].chunks, *block["query"].chunks]))
-        index, queries = CollisionIndex(matrix[: len(shard)], k, miss_chance), matrix[len(shard) :]
-        ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
-        for start in range(0, len(block), _QUERIES_AT_ONCE):
-            part = slice(start, start + _QUERIES_AT_ONCE)
-            for query, scores in enumerate(index.search(queries[part], query_ids[part, None] == ids), start):
-                scored = np.flatnonzero(scores >= min(np.sort(scores[scores > -np.inf])[-k:], default=np.inf))
-                best = scored[np.argsort(-scores[scored], kind="stable")[:k]]
-                found.append((np.full(len(best), query), best, scores[best]))
-    query, vector, score = map(np.concatenate, zip(*found))
-    answers = block.select(["query_id", "identity"]).take(query)
-    return answers.append_column("vec_id", shard["vec_id"].take(vector)).append_column("score", pa.array(score))
+def _build_cells(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if own_range := list(batches):
+        rows = pa.Table.from_batches(own_range).sort_by("vec_id")
+        ids, vectors = rows["vec_id"].to_numpy(), matrix_of(rows["embedding"])
+        for members in cut_into_cells(vectors, most):
+            cell = Cell.of(ids[members], vectors[members])
+            yield pa.RecordBatch.from_pylist([{**cell.summary(), "arrays": cell.to_bytes()}])
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()))
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _route(index: DataFrame, queries: DataFrame, choose: Callable, lists: int, blocks: int) -> DataFrame:
+    """Show each block of queries each list of the cells' summaries, and ``choose`` the pairs that are to meet."""
 
+    def one_of(count: int, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
 
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    """Lengths that neither overflow nor vanish for extreme components."""
-    largest = abs(vectors).max(axis=1)
-    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
+    def pairs(cells: pa.Table, block: pa.Table) -> pa.Table:
+        query, cell, promise = choose(cells, block) if len(cells) and len(block) else np.empty((3, 0), np.int64)
+        chosen = {"number": block["number"].take(query), "cell": cells["cell"].take(cell)}
+        return pa.table({**chosen, "promise": promise.astype(np.float64)})
 
-class CollisionIndex:
-    """The sorted projections of one shard.
+    summaries = index.drop("arrays").select("*", one_of(lists, "cell").alias("list"), each_of(blocks).alias("block"))
+    asked = queries.select("*", each_of(lists).alias("list"), one_of(blocks, "number").alias("block"))
+    together = summaries.groupBy("list", "block").cogroup(asked.groupBy("list", "block"))
+    return together.applyInArrow(pairs, "number long, cell long, promise double")
 
-    Each array is cut into pages, with a bitmap of the vectors before each page. The vectors in a window
-    are the difference of two bitmaps, so collisions are counted 64 vectors at a time.
-    """
 
-    def __init__(self, vectors: np.ndarray, k: int, miss_chance: float):
-        count, norms = len(vectors), _norms(vectors)
-        self._vectors, self._k, self._longest = vectors, min(k, count), norms.max()
-        points = np.column_stack([vectors / self._longest, np.sqrt(1 - (norms / self._longest) ** 2)])
-        directions = np.random.default_rng(0).standard_normal((PROJECTIONS, points.shape[1]))
-        projected = directions @ points.T
-        order = np.argsort(projected, axis=1)
-        page_size = math.ceil(count / _PAGES)
-        firsts = np.arange(0, count, page_size)
-        self._directions = directions[:, :-1]
-        self._page_lows = np.take_along_axis(projected, order[:, firsts], axis=1)
-        self._page_highs = np.take_along_axis(projected, order[:, np.minimum(firsts + page_size, count) - 1], axis=1)
-        self._before = np.zeros((PROJECTIONS, len(firsts) + 1, math.ceil(count / 64)), np.uint64)
-        for pages, members in zip(self._before, order.astype(np.uint64)):
-            np.add.at(pages, (np.arange(count) // page_size + 1, members >> 6), np.uint64(1) << (members & 63))
-            np.cumsum(pages, axis=0, out=pages)
-
-        # A vector within the radius collides in each array with at least this chance.
-        chance = 2 * NormalDist().cdf(_HALF_WINDOW) - 1
-        collisions = NormalDist(PROJECTIONS * chance, math.sqrt(PROJECTIONS * chance * (1 - chance)))
-        self._threshold = math.floor(collisions.inv_cdf(miss_chance))
-        # Windows start as wide as half of a few of the shard's own vectors would need them.
-        pilots = slice(None, None, math.ceil(count / _PILOTS))
-        self._first_radius = np.fmax(np.median([*map(self._reach, vectors[pilots] @ vectors.T, norms[pilots])]), 0.01)
-
-    def _reach(self, scores: np.ndarray, norm: float) -> float:
-        """The distance, in the index's space, from a query to the vector with the k-th best of its scores."""
-        scores = scores[scores > -np.inf]
-        kth = np.partition(scores, -self._k)[-self._k] if len(scores) >= self._k else -np.inf
-        return np.sqrt(np.maximum(2 - 2 * kth / norm / self._longest, 0))
-
-    def search(self, queries: np.ndarray, excluded: np.ndarray) -> np.ndarray:
-        """Each query's inner products with the vectors that had to be verified; all others are minus infinity."""
-        norms, settled = _norms(queries), excluded.copy()
-        centres = self._directions @ (queries / norms[:, None]).T
-        scores = np.full(settled.shape, -np.inf)
-        going, radii = np.arange(len(queries)), np.full(len(queries), self._first_radius)
-        while len(going):
-            for query, is_frequent in zip(going, self._frequent(centres[:, going], radii)):
-                new = np.flatnonzero(is_frequent & ~settled[query])
-                scores[query, new], settled[query, new] = (self._vectors[new] * queries[query]).sum(axis=1), True
-            reach = np.array([self._reach(scores[query], norms[query]) for query in going])
-            is_open = ~((reach <= radii) | settled[going].all(axis=1))
-            going, radii = going[is_open], np.fmin(radii * _WIDENING, reach)[is_open]
-        return scores
-
-    def _frequent(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """For each query and vector, whether they collide in at least the threshold's number of arrays."""
-        first = (self._page_highs[:, None] < (centres - _HALF_WINDOW * radii)[:, :, None]).sum(axis=2)
-        last = (self._page_lows[:, None] <= (centres + _HALF_WINDOW * radii)[:, :, None]).sum(axis=2)
-        arrays = np.arange(PROJECTIONS)[:, None]
-        frequent = _set_in_at_least(self._before[arrays, last] ^ self._before[arrays, first], self._threshold)
-        return np.unpackbits(frequent.view(np.uint8), axis=1, count=len(self._vectors), bitorder="little").view(bool)
-
-
-def _set_in_at_least(bitmaps: np.ndarray, threshold: int) -> np.ndarray:
-    """The bits that are set in ``threshold`` or more of a power of two of bitmaps.
-
-    Counts are kept as one bitmap per binary digit, and the two halves are added until one count is left.
-    """
-    digits = [bitmaps]
-    while half := len(digits[0]) // 2:
-        sums, carry = [], np.uint64(0)
-        for digit in digits:
-            either, both = digit[:half] ^ digit[half:], digit[:half] & digit[half:]
-            sums.append(either ^ carry)
-            carry = both | either & carry
-        digits = [*sums, carry]
-    enough = ~np.uint64(0)
-    for place, (digit,) in enumerate(digits):
-        enough = digit & enough if threshold >> place & 1 else digit | enough
-    return enough
+def _most_promising(cells: pa.Table, block: pa.Table) -> tuple[np.ndarray, ...]:
+    """For each query, the cell with the best mean score. Ties, as among cells of copies, are spread by lot."""
+    queries, means = matrix_of(block["query"]), matrix_of(cells["mean"])
+    width = min(queries.shape[1], means.shape[1])
+    lots = scramble(scramble(block["number"].to_numpy().view(np.uint64))[:, None] + np.arange(len(cells), dtype="u8"))
+    promises = queries[:, :width] @ means[:, :width].T * (1 + lots * 2.0**-84)
+    return np.arange(len(block)), promises.argmax(axis=1), promises.max(axis=1)
+
+
+def _within_reach(miss_chance: float, cells: pa.Table, block: pa.Table) -> tuple[np.ndarray, ...]:
+    queries, floors, threshold = matrix_of(block["query"]), block["floor"].to_numpy(), collision_threshold(miss_chance)
+    reaches = partial(windows_reach, project(queries), norms_of(queries), floors, threshold)
+    summaries = cells["longest"].to_numpy(), matrix_of(cells["lows"]), matrix_of(cells["highs"])
+    is_new = cells["cell"].to_numpy()[:, None] != block["home"].to_numpy()
+    cell, query = np.nonzero(np.array([*map(reaches, *summaries)]) & is_new)
+    return query, cell, floors[query]
+
+
+def _visit(
+    index: DataFrame, visits: DataFrame, queries: DataFrame, k: int, miss_chance: float, queries_per_block: int
+) -> DataFrame:
+    """Stream the queries past the cells that they visit. Only a cell with far more visitors than most is copied."""
+    visits, cells = materialize(visits.select("number", "cell"), "visits"), index.count() or 1
+    per_lane = max(queries_per_block, 2 * visits.count() / cells)
+    lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / per_lane).alias("lanes"))
+    hosts = index.join(lanes, "cell").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    guests = join_on_keys(visits, lanes, ["cell"]).withColumn("lane", F.pmod(F.xxhash64("number"), "lanes"))
+    both = stack([hosts, guests.join(queries, "number")])
+    both = both.select("cell", "lane", "arrays", "number", "query_id", "query", "floor")
+    # Adaptive execution would judge these tasks by their bytes, which say little about their work.
+    tasks = max(math.ceil(cells / _CELLS_PER_RANGE), 4 * index.sparkSession.sparkContext.defaultParallelism)
+    in_turn = both.repartition(tasks, "cell", "lane").sortWithinPartitions("cell", "lane", F.col("arrays").isNull())
+    answers = "cell long, number long, query_id long, vec_id long, score double"
+    return in_turn.mapInArrow(partial(_answer, k, miss_chance), answers)
+
+
+def _answer(k: int, miss_chance: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each cell's row comes just before those of its visitors."""
+    counter = None
+    for batch in batches:
+        hosts = np.flatnonzero(batch["arrays"].is_valid().to_numpy(zero_copy_only=False))
+        for host, end in pairwise([-1, *hosts, len(batch)]):
+            if host >= 0:
+                counter = CollisionCounter(Cell.from_bytes(batch["arrays"][host].as_py()), k, miss_chance)
+            if end > host + 1:
+                yield _answers_of(counter, batch[host + 1 : end])
+
+
+def _answers_of(counter: CollisionCounter, guests: pa.RecordBatch) -> pa.RecordBatch:
+    asked, found = (matrix_of(guests["query"]), guests["query_id"].to_numpy(), guests["floor"].to_numpy()), []
+    for start in range(0, len(guests), _QUERIES_AT_ONCE):
+        query, ids, scores = counter.best(*(column[start : start + _QUERIES_AT_ONCE] for column in asked))
+        found.append((start + query, ids, scores))
+    query, ids, scores = map(np.concatenate, zip(*found))
+    answers = guests.select(["cell", "number", "query_id"]).take(query)
+    return answers.append_column("vec_id", pa.array(ids)).append_column("score", pa.array(scores))

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from epiweave.llm.neighbours import CollisionIndex, nearest_neighbours
+from epiweave.llm import neighbours
+from epiweave.llm.neighbours import build_index, nearest_neighbours, search_index
+from epiweave.llm.projections import Cell, CollisionCounter
 from tests.llm.corpus import with_clashing_columns
 from tests.support import plan_of, rows_of
 
@@ -27,13 +30,13 @@ def cloud(shape: str, count: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    ("shape", "per_shard"), [("sphere", 9000), ("sphere", 700), ("clusters", 700), ("mixed lengths", 700)]
+    ("shape", "per_cell"), [("sphere", 9000), ("sphere", 700), ("clusters", 700), ("mixed lengths", 700)]
 )
-def test_recall_against_brute_force(spark, shape, per_shard):
+def test_recall_against_brute_force(spark, shape, per_cell):
     points = cloud(shape, 3000)
     vectors = vectors_of(spark, enumerate(points.tolist()))
     result = nearest_neighbours(
-        vectors, vectors.where("vec_id % 20 = 0"), vectors_per_shard=per_shard, queries_per_block=60
+        vectors, vectors.where("vec_id % 20 = 0"), vectors_per_cell=per_cell, queries_per_block=60
     )
     found = np.array(rows_of(result)).reshape(150, 20, 4)
     scores = points[::20] @ points.T
@@ -43,16 +46,44 @@ def test_recall_against_brute_force(spark, shape, per_shard):
     assert found[:, :, 3] == pytest.approx(np.take_along_axis(scores, ids, axis=1), rel=1e-12)
     assert (found[:, :, 1] == np.arange(1, 21)).all()
     assert (np.diff(found[:, :, 3]) <= 0).all()
-    assert "Join" not in plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoop", plan_of(result))
 
 
 @pytest.mark.parametrize("shape", ["sphere", "clusters"])
 def test_only_a_small_part_of_a_shard_is_verified(shape):
     points = cloud(shape, 8000)
-    scores = CollisionIndex(points, 20, 0.05).search(points[:16], np.eye(16, 8000, dtype=bool))
+    counter = CollisionCounter(Cell.of(np.arange(8000), points), 20, 0.05)
+    scores = counter.verified(points[:16], np.eye(16, 8000, dtype=bool), np.full(16, -np.inf))
     assert np.isfinite(scores).mean() < 0.2
 
 
+def test_among_clusters_a_query_visits_few_cells_however_many_there_are(spark, monkeypatch):
+    generator, visit, visited = np.random.default_rng(23), neighbours._visit, []
+    monkeypatch.setattr(neighbours, "_visit", lambda *at, **options: visited.append(at[1]) or visit(*at, **options))
+    for clusters in (10, 40):
+        points = np.repeat(generator.standard_normal((clusters, 48)), 400, axis=0)
+        points += 0.2 * generator.standard_normal(points.shape)
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        vectors = vectors_of(spark, enumerate(points.tolist()))
+        found = np.array(rows_of(nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))))[:, 2].reshape(-1, 20)
+        nearest = np.argsort(-points[::100] @ points.T)[:, 1:21]
+        assert np.mean([np.isin(own, true) for own, true in zip(found, nearest)]) >= 0.95
+        assert sum(visits.count() for visits in visited[-2:]) <= 4 * len(found)
+
+
+def test_a_saved_index_holds_each_vector_once_and_answers_later_queries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELLS_PER_LIST", 3)
+    points = cloud("mixed lengths", 1200)
+    build_index(vectors_of(spark, enumerate(points.tolist())), vectors_per_cell=100).write.parquet(f"{tmp_path}/index")
+    index = spark.read.parquet(f"{tmp_path}/index")
+    cells = [Cell.from_bytes(arrays) for (arrays,) in index.select("arrays").collect()]
+    assert sorted(np.concatenate([cell.ids for cell in cells])) == list(range(1200))
+    assert max(len(cell.ids) for cell in cells) <= 100
+    same_query = vectors_of(spark, [(-number, points[7].tolist()) for number in range(1, 41)])
+    found = search_index(index, same_query, k=1, queries_per_block=4)
+    assert rows_of(found, "vec_id") == [((points @ points[7]).argmax(),)] * 40
+
+
 def test_ties_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (7, [3.0, 1.0]), (4, [3.0, 1.0]), (5, [-1.0, -2.0]), (6, [9.0])]
@@ -65,7 +96,7 @@ def test_among_many_copies_the_smallest_ids_win(spark):
     points = cloud("sphere", 900)
     points[::3] = points[0]
     vectors = vectors_of(spark, enumerate(points.tolist()))
-    result = nearest_neighbours(vectors, vectors.where("vec_id = 0"), vectors_per_shard=200)
+    result = nearest_neighbours(vectors, vectors.where("vec_id = 0"), vectors_per_cell=200)
     assert rows_of(result, "rank", "vec_id") == [(rank, 3 * rank) for rank in range(1, 21)]
 
 
