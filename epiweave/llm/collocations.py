@@ -6,8 +6,6 @@ first part is the total of its own, and the most frequent extension to the right
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from epiweave.llm.languages import UNDETERMINED
 from epiweave.llm.stripes import MAX_FILTER_BYTES, count_stripes, extensions
 from epiweave.llm.texts import valid_text
 from epiweave.operators.joins import join_on_keys, stack
+from epiweave.operators.ordering import number_rows
 from epiweave.workspace import materialize
 
 SCALE = 1000
@@ -66,16 +65,12 @@ def mine_collocations(
 
 
 def top_collocations(collocations: DataFrame, limit: int) -> DataFrame:
-    """Each language's first ``limit`` with their ``rank``: by score, then count, both falling, then phrase.
-
-    A language is first ranked in lanes, as many as keep both a lane and all lanes' winners small.
-    """
-    collocations = materialize(collocations, "collocations")
-    lanes = math.isqrt(collocations.count() // max(limit, 1)) + 1
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(lanes))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        collocations = collocations.withColumn("rank", rank).where(F.col("rank") <= limit)
-    return collocations.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    """Each language's first ``limit`` with their ``rank``: by score, then count, both falling, then phrase."""
+    order = [F.asc("lang"), F.desc("score"), F.desc("a"), F.asc("phrase")]
+    numbered = number_rows(materialize(collocations, "collocations"), order)
+    firsts = numbered.groupBy("lang").agg(F.min("position").alias("first"))
+    ranked = join_on_keys(numbered, firsts, ["lang"]).withColumn("rank", F.col("position") - F.col("first") + 1)
+    return ranked.where(F.col("rank") <= limit).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def _longest_counts(stripes: DataFrame, phrases: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Add results to a caller's table whatever its other columns are named."""
+"""Add results to a caller's table whatever its other columns are named, and run tasks on groups."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +29,12 @@ def with_lookup(
     matches = table.select(F.col(first).alias(key_name), F.struct(*others).alias(match_name))
     joined = join_on_keys(rows.withColumn(key_name, key), matches, [key_name], "left")
     return joined.withColumns(dict(results(F.col(match_name)))).drop(key_name, match_name)
+
+
+def per_group(rows: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply any callable to each group of rows, which must be of bounded size."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return task(group)
+
+    return rows.groupBy(*keys).applyInArrow(apply, schema)

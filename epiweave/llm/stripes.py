@@ -5,7 +5,9 @@ element. Phrases get one word longer with each pass over the texts. As a phrase
 parts, a pass only counts a phrase if both its prefix and its tail were frequent in the pass before. Tasks tell
 that from a Bloom filter of bounded size, whose errors cost work and never change a count.
 
-The stripe of a very common prefix is cut into *parts* by a hash of the next word, so that no task gets all of it.
+Stripes are merged in *lanes* of bounded size, and travel there many to a row. With many lanes they go in several
+hops, each of which merges what meets on the way, so rows stay full at any size. The stripe of a very common prefix
+is cut into *parts* by a hash of the next word, so that no lane gets all of it.
 """
 
 from __future__ import annotations
@@ -18,12 +20,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiweave.llm.arrays import owners_of, places_in, portions, run_offsets, scramble, window_hashes
-from epiweave.llm.texts import bytes_of, split_runs
+from epiweave.llm.arrays import GOLDEN, lists_of, offsets_of, places_in, portions, ranges, run_offsets, scramble
+from epiweave.llm.columns import per_group
+from epiweave.llm.texts import bytes_of, hashes_of, split_runs
 from epiweave.operators.joins import stack
 from epiweave.workspace import materialize
 
@@ -32,31 +34,38 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 MAX_FILTER_BYTES = 64 << 20
 # A prefix gets a part for each 1/PARTS of all occurrences that it has, so fewer than PARTS prefixes have several.
 PARTS = 1024
+WORDS_PER_LANE = 2_000_000
+# The fewest and the most ways in which one hop splits a task's stripes.
+FAN_OUT = (256, 1024)
 
 _IS_BREAK = np.array([byte in BREAKS for byte in range(256)])
 _IN_WORD = np.array([byte not in BREAKS + b" \t" for byte in range(256)])
 _BYTES_AT_ONCE = 4 << 20
-_OCCURRENCES_PER_TASK = 1_500_000
+_BYTES_PER_WORD = 6
 _FILTER_BYTES_PER_PHRASE = 4
 
 # Stands in a stripe for whatever else follows the prefix: a break, or a word that cannot make a frequent phrase.
-_OTHER = ""
-_PARTIAL = "lang string, prefix string, part int, words array<string>, counts array<int>"
+# As words are lower-cased, none is spelled like this, or like a language's tag.
+_OTHER = "X"
+_TAG = "L"
+
+# For each stripe in turn, the words hold its language's tag, its prefix and as many followers as its size says.
+_PACKETS = "lane long, origin long, words string, sizes array<int>, counts array<long>"
+_MERGED = "tag string, prefix string, total long, words array<string>, counts array<long>"
 
 
 def count_stripes(texts: DataFrame, max_words: int, min_count: int, filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The stripes of a ``lang`` and ``text`` without nulls, for prefixes of 0 to ``max_words`` - 1 words.
 
     A row is one part of the stripe of a ``lang`` and space-joined ``prefix``. It has the ``followers`` that were
-    seen ``min_count`` times or more, with their counts, and the ``total`` of all. The totals of a stripe's parts
-    add up to the occurrences of its prefix; the empty prefix occurs before every word.
+    seen ``min_count`` times or more, with their counts, and the ``total`` of all. The totals of a frequent
+    prefix's parts add up to its occurrences; the empty prefix occurs before every word.
     """
-    passes, known = [], _Frequent.of_no_words()
-    for length in range(max_words):
-        partial_stripes = texts.mapInArrow(partial(_own_stripes, known), _PARTIAL)
-        passes.append(materialize(_merged(partial_stripes, min_count, known.occurrences), "stripes"))
-        if length + 1 == max_words or not (known := _Frequent.of(extensions(passes[-1]), length + 1, filter_bytes)):
-            break
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes, known = [], _Frequent.of_no_words(size // _BYTES_PER_WORD)
+    while known:
+        passes.append(materialize(_one_pass(_tagged(texts), known, min_count), "stripes"))
+        known = len(passes) < max_words and _Frequent.of(_tagged(extensions(passes[-1])), len(passes), filter_bytes)
     return stack(passes)
 
 
@@ -66,42 +75,163 @@ def extensions(stripes: DataFrame) -> DataFrame:
     return followed.select("lang", F.ltrim(F.concat_ws(" ", "prefix", "word")).alias("phrase"), "count")
 
 
-def _merged(partial_stripes: DataFrame, min_count: int, occurrences: int) -> DataFrame:
-    """Whole stripes are shuffled, and their elements are added where they meet."""
-    key, word, count = ("lang", "prefix", "part"), F.col("word"), F.col("count")
-    cores = partial_stripes.sparkSession.sparkContext.defaultParallelism
-    tasks = [max(math.ceil(occurrences / _OCCURRENCES_PER_TASK), cores)] if occurrences else []
-    elements = F.inline(F.arrays_zip("words", "counts")).alias("word", "count")
-    met = partial_stripes.repartition(*tasks, *key).select(*key, elements)
-    follower = F.when((count >= min_count) & (word != _OTHER), F.struct(word, count))
-    return (
-        met.groupBy(*key, word)
-        .agg(F.sum(count).alias("count"))
-        .groupBy(*key)
-        .agg(F.sum(count).alias("total"), F.map_from_entries(F.collect_list(follower)).alias("followers"))
-        .drop("part")
-    )
+def _tagged(rows: DataFrame) -> DataFrame:
+    """Spell the language as one word, whatever characters its name has."""
+    return rows.withColumn("tag", F.concat(F.lit(_TAG), F.hex("lang"))).drop("lang")
 
 
-class _Phrases:
-    """The words of some texts, each with its language and the number of words from it up to the next break."""
+def _one_pass(texts: DataFrame, known: _Frequent, min_count: int) -> DataFrame:
+    needed = max(known.occurrences * (known.length + 2) / WORDS_PER_LANE, FAN_OUT[0])
+    hops = math.ceil(math.log(needed, FAN_OUT[1]))
+    fan_out = math.ceil(needed ** (1 / hops))
+    own = texts.withColumn("origin", F.spark_partition_id().cast("long"))
+    packets = own.mapInArrow(partial(_own_stripes, known, fan_out), _PACKETS)
+    for hop in range(1, hops):
+        packets = packets.withColumn("origin", F.col("origin") % fan_out ** (hops - hop))
+        packets = per_group(packets, ["lane", "origin"], partial(_pass_on, known, fan_out ** (hop + 1)), _PACKETS)
+    merged = per_group(packets, ["lane"], partial(_finish, known, min_count), _MERGED)
+    lang = F.unhex(F.ltrim("tag", F.lit(_TAG))).cast("string").alias("lang")
+    return merged.select(lang, "prefix", "total", F.map_from_arrays("words", "counts").alias("followers"))
+
+
+def _own_stripes(known: _Frequent, lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
+            stripes = _Phrases(batch["tag"][portion], batch["text"][portion]).stripes(known)
+            yield from stripes.packets(lanes, batch["origin"][0]).to_batches()
+    pa.default_memory_pool().release_unused()
+
+
+def _pass_on(known: _Frequent, lanes: int, packets: pa.Table) -> pa.Table:
+    return _Stripes.merged(packets, known).packets(lanes, packets["origin"][0])
 
-    def __init__(self, langs: pa.StringArray, texts: pa.StringArray):
-        texts, langs = pc.ascii_lower(texts), langs.dictionary_encode()
-        self.words = split_runs(texts, _IN_WORD)
-        owners = owners_of(self.words.counts())
-        self.lang_names, self.langs = langs.dictionary, langs.indices.to_numpy()[owners].astype(np.int64)
+
+def _finish(known: _Frequent, min_count: int, packets: pa.Table) -> pa.Table:
+    return _Stripes.merged(packets, known).frequent(min_count)
+
+
+class _Phrases:
+    """The words of some texts, each with its language's tag and the number of words from it up to the next break."""
+
+    def __init__(self, tags: pa.StringArray, texts: pa.StringArray):
+        texts, tags = pc.ascii_lower(texts), tags.dictionary_encode()
+        words = split_runs(texts, _IN_WORD)
+        self._vocabulary = pa.concat_arrays([words.vocabulary, tags.dictionary, pa.array([_OTHER])])
+        self._codes, self._word_hashes = words.codes, hashes_of(self._vocabulary)
+        self._tags = np.repeat(tags.indices.to_numpy(), words.counts()) + len(words.vocabulary)
         breaks = np.flatnonzero(np.frombuffer(bytes_of(texts)[0].tobytes().translate(_IS_BREAK.tobytes()), bool))
-        begins_piece = np.zeros(len(owners) + 1, bool)
-        begins_piece[np.searchsorted(self.words.starts, breaks)] = begins_piece[self.words.offsets] = True
+        begins_piece = np.zeros(len(words.codes) + 1, bool)
+        begins_piece[np.searchsorted(words.starts, breaks)] = begins_piece[words.offsets] = True
         pieces = np.flatnonzero(begins_piece)
-        self.room = np.repeat(pieces[1:], np.diff(pieces)) - np.arange(len(owners))
-        self.word_hashes = self.words.vocabulary_hashes()
+        self._room = np.repeat(pieces[1:], np.diff(pieces)) - np.arange(len(words.codes))
+
+    def keys(self, length: int) -> list[np.ndarray]:
+        """The tag and the ``length`` words at each place."""
+        return [self._tags, *(np.roll(self._codes, -step) for step in range(length))]
 
     def hashes(self, length: int) -> np.ndarray:
-        """A hash of the language and the ``length`` words at each place, the same in every task."""
-        langs = np.fromiter(map(xxhash.xxh3_64_intdigest, self.lang_names.cast(pa.binary()).to_pylist()), np.uint64)
-        return scramble(window_hashes(self.word_hashes[self.words.codes], length) + langs[self.langs])
+        return _key_hashes(self._word_hashes, self.keys(length))
+
+    def stripes(self, known: _Frequent) -> _Stripes:
+        may_be_frequent = known.may_hold(self.hashes(known.length)) & (self._room >= known.length)
+        is_followed = np.roll(may_be_frequent, -1) & (self._room > known.length)
+        followers = np.where(is_followed, np.roll(self._codes, -known.length), len(self._vocabulary) - 1)
+        keys, followers = [codes[may_be_frequent] for codes in self.keys(known.length)], followers[may_be_frequent]
+        return _Stripes(self._vocabulary, self._word_hashes, known, keys, followers)
+
+
+class _Stripes:
+    """Some stripes, as elements in the order of their stripes. Words are told apart by spelling, never by hash.
+
+    Args:
+        keys: A column of codes for the tag and for each word of the prefix. Equal keys are merged.
+        sizes, counts: Each key's number of ``followers``, and the count of each of those; by default one.
+    """
+
+    def __init__(
+        self,
+        vocabulary: pa.StringArray,
+        word_hashes: np.ndarray,
+        known: _Frequent,
+        keys: list[np.ndarray],
+        followers: np.ndarray,
+        sizes: np.ndarray | int = 1,
+        counts: np.ndarray | int = 1,
+    ):
+        numbers = np.zeros(len(keys[0]), np.int64)
+        for codes in keys:
+            numbers = pa.array(numbers << 32 | codes).dictionary_encode().indices.to_numpy().astype(np.int64)
+        examples = np.empty(numbers.max(initial=-1) + 1, np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        self._vocabulary, self._keys = vocabulary, [codes[examples] for codes in keys]
+
+        elements = np.repeat(numbers, sizes) << 32 | followers
+        order = np.argsort(elements)
+        firsts = run_offsets(elements[order])[:-1]
+        self._stripes, self._followers = np.divmod(elements[order[firsts]], 1 << 32)
+        self._counts = np.add.reduceat(np.broadcast_to(counts, len(order))[order], firsts)
+
+        hashes = _key_hashes(word_hashes, self._keys)
+        self._parts = known.parts_of(hashes)
+        self._lots = hashes[self._stripes] + word_hashes[self._followers] % self._parts[self._stripes]
+
+    @classmethod
+    def merged(cls, packets: pa.Table, known: _Frequent) -> _Stripes:
+        words, width = split_runs(packets["words"].combine_chunks(), _IN_WORD), known.length + 1
+        sizes, counts = (pc.list_flatten(packets[name]).to_numpy() for name in ("sizes", "counts"))
+        starts = offsets_of(sizes + width)[:-1]
+        keys = [words.codes[starts + step] for step in range(width)]
+        followers = words.codes[ranges(starts + width, sizes)]
+        return cls(words.vocabulary, words.vocabulary_hashes(), known, keys, followers, sizes, counts)
+
+    def packets(self, lanes: int, origin: pa.Scalar) -> pa.Table:
+        """A row for each lane. A multiple of the number of ``lanes`` splits each of them further."""
+        placed = np.sort((self._lots % np.uint64(lanes)).view(np.int64) << 28 | np.arange(len(self._lots)))
+        lane, order = np.divmod(placed, 1 << 28)
+        stripes, width = self._stripes[order], len(self._keys)
+        parts = run_offsets(lane, stripes)
+        rows, sizes = run_offsets(lane[parts[:-1]]), np.diff(parts)
+        starts = offsets_of(sizes + width)
+        codes = np.empty(starts[-1], np.int32)
+        codes[ranges(starts[:-1] + width, sizes)] = self._followers[order]
+        for step, key in enumerate(self._keys):
+            codes[starts[:-1] + step] = key[stripes[parts[:-1]]]
+
+        def per_row(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+        return pa.table(
+            {
+                "lane": lane[parts[rows[:-1]]],
+                "origin": pa.repeat(origin, len(rows) - 1),
+                "words": pc.binary_join(per_row(starts[rows], self._vocabulary.take(codes)), " "),
+                "sizes": per_row(rows, sizes.astype(np.int32)),
+                "counts": per_row(parts[rows], self._counts[order]),
+            }
+        )
+
+    def frequent(self, min_count: int) -> pa.Table:
+        """A row for each stripe that is frequent or is only a part of one, with its frequent followers."""
+        other = pc.index(self._vocabulary, _OTHER).as_py()
+        kept, count = (self._counts >= min_count) & (self._followers != other), len(self._parts)
+        tags, *words = (self._vocabulary.take(codes) for codes in self._keys)
+        totals = np.add.reduceat(self._counts, run_offsets(self._stripes)[:-1])
+        columns = {
+            "tag": tags,
+            "prefix": pc.binary_join_element_wise(*words, " ") if words else pa.repeat("", count),
+            "total": totals,
+            "words": lists_of(self._vocabulary.take(self._followers[kept]), self._stripes[kept], count),
+            "counts": lists_of(self._counts[kept], self._stripes[kept], count),
+        }
+        return pa.table(columns).filter((totals >= min_count) | (self._parts > 1))
+
+
+def _key_hashes(word_hashes: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:
+    """A hash of each key that is the same in every task."""
+    hashes = word_hashes[keys[0]]
+    for codes in keys[1:]:
+        hashes = hashes * GOLDEN + word_hashes[codes]
+    return scramble(hashes)
 
 
 @dataclass(frozen=True)
@@ -113,10 +243,13 @@ class _Frequent:
     cells: np.ndarray
     common: np.ndarray
     parts: np.ndarray
+    other_parts: int = 1
 
     @classmethod
-    def of_no_words(cls) -> _Frequent:
-        return cls(0, 0, *(np.empty(0, np.uint64) for _ in range(3)))
+    def of_no_words(cls, occurrences: int) -> _Frequent:
+        """The empty phrase, which occurs everywhere, so that each word of its stripe may go its own way."""
+        nothing = np.empty(0, np.uint64)
+        return cls(0, occurrences, ~np.zeros(1, np.uint64), nothing, nothing, other_parts=1 << 62)
 
     @classmethod
     def of(cls, phrases: DataFrame, length: int, filter_bytes: int) -> _Frequent | None:
@@ -131,17 +264,12 @@ class _Frequent:
         common = hashed.select("hash", parts).where("parts > 1").toArrow()
         return cls(length, occurrences, cells, *(column.to_numpy().view(np.uint64) for column in common.columns))
 
-    def find(self, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places at which a frequent phrase may begin, its parts, and whether one may begin a word later too."""
-        size = len(phrases.room)
-        if not self.length:
-            return np.arange(size), np.full(size, PARTS, np.uint64), np.ones(size, bool)
-        hashes = phrases.hashes(self.length)
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         cells, bits = _filter_bits(hashes, len(self.cells))
-        may_be = np.append((self.cells[cells] & bits == bits) & (phrases.room >= self.length), False)
-        places = np.flatnonzero(may_be)
-        parts = np.append(self.parts, np.uint64(1))[places_in(hashes[places], self.common)]
-        return places, parts, may_be[places + 1] & (phrases.room[places] > self.length)
+        return self.cells[cells] & bits == bits
+
+    def parts_of(self, hashes: np.ndarray) -> np.ndarray:
+        return np.append(self.parts, np.uint64(self.other_parts))[places_in(hashes, self.common)]
 
 
 def _filter_bits(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,44 +281,7 @@ def _filter_bits(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray
 
 def _hash(length: int, cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = _Phrases(batch["lang"], batch["phrase"]).hashes(length)[::length].copy()
+        hashes = _Phrases(batch["tag"], batch["phrase"]).hashes(length)[::length].copy()
         cell, bits = _filter_bits(hashes, cells)
         columns = {"hash": hashes.view(np.int64), "cell": cell, "bits": bits.view(np.int64), "count": batch["count"]}
         yield pa.record_batch(columns)
-
-
-def _own_stripes(known: _Frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
-            yield _stripes_of(_Phrases(batch["lang"][portion], batch["text"][portion]), known)
-    pa.default_memory_pool().release_unused()
-
-
-def _stripes_of(phrases: _Phrases, known: _Frequent) -> pa.RecordBatch:
-    """Words are told apart by their spelling here, so no count depends on a hash."""
-    places, parts, is_followed = known.find(phrases)
-    codes, vocabulary = phrases.words.codes, pa.concat_arrays([phrases.words.vocabulary, pa.array([_OTHER])])
-    prefixes = phrases.langs[places]
-    for step in range(known.length):
-        numbered = pa.array(prefixes << 32 | codes[places + step]).dictionary_encode()
-        prefixes = numbered.indices.to_numpy().astype(np.int64)
-    followers = np.where(is_followed, codes.take(places + known.length, mode="clip"), len(vocabulary) - 1)
-    part = (np.append(phrases.word_hashes, np.uint64(0))[followers] % parts).view(np.int64)
-    example = np.empty(prefixes.max(initial=0) + 1, np.int64)
-    example[prefixes] = places
-
-    elements = np.sort((prefixes * PARTS + part) * len(vocabulary) + followers)
-    distinct = run_offsets(elements)
-    stripes, followers = np.divmod(elements[distinct[:-1]], len(vocabulary))
-    offsets = run_offsets(stripes).astype(np.int32)
-    prefixes, part = np.divmod(stripes[offsets[:-1]], PARTS)
-    spelled = [vocabulary.take(codes[example[prefixes] + step]) for step in range(known.length)]
-    return pa.record_batch(
-        {
-            "lang": phrases.lang_names.take(phrases.langs[example[prefixes]]),
-            "prefix": pc.binary_join_element_wise(*spelled, " ") if spelled else pa.repeat("", len(prefixes)),
-            "part": part.astype(np.int32),
-            "words": pa.ListArray.from_arrays(offsets, vocabulary.take(followers)),
-            "counts": pa.ListArray.from_arrays(offsets, np.diff(distinct).astype(np.int32)),
-        }
-    )

@@ -83,6 +83,11 @@ def strings_of(data: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def hashes_of(words: pa.StringArray, seed: int = 0) -> np.ndarray:
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings, repeat(seed)), np.uint64, len(spellings))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, end to end.
@@ -108,8 +113,7 @@ class Words:
         return np.searchsorted(self.offsets, places, "right") - 1
 
     def vocabulary_hashes(self, seed: int = 0) -> np.ndarray:
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings, repeat(seed)), np.uint64, len(spellings))
+        return hashes_of(self.vocabulary, seed)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A hash of each word that is the same in every task."""

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from epiweave.llm import collocations
+from epiweave.llm import collocations, stripes
 from epiweave.llm.collocations import mine_collocations, top_collocations
 from epiweave.llm.stripes import MAX_FILTER_BYTES, count_stripes
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
@@ -61,6 +61,12 @@ def test_collocations_match_a_count_of_every_phrase(spark, rows, max_words, min_
     assert rows_of(found) == by_counting_all(rows, max_words, min_count, subsumed_from)
 
 
+def test_stripes_that_travel_in_several_hops_add_up_the_same(spark, rows, monkeypatch):
+    monkeypatch.setattr(stripes, "WORDS_PER_LANE", 2000)
+    monkeypatch.setattr(stripes, "FAN_OUT", (2, 5))
+    assert rows_of(mine_collocations(documents(spark, rows).repartition(12), 3, 6)) == by_counting_all(rows, 3, 6, 100)
+
+
 def test_ranks_break_ties_by_count_and_then_by_bytes(spark, rows):
     everything = by_counting_all(rows, 2, 1, 100)
     ties = [("en", f"{sign} tie", 7, 1, 1, 1, 10**9) for sign in ("\U0001f600", "\uff5e", "z")]
@@ -74,8 +80,8 @@ def test_ranks_break_ties_by_count_and_then_by_bytes(spark, rows):
 
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     a, left, right, n = 10**13 + 1, 10**13 + 3, 3 * 10**13 + 7, 10**15 - 1
-    stripes = [("en", "", n, {"p": left, "q": right}), ("en", "p", left, {"q": a})]
-    stored = spark.createDataFrame(stripes, "lang string, prefix string, total long, followers map<string, long>")
+    counted = [("en", "", n, {"p": left, "q": right}), ("en", "p", left, {"q": a})]
+    stored = spark.createDataFrame(counted, "lang string, prefix string, total long, followers map<string, long>")
     monkeypatch.setattr(collocations, "count_stripes", lambda *_: stored)
     score = 1000 * a * n // (left * right)
     assert rows_of(mine_collocations(documents(spark, []))) == [("en", "p q", a, left, right, n, score)]
@@ -83,8 +89,8 @@ def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
 
 def test_the_stripe_of_a_common_prefix_is_cut_into_parts(spark):
     texts = [("en", " ".join(f"the w{number}x{word}" for word in range(100))) for number in range(100)]
-    stripes = count_stripes(frame(spark, "lang string, text string", texts), 2, 1).where("prefix = 'the'")
-    total, largest = stripes.agg(F.sum("total"), F.max(F.size("followers"))).first()
+    parts = count_stripes(frame(spark, "lang string, text string", texts), 2, 1).where("prefix = 'the'")
+    total, largest = parts.agg(F.sum("total"), F.max(F.size("followers"))).first()
     assert total == 10_000
     assert largest < 100
 
