@@ -8,14 +8,15 @@ repeat overlap and add up to the maximal repeat.
 Documents are dealt into *chunks* and the index into *shards*, both of bounded size. Texts are shuffled
 once, and each later pass reads that shuffle again:
 
-1. Each chunk sends the shards its distinct anchors, four bytes apiece, however often it has them.
+1. Each chunk sends the shards its distinct anchors, however often it has them; see :mod:`epiweave.llm.anchors`.
 2. A shard tells the chunks that hold a block which other chunks hit it.
 3. Those send the askers an excerpt: the blocks that were hit, with a margin to extend into.
 4. The askers extend their hits and cut.
 
 An anchor with many blocks, such as one in boilerplate, is *crowded*. Trying each hit on each block would
 be quadratic, so there both sides extend first, in every way that reaches the shortest repeat, and
-meet by a 96-bit hash of the result. That costs one row per chunk, however many documents share it.
+meet by a 96-bit hash of the result. That costs one row per chunk, however many documents share it, and the
+earliest of them is found for a bounded *lane* of chunks at a time.
 """
 
 from __future__ import annotations
@@ -31,20 +32,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epiweave.llm.arrays import distinct, equal_pairs, lists_of, places_in, ranges, run_offsets, window_hashes
-from epiweave.llm.texts import bytes_of, split_words, strings_of, valid_text, without_nulls
-from epiweave.operators.joins import stack
+from epiweave.llm.anchors import PACKETS, Route
+from epiweave.llm.arrays import covered, distinct, equal_pairs, places_in, ranges, run_offsets, window_hashes
+from epiweave.llm.columns import per_group
+from epiweave.llm.texts import SHORTENED, bytes_of, cut_words, split_words, valid_text, without_nulls
+from epiweave.operators.joins import join_on_keys, stack
+from epiweave.workspace import materialize
 
 CHUNK_BYTES = 6 << 20
 # An anchor with more blocks than this is crowded. The number changes the cost and never the result.
 CROWDED_ABOVE = 3
+LANE_BITS = 12
 
 _ROW_BYTES = 64
-_ANCHORS = "shard int, chunk int, blocks array<int>, probes array<int>"
 _HITS = "chunk int, anchor long, asker int"
 _EXCERPTS = "chunk int, source_id long, lead int, blocks int, excerpt string"
-_EXTENDED = "chunk int, doc_id long, window long, check int"
-_RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>"
+_EXTENDED = "chunk int not null, doc_id long, window long not null, check int not null"
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, *, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -56,41 +59,62 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, *, chunk_bytes: int = C
 
     A null text stays null and has no words. A row without an id neither loses words nor causes a loss.
     Rows with equal ids, repeated rows among them, are not earlier than each other, and a document's
-    repeats of itself stay. An empty table gives an empty table. Copies of a text are spread by their ids,
-    so reduce a row that is repeated millions of times, id and all, first.
+    repeats of itself stay. Texts of any length are searched whole, other columns are kept whatever their names,
+    and an empty table gives an empty table.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    count = max(math.ceil(size / chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    search = _Search(min_words, shards=count)
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("chunk"),
+    rows = docs.select(
+        F.xxhash64("doc_id", "text").alias("lot"),
         F.col("doc_id").cast("long").alias("doc_id"),
         valid_text().alias("text"),
         F.struct("*").withField("text", F.lit("")).alias("row"),
     )
-
-    anchors = _per_group(dealt, "chunk", search.announce, _ANCHORS)
-    hits = _per_group(anchors, "shard", search.probe, _HITS)
-    excerpts = _per_chunk(dealt, hits, search.excerpts, _EXCERPTS)
-    extended = _per_chunk(dealt, hits, search.extend_crowded, _EXTENDED)
-    earliest = F.min("doc_id").over(Window.partitionBy("window", "check"))
-    evidence = stack([excerpts, extended.select("chunk", "window", earliest.alias("source_id"))])
-
-    results = StructType.fromDDL(_RESULT)
-    cut = _per_chunk(dealt, evidence, search.cut, StructType([dealt.schema["row"], *results]))
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)
+    lots = rows.groupBy("lot").agg(size.alias("size"), ((F.count("*") > 1) & (size > chunk_bytes)).alias("is_heavy"))
+    total, any_heavy = lots.agg(F.sum("size"), F.bool_or("is_heavy")).first()
+    chunks = max(math.ceil((total or 0) / chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    search = _Search(min_words, Route(chunks))
+    cut = _cut_heavy_rows_once(rows, lots.where("is_heavy"), search) if any_heavy else _cut(rows, search)
     row = F.col("row")
-    for name in results.names:
+    for name in cut.drop("row").columns:
         row = row.withField(name, F.col(name))
     return cut.select(row.alias("row")).select("row.*")
 
 
-def _per_group(rows: DataFrame, key: str, task: Callable, schema: str) -> DataFrame:
-    def apply(group: pa.Table) -> pa.Table:
-        return task(group)
-
-    return rows.groupBy(key).applyInArrow(apply, schema)
+def _cut(rows: DataFrame, search: _Search) -> DataFrame:
+    """Each ``row`` with what is left of its text."""
+    dealt = rows.withColumn("chunk", F.pmod("lot", F.lit(search.route.shards)).cast("int")).drop("lot")
+    anchors = search.route.deliver(per_group(dealt, ["chunk"], search.announce, PACKETS))
+    hits = per_group(anchors, ["shard"], search.probe, _HITS)
+    excerpts = _per_chunk(dealt, hits, search.excerpts, _EXCERPTS)
+    windows = _with_earliest(_per_chunk(dealt, hits, search.extend_crowded, _EXTENDED))
+    schema = StructType([dealt.schema["row"], *StructType.fromDDL(SHORTENED)])
+    return _per_chunk(dealt, stack([excerpts, windows]), search.cut, schema)
+
+
+def _with_earliest(windows: DataFrame) -> DataFrame:
+    """Each chunk's windows with their earliest document, the ``source_id``: a minimum by lane, and then over lanes."""
+    key = ["window", "check", "lane"]
+    laned = windows.withColumn("lane", F.shiftright("chunk", LANE_BITS)).repartition(*key)
+    # Both branches use every column, which lets them read one shuffle instead of each searching the texts.
+    lanes = laned.groupBy(*key).agg(F.min("doc_id").alias("doc_id"), F.min("chunk").alias("chunk"))
+    earliest = F.min("doc_id").over(Window.partitionBy("window", "check")).alias("earliest")
+    sources = lanes.select("window", "check", F.shiftright("chunk", LANE_BITS).alias("lane"), earliest)
+    return laned.join(sources, key).select("chunk", "window", "check", F.least("doc_id", "earliest").alias("source_id"))
+
+
+def _cut_heavy_rows_once(rows: DataFrame, heavy: DataFrame, search: _Search) -> DataFrame:
+    """Like ``_cut``, but a row whose repeats alone would overfill a chunk is searched once for all of them."""
+    rows = rows.join(materialize(heavy.select("lot", "is_heavy"), "heavy-rows"), "lot", "left")
+    identity = F.struct("doc_id", F.sha2("text", 256).alias("digest"))
+    rows = rows.withColumn("identity", F.when(F.col("is_heavy"), identity)).drop("is_heavy")
+    repeated = rows.where("identity IS NOT NULL")
+    once = stack([rows.where("identity IS NULL"), repeated.drop("row").distinct()])
+    cut = _cut(once.withColumn("row", F.struct("row", "identity")).drop("identity"), search)
+    cut = materialize(cut.withColumns({"identity": F.col("row.identity"), "row": F.col("row.row")}), "shortened")
+    shared = join_on_keys(repeated.select("row", "identity"), cut.drop("row").dropna(subset="identity"), ["identity"])
+    return stack([cut.where("identity IS NULL"), shared]).drop("identity")
 
 
 def _per_chunk(dealt: DataFrame, messages: DataFrame, task: Callable, schema: str | StructType) -> DataFrame:
@@ -120,7 +144,12 @@ class _Passages:
         return _every(width, self.firsts, self.usable // width)
 
     def owners(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.words.offsets, places, "right") - 1
+        return self.words.owners(places)
+
+    def long_hashes(self, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent hashes, of 64 and 32 bits, of the windows at some places."""
+        check = window_hashes(self.words.hashes(seed=1), width)[places].astype(np.int32)
+        return window_hashes(self.hashes, width)[places].view(np.int64), check
 
     def agreement(self, these: np.ndarray, those: np.ndarray, step: int, most: int) -> np.ndarray:
         """How many words agree, up to ``most``: from two places on (step 1) or back from just before them (-1)."""
@@ -139,17 +168,12 @@ def _every(step: int, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(firsts, counts) + step * ranges(np.zeros_like(firsts), counts)
 
 
-def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether each of ``size`` places lies in any of the spans."""
-    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
-
-
 @dataclass(frozen=True)
 class _Search:
     """What the tasks of each pass do. An anchor is its shard followed by 32 bits of its words' hash."""
 
     min_words: int
-    shards: int
+    route: Route
 
     @property
     def block(self) -> int:
@@ -161,7 +185,7 @@ class _Search:
         return self.min_words - self.block
 
     def _anchors(self, passages: _Passages) -> np.ndarray:
-        return (window_hashes(passages.hashes, self.block) % np.uint64(self.shards << 32)).view(np.int64)
+        return (window_hashes(passages.hashes, self.block) % np.uint64(self.route.shards << 32)).view(np.int64)
 
     def announce(self, docs: pa.Table) -> pa.Table:
         """For each shard, a chunk's blocks (as often as it takes to tell a crowd) and its other windows."""
@@ -169,32 +193,20 @@ class _Search:
         anchors = self._anchors(passages)
         blocks, copies = np.unique(anchors[passages.blocks(self.block)], return_counts=True)
         probes = distinct(anchors[passages.windows(self.block)])
-        shards = distinct(probes >> 32)
-        sent = {
-            "blocks": np.repeat(blocks, np.minimum(copies, CROWDED_ABOVE + 1)),
-            "probes": np.delete(probes, np.searchsorted(probes, blocks)),
-        }
-        lists = {
-            name: lists_of(keys.astype(np.int32), np.searchsorted(shards, keys >> 32), len(shards))
-            for name, keys in sent.items()
-        }
-        return pa.table({"shard": shards.astype(np.int32), "chunk": pa.repeat(docs["chunk"][0], len(shards)), **lists})
+        sent = np.repeat(blocks, np.minimum(copies, CROWDED_ABOVE + 1))
+        return self.route.send(docs["chunk"][0].as_py(), sent, np.delete(probes, np.searchsorted(probes, blocks)))
 
     def probe(self, shard: pa.Table) -> pa.Table:
         """Tell each chunk which ``asker`` hit its blocks or, with no asker, that an anchor it has is crowded."""
 
-        def unpack(name: str) -> tuple[np.ndarray, np.ndarray]:
-            chunks = np.repeat(shard["chunk"].to_numpy(), pc.list_value_length(shard[name]).to_numpy())
-            return pc.list_flatten(shard[name]).to_numpy().view(np.uint32), chunks
-
         def hits_of(keys: np.ndarray, chunks: np.ndarray) -> np.ndarray:
             entries = places_in(keys, index).astype(np.int64)
             return distinct((entries << 32 | chunks)[entries >= 0])
 
-        blocks = unpack("blocks")
+        blocks, probes = self.route.receive(shard)
         index, references = np.unique(blocks[0], return_counts=True)
         holders = hits_of(*blocks)
-        askers = np.concatenate([holders, hits_of(*unpack("probes"))])
+        askers = np.concatenate([holders, hits_of(*probes)])
         is_crowded = references[askers >> 32] > CROWDED_ABOVE
         crowded, askers = askers[is_crowded], askers[~is_crowded]
         asking, holding = equal_pairs(askers >> 32, holders >> 32)
@@ -233,14 +245,9 @@ class _Search:
         passages, crowded = _Passages(docs, self.min_words), hits.filter(hits["asker"].is_null())
         anchored = np.flatnonzero(places_in(self._anchors(passages), crowded["anchor"].to_numpy()) >= 0)
         places = passages.windows(self.min_words)
-        places = places[_covered(len(passages.hashes), np.maximum(anchored - self.margin, 0), anchored + 1)[places]]
-        windows = pa.table(
-            {
-                "doc_id": passages.ids[passages.owners(places)],
-                "window": window_hashes(passages.hashes, self.min_words)[places].view(np.int64),
-                "check": window_hashes(passages.words.hashes(seed=1), self.min_words)[places].astype(np.int32),
-            }
-        )
+        places = places[covered(len(passages.hashes), np.maximum(anchored - self.margin, 0), anchored + 1)[places]]
+        window, check = passages.long_hashes(places, self.min_words)
+        windows = pa.table({"doc_id": passages.ids[passages.owners(places)], "window": window, "check": check})
         earliest = windows.group_by(["window", "check"], use_threads=False).aggregate([("doc_id", "min")])
         chunk = pa.repeat(docs["chunk"][0], len(earliest))
         return earliest.rename_columns({"doc_id_min": "doc_id"}).append_column("chunk", chunk)
@@ -250,8 +257,9 @@ class _Search:
         excerpts, windows = evidence.filter(is_excerpt), evidence.filter(pc.invert(is_excerpt))
         passages = _Passages(docs, self.min_words, excerpts)
         starts, ends = np.hstack([self._extended_hits(passages, excerpts), self._crowded_hits(passages, windows)])
-        removed = np.flatnonzero(_covered(len(passages.hashes), starts, ends))
-        return _without_words(docs, passages, removed)
+        removed = np.flatnonzero(covered(len(passages.hashes), starts, ends))
+        cut = cut_words(passages.texts[: len(docs)], passages.words, removed)
+        return pa.table({"row": docs["row"], **cut, "text": pc.if_else(docs["text"].is_valid(), cut["text"], None)})
 
     def _extended_hits(self, passages: _Passages, excerpts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The spans that agree with an earlier document around a block of the chunk's own or of an excerpt."""
@@ -272,32 +280,8 @@ class _Search:
 
     def _crowded_hits(self, passages: _Passages, windows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         places = passages.windows(self.min_words)
-        hashes = window_hashes(passages.hashes, self.min_words)[places].view(np.int64)
-        known = places_in(hashes, windows["window"].to_numpy())
-        places, sources = places[known >= 0], windows["source_id"].to_numpy()[known[known >= 0]]
-        places = places[passages.ids[passages.owners(places)] > sources]
+        hashes, checks = passages.long_hashes(places, self.min_words)
+        own, known = equal_pairs(hashes, windows["window"].to_numpy())
+        is_later = passages.ids[passages.owners(places[own])] > windows["source_id"].to_numpy()[known]
+        places = places[own[is_later & (checks[own] == windows["check"].to_numpy()[known])]]
         return places, places + self.min_words
-
-
-def _without_words(docs: pa.Table, passages: _Passages, removed: np.ndarray) -> pa.Table:
-    """The documents without the words at the ``removed`` places, which are joined into maximal spans."""
-    words, owners = passages.words, passages.owners(removed)
-    runs = run_offsets(removed - np.arange(len(removed)), owners)
-    starts, lengths, span_owners = removed[runs[:-1]], np.diff(runs), owners[runs[:-1]]
-    spans = pa.StructArray.from_arrays([starts - words.offsets[span_owners], lengths], ["start", "length"])
-
-    data, offsets = bytes_of(passages.texts[: len(docs)])
-    cut_from = words.starts[starts]
-    cut_to = np.minimum(np.append(words.starts, len(data))[starts + lengths], offsets[span_owners + 1])
-    stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data))
-    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    texts = strings_of(kept, np.diff(offsets) - np.bincount(span_owners, cut_to - cut_from, len(docs)).astype(np.int64))
-    return pa.table(
-        {
-            "row": docs["row"],
-            "text": pc.if_else(docs["text"].is_valid(), texts, None),
-            "n_words": words.counts()[: len(docs)],
-            "n_removed": np.bincount(owners, minlength=len(docs)),
-            "removed_spans": lists_of(spans, span_owners, len(docs)),
-        }
-    )

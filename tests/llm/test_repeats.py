@@ -3,8 +3,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from epiweave.llm import anchors, repeats
+from epiweave.llm.anchors import Route
 from epiweave.llm.repeats import remove_repeats
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -77,6 +81,39 @@ def test_texts_of_few_different_words_match_brute_force(spark, width, vocabulary
     assert by_operator(spark, rows, width) == by_brute_force(rows, width)
 
 
+def test_relayed_anchors_and_windows_in_several_lanes_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "DIRECT_SHARDS", 1)
+    monkeypatch.setattr(repeats, "LANE_BITS", 2)
+    generator = random.Random(24)
+    passages = [prose(generator, 20) for _ in range(80)]
+    rows = [(n, " ".join([generator.choice(passages), prose(generator, n % 9), passages[0]])) for n in range(200)]
+    assert by_operator(spark, rows, 13, chunk_bytes=2000) == by_brute_force(rows, 13)
+
+
+@pytest.mark.parametrize("shards", [100, 10_000, 100_000, 10_000_000])
+def test_an_anchor_costs_a_few_bytes_a_hop_however_many_shards_there_are(shards):
+    generator, route, size, row_bytes = np.random.default_rng(shards), Route(shards), 800_000, 48
+
+    def bytes_per_anchor(packets: pa.Table) -> float:
+        return (packets["anchors"].nbytes + row_bytes * len(packets)) / size
+
+    def sent_by(chunk: int, count: int, reach: int) -> pa.Table:
+        own = np.sort(generator.integers(reach << 32, size=count))
+        return route.send(chunk, own[::7], np.delete(own, np.s_[::7]))
+
+    assert bytes_per_anchor(sent_by(0, size, shards)) < 7
+    if route.width > 1:
+        at_one_relay = pa.concat_tables(sent_by(n, size // route.width, route.width) for n in range(route.width))
+        assert bytes_per_anchor(route.relay(at_one_relay)) < 7
+
+
+def test_a_row_that_is_repeated_beyond_a_chunk_is_searched_once(spark):
+    generator = random.Random(25)
+    shared, own = prose(generator, 30), prose(generator, 30)
+    rows = [(1, shared), *[(2, f"{own} {shared}")] * 300, *[(None, None)] * 300, (3, own), (3, own), (None, own)]
+    assert by_operator(spark, rows, 13, chunk_bytes=10_000) == by_brute_force(rows, 13)
+
+
 def test_nulls_stay_null_and_other_columns_stay(spark):
     result = remove_repeats(with_clashing_columns(documents(spark, [(1, None), (None, "a b"), (2, "")])))
     assert_clashing_columns_survive(result)
@@ -91,3 +128,4 @@ def test_the_texts_are_read_and_shuffled_only_once(spark, data_root):
     result = remove_repeats(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet"))
     result.collect()
     assert plan_of(result).count("FileScan") == 1
+    assert plan_of(result).count("FlatMapCoGroupsInArrow") == 3
