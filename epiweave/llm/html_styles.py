@@ -8,10 +8,11 @@ linked style sheets are not fetched.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from itertools import chain
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from epiweave.llm.html_tree import Element, Page
 
@@ -41,34 +42,64 @@ class _Rule(NamedTuple):
     declarations: list[tuple[str, str, bool]]
 
 
+@dataclass(eq=False)
+class _Selector:
+    """The first steps of some rules, with the strongest value and its rank for each property of those that end here."""
+
+    names: frozenset[str] = frozenset()
+    declared: dict[str, tuple[tuple, str]] = field(default_factory=dict)
+
+
+class _Selectors:
+    """All rules' selectors, each filed under the rarest name of its last step and under the selector that it extends.
+
+    So an element only meets the selectors that name it and whose earlier steps its ancestors have matched.
+    """
+
+    def __init__(self, rules: list[_Rule]):
+        self.empty, known = _Selector(), {}
+        self._filed: dict[tuple[str, bool], dict[_Selector, list[_Selector]]] = defaultdict(dict)
+        uses = Counter(name for rule in rules for step in rule.steps for name in step.names)
+        for number, rule in enumerate(rules):
+            selector = self.empty
+            for step in rule.steps:
+                if (selector, step) not in known:
+                    known[selector, step] = _Selector(step.names)
+                    filed = self._filed[min(step.names, key=uses.get), step.is_child]
+                    filed.setdefault(selector, []).append(known[selector, step])
+                selector = known[selector, step]
+            _declare(selector.declared, _ranked(rule.declarations, False, rule.specificity, number))
+
+    def matching(self, element: Element, above: Counter[_Selector], of_parent: set[_Selector]) -> set[_Selector]:
+        names, matched = _names_of(element) if self._filed else (), set()
+        for name in names:
+            for is_child, reached in ((False, above), (True, of_parent)):
+                if filed := self._filed.get((name, is_child)):
+                    fewer, more = sorted([filed, reached], key=len)
+                    met = chain.from_iterable(filed[shorter] for shorter in fewer if shorter in more)
+                    matched.update(selector for selector in met if selector.names <= names)
+        return matched
+
+
 def apply_styles(page: Page) -> None:
     """Fill in every element's ``style``. Important beats normal, inline beats rules, then specific, then late."""
     sheets = (sheet for sheet in page.sheets if _fits_screen(sheet.attributes.get("media", "")))
-    rules = [rule for sheet in sheets for rule in _rules(sheet.children[0])]
-    starting_with = defaultdict(list)
-    for number, rule in enumerate(rules):
-        starting_with[min(rule.steps[0].names)].append((number, 0))
-
-    def visit(element: Element, below: frozenset[tuple[int, int]], directly_below: set[tuple[int, int]]) -> None:
-        """The two sets hold each rule that the ancestors have partly matched, with its next step."""
-        names = _names_of(element) if rules else frozenset()
-        matched, for_descendants, for_children = set(), set(), set()
-        for number, place in chain(below, directly_below, *(starting_with.get(name, ()) for name in names)):
-            steps = rules[number].steps
-            if not steps[place].names <= names:
-                continue
-            if place + 1 == len(steps):
-                matched.add(number)
-            else:
-                (for_children if steps[place + 1].is_child else for_descendants).add((number, place + 1))
-        if matched or "style" in element.attributes:
-            element.style = _cascade([rules[number] for number in sorted(matched)], element.attributes.get("style", ""))
-        below = below | for_descendants if for_descendants else below
-        for child in element.children:
-            if isinstance(child, Element):
-                visit(child, below, for_children)
-
-    visit(page.root, frozenset(), set())
+    selectors = _Selectors([rule for sheet in sheets for rule in _rules(sheet.children[0])])
+    above, path = Counter([selectors.empty]), [(iter([page.root]), set())]
+    while path:
+        children, of_parent = path[-1]
+        node = next(children, None)
+        if node is None:
+            for selector in path.pop()[1]:
+                above[selector] -= 1
+                if not above[selector]:
+                    del above[selector]
+        elif isinstance(node, Element):
+            matched = selectors.matching(node, above, of_parent)
+            if matched or "style" in node.attributes:
+                node.style = _cascade(matched, node.attributes.get("style", ""))
+                above.update(matched)
+            path.append((iter(node.children), matched))
 
 
 def _names_of(element: Element) -> frozenset[str]:
@@ -76,10 +107,19 @@ def _names_of(element: Element) -> frozenset[str]:
     return frozenset(["*", element.tag, f"#{element.attributes.get('id', '')}", *classes])
 
 
-def _cascade(rules: list[_Rule], inline: str) -> dict[str, str]:
-    ranked = sorted(rules, key=lambda rule: rule.specificity)
-    declared = chain(*(rule.declarations for rule in ranked), _declarations(inline))
-    return {name: value for name, value, _ in sorted(declared, key=lambda declaration: declaration[2])}
+def _ranked(declarations: list[tuple[str, str, bool]], *rank: Any) -> list[tuple[str, tuple[tuple, str]]]:
+    return [(name, ((important, *rank, place), value)) for place, (name, value, important) in enumerate(declarations)]
+
+
+def _declare(strongest: dict[str, tuple[tuple, str]], ranked: Iterable[tuple[str, tuple[tuple, str]]]) -> None:
+    for name, value in ranked:
+        strongest[name] = max(strongest.get(name, value), value)
+
+
+def _cascade(matched: set[_Selector], inline: str) -> dict[str, str]:
+    strongest, of_rules = {}, (selector.declared.items() for selector in matched)
+    _declare(strongest, chain(*of_rules, _ranked(_declarations(inline), True)))
+    return {name: value for name, (_, value) in strongest.items()}
 
 
 def _declarations(text: str) -> list[tuple[str, str, bool]]:

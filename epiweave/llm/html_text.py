@@ -9,245 +9,244 @@ The body itself always shows, as pages only hide it until their scripts have run
 from __future__ import annotations
 
 import re
-import unicodedata
-from collections import defaultdict
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Generator, Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from epiweave.llm.html_boxes import Cell, Flow, aligned, hanging, painted
 from epiweave.llm.html_styles import apply_styles
-from epiweave.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse, tags
+from epiweave.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_FRAME, Element, parse, tags
 from epiweave.llm.texts import over_texts
 
+MAX_PADDING = 16 << 20
+
 # How browsers show elements by default.
 _UNSEEN = tags(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video"
 )
-_ON_OWN_LINES = BLOCKS | tags("caption optgroup option tr")
 _SET_APART = HEADINGS | LISTS | tags("blockquote dl figure hr listing p pre table xmp")
 _PREFORMATTED = tags("listing pre textarea xmp")
+_ROLE_OF_TAG = {
+    **dict.fromkeys(BLOCKS | tags("caption optgroup option"), "block"),
+    **dict.fromkeys(ROW_GROUPS | tags("tr"), "rows"),
+    **dict.fromkeys(CELLS, "cell"),
+    "table": "table",
+}
+# Any other value of the display property makes a block or, if it starts with "inline", inline content.
+_ROLE_OF_DISPLAY = {
+    **dict.fromkeys(tags("table-row table-row-group table-header-group table-footer-group"), "rows"),
+    **dict.fromkeys(tags("table inline-table"), "table"),
+    "table-cell": "cell",
+    "contents": "inline",
+    "none": "none",
+}
 
-# Wider cells and tables keep all their text, but no longer push other rows' cells to the right.
-_WIDEST_COLUMN, _WIDEST_TABLE = 80, 400
-_COLUMN_GAP = 2
-
-_EXTRA_SPACE = re.compile(r"[ \t\n\f]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
+# The digits 0 to 9 in Roman numerals, and the letters for one, five and ten at each decimal place.
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN_PLACES = ("m??", "cdm", "xlc", "ivx")
+
+# A step of the layout yields the steps that it needs done, and is sent their results.
+_Step = Generator["_Step", Any, Any]
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, max_padding: int = MAX_PADDING) -> DataFrame:
     """Add the visible ``text`` of each row's whole ``html``.
 
-    Each row is rendered on its own, however broken or cut off its markup is. A null page, or one with
-    nothing visible, gives an empty text.
+    Each row, repeated or not, is rendered on its own, however long, deep, broken or cut off its markup is. A null
+    page, or one with nothing visible, gives an empty text. Other columns are kept whatever their names, and an
+    empty table gives an empty table.
+
+    Args:
+        max_padding: Indentation can grow with the square of a hostile page's size. A page that needs more spaces
+            than this keeps all its text, lines and cells, but with two spaces for each gap.
     """
-    return pages.withColumn("text", over_texts(_render_all, "string", "html"))
+    return pages.withColumn("text", over_texts(partial(_render_all, max_padding), "string", "html"))
 
 
-def _render_all(pages: pa.StringArray) -> pa.StringArray:
-    return pa.array(map(render, pages.to_pylist()), pa.string())
+def _render_all(max_padding: int, pages: pa.StringArray) -> pa.StringArray:
+    return pa.array((render(page, max_padding) for page in pages.to_pylist()), pa.string())
 
 
-def render(page: str) -> str:
+def render(page: str, max_padding: int = MAX_PADDING) -> str:
     page = page.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
     parsed = parse(page)
     apply_styles(parsed)
-    return "\n".join(_lines_of(parsed.body, _Style())).replace("\N{NO-BREAK SPACE}", " ").replace("\N{SOFT HYPHEN}", "")
+    text = painted(_run(_box_of(_shown(parsed.body, _Style()), measured=False)), max_padding)
+    return text.replace("\N{NO-BREAK SPACE}", " ").replace("\N{SOFT HYPHEN}", "")
+
+
+def _run(first: _Step) -> Any:
+    """Run nested steps on a stack of their own, which unlike Python's has no limit."""
+    steps, result = [first], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as done:
+            steps.pop()
+            result = done.value
+    return result
 
 
 class _Style(NamedTuple):
     """What an element passes on to those inside it."""
 
     is_visible: bool = True
-    keeps_space: bool = False
+    keeps_spaces: bool = False
+    keeps_breaks: bool = False
     in_list: bool = False
+    in_table: bool = False
+
+
+class _Shown(NamedTuple):
+    node: Element | str
+    role: str
+    style: _Style
+    marker: str = "- "
 
 
-class _Flow:
-    """Lines being filled from top to bottom."""
-
-    def __init__(self):
-        self.lines: list[str] = []
-        self._line: list[str] = []
-        self._wants_gap = False
-
-    def write(self, text: str, keeps_space: bool) -> None:
-        if keeps_space:
-            *ended, text = text.split("\n")
-            for part in ended:
-                self._line.append(part)
-                self.break_line()
-        else:
-            if "  " in text or not text.isprintable():
-                text = _EXTRA_SPACE.sub(" ", text)
-            if not self._line or self._line[-1].endswith(" "):
-                text = text.lstrip(" ")
-        if text:
-            self._line.append(text)
-
-    def break_line(self) -> None:
-        line, self._line = "".join(self._line).rstrip(" "), []
-        self.add_lines([line])
-
-    def add_lines(self, lines: list[str]) -> None:
-        if any(lines):
-            if self._wants_gap and self.lines and self.lines[-1]:
-                self.lines.append("")
-            self._wants_gap = False
-        if self.lines or any(lines):
-            self.lines += lines
-
-    def end_block(self, set_apart: bool = False) -> None:
-        if self._line:
-            self.break_line()
-        self._wants_gap |= set_apart
-
-
-def _appearance(element: Element, inherited: _Style) -> tuple[str, _Style]:
-    """Whether an element is displayed as ``none``, ``block`` or ``inline``, and its style."""
-    tag, attributes, style = element.tag, element.attributes, inherited
-    if tag in _UNSEEN:
-        return "none", style
+def _appearance(node: Element | str, style: _Style) -> _Shown:
+    if isinstance(node, str):
+        return _Shown(node, "text" if node.strip(" \t\n\f") else "space", style)
+    tag, attributes = node.tag, node.attributes
     is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
-    display = "none" if is_hidden else "block" if tag in _ON_OWN_LINES else "inline"
+    role = "none" if is_hidden else _ROLE_OF_TAG.get(tag, "inline")
     if tag in _PREFORMATTED:
-        style = style._replace(keeps_space=True)
-    for name, value in element.style.items():
+        style = style._replace(keeps_spaces=True, keeps_breaks=True)
+    for name, value in node.style.items():
         if name == "display":
-            display = value if value == "none" else "inline" if value.startswith(("inline", "contents")) else "block"
+            role = _ROLE_OF_DISPLAY.get(value, "inline" if value.startswith("inline") else "block")
         elif name == "white-space":
-            style = style._replace(keeps_space=value.startswith(("pre", "break")))
+            keeps_breaks = value.startswith(("pre", "break"))
+            style = style._replace(keeps_spaces=keeps_breaks and value != "pre-line", keeps_breaks=keeps_breaks)
         elif value in ("collapse", "hidden", "visible"):
             style = style._replace(is_visible=value == "visible")
-    return display, style
+    return _Shown(node, "none" if tag in _UNSEEN else role, style)
 
 
-def _lines_of(element: Element, style: _Style) -> list[str]:
-    """An element's content laid out on its own."""
-    flow = _Flow()
-    _lay_out_children(element, style, flow)
-    flow.end_block()
-    while flow.lines and not flow.lines[-1]:
-        flow.lines.pop()
-    return flow.lines
-
-
-def _lay_out_children(parent: Element, style: _Style, flow: _Flow) -> None:
+def _shown(parent: Element, style: _Style) -> list[_Shown]:
+    """The children that are displayed, those of an ordered list with their markers."""
     children = parent.children
     if parent.tag == "details" and "open" not in parent.attributes:
         children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
-    markers = _numbered(parent) if parent.tag == "ol" else None
-    for child in children:
-        _lay_out(child, style, flow, markers)
+    shown = [each for child in children if (each := _appearance(child, style)).role != "none"]
+    if parent.tag == "ol":
+        places = [place for place, each in enumerate(shown) if each.role == "block" and each.node.tag == "li"]
+        for place, marker in zip(places, _markers(parent, [shown[place].node for place in places])):
+            shown[place] = shown[place]._replace(marker=marker)
+    return shown
 
 
-def _lay_out(node: Element | str, inherited: _Style, flow: _Flow, markers: Iterator[str] | None = None) -> None:
-    if isinstance(node, str):
-        flow.write(node if inherited.is_visible else " ", inherited.keeps_space)
-        return
-    display, style = _appearance(node, inherited)
-    if display == "none":
-        return
-    if node.tag == "br":
-        flow.break_line()
-    elif display == "inline" and node.tag != "table":
-        _lay_out_children(node, style, flow)
-    else:
-        set_apart = node.tag in _SET_APART and not (style.in_list and node.tag in LISTS)
-        flow.end_block(set_apart)
-        if node.tag == "table":
-            flow.add_lines(_aligned(list(_rows(node, style, flow))))
-        elif node.tag == "li":
-            flow.add_lines(_hang(_lines_of(node, style._replace(in_list=True)), next(markers) if markers else "- "))
-        elif node.tag in ("blockquote", "dd"):
-            flow.add_lines(_hang(_lines_of(node, style), "  "))
-        else:
-            _lay_out_children(node, style, flow)
-        flow.end_block(set_apart)
+def _stretches(shown: Iterable[_Shown]) -> Iterator[tuple[bool, list[_Shown]]]:
+    """Runs of rows and cells, with the white space after each, and runs of anything else."""
+    is_tabular = False
 
+    def classify(each: _Shown) -> bool:
+        nonlocal is_tabular
+        is_tabular = each.role in ("cell", "rows") or (each.role == "space" and is_tabular)
+        return is_tabular
 
-def _number(element: Element, attribute: str, default: int) -> int:
-    number = _NUMBER.match(element.attributes.get(attribute, ""))
-    return int(number[1]) if number else default
+    return ((kind, list(run)) for kind, run in groupby(shown, classify))
 
 
-def _numbered(parent: Element) -> Iterator[str]:
-    """The markers of an ordered list's displayed items."""
-    items = [child for child in parent.children if isinstance(child, Element) and child.tag == "li"]
-    items = [item for item in items if _appearance(item, _Style())[0] == "block"]
-    step = -1 if "reversed" in parent.attributes else 1
-    number = _number(parent, "start", 1 if step > 0 else len(items)) - step
-    for item in items:
-        number = _number(item, "value", number + step)
-        yield f"{number}. "
+def _box_of(shown: list[_Shown], measured: bool) -> _Step:
+    flow = Flow(measured)
+    yield _lay_out(shown, flow)
+    return flow.finish()
 
 
-def _hang(lines: list[str], marker: str) -> list[str]:
-    return [line and (" " * len(marker) if row else marker) + line for row, line in enumerate(lines)]
+def _lay_out(shown: list[_Shown], flow: Flow) -> _Step:
+    for is_tabular, stretch in _stretches(shown):
+        if is_tabular:
+            yield _lay_out_table(stretch, flow, is_framed=False)
+            continue
+        for node, role, style, marker in stretch:
+            if isinstance(node, str):
+                flow.write(node if style.is_visible else " ", style.keeps_spaces, style.keeps_breaks)
+            elif node.tag == "br":
+                flow.break_line()
+            elif role == "inline" and node.tag != "table":
+                yield _lay_out(_shown(node, style), flow)
+            else:
+                yield _lay_out_block(node, role, style, marker, flow)
+
+
+def _lay_out_block(node: Element, role: str, style: _Style, marker: str, flow: Flow) -> _Step:
+    set_apart = node.tag in _SET_APART and not (style.in_list and node.tag in LISTS)
+    flow.end_block(set_apart)
+    if "table" in (role, node.tag):
+        yield _lay_out_table(_shown(node, style), flow, is_framed=node.tag == "table")
+    elif node.tag == "li":
+        flow.add(hanging((yield _box_of(_shown(node, style._replace(in_list=True)), style.in_table)), marker))
+    elif node.tag in ("blockquote", "dd"):
+        flow.add(hanging((yield _box_of(_shown(node, style), style.in_table)), "  "))
+    else:
+        yield _lay_out(_shown(node, style), flow)
+    flow.end_block(set_apart)
 
 
-class _Cell(NamedTuple):
-    lines: list[str]
-    columns: int
-    rows: int
+def _lay_out_table(shown: list[_Shown], flow: Flow, is_framed: bool) -> _Step:
+    rows: list[list[Cell]] = []
+    flow.end_block()
+    yield _gather_rows(shown, is_framed, rows, flow)
+    flow.add(aligned([row for row in rows if row]))
+
 
+def _gather_rows(shown: list[_Shown], is_framed: bool, rows: list[list[Cell]], flow: Flow) -> _Step:
+    """Add the rows that some parts of a table make.
 
-def _rows(parent: Element, inherited: _Style, flow: _Flow) -> Iterator[list[_Cell]]:
-    """A table's displayed rows. Its caption, and whatever lies outside the cells, goes above it into ``flow``."""
-    cells = []
-    for child in parent.children:
-        if isinstance(child, str) or not (child.tag in CELLS or child.tag in ROW_GROUPS or child.tag == "tr"):
-            _lay_out(child, inherited, flow)
+    In a table that ``is_framed`` by table tags, a caption and whatever has strayed between those go above it, into
+    the ``flow``. Anything else that is neither row nor cell gets a cell of its own.
+    """
+    shown = [each._replace(style=each.style._replace(in_table=True)) for each in shown]
+    if is_framed:
+        yield _lay_out([each for each in shown if not _has_table_tag(each.node)], flow)
+        flow.end_block()
+        shown = [each for each in shown if _has_table_tag(each.node)]
+    rows.append([])
+    for is_tabular, stretch in _stretches(shown):
+        if not is_tabular:
+            if (box := (yield _box_of(stretch, measured=True))).height:
+                rows[-1].append(Cell(box))
             continue
-        display, style = _appearance(child, inherited)
-        if display != "none" and child.tag in CELLS:
-            spans = (max(_number(child, name, 1), 1) for name in ("colspan", "rowspan"))
-            cells.append(_Cell(_lines_of(child, style), *spans))
-        elif display != "none":
-            yield from _rows(child, style, flow)
-    flow.end_block()
-    if cells:
-        yield cells
-
-
-def _width(line: str) -> int:
-    """The columns that a line takes in a fixed-width font."""
-    if line.isascii():
-        return len(line)
-    return sum(1 + (unicodedata.east_asian_width(c) in "WF") for c in line if not unicodedata.combining(c))
-
-
-def _aligned(rows: list[list[_Cell]]) -> list[str]:
-    """The lines of a table in which the cells of a column start below each other."""
-    placed: list[list[tuple[int, _Cell]]] = []
-    starting_at, reaching_down = defaultdict(list), {}
-    for number, row in enumerate(rows):
-        placed.append([])
-        column = 0
-        for cell in row:
-            while column in reaching_down and reaching_down[column][0] > number:
-                column = reaching_down[column][1]
-            placed[-1].append((column, cell))
-            starting_at[column].append(cell)
-            reaching_down[column] = (number + cell.rows, column + cell.columns)
-            column += cell.columns
-
-    offsets, offset = defaultdict(int), 0
-    for column in sorted({0} | {column + cell.columns for row in placed for column, cell in row}):
-        offset = offsets[column] = min(max(offset, offsets[column]), _WIDEST_TABLE)
-        for cell in starting_at[column]:
-            width = min(max(map(_width, cell.lines)), _WIDEST_COLUMN) + _COLUMN_GAP if cell.lines else 0
-            offsets[column + cell.columns] = max(offsets[column + cell.columns], offset + width)
-
-    lines = []
-    for row in placed:
-        parts, used = defaultdict(list), defaultdict(int)
-        for column, cell in row:
-            for depth, line in enumerate(cell.lines):
-                gap = max(offsets[column] - used[depth], _COLUMN_GAP if used[depth] else 0)
-                parts[depth].append(" " * gap + line)
-                used[depth] += gap + _width(line)
-        lines += ["".join(own).rstrip(" ") for own in parts.values()]
-    return lines
+        for node, role, style, _ in stretch:
+            if role == "cell":
+                spans = [max(_number(node, name, 1), 1) for name in ("colspan", "rowspan")]
+                rows[-1].append(Cell((yield _box_of(_shown(node, style), measured=True)), *spans))
+            elif role == "rows":
+                yield _gather_rows(_shown(node, style), node.tag in TABLE_FRAME, rows, flow)
+                rows.append([])
+
+
+def _has_table_tag(node: Element | str) -> bool:
+    return isinstance(node, Element) and _ROLE_OF_TAG.get(node.tag) in ("cell", "rows")
+
+
+def _number(element: Element, attribute: str, default: int) -> int:
+    number = _NUMBER.match(element.attributes.get(attribute, ""))
+    return int(number[1]) if number else default
+
+
+def _markers(parent: Element, items: list[Element]) -> Iterator[str]:
+    step = -1 if "reversed" in parent.attributes else 1
+    number = _number(parent, "start", 1 if step > 0 else len(items)) - step
+    for item in items:
+        number, kind = _number(item, "value", number + step), (parent.attributes | item.attributes).get("type", "1")
+        numeral = _numeral(number, kind.lower())
+        yield f"{numeral.upper() if kind.isupper() else numeral}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters (kind ``a``) or Roman numerals (``i``) if it has such a form, and else in digits."""
+    if kind == "a" and number > 0:
+        before, letter = divmod(number - 1, 26)
+        return (_numeral(before, kind) if before else "") + chr(ord("a") + letter)
+    if kind == "i" and 0 < number < 4000:
+        digits = (_ROMAN_DIGITS[int(digit)] for digit in f"{number:04d}")
+        return "".join(digit.translate(str.maketrans("ivx", letters)) for digit, letters in zip(digits, _ROMAN_PLACES))
+    return str(number)

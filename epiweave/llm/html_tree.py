@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left, bisect_right, insort
+from collections import defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-# Browsers, too, attach deeper elements beside their parent instead of inside it.
-MAX_DEPTH = 150
-
 
 def tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -24,17 +23,20 @@ BLOCKS = (HEADINGS | LISTS) | tags(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "header hgroup hr legend li listing main nav p pre search section summary table xmp"
 )
+TABLE_FRAME = ROW_GROUPS | tags("table tr")
+_FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
 _VOID = tags("area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr")
 _RAW_TEXT = tags("iframe noembed noframes noscript script style textarea title xmp")
 _TABLE_PARTS = CELLS | ROW_GROUPS | tags("caption colgroup tr")
 _TABLE_SCOPE = tags("table template")
 _SCOPE = _TABLE_SCOPE | CELLS | tags("applet caption marquee object")
 _FOREIGN = tags("math svg")
+_SPECIAL = BLOCKS | _SCOPE | _TABLE_PARTS | tags("button select")
+_LIST_SCOPE = _SCOPE | LISTS
 
 # For a start tag: the open elements that it ends, and those that it does not look beyond.
 _ITEM_SCOPE = _SCOPE | BLOCKS - tags("address div p")
 _IMPLIED_ENDS = {
-    "a": (tags("a"), _SCOPE | BLOCKS),
     "button": (tags("button"), _SCOPE),
     "li": (tags("li"), _ITEM_SCOPE),
     "optgroup": (tags("optgroup option"), tags("select")),
@@ -46,6 +48,15 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | tags("caption colgroup"), (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
+# For each tag, the sets that it belongs to among those that are searched for.
+_SETS = {HEADINGS, BLOCKS, TABLE_FRAME, _FOREIGN, _SPECIAL, _LIST_SCOPE}.union(*_IMPLIED_ENDS.values())
+_KINDS = {tag: (tag, *(kind for kind in _SETS if tag in kind)) for tag in frozenset().union(*_SETS)}
+
+# The attributes by which a formatting element can change how text is shown.
+_STYLING = ("class", "hidden", "id", "style")
+# The standard's limits on formatting elements that are carried along, and on the blocks that one is lifted out of.
+_CARRIED, _ADOPTIONS = 3, 8
+
 # A comment, a tag or a declaration. Each may run to the end of a cut-off page, so none is ever rescanned.
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -58,7 +69,7 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*>?|>)|\Z", re.IGNORECASE) fo
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
@@ -77,7 +88,7 @@ class Page(NamedTuple):
 def parse(page: str) -> Page:
     """Any text is accepted: missing tags are implied and stray ones ignored."""
     builder, place, sheets = _Builder(), 0, []
-    body = builder.open[0]
+    body = builder.open.innermost()
     implied = {"html": Element("html", children=[body]), "head": Element("head"), "body": body}
     while markup := _MARKUP.search(page, place):
         builder.add_text(page[place : markup.start()])
@@ -100,7 +111,7 @@ def parse(page: str) -> Page:
             content, place = page[place : end.start()], end.end()
             element.children.append(_unescape(content) if tag == "textarea" else content)
             builder.end(tag)
-            if tag == "style" and all(parent.tag != "template" for parent in builder.open):
+            if tag == "style" and not builder.open.depth_of("template"):
                 sheets.append(element)
     builder.add_text(page[place:])
     return Page(implied["html"], body, sheets)
@@ -111,54 +122,160 @@ def _unescape(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
+class _OpenElements:
+    """The elements around the place that the page has reached. Their depths are kept by kind, so no search walks them.
+
+    Where an element has been taken out from between others, its depth holds None.
+    """
+
+    def __init__(self, body: Element):
+        self.elements: list[Element | None] = [body]
+        self.depths: dict[Element, int] = {}
+        self._by_kind: dict[str | frozenset[str], list[int]] = defaultdict(lambda: [0])
+
+    def innermost(self) -> Element:
+        return self.elements[-1]
+
+    def depth_of(self, wanted: str | frozenset[str], scope: frozenset[str] = frozenset()) -> int:
+        """How deep the innermost open element of the ``wanted`` kind is, or 0 if the ``scope`` ends before it."""
+        depth = self._by_kind[wanted][-1]
+        return depth if depth >= self._by_kind[scope][-1] else 0
+
+    def first_below(self, depth: int, wanted: frozenset[str]) -> int:
+        depths = self._by_kind[wanted]
+        return depths[bisect_right(depths, depth)] if depths[-1] > depth else 0
+
+    def push(self, element: Element) -> None:
+        self.elements.append(None)
+        self._enter(len(self.elements) - 1, element)
+
+    def close_from(self, depth: int) -> None:
+        while len(self.elements) > depth or self.elements[-1] is None:
+            self._vacate(len(self.elements) - 1)
+            self.elements.pop()
+
+    def replace(self, first: int, last: int, elements: list[Element]) -> None:
+        """Put some elements in place of as many or more."""
+        for depth in range(first, last + 1):
+            self._vacate(depth)
+        for depth, element in enumerate(elements, first):
+            self._enter(depth, element)
+        self.close_from(len(self.elements))
+
+    def _enter(self, depth: int, element: Element) -> None:
+        self.elements[depth], self.depths[element] = element, depth
+        for kind in _KINDS.get(element.tag) or [element.tag]:
+            insort(self._by_kind[kind], depth)
+
+    def _vacate(self, depth: int) -> None:
+        if element := self.elements[depth]:
+            self.elements[depth] = None
+            del self.depths[element]
+            for kind in _KINDS.get(element.tag) or [element.tag]:
+                del self._by_kind[kind][bisect_left(self._by_kind[kind], depth)]
+
+
 class _Builder:
     def __init__(self):
-        self.open = [Element("body")]
+        self.open = _OpenElements(Element("body"))
+        self._unended: dict[Element, list[Element]] = defaultdict(list)
+
+    def _formatting(self) -> list[Element]:
+        """The formatting elements of the innermost cell, or the like, whose end tags have not come yet."""
+        return self._unended[self.open.elements[self.open.depth_of(_SCOPE)]]
+
+    def _attach(self, element: Element, opens: bool = True) -> Element:
+        self.open.innermost().children.append(element)
+        if opens:
+            self.open.push(element)
+        return element
+
+    def _reopen_formatting(self) -> None:
+        """Formatting that the end of a block has cut short goes on in the next one."""
+        formatting = self._formatting()
+        first = len(formatting)
+        while first and formatting[first - 1] not in self.open.depths:
+            first -= 1
+        formatting[first:] = [self._attach(Element(closed.tag, closed.attributes)) for closed in formatting[first:]]
 
     def add_text(self, text: str) -> None:
         if text:
-            self.open[-1].children.append(_unescape(text))
-
-    def _depth_of(self, wanted: frozenset[str] | tuple[str], scope: frozenset[str]) -> int:
-        """How deep the innermost open element of the ``wanted`` kinds is, or 0 if the ``scope`` ends before it."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in wanted:
-                return depth
-            if tag in scope:
-                break
-        return 0
+            self._reopen_formatting()
+            self.open.innermost().children.append(_unescape(text))
 
     def start(self, element: Element, closes_itself: bool = False) -> bool:
         """Put an element in its place, and tell whether what follows goes inside it."""
-        tag = element.tag
-        if tag in _TABLE_PARTS and not self._depth_of(("table",), _TABLE_SCOPE):
-            return False
-        while tag in _IMPLIED_ENDS and (depth := self._depth_of(*_IMPLIED_ENDS[tag])):
-            del self.open[depth:]
-        if tag in BLOCKS and (depth := self._depth_of(("p",), _SCOPE)):
-            del self.open[depth:]
-        if tag in _TABLE_PARTS:
-            del self.open[self._depth_of(ROW_GROUPS | tags("table tr"), _TABLE_SCOPE) + 1 :]
-            if tag in CELLS and self.open[-1].tag != "tr":
-                self.start(Element("tr"))
-        if len(self.open) > MAX_DEPTH or (tag in HEADINGS and self.open[-1].tag in HEADINGS):
-            self.open.pop()
-        self.open[-1].children.append(element)
-        if tag in _VOID or (closes_itself and (tag in _FOREIGN or self._depth_of(_FOREIGN, BLOCKS))):
+        tag, depth_of, close_from = element.tag, self.open.depth_of, self.open.close_from
+        if tag in _TABLE_PARTS and not depth_of("table", _TABLE_SCOPE):
             return False
-        self.open.append(element)
-        return True
+        while tag in _IMPLIED_ENDS and (depth := depth_of(*_IMPLIED_ENDS[tag])):
+            close_from(depth)
+        if tag in BLOCKS:
+            if depth := depth_of("p", _SCOPE):
+                close_from(depth)
+            if tag in HEADINGS and self.open.innermost().tag in HEADINGS:
+                close_from(depth_of(HEADINGS))
+        elif tag in _TABLE_PARTS:
+            close_from(depth_of(TABLE_FRAME, _TABLE_SCOPE) + 1)
+            if tag in CELLS and self.open.innermost().tag != "tr":
+                self._attach(Element("tr"))
+        else:
+            if tag == "a":
+                self._end_formatting(tag)
+            self._reopen_formatting()
+        opens = not (tag in _VOID or (closes_itself and (tag in _FOREIGN or depth_of(_FOREIGN, BLOCKS))))
+        self._attach(element, opens)
+        if opens and tag in _FORMATTING:
+            self._remember(element)
+        return opens
+
+    def _remember(self, element: Element) -> None:
+        formatting, styling = self._formatting(), [*map(element.attributes.get, _STYLING)]
+        alike = [e for e in formatting if e.tag == element.tag and [*map(e.attributes.get, _STYLING)] == styling]
+        if len(alike) == _CARRIED:
+            formatting.remove(alike[0])
+        formatting.append(element)
 
     def end(self, tag: str) -> None:
-        is_tabular = tag == "table" or tag in _TABLE_PARTS
-        scope = _TABLE_SCOPE if is_tabular else _SCOPE | LISTS if tag == "li" else _SCOPE
-        depth = self._depth_of(HEADINGS if tag in HEADINGS else (tag,), frozenset() if tag == "template" else scope)
-        if not depth:
-            if tag in ("br", "p"):
-                self.open[-1].children.append(Element(tag))
-        elif is_tabular or tag in BLOCKS or tag in _SCOPE:
-            del self.open[depth:]
+        if tag in _FORMATTING and self._end_formatting(tag):
+            return
+        if tag == "table" or tag in _TABLE_PARTS:
+            scope = _TABLE_SCOPE
         else:
             # The end of an inline element does not end a block that began inside it.
-            self.open[depth:] = [element for element in self.open[depth:] if element.tag in BLOCKS]
+            scope = {"li": _LIST_SCOPE, "template": frozenset()}.get(tag, _SCOPE if tag in _SPECIAL else _SPECIAL)
+        if depth := self.open.depth_of(HEADINGS if tag in HEADINGS else tag, scope):
+            self.open.close_from(depth)
+        elif tag in ("br", "p"):
+            self._attach(Element(tag), opens=False)
+
+    def _end_formatting(self, tag: str) -> bool:
+        """End the latest formatting element of a tag, if there is one, and leave open the blocks that began in it."""
+        formatting = self._formatting()
+        element = next((element for element in reversed(formatting) if element.tag == tag), None)
+        if not element:
+            return False
+        formatting.remove(element)
+        for _ in range(_ADOPTIONS if element in self.open.depths else 0):
+            depth = self.open.depths[element]
+            if not (block := self.open.first_below(depth, _SPECIAL)):
+                self.open.close_from(depth)
+                break
+            element = self._turn_inside_out(depth, block)
+        return True
+
+    def _turn_inside_out(self, outer: int, inner: int) -> Element:
+        """Lift a block out of a formatting element, and return the copy of that which now holds the block's content."""
+        (element, *between, block), formatting = filter(None, self.open.elements[outer : inner + 1]), self._formatting()
+        [element, *between][-1].children.pop()
+        chain = []
+        for carried in between[-_CARRIED:]:
+            if carried in formatting:
+                chain.append(Element(carried.tag, carried.attributes))
+                formatting[formatting.index(carried)] = chain[-1]
+        parent = next(filter(None, (self.open.elements[depth] for depth in range(outer - 1, -1, -1))))
+        for holder, held in zip([parent, *chain], [*chain, block]):
+            holder.children.append(held)
+        block.children = [Element(element.tag, element.attributes, block.children)]
+        self.open.replace(outer, inner, [*chain, block, *block.children])
+        return block.children[0]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -27,6 +28,11 @@ LAYOUTS = {
     "<table><tr><td rowspan=2>tall<td>a<br>b<tr><td>c</table>": "tall  a\n      b\n      c",
     "<table><caption>Top</caption><tr><td>a</td>stray<td hidden>no<td>b</table>": "Top\nstray\na  b",
     "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>": "a  b   c  f\n   dd  e",
+    "<b style=display:table-cell>a</b> <b style=display:table-cell>b</b>c": "a  b\nc",
+    "<style>p{display:table-row}i{display:table-cell}</style><p><i>a</i><i>b</i><p><i>ccc</i>d": "a    b\nccc  d",
+    "<style>tr,td{display:block}</style><table><td>a<td>b<tr><td>c</table>": "a\nb\nc",
+    "<ol type=a start=26><li>x<li>y<li type=I value=1994>z<li value=0>o</ol>": "z. x\naa. y\nMCMXCIV. z\n0. o",
+    "<p style='white-space:pre-line'>a   b \n  c": "a b\nc",
 }
 VISIBILITY = {
     '<!DOCTYPE html><head><title>no</title><style>p{}</style><script>a="</p><p>no"</SCRIPT >yes': "yes",
@@ -37,6 +43,10 @@ VISIBILITY = {
     "<svg><title/><desc>no</desc><text>yes</text></svg> <textarea><b>&amp;</textarea>": "yes <b>&",
     "<span style='display:block'>a</span>b<div style='display:inline'>c</div><a href='cut": "a\nbc",
     "yes<![if x]><?php ?><script>never closed": "yes",
+    "<p><b hidden>no<p>no2</b>yes": "yes",
+    "<b hidden><i><div><p>no</b>yes</p></div></i>too": "yes\n\ntoo",
+    "<b><i hidden><div>no</b>no</div>no</i>yes": "yes",
+    "<table><td><b hidden>no<td>yes</table><a hidden>no<a>too": "yes\n\ntoo",
 }
 STYLE_SHEETS = {
     "<style>.a, #b, EM {display:none}</style><p class='x a'>no<p id=b>no<p class=A>yes<em>no</em>": "yes",
@@ -88,6 +98,47 @@ def test_very_deep_and_very_wide_pages_keep_all_their_text(opening):
     assert render("<table>" + f"{opening} word " * 3000 + "&#" + "1" * 9000).count("word") == 3000
 
 
+@pytest.mark.parametrize("depth", [10, 160, 10_000])
+@pytest.mark.parametrize("opening", ["<font>", "<div>", "<table><td>", "<b><div><span>"])
+def test_hidden_text_stays_hidden_and_cells_stay_apart_at_any_depth(opening, depth):
+    content = '<div style="display:none"><b>no</b></div><table><td>a<td>b<tr><td>c<td>d</table>'
+    assert render(opening * depth + content) == "a  b\nc  d"
+
+
+def test_every_cell_of_a_very_wide_table_starts_at_its_column():
+    rows = [[f"{letter}{'x' * (column * step % 7)}" for column in range(500)] for letter, step in zip("ab", (2, 3))]
+    lines = render("<table>" + "".join("<tr><td>" + "<td>".join(row) for row in rows)).split("\n")
+    assert [m.start() for m in re.finditer("a", lines[0])] == [m.start() for m in re.finditer("b", lines[1])]
+    for width, between in ((80, "  "), (81, "\n" + " " * 82)):
+        assert render(f"<table><td>{'w' * width}<td>a<tr><td>b<td>c") == f"{'w' * width}{between}a\n{'b':82}c"
+
+
+def test_a_page_that_needs_too_much_padding_keeps_its_lines_and_cells():
+    page = "<table><td>long one<td>a<tr><td>b<td>c"
+    assert [render(page, max_padding) for max_padding in (11, 10)] == ["long one  a\nb         c", "long one  a\nb  c"]
+
+
+@pytest.mark.parametrize(
+    ("rule", "element", "ending"),
+    [
+        ("body .c{0}", "<p class=c{0}>x", ""),
+        ("div > .btn.c{0}", "<div><i class='btn c{0}'>x</i>", ""),
+        (".c{0} b", "<p class=c{0}><b>x</b>", ""),
+        ("u", "<p><font color={0}>x", ""),
+        ("u", "<b><span><div>", "</b></i></li>x"),
+        ("u", "<ul><li>x", ""),
+    ],
+)
+def test_time_grows_in_proportion_to_the_rules_and_elements(rule, element, ending):
+    def seconds(size: int) -> float:
+        sheet = "".join(rule.format(number) + "{display:block}" for number in range(size))
+        page, started = f"<style>{sheet}</style>{''.join(map(element.format, range(size)))}", time.process_time()
+        assert render(page + ending * size).count("x") == size
+        return time.process_time() - started
+
+    assert min(seconds(8000), seconds(8000)) < 25 * seconds(1000)
+
+
 def test_tables_of_pages(spark):
     rows = [(1, "<p>a"), (1, "<p>a"), (2, None), (3, ""), (None, "<p>long " * 100_000)]
     pages = with_clashing_columns(frame(spark, "page_id bigint, html string", rows)).withColumn("TEXT", F.lit(0))
