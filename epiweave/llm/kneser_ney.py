@@ -6,6 +6,7 @@ an n-gram one 64-bit number, latest symbol lowest, so that its context is a shif
 
 from __future__ import annotations
 
+import logging
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -13,8 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from epiweave.llm.arrays import offsets_of, ranges, scramble
+from epiweave.operators.joins import join_on_keys, stack
+from epiweave.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -24,6 +31,7 @@ _START, _SPACE = 0, ord(" ")
 # Letters beyond 16 bits share the symbols of the surrogates and the private use area, which are never letters.
 _SPARE_SYMBOLS = range(0xD800, 0xF900)
 _NGRAMS_AT_ONCE = 1 << 21
+_STEPS_PER_DOUBLING = 16
 
 
 def _symbol(character: str) -> int:
@@ -70,7 +78,12 @@ class _HashArray:
         order = np.argsort(hashes)
         self.hashes, self.values = hashes[order], values[order].astype(np.float32)
 
+    def __len__(self) -> int:
+        return len(self.hashes)
+
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not self:
+            return np.full(len(hashes), default)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
@@ -87,15 +100,46 @@ def _tails(ngrams: np.ndarray, order: int) -> np.ndarray:
     return ngrams & np.uint64((1 << _SYMBOL_BITS * order) - 1)
 
 
-def estimate(ngrams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-    """A model from counts of distinct full n-grams. A shorter one counts the different characters seen before it."""
+def estimate(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
+    """Each ``lang``'s model, from the ``count`` of each of its full ``ngram``s.
+
+    A shorter n-gram counts the different characters seen before it. These counts, and the totals of all contexts,
+    are aggregated from all n-grams. Only if the models then exceed ``max_ngrams`` are the rarest left out.
+    """
+    count, orders = F.col("count"), [counts.select("lang", "ngram", "count", F.lit(ORDER).alias("order"))]
+    for order in range(ORDER - 1, 0, -1):
+        tail = F.col("ngram").bitwiseAND((1 << _SYMBOL_BITS * order) - 1).alias("ngram")
+        orders.append(orders[-1].groupBy("lang", tail).count().withColumn("order", F.lit(order)))
+    in_context = Window.partitionBy("lang", "order", F.shiftrightunsigned("ngram", _SYMBOL_BITS))
+    shares = stack(orders).withColumn("share", (count - DISCOUNT) / F.sum(count).over(in_context))
+    table = _within_bound(materialize(shares, "shares"), max_ngrams).select("lang", "order", "ngram", "share").toArrow()
+    return {name: _model(table.filter(pc.field("lang") == name)) for name in sorted(table["lang"].unique().to_pylist())}
+
+
+def _within_bound(shares: DataFrame, max_ngrams: int) -> DataFrame:
+    """As many n-grams as fit, those first that make up most of their language's counts of their order."""
+    if (size := shares.count()) <= max_ngrams:
+        return shares
+    totals = shares.groupBy("lang", "order").agg(F.sum("count").alias("total"))
+    rarity = F.floor(F.log2(F.col("total") / F.col("count")) * _STEPS_PER_DOUBLING)
+    rated, kept = join_on_keys(shares, totals, ["lang", "order"]).withColumn("rarity", rarity), 0
+    for too_rare, ngrams in sorted(rated.groupBy("rarity").agg(F.count("*")).collect()):
+        if kept + ngrams > max_ngrams:
+            break
+        kept += ngrams
+    log.warning("The language models keep %d of %d n-grams; raise max_ngrams to keep more", kept, size)
+    return rated.where(F.col("rarity") < too_rare)
+
+
+def _model(table: pa.Table) -> CharacterModel:
+    """A context leaves to shorter ones whatever its n-grams do not take, so probabilities always add up to one."""
     shares, backoffs = [], []
-    for order in range(ORDER, 0, -1):
+    for order in range(1, ORDER + 1):
+        own = table.filter(pc.field("order") == order).sort_by("ngram")
+        ngrams, taken = own["ngram"].to_numpy().view(np.uint64), own["share"].to_numpy()
         contexts, context = np.unique(ngrams >> _SYMBOL_BITS, return_inverse=True)
-        totals = np.bincount(context, counts)
-        shares.insert(0, _HashArray(ngrams, (counts - DISCOUNT) / totals[context]))
-        backoffs.insert(0, _HashArray(contexts, DISCOUNT * np.bincount(context) / totals))
-        ngrams, counts = np.unique(_tails(ngrams, order - 1), return_counts=True)
+        shares.append(_HashArray(ngrams, taken))
+        backoffs.append(_HashArray(contexts, 1 - np.bincount(context, taken)))
     return CharacterModel(tuple(shares), tuple(backoffs))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.concurrency import run_together
 from epiweave.llm.arrays import places_in
 from epiweave.llm.columns import with_fields
 from epiweave.llm.kneser_ney import CharacterModel, Characters, code_lengths, estimate
@@ -60,7 +62,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     A text is rejected if it fits even the best language worse than that language's own texts do; it is then
     likely noise or some other language. Only the whole ``text`` is read, and a tie goes to the first language
     by name. A null text or one without a letter is ``und``, scores 0 and is rejected, and so is every text
-    if nothing was learned.
+    if nothing was learned. Each row is judged alone, however long or often repeated. Other columns are kept
+    whatever their names, and an empty table gives an empty table.
     """
     returns = "lang_pred string, score double, cross_entropy double, rejected boolean"
     return with_fields(docs, over_texts(identifier.predict, returns), "lang_pred", "score", "cross_entropy", "rejected")
@@ -74,8 +77,8 @@ def fit_language_identifier(
     Args:
         false_rejections: The share of a language's own texts that may be rejected. A language with too few
             texts to show that rejects none.
-        max_ngrams: Bounds the models. Each language gets an equal part of it, and forgets the n-grams that
-            occur less than once in that many of its characters.
+        max_ngrams: Bounds the models, which every task holds. They keep all n-grams while those fit. Beyond that
+            the rarest pass their probability on to shorter ones, with a warning.
     """
     # Copies of a text stay on the same side, so that no held-back text has been seen.
     examples = labelled.select(
@@ -83,9 +86,11 @@ def fit_language_identifier(
         valid_text().alias("text"),
         (F.pmod(F.xxhash64("text"), F.lit(10)) == 0).alias("held_back"),
     ).dropna()
-    counts = _frequent_ngrams(examples, max_ngrams)
-    models = _estimate_all(counts, "count")
-    limits, temperature = _calibrate(examples.where("held_back"), _estimate_all(counts, "seen"), false_rejections)
+    counts = _ngram_counts(examples)
+    early = counts.where("seen > 0").withColumn("count", F.col("seen"))
+    estimates = [partial(estimate, table, max_ngrams) for table in (counts, early)]
+    models, early_models = run_together(labelled.sparkSession, estimates)
+    limits, temperature = _calibrate(examples.where("held_back"), early_models, false_rejections)
     return LanguageIdentifier(
         tuple(models), tuple(models.values()), tuple(limits.get(name, np.inf) for name in models), temperature
     )
@@ -102,24 +107,13 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     yield pa.record_batch({**keys, "ngram": ngrams.view(np.int64), "count": counts})
 
 
-def _frequent_ngrams(examples: DataFrame, max_ngrams: int) -> pa.Table:
-    """At most ``max_ngrams`` n-grams by language, with their ``count`` and how often they were ``seen`` early."""
-    partial = examples.mapInArrow(_count_ngrams, "lang string, held_back boolean, ngram long, count long")
-    counts = partial.groupBy("lang", "ngram").agg(
+def _ngram_counts(examples: DataFrame) -> DataFrame:
+    """All n-grams by language, with their ``count`` and how often they were ``seen`` in texts not held back."""
+    counted = examples.mapInArrow(_count_ngrams, "lang string, held_back boolean, ngram long, count long")
+    counts = counted.groupBy("lang", "ngram").agg(
         F.sum("count").alias("count"), F.sum(F.when(F.col("held_back"), 0).otherwise(F.col("count"))).alias("seen")
     )
-    counts = materialize(counts, "ngrams")
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    per_language = max_ngrams / max(totals.count(), 1)
-    return counts.join(totals, "lang").where(F.col("count") * per_language >= F.col("total")).drop("total").toArrow()
-
-
-def _estimate_all(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
-    counts, models = counts.filter(pc.field(column) > 0), {}
-    for name in sorted(pc.unique(counts["lang"]).to_pylist()):
-        own = counts.filter(pc.field("lang") == name)
-        models[name] = estimate(own["ngram"].to_numpy().view(np.uint64), own[column].to_numpy())
-    return models
+    return materialize(counts, "ngrams")
 
 
 def _surprise(bits: np.ndarray, temperature: float) -> np.ndarray:

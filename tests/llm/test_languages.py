@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from epiweave.llm.kneser_ney import DISCOUNT, Characters, code_lengths, estimate, probabilities
+from epiweave.llm.kneser_ney import DISCOUNT, Characters, code_lengths, probabilities
 from epiweave.llm.languages import fit_language_identifier, identify_languages
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns
 from tests.support import rows_of
@@ -23,8 +23,10 @@ def speak(generator: random.Random, language: str, words: int) -> str:
     return " ".join("".join(generator.choices(syllables, k=generator.randint(1, 4))) for _ in range(words))
 
 
-def model_of(texts: list[str]):
-    return estimate(*np.unique(np.concatenate(list(Characters(pa.array(texts)).ngrams())), return_counts=True))
+def model_of(spark, texts: list[str], **options):
+    """The model that Spark fits to the texts, beside that of another language."""
+    rows = [*((None, text, "own") for text in texts), (None, "itak", "other")]
+    return fit_language_identifier(documents(spark, rows).repartition(3), **options).models[1]
 
 
 def textbook_bits(training: list[str], text: str) -> float:
@@ -46,23 +48,26 @@ def textbook_bits(training: list[str], text: str) -> float:
     return -sum(math.log2(probability(gram)) for gram in grams(text))
 
 
-def test_code_lengths_match_the_textbook_recursion():
+def test_code_lengths_match_the_textbook_recursion(spark):
     generator = random.Random(10)
-    training = [speak(generator, "ka", 20) for _ in range(10)]
-    texts = [speak(generator, "ka", 8), "", " 12, KA-ti!  ", "?", speak(generator, "ak", 5), "Жи"]
-    bits = code_lengths([model_of(training)], Characters(pa.array(texts)))[:, 0]
+    training = [speak(generator, "ka", 20) for _ in range(30)] + ["kati " * 20_000, "xyz"]
+    texts = [speak(generator, "ka", 8), "", " 12, KA-ti!  ", "?", speak(generator, "ak", 5), "Жи", "xyz"]
+    bits = code_lengths([model_of(spark, training, max_ngrams=600)], Characters(pa.array(texts)))[:, 0]
     assert bits == pytest.approx([textbook_bits(training, text) for text in texts], rel=1e-5)
 
 
-def test_the_probabilities_after_any_context_add_up_to_one():
-    model = model_of([speak(random.Random(11), "ka", 300)])
+@pytest.mark.parametrize("max_ngrams", [1000, 120])
+def test_the_probabilities_after_any_context_add_up_to_one(spark, caplog, max_ngrams):
+    model = model_of(spark, [speak(random.Random(11), "ka", 300)], max_ngrams=max_ngrams)
+    assert 60 < sum(map(len, model.shares)) <= max_ngrams
+    assert ("raise max_ngrams" in caplog.text) == (max_ngrams == 120)
     for ngram in next(Characters(pa.array(["kati xyz"])).ngrams()):
         continuations = (ngram >> 16 << 16) + np.arange(2**16, dtype=np.uint64)
         assert probabilities([model], continuations).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_a_very_long_text_is_scored_to_its_end():
-    model = model_of(["kati nosu", "mera"])
+def test_a_very_long_text_is_scored_to_its_end(spark):
+    model = model_of(spark, ["kati nosu", "mera"])
     one, two, many = code_lengths([model], Characters(pa.array(["kati no " * n for n in (1, 2, 600_001)])))[:, 0]
     assert many == pytest.approx(one + 600_000 * (two - one))
 
