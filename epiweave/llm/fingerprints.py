@@ -5,6 +5,9 @@ its distinct lexicon terms in order, so it ignores word order, repetition, stop
 lexicon term does change it, so a fingerprint also has a signature for each of several random subsets of
 the lexicon. The subsets get ever smaller: large ones match only near copies, and small ones, which an edit
 is likely to miss, tell related texts from unrelated ones.
+
+All terms outside the band form a *secondary* lexicon (Kołcz and Chowdhury, 2008), whose signature ends every
+fingerprint. It tells apart the texts that have no term of the band.
 """
 
 from __future__ import annotations
@@ -26,8 +29,6 @@ from epiweave.llm.texts import over_texts, slices, split_terms, valid_text
 MAX_TERMS = 5_000_000
 # The lexicon is dealt at random this many times, each time into subsets of a half, a quarter, an eighth and so on.
 DEALS, SUBSETS_PER_DEAL = 6, 12
-# A text with fewer lexicon terms is signed with all its terms, or unrelated short texts would look alike.
-FEWEST_TERMS = 5
 
 _SEPARATOR = ":"
 
@@ -47,8 +48,8 @@ class Lexicon:
         hashes, ranks = np.unique(words.vocabulary_hashes(), return_inverse=True)
         owners, terms = words.sets(ranks)
         is_listed = (np.searchsorted(self.hashes, hashes) < np.searchsorted(self.hashes, hashes, "right"))[terms]
-        is_used = is_listed | (np.bincount(owners[is_listed], minlength=len(texts)) < FEWEST_TERMS)[owners]
-        owners, terms = owners[is_used], terms[is_used]
+        secondary = _digests(hashes[terms[~is_listed]], owners[~is_listed], len(texts))
+        owners, terms = owners[is_listed], terms[is_listed]
 
         lots, signatures = hashes, [_digests(hashes[terms], owners, len(texts))]
         for _ in range(DEALS):
@@ -57,7 +58,7 @@ class Lexicon:
             for subset in range(SUBSETS_PER_DEAL):
                 chosen = np.flatnonzero(subsets == subset)
                 signatures.append(_digests(hashes[terms[chosen]], owners[chosen], len(texts)))
-        return pa.array(map(_SEPARATOR.join, zip(*signatures)), pa.string())
+        return pa.array(map(_SEPARATOR.join, zip(*signatures, secondary)), pa.string())
 
 
 def _digests(terms: np.ndarray, owners: np.ndarray, texts: int) -> list[str]:
@@ -95,16 +96,28 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def with_fingerprints(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
     """Add the ``fingerprint`` of each whole text, by default under the lexicon of ``docs`` itself.
 
-    Equal texts have equal fingerprints. Null texts and texts without a term share the all-blank one.
-    Fingerprints can only be compared if they were made with the same lexicon.
+    Texts of every length are signed by the same rule, so equal texts and repeated rows have equal fingerprints.
+    Null texts and texts without a term share the all-blank one. Other columns are kept whatever their names, and
+    an empty table gives an empty table. Fingerprints can only be compared if they were made with the same lexicon.
     """
     return docs.withColumn("fingerprint", (lexicon or build_lexicon(docs)).fingerprint())
 
 
+def match_key(fingerprint: str | Column) -> Column:
+    """What to group near copies by: the signature of the whole band or, where that is blank, the secondary one."""
+    return F.coalesce(F.nullif(F.substring_index(fingerprint, _SEPARATOR, 1), F.lit("")), _secondary(fingerprint))
+
+
 def likeness(one: str | Column, other: str | Column) -> Column:
-    """The share of equal signatures among those that either fingerprint has, from 0 to 1."""
-    equal = F.zip_with(
-        F.split(one, _SEPARATOR), F.split(other, _SEPARATOR), lambda a, b: F.when((a != "") | (b != ""), a == b)
-    )
-    compared = F.array_compact(equal)
-    return F.coalesce(F.try_divide(F.size(F.array_remove(compared, False)), F.size(compared)), F.lit(1.0))
+    """The share of equal band signatures among those that either fingerprint has, from 0 to 1.
+
+    If neither has any, it is 1 or 0 by their secondary signatures.
+    """
+    bands = (F.slice(F.split(fingerprint, _SEPARATOR), 1, 1 + DEALS * SUBSETS_PER_DEAL) for fingerprint in (one, other))
+    compared = F.array_compact(F.zip_with(*bands, lambda a, b: F.when((a != "") | (b != ""), a == b)))
+    share = F.try_divide(F.size(F.array_remove(compared, False)), F.size(compared))
+    return F.coalesce(share, (_secondary(one) == _secondary(other)).cast("double"))
+
+
+def _secondary(fingerprint: str | Column) -> Column:
+    return F.substring_index(fingerprint, _SEPARATOR, -1)

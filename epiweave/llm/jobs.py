@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epiweave.concurrency import spread
 from epiweave.llm.bpe import Tokenizer, encode_texts, load_tokenizer
 from epiweave.llm.collocations import mine_collocations, top_collocations
-from epiweave.llm.fingerprints import with_fingerprints
+from epiweave.llm.fingerprints import match_key, with_fingerprints
 from epiweave.llm.html_text import extract_text
 from epiweave.llm.languages import fit_language_identifier, identify_languages
 from epiweave.llm.mixing import cycling_weights, mix_sources
@@ -114,9 +114,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's I-Match fingerprint under the lexicon of all of them."""
+    """Each document's I-Match fingerprint under the lexicon of all of them, and the key that near copies share."""
     docs = spread(_read(spark, data_dir, "documents", "doc_id", "text"))
-    return with_fingerprints(docs).select("doc_id", "fingerprint")
+    return with_fingerprints(docs).select("doc_id", "fingerprint", match_key("fingerprint").alias("match_key"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

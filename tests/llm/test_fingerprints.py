@@ -10,7 +10,8 @@ import pytest
 import regex
 import xxhash
 
-from epiweave.llm.fingerprints import DEALS, FEWEST_TERMS, SUBSETS_PER_DEAL, build_lexicon, likeness, with_fingerprints
+from epiweave.llm.arrays import GOLDEN, scramble
+from epiweave.llm.fingerprints import DEALS, SUBSETS_PER_DEAL, build_lexicon, likeness, match_key, with_fingerprints
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, edited, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -30,18 +31,34 @@ def lexicon(spark, texts):
     return build_lexicon(documents(spark, enumerate(texts)))
 
 
-def test_the_first_signature_hashes_the_distinct_terms_within_the_band(spark, texts):
+def signature_of(terms: set[str]) -> str:
+    hashes = sorted(xxhash.xxh3_64_intdigest(term.encode()) for term in terms)
+    return xxhash.xxh3_64_hexdigest(struct.pack(f"<{len(hashes)}Q", *hashes)) if terms else ""
+
+
+def subsets_of(band: set[str]) -> list[set[str]]:
+    """In each deal, a term goes to the subset that the trailing zeros of its next random number count to."""
+    subsets = [set() for _ in range(DEALS * SUBSETS_PER_DEAL)]
+    for term in band:
+        lot = np.array([xxhash.xxh3_64_intdigest(term.encode())], np.uint64)
+        for deal in range(DEALS):
+            lot = scramble(lot + GOLDEN)
+            zeros = f"{lot[0]:064b}"[::-1].index("1")
+            subsets[deal * SUBSETS_PER_DEAL + min(zeros, SUBSETS_PER_DEAL - 1)].add(term)
+    return subsets
+
+
+def test_every_signature_hashes_the_distinct_terms_of_its_lexicon(spark, texts):
+    texts = [*texts, *(" ".join(texts[length].split()[:length]) for length in range(40))]
     rows = [*enumerate([*texts, *ODD_TEXTS, "w1 " * 900_000 + texts[0]]), (None, texts[1]), (0, texts[0])]
     frequencies = Counter(term for _, text in rows for term in terms_of(text))
     band = {term for term, count in frequencies.items() if count > 1 and 3.3 <= math.log(len(rows) / count) <= 4}
     docs = with_clashing_columns(documents(spark, rows))
     result = with_fingerprints(docs, build_lexicon(docs, 3.3, 4))
+    lexicons = [band, *subsets_of(band), frequencies.keys() - band]
     for row in result.collect():
-        used = terms_of(row.text) & band if len(terms_of(row.text) & band) >= FEWEST_TERMS else terms_of(row.text)
-        hashes = sorted(xxhash.xxh3_64_intdigest(term.encode()) for term in used)
-        signatures = row.fingerprint.split(":")
-        assert signatures[0] == (xxhash.xxh3_64_hexdigest(struct.pack(f"<{len(hashes)}Q", *hashes)) if used else "")
-        assert len(signatures) == 1 + DEALS * SUBSETS_PER_DEAL
+        terms = terms_of(row.text)
+        assert row.fingerprint.split(":") == [signature_of(terms & lexicon) for lexicon in lexicons]
     assert_clashing_columns_survive(result)
 
 
@@ -59,6 +76,13 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, texts, lexicon):
     assert 1 > slightly > 0.5 > half > 0.05 > 0.01 > unrelated
 
 
+def test_a_typo_matters_as_little_to_a_short_text_as_to_a_long_one(spark, texts, lexicon):
+    beginnings = [" ".join(texts[0].split()[:length]) for length in range(3, 12)]
+    pairs = frame(spark, "a string, b string", [(text, f"{text} tpyo") for text in beginnings])
+    one, other = lexicon.fingerprint("a"), lexicon.fingerprint("b")
+    assert set(rows_of(pairs.select(likeness(one, other), match_key(one) == match_key(other)))) == {(1, True)}
+
+
 def test_blank_texts_are_alike_but_short_ones_are_told_apart(spark, lexicon):
     pairs = frame(
         spark, "n bigint, a string, b string", [(1, None, "?!"), (2, "the of", "the"), (3, "", "of"), (4, "x", "y")]
