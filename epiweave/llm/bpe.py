@@ -195,24 +195,30 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, round_trip: bool = Fa
     """Add each whole text's ``tokens`` and ``n_tokens`` and, for a ``round_trip``, the ``decoded`` tokens.
 
     A null text is encoded like an empty one, as no tokens. No special token is added, but one that is
-    spelled out in a text gets its id. Each row is encoded on its own.
+    spelled out in a text gets its id. A text's tokens depend on no other row, however long it is, and copies that lie
+    close together are encoded once. Other columns are kept whatever their names; an empty table stays empty.
     """
     types = {"tokens": "binary", "n_tokens": "long"} | ({"decoded": "string"} if round_trip else {})
 
     # Results are several times larger than the texts, so each slice's is sent off before the next is made.
     @F.arrow_udf(", ".join(map(" ".join, types.items())))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for encoded in map(tokenizer.encoder(), chain.from_iterable(map(slices, batches))):
+        encoder = tokenizer.encoder()
+        for texts in map(pa.Array.dictionary_encode, chain.from_iterable(map(slices, batches))):
+            encoded = encoder(texts.dictionary)
             columns = [pa.array(encoded, pa.binary()), pa.array([len(own) // _ID.itemsize for own in encoded])]
             if round_trip:
                 columns.append(pa.array(map(tokenizer.decoder.decode, encoded), pa.string()))
-            yield pa.StructArray.from_arrays(columns, list(types))
+            yield pa.StructArray.from_arrays(columns, list(types)).take(texts.indices)
 
     return with_fields(docs, encode(valid_text()), *types)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the text ``decoded`` from ``tokens``. Null is empty, unknown ids are skipped, and bad UTF-8 is U+FFFD."""
+    """Add the text ``decoded`` from ``tokens``. Null is empty, unknown ids are skipped, and bad UTF-8 is U+FFFD.
+
+    Each row is decoded whole and alone. Other columns are kept, and an empty table gives an empty table.
+    """
     decoder = tokenizer.decoder
 
     @F.arrow_udf("string")

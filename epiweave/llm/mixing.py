@@ -49,7 +49,8 @@ def mix_sources(
     most half a document, and the choice depends only on the rows and the seed.
 
     Null is a source like any other. A row of size 0, such as a null text, and a source without a weight
-    are never taken. Rows with the same id and text are taken together, like one larger document.
+    are never taken. Rows with the same id and text are taken together, like one larger document. A very long
+    text is counted whole. Other columns are kept whatever their names, and an empty table gives an empty table.
 
     Args:
         weights: A ``weight`` for each ``source``.

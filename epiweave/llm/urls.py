@@ -26,7 +26,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, max_
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest rule
     wins, then the one with the longer host; where none fits, the rule is null and the verdict ``default``.
-    A URL that is null or has no ``://`` has an empty host and path. Each row is judged on its own.
+    A URL that is null or has no ``://`` has an empty host and path. Each row, however long or often repeated, is
+    judged on its own. Other columns are kept whatever their names, and an empty table gives an empty table.
 
     Args:
         rules: ``host``, ``path`` and ``verdict``. A null path fits every path, and a rule that is listed with

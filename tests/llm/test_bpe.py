@@ -86,7 +86,7 @@ def test_tables_survive_a_round_trip(spark, data_root, tokenizer, library):
         assert (row.tokens, row.n_tokens, row.decoded) == (packed(ids), len(ids), row.text or "")
     assert_clashing_columns_survive(result.drop("tokens", "n_tokens", "decoded"))
     assert plan_of(encode_texts(docs, tokenizer, round_trip=True)).count("ArrowEvalPython") == 1
-    assert encode_texts(documents(spark, []), tokenizer).collect() == []
+    assert decode_tokens(encode_texts(documents(spark, []), tokenizer), tokenizer).collect() == []
 
 
 def test_any_ids_are_decoded_as_the_tokenizers_library_does(spark, tokenizer, library):

@@ -79,6 +79,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_was_planted_for_it(spark, tmp_p
     own = texts[162]
     texts |= {160: texts[30], 161: edited(generator, texts[31], 1), 162: f"{' '.join(texts[32].split()[:60])}\n{own}"}
     rows = [*texts.items(), (40, texts[40]), (None, "without an id"), *enumerate(ODD_TEXTS, start=200)]
+    rows.append((300, prose(generator, 200_000)))
     folder = write_corpus(tmp_path, rows, [(number, int(number < 20)) for number in range(120)])
 
     docs, kept = with_clashing_columns(spark.read.parquet(f"{folder}/documents.parquet")), []
