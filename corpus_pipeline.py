@@ -1,7 +1,8 @@
 """Turn raw documents into training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but
-the last return documents with the columns that they were given.
+the last return documents with the columns that they were given, whatever those are named. Every stage reads
+whole texts, however long, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -19,12 +20,18 @@ from epiweave.workspace import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents finds toxic.
+
+    Null and empty texts stay. Each row, however long or often repeated, is judged alone; an even chance is toxic.
+    """
     return drop_toxic(docs, severity_model(spark, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies, near copies and repeated rows."""
+    """Keep the document with the smallest id of each group of copies, near copies and repeated rows.
+
+    Null ids come last, and ties go by content. Null and blank texts are copies of nothing but their own row.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -32,6 +39,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Cut runs of 13 or more words that an earlier document has, and drop documents that lose every word.
 
     A shortened document gets a new ``n_chars``. All others, null and empty texts among them, stay as they are.
+    Rows with the same id, or without one, cut nothing from each other.
     """
     cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document")))
     document, is_shortened = F.col("document").withField("text", F.col("text")), F.col("n_removed") > 0
@@ -42,13 +50,19 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the standard mix takes it: not at all, once or twice. Texts without words go."""
+    """Each document as often as the standard mix takes it: not at all, once or twice.
+
+    Null texts and others without words go, null is a source of its own, and repeated rows are taken together.
+    """
     mixed = standard_mix(docs.select("doc_id", "text", "source", F.struct("*").alias("document")))
     return draw_mix(mixed).select("document.*")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed ``tokens``, and whether they decode to its text again; a null text counts as empty."""
+    """Each row's packed ``tokens``, and whether they decode to its text again.
+
+    A null text counts as empty, and each repeated row gets its tokens. Only the id, language and source are kept.
+    """
     encoded = encode_texts(docs, standard_tokenizer(), round_trip=True)
     round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", "n_tokens", "tokens", round_trips.alias("round_trips"))
