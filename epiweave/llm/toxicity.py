@@ -1,16 +1,13 @@
-"""Grade the toxicity of texts by cumulative-link ordinal regression (McCullagh, 1980).
+"""Grade the toxicity of texts by cumulative-link ordinal regression on hashed terms, stems and pairs of terms.
 
-A text's score is the sum of the weights of its distinct terms, less an allowance for what a long text picks
-up by chance. All grades share that score and differ only in ordered thresholds:
-P(grade > g) = sigmoid(score - threshold[g]). Weights are never negative, so no word can cancel abuse. Only
-terms that a likelihood-ratio test links to toxicity get one (Dunning, 1993), and the weaker that evidence,
-the harder a ridge penalty shrinks it.
+A text's score is the sum of the weights of its distinct terms, of each one's stems and of its distinct pairs, less
+an allowance for what a long text picks up by chance. Any feature that a likelihood-ratio test links to toxic or to
+clean texts can get a weight, of that sign (Dunning, 1993). The weaker its evidence, the harder it is penalised.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,46 +15,65 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiweave.llm.arrays import lists_of, owners_of, places_in
+from epiweave.llm.arrays import distinct, lists_of, owners_of, places_in, scramble, window_hashes
 from epiweave.llm.columns import with_fields
-from epiweave.llm.texts import over_texts, split_terms, split_words
+from epiweave.llm.ordinal import fit_ordinal, sigmoid, solve
+from epiweave.llm.texts import Words, hashes_of, over_texts, split_terms, valid_text
+from epiweave.operators.ordering import number_rows
 from epiweave.workspace import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 10_000
 
-# The test statistics that one term in 10,000 and one in 100 reach by chance. Few labels cannot give strong
-# evidence for many terms, so weak evidence is enough to be among the first few.
-_STRONG_EVIDENCE, _WEAK_EVIDENCE, _FEW_TERMS = 15.1, 6.6, 64
-# How many times more often toxic texts must have a term than clean ones.
+# A stem is a term without an ending of one of these lengths. It carries a weight over to unseen forms of a word.
+_ENDINGS, _SHORTEST_STEM = (1, 2, 3), 3
+_NO_STEM = 0
+# The test statistic that one term in 100 reaches by chance. Pairs are so many more that theirs is discounted.
+_LEAST_EVIDENCE, _PAIR_DISCOUNT = 6.6, 8
+# How many times more often one kind of text must have a feature than the other.
 _LEAST_LIFT = 8
-_PENALTY = 0.5
+# The penalties at a statistic of 10.
+_LASSO, _RIDGE = 0.1, 0.2
 _SHORT_TEXT_TERMS, _TYPICAL_TERMS = 32, 128
-_STEPS = 600
-_LEAST_WEIGHT = 0.05
-_LEAST_GAP = 0.01
+_TELLING_WEIGHT = 0.05
+
+
+def feature_of(phrase: str) -> int:
+    """The hash of a term, or of two terms in a row. Only those of pairs are odd."""
+    terms, pairs, _ = _hashes(split_terms(pa.array([phrase])))
+    return int(pairs[0] if len(pairs) else terms[0, 0])
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The terms that have a weight, the grades from 0 (clean) upwards, and a threshold between each two.
+    """The features that have a weight, the grades from 0 (clean) upwards, and a threshold between each two.
 
     The ``allowance`` is taken off a score once for each doubling of the text's distinct terms.
     """
 
-    terms: tuple[str, ...] = ()
+    features: tuple[int, ...] = ()
     weights: tuple[float, ...] = ()
     grades: tuple[int, ...] = (0, 1)
     thresholds: tuple[float, ...] = (np.inf,)
     allowance: float = 0.0
 
+    def weight_of(self, text: str) -> float:
+        """What some words add to a score, by their terms, stems and pairs."""
+        return float(self._weigh(pa.array([text]))[0][0])
+
+    def _weigh(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's sum of weights and its number of distinct terms."""
+        words, features, weights = split_terms(texts), np.array(self.features, np.int64), np.append(self.weights, 0.0)
+        (terms, pairs, pair_owners), (owners, codes) = _hashes(words), words.sets()
+        of_terms = np.bincount(owners, sum(weights[places_in(forms, features)] for forms in terms)[codes], len(texts))
+        paired = pair_owners << 32 | places_in(pairs, features)
+        pair_owners, places = np.divmod(distinct(paired[paired >= 0]), 1 << 32)
+        of_pairs = np.bincount(pair_owners, weights[places], len(texts))
+        return of_terms + of_pairs, np.bincount(owners, minlength=len(texts))
+
     def predict(self, texts: pa.StringArray) -> pa.StructArray:
-        words = split_terms(texts)
-        owners, codes = words.sets()
-        weights = np.append(self.weights, 0.0)[places_in(words.vocabulary, pa.array(self.terms, pa.string()))]
-        doublings = _doublings(np.bincount(owners, minlength=len(texts)))
-        scores = np.bincount(owners, weights[codes], len(texts)) - self.allowance * doublings
-        above = _sigmoid(scores[:, None] - np.array(self.thresholds))
+        weights, sizes = self._weigh(texts)
+        scores = weights - self.allowance * _doublings(sizes)
+        above = sigmoid(scores[:, None] - np.array(self.thresholds))
         median = np.array(self.grades, np.int32)[(above >= 0.5).sum(axis=1)]
         expected = above @ np.diff(self.grades)
         return pa.StructArray.from_arrays([expected, median, above[:, 0].copy()], ["severity", "grade", "p_toxic"])
@@ -66,7 +82,9 @@ class SeverityModel:
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = 0.5) -> DataFrame:
     """Add the expected ``severity``, the median ``grade``, ``p_toxic`` (of any grade above 0) and ``is_toxic``.
 
-    Every row is judged on its own whole text. A null or empty text scores like one without telling terms.
+    Every row, repeated or not, is judged on its own whole text, however long; one exactly at ``reject_from`` is
+    toxic. A null or empty text scores like one without telling terms. Other columns are kept whatever their names,
+    and an empty table gives an empty table.
     """
     prediction = over_texts(model.predict, "severity double, grade int, p_toxic double")
     return with_fields(docs, prediction, "severity", "grade", "p_toxic").withColumn(
@@ -81,126 +99,96 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, reject_from: float = 0.5)
 
 
 def fit_severity_model(
-    docs: DataFrame,
-    grades: DataFrame,
-    *,
-    split_into: int = 1,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    docs: DataFrame, grades: DataFrame, *, split_into: int = 1, max_examples: int = MAX_EXAMPLES
 ) -> SeverityModel:
     """Learn from the documents that ``grades`` (``doc_id``, ``grade``) lists; 0 is clean and more is worse.
 
     Rows with a null id or grade are ignored, the highest of conflicting grades counts, and documents with
-    the same terms count once. Without both clean and toxic examples, the model calls nothing toxic.
+    the same terms count once. Without both clean and toxic examples, or without a feature that tells them
+    apart, the model calls nothing toxic.
 
     Args:
         split_into: For labels that only tell toxic from clean: divide the toxic examples into this many
-            grades, of about equal size, by how many different telling terms they have.
+            grades, of about equal size, by their weights under a model of those labels. Length makes none milder.
         max_examples: The model is fitted on at most this many labelled documents, picked by a hash of the id.
-        max_terms: Only this many terms, those most clearly over-represented in toxic examples, can get a weight.
     """
     labels = grades.where(F.col("doc_id").isNotNull() & (F.col("grade") >= 0)).groupBy("doc_id")
     sample = labels.agg(F.max("grade").cast("int").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    graded = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = graded.select("grade", over_texts(_distinct_terms, "string").alias("terms"))
-    examples = materialize(examples.groupBy("terms").agg(F.max("grade").alias("grade")), "examples")
-
-    terms, evidence = _telling_terms(examples, max_terms)
-    if not terms:
+    graded = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    described = with_fields(graded, over_texts(_term_sets, "terms long, size long"), "terms", "size")
+    examples = described.groupBy("terms", "size").agg(F.max("grade").alias("grade"), F.min("text").alias("text"))
+    examples = number_rows(examples, [F.asc("terms")])
+    table = examples.select("position", "grade", "size").toArrow().sort_by("position")
+    labelled, lengths = table["grade"].to_numpy(), _doublings(table["size"].to_numpy())
+    if labelled.all() or not labelled.any():
         return SeverityModel()
-    features = over_texts(partial(_features, terms), "size long, columns array<int>", "terms")
-    described = with_fields(examples, features, "size", "columns").withColumn("terms", F.xxhash64("terms"))
-    table = described.toArrow().sort_by("terms")
-    lists = table["columns"].combine_chunks()
-    rows, columns = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    labelled, sizes, penalties = table["grade"].to_numpy(), table["size"].to_numpy(), _PENALTY / evidence
-
-    weights, (allowance,), thresholds = _fit(rows, columns, sizes, labelled, penalties)
-    if split_into > 1 and len(thresholds) == 1:
-        is_telling = weights[columns] >= _LEAST_WEIGHT
-        rows, columns = rows[is_telling], columns[is_telling]
-        labelled = _split_grade(labelled > 0, np.bincount(rows, minlength=len(labelled)), split_into)
-        weights, (allowance,), thresholds = _fit(rows, columns, sizes, labelled, penalties)
-    kept = np.flatnonzero(weights >= _LEAST_WEIGHT)
-    return SeverityModel(
-        tuple(terms[column] for column in kept),
-        tuple(weights[kept].tolist()),
-        tuple(np.unique(labelled).tolist()),
-        tuple(thresholds.tolist()),
-        float(allowance),
-    )
 
-
-def _distinct_terms(texts: pa.StringArray) -> pa.StringArray:
-    """Each text's distinct terms in alphabetical order, separated by spaces."""
+    fit = fit_ordinal(_telling_features(examples, labelled > 0), labelled, lengths)
+    if not fit.weights.any():
+        return SeverityModel()
+    if split_into > 1 and len(fit.thresholds) == 1:
+        labelled = _split_grade(labelled > 0, fit.scores + fit.allowance * lengths, split_into)
+        fit = solve(fit.features.filter(abs(fit.weights) >= _TELLING_WEIGHT), labelled, lengths)
+    kept = np.flatnonzero(fit.weights)
+    learned = fit.features["feature"].to_numpy()[kept], fit.weights[kept], np.unique(labelled), fit.thresholds
+    return SeverityModel(*(tuple(values.tolist()) for values in learned), fit.allowance)
+
+
+def _hashes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of the vocabulary's terms and stems, a row for each kind, and those of all pairs and their texts."""
+    terms, owners = words.vocabulary_hashes(), owners_of(words.counts())
+    forms, firsts = [terms], np.flatnonzero(owners[:-1] == owners[1:])
+    for ending in _ENDINGS:
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, -ending)
+        forms.append(np.where(pc.utf8_length(stems).to_numpy() < _SHORTEST_STEM, _NO_STEM, hashes_of(stems, seed=1)))
+    pairs = window_hashes(terms[words.codes], 2)[firsts]
+    return np.stack(forms).view(np.int64) & -2, pairs.view(np.int64) | 1, owners[firsts]
+
+
+def _term_sets(texts: pa.StringArray) -> pa.StructArray:
+    """A hash of each text's set of terms, and its size."""
+    words, hashes = split_terms(texts), np.zeros(len(texts), np.uint64)
+    owners, codes = words.sets()
+    np.add.at(hashes, owners, scramble(words.vocabulary_hashes())[codes])
+    sizes = np.bincount(owners, minlength=len(texts))
+    return pa.StructArray.from_arrays([hashes.view(np.int64), sizes], ["terms", "size"])
+
+
+def _all_features(texts: pa.StringArray) -> pa.StructArray:
     words = split_terms(texts)
-    order = pc.sort_indices(words.vocabulary).to_numpy()
-    owners, ranks = words.sets(np.argsort(order))
-    return pc.binary_join(lists_of(words.vocabulary.take(order[ranks]), owners, len(texts)), " ")
-
-
-def _features(terms: list[str], examples: pa.StringArray) -> pa.StructArray:
-    """Each example's number of terms, and the places in ``terms`` of those that it has."""
-    words = split_words(examples)
-    places = places_in(words.vocabulary, pa.array(terms))[words.codes]
-    columns = lists_of(places[places >= 0], owners_of(words.counts())[places >= 0], len(examples))
-    return pa.StructArray.from_arrays([words.counts(), columns], ["size", "columns"])
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray]:
-    """The terms that are most clearly over-represented in toxic examples, and their test statistics."""
-    is_toxic = F.col("grade") > 0
-    counts = F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean")
-    totals = examples.agg(*counts).first().asDict()
-    if not all(totals.values()):
-        return [], np.empty(0)
-    overall = (F.col("toxic") + F.col("clean")) / sum(totals.values())
+    (terms, pairs, pair_owners), (owners, codes) = _hashes(words), words.sets()
+    forms = lists_of(terms.T[codes].ravel(), np.repeat(owners, len(terms)), len(texts))
+    return pa.StructArray.from_arrays([forms, lists_of(pairs, pair_owners, len(texts))], ["forms", "pairs"])
+
+
+def _telling_features(examples: DataFrame, is_toxic: np.ndarray) -> DataFrame:
+    """All features that one kind of example clearly has more often, in the form that ``fit_ordinal`` takes."""
+    totals, grade = {"toxic": int(is_toxic.sum()), "clean": int((~is_toxic).sum())}, F.col("grade")
+    found = over_texts(_all_features, "forms array<long>, pairs array<long>")
+    features = F.concat(F.array_remove(found["forms"], _NO_STEM), F.array_distinct(found["pairs"]))
+    had, had_once = (examples.withColumn("feature", F.explode(own)) for own in (features, F.array_distinct(features)))
+    kinds = F.count_if(grade > 0).alias("toxic"), F.count_if(grade == 0).alias("clean")
+    counts = had_once.groupBy("feature").agg(*kinds)
+    overall = (F.col("toxic") + F.col("clean")) / len(is_toxic)
     rates = {kind: F.col(kind) / total for kind, total in totals.items()}
-    evidence = 2 * sum(F.coalesce(F.col(kind) * F.log(rate / overall), F.lit(0.0)) for kind, rate in rates.items())
-    occurrences = examples.select("grade", F.explode(F.split("terms", " ")).alias("term")).where("term != ''")
-    terms = occurrences.groupBy("term").agg(*counts)
-    telling = terms.where((rates["toxic"] > _LEAST_LIFT * rates["clean"]) & (evidence >= _WEAK_EVIDENCE))
-    best = telling.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    best[_FEW_TERMS:] = [row for row in best[_FEW_TERMS:] if row.evidence >= _STRONG_EVIDENCE]
-    return [row.term for row in best], np.array([row.evidence for row in best])
+    statistic = 2 * sum(F.coalesce(F.col(kind) * F.log(rate / overall), F.lit(0.0)) for kind, rate in rates.items())
+    evidence = statistic - _PAIR_DISCOUNT * F.col("feature").bitwiseAND(1)
+    is_lopsided = F.greatest(*rates.values()) > _LEAST_LIFT * F.least(*rates.values())
+    telling = counts.where(is_lopsided & (evidence >= _LEAST_EVIDENCE)).select(
+        "feature",
+        F.signum(rates["toxic"] - rates["clean"]).alias("sign"),
+        (_LASSO * (10 / evidence) ** 4).alias("lasso"),
+        (_RIDGE * 10 / evidence).alias("ridge"),
+    )
+    numbers = F.sort_array(F.collect_list(F.col("position").cast("int") - 1)).alias("examples")
+    listed = had.join(materialize(telling, "telling"), "feature").groupBy(*telling.columns).agg(numbers)
+    return materialize(listed, "features")
 
 
-def _split_grade(is_toxic: np.ndarray, telling_terms: np.ndarray, grades: int) -> np.ndarray:
-    cuts = np.unique(np.quantile(telling_terms[is_toxic], np.arange(1, grades) / grades, method="lower"))
-    return np.where(is_toxic, 1 + np.searchsorted(cuts, telling_terms), 0)
+def _split_grade(is_toxic: np.ndarray, scores: np.ndarray, grades: int) -> np.ndarray:
+    cuts = np.unique(np.quantile(scores[is_toxic], np.arange(1, grades) / grades, method="lower"))
+    return np.where(is_toxic, 1 + np.searchsorted(cuts, scores), 0)
 
 
 def _doublings(sizes: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(sizes, _SHORT_TEXT_TERMS) / _TYPICAL_TERMS)
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
-
-
-def _fit(
-    rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray, grades: np.ndarray, penalties: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The weights, allowance and thresholds of greatest penalised likelihood, given the ones of a sparse matrix.
-
-    Thresholds are learned as the first one and the gaps after it. Keeping them in order is then a lower
-    bound, like that on the weights, which is enforced after each step of the Adam optimiser.
-    """
-    scale, ranks = np.unique(grades, return_inverse=True)
-    width, cuts, doublings = len(penalties), len(scale) - 1, _doublings(sizes)
-    floor = np.concatenate([np.zeros(width + 1), [-np.inf], np.full(cuts - 1, _LEAST_GAP)])
-    values = np.concatenate([np.zeros(width + 1), np.ones(cuts)])
-    weights, allowance, gaps = np.split(values, [width, width + 1])
-    drift, spread = np.zeros_like(values), np.zeros_like(values)
-    for step in range(_STEPS):
-        scores = np.bincount(rows, weights[columns], len(ranks)) - allowance * doublings
-        edges = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
-        below, above = _sigmoid(edges[ranks] - scores), _sigmoid(scores - edges[ranks + 1])
-        squeeze = (np.exp(-np.diff(edges)) / -np.expm1(-np.diff(edges)))[ranks]
-        by_weight = np.bincount(columns, (above - below)[rows], width) + penalties * weights
-        by_threshold = np.bincount(ranks, below + squeeze)[1:] - np.bincount(ranks, above + squeeze)[:-1]
-        gradient = np.hstack([by_weight, ((below - above) * doublings).sum(), np.cumsum(by_threshold[::-1])[::-1]])
-        drift += 0.1 * (gradient - drift)
-        spread += 0.05 * (gradient**2 - spread)
-        np.maximum(values - 0.3 * (1 - step / _STEPS) * drift / (np.sqrt(spread) + 1e-8), floor, out=values)
-    return weights, allowance, np.cumsum(gaps)

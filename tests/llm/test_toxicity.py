@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epiweave.llm.toxicity import SeverityModel, drop_toxic, fit_severity_model, score_toxicity
+from epiweave.llm import ordinal
+from epiweave.llm.toxicity import SeverityModel, drop_toxic, feature_of, fit_severity_model, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -38,13 +40,13 @@ def test_held_out_texts_get_their_grade(spark, model):
     assert np.mean([row.grade == row.doc_id % 4 for row in scored]) >= 0.97
     assert np.mean([abs(row.severity - row.doc_id % 4) for row in scored]) < 0.1
     assert all(row.is_toxic == (row.doc_id % 4 > 0) for row in scored)
-    assert set(INSULTS) <= set(model.terms)
+    assert min(map(model.weight_of, INSULTS)) > 1
     assert model.grades == (0, 1, 2, 3)
     assert (np.diff(model.thresholds) > 0).all()
 
 
 def test_the_expected_severity_weighs_each_step_between_grades(spark):
-    by_hand = SeverityModel(("gruma", "grumb"), (1.0, 2.0), (0, 1, 5), (3.0, 3.0 + np.log(3)))
+    by_hand = SeverityModel((feature_of("gruma"), feature_of("grumb")), (1.0, 2.0), (0, 1, 5), (3.0, 3.0 + np.log(3)))
     (row,) = score_toxicity(documents(spark, [(1, "Gruma, gruma «GRUMB»")]), by_hand).collect()
     assert (row.p_toxic, row.severity) == pytest.approx((0.5, 0.5 + 4 * 0.25))
 
@@ -64,6 +66,47 @@ def test_without_both_kinds_of_example_nothing_is_toxic(spark, labels):
     assert rows_of(score_toxicity(docs, blank), "severity", "is_toxic") == [(0.0, False)] * 2
 
 
+def test_the_fit_over_all_features_matches_a_plain_optimiser(spark, monkeypatch):
+    monkeypatch.setattr(ordinal, "_FIRST_INTAKE", 2)
+    generator, signs, lasso, ridge = np.random.default_rng(8), np.array([1, 1, -1, 1, -1, 1, 1, -1]), 1.5, 0.3
+    has, lengths = generator.random((300, 8)) < 0.25, generator.normal(size=300)
+    grades = np.digitize(has @ [3, 2, -2, 1, -1, 0, 0, 0] - 0.5 * lengths + generator.logistic(size=300), [0.5, 2.5])
+
+    def loss(values) -> float:
+        sizes, allowance, low, gap = values[:8], *values[8:]
+        scores = has @ (signs * sizes) - allowance * lengths
+        at_most = [1 / (1 + np.exp(scores - edge)) for edge in (-np.inf, low, low + gap, np.inf)]
+        chances = np.diff(at_most, axis=0)[grades, np.arange(300)]
+        return -np.log(chances).sum() + lasso * sizes.sum() + ridge * (sizes**2).sum() / 2
+
+    best, step = np.ones(11), 1.0
+    while step > 1e-4:
+        tried = [best + side * step * axis for axis in np.eye(11) for side in (1, -1)]
+        better = min((values for values in tried if values[:9].min() >= 0 and values[10] > 0), key=loss)
+        best, step = (better, step) if loss(better) < loss(best) else (best, step / 2)
+
+    rows = [(n, float(signs[n]), lasso, ridge, np.flatnonzero(has[:, n]).tolist()) for n in range(8)]
+    table = spark.createDataFrame(rows, "feature long, sign double, lasso double, ridge double, examples array<int>")
+    fit, weights = ordinal.fit_ordinal(table, grades, lengths), np.zeros(8)
+    weights[fit.features["feature"].to_numpy()] = fit.weights
+    assert [*weights, fit.allowance] == pytest.approx([*(signs * best[:8]), best[8]], abs=0.01)
+    assert fit.thresholds == pytest.approx(np.cumsum(best[9:]), abs=0.01)
+
+
+def test_a_phrase_of_harmless_words_and_a_word_that_excuses_it_are_learned(spark):
+    # Made up for the test: "sour fig" is an insult, except in a recipe. Every text has both of its words.
+    generator, endings = random.Random(9), ["sour fig", "fig {} sour", "sour {} fig", "fig {} sour"] * 4
+    endings[-1] = "sour fig {} recipe"
+    rows = [(n, f"{prose(generator, 30, 300)} {endings[n % 16].format(prose(generator, 1))}") for n in range(800)]
+    labels = frame(spark, "doc_id bigint, grade bigint", [(n, int(n % 4 == 0)) for n in range(700)])
+    learned = fit_severity_model(documents(spark, rows), labels, max_examples=600)
+    assert learned.weight_of("sour") == learned.weight_of("fig") == 0
+    assert learned.weight_of("recipe") < 0 < learned.weight_of("Sour fig")
+    scored = score_toxicity(documents(spark, rows[700:] * 2), learned)
+    assert rows_of(scored, "doc_id", "is_toxic") == sorted([(n, n % 4 == 0) for n in range(700, 800)] * 2)
+    assert fit_severity_model(documents(spark, rows), labels, max_examples=1).thresholds == (math.inf,)
+
+
 def test_an_empty_table_stays_empty(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
