@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiweave.llm.arrays import scramble
+from epiweave.llm.columns import per_group
 from epiweave.llm.projections import (
     Cell,
     CollisionCounter,
@@ -33,6 +34,7 @@ from epiweave.llm.projections import (
     windows_reach,
 )
 from epiweave.operators.joins import join_on_keys, stack
+from epiweave.operators.ordering import number_rows
 from epiweave.workspace import materialize
 
 VECTORS_PER_CELL = 8192
@@ -42,7 +44,7 @@ CELLS_PER_LIST = 1024
 _CELLS_PER_RANGE = 4
 _SIGNS = 62
 _QUERIES_AT_ONCE = 8
-_CELL = "longest double, mean array<double>, lows array<double>, highs array<double>, arrays binary"
+_CELL = "size long, longest double, mean array<double>, lows array<double>, highs array<double>, arrays binary"
 
 
 def nearest_neighbours(
@@ -76,11 +78,11 @@ def build_index(vectors: DataFrame, vectors_per_cell: int = VECTORS_PER_CELL) ->
     def signs(embeddings: pa.Array) -> pa.Array:
         return pa.array((1 << np.arange(_SIGNS)) @ (project(matrix_of(embeddings))[:_SIGNS] > 0))
 
-    vectors = _usable(vectors)
-    ranges = math.ceil(vectors.count() / vectors_per_cell / _CELLS_PER_RANGE) or 1
-    keyed = vectors.withColumns({"signs": signs("embedding"), "origin": F.monotonically_increasing_id()})
-    in_ranges = keyed.repartitionByRange(ranges, "signs", "vec_id", "origin").select("vec_id", "embedding")
-    cells = in_ranges.mapInArrow(partial(_build_cells, vectors_per_cell), _CELL)
+    keyed = materialize(_usable(vectors).withColumn("signs", signs("embedding")), "vectors")
+    ordered = number_rows(keyed, [F.asc("signs"), F.asc("vec_id")])
+    own_range = F.floor((F.col("position") - 1) / (vectors_per_cell * _CELLS_PER_RANGE)).alias("range")
+    in_ranges = ordered.select(own_range, "vec_id", "embedding")
+    cells = per_group(in_ranges, ["range"], partial(_build_cells, vectors_per_cell), _CELL)
     return materialize(cells.withColumn("cell", F.monotonically_increasing_id()), "vector-index")
 
 
@@ -98,7 +100,7 @@ def search_index(
     sizes = math.ceil(index.count() / CELLS_PER_LIST) or 1, math.ceil(queries.count() / queries_per_block) or 1
     visit = partial(_visit, index, k=k, miss_chance=miss_chance, queries_per_block=queries_per_block)
 
-    offers = _route(index, queries, _most_promising, *sizes)
+    offers = _route(index, queries, partial(_most_promising, k), *sizes)
     best_offer = F.max_by("cell", F.struct("promise", F.xxhash64("number", "cell")))
     homes = offers.groupBy("number").agg(best_offer.alias("cell"))
     at_home = materialize(visit(homes, queries.withColumn("floor", F.lit(-math.inf))), "first-answers")
@@ -120,13 +122,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & (extreme > 0) & (extreme < math.inf) & is_complete)
 
 
-def _build_cells(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if own_range := list(batches):
-        rows = pa.Table.from_batches(own_range).sort_by("vec_id")
-        ids, vectors = rows["vec_id"].to_numpy(), matrix_of(rows["embedding"])
-        for members in cut_into_cells(vectors, most):
-            cell = Cell.of(ids[members], vectors[members])
-            yield pa.RecordBatch.from_pylist([{**cell.summary(), "arrays": cell.to_bytes()}])
+def _build_cells(most: int, own_range: pa.Table) -> pa.Table:
+    rows = own_range.sort_by("vec_id")
+    ids, vectors = rows["vec_id"].to_numpy(), matrix_of(rows["embedding"])
+    cells = (Cell.of(ids[members], vectors[members]) for members in cut_into_cells(vectors, most))
+    return pa.Table.from_pylist([{**cell.summary(), "arrays": cell.to_bytes()} for cell in cells])
 
 
 def _route(index: DataFrame, queries: DataFrame, choose: Callable, lists: int, blocks: int) -> DataFrame:
@@ -149,12 +149,13 @@ def _route(index: DataFrame, queries: DataFrame, choose: Callable, lists: int, b
     return together.applyInArrow(pairs, "number long, cell long, promise double")
 
 
-def _most_promising(cells: pa.Table, block: pa.Table) -> tuple[np.ndarray, ...]:
-    """For each query, the cell with the best mean score. Ties, as among cells of copies, are spread by lot."""
+def _most_promising(k: int, cells: pa.Table, block: pa.Table) -> tuple[np.ndarray, ...]:
+    """For each query, the cell of over k vectors with the best mean score. Ties, as among copies, are spread by lot."""
     queries, means = matrix_of(block["query"]), matrix_of(cells["mean"])
     width = min(queries.shape[1], means.shape[1])
     lots = scramble(scramble(block["number"].to_numpy().view(np.uint64))[:, None] + np.arange(len(cells), dtype="u8"))
     promises = queries[:, :width] @ means[:, :width].T * (1 + lots * 2.0**-84)
+    promises[:, cells["size"].to_numpy() <= k] = -np.inf
     return np.arange(len(block)), promises.argmax(axis=1), promises.max(axis=1)
 
 

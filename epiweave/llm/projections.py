@@ -31,6 +31,7 @@ _SMALLEST_TO_CUT = 128
 _JUDGED_ON = 512
 # The best cut of a normal distribution explains 2 / pi of its variance. Far more than that tells of separate clusters.
 _CLEAR_CUT = 0.75
+_GOOD_CUT = 0.8
 # No projection of a unit vector comes near this, so arrays that are shifted by its multiples can be searched as one.
 _ARRAY_SPACING = 1e4
 
@@ -108,7 +109,7 @@ def _best_cut(projected: np.ndarray) -> tuple[int, np.float64, float]:
     centred /= np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), np.finfo(float).tiny)
     below, gaps = np.arange(1, size), np.diff(centred)
     explained = centred.cumsum(axis=1)[:, :-1] ** 2 * size / (below * (size - below)) * (gaps > 0)
-    array, place = np.unravel_index((explained**2 * gaps).argmax(), explained.shape)
+    array, place = np.unravel_index((gaps * (explained >= _GOOD_CUT * explained.max())).argmax(), explained.shape)
     return array, values[array, place : place + 2].mean(), explained.max()
 
 
@@ -141,8 +142,9 @@ class Cell:
         return data.getvalue()
 
     def summary(self) -> dict[str, float | np.ndarray]:
-        """What it takes to send queries to the cell: its longest vector, its mean and the range of each array."""
+        """What it takes to send queries to the cell: its size, longest vector and mean, and each array's range."""
         return {
+            "size": len(self.ids),
             "longest": norms_of(self.vectors).max(),
             "mean": (self.vectors / len(self.ids)).sum(axis=0),
             "lows": self.page_lows[:, 0].astype(np.float64),
@@ -173,17 +175,18 @@ class CollisionCounter:
         self._first_radius = np.fmax(np.median(needed), _LEAST_RADIUS)
 
     def _kth_best(self, scores: np.ndarray) -> np.ndarray:
-        return np.sort(scores, axis=1)[:, -self._k] if scores.shape[1] >= self._k else np.full(len(scores), -np.inf)
+        found = (own[own > -np.inf] for own in scores)
+        return np.array([np.partition(own, -self._k)[-self._k] if len(own) >= self._k else -np.inf for own in found])
 
     def verified(self, queries: np.ndarray, excluded: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """Each query's inner products with the vectors that had to be verified; all others are minus infinity.
 
-        A query that has k answers of at least a finite floor elsewhere needs just one set of windows.
+        Windows are never widened beyond the floor of a query that has k answers elsewhere.
         """
         norms, centres, settled = norms_of(queries), project(queries), excluded.copy()
         width = min(queries.shape[1], self._vectors.shape[1])
         scores, going = np.full(settled.shape, -np.inf), np.arange(len(queries))
-        radii = np.where(floors > -np.inf, radii_of(floors, norms, self._longest), self._first_radius)
+        radii = np.fmin(radii_of(floors, norms, self._longest), self._first_radius)
         while len(going):
             for query, is_frequent in zip(going, self._frequent(centres[:, going], radii)):
                 new = np.flatnonzero(is_frequent & ~settled[query])
