@@ -30,6 +30,14 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return scramble(combined)
 
 
+def key_hashes(word_hashes: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:
+    """A hash of each row of some columns of word codes."""
+    hashes = word_hashes[keys[0]]
+    for codes in keys[1:]:
+        hashes = hashes * GOLDEN + word_hashes[codes]
+    return scramble(hashes)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -5,8 +5,8 @@ whole block of its source. The blocks are indexed, every rolling window of the s
 index, and a hit is extended to both sides by comparing the words themselves. The extended hits of one
 repeat overlap and add up to the maximal repeat.
 
-Documents are dealt into *chunks* and the index into *shards*, both of bounded size. Texts are shuffled
-once, and each later pass reads that shuffle again:
+Documents are dealt into *chunks* and the index into *shards*, both of bounded size. Texts are compressed and
+shuffled once, and each later pass reads that shuffle again:
 
 1. Each chunk sends the shards its distinct anchors, however often it has them; see :mod:`epiweave.llm.anchors`.
 2. A shard tells the chunks that hold a block which other chunks hit it.
@@ -28,14 +28,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epiweave.llm.anchors import PACKETS, Route
-from epiweave.llm.arrays import covered, distinct, equal_pairs, places_in, ranges, run_offsets, window_hashes
+from epiweave.llm.arrays import (
+    covered,
+    distinct,
+    equal_pairs,
+    key_hashes,
+    places_in,
+    ranges,
+    run_offsets,
+    window_hashes,
+)
 from epiweave.llm.columns import per_group
-from epiweave.llm.texts import SHORTENED, bytes_of, cut_words, split_words, valid_text, without_nulls
+from epiweave.llm.texts import SHORTENED, bytes_of, cut_words, over_texts, split_words, valid_text, without_nulls
 from epiweave.operators.joins import join_on_keys, stack
 from epiweave.workspace import materialize
 
@@ -84,7 +94,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, *, chunk_bytes: int = C
 
 def _cut(rows: DataFrame, search: _Search) -> DataFrame:
     """Each ``row`` with what is left of its text."""
-    dealt = rows.withColumn("chunk", F.pmod("lot", F.lit(search.route.shards)).cast("int")).drop("lot")
+    chunk = F.pmod("lot", F.lit(search.route.shards)).cast("int").alias("chunk")
+    packed = F.when(F.col("text").isNotNull(), over_texts(_compressed, "binary")).alias("text")
+    dealt = rows.select(chunk, "doc_id", packed, "row")
     anchors = search.route.deliver(per_group(dealt, ["chunk"], search.announce, PACKETS))
     hits = per_group(anchors, ["shard"], search.probe, _HITS)
     excerpts = _per_chunk(dealt, hits, search.excerpts, _EXCERPTS)
@@ -123,11 +135,20 @@ def _per_chunk(dealt: DataFrame, messages: DataFrame, task: Callable, schema: st
     return together.applyInArrow(lambda docs, received: task(docs, received), schema)
 
 
+def _compressed(texts: pa.StringArray) -> pa.BinaryArray:
+    return pa.array(map(zstandard.ZstdCompressor(1).compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+
+def _decompressed(texts: pa.ChunkedArray) -> pa.StringArray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array([decompress(text) if text else b"" for text in texts.to_pylist()], pa.binary()).view(pa.string())
+
+
 class _Passages:
     """A chunk's documents and, after them, any excerpts of others. A *place* is a word's index in all of them."""
 
     def __init__(self, docs: pa.Table, min_words: int, excerpts: pa.Table | None = None):
-        texts, ids = [without_nulls(docs["text"])], [docs["doc_id"].fill_null(0).to_numpy()]
+        texts, ids = [_decompressed(docs["text"])], [docs["doc_id"].fill_null(0).to_numpy()]
         if excerpts is not None:
             texts.append(without_nulls(excerpts["excerpt"]))
             ids.append(excerpts["source_id"].to_numpy())
@@ -146,10 +167,10 @@ class _Passages:
     def owners(self, places: np.ndarray) -> np.ndarray:
         return self.words.owners(places)
 
-    def long_hashes(self, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent hashes, of 64 and 32 bits, of the windows at some places."""
-        check = window_hashes(self.words.hashes(seed=1), width)[places].astype(np.int32)
-        return window_hashes(self.hashes, width)[places].view(np.int64), check
+    def checks(self, places: np.ndarray, width: int) -> np.ndarray:
+        """For the windows at some places, 32 bits of a hash that is independent of their main one."""
+        words = self.words.vocabulary_hashes(seed=1)
+        return key_hashes(words, [self.words.codes[places + step] for step in range(width)]).astype(np.int32)
 
     def agreement(self, these: np.ndarray, those: np.ndarray, step: int, most: int) -> np.ndarray:
         """How many words agree, up to ``most``: from two places on (step 1) or back from just before them (-1)."""
@@ -246,7 +267,8 @@ class _Search:
         anchored = np.flatnonzero(places_in(self._anchors(passages), crowded["anchor"].to_numpy()) >= 0)
         places = passages.windows(self.min_words)
         places = places[covered(len(passages.hashes), np.maximum(anchored - self.margin, 0), anchored + 1)[places]]
-        window, check = passages.long_hashes(places, self.min_words)
+        window = window_hashes(passages.hashes, self.min_words)[places].view(np.int64)
+        check = passages.checks(places, self.min_words)
         windows = pa.table({"doc_id": passages.ids[passages.owners(places)], "window": window, "check": check})
         earliest = windows.group_by(["window", "check"], use_threads=False).aggregate([("doc_id", "min")])
         chunk = pa.repeat(docs["chunk"][0], len(earliest))
@@ -280,8 +302,9 @@ class _Search:
 
     def _crowded_hits(self, passages: _Passages, windows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         places = passages.windows(self.min_words)
-        hashes, checks = passages.long_hashes(places, self.min_words)
+        hashes = window_hashes(passages.hashes, self.min_words)[places].view(np.int64)
         own, known = equal_pairs(hashes, windows["window"].to_numpy())
-        is_later = passages.ids[passages.owners(places[own])] > windows["source_id"].to_numpy()[known]
-        places = places[own[is_later & (checks[own] == windows["check"].to_numpy()[known])]]
+        places = places[own]
+        is_same = passages.checks(places, self.min_words) == windows["check"].to_numpy()[known]
+        places = places[is_same & (passages.ids[passages.owners(places)] > windows["source_id"].to_numpy()[known])]
         return places, places + self.min_words

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiweave.llm.arrays import GOLDEN, lists_of, offsets_of, places_in, portions, ranges, run_offsets, scramble
+from epiweave.llm.arrays import key_hashes, lists_of, offsets_of, places_in, portions, ranges, run_offsets
 from epiweave.llm.columns import per_group
 from epiweave.llm.texts import bytes_of, hashes_of, split_runs
 from epiweave.operators.joins import stack
@@ -130,7 +130,7 @@ class _Phrases:
         return [self._tags, *(np.roll(self._codes, -step) for step in range(length))]
 
     def hashes(self, length: int) -> np.ndarray:
-        return _key_hashes(self._word_hashes, self.keys(length))
+        return key_hashes(self._word_hashes, self.keys(length))
 
     def stripes(self, known: _Frequent) -> _Stripes:
         may_be_frequent = known.may_hold(self.hashes(known.length)) & (self._room >= known.length)
@@ -171,7 +171,7 @@ class _Stripes:
         self._stripes, self._followers = np.divmod(elements[order[firsts]], 1 << 32)
         self._counts = np.add.reduceat(np.broadcast_to(counts, len(order))[order], firsts)
 
-        hashes = _key_hashes(word_hashes, self._keys)
+        hashes = key_hashes(word_hashes, self._keys)
         self._parts = known.parts_of(hashes)
         self._lots = hashes[self._stripes] + word_hashes[self._followers] % self._parts[self._stripes]
 
@@ -226,14 +226,6 @@ class _Stripes:
         return pa.table(columns).filter((totals >= min_count) | (self._parts > 1))
 
 
-def _key_hashes(word_hashes: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:
-    """A hash of each key that is the same in every task."""
-    hashes = word_hashes[keys[0]]
-    for codes in keys[1:]:
-        hashes = hashes * GOLDEN + word_hashes[codes]
-    return scramble(hashes)
-
-
 @dataclass(frozen=True)
 class _Frequent:
     """The frequent phrases of one ``length``: a filter of their hashes, and the ``parts`` of the ``common`` ones."""
