@@ -1,12 +1,12 @@
 """Nearest neighbours by inner product, from sorted projection arrays that are built once and spread over tasks.
 
-Vectors are range-partitioned by the signs of their projections, and each task cuts its range further into cells
-of bounded size; see :mod:`epiweave.llm.projections`. A query first visits the cell whose mean suits it best. Its
-k-th score there is a *floor*, which fixes how wide its windows have to be anywhere else. It is then sent only to
-the cells whose ranges those windows reach, and its answers are merged.
+Vectors are range-partitioned by the nearest of a small sample of *landmarks*, which are ordered along their
+projections. Each task cuts its range further into cells of bounded size; see :mod:`epiweave.llm.projections`. A query
+first visits the cell that promises most. Its k-th score there is a *floor*, which fixes how wide its windows have to
+be anywhere else. It is then sent only to the cells whose ranges those windows reach, and its answers are merged.
 
 The more clustered the vectors are, the fewer cells that is; among uniform ones it is all. Only the cells' small
-summaries meet every block of queries, and nothing is broadcast or collected.
+summaries meet every block of queries, and only the landmarks are collected.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +41,12 @@ from epiweave.workspace import materialize
 VECTORS_PER_CELL = 8192
 QUERIES_PER_BLOCK = 4096
 CELLS_PER_LIST = 1024
+LANDMARKS = 1024
 
 _CELLS_PER_RANGE = 4
-_SIGNS = 62
 _QUERIES_AT_ONCE = 8
-_CELL = "size long, longest double, mean array<double>, lows array<double>, highs array<double>, arrays binary"
+_CELL = """size long, longest double, mean array<double>, spread double, lows array<double>, highs array<double>,
+    arrays binary"""
 
 
 def nearest_neighbours(
@@ -73,13 +75,9 @@ def nearest_neighbours(
 
 def build_index(vectors: DataFrame, vectors_per_cell: int = VECTORS_PER_CELL) -> DataFrame:
     """A stored table of all usable vectors with a row per ``cell``. It can be saved, and searched again and again."""
-
-    @F.arrow_udf("long")
-    def signs(embeddings: pa.Array) -> pa.Array:
-        return pa.array((1 << np.arange(_SIGNS)) @ (project(matrix_of(embeddings))[:_SIGNS] > 0))
-
-    keyed = materialize(_usable(vectors).withColumn("signs", signs("embedding")), "vectors")
-    ordered = number_rows(keyed, [F.asc("signs"), F.asc("vec_id")])
+    vectors = _usable(vectors)
+    keyed = materialize(vectors.withColumn("landmark", _nearest_landmark(vectors)), "vectors")
+    ordered = number_rows(keyed, [F.asc("landmark"), F.asc("vec_id")])
     own_range = F.floor((F.col("position") - 1) / (vectors_per_cell * _CELLS_PER_RANGE)).alias("range")
     in_ranges = ordered.select(own_range, "vec_id", "embedding")
     cells = per_group(in_ranges, ["range"], partial(_build_cells, vectors_per_cell), _CELL)
@@ -122,6 +120,25 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & (extreme > 0) & (extreme < math.inf) & is_complete)
 
 
+def _nearest_landmark(vectors: DataFrame) -> Column:
+    sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(LANDMARKS).toArrow()
+    if not len(sample):
+        return F.lit(0)
+    landmarks = matrix_of(sample["embedding"])
+    landmarks = (landmarks / norms_of(landmarks)[:, None])[np.concatenate(list(cut_into_cells(landmarks, most=2)))]
+
+    @F.arrow_udf("long")
+    def nearest(embeddings: pa.Array) -> pa.Array:
+        return pa.array(_products(matrix_of(embeddings), landmarks).argmax(axis=1))
+
+    return nearest("embedding")
+
+
+def _products(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+    width = min(these.shape[1], those.shape[1])
+    return these[:, :width] @ those[:, :width].T
+
+
 def _build_cells(most: int, own_range: pa.Table) -> pa.Table:
     rows = own_range.sort_by("vec_id")
     ids, vectors = rows["vec_id"].to_numpy(), matrix_of(rows["embedding"])
@@ -150,12 +167,12 @@ def _route(index: DataFrame, queries: DataFrame, choose: Callable, lists: int, b
 
 
 def _most_promising(k: int, cells: pa.Table, block: pa.Table) -> tuple[np.ndarray, ...]:
-    """For each query, the cell of over k vectors with the best mean score. Ties, as among copies, are spread by lot."""
-    queries, means = matrix_of(block["query"]), matrix_of(cells["mean"])
-    width = min(queries.shape[1], means.shape[1])
+    """For each query, the cell where its k-th score is likely best. Ties, as among copies, are spread by lot."""
+    queries, sizes = matrix_of(block["query"]), cells["size"].to_numpy()
+    leads = [NormalDist().inv_cdf(1 - k / max(size, k + 1)) for size in sizes] * cells["spread"].to_numpy()
+    promises = _products(queries, matrix_of(cells["mean"])) + np.outer(norms_of(queries), leads)
     lots = scramble(scramble(block["number"].to_numpy().view(np.uint64))[:, None] + np.arange(len(cells), dtype="u8"))
-    promises = queries[:, :width] @ means[:, :width].T * (1 + lots * 2.0**-84)
-    promises[:, cells["size"].to_numpy() <= k] = -np.inf
+    promises = np.where(sizes > k, promises * (1 + lots * 2.0**-84), -np.inf)
     return np.arange(len(block)), promises.argmax(axis=1), promises.max(axis=1)
 
 

@@ -22,6 +22,8 @@ PROJECTIONS = 256
 
 _HALF_WINDOW = 1.5
 _WIDENING = 1.15
+# Windows this much too wide cost less than counting collisions twice.
+_WORTH_ONE_PASS = 1.03
 _LEAST_RADIUS = 0.01
 _PAGES = 128
 _PILOTS = 16
@@ -142,11 +144,13 @@ class Cell:
         return data.getvalue()
 
     def summary(self) -> dict[str, float | np.ndarray]:
-        """What it takes to send queries to the cell: its size, longest vector and mean, and each array's range."""
+        """What it takes to send queries to the cell, such as the ``spread`` of a coordinate and each array's range."""
+        longest = norms_of(self.vectors).max()
         return {
             "size": len(self.ids),
-            "longest": norms_of(self.vectors).max(),
+            "longest": longest,
             "mean": (self.vectors / len(self.ids)).sum(axis=0),
+            "spread": np.sqrt((self.vectors / longest).var(axis=0).mean()) * longest,
             "lows": self.page_lows[:, 0].astype(np.float64),
             "highs": self.page_highs[:, -1].astype(np.float64),
         }
@@ -186,7 +190,8 @@ class CollisionCounter:
         norms, centres, settled = norms_of(queries), project(queries), excluded.copy()
         width = min(queries.shape[1], self._vectors.shape[1])
         scores, going = np.full(settled.shape, -np.inf), np.arange(len(queries))
-        radii = np.fmin(radii_of(floors, norms, self._longest), self._first_radius)
+        radii = radii_of(floors, norms, self._longest)
+        radii = np.where(radii <= self._first_radius * _WORTH_ONE_PASS, radii, self._first_radius)
         while len(going):
             for query, is_frequent in zip(going, self._frequent(centres[:, going], radii)):
                 new = np.flatnonzero(is_frequent & ~settled[query])
