@@ -43,8 +43,8 @@ def by_counting_all(rows, max_words: int, min_count: int, subsumed_from: int) ->
 @pytest.fixture(scope="module")
 def rows():
     generator = random.Random(5)
-    parts = ["a", "B", "c", "É", "é", "\U0001f600", "\uff5e", "x\u00a0y", "New York", "to be or not to be", "e.g.", "z,"]
-    parts += ["\n", "\t", "?", "\x0b", *(f"w{number}" for number in range(12))]
+    parts = ["a", "B", "c", "É", "é", "\U0001f600", "\uff5e", "x\u00a0y", "New York", "to be or not to be"]
+    parts += ["e.g.", "z,", "\n", "\t", "?", "\x0b", *(f"w{number}" for number in range(12))]
     texts = [" ".join(generator.choices(parts, k=generator.randrange(120))) for _ in range(250)]
     texts += [*ODD_TEXTS, "la " * 50_000]
     made = [(number, text, generator.choice(["en", "en", "und", None, ""])) for number, text in enumerate(texts)]

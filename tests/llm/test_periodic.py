@@ -83,7 +83,8 @@ def test_very_long_texts_and_periods(spark):
     verse = " ".join(f"w{number}" for number in range(50_000))
     docs = documents(spark, [(1, "la " * 300_000 + "la di la da"), (2, f"so {' '.join([verse] * 4)} w0")])
     result = collapse_runs(docs)
-    assert rows_of(result, "runs", "text") == [([(0, 300_001, 1)], "la di la da"), ([(1, 200_001, 50_000)], f"so {verse} ")]
+    assert rows_of(result, "runs") == [([(0, 300_001, 1)],), ([(1, 200_001, 50_000)],)]
+    assert rows_of(result, "text") == [("la di la da",), (f"so {verse} ",)]
     assert "Exchange" not in plan_of(result)
 
 

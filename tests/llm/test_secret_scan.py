@@ -16,8 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documen
 from tests.support import frame, plan_of, rows_of, stop_at_commit, stored_rows
 
 KEY_ID, DIGITS = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2
-PIECES = ["password", "PassWD", "token", "api_key", "apikey", "ſecret", "=", ":", " ", "'", '"', "\n", "é", "\U0001f600"]
-PIECES += ["abcde", "f", "AKIA", "Z9", KEY_ID, KEY_ID[:-1], DIGITS[:23], "://me:", "@", "eyJa.eyJb.c"]
+PIECES = ["password", "PassWD", "token", "api_key", "apikey", "ſecret", "=", ":", " ", "'", '"', "\n", "é"]
+PIECES += ["abcde", "f", "AKIA", "Z9", KEY_ID, KEY_ID[:-1], DIGITS[:23], "://me:", "@", "eyJa.eyJb.c", "\U0001f600"]
 
 
 def searched(text: str | None, rules=RULES) -> list[tuple]:
