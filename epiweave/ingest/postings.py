@@ -51,12 +51,14 @@ class PostingHistory:
         checksum = F.bit_xor(F.xxhash64(F.struct(*WEEK_KEY, *VALUES).cast("string")))
         given = dict(postings.groupBy(day).agg(checksum).collect())
         due = [posted for posted in given if given[posted] != merged.get(posted)]
-        if self.table.exists():
-            if not due:
-                return
-            stored = self.table.read().select(*WEEK_KEY, F.explode("postings").alias("posted"), *VALUES)
-            postings = postings.where(day.isin(due)).unionByName(stored.where(~day.isin(due)))
-        self.table.replace(versions(postings), merged | given)
+
+        def renumbered(both: DataFrame) -> DataFrame:
+            each = both.withColumn("posted", F.explode("postings"))
+            return versions(each.where(F.col("version").isNull() | ~day.isin(due)))
+
+        if due or not self.table.exists():
+            arrived = versions(postings.where(day.isin(due))).withColumn("version", F.lit(None).cast("int"))
+            self.table.merge(arrived, renumbered, notes=merged | given)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("postings")

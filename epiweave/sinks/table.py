@@ -87,7 +87,9 @@ class StoredTable:
             manifest = self._versions.latest()
         self._write(rows, manifest, batch=batch, notes=notes)
 
-    def merge(self, rows: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, combine: Combine, batch: Batch | None = None, notes: dict[str, Any] | None = None
+    ) -> None:
         """Replace the months that ``rows`` fall in by ``combine`` of their old and new rows.
 
         ``combine`` must not move a row to another month.
@@ -99,7 +101,7 @@ class StoredTable:
         stored = self._read(manifest or {"schema": rows.schema.jsonValue()}, touched)
         # Starting from the stored side runs the merge in the table's session. A stream's own session
         # may have adaptive execution turned off.
-        self._write(combine(stored.unionByName(rows)), manifest, touched, batch)
+        self._write(combine(stored.unionByName(rows)), manifest, touched, batch, notes)
 
     def _to_fuse(self, folders: list[str]) -> list[str]:
         """Of a full partition, the newer half of the folders, and older ones unless they are far larger."""

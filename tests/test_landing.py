@@ -76,7 +76,7 @@ def test_a_feed_with_notes_over_several_lines_reads_the_same_split_or_whole(spar
 
 def test_files_of_all_kinds_share_a_folder(spark, tmp_path):
     (tmp_path / "long.csv").write_text("key_plot_id,sup_fips\n" + "a,1\n" * 200_000)
-    (tmp_path / "wide.csv.gz").write_bytes(gzip.compress(f'\n"{"x" * 9000}\n",sup_fips,key_plot_id,,\n0,2,b,,'.encode()))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f'\n"{"x" * 9000}\n",sup_fips,key_plot_id,,\n0,2,b,,'.encode()))
     (tmp_path / "50% [old].csv").write_bytes(b'_file,key_plot_id,sup_fips\r,"c\rd",3\r  \r')
     rows = read_csv_feed(spark, str(tmp_path), SITE_CROSSWALK)
     counts = [(site[0], *rest) for site, *rest in rows_of(rows.groupBy(*rows.columns).count())]
