@@ -1,3 +1,3 @@
 """Weave public-health surveillance feeds into dashboard-ready panels with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
