@@ -26,13 +26,12 @@ _LEAST_GAP = 0.01
 
 
 class Fit(NamedTuple):
-    """The working set's rows and their ``weights``, each example's score, and how hard the loss rises with it."""
+    """The working set's rows and their ``weights``, and how hard the loss rises with each example's score."""
 
     features: pa.Table
     weights: np.ndarray
     allowance: float
     thresholds: np.ndarray
-    scores: np.ndarray
     slopes: np.ndarray
 
 
@@ -98,4 +97,4 @@ def solve(features: pa.Table, grades: np.ndarray, lengths: np.ndarray) -> Fit:
         drift += 0.1 * (gradient - drift)
         spread += 0.05 * (gradient**2 - spread)
         np.maximum(values - 0.3 * (1 - step / _STEPS) * drift / (np.sqrt(spread) + 1e-8), floor, out=values)
-    return Fit(features, signs * sizes, float(allowance[0]), np.cumsum(gaps), scores, slopes)
+    return Fit(features, signs * sizes, float(allowance[0]), np.cumsum(gaps), slopes)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from epiweave.llm.arrays import distinct, lists_of, owners_of, places_in, scramble, window_hashes
 from epiweave.llm.columns import with_fields
-from epiweave.llm.ordinal import fit_ordinal, sigmoid, solve
+from epiweave.llm.ordinal import Fit, fit_ordinal, sigmoid, solve
 from epiweave.llm.texts import Words, hashes_of, over_texts, split_terms, valid_text
 from epiweave.operators.ordering import number_rows
 from epiweave.workspace import materialize
@@ -34,7 +34,7 @@ _LEAST_LIFT = 8
 # The penalties at a statistic of 10.
 _LASSO, _RIDGE = 0.1, 0.2
 _SHORT_TEXT_TERMS, _TYPICAL_TERMS = 32, 128
-_TELLING_WEIGHT = 0.05
+_TELLING_WEIGHT, _INSULT_WEIGHT = 0.05, 1
 
 
 def feature_of(phrase: str) -> int:
@@ -58,21 +58,26 @@ class SeverityModel:
 
     def weight_of(self, text: str) -> float:
         """What some words add to a score, by their terms, stems and pairs."""
-        return float(self._weigh(pa.array([text]))[0][0])
+        return float(self._weigh(pa.array([text]))[1].sum())
 
-    def _weigh(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's sum of weights and its number of distinct terms."""
+    def count_insults(self, texts: pa.StringArray) -> pa.Array:
+        """How many distinct terms and pairs of each text are clearly abusive."""
+        owners, weights, _ = self._weigh(texts)
+        return pa.array(np.bincount(owners[weights >= _INSULT_WEIGHT], minlength=len(texts)))
+
+    def _weigh(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text and the weight of each distinct term, with its stems, and pair; and each text's number of terms."""
         words, features, weights = split_terms(texts), np.array(self.features, np.int64), np.append(self.weights, 0.0)
         (terms, pairs, pair_owners), (owners, codes) = _hashes(words), words.sets()
-        of_terms = np.bincount(owners, sum(weights[places_in(forms, features)] for forms in terms)[codes], len(texts))
+        of_terms = sum(weights[places_in(forms, features)] for forms in terms)[codes]
         paired = pair_owners << 32 | places_in(pairs, features)
         pair_owners, places = np.divmod(distinct(paired[paired >= 0]), 1 << 32)
-        of_pairs = np.bincount(pair_owners, weights[places], len(texts))
-        return of_terms + of_pairs, np.bincount(owners, minlength=len(texts))
+        sizes = np.bincount(owners, minlength=len(texts))
+        return np.concatenate([owners, pair_owners]), np.concatenate([of_terms, weights[places]]), sizes
 
     def predict(self, texts: pa.StringArray) -> pa.StructArray:
-        weights, sizes = self._weigh(texts)
-        scores = weights - self.allowance * _doublings(sizes)
+        owners, weights, sizes = self._weigh(texts)
+        scores = np.bincount(owners, weights, len(texts)) - self.allowance * _doublings(sizes)
         above = sigmoid(scores[:, None] - np.array(self.thresholds))
         median = np.array(self.grades, np.int32)[(above >= 0.5).sum(axis=1)]
         expected = above @ np.diff(self.grades)
@@ -109,7 +114,7 @@ def fit_severity_model(
 
     Args:
         split_into: For labels that only tell toxic from clean: divide the toxic examples into this many
-            grades, of about equal size, by their weights under a model of those labels. Length makes none milder.
+            grades, of about equal size, by how many different insults a model of those labels finds in them.
         max_examples: The model is fitted on at most this many labelled documents, picked by a hash of the id.
     """
     labels = grades.where(F.col("doc_id").isNotNull() & (F.col("grade") >= 0)).groupBy("doc_id")
@@ -127,10 +132,15 @@ def fit_severity_model(
     if not fit.weights.any():
         return SeverityModel()
     if split_into > 1 and len(fit.thresholds) == 1:
-        labelled = _split_grade(labelled > 0, fit.scores + fit.allowance * lengths, split_into)
+        counted = examples.select("position", over_texts(_model(fit, labelled).count_insults, "long").alias("insults"))
+        labelled = _split_grade(labelled > 0, counted.toArrow().sort_by("position")["insults"].to_numpy(), split_into)
         fit = solve(fit.features.filter(abs(fit.weights) >= _TELLING_WEIGHT), labelled, lengths)
+    return _model(fit, labelled)
+
+
+def _model(fit: Fit, grades: np.ndarray) -> SeverityModel:
     kept = np.flatnonzero(fit.weights)
-    learned = fit.features["feature"].to_numpy()[kept], fit.weights[kept], np.unique(labelled), fit.thresholds
+    learned = fit.features["feature"].to_numpy()[kept], fit.weights[kept], np.unique(grades), fit.thresholds
     return SeverityModel(*(tuple(values.tolist()) for values in learned), fit.allowance)
 
 
@@ -185,9 +195,9 @@ def _telling_features(examples: DataFrame, is_toxic: np.ndarray) -> DataFrame:
     return materialize(listed, "features")
 
 
-def _split_grade(is_toxic: np.ndarray, scores: np.ndarray, grades: int) -> np.ndarray:
-    cuts = np.unique(np.quantile(scores[is_toxic], np.arange(1, grades) / grades, method="lower"))
-    return np.where(is_toxic, 1 + np.searchsorted(cuts, scores), 0)
+def _split_grade(is_toxic: np.ndarray, insults: np.ndarray, grades: int) -> np.ndarray:
+    cuts = np.unique(np.quantile(insults[is_toxic], np.arange(1, grades) / grades, method="lower"))
+    return np.where(is_toxic, 1 + np.searchsorted(cuts, insults), 0)
 
 
 def _doublings(sizes: np.ndarray) -> np.ndarray:
