@@ -148,7 +148,7 @@ def warn_about_ragged(records: DataFrame) -> None:
 def _scans(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     """The records as text. Each header needs a scan of its own, as Spark binds a scan by position."""
     first_line, spans_lines = F.col("first_line"), F.col("spans_lines")
-    needs_tracing = (spans_lines & F.col("is_split") | is_unfinished(first_line)).alias("needs_tracing")
+    needs_tracing = (spans_lines & F.col("is_large") | is_unfinished(first_line)).alias("needs_tracing")
     with cached(describe_files(spark, path)) as files:
         alike = files.groupBy(first_line, spans_lines, needs_tracing)
         # Spark is only given file names if the files differ in how they have to be read.

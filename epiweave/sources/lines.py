@@ -47,13 +47,17 @@ def _lines(text: DataFrame) -> DataFrame:
 
 
 def describe_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` with any text: its ``first_line``, whether a record ``spans_lines``, and if it ``is_split``."""
+    """Each ``file`` with any text: its ``first_line``, whether a record ``spans_lines``, and if it ``is_large``.
+
+    A large file can be split, and is longer than ``spark.sql.files.maxPartitionBytes`` lets one task read.
+    """
+    per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     lines = _lines(spark.read.text(path)).where(~is_blank(F.col("line")))
     # Collecting the splits also keeps this a hash aggregate; Spark would otherwise sort all lines to find the first.
     return lines.groupBy(F.col("_file").alias("file")).agg(
         F.min(F.struct("_split", "_serial", "line"))["line"].alias("first_line"),
         F.bool_or("outside").alias("spans_lines"),
-        (F.size(F.collect_set("_split")) > 1).alias("is_split"),
+        (F.array_max(F.collect_set("_split")) >= per_task).alias("is_large"),
     )
 
 
