@@ -18,6 +18,7 @@ from epiweave.plans.refresh import refresh_extracts
 from epiweave.session import build_session
 from epiweave.sinks.versions import Versions
 from epiweave.sources.feeds import PUBLISHED_FEEDS, FeedError
+from epiweave.workspace import scratch_space
 
 _FEEDS = {feed.name: feed for feed in PUBLISHED_FEEDS}
 
@@ -112,6 +113,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("epiweave").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
     try:
-        arguments.command(arguments)
+        with scratch_space():
+            arguments.command(arguments)
     except (FeedError, FileNotFoundError) as problem:
         raise SystemExit(f"epiweave: {problem}") from problem

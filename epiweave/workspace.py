@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A step's name, and what it makes of the table before it.
+Stage = tuple[str, Callable[[DataFrame], DataFrame]]
+
+# The tables that the innermost scratch space has written, if one is open.
+_Written = list[tuple[SparkSession, str]]
+_scratch: ContextVar[_Written | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -38,10 +50,52 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that losing an executor loses no work."""
+    """Compute ``rows`` once into the shared folder, so that losing an executor loses no work.
+
+    The table lasts until the :func:`scratch_space` around the call ends. Without one, it stays.
+    """
+    return _store(rows, purpose, _scratch.get())
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` has written meanwhile, also after a failure.
+
+    So write or collect results before leaving. Outputs, and the tables of other runs and threads, are never touched.
+    """
+    written: _Written = []
+    outer = _scratch.set(written)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for spark, folder in written:
+            try:
+                path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+                path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            except Py4JError:
+                log.warning("The intermediate table %s could not be removed", folder)
+
+
+def materialize_stages(rows: DataFrame, stages: Sequence[Stage]) -> DataFrame:
+    """Run each stage on the stored result of the one before, and return the last one's stored result.
+
+    As soon as a result is stored, the one before it and the stage's own intermediate tables are removed. So the
+    shared folder holds the work of one stage at a time.
+    """
+    if not stages:
+        return rows
+    (name, last), outer = stages[-1], _scratch.get()
+    with scratch_space():
+        return _store(last(materialize_stages(rows, stages[:-1])), name, outer)
+
+
+def _store(rows: DataFrame, purpose: str, written: _Written | None) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, purpose)
     rows.write.parquet(folder)
+    if written is not None:
+        written.append((spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 

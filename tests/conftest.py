@@ -46,6 +46,14 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def new_shared_tables(spark):
+    """List the purposes of what the shared folder has gained since the test began."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    return lambda: sorted(path.name.rpartition("-")[0] for path in set(shared.iterdir()) - before)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables, one subfolder per size."""
