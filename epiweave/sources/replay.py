@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.operators.copies import COPIES, expand_copies
+from epiweave.operators.differences import copies_gained
 from epiweave.sinks.versions import Versions
 from epiweave.sources.feeds import Feed
 from epiweave.sources.tables import read_stream
+from epiweave.workspace import materialize, scratch_space
+
+log = logging.getLogger(__name__)
 
 BATCHES = 3
 
@@ -27,15 +33,32 @@ def cut_into_batches(rows: DataFrame, arrival: str, batches: int = BATCHES) -> l
 
 
 def replay(rows: DataFrame, feed: Feed, arrival: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """A stream that delivers exactly ``rows``, in ``arrival`` order, in about ``batches`` batches.
+    """A stream that delivers each of ``rows`` once, in ``arrival`` order, in about ``batches`` batches.
 
-    The rows are copied into ``folder`` only the first time, so that a stopped stream can resume.
+    The stream reads a copy in ``folder``. A later call adds only the rows that the copy lacks, backdated ones and
+    further repeats included, so a resumed stream takes in what is new. A delivered row cannot be taken back: those
+    that the feed has lost since are counted in a warning.
     """
     spark = rows.sparkSession
     copy = Versions(spark, f"{folder}/{feed.name}")
+
+    def deliver(due: DataFrame, target: str) -> None:
+        for batch in cut_into_batches(due, arrival, batches):
+            batch.write.parquet(target, mode="append")
+
+    def delivered() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(copy.current_folder())
+
     if not copy.latest():
         with copy.next_folder() as target:
-            for batch in cut_into_batches(rows, arrival, batches):
-                batch.write.parquet(target, mode="append")
-    files = len(spark.read.schema(rows.schema).parquet(copy.current_folder()).inputFiles())
-    return read_stream(spark, copy.current_folder(), feed, max(files // batches, 1))
+            deliver(rows, target)
+    else:
+        # The copy is its own record of progress, so what a stopped call has not added is simply still due.
+        with scratch_space():
+            changes, copies = materialize(copies_gained(delivered(), rows, arrival), "undelivered"), F.col(COPIES)
+            gained, lost = changes.agg(F.sum(F.greatest(copies, F.lit(0))), -F.sum(F.least(copies, F.lit(0)))).first()
+            if lost:
+                log.warning("Feed %s has lost %d rows that were delivered already; they still count", feed.name, lost)
+            if gained:
+                deliver(expand_copies(changes.where(copies > 0)), copy.current_folder())
+    return read_stream(spark, copy.current_folder(), feed, max(len(delivered().inputFiles()) // batches, 1))

@@ -2,8 +2,9 @@
 
 The stored feed is replayed in arrival order, in several micro-batches, and the job's final table is
 returned. Tables and checkpoint go to ``output``, by default a new folder in the shared working
-folder; run a job again with the same ``output`` to resume it. To follow a live folder instead, give
-the job's class a stream from :func:`epiweave.sources.tables.read_stream`.
+folder; run a job again with the same ``output`` to resume it, or to take in the rows that the feed has
+gained. To follow a live folder instead, give the job's class a stream from
+:func:`epiweave.sources.tables.read_stream`.
 """
 
 from __future__ import annotations
