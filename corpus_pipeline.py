@@ -7,6 +7,8 @@ whole texts, however long, and turns an empty table into an empty table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from epiweave.llm.mixing import draw_mix
 from epiweave.llm.near_duplicates import drop_near_duplicates
 from epiweave.llm.repeats import remove_repeats
 from epiweave.llm.toxicity import drop_toxic
-from epiweave.workspace import materialize
+from epiweave.workspace import materialize_stages
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,8 +80,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each one's result in the shared working folder."""
+    """Apply all stages to the folder's documents. Each result lies in the shared folder until the next is stored."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return materialize_stages(docs, [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES])
