@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from epiweave.llm import jobs
 from epiweave.session import build_session
+from epiweave.workspace import scratch_space
 
 JOBS = {
     job.__name__: job
@@ -39,11 +40,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, options = JOBS[arguments.job], {"ledger": arguments.ledger} if arguments.ledger else {}
     if options and job is not jobs.document_secrets:
         parser.error(f"{arguments.job} keeps no ledger")
-    result = job(build_session(arguments.master), arguments.tables, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show()
+    with scratch_space():
+        result = job(build_session(arguments.master), arguments.tables, **options)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show()
 
 
 if __name__ == "__main__":
