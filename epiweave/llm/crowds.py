@@ -1,6 +1,6 @@
 """Settle the links within a *crowd*, a mass of texts that share hot buckets, without trying all its pairs.
 
-Each text is described by its *differences* from the crowd's *core*, the shingles that most of the crowd has. With a
+Each text is described by its *differences* from the crowd's *core*, the shingles that are usual in the crowd. With a
 threshold of p/q, a text's *slack* is (q - p) * shingles - (q + p) * differences, and two texts are linked exactly if
 
     one slack + the other slack + 2 * (q + p) * differences that both have >= 0.
@@ -9,6 +9,10 @@ So a pair whose slacks add up to 0 or more is linked for certain. Such links, as
 counted from a histogram of slacks. Any other pair needs differences in common, and then has one among the rarest of
 each text (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Each such difference gets a bucket of its own, which
 pages that share nothing but a template never enter. The choice of the core changes the cost and never the result.
+
+A crowd can hold several *families*, such as groups of near copies that share a template. Each lies far from the
+crowd's core and close to one of its own, so its inner links are settled as if it were a crowd by itself. Between
+families, a difference that only one of them has is worth no more than one that only one text has.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiweave.functions.columns import unless
 from epiweave.llm.minhash import NO_BAND, Similarity
 from epiweave.llm.texts import over_texts
 from epiweave.operators.graph import connected_components
@@ -25,30 +30,86 @@ from epiweave.workspace import materialize
 _VOTERS = 15
 # Differences that more than one in this many of a crowd have share one bucket, as theirs would mostly overlap.
 _COMMON_ONE_IN = 64
+# So do those that one family *owns*: at most one in this many of the texts that have them is outside the family.
+_OUTSIDE_ONE_IN = 16
 
 
 def find_crowds(hot_members: DataFrame) -> DataFrame:
-    """The ``crowd`` of each ``node`` in a hot ``bucket``. Such a bucket lies wholly within one crowd."""
+    """The ``crowd`` and likely ``family`` of each ``node`` in a hot ``bucket``, which lies wholly within one crowd."""
     rows = hot_members.withColumn("first", F.min("bucket").over(Window.partitionBy("node")))
     crowds = connected_components(rows.select(F.array("first", "bucket").alias("members")).distinct())
-    return rows.where("bucket = first").join(crowds.toDF("first", "crowd"), "first").select("node", "crowd")
+    placed = rows.where("bucket = first").join(crowds.toDF("first", "crowd"), "first").select("node", "crowd")
+    return placed.join(_likely_families(hot_members), "node")
+
+
+def _likely_families(hot_members: DataFrame) -> DataFrame:
+    """Label propagation: nodes and buckets take each other's commonest ``family``, with the ``support`` that it has."""
+
+    def commonest(labels: DataFrame, by: str) -> DataFrame:
+        votes = join_on_keys(hot_members, labels, labels.columns[:1]).groupBy(by, "family").count()
+        return votes.groupBy(by).agg(
+            F.min(F.struct(-F.col("count"), "family"))["family"].alias("family"), F.max("count").alias("support")
+        )
+
+    leaders = hot_members.groupBy("bucket").agg(F.min("node").alias("family"))
+    return commonest(commonest(commonest(leaders, "node"), "bucket"), "node")
 
 
 def with_differences(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace the ``text`` of each member of a ``crowd`` by its ``size``, its ``differences`` and its ``slack``."""
-    shingles, core = over_texts(similarity.shingle_lists, "array<long>"), F.coalesce("core", F.array())
-    turn = F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("node")))
-    voters = texts.withColumn("turn", turn).where(F.col("turn") <= _VOTERS)
-    voters = voters.withColumn("voters", F.count("*").over(Window.partitionBy("crowd")))
-    votes = voters.withColumn("shingle", F.explode(shingles)).groupBy("crowd", "voters", "shingle").count()
-    cores = votes.where("2 * count > voters").groupBy("crowd").agg(F.collect_list("shingle").alias("core"))
-
-    compared = texts.join(materialize(cores, "cores"), "crowd", "left").withColumn("own", shingles)
-    differences = F.concat(F.array_except("own", core), F.array_except(core, "own"))
-    described = compared.withColumns({"size": F.size("own").cast("long"), "differences": differences})
+    """Replace the ``text`` of each member of a ``crowd`` by its ``size``, its ``differences`` and its ``slack``.
+
+    A text keeps its ``family`` only if its ``family_differences`` would gain it over a quarter of the greatest slack.
+    """
+    shingles, (p, q) = over_texts(similarity.shingle_lists, "array<long>"), similarity.ratio
+    turn = F.row_number().over(Window.partitionBy("crowd", "family").orderBy(F.desc("support"), F.xxhash64("node")))
+    voters = texts.withColumn("turn", turn).where(F.col("turn") <= _VOTERS).withColumn("core", shingles)
+    family_cores = _majorities(voters, "crowd", "family")
+    cores = _majorities(family_cores, "crowd")
+    other_cores = family_cores.join(cores, ["crowd", "core"], "left_anti").selectExpr("family", "core AS family_core")
+
+    def differences(core: Column) -> Column:
+        return F.concat(F.array_except("own", core), F.array_except(core, "own"))
+
+    compared = texts.join(cores, "crowd", "left").join(other_cores, "family", "left").withColumn("own", shingles)
+    described = compared.withColumns(
+        {
+            "size": F.size("own").cast("long"),
+            "differences": differences(F.coalesce("core", F.array())),
+            "family_differences": differences(F.col("family_core")),
+        }
+    )
+    gain = _slack("family_differences", similarity) - _slack("differences", similarity)
+    family = F.when(4 * gain > (q - p) * F.col("size"), F.col("family"))
+    described = described.withColumns({"slack": _slack("differences", similarity), "family": family})
+    return materialize(described.drop("text", "own", "core", "family_core", "support"), "differences")
+
+
+def _majorities(voters: DataFrame, *by: str) -> DataFrame:
+    """Each group's ``core``: the shingles that are in the cores of more than half of its voters."""
+    sizes = voters.groupBy(*by).agg(F.count("*").alias("voters"))
+    votes = voters.select(*by, F.explode("core").alias("shingle")).groupBy(*by, "shingle").count()
+    elected = join_on_keys(votes, sizes, by).where("2 * count > voters")
+    return materialize(elected.groupBy(*by).agg(F.sort_array(F.collect_list("shingle")).alias("core")), "cores")
+
+
+def _slack(differences: str, similarity: Similarity) -> Column:
     p, q = similarity.ratio
-    slack = (q - p) * F.col("size") - (q + p) * F.size("differences").cast("long")
-    return materialize(described.withColumn("slack", slack).drop("text", "own", "core"), "differences")
+    return (q - p) * F.col("size") - (q + p) * F.array_size(differences).cast("long")
+
+
+def settle(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The ``certain_links`` of the crowds and of their families, and the ``doubtful_buckets`` of all other links.
+
+    A pair within a family is judged only there, so what the crowd has counted for it is taken off again.
+    """
+    links, buckets = [certain_links(members)], [doubtful_buckets(members, similarity)]
+    kin = members.where("family IS NOT NULL").withColumns({"crowd": F.col("family"), "family": F.expr("bigint(NULL)")})
+    if not kin.isEmpty():
+        at_home = kin.withColumn("differences", F.col("family_differences"))
+        at_home = at_home.withColumn("slack", _slack("differences", similarity))
+        links += [certain_links(kin).withColumn("links", -F.col("links")), certain_links(at_home)]
+        buckets.append(doubtful_buckets(at_home, similarity))
+    return materialize(stack(links), "links"), materialize(stack(buckets), "doubtful")
 
 
 def certain_links(members: DataFrame) -> DataFrame:
@@ -66,54 +127,75 @@ def certain_links(members: DataFrame) -> DataFrame:
 
 
 def doubtful_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Buckets in which all other links of a crowd meet, with each member's ``earlier`` buckets, rarest first.
+    """Buckets in which a crowd's other links meet, unless within a family, with each member's ``earlier`` buckets.
 
-    A pair belongs to the first bucket that it shares. If it is linked, at least one of the two ``is_open`` there.
+    A pair belongs to the rarest bucket that it shares. If it is linked, at least one of the two ``is_open`` there.
+    That holds for the far texts, for the nearer ones and for those outside the owning family, so the fewest are opened.
     """
-    entries, load = materialize(_rarest_differences(members, similarity), "prefixes"), F.col("load")
+    entries = materialize(_rarest_differences(members, similarity), "prefixes")
+    sides = {"far_load": F.col("slack") < 0, "near_load": F.col("as_nearer"), "outside_load": F.col("is_outside")}
     buckets = entries.groupBy("bucket").agg(
         F.min("rarity").alias("rarity"),
         F.min("node").alias("first"),
         F.bit_xor(F.xxhash64("node")).alias("company"),
         F.count("*").alias("texts"),
-        F.sum(F.when(F.col("slack") < 0, load)).alias("far_load"),
-        F.sum(F.when(F.col("as_nearer"), load)).alias("near_load"),
+        *(F.sum(F.when(side, F.col("load"))).alias(load) for load, side in sides.items()),
     )
     # Of buckets with the very same members, only the rarest can have a pair of its own.
-    rarest = F.min(F.struct("rarity", "bucket", "far_load", "near_load")).alias("rarest")
+    rarest = F.min(F.struct("rarity", "bucket", *sides)).alias("rarest")
     buckets = buckets.where("texts > 1").groupBy("first", "company", "texts").agg(rarest).select("rarest.*").dropna()
     before = Window.partitionBy("node").orderBy("rarity", "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    is_open = F.when(F.col("near_load") < F.col("far_load"), F.col("as_nearer")).otherwise(F.col("slack") < 0)
-    earlier = F.collect_list("bucket").over(before)
+    is_open = F.coalesce(*(F.when(F.col(load) == F.least(*sides), side) for load, side in sides.items()))
     placed = join_on_keys(entries.drop("rarity"), buckets, ["bucket"])
-    return placed.select("bucket", "node", "load", "crowd", "slack", earlier.alias("earlier"), is_open.alias("is_open"))
+    placed = placed.withColumns({"earlier": F.collect_list("bucket").over(before), "is_open": is_open})
+    return placed.select("bucket", "node", "load", "crowd", "family", "slack", "earlier", "is_open")
 
 
 def _rarest_differences(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The buckets of the shared differences that could be the rarest which a text has in common with a linked one.
 
-    Fewer qualify ``as_nearer``, that is, if the other text has no more slack.
+    Fewer qualify ``as_nearer``, that is, if the other text has no more slack. Owned differences count as the rarest.
+    Those that share a bucket lie side by side in this order, so buckets come in the same order as their differences.
     """
     (p, q), slack = similarity.ratio, F.col("slack")
-    crowds = members.groupBy("crowd").agg(F.min(slack), F.max(slack), F.count("*"))
-    in_doubt = join_on_keys(members, crowds.toDF("crowd", "low", "high", "texts"), ["crowd"]).where("slack + low < 0")
-    # The fewest differences in common with any linked text: by the crowd's most slack, and by the text's own size.
+    crowds = members.groupBy("crowd").agg(F.min(slack), F.max(slack), F.max(F.when(slack < 0, slack)), F.count("*"))
+    crowds = crowds.toDF("crowd", "low", "high", "high_far", "texts")
+    in_doubt = join_on_keys(members, crowds, ["crowd"]).where("slack + low < 0")
+    # The fewest differences in common with a linked text in doubt: by the most slack it can have, and by size.
+    best = F.when(slack < 0, F.col("high")).otherwise(F.col("high_far"))
     needed = F.greatest(
-        F.ceil(-(slack + F.col("high")) / (2 * (q + p))), F.size("differences") - F.floor((q - p) * F.col("size") / p)
+        F.ceil(-(slack + best) / (2 * (q + p))), F.size("differences") - F.floor((q - p) * F.col("size") / p)
     )
 
-    def bucket_of(*columns: str) -> Column:
-        return F.shiftleft(F.xxhash64(*columns), 8).bitwiseOR(NO_BAND)
-
     held = in_doubt.withColumn("shingle", F.explode("differences"))
-    held = held.select("node", bucket_of("crowd", "shingle").alias("bucket"))
-    rarities = held.groupBy("bucket").agg(F.count("*").alias("rarity"))
-    shared = join_on_keys(held, rarities.where("rarity > 1"), ["bucket"])
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("rarity"), F.desc("bucket")))
+    held = held.select("node", "family", _bucket_of("crowd", "shingle").alias("difference"))
+    shared = join_on_keys(held, _shared_differences(held), ["difference"])
+    place = F.row_number().over(Window.partitionBy("node").orderBy(*map(F.desc, ("rarity", "bucket", "difference"))))
     facts = in_doubt.select("node", "crowd", "load", "slack", "texts", needed.alias("needed"))
     prefixes = shared.withColumn("place", place).join(facts, "node").where("place >= needed")
-    bucket = F.when(F.col("rarity") * _COMMON_ONE_IN > F.col("texts"), bucket_of("crowd")).otherwise(F.col("bucket"))
-    as_nearer = slack + F.col("place").cast("long") * (q + p) >= 0
-    return prefixes.groupBy("node", "crowd", "load", "slack", bucket.alias("bucket")).agg(
-        F.min("rarity").alias("rarity"), F.bool_or(as_nearer).alias("as_nearer")
+    bucket = F.when(F.col("rarity") * _COMMON_ONE_IN > F.col("texts"), _bucket_of("crowd")).otherwise(F.col("bucket"))
+    return prefixes.groupBy("node", "crowd", "family", "load", "slack", bucket.alias("bucket")).agg(
+        F.min("rarity").alias("rarity"),
+        F.bool_or(slack + F.col("place").cast("long") * (q + p) >= 0).alias("as_nearer"),
+        F.bool_or(unless(F.col("family") == F.col("owner"))).alias("is_outside"),
     )
+
+
+def _shared_differences(held: DataFrame) -> DataFrame:
+    """Each ``difference`` that more than one text or family has, with its ``rarity``, ``bucket`` and any ``owner``."""
+    only_family = F.when(F.min("family") == F.max("family"), F.min("family"))
+    inside = F.when(only_family.isNotNull(), F.count("family")).otherwise(1)
+    holders = held.groupBy("difference").agg(
+        F.count("*").alias("texts"), (F.count("*") - inside).alias("outside"), only_family.alias("family")
+    )
+    is_owned = (F.col("outside") * _OUTSIDE_ONE_IN <= F.col("texts")) & F.col("family").isNotNull()
+    return holders.where("outside > 0").select(
+        "difference",
+        F.when(is_owned, 0).otherwise(F.col("texts")).alias("rarity"),
+        F.when(is_owned, _bucket_of("family", F.lit("owned"))).otherwise(F.col("difference")).alias("bucket"),
+        F.when(is_owned, F.col("family")).alias("owner"),
+    )
+
+
+def _bucket_of(*columns: str | Column) -> Column:
+    return F.shiftleft(F.xxhash64(*columns), 8).bitwiseOR(NO_BAND)

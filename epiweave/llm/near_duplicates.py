@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from epiweave.functions.columns import unused_name
 from epiweave.functions.measures import clamp, lenient_sum, varies
 from epiweave.llm.columns import with_lookup
-from epiweave.llm.crowds import certain_links, doubtful_buckets, find_crowds, with_differences
+from epiweave.llm.crowds import find_crowds, settle, with_differences
 from epiweave.llm.minhash import Similarity
 from epiweave.llm.texts import WORD, over_texts, valid_text
 from epiweave.llm.tiles import TILE, screen, verify
@@ -38,7 +38,7 @@ LEADING_BLOCKS = 4
 # A bucket that fills more of a block than this is hot.
 HOT_LOAD = 0.25
 
-_CROWD = {"crowd": "long", "slack": "long", "earlier": "array<long>"}
+_CROWD = {"crowd": "long", "family": "long", "slack": "long", "earlier": "array<long>"}
 _LINKS = "node long, peer long, links long"
 
 
@@ -127,13 +127,13 @@ class _Join:
         keyed = self._docs.select(_row_key(_digest(), F.col("doc_id")).alias("row_key"), "text")
         texts = keyed.join(materialize(crowded, "crowds"), "row_key").dropDuplicates(["row_key"]).drop("row_key")
         described = with_differences(materialize(texts, "crowd-texts"), self._similarity)
-        self.certain_links.append(materialize(certain_links(described), "links"))
+        certain, doubtful = settle(described, self._similarity)
+        self.certain_links.append(certain)
 
         cold = self.members.drop("crowd").join(described.select("node", "crowd"), "node", "left")
         mixed = cold.groupBy("bucket").agg((varies("crowd") | F.min("crowd").isNull()).alias("is_mixed"))
         cold = join_on_keys(cold, mixed.where("is_mixed"), ["bucket"], "left_semi")
-        doubtful = _in_blocks(materialize(doubtful_buckets(described, self._similarity), "doubtful"))
-        self.members = materialize(stack([cold, doubtful]), "members")
+        self.members = materialize(stack([cold, _in_blocks(doubtful)]), "members")
 
     def links(self, members: DataFrame) -> DataFrame:
         """Compare each bucket's first ``open_blocks`` with all its blocks, and sum ``links`` by node and ``peer``."""

@@ -49,17 +49,24 @@ def _plausible_pairs(similarity: Similarity, members: pa.Table) -> np.ndarray:
     values, needed = similarity.band_values(members["signature"].combine_chunks()), similarity.needed_matches()
     band = members["bucket"].to_numpy() & 255
     band[band == NO_BAND] = -1
-    crowds, slacks = (members[name].fill_null(0).to_numpy() for name in ("crowd", "slack"))
-    has_crowd, kept = members["crowd"].is_valid().to_numpy(), []
+    slacks, kept = members["slack"].fill_null(0).to_numpy(), []
+    crowds, families = (_group_numbers(members[name]) for name in ("crowd", "family"))
     for part in portions(partners, _CELLS_AT_ONCE):
         left, right = np.repeat(rows[part], partners[part]), ranges(first_partner[part], partners[part])
-        # Pairs within a crowd are left to its own buckets, which in turn skip those that are linked for certain.
-        within_crowd = has_crowd[left] & has_crowd[right] & (crowds[left] == crowds[right])
-        is_due = np.where(band[left] < 0, within_crowd & (slacks[left] + slacks[right] < 0), ~within_crowd)
+        # Pairs within a crowd are left to its own buckets. These skip certain links, and leave a family's to its own.
+        within_crowd = crowds[left] == crowds[right]
+        in_doubt = (slacks[left] + slacks[right] < 0) & (families[left] != families[right])
+        is_due = np.where(band[left] < 0, within_crowd & in_doubt, ~within_crowd)
         kept.append(similarity.prune(values, np.stack([left, right])[:, is_due], band, needed).astype(np.int32))
     return _not_met_earlier(members, np.hstack(kept))
 
 
+def _group_numbers(groups: pa.ChunkedArray) -> np.ndarray:
+    """Equal numbers for rows of the same group, and one of its own for each row without a group."""
+    numbers = groups.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    return np.where(numbers < 0, -1 - np.arange(len(numbers), dtype=np.int32), numbers)
+
+
 def _by_tile(members: pa.Table, pairs: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """Where each tile with any pairs starts and stops, and those pairs counted from its start."""
     tiles = _tile_offsets(members)

@@ -113,6 +113,40 @@ def test_tile_rows_grow_in_proportion_to_near_copies_and_to_pages_of_a_template(
     assert tile_rows[1] < len(texts)
 
 
+def test_links_within_and_between_families_match_brute_force(spark, sent):
+    """Groups on one template: far apart, on the threshold of each other and certain; with hybrids between them."""
+    generator = random.Random(23)
+    template, endings = prose(generator, 120), [prose(generator, length) for length in (6, 12, 14, 30, 30, 45)]
+    endings.append(f"{endings[3]} {prose(generator, 25)}")
+    edits = [1] * 40 + [2] * 24 + [3] * 6
+    texts = [edited(generator, f"{template} {ending}", count) for ending in endings for count in edits]
+    for first, second in combinations(map(str.split, endings), 2):
+        cut = generator.randrange(len(first))
+        texts.append(" ".join([template, *first[:cut], *second[generator.randrange(len(second) // 2) :]]))
+    texts += [template, *(f"{template} {ending}" for ending in endings), *texts[::40]]
+    rows = list(enumerate(texts))
+    expected, result = by_brute_force(rows), similarity_classes(documents(spark, rows), texts_per_block=32)
+    assert Counter(rows_of(result, "doc_id", "text", "class_id", "n_links")) == expected
+    assert sent[0].select("family").dropna().distinct().count() >= 3
+    kept = drop_near_duplicates(documents(spark, rows), texts_per_block=8)
+    assert rows_of(kept, "doc_id") == sorted({(class_id,) for _, _, class_id, _ in expected})
+
+
+def test_tile_rows_grow_in_proportion_to_several_large_groups_on_one_template(spark, sent):
+    generator, tile_rows = random.Random(24), []
+    template = prose(generator, 200)
+    originals = [f"{template} {prose(generator, 50)}" for _ in range(3)]
+    for size in (250, 1000):
+        groups = dict(zip(originals, (size, 2 * size, 5 * size)))
+        texts = [edited(generator, original, 1) for original, copies in groups.items() for _ in range(copies)]
+        texts += [f"{' '.join(original.split()[:220])} {prose(generator, 40)}" for original in originals]
+        result = similarity_classes(documents(spark, enumerate(texts)), texts_per_block=128)
+        assert dict(rows_of(result.groupBy("n_links").count())) == {0: 3} | {n - 1: n for n in groups.values()}
+        tile_rows.append(sum(table.count() for table in sent[-2:]))
+    assert tile_rows[1] <= 5 * tile_rows[0]
+    assert tile_rows[1] < 3 * len(texts)
+
+
 def test_dropping_a_large_group_of_near_copies_takes_work_in_proportion_to_it(spark, sent):
     generator = random.Random(20)
     original = prose(generator, 300)
