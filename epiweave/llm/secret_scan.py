@@ -17,8 +17,10 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epiweave.functions.columns import quoted
 from epiweave.llm.columns import with_lookup
 from epiweave.llm.texts import valid_text
+from epiweave.operators.joins import join_on_keys
 from epiweave.sinks.table import StoredTable
 from epiweave.workspace import estimated_bytes, materialize
 
@@ -162,6 +164,32 @@ class BlobLedger:
         return placed.groupBy("blob", "rules").agg(findings.alias("findings"))
 
 
+def exposures(scanned: DataFrame, path: str = "path", version: str = "version") -> DataFrame:
+    """From a scan of a history, a row for each ``path`` and ``kind`` of secret that it has ever held.
+
+    It has the ``first_version`` and ``last_version`` with such a secret, how many ``versions`` have one, and
+    ``is_current`` if the path's newest version does. A secret that was taken out again is still in the history, and
+    has to be revoked all the same.
+
+    The column ``version`` must sort by age, as a commit time does. A null version is the oldest, and a null path is a
+    path of its own. Rows of one path and version count once, and other columns are ignored. No row gives no row.
+    """
+    named = F.col(quoted(path)).alias("path"), F.struct(F.col(quoted(version)).alias("name")).alias("version")
+    history = materialize(scanned.select(*named, F.array_distinct("secrets.kind").alias("kinds")), "history")
+    held = history.select("path", "version", F.explode("kinds").alias("kind")).distinct()
+    spans = held.groupBy("path", "kind").agg(
+        F.min("version").alias("first"), F.max("version").alias("last"), F.count("*").alias("versions")
+    )
+    return join_on_keys(spans, history.groupBy("path").agg(F.max("version").alias("newest")), ["path"]).select(
+        "path",
+        "kind",
+        F.col("first.name").alias("first_version"),
+        F.col("last.name").alias("last_version"),
+        "versions",
+        (F.col("last") == F.col("newest")).alias("is_current"),
+    )
+
+
 def _content() -> Column:
     return F.coalesce(valid_text(), F.lit(""))
 

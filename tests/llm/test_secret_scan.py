@@ -10,7 +10,7 @@ from dataclasses import replace
 import pytest
 
 from epiweave.llm import jobs, jobs_sql, secret_scan
-from epiweave.llm.secret_scan import BASE_RULES, RULES, BlobLedger, Rule
+from epiweave.llm.secret_scan import BASE_RULES, RULES, BlobLedger, Rule, exposures
 from tests.compare import assert_same_table, run_sql
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns
 from tests.support import frame, plan_of, rows_of, stop_at_commit, stored_rows
@@ -92,6 +92,20 @@ def test_an_edited_rule_runs_alone_and_retires_its_old_findings(spark, tmp_path)
     assert runs == [(1, 1), (3, 3)]
 
 
+def test_exposures_tell_removed_secrets_from_current_ones(spark, tmp_path):
+    history = [("a.cfg", 1, "clean"), ("a.cfg", 2, f"token=hunter22 {KEY_ID}"), ("a.cfg", 4, f"{KEY_ID} {KEY_ID}")]
+    history += [("a.cfg", 3, "token=hunter23")] * 2 + [("b.py", None, KEY_ID), ("b.py", 1, None), (None, None, DIGITS)]
+    versions = with_clashing_columns(frame(spark, "file string, commit bigint, text string", history))
+    scan = BlobLedger(spark, str(tmp_path)).scan(versions)
+    assert rows_of(exposures(scan, "file", "commit")) == [
+        ("a.cfg", "access", 2, 4, 2, True),
+        ("a.cfg", "assign", 2, 3, 2, False),
+        ("b.py", "access", None, None, 1, False),
+        (None, "hex", None, None, 1, True),
+    ]
+    assert exposures(scan.limit(0), "file", "commit").collect() == []
+
+
 def test_a_stopped_scan_records_nothing(spark, tmp_path):
     ledger, docs = BlobLedger(spark, f"{tmp_path}/ledger"), documents(spark, [(1, KEY_ID)])
     with stop_at_commit("ledger", 1), pytest.raises(InterruptedError):
