@@ -99,5 +99,6 @@ def test_each_stage_of_the_pipeline_acts_on_what_was_planted_for_it(spark, tmp_p
     assert rows_of(tokens, "doc_id", "round_trips") == [(doc_id, True) for (doc_id,) in rows_of(docs, "doc_id")]
 
 
-def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
+def test_the_pipeline_runs_on_an_empty_corpus_and_keeps_only_its_result(spark, tmp_path, new_shared_tables):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
+    assert new_shared_tables() == ["bpe_encoding"]
