@@ -17,15 +17,21 @@ families, a difference that only one of them has is worth no more than one that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import unless
+from epiweave.llm.columns import per_group
 from epiweave.llm.minhash import NO_BAND, Similarity
-from epiweave.llm.texts import over_texts
+from epiweave.llm.texts import over_texts, without_nulls
 from epiweave.operators.graph import connected_components
 from epiweave.operators.joins import join_on_keys, stack
-from epiweave.workspace import materialize
+from epiweave.workspace import cached, materialize
 
 _VOTERS = 15
 # Differences that more than one in this many of a crowd have share one bucket, as theirs would mostly overlap.
@@ -34,25 +40,28 @@ _COMMON_ONE_IN = 64
 _OUTSIDE_ONE_IN = 16
 
 
-def find_crowds(hot_members: DataFrame) -> DataFrame:
-    """The ``crowd`` and likely ``family`` of each ``node`` in a hot ``bucket``, which lies wholly within one crowd."""
-    rows = hot_members.withColumn("first", F.min("bucket").over(Window.partitionBy("node")))
-    crowds = connected_components(rows.select(F.array("first", "bucket").alias("members")).distinct())
-    placed = rows.where("bucket = first").join(crowds.toDF("first", "crowd"), "first").select("node", "crowd")
-    return placed.join(_likely_families(hot_members), "node")
-
+def find_crowds(hot_members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``node`` is in a hot ``bucket``, with their ``crowd``, likely ``family`` and its ``support``.
 
-def _likely_families(hot_members: DataFrame) -> DataFrame:
-    """Label propagation: nodes and buckets take each other's commonest ``family``, with the ``support`` that it has."""
+    Families come from label propagation: a node votes for the commonest ``leader`` of its buckets, a bucket takes the
+    commonest vote of its nodes, and a node the commonest choice of its buckets. As a node casts the same vote in all
+    its buckets, the counted votes also show which buckets overlap, so each lies wholly within one crowd.
+    """
+    family = F.min(F.struct(-F.col("count"), "family"))["family"].alias("family")
+    with cached(_votes(hot_members)) as votes:
+        crowds = connected_components(votes.select(F.array("leader", "family").alias("members")))
+        choices = join_on_keys(votes, crowds.toDF("leader", "crowd"), ["leader"]).groupBy("bucket", "crowd").agg(family)
+        offered = join_on_keys(hot_members.select("node", "bucket"), choices, ["bucket"]).repartition("node")
+        offers = offered.groupBy("node", "crowd", "family").count()
+        placed = offers.groupBy("node", "crowd").agg(family, F.max("count").alias("support"))
+        return materialize(placed.join(texts, "node"), "crowds")
 
-    def commonest(labels: DataFrame, by: str) -> DataFrame:
-        votes = join_on_keys(hot_members, labels, labels.columns[:1]).groupBy(by, "family").count()
-        return votes.groupBy(by).agg(
-            F.min(F.struct(-F.col("count"), "family"))["family"].alias("family"), F.max("count").alias("support")
-        )
 
-    leaders = hot_members.groupBy("bucket").agg(F.min("node").alias("family"))
-    return commonest(commonest(commonest(leaders, "node"), "bucket"), "node")
+def _votes(hot_members: DataFrame) -> DataFrame:
+    """The ``count`` of each bucket's nodes that vote for each ``family``. A node has at most one row for each band."""
+    counted = hot_members.repartition("node").withColumn("led", F.count("*").over(Window.partitionBy("node", "leader")))
+    vote = F.first("leader").over(Window.partitionBy("node").orderBy(F.desc("led"), "leader"))
+    return counted.withColumn("family", vote).groupBy("bucket", "leader", "family").count()
 
 
 def with_differences(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -61,10 +70,13 @@ def with_differences(texts: DataFrame, similarity: Similarity) -> DataFrame:
     A text keeps its ``family`` only if its ``family_differences`` would gain it over a quarter of the greatest slack.
     """
     shingles, (p, q) = over_texts(similarity.shingle_lists, "array<long>"), similarity.ratio
-    turn = F.row_number().over(Window.partitionBy("crowd", "family").orderBy(F.desc("support"), F.xxhash64("node")))
-    voters = texts.withColumn("turn", turn).where(F.col("turn") <= _VOTERS).withColumn("core", shingles)
-    family_cores = _majorities(voters, "crowd", "family")
-    cores = _majorities(family_cores, "crowd")
+    family_cores = _cores(
+        texts,
+        ["crowd", "family"],
+        [F.desc("support"), F.xxhash64("node")],
+        lambda voters: similarity.shingle_lists(without_nulls(voters["text"])),
+    )
+    cores = _cores(family_cores, ["crowd"], [F.xxhash64("family")], lambda voters: voters["core"])
     other_cores = family_cores.join(cores, ["crowd", "core"], "left_anti").selectExpr("family", "core AS family_core")
 
     def differences(core: Column) -> Column:
@@ -84,12 +96,20 @@ def with_differences(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(described.drop("text", "own", "core", "family_core", "support"), "differences")
 
 
-def _majorities(voters: DataFrame, *by: str) -> DataFrame:
-    """Each group's ``core``: the shingles that are in the cores of more than half of its voters."""
-    sizes = voters.groupBy(*by).agg(F.count("*").alias("voters"))
-    votes = voters.select(*by, F.explode("core").alias("shingle")).groupBy(*by, "shingle").count()
-    elected = join_on_keys(votes, sizes, by).where("2 * count > voters")
-    return materialize(elected.groupBy(*by).agg(F.sort_array(F.collect_list("shingle")).alias("core")), "cores")
+def _cores(
+    members: DataFrame, by: list[str], order: list[Column], shingles_of: Callable[[pa.Table], pa.Array]
+) -> DataFrame:
+    """Each group's ``core``: the shingles that more than half of its first few members have."""
+
+    def elect(voters: pa.Table) -> pa.Table:
+        shingles, votes = np.unique(pc.list_flatten(shingles_of(voters)).to_numpy(), return_counts=True)
+        core = pa.array([shingles[2 * votes > len(voters)]], pa.list_(pa.int64()))
+        return voters.select(by).slice(0, 1).append_column("core", core)
+
+    turn = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    voters = members.withColumn("turn", turn).where(F.col("turn") <= _VOTERS)
+    schema = ", ".join([*(f"{name} long" for name in by), "core array<long>"])
+    return materialize(per_group(voters, by, elect, schema), "cores")
 
 
 def _slack(differences: str, similarity: Similarity) -> Column:
@@ -103,13 +123,15 @@ def settle(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     A pair within a family is judged only there, so what the crowd has counted for it is taken off again.
     """
     links, buckets = [certain_links(members)], [doubtful_buckets(members, similarity)]
-    kin = members.where("family IS NOT NULL").withColumns({"crowd": F.col("family"), "family": F.expr("bigint(NULL)")})
+    # Crowds and families are both named after a node, so a family takes a negative name to keep its buckets apart.
+    as_crowd = {"crowd": -1 - F.col("family"), "family": F.lit(None).cast("long")}
+    kin = members.where("family IS NOT NULL").withColumns(as_crowd)
     if not kin.isEmpty():
         at_home = kin.withColumn("differences", F.col("family_differences"))
         at_home = at_home.withColumn("slack", _slack("differences", similarity))
         links += [certain_links(kin).withColumn("links", -F.col("links")), certain_links(at_home)]
         buckets.append(doubtful_buckets(at_home, similarity))
-    return materialize(stack(links), "links"), materialize(stack(buckets), "doubtful")
+    return stack(links), stack(buckets)
 
 
 def certain_links(members: DataFrame) -> DataFrame:
@@ -131,6 +153,7 @@ def doubtful_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     A pair belongs to the rarest bucket that it shares. If it is linked, at least one of the two ``is_open`` there.
     That holds for the far texts, for the nearer ones and for those outside the owning family, so the fewest are opened.
+    They make up the ``open_load`` of the whole ``bucket_load``.
     """
     entries = materialize(_rarest_differences(members, similarity), "prefixes")
     sides = {"far_load": F.col("slack") < 0, "near_load": F.col("as_nearer"), "outside_load": F.col("is_outside")}
@@ -139,16 +162,18 @@ def doubtful_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("node").alias("first"),
         F.bit_xor(F.xxhash64("node")).alias("company"),
         F.count("*").alias("texts"),
+        F.sum("load").alias("bucket_load"),
         *(F.sum(F.when(side, F.col("load"))).alias(load) for load, side in sides.items()),
     )
     # Of buckets with the very same members, only the rarest can have a pair of its own.
-    rarest = F.min(F.struct("rarity", "bucket", *sides)).alias("rarest")
+    rarest = F.min(F.struct("rarity", "bucket", "bucket_load", *sides)).alias("rarest")
     buckets = buckets.where("texts > 1").groupBy("first", "company", "texts").agg(rarest).select("rarest.*").dropna()
     before = Window.partitionBy("node").orderBy("rarity", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     is_open = F.coalesce(*(F.when(F.col(load) == F.least(*sides), side) for load, side in sides.items()))
     placed = join_on_keys(entries.drop("rarity"), buckets, ["bucket"])
     placed = placed.withColumns({"earlier": F.collect_list("bucket").over(before), "is_open": is_open})
-    return placed.select("bucket", "node", "load", "crowd", "family", "slack", "earlier", "is_open")
+    loads = "load", F.least(*sides).alias("open_load"), "bucket_load"
+    return placed.select("bucket", "node", "crowd", "family", "slack", "earlier", "is_open", *loads)
 
 
 def _rarest_differences(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +88,8 @@ class Similarity:
         packed = pa.array([signature.tobytes() for signature in signatures], pa.binary())
         return pa.StructArray.from_arrays([packed, counts], ["signature", "shingles"])
 
-    def needed_matches(self) -> list[int]:
+    @cache
+    def needed_matches(self) -> tuple[int, ...]:
         """After each band, the fewest equal values that leave a pair at least the tolerated chance.
 
         The prior on a pair's similarity is uniform, and values of different shingles agree once in 256.
@@ -104,7 +106,7 @@ class Similarity:
                     break
                 matches += 1
             needed.append(matches)
-        return needed
+        return tuple(needed)
 
     def band_values(self, signatures: pa.Array) -> np.ndarray:
         """The signatures as one 64-bit number per band and text."""
@@ -112,7 +114,7 @@ class Similarity:
         padded[:, :, : self.rows] = bytes_of(signatures)[0].reshape(-1, self.bands, self.rows).swapaxes(0, 1)
         return padded.view(np.uint64)[:, :, 0]
 
-    def prune(self, values: np.ndarray, pairs: np.ndarray, met_in: np.ndarray, needed: list[int]) -> np.ndarray:
+    def prune(self, values: np.ndarray, pairs: np.ndarray, met_in: np.ndarray, needed: tuple[int, ...]) -> np.ndarray:
         """The ``pairs`` of texts that stay plausible through all bands.
 
         Similar texts meet in many bands. So that a pair counts once, it is also dropped unless the band

@@ -15,13 +15,14 @@ only, and after that only the texts that are still outside its main class are co
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import unused_name
-from epiweave.functions.measures import clamp, lenient_sum, varies
+from epiweave.functions.measures import clamp, varies
 from epiweave.llm.columns import with_lookup
 from epiweave.llm.crowds import find_crowds, settle, with_differences
 from epiweave.llm.minhash import Similarity
@@ -31,8 +32,8 @@ from epiweave.operators.graph import connected_components
 from epiweave.operators.joins import join_on_keys, stack
 from epiweave.workspace import materialize
 
-# Powers of two, so that the shares of a block that texts take add up exactly, in any order.
 TEXTS_PER_BLOCK = 1 << 10
+# A power of two, so that the shares of a block that texts take add up exactly, in any order.
 SHINGLES_PER_BLOCK = 1 << 19
 LEADING_BLOCKS = 4
 # A bucket that fills more of a block than this is hot.
@@ -52,10 +53,10 @@ def similarity_classes(
     Texts of any length are compared whole, other columns are kept, and an empty table gives an empty table.
     """
     join = _Join(docs, similarity, texts_per_block)
-    links = stack([*join.certain_links, join.links(join.members)])
+    links = join.links(join.members, *join.certain_links)
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    classes = join.classes(_components(links)).join(degrees, "node", "left").select("digest", "class_id", n_links)
+    classes = join.classes(_components(links).join(degrees, "node", "left")).select("digest", "class_id", n_links)
     return with_lookup(
         docs,
         _digest(),
@@ -77,9 +78,10 @@ def drop_near_duplicates(
     kept, and an empty table gives an empty table.
     """
     join = _Join(docs, similarity, texts_per_block)
-    leading = join.members.withColumn("open_blocks", F.least("open_blocks", F.lit(LEADING_BLOCKS)))
-    links = stack([*join.certain_links, join.links(leading)])
-    unfinished = join.members.where(F.col("open_blocks") > LEADING_BLOCKS)
+    members = materialize(join.members, "members") if join.certain_links else join.members
+    leading = members.withColumn("open_blocks", F.least("open_blocks", F.lit(LEADING_BLOCKS)))
+    links = join.links(leading, *join.certain_links)
+    unfinished = members.where(F.col("open_blocks") > LEADING_BLOCKS)
     if not unfinished.isEmpty():
         links = links.unionByName(join.links(_opened_for_strays(unfinished, _components(links))))
 
@@ -114,18 +116,19 @@ class _Join:
         self._docs, self._similarity = docs.select("doc_id", valid_text().alias("text")), similarity
         self.texts = _distinct_texts(docs, similarity)
         self.certain_links: list[DataFrame] = []
-        load = clamp(F.col("shingles") / SHINGLES_PER_BLOCK, 1 / texts_per_block, 1).alias("load")
+        least_load = math.ceil(SHINGLES_PER_BLOCK / texts_per_block) / SHINGLES_PER_BLOCK
+        load = clamp(F.col("shingles") / SHINGLES_PER_BLOCK, least_load, 1).alias("load")
         members = _band_members(self.texts, similarity, load)
-        hot, cold = members.where("is_hot"), members.where("NOT is_hot").drop("is_hot")
+        hot, cold = members.where("is_hot"), members.where("NOT is_hot").drop("is_hot", "leader")
         one_tile = {"block": F.lit(0), "blocks": F.lit(1), "open_blocks": F.lit(1)}
         self.members = cold.withColumns({**one_tile, **{name: F.lit(None).cast(kind) for name, kind in _CROWD.items()}})
         if not hot.isEmpty():
-            self._settle_crowds(find_crowds(hot).join(self.texts.select("node", "row_key", "copies", load), "node"))
+            self._settle_crowds(find_crowds(hot, self.texts.select("node", "row_key", "copies", load)))
 
     def _settle_crowds(self, crowded: DataFrame) -> None:
         """Replace the hot buckets, and others that lie within one crowd, by certain links and the crowds' buckets."""
         keyed = self._docs.select(_row_key(_digest(), F.col("doc_id")).alias("row_key"), "text")
-        texts = keyed.join(materialize(crowded, "crowds"), "row_key").dropDuplicates(["row_key"]).drop("row_key")
+        texts = keyed.join(crowded, "row_key").dropDuplicates(["row_key"]).drop("row_key")
         described = with_differences(materialize(texts, "crowd-texts"), self._similarity)
         certain, doubtful = settle(described, self._similarity)
         self.certain_links.append(certain)
@@ -133,20 +136,22 @@ class _Join:
         cold = self.members.drop("crowd").join(described.select("node", "crowd"), "node", "left")
         mixed = cold.groupBy("bucket").agg((varies("crowd") | F.min("crowd").isNull()).alias("is_mixed"))
         cold = join_on_keys(cold, mixed.where("is_mixed"), ["bucket"], "left_semi")
-        self.members = materialize(stack([cold, _in_blocks(doubtful)]), "members")
+        self.members = stack([cold, _in_blocks(doubtful)])
 
-    def links(self, members: DataFrame) -> DataFrame:
-        """Compare each bucket's first ``open_blocks`` with all its blocks, and sum ``links`` by node and ``peer``."""
+    def links(self, members: DataFrame, *known: DataFrame) -> DataFrame:
+        """Compare each bucket's first ``open_blocks`` with all its blocks.
+
+        The ``links`` that are found and those already ``known`` are summed by node and ``peer``.
+        """
         partners = F.when(F.col("block") < F.col("open_blocks"), F.col("blocks")).otherwise(F.col("open_blocks"))
         placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
         tiles = placed.select("node", "bucket", "block", low, high, *_CROWD)
-        signed = tiles.join(self.texts.select("node", "signature"), "node")
-        plausible = _in_tile_order(signed).mapInArrow(partial(screen, self._similarity), tiles.schema)
-        described = plausible.join(self.texts.select("node", "signature", "copies", "row_key"), "node")
-        fetched = described.join(_distinct_rows(self._docs, "row_key"), "row_key").drop("row_key", "doc_id")
+        signed = tiles.join(self.texts.select("node", "signature", "copies", "row_key"), "node")
+        plausible = _in_tile_order(signed).mapInArrow(partial(screen, self._similarity), signed.schema)
+        fetched = plausible.join(_distinct_rows(self._docs, "row_key"), "row_key").drop("row_key", "doc_id")
         found = _in_tile_order(fetched).mapInArrow(partial(verify, self._similarity), _LINKS)
-        return materialize(found.groupBy("node", "peer").agg(F.sum("links").alias("links")), "links")
+        return materialize(stack([found, *known]).groupBy("node", "peer").agg(F.sum("links").alias("links")), "links")
 
     def classes(self, components: DataFrame) -> DataFrame:
         """The texts with their ``class_id``, and whether each ``leads`` its class."""
@@ -171,32 +176,33 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _band_members(texts: DataFrame, similarity: Similarity, load: Column) -> DataFrame:
-    """Each ``node``, with its ``load``, in each ``bucket`` that it shares, and whether that bucket ``is_hot``."""
+    """Each ``node``, with its ``load``, in each ``bucket`` that it shares.
+
+    A row also tells whether its bucket ``is_hot``, and has the bucket's smallest node as its ``leader``.
+    """
     values = F.col("signature").substr(F.col("band") * similarity.rows + 1, F.lit(similarity.rows))
     banded = texts.select("*", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band"))
-    members = banded.select("node", F.shiftleft(F.xxhash64(values), 8).bitwiseOR(F.col("band")).alias("bucket"))
+    members = banded.select("node", load, F.shiftleft(F.xxhash64(values), 8).bitwiseOR(F.col("band")).alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(join_on_keys(members, shared, ["bucket"]).join(texts.select("node", load), "node"), "buckets")
+    members = materialize(join_on_keys(members, shared, ["bucket"]), "buckets")
 
     buckets = members.groupBy("bucket").agg(
         (F.sum("load") > HOT_LOAD).alias("is_hot"),
-        F.min("node").alias("first"),
+        F.min("node").alias("leader"),
         F.bit_xor(F.xxhash64("node")).alias("company"),
     )
     # Of buckets with the very same members, only the one of the earliest band can have a pair of its own.
     earliest = F.min_by("bucket", F.col("bucket").bitwiseAND(255))
-    buckets = buckets.groupBy("first", "company", "is_hot").agg(earliest.alias("bucket")).select("bucket", "is_hot")
+    buckets = buckets.groupBy("leader", "company", "is_hot").agg(earliest.alias("bucket")).drop("company")
     return materialize(members.join(buckets, "bucket"), "members")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Give each member a ``block`` of its bucket's ``blocks``: one of the first ``open_blocks`` if it ``is_open``."""
-    is_open, kinds = F.col("is_open"), {"open_blocks": True, "closed_blocks": False}
-    loads = {name: lenient_sum(F.when(is_open == kind, F.col("load"))) for name, kind in kinds.items()}
-    counts = members.groupBy("bucket").agg(*(F.ceil(load).cast("int").alias(name) for name, load in loads.items()))
-    block = F.when(is_open, _one_of("open_blocks")).otherwise(F.col("open_blocks") + _one_of("closed_blocks"))
-    placed = join_on_keys(members.drop(*kinds), counts, ["bucket"])
-    return placed.withColumns({"block": block, "blocks": F.col("open_blocks") + F.col("closed_blocks")})
+    loads = {"open_blocks": F.col("open_load"), "closed_blocks": F.col("bucket_load") - F.col("open_load")}
+    counted = members.withColumns({name: F.ceil(load).cast("int") for name, load in loads.items()})
+    block = F.when(F.col("is_open"), _one_of("open_blocks")).otherwise(F.col("open_blocks") + _one_of("closed_blocks"))
+    return counted.withColumns({"block": block, "blocks": F.col("open_blocks") + F.col("closed_blocks")})
 
 
 def _one_of(blocks: str) -> Column:
@@ -211,8 +217,13 @@ def _opened_for_strays(members: DataFrame, components: DataFrame) -> DataFrame:
     mains = loads.groupBy("bucket").agg(
         F.max_by("component", "load").alias("main"), (F.sum("load") - F.max("load")).alias("stray_load")
     )
-    is_stray = F.when(F.col("stray_load") < F.col("open_blocks"), F.col("component") != F.col("main"))
-    reopened = join_on_keys(members, mains, ["bucket"]).withColumn("is_open", F.coalesce(is_stray, "is_open"))
+    are_fewer = F.col("stray_load") < F.col("open_blocks")
+    reopened = join_on_keys(members, mains, ["bucket"]).withColumns(
+        {
+            "is_open": F.when(are_fewer, F.col("component") != F.col("main")).otherwise(F.col("is_open")),
+            "open_load": F.when(are_fewer, F.col("stray_load")).otherwise(F.col("open_load")),
+        }
+    )
     return _in_blocks(materialize(reopened, "strays")).where("open_blocks > 0")
 
 

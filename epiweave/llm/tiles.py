@@ -89,7 +89,7 @@ def screen(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
     for members in _whole_tiles(batches):
         is_paired = np.zeros(len(members), bool)
         is_paired[_plausible_pairs(similarity, members)] = True
-        yield from members.drop_columns("signature").filter(is_paired).to_batches()
+        yield from members.filter(is_paired).to_batches()
 
 
 def verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
