@@ -30,7 +30,7 @@ from epiweave.llm.columns import per_group
 from epiweave.llm.minhash import NO_BAND, Similarity
 from epiweave.llm.texts import over_texts, without_nulls
 from epiweave.operators.graph import connected_components
-from epiweave.operators.joins import join_on_keys, stack
+from epiweave.operators.joins import join_on_keys, stack, without_broadcast
 from epiweave.workspace import cached, materialize
 
 _VOTERS = 15
@@ -51,7 +51,8 @@ def find_crowds(hot_members: DataFrame, texts: DataFrame) -> DataFrame:
     with cached(_votes(hot_members)) as votes:
         crowds = connected_components(votes.select(F.array("leader", "family").alias("members")))
         choices = join_on_keys(votes, crowds.toDF("leader", "crowd"), ["leader"]).groupBy("bucket", "crowd").agg(family)
-        offered = join_on_keys(hot_members.select("node", "bucket"), choices, ["bucket"]).repartition("node")
+        members = without_broadcast(hot_members.select("node", "bucket"))
+        offered = join_on_keys(members, choices, ["bucket"]).repartition("node")
         offers = offered.groupBy("node", "crowd", "family").count()
         placed = offers.groupBy("node", "crowd").agg(family, F.max("count").alias("support"))
         return materialize(placed.join(texts, "node"), "crowds")
@@ -170,7 +171,7 @@ def doubtful_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = buckets.where("texts > 1").groupBy("first", "company", "texts").agg(rarest).select("rarest.*").dropna()
     before = Window.partitionBy("node").orderBy("rarity", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     is_open = F.coalesce(*(F.when(F.col(load) == F.least(*sides), side) for load, side in sides.items()))
-    placed = join_on_keys(entries.drop("rarity"), buckets, ["bucket"])
+    placed = join_on_keys(without_broadcast(entries.drop("rarity")), buckets, ["bucket"])
     placed = placed.withColumns({"earlier": F.collect_list("bucket").over(before), "is_open": is_open})
     loads = "load", F.least(*sides).alias("open_load"), "bucket_load"
     return placed.select("bucket", "node", "crowd", "family", "slack", "earlier", "is_open", *loads)
@@ -185,7 +186,7 @@ def _rarest_differences(members: DataFrame, similarity: Similarity) -> DataFrame
     (p, q), slack = similarity.ratio, F.col("slack")
     crowds = members.groupBy("crowd").agg(F.min(slack), F.max(slack), F.max(F.when(slack < 0, slack)), F.count("*"))
     crowds = crowds.toDF("crowd", "low", "high", "high_far", "texts")
-    in_doubt = join_on_keys(members, crowds, ["crowd"]).where("slack + low < 0")
+    in_doubt = join_on_keys(without_broadcast(members), crowds, ["crowd"]).where("slack + low < 0")
     # The fewest differences in common with a linked text in doubt: by the most slack it can have, and by size.
     best = F.when(slack < 0, F.col("high")).otherwise(F.col("high_far"))
     needed = F.greatest(
@@ -194,7 +195,7 @@ def _rarest_differences(members: DataFrame, similarity: Similarity) -> DataFrame
 
     held = in_doubt.withColumn("shingle", F.explode("differences"))
     held = held.select("node", "family", _bucket_of("crowd", "shingle").alias("difference"))
-    shared = join_on_keys(held, _shared_differences(held), ["difference"])
+    shared = join_on_keys(without_broadcast(held), _shared_differences(held), ["difference"])
     place = F.row_number().over(Window.partitionBy("node").orderBy(*map(F.desc, ("rarity", "bucket", "difference"))))
     facts = in_doubt.select("node", "crowd", "load", "slack", "texts", needed.alias("needed"))
     prefixes = shared.withColumn("place", place).join(facts, "node").where("place >= needed")

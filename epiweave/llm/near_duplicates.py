@@ -29,7 +29,7 @@ from epiweave.llm.minhash import Similarity
 from epiweave.llm.texts import WORD, over_texts, valid_text
 from epiweave.llm.tiles import TILE, screen, verify
 from epiweave.operators.graph import connected_components
-from epiweave.operators.joins import join_on_keys, stack
+from epiweave.operators.joins import join_on_keys, stack, without_broadcast
 from epiweave.workspace import materialize
 
 TEXTS_PER_BLOCK = 1 << 10
@@ -135,7 +135,7 @@ class _Join:
 
         cold = self.members.drop("crowd").join(described.select("node", "crowd"), "node", "left")
         mixed = cold.groupBy("bucket").agg((varies("crowd") | F.min("crowd").isNull()).alias("is_mixed"))
-        cold = join_on_keys(cold, mixed.where("is_mixed"), ["bucket"], "left_semi")
+        cold = join_on_keys(cold, without_broadcast(mixed.where("is_mixed")), ["bucket"], "left_semi")
         self.members = stack([cold, _in_blocks(doubtful)])
 
     def links(self, members: DataFrame, *known: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ class _Join:
         partners = F.when(F.col("block") < F.col("open_blocks"), F.col("blocks")).otherwise(F.col("open_blocks"))
         placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-        tiles = placed.select("node", "bucket", "block", low, high, *_CROWD)
+        tiles = without_broadcast(placed.select("node", "bucket", "block", low, high, *_CROWD))
         signed = tiles.join(self.texts.select("node", "signature", "copies", "row_key"), "node")
         plausible = _in_tile_order(signed).mapInArrow(partial(screen, self._similarity), signed.schema)
         fetched = plausible.join(_distinct_rows(self._docs, "row_key"), "row_key").drop("row_key", "doc_id")
@@ -184,7 +184,7 @@ def _band_members(texts: DataFrame, similarity: Similarity, load: Column) -> Dat
     banded = texts.select("*", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band"))
     members = banded.select("node", load, F.shiftleft(F.xxhash64(values), 8).bitwiseOR(F.col("band")).alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(join_on_keys(members, shared, ["bucket"]), "buckets")
+    members = materialize(join_on_keys(without_broadcast(members), shared, ["bucket"]), "buckets")
 
     buckets = members.groupBy("bucket").agg(
         (F.sum("load") > HOT_LOAD).alias("is_hot"),
@@ -194,7 +194,7 @@ def _band_members(texts: DataFrame, similarity: Similarity, load: Column) -> Dat
     # Of buckets with the very same members, only the one of the earliest band can have a pair of its own.
     earliest = F.min_by("bucket", F.col("bucket").bitwiseAND(255))
     buckets = buckets.groupBy("leader", "company", "is_hot").agg(earliest.alias("bucket")).drop("company")
-    return materialize(members.join(buckets, "bucket"), "members")
+    return materialize(without_broadcast(members).join(buckets, "bucket"), "members")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -218,7 +218,7 @@ def _opened_for_strays(members: DataFrame, components: DataFrame) -> DataFrame:
         F.max_by("component", "load").alias("main"), (F.sum("load") - F.max("load")).alias("stray_load")
     )
     are_fewer = F.col("stray_load") < F.col("open_blocks")
-    reopened = join_on_keys(members, mains, ["bucket"]).withColumns(
+    reopened = join_on_keys(without_broadcast(members), mains, ["bucket"]).withColumns(
         {
             "is_open": F.when(are_fewer, F.col("component") != F.col("main")).otherwise(F.col("is_open")),
             "open_load": F.when(are_fewer, F.col("stray_load")).otherwise(F.col("open_load")),

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from epiweave.llm import near_duplicates
+from epiweave.llm import crowds, near_duplicates
 from epiweave.llm.minhash import Similarity
 from epiweave.llm.near_duplicates import drop_near_duplicates, similarity_classes
+from epiweave.workspace import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -20,7 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -189,3 +191,14 @@ def test_the_default_bands_almost_never_miss():
     assert Similarity().miss_chance() < 1e-6
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=1.5)
+
+
+def test_tables_with_many_rows_for_each_text_are_never_broadcast(spark, monkeypatch):
+    generator, plans = random.Random(5), []
+    for module in (near_duplicates, crowds):
+        monkeypatch.setattr(module, "materialize", lambda *table: plans.append(plan_of(table[0])) or materialize(*table))
+    original = prose(generator, 200)
+    docs = documents(spark, list(enumerate(edited(generator, original, 1) for _ in range(20))))
+    assert rows_of(drop_near_duplicates(docs, texts_per_block=16), "doc_id") == [(0,)]
+    joins = re.findall(r"(\w+Join) \[(?:coalesce\()?(bucket|difference)#", "".join(plans))
+    assert set(joins) == {("SortMergeJoin", "bucket"), ("SortMergeJoin", "difference")}
