@@ -12,7 +12,7 @@ from epiweave.parameters import Parameters
 from epiweave.plans.jobs import county_directory
 from epiweave.quality.jobs import feed_schema_drift, refresh_row_accounting
 from epiweave.sinks.table import StoredTable
-from tests.support import day, rows_of, wide_row, write_feeds
+from tests.support import day, plan_of, rows_of, wide_row, write_feeds
 
 
 def test_each_detail_of_a_county_comes_from_the_best_row_that_has_it(spark, tmp_path):
@@ -100,3 +100,10 @@ def test_published_and_stored_rows_add_up_to_each_feed(spark, odd_dir, tmp_path)
     for extract, feed, rows in counts.collect():
         lost = StoredTable(spark, f"{tmp_path}/{feed}").read().where(F.col("extract_name") == extract)
         assert rows + lost.count() == spark.read.parquet(f"{odd_dir}/{feed}.parquet").count()
+
+
+def test_rows_are_traced_without_broadcasting_the_keys_of_every_day(spark, odd_dir, tmp_path):
+    plan = plan_of(refresh_row_accounting(spark, odd_dir, str(tmp_path)))
+    by_day = [line for line in plan.splitlines() if "Join " in line and "date" in line]
+    assert len(by_day) == 9
+    assert all("SortMergeJoin" in line for line in by_day)
