@@ -3,23 +3,36 @@
 Spark cuts a large file into *splits* at line ends. A line end is a record's end unless it lies within quotes,
 which a task cannot tell from its own split. So each split is traced twice at once, as if it began outside quotes
 and as if it began within them. One small row per split is then enough to settle which of the two holds.
+Lines are traced as they are read, a batch at a time, so no task sorts or holds a split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epiweave.workspace import materialize
 
+# Send the tracing along with the tasks, so that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Whole fields, and then a quoted one that does not end. As in Spark's reader, only a leading quote opens a field.
 _LEFT_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 # The two ways in which a line or a split can begin.
 _STARTS = {"outside": False, "within": True}
 
+_TRACED_LINES = "_file string, _split long, _serial long, line string, " + ", ".join(
+    f"{start} boolean, continues_{start} boolean, begun_{start} long" for start in _STARTS
+)
+
 
 def place_in_file() -> list[Column]:
     """A scanned row's ``_file``, the first byte of its ``_split``, and a ``_serial`` that has no gaps in a split."""
@@ -68,13 +81,8 @@ def is_unfinished(line: Column) -> Column:
 
 def whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each ``record`` of files with LF or CRLF line ends, with its ``_file`` and its ``_serial`` there, from 0."""
-    in_split = Window.partitionBy("_file", "_split").orderBy("_serial")
-    lines = _traced(_lines(spark.read.text(list(paths), lineSep="\n")), in_split)
-    for start, is_open in _STARTS.items():
-        continues = F.lag(start, 1, is_open).over(in_split)
-        begun = F.count_if(~F.col(f"continues_{start}") & ~is_blank(F.col("line"))).over(_so_far(in_split))
-        lines = lines.withColumn(f"continues_{start}", continues).withColumn(f"begun_{start}", begun)
-    lines = materialize(lines, "lines")
+    lines = _lines(spark.read.text(list(paths), lineSep="\n")).withColumn("blank", is_blank(F.col("line")))
+    lines = materialize(lines.mapInArrow(_trace_lines, _TRACED_LINES), "lines")
 
     settled = lines.join(materialize(_settled_splits(lines), "splits"), ["_file", "_split"]).select(
         "_file",
@@ -88,6 +96,35 @@ def whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return longer.union(single).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
 
 
+def _trace_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`_traced` for the lines of each split, which a scan yields in order.
+
+    For both starts, a line also learns whether it ``continues`` a record, and how many have ``begun`` up to it.
+    """
+    split = None
+    for lines in _cut_at_splits(batches):
+        if (place := (lines["_file"][0].as_py(), lines["_split"][0].as_py())) != split:
+            split, is_open, records = place, dict(_STARTS), dict.fromkeys(_STARTS, 0)
+        outside, within, blank = (lines[name].to_numpy(zero_copy_only=False) for name in (*_STARTS, "blank"))
+        swaps = np.cumsum(outside & ~within)
+        fixed_at = np.maximum.accumulate(np.where(outside == within, np.arange(len(lines)), -1))
+        traced = {name: lines[name] for name in ("_file", "_split", "_serial", "line")}
+        for start in _STARTS:
+            ends_open = (np.where(fixed_at < 0, is_open[start], (outside + swaps)[fixed_at]) + swaps) % 2 == 1
+            continues = np.append(is_open[start], ends_open[:-1])
+            begun = records[start] + np.cumsum(~continues & ~blank)
+            traced |= {start: ends_open, f"continues_{start}": continues, f"begun_{start}": begun}
+            is_open[start], records[start] = ends_open[-1], begun[-1]
+        yield pa.record_batch(traced)
+
+
+def _cut_at_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        moves = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("_file", "_split")))
+        edges = [0, *(np.flatnonzero(moves.to_numpy(zero_copy_only=False)) + 1).tolist(), len(batch)]
+        yield from (batch[start:stop] for start, stop in zip(edges, edges[1:]))
+
+
 def _so_far(rows: WindowSpec) -> WindowSpec:
     return rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -18,8 +18,9 @@ from epiweave.sources.feeds import CASES_COUNTY_WIDE, CASES_STATE, SITE_CROSSWAL
 from epiweave.sources.landing import load_csv_feed, parse_csv_feed, read_csv_feed, write_csv
 from epiweave.sources.lines import whole_records
 from epiweave.sources.tables import read_table
+from epiweave.workspace import materialize
 from tests.compare import assert_same_rows
-from tests.support import day, rows_of, write_feeds
+from tests.support import day, plan_of, rows_of, write_feeds
 
 PLAIN = ["a", "two words", " padded ", "é\U0001f600", 'say "hi", twice', '"', ",", '",']
 BROKEN = ["two\nlines", "\n", "blank\n\nline\n", '"\n"', ',"\n",', "a long one\n" * 300]
@@ -126,3 +127,23 @@ def test_short_records_of_downloaded_pages_are_stored_ready_to_load(spark, tmp_p
         "respiratory": [],
     }
     assert "wastewater: 1 short records recovered, 1 overlong" in caplog.text
+
+
+@pytest.mark.parametrize("split_bytes", [300, 100_000])
+def test_lines_are_traced_a_batch_at_a_time_without_a_sort(spark, tmp_path, settings, monkeypatch, split_bytes):
+    generator, plans = random.Random(split_bytes), {}
+
+    def store(rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("epiweave.sources.lines.materialize", store)
+    records = [written([generator.choices(PLAIN + BROKEN[:-1], k=3)])[:-1] for _ in range(40)]
+    names = [f"{number:02}.csv" for number in range(20)]
+    for name in names:
+        (tmp_path / name).write_bytes("\n".join(records).encode())
+    split_every(settings, split_bytes)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    found = [(Path(file).name, *rest) for file, *rest in rows_of(whole_records(spark, [str(tmp_path)]))]
+    assert found == [(name, *numbered) for name in names for numbered in enumerate(records)]
+    assert not [step for step in ("Exchange", "Sort", "Window") if step in plans["lines"]]
