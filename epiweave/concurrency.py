@@ -1,4 +1,4 @@
-"""Keep all cores busy when stages are short or inputs are compact."""
+"""Keep all cores busy when stages are short or inputs are compact, and tasks small when inputs are large."""
 
 from __future__ import annotations
 
@@ -10,8 +10,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from epiweave.workspace import source_bytes
+
 T = TypeVar("T")
 
+# Feeds are stored in about ten bytes a row, so this gives a task a few hundred thousand rows.
+SOURCE_BYTES_PER_TASK = 4 << 20
+MOST_TASKS = 10_000
+
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run actions side by side, so that the short stages of one do not leave the cluster idle.
@@ -30,3 +36,15 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
+def deal_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into a number of tasks that grows with the tables behind ``rows``.
+
+    Spark sizes such tasks by compressed shuffle bytes, and series that repeat their labels are many times larger
+    once sorted. Only ``spark.sql.shuffle.partitions`` raises the number beyond ``MOST_TASKS``.
+    """
+    spark, tasks = rows.sparkSession, source_bytes(rows) // SOURCE_BYTES_PER_TASK
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(min(tasks, max(MOST_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))), *keys)

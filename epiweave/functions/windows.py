@@ -52,6 +52,11 @@ class Series:
     def next(self, value: ColumnOrName) -> Column:
         return F.lead(value).over(self.forwards)
 
+    def next_present(self, value: ColumnOrName) -> Column:
+        """The earliest later value that is not null."""
+        # Only this form of lead takes the last argument, which skips nulls.
+        return F.call_function("lead", as_column(value), F.lit(1), F.lit(None), F.lit(True)).over(self.forwards)
+
     def difference(self, value: ColumnOrName) -> Column:
         """The rise since the previous row, which turns cumulative counts into new counts."""
         return as_column(value) - self.previous(value)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiweave.concurrency import deal_by
 from epiweave.functions.columns import present
 from epiweave.functions.measures import clamp
 from epiweave.operators.series import complete_calendar
@@ -34,8 +35,9 @@ def impute_levels(daily: DataFrame, hidden: Column | None = None, persistence: f
     site = Window.partitionBy("key_plot_id")
     visible = F.col("percentile") if hidden is None else F.when(~hidden, F.col("percentile"))
     level = clamp(visible, 0, MAX_PERCENTILE)
+    by_site = deal_by(daily, *SITE_SERIES.by)
     sites = materialize(
-        daily.select(
+        by_site.select(
             "key_plot_id",
             "date",
             F.col("percentile").alias("actual"),
@@ -47,14 +49,19 @@ def impute_levels(daily: DataFrame, hidden: Column | None = None, persistence: f
     )
     # The wave has one row per calendar day; broadcasting it leaves each site's rows where they are.
     waves = F.broadcast(sites.groupBy("date").agg(F.avg("anomaly").alias("wave")))
-    calendar = complete_calendar(sites, SITE_SERIES, carry=["baseline", "usual"])
 
+    def with_wave(days: DataFrame) -> DataFrame:
+        return days.join(waves, "date", "left").fillna({"wave": 0.0})
+
+    # Both ends of a gap are settled before it is opened, so one sort does, and the added rows are never sorted.
     seen = F.when(present("anomaly"), F.struct("date", (F.col("anomaly") - F.col("wave")).alias("departure")))
+    ends = {"before": SITE_SERIES.fill_forward(seen), "after": SITE_SERIES.next_present(seen)}
+    bridged = with_wave(deal_by(sites, *SITE_SERIES.by)).withColumns(ends).drop("wave")
+    calendar = complete_calendar(bridged, SITE_SERIES, carry=["baseline", "usual", *ends])
+
     estimate = F.col("usual") + F.col("wave") + _bridge(persistence)
     return (
-        calendar.join(waves, "date", "left")
-        .fillna({"wave": 0.0})
-        .withColumns({"before": SITE_SERIES.fill_forward(seen), "after": SITE_SERIES.fill_backward(seen)})
+        with_wave(calendar)
         .where(F.col("anomaly").isNull())
         .select("key_plot_id", "date", "actual", "baseline", clamp(estimate, 0, MAX_PERCENTILE).alias("estimate"))
     )

@@ -10,15 +10,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from epiweave import concurrency
 from epiweave.models import admissions, imputation, jobs, reproduction, site_effects, turning_points
 from epiweave.models.curves import cluster_curves, monthly_curves
 from epiweave.plans.wastewater import site_daily_values
 from epiweave.sources.feeds import CASES_COUNTY_WIDE, HOSPITAL_COUNTY_LEGACY, WASTEWATER
 from epiweave.sources.tables import read_table
 from epiweave.sql_fragments import CASE_DAYS, SITE_DAYS, VALID_READINGS, saturday
+from epiweave.workspace import materialize
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_feeds import odd_rows
-from tests.support import day, feed_frame, frame, rows_of, wide_row, write_feeds
+from tests.support import day, feed_frame, frame, plan_of, rows_of, wide_row, write_feeds
 
 BACKTEST_ROWS = """
 WITH observed AS (
@@ -277,3 +279,17 @@ def test_peaks_and_troughs_alternate_half_a_wave_apart(spark, waves_dir):
     days_apart = [(b[1] - a[1]).days for a, b in successive if a[0].startswith("300")]
     assert len(days_apart) >= 60 * 5
     assert days_apart == pytest.approx([65] * len(days_apart), abs=15)
+
+
+def test_imputation_sorts_once_in_tasks_that_do_not_grow_with_the_sites(spark, monkeypatch):
+    monkeypatch.setattr(concurrency, "SOURCE_BYTES_PER_TASK", 8_000, raising=False)
+    columns = "string(id div 50) AS key_plot_id", "date_from_unix_date(int(id % 50 * 2)) AS date"
+    largest = []
+    for sites in (200, 800):
+        daily = materialize(spark.range(sites * 50).selectExpr(*columns, "rand(1) * 100 AS percentile"), "daily")
+        imputed = imputation.impute_levels(daily)
+        assert plan_of(imputed).count("Sort [") == 1
+        sizes = [size for _, size in imputed.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == sites * 49
+        largest.append(max(sizes))
+    assert largest[1] < 2 * largest[0]
