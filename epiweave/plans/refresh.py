@@ -28,10 +28,13 @@ from epiweave.sources.feeds import PUBLISHED_FEEDS, STATE_NAMES, Feed, FeedReade
 from epiweave.sources.landing import ParsedFeed, file_listing, parse_landed_feeds, write_csv
 from epiweave.sources.states import us_state_names
 from epiweave.sources.tables import bind, read_table
-from epiweave.workspace import materialize
+from epiweave.workspace import materialize, source_bytes
 
 log = logging.getLogger(__name__)
 
+# As plain CSV a table takes about ten times its stored size, so one that is larger than this lands compressed.
+PLAIN_LANDING_BYTES = 1 << 20
+
 
 @dataclass(frozen=True, eq=False)
 class Product:
@@ -132,7 +135,7 @@ def land_tables(spark: SparkSession, data_dir: str, landing_dir: str) -> None:
         landed = FixedFolder(spark, f"{landing_dir}/history/{name}", location=f"{landing_dir}/{name}")
         if landed.latest().get("source") != digests[name]:
             with landed.next_folder(source=digests[name]) as folder:
-                write_csv(rows, folder)
+                write_csv(rows, folder, gzip=source_bytes(rows) > PLAIN_LANDING_BYTES)
 
     run_together(spark, [partial(land, feed.name, rows) for feed, rows in zip(PUBLISHED_FEEDS, tables)])
 

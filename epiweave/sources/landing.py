@@ -39,6 +39,8 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # How many fields a record has fewer than its header; negative if it has more.
 LACKING = "_lacking"
 
@@ -230,7 +232,7 @@ def file_listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
 
 
-def write_csv(rows: DataFrame, folder: str) -> str:
+def write_csv(rows: DataFrame, folder: str, *, gzip: bool = False) -> str:
     """Export rows as a publisher would, to a folder that must not exist yet, and return that folder."""
-    rows.write.options(**CSV_DIALECT).csv(folder)
+    rows.write.options(**CSV_DIALECT, **(_GZIP if gzip else {})).csv(folder)
     return folder

@@ -15,7 +15,8 @@ from epiweave.plans import jobs, refresh
 from epiweave.sinks.extract import Extract
 from epiweave.sinks.table import StoredTable
 from epiweave.sources import landing as landing_files
-from epiweave.sources.feeds import PUBLISHED_FEEDS, RESPIRATORY, FeedError
+from epiweave.sources.feeds import CASES_COUNTY_WIDE, PUBLISHED_FEEDS, RESPIRATORY, WASTEWATER, FeedError
+from tests.compare import assert_same_rows
 from tests.support import day, feed_table, rows_of
 
 
@@ -131,3 +132,14 @@ def test_an_option_that_a_job_would_ignore_is_refused(odd_dir):
 def test_a_missing_feed_ends_the_command_with_a_message(tmp_path):
     with pytest.raises(SystemExit, match="has not landed"):
         cli.main(["refresh", str(tmp_path), str(tmp_path / "out")])
+
+
+def test_large_tables_land_compressed_with_the_same_rows(spark, odd_dir, tmp_path, monkeypatch):
+    plain, compressed = tmp_path / "plain", tmp_path / "compressed"
+    refresh.land_tables(spark, odd_dir, str(plain))
+    monkeypatch.setattr(refresh, "PLAIN_LANDING_BYTES", 0, raising=False)
+    refresh.land_tables(spark, odd_dir, str(compressed))
+    sizes = [sum(file.stat().st_size for file in folder.glob("history/*/*/part-*")) for folder in (plain, compressed)]
+    assert 0 < sizes[1] < sizes[0] / 2
+    for feed in (WASTEWATER, CASES_COUNTY_WIDE):
+        assert_same_rows(*(landing_files.read_csv_feed(spark, f"{at}/{feed.name}", feed) for at in (compressed, plain)))
