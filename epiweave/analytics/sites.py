@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.concurrency import deal_by
 from epiweave.functions.sequences import exponential_smoothing
 from epiweave.operators.series import complete_calendar
 from epiweave.plans.wastewater import SITE_SERIES
@@ -45,7 +46,8 @@ def smoothed(daily: DataFrame, daily_decay: float = 0.75) -> DataFrame:
     """Each site's exponentially smoothed level; the longer a gap, the less the past counts."""
     series = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "percentile")))
     return (
-        daily.groupBy("key_plot_id")
+        deal_by(daily, "key_plot_id")
+        .groupBy("key_plot_id")
         .agg(series.alias("series"))
         .select("key_plot_id", "series.day", "series.percentile")
         .withColumn("smoothed", exponential_smoothing(F.col("percentile"), F.col("day"), daily_decay))

@@ -1,15 +1,15 @@
 """Recurrences over one series held in an array, which no window function can express.
 
-Arrays reach Python in Arrow batches. The calendar bounds their length.
+Arrays reach Python in Arrow batches, and results leave it a few at a time. The calendar bounds their length.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Send these functions along with the tasks, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SERIES_AT_ONCE = 128
+
 
 def _smooth(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     level, smoothed = 0.0, []
@@ -40,11 +42,20 @@ def _pool_adjacent_violators(values: np.ndarray) -> np.ndarray:
     return np.repeat(np.array(totals, dtype=float) / sizes, sizes)
 
 
+def _transformed(transform: Callable[..., np.ndarray], batch: pa.StructArray) -> Iterator[pa.Array]:
+    """The results for a batch of series, which is read where it lies instead of being copied."""
+    for start in range(0, len(batch), _SERIES_AT_ONCE):
+        some = zip(*batch.slice(start, _SERIES_AT_ONCE).flatten())
+        results = [transform(*(array.values.to_numpy(zero_copy_only=False) for array in series)) for series in some]
+        yield pa.array(results, pa.list_(pa.float64()), from_pandas=True)
+
+
 def _per_series(transform: Callable[..., np.ndarray], *arrays: Column) -> Column:
-    def apply(*batches: pd.Series) -> pd.Series:
-        return pd.Series([transform(*series) for series in zip(*batches)], dtype=object)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from _transformed(transform, batch)
 
-    return F.pandas_udf(apply, "array<double>")(*arrays)
+    return F.arrow_udf(apply, "array<double>")(F.struct(*(array.alias(f"_{n}") for n, array in enumerate(arrays))))
 
 
 def exponential_smoothing(values: Column, days: Column, daily_decay: float) -> Column:
