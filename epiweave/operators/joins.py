@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiweave.concurrency import deal_by
 from epiweave.functions.columns import all_of, unused_name
 from epiweave.operators.copies import COPIES
 
@@ -78,8 +79,7 @@ def merge_feeds(
     whole_key = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stands_in = (F.col("_role") == _GIVES_KEYS) & (F.row_number().over(in_key) == 1)
     merged = (
-        stack(stacked)
-        .repartition(*(cluster_by or keys))
+        deal_by(stack(stacked), *(cluster_by or keys))
         .withColumns({"_stands_in": stands_in, **{name: F.collect_list(name).over(whole_key) for name in others}})
         .where((F.col("_role") == _MAIN) | F.col("_stands_in"))
     )

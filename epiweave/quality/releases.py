@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.functions.columns import text_array
 from epiweave.functions.measures import is_finite
 from epiweave.operators.copies import COPIES, measures_of
 
@@ -27,11 +28,15 @@ def _rules(counted: DataFrame, geography: str) -> dict[tuple[str, str], Column]:
 
 def release_findings(counted: DataFrame, geography: str) -> DataFrame:
     """Per date and ``geography``, how many rows break each rule: repeated, unnamed, infinite, negative or over 100."""
-    counts = {key: F.sum(F.when(is_broken, F.col(COPIES))) for key, is_broken in _rules(counted, geography).items()}
-    counts["repeated_key", "row"] = F.when(F.sum(COPIES) > 1, F.sum(COPIES))
-    findings = (
-        F.struct(F.lit(rule).alias("rule"), F.lit(measure).alias("measure"), count.alias("row_count"))
-        for (rule, measure), count in counts.items()
+    # Every row counts towards its key's repeats. Other rules only get a count where a row breaks them.
+    rules = {("repeated_key", "row"): F.lit(True), **_rules(counted, geography)}
+    judged = F.posexplode(F.array(*rules.values())).alias("number", "is_broken")
+    rule, measure = (F.get(text_array(names), F.col("number")) for names in zip(*rules))
+    return (
+        counted.select("date", F.col(geography).alias("geography"), COPIES, judged)
+        .where("is_broken")
+        .groupBy("date", "geography", "number")
+        .agg(F.sum(COPIES).alias("row_count"))
+        .where((F.col("number") > 0) | (F.col("row_count") > 1))
+        .select("date", "geography", rule.alias("rule"), measure.alias("measure"), "row_count")
     )
-    per_key = counted.groupBy("date", F.col(geography).alias("geography")).agg(F.array(*findings).alias("findings"))
-    return per_key.select("date", "geography", F.inline("findings")).where("row_count > 0")

@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from epiweave import concurrency
 from epiweave.catalog import JOBS
 from epiweave.operators import copies, groups, ordering
 from epiweave.plans import county, state, wastewater
+from epiweave.quality.releases import release_findings
 from epiweave.sinks.extract import Extract, Layout
 from epiweave.sources.tables import table_reader
 from epiweave.streaming.hospital import CountySignalJoin
@@ -96,6 +98,18 @@ def test_extracts_are_planned_without_a_job_and_never_shuffle_their_copies(spark
     assert plan.count("Exchange hashpartitioning") == shuffles
 
 
+@pytest.mark.parametrize("extract, geography", [(state, "state_name"), (county, "fips")])
+def test_larger_feeds_are_merged_and_checked_by_more_tasks(
+    spark, odd_dir, in_many_files, monkeypatch, extract, geography
+):
+    monkeypatch.setattr(concurrency, "SOURCE_BYTES_PER_TASK", 1_000)
+    tasks = []
+    for data_dir in (odd_dir, in_many_files):
+        plan = plan_of(release_findings(extract.counted_extract(table_reader(spark, data_dir)), geography))
+        tasks.append(int(re.search(rf"hashpartitioning\({geography}#\d+, (\d+)\)", plan)[1]))
+    assert tasks[1] >= tasks[0] * spark.sparkContext.defaultParallelism
+
+
 def test_the_leading_counties_are_found_from_one_scan_of_the_feed(spark, odd_dir):
     assert not [file for file in JOBS["top_counties_by_admissions"](spark, odd_dir).inputFiles() if odd_dir in file]
 
