@@ -86,6 +86,4 @@ class Series:
 
     def fill_backward(self, value: ColumnOrName) -> Column:
         """The row's value, or else the earliest later one."""
-        # Spark rescans a frame that runs to the end of the series for every row, so walk backwards.
-        frame = self.backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.last(value, ignorenulls=True).over(frame)
+        return F.coalesce(value, self.next_present(value))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from epiweave.functions import csv_text, dates, geography, measures
 from epiweave.functions.columns import recode
 from epiweave.functions.windows import Series
-from tests.support import day, frame, rows_of
+from tests.support import day, frame, plan_of, rows_of
 
 SERIES = Series(["place"])
 
@@ -120,3 +120,12 @@ def test_csv_text_round_trip(spark, records):
 
 def test_a_field_with_very_many_quotes(spark):
     assert split_pages(spark, ['a,"' + 'x""' * 200_000 + '"']) == [[["a", 'x"' * 200_000]]]
+
+
+def test_a_long_series_is_filled_both_ways_with_one_sort(spark):
+    series = Series(["place"], ["id"])
+    rows = spark.range(20_000).selectExpr("id", "id div 10000 AS place", "if(id % 3000 = 0, id, NULL) AS v")
+    filled = rows.select("id", series.fill_forward("v"), series.fill_backward("v"))
+    ends = ((n, n - n % 3000, n + -n % 3000) for n in range(20_000))
+    assert rows_of(filled) == [(n, *(end if end // 10_000 == n // 10_000 else None for end in own)) for n, *own in ends]
+    assert plan_of(filled).count("Sort [") == 1
