@@ -18,6 +18,9 @@ T = TypeVar("T")
 SOURCE_BYTES_PER_TASK = 4 << 20
 MOST_TASKS = 10_000
 
+# A task that only passes rows on holds none of them, and so can take many more.
+SOURCE_BYTES_PER_LIGHT_TASK = 64 << 20
+
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run actions side by side, so that the short stages of one do not leave the cluster idle.
@@ -38,6 +41,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read several partitions of a cached table, without a shuffle.
+
+    Partitions that were kept small for a sort cost a light step more to start than to read.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(2 * cores, source_bytes(rows) // SOURCE_BYTES_PER_LIGHT_TASK))
+
+
 def deal_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` into a number of tasks that grows with the tables behind ``rows``.
 

@@ -10,24 +10,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiweave.workspace import source_bytes
+
 COPIES = "copies"
 COPY_NUMBER = "copy_number"
 PIECE = "copies_before"
 COPIES_PER_PIECE = 10_000
 
+# A place with more rows than this, which is decades of daily reports, is crowded.
+CROWDED_ROWS = 10_000
+
+# In a table of up to this size, counting all copies is as quick as looking for crowded places.
+SMALL_TABLE_BYTES = 4 << 20
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """One row per distinct row (null equals null), with the number of its ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
+def count_crowded_copies(rows: DataFrame, place: str) -> DataFrame:
+    """Counted rows in which no ``place`` has many copies left uncounted. Equal rows may remain.
+
+    Counting shuffles a whole table, although nearly all of its rows are distinct. So of a large table, only
+    the crowded places are counted. They are broadcast, as there is at most one for every ``CROWDED_ROWS`` rows.
+    """
+    if source_bytes(rows) <= SMALL_TABLE_BYTES:
+        return count_copies(rows)
+    sizes = rows.groupBy(F.col(place).alias("_place")).count()
+    crowded = F.broadcast(sizes.where(F.col("count") > CROWDED_ROWS).select("_place"))
+    many, few = (rows.join(crowded, F.col(place).eqNullSafe(F.col("_place")), how) for how in ("semi", "anti"))
+    # Counting turns -0.0 into 0.0, and so does adding zero.
+    few = few.withColumns({name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"})
+    return count_copies(many).unionByName(as_single_copies(few))
+
+
 def measures_of(rows: DataFrame) -> list[str]:
     """The numeric columns of plain or counted rows."""
     return [name for name, kind in rows.dtypes if kind in ("bigint", "double") and name != COPIES]
 
 
 def as_single_copies(rows: DataFrame) -> DataFrame:
-    """Counted rows from rows that are already distinct."""
+    """Counted rows in which each row stands for itself."""
     return rows.withColumn(COPIES, F.lit(1).cast("bigint"))
 
 

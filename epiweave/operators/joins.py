@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiweave.concurrency import deal_by
@@ -55,6 +55,7 @@ def merge_feeds(
     left: Sequence[DataFrame] = (),
     keys: Sequence[str],
     cluster_by: Sequence[str] | None = None,
+    one_per_key: bool = False,
 ) -> DataFrame:
     """Full-join ``main`` with each ``full`` table and left-join each ``left`` one, in one shuffle.
 
@@ -65,30 +66,45 @@ def merge_feeds(
     Args:
         main: May have any number of rows per key. The others must have only a few, so aggregate
             them or count their copies first.
-        cluster_by: Some of the ``keys``; windows over these then need no further shuffle.
+        cluster_by: Some of the ``keys``; windows over these then need no further shuffle. Without any, Spark
+            sizes the tasks by the rows that arrive, which suits a small part of large feeds.
+        one_per_key: Says that the others were grouped by the ``keys``, so that no lists of their rows are needed.
     """
     others = {f"_feed_{position}": table for position, table in enumerate([*full, *left])}
-    stacked = [main.withColumn("_role", F.lit(_MAIN))]
+    stacked, handed_over = [main.withColumn("_role", F.lit(_MAIN))], []
     for position, (name, table) in enumerate(others.items()):
-        copies = F.col(COPIES) if COPIES in table.columns else F.lit(1)
-        values = F.struct(*(c for c in table.columns if c not in (*keys, COPIES)), copies.alias(f"{name}_copies"))
-        role = F.lit(_GIVES_KEYS if position < len(full) else _ONLY_ATTACHES)
-        stacked.append(table.select(*keys, values.alias(name), role.alias("_role")))
+        table = table.withColumnRenamed(COPIES, f"{name}_copies")
+        values = [c for c in table.columns if c not in keys]
+        handed_over += values if one_per_key else [name]
+        table = table if one_per_key else table.select(*keys, F.struct(*values).alias(name))
+        stacked.append(table.withColumn("_role", F.lit(_GIVES_KEYS if position < len(full) else _ONLY_ATTACHES)))
 
-    in_key = Window.partitionBy(*dict.fromkeys([*(cluster_by or ()), *keys])).orderBy("_role")
+    in_key = Window.partitionBy("_key_number", *dict.fromkeys([*(cluster_by or ()), *keys])).orderBy("_role")
     whole_key = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stands_in = (F.col("_role") == _GIVES_KEYS) & (F.row_number().over(in_key) == 1)
+    gather = partial(F.first, ignorenulls=True) if one_per_key else F.collect_list
+    dealt = deal_by(stack(stacked), *cluster_by) if cluster_by else stack(stacked).repartition(*keys)
     merged = (
-        deal_by(stack(stacked), *(cluster_by or keys))
-        .withColumns({"_stands_in": stands_in, **{name: F.collect_list(name).over(whole_key) for name in others}})
+        dealt.withColumn("_key_number", _key_number(dealt, keys))
+        .withColumns({"_stands_in": stands_in, **{name: gather(name).over(whole_key) for name in handed_over}})
         .where((F.col("_role") == _MAIN) | F.col("_stands_in"))
     )
-    for name in others:
+    for name in () if one_per_key else others:
         merged = merged.select("*", F.inline_outer(name))
-    factors = [f"{name}_copies" for name in others]
+    factors = [f"{name}_copies" for name, table in others.items() if COPIES in table.columns]
     own = F.coalesce(COPIES, F.lit(1)) if COPIES in main.columns else F.lit(1).cast("bigint")
     copies = math.prod((F.coalesce(factor, F.lit(1)) for factor in factors), start=own)
-    return merged.withColumn(COPIES, copies).drop("_role", "_stands_in", *others, *factors)
+    return merged.withColumn(COPIES, copies).drop("_role", "_key_number", "_stands_in", *others, *factors)
+
+
+def _key_number(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that equal keys share and that rises along a series. Other keys may share it too, but rarely do.
+
+    A sort is quick while its first column tells rows apart, which a place's name does not within its series.
+    """
+    date = next((name for name, kind in rows.dtypes if name in keys and kind == "date"), None)
+    series = F.hash(F.lit(0), *(key for key in keys if key != date)).cast("bigint")
+    return F.shiftleft(series, 31) + (F.coalesce(F.unix_date(date), F.lit(0)) if date else 0)
 
 
 def with_state_name(rows: DataFrame, state_names: DataFrame) -> DataFrame:

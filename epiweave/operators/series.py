@@ -22,6 +22,25 @@ def on_a_day_of(rows: DataFrame, their_date: str, date: str) -> Column:
     return F.col(date).isin(F.broadcast(rows.select(F.col(their_date).alias("_day")).dropna().distinct()))
 
 
+def days_missing_from(others: DataFrame, rows: DataFrame, place: str, date: str = "date") -> DataFrame:
+    """Each ``date`` and ``place`` that ``rows`` have and ``others`` lack, once. Rows without a date are ignored.
+
+    A place's days are gathered as bits, 64 to a number, so that little is shuffled however many rows there are.
+    """
+    day, none = F.unix_date(date), F.lit(0).cast("bigint")
+    block, bit = F.shiftright(day, 6).alias("_block"), F.call_function("shiftleft", none + 1, day.bitwiseAND(63))
+    return (
+        rows.select(place, block, bit.alias("_ours"), none.alias("_theirs"))
+        .union(others.select(place, block, none, bit))
+        .groupBy(place, "_block")
+        .agg(F.bit_or("_ours").bitwiseAND(F.bitwise_not(F.bit_or("_theirs"))).alias("_missing"))
+        .where(F.col("_missing") != 0)
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("_missing", "_offset") == 1)
+        .select(F.date_from_unix_date(F.col("_block") * 64 + F.col("_offset")).alias(date), place)
+    )
+
+
 def complete_calendar(
     rows: DataFrame, series: Series, *, through: dt.date | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:

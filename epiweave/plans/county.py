@@ -12,7 +12,7 @@ from epiweave.functions.dates import DAYS_PER_WEEK, date_array, saturdays_betwee
 from epiweave.functions.geography import county_code, county_label
 from epiweave.functions.measures import rate_to_count
 from epiweave.functions.windows import Series
-from epiweave.operators.copies import COPIES, COPY_NUMBER, count_copies, expand_copies, separate_copies
+from epiweave.operators.copies import COPIES, COPY_NUMBER, count_crowded_copies, expand_copies, separate_copies
 from epiweave.operators.groups import latest_date
 from epiweave.operators.joins import merge_feeds, stack
 from epiweave.operators.series import on_a_day_of, on_saturday_or
@@ -86,7 +86,7 @@ def _counted_legacy(legacy: DataFrame, cutover: dt.date) -> DataFrame:
     in_use = legacy.where(F.col("date_updated") <= cutover - dt.timedelta(days=LEGACY_SHIFT_DAYS))
     series = Series(["fips"], ["date", "admissions", "admissions_per_100k", "county_label", COPY_NUMBER])
     return (
-        separate_copies(count_copies(legacy_reports(in_use)), reach=1)
+        separate_copies(count_crowded_copies(legacy_reports(in_use), "fips"), reach=1)
         .withColumn("admissions_pct_change", series.percent_change("admissions"))
         .drop(COPY_NUMBER)
     )
@@ -104,9 +104,9 @@ def spliced_admissions(current: DataFrame, legacy: DataFrame, cutover: dt.date =
 
 def counted_admissions(read: FeedReader, cutover: dt.date) -> DataFrame:
     """:func:`spliced_admissions` as counted rows, flagged ``is_legacy``."""
-    current = count_copies(current_admissions(read(HOSPITAL_COUNTY))).withColumn("is_legacy", F.lit(False))
-    legacy = _counted_legacy(read(HOSPITAL_COUNTY_LEGACY), cutover).withColumn("is_legacy", F.lit(True))
-    return current.unionByName(legacy)
+    current = count_crowded_copies(current_admissions(read(HOSPITAL_COUNTY)), "fips")
+    legacy = _counted_legacy(read(HOSPITAL_COUNTY_LEGACY), cutover)
+    return current.withColumn("is_legacy", F.lit(False)).unionByName(legacy.withColumn("is_legacy", F.lit(True)))
 
 
 def daily_cumulative_cases(wide: DataFrame) -> DataFrame:
@@ -151,7 +151,8 @@ def merged_feeds(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFra
     admissions = counted_admissions(read, parameters.legacy_cutover).where(present(*KEYS))
     spine = weekly_cases(read(CASES_COUNTY_WIDE), parameters.as_of).withColumn("on_spine", F.lit(True))
     means = county_means(read(WASTEWATER), read(SITE_CROSSWALK)).withColumn("sampled", F.lit(True))
-    merged = merge_feeds(admissions, full=[spine, means.where(present(*KEYS))], keys=KEYS, cluster_by=["fips"])
+    others = [spine, means.where(present(*KEYS))]
+    merged = merge_feeds(admissions, full=others, keys=KEYS, cluster_by=["fips"], one_per_key=True)
     return merged.where(F.col("on_spine") | F.col("sampled"))
 
 

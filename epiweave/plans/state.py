@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiweave.functions.columns import present, recode
+from epiweave.concurrency import deal_by
+from epiweave.functions.columns import present, recode, unless
 from epiweave.functions.dates import is_saturday
 from epiweave.functions.geography import NATION, NATION_CODE
 from epiweave.functions.measures import lenient_sum, strict_sum
@@ -18,16 +20,26 @@ from epiweave.operators.copies import (
     COPY_NUMBER,
     as_single_copies,
     count_copies,
+    count_crowded_copies,
     expand_copies,
     separate_copies,
 )
 from epiweave.operators.groups import latest_date, with_national_total
-from epiweave.operators.joins import merge_feeds, only_states, with_state_name
-from epiweave.operators.series import derive_in_blocks, on_saturday_or
+from epiweave.operators.joins import merge_feeds, only_states, stack, with_state_name
+from epiweave.operators.series import days_missing_from, derive_in_blocks, on_a_day_of, on_saturday_or
 from epiweave.parameters import DEFAULTS, Parameters
-from epiweave.plans.wastewater import state_national_means
+from epiweave.plans.wastewater import by_state, state_national_means, valid_readings
 from epiweave.sinks.extract import Layout
-from epiweave.sources.feeds import CASES_STATE, DEATHS, HOSPITAL_STATE, LAB_TESTS, STATE_NAMES, WASTEWATER, FeedReader
+from epiweave.sources.feeds import (
+    CASES_STATE,
+    DEATHS,
+    HOSPITAL_STATE,
+    LAB_TESTS,
+    STATE_NAMES,
+    WASTEWATER,
+    FeedReader,
+    filtering,
+)
 from epiweave.workspace import estimated_bytes
 
 FEEDS = (HOSPITAL_STATE, DEATHS, WASTEWATER, LAB_TESTS, CASES_STATE, STATE_NAMES)
@@ -61,6 +73,10 @@ CASE_SHIFT_DAYS = 3
 TREND_ROWS = 7
 TREND_REACH = 2 * TREND_ROWS - 1
 
+# The order of a series' rows, and the measures that settle its ties.
+TREND_ORDER = ("date", "state_code", "admissions")
+TREND_TIES = (*BED_MEASURES, "ww_percentile", "ww_pct_change", "new_cases")
+
 # A hospital feed of up to this size cannot hold a series that is too long for one task.
 SMALL_FEED_BYTES = 8 << 20
 
@@ -235,9 +251,11 @@ def cases_with_national(cases: DataFrame, state_names: DataFrame) -> DataFrame:
     )
 
 
-def _counted_hospital(daily: DataFrame, state_names: DataFrame) -> DataFrame:
+def _counted_hospital(
+    daily: DataFrame, state_names: DataFrame, count: Callable[[DataFrame], DataFrame] = count_copies
+) -> DataFrame:
     """:func:`hospital_with_national` as counted rows, with the national rows flagged."""
-    jurisdictions = with_state_name(count_copies(daily), state_names).withColumn("is_total", F.lit(False))
+    jurisdictions = with_state_name(count(daily), state_names).withColumn("is_total", F.lit(False))
     return jurisdictions.unionByName(as_single_copies(national_hospital(daily)).withColumn("is_total", F.lit(True)))
 
 
@@ -254,7 +272,7 @@ def admissions_trend(daily: DataFrame, state_names: DataFrame) -> DataFrame:
     return expand_copies(saturdays.select("date", "state_name", "admissions_avg7", "admissions_pct_change", COPIES))
 
 
-def _merged_feeds(read: FeedReader, parameters: Parameters, cluster_by: Sequence[str]) -> DataFrame:
+def _merged_feeds(read: FeedReader, parameters: Parameters, cluster_by: Sequence[str] | None) -> DataFrame:
     """Counted rows for every date and name with hospital, deaths or wastewater data."""
     dated, names = present("date"), read(STATE_NAMES)
     hospital = without_regions(_counted_hospital(hospital_daily(read(HOSPITAL_STATE), parameters.start_date), names))
@@ -275,21 +293,62 @@ def _unnamed_parts(read: FeedReader) -> FeedReader:
     return lambda feed: parts[feed] if feed in parts else read(feed)
 
 
-def _counted_panel(read: FeedReader, parameters: Parameters) -> DataFrame:
-    ties = ["admissions", *BED_MEASURES, "ww_percentile", "ww_pct_change", "new_cases", COPY_NUMBER]
-    series = Series(["state_name"], ["date", "state_code", *ties])
-    merged = separate_copies(_merged_feeds(read, parameters, cluster_by=series.by), TREND_REACH)
-    if estimated_bytes(read(HOSPITAL_STATE)) <= SMALL_FEED_BYTES:
-        trended = _with_trend(merged, series)
+def _needs_merging(read: FeedReader, parameters: Parameters, date: str = "date") -> Column:
+    """Whether a day is published, or has rows in another feed that could multiply its hospital rows."""
+    multipliers = [
+        weekly_deaths(read(DEATHS)),
+        national_tests(read(LAB_TESTS), parameters.posting_date),
+        case_reports(read(CASES_STATE)),
+        by_state(read(WASTEWATER).where(F.col("reporting_jurisdiction") == NATION)),
+    ]
+    return _is_published(read, date) | on_a_day_of(stack(rows.select("date") for rows in multipliers), "date", date)
+
+
+def _unmerged_admissions(read: FeedReader, parameters: Parameters) -> DataFrame:
+    """Counted hospital admissions, and a blank row for each date and name that has only wastewater."""
+    daily, names = hospital_daily(read(HOSPITAL_STATE), parameters.start_date), read(STATE_NAMES)
+    hospital = without_regions(_counted_hospital(daily, names, partial(count_crowded_copies, place="state_code")))
+    sampled = by_state(valid_readings(read(WASTEWATER))).select(*KEYS)
+    sampled = stack([sampled, sampled.select("date").distinct().withColumn("state_name", F.lit(NATION))])
+    blanks = days_missing_from(without_regions(hospital_with_national(daily, names)), sampled, "state_name")
+    return stack([hospital.select("state_name", *TREND_ORDER, COPIES), as_single_copies(blanks)])
+
+
+def _named_trend_for_extract(read: FeedReader, parameters: Parameters) -> DataFrame:
+    """The named rows with their trend, but with their other measures only on the days that need merging.
+
+    The other days, usually six in seven, only lend their admissions to the trend.
+    """
+    needed = partial(_needs_merging, read, parameters)
+    to_merge = filtering(filtering(read, HOSPITAL_STATE, needed()), WASTEWATER, needed("date_end"))
+    merged, plain = _merged_feeds(to_merge, parameters, cluster_by=None), ["state_name", *TREND_ORDER, COPIES]
+    # Packed measures keep the rows without any narrow. The flags make a struct sort its nulls last.
+    ties = F.struct(*(field for name in TREND_TIES for field in (F.isnull(name).alias(f"_no_{name}"), name)))
+    rest = F.struct(*merged.drop(*plain, *TREND_TIES).columns)
+    packed = merged.select(*plain, ties.alias("_ties"), rest.alias("_rest"))
+    named = stack([packed, _unmerged_admissions(read, parameters).where(unless(needed()))]).where(present("state_name"))
+    series = Series(["state_name"], [*TREND_ORDER, "_ties", COPY_NUMBER])
+    trended = _with_trend(separate_copies(deal_by(named, *series.by), TREND_REACH), series)
+    return trended.select("*", "_ties.*", "_rest.*")
+
+
+def _counted_panel(read: FeedReader, parameters: Parameters, only_published: bool = False) -> DataFrame:
+    series = Series(["state_name"], [*TREND_ORDER, *TREND_TIES, COPY_NUMBER])
+    is_large, is_named = estimated_bytes(read(HOSPITAL_STATE)) > SMALL_FEED_BYTES, present("state_name")
+    if is_large and only_published:
+        trended = _named_trend_for_extract(read, parameters)
     else:
+        merged = separate_copies(_merged_feeds(read, parameters, cluster_by=series.by), TREND_REACH)
+        trended = _with_trend(merged.where(is_named) if is_large else merged, series)
+    if is_large:
         # The calendar bounds a named series. But all unknown codes share the one unnamed series, which an
         # outdated lookup can make as large as the feed, so that one is merged and evaluated day by day.
-        is_named = present("state_name")
-        unnamed = _merged_feeds(_unnamed_parts(read), parameters, cluster_by=KEYS).where(~is_named)
+        unnamed = _merged_feeds(_unnamed_parts(read), parameters, cluster_by=None).where(~is_named)
         day = F.unix_date("date")
         by_day = derive_in_blocks(separate_copies(unnamed, TREND_REACH), series, _with_trend, TREND_REACH, day)
-        trended = _with_trend(merged.where(is_named), series).unionByName(by_day)
-    return with_available_beds(trended).select(*LAYOUT.labels, COPIES)
+        trended = stack([trended, by_day])
+    panel = with_available_beds(trended).select(*LAYOUT.labels, COPIES)
+    return panel.where(_is_published(read)) if only_published else panel
 
 
 def state_panel(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -301,8 +360,8 @@ def state_panel(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFram
     return expand_copies(_counted_panel(read, parameters))
 
 
-def _is_published(read: FeedReader) -> Column:
-    return on_saturday_or(latest_date(read(WASTEWATER), "date_end"))
+def _is_published(read: FeedReader, date: str = "date") -> Column:
+    return on_saturday_or(latest_date(read(WASTEWATER), "date_end"), date)
 
 
 def panel_keys(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -313,7 +372,7 @@ def panel_keys(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame
 
 def counted_extract(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The panel on Saturdays and on the latest day with any wastewater row, valid or not, as counted rows."""
-    return _counted_panel(read, parameters).where(_is_published(read))
+    return _counted_panel(read, parameters, only_published=True)
 
 
 def extract_rows(read: FeedReader, parameters: Parameters = DEFAULTS) -> DataFrame:

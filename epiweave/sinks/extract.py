@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from epiweave.concurrency import in_few_tasks
 from epiweave.functions.columns import quoted
 from epiweave.operators.copies import COPIES, PIECE, expand_pieces, split_into_pieces
 from epiweave.operators.ordering import sort_evenly
@@ -55,9 +56,9 @@ class Extract:
         # The sort reads its input twice: first to choose its ranges, and then to fill them.
         with cached(rows), self._published.next_folder(schema=plain.schema.jsonValue(), fingerprint=fingerprint) as to:
             if COPIES in rows.columns:
-                ordered = expand_pieces(sort_evenly(split_into_pieces(rows), [*order, F.col(PIECE)]))
+                ordered = expand_pieces(sort_evenly(split_into_pieces(in_few_tasks(rows)), [*order, F.col(PIECE)]))
             else:
-                ordered = sort_evenly(rows, order)
+                ordered = sort_evenly(in_few_tasks(rows), order)
             fields = self._layout.label(ordered.select(*(_as_field(*column) for column in plain.dtypes)))
             fields.write.options(**CSV_DIALECT).csv(to)
         return self

@@ -105,11 +105,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` are made from, as far as Spark knows it; no row is read."""
+    """The size of the distinct tables that ``rows`` are made from, as far as Spark knows it; no row is read."""
     unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
-    return sum(size for size in sizes if size < unknown)
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    sizes = {source.semanticHash(): int(source.stats().sizeInBytes()) for source in sources}
+    return sum(size for size in sizes.values() if size < unknown)
 
 
 @contextmanager
